@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
 
+_EPOCH = datetime(1970, 1, 1)
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d(:\d\d)?"
 _LENGTH_WITHOUT_SECONDS = len("2024-10-03T08:15Z")
@@ -25,6 +26,16 @@ def parse_utc(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DATE}T{_CLOCK}Z\z"), complete.try_cast("timestamp"))
 
 
+def format_local(time: Column) -> Column:
+    """Write a wall-clock value to the second, in the form that ``parse_local`` reads."""
+    return F.concat(time.cast("date").cast("string"), F.lit("T"), time_of_day(time))
+
+
+def format_utc(time: Column) -> Column:
+    """Write an instant to the second, in the form that ``parse_utc`` reads."""
+    return F.concat(format_local(add_seconds(wall_clock(_EPOCH), F.unix_seconds(time))), F.lit("Z"))
+
+
 def wall_clock(moment: datetime) -> Column:
     """A wall-clock literal."""
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
@@ -46,12 +57,12 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def wall_seconds(time: Column) -> Column:
     """Wall-clock seconds since 1970-01-01 00:00."""
-    return seconds_between(wall_clock(datetime(1970, 1, 1)), time)
+    return seconds_between(wall_clock(_EPOCH), time)
 
 
 def wall_micros(time: Column) -> Column:
     """Wall-clock microseconds since 1970-01-01 00:00."""
-    return (_exact_seconds(wall_clock(datetime(1970, 1, 1)), time) * MICROS_PER_SECOND).cast("bigint")
+    return (_exact_seconds(wall_clock(_EPOCH), time) * MICROS_PER_SECOND).cast("bigint")
 
 
 def add_seconds(time: Column, seconds: Column) -> Column:

@@ -2,8 +2,7 @@
 
 import math
 import sys
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.regression import (
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from gatewind.functions.delays import non_negative
 from gatewind.models.encoding import ROUTE_FEATURE, Encoding, IndicatorEncoding, MeanEncoding
 from gatewind.models.features import CATEGORICAL, FEATURES, FLIGHT_NUMBER, SEED, Feature
-from gatewind.session import cached
+from gatewind.session import checkpoint
 from gatewind.sources.files import Folder
 
 FOREST = "RandomForestRegressor"
@@ -28,7 +27,6 @@ MANIFEST = "model.json"
 _REGRESSORS = {FOREST: RandomForestRegressionModel, LINEAR: LinearRegressionModel}
 
 _ROWS_PER_PARTITION = 500_000
-_MIN_PARTITIONS = 8
 
 # Up to this many coefficients the normal equations, which need one pass, beat L-BFGS, which needs one per step.
 NORMAL_EQUATIONS_WIDTH = 1500
@@ -103,8 +101,8 @@ def fit_forests(
     """
     count, mean = _count_and_mean(examples)
     encoding = MeanEncoding.fit(encoding_rows or examples, mean, candidates[0].categories)
-    with _training_vectors(encoding, examples, count) as vectors:
-        return [DelayModel(FOREST, encoding, _forest(settings).fit(vectors)) for settings in candidates]
+    vectors = _training_vectors(encoding, examples, count, min_partitions=8)
+    return [DelayModel(FOREST, encoding, _forest(settings).fit(vectors)) for settings in candidates]
 
 
 def fit_forest(
@@ -125,8 +123,7 @@ def fit_linear(
     # Full blocks of indicators make many solutions equally good. A vanishing penalty picks the smallest.
     solver = "normal" if encoding.width <= NORMAL_EQUATIONS_WIDTH else "l-bfgs"
     regression = LinearRegression(solver=solver, regParam=1e-6, standardization=False, maxIter=1000, tol=1e-6)
-    with _training_vectors(encoding, examples, count) as vectors:
-        return DelayModel(LINEAR, encoding, regression.fit(vectors))
+    return DelayModel(LINEAR, encoding, regression.fit(_training_vectors(encoding, examples, count, min_partitions=4)))
 
 
 def _forest(settings: ForestSettings) -> RandomForestRegressor:
@@ -146,14 +143,12 @@ def _count_and_mean(examples: DataFrame) -> tuple[int, float]:
     return count, mean
 
 
-@contextmanager
-def _training_vectors(encoding: Encoding, examples: DataFrame, count: int) -> Iterator[DataFrame]:
-    """The examples as cached vectors, in a layout that depends only on their content.
+def _training_vectors(encoding: Encoding, examples: DataFrame, count: int, min_partitions: int) -> DataFrame:
+    """The examples as checkpointed vectors, in a layout that depends only on their content.
 
     A forest draws its samples by partition and position. With a fixed layout, other files, another cluster or a
-    lost executor still give the same model.
+    lost executor still give the same model. The checkpoint also spares each of a solver's many jobs the lineage.
     """
-    partitions = max(_MIN_PARTITIONS, math.ceil(count / _ROWS_PER_PARTITION))
-    vectors = encoding.vectorize(examples).select("record_id", "label", "features")
-    with cached(vectors.repartition(partitions, "record_id").sortWithinPartitions("record_id")) as laid_out:
-        yield laid_out
+    partitions = max(min_partitions, math.ceil(count / _ROWS_PER_PARTITION))
+    laid_out = encoding.vectorize(examples).select("record_id", "label", "features").repartition(partitions, "record_id")
+    return checkpoint(laid_out.sortWithinPartitions("record_id"))

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewind.functions import bodies
-from gatewind.functions.times import parse_local, parse_utc
+from gatewind.functions.numbers import finite
+from gatewind.functions.times import format_local, format_utc, parse_local, parse_utc
+from gatewind.operators.relational import with_converted
 from gatewind.operators.weather import weather_record
 from gatewind.schemas import MEASURES, SIDES
 
@@ -39,17 +41,15 @@ def read_documents(documents: DataFrame) -> DataFrame:
     bodies.allow_repeated_keys(documents.sparkSession)
     body, document = F.col("body"), F.col("document")
     is_object = bodies.is_json(document, body) & bodies.extract(document, "", "struct<>").isNotNull()
-    fields = documents.withColumn("document", bodies.parse(body)).withColumns(
-        {"is_object": is_object}
-        | {name: bodies.extract(document, path, "variant") for name, path in (_TEXTS | _NUMBERS).items()}
-        | {name: bodies.extract(document, path, "string") for name, path in (_LOCAL_TIMES | _UTC_TIMES).items()}
-    )
-    typed = fields.withColumns(
-        {name: bodies.as_text(F.col(name)) for name in _TEXTS}
-        | {name: bodies.as_number(F.col(name)) for name in _NUMBERS}
-        | {name: parse_local(F.col(name)) for name in _LOCAL_TIMES}
-        | {name: parse_utc(F.col(name)) for name in _UTC_TIMES}
-    )
+    typed = documents.withColumn("document", bodies.parse(body)).withColumn("is_object", is_object)
+    for paths, shape, convert in (
+        (_TEXTS, "variant", bodies.as_text),
+        (_NUMBERS, "variant", bodies.as_number),
+        (_LOCAL_TIMES, "string", parse_local),
+        (_UTC_TIMES, "string", parse_utc),
+    ):
+        fields = {name: bodies.extract(document, path, shape) for name, path in paths.items()}
+        typed = with_converted(typed, fields, convert)
     return typed.select(
         F.col("document_id").alias("record_id"),
         F.lit(None).cast("timestamp").alias("inserted_at"),
@@ -58,3 +58,23 @@ def read_documents(documents: DataFrame) -> DataFrame:
         "is_object",
         F.when(~F.col("is_object"), body).alias("rejected_text"),
     )
+
+
+def write_documents(flights: DataFrame) -> DataFrame:
+    """Each stored flight as a ``document_id`` and a ``body`` that ``read_documents`` reads back.
+
+    Times are cut to the second. Nulls, NaN and infinities, which JSON cannot spell, are left out.
+    """
+    fields = {path[1:]: F.col(name) for name, path in _TEXTS.items() if name in flights.columns}
+    for side in SIDES:
+        prefix, record = side.capitalize(), F.col(f"{side}_weather")
+        fields[f"{prefix}TimeLocal"] = format_local(F.col(f"{side}_time_local"))
+        fields[f"{prefix}TimeUTC"] = format_utc(F.col(f"{side}_time_utc"))
+        fields[f"{prefix}DelayDuration"] = finite(f"{side}_delay_duration")
+        fields[f"{prefix}Weather"] = F.struct(
+            format_local(record["time_local"]).alias("time"),
+            *[finite(record[name]).alias(name) for name in MEASURES],
+            *[record[name].alias(name) for name in ("condition_text", "condition_code")],
+        )
+    body = F.to_json(F.struct(*[value.alias(name) for name, value in fields.items()]), {"ignoreNullFields": "true"})
+    return flights.select(F.col("record_id").alias("document_id"), body.alias("body"))

@@ -92,6 +92,21 @@ def error_by_route(comparisons: DataFrame) -> DataFrame:
     )
 
 
+def calibration(comparisons: DataFrame, band_min: int = 60) -> DataFrame:
+    """Per run and band of predicted minutes, the mean prediction beside the mean of what then happened."""
+    band_start = F.floor(F.col("predicted_s") / (60 * band_min)).cast("double") * band_min
+    return (
+        pairs(comparisons)
+        .groupBy("run_id", band_start.alias("band_start_min"))
+        .agg(
+            F.count("*").alias("pairs"),
+            mean_minutes("predicted_s").alias("mean_predicted_min"),
+            mean_minutes("actual_s").alias("mean_actual_min"),
+            F.avg(F.abs(_error())).alias("mae_min"),
+        )
+    )
+
+
 def head_to_head(comparisons: DataFrame, runs: DataFrame, margin_min: float = 1e-6) -> DataFrame:
     """Every two of ``runs`` on the flights that both were tested on: mean absolute errors and wins.
 

@@ -20,26 +20,22 @@ def fewest_legs(flights: DataFrame, origins: DataFrame) -> DataFrame:
 
     The search runs over distinct routes, so the number of flights matters only to the first scan.
     """
+    origin, via, destination = F.col("origin"), F.col("via"), F.col("destination")
     routes = flights.select(F.col("departure_airport").alias("via"), F.col("arrival_airport").alias("destination"))
-    routes = checkpoint(routes.where(F.col("via") != F.col("destination")).distinct())
-    direct = routes.join(origins, F.col("via") == F.col("airport"), "left_semi")
-    frontier = checkpoint(
-        direct.select(F.col("via").alias("origin"), "destination", F.col("destination").alias("first_stop"))
-    )
-    legs = 1
-    reached = frontier.withColumn("legs", F.lit(legs))
-    while not frontier.isEmpty():
-        legs += 1
-        frontier = checkpoint(
-            frontier.withColumnRenamed("destination", "via")
-            .join(routes, "via")
-            .where(F.col("origin") != F.col("destination"))
-            .groupBy("origin", "destination")
-            .agg(F.min("first_stop").alias("first_stop"))
-            .join(reached, ["origin", "destination"], "left_anti")
+    routes = checkpoint(routes.where(via != destination).distinct())
+    direct = routes.join(origins, via == F.col("airport"), "left_semi")
+    chains = direct.select(via.alias("origin"), destination, F.lit(1).alias("legs"), destination.alias("first_stop"))
+    longest = 1
+    while not (frontier := chains.where(F.col("legs") == longest)).isEmpty():
+        longest += 1
+        extended = frontier.withColumnRenamed("destination", "via").join(routes, "via").where(origin != destination)
+        chains = checkpoint(
+            chains.unionByName(extended.drop("via").withColumn("legs", F.lit(longest)))
+            .groupBy(origin, destination)
+            .agg(F.min(F.struct("legs", "first_stop")).alias("shortest"))
+            .select(origin, destination, "shortest.*")
         )
-        reached = reached.unionByName(frontier.withColumn("legs", F.lit(legs)))
-    return reached.select("origin", "destination", "legs", "first_stop")
+    return chains
 
 
 def earliest_arrivals(flights: DataFrame, origin: str, start: datetime, change_time: timedelta) -> DataFrame:

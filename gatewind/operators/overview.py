@@ -1,6 +1,6 @@
 """Overview statistics of delay, weather and flight times. Each column skips its own missing values."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewind.functions.numbers import finite, varies
@@ -12,17 +12,23 @@ from gatewind.schemas import MEASURES, SIDES, STORED_DELAY
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+_READINGS = [(side, measure) for side in SIDES for measure in MEASURES]
 _TIME_COLUMNS = [f"{side}_time_local" for side in SIDES]
+_COLUMN_NAMES = ["arrival_delay_min", *[f"{side}_{measure}" for side, measure in _READINGS], *_TIME_COLUMNS]
 
 
 def _values(flights: DataFrame, delay: str) -> DataFrame:
-    """The fifteen columns as rows of ``column_name`` and ``value``, times as wall-clock seconds since 1970."""
-    wide = flights.select(
-        (finite(delay) / 60).alias("arrival_delay_min"),
-        *[reading(side, measure).cast("double").alias(f"{side}_{measure}") for side in SIDES for measure in MEASURES],
-        *[wall_seconds(F.col(name)).alias(name) for name in _TIME_COLUMNS],
+    """The fifteen columns as rows of ``column_no`` and ``value``, times as wall-clock seconds since 1970."""
+    values = F.array(
+        finite(delay) / 60,
+        *[reading(side, measure) for side, measure in _READINGS],
+        *[wall_seconds(F.col(name)) for name in _TIME_COLUMNS],
     )
-    return with_null_row(wide).unpivot([], wide.columns, "column_name", "value")
+    return with_null_row(flights).select(F.posexplode(values).alias("column_no", "value"))
+
+
+def _column_name() -> Column:
+    return F.lit(_COLUMN_NAMES)[F.col("column_no")]
 
 
 def describe(flights: DataFrame, delay: str = STORED_DELAY) -> DataFrame:
@@ -31,12 +37,13 @@ def describe(flights: DataFrame, delay: str = STORED_DELAY) -> DataFrame:
     One scan reduces the flights to distinct values with their counts; all statistics follow from those.
     """
     value, count = F.col("value"), F.col("count")
-    counted = _values(flights, delay).groupBy("column_name", "value").agg(F.count("value").alias("count"))
-    ranked = running_totals(counted.withColumn("sum", value * count), ["column_name"], ["value"], ["count", "sum"])
+    counted = _values(flights, delay).groupBy("column_no", "value").agg(F.count("value").alias("count"))
+    ranked = running_totals(counted.withColumn("sum", value * count), ["column_no"], ["value"], ["count", "sum"])
     mean = F.try_divide("sum_total", "count_total")
     squares = F.when(varies(value), F.sum(count * (value - mean) * (value - mean))).otherwise(0.0)
-    has_deviation = (F.sum(count) > 1) & ~F.col("column_name").isin(_TIME_COLUMNS)
-    return ranked.groupBy("column_name").agg(
+    has_deviation = (F.sum(count) > 1) & ~_column_name().isin(_TIME_COLUMNS)
+    described = ranked.groupBy("column_no").agg(
+        _column_name().alias("column_name"),
         F.sum(count).alias("value_count"),
         F.max(mean).alias("mean_value"),
         F.when(has_deviation, F.sqrt(squares / (F.sum(count) - 1))).alias("std_value"),
@@ -44,18 +51,21 @@ def describe(flights: DataFrame, delay: str = STORED_DELAY) -> DataFrame:
         *[exact_quantile("value", "count", fraction).alias(name) for name, fraction in QUARTILES.items()],
         F.max(value).alias("max_value"),
     )
+    return described.drop("column_no")
 
 
 def describe_approx(flights: DataFrame, delay: str = STORED_DELAY, rank_error: float = 0.0005) -> DataFrame:
-    """Exact count and extremes, and quartiles from a fixed-size sketch, in one pass and one small shuffle."""
+    """Exact count and extremes, and quartiles from sketches, in one pass and one small shuffle.
+
+    The scan runs as one task per core, so the number of sketches to merge does not grow with the flights.
+    """
     quartiles = F.percentile_approx("value", list(QUARTILES.values()), round(1 / rank_error))
-    return (
-        _values(flights, delay)
-        .groupBy("column_name")
-        .agg(
-            F.count("value").alias("value_count"),
-            F.min("value").alias("min_value"),
-            *[quartiles[index].alias(name) for index, name in enumerate(QUARTILES)],
-            F.max("value").alias("max_value"),
-        )
+    values = _values(flights.coalesce(flights.sparkSession.sparkContext.defaultParallelism), delay)
+    described = values.groupBy("column_no").agg(
+        _column_name().alias("column_name"),
+        F.count("value").alias("value_count"),
+        F.min("value").alias("min_value"),
+        *[quartiles[index].alias(name) for index, name in enumerate(QUARTILES)],
+        F.max("value").alias("max_value"),
     )
+    return described.drop("column_no")

@@ -8,7 +8,7 @@ from gatewind.functions.numbers import varies
 from gatewind.operators.enrichment import attach_nearest_weather
 from gatewind.operators.flights import reading
 from gatewind.operators.ordered import exact_quantile, running_totals
-from gatewind.schemas import AIRPORT_DAY, ROUTE, SIDES
+from gatewind.schemas import AIRPORT_DAY, ROUTE, SIDES, STORED_DELAY
 
 SENSITIVITY_MEASURES = ("precip_mm", "gust_kph", "vis_km")
 
@@ -31,6 +31,27 @@ def by_route(reports: DataFrame) -> DataFrame:
     )
 
 
+def label_against_lateness(reports: DataFrame) -> DataFrame:
+    """Per route, the stored arrival delay of the landed flights beside their true lateness, and how the two correlate.
+
+    The stored figure is mostly block time and the gap between time zones, and it falls as a flight leaves later.
+    Pass one report per flight.
+    """
+    lateness = "arrival_lateness_s"
+    spread = F.sqrt(F.var_pop(STORED_DELAY) * F.var_pop(lateness))
+    correlation = F.try_divide(F.covar_pop(STORED_DELAY, lateness), spread)
+    return (
+        reports.where(F.col(lateness).isNotNull())
+        .groupBy(*ROUTE)
+        .agg(
+            F.count("*").alias("landed"),
+            mean_minutes(STORED_DELAY).alias("mean_delay_min"),
+            mean_minutes(lateness).alias("mean_lateness_min"),
+            F.when(varies(STORED_DELAY) & varies(lateness), correlation).alias("correlation"),
+        )
+    )
+
+
 def by_condition(reports: DataFrame, hours: DataFrame) -> DataFrame:
     """Lateness per end and condition, under the weather of that end's own actual time. Pass one report per flight."""
     ends = [

@@ -1,6 +1,6 @@
 """Small relational building blocks that stay safe when one key holds a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,16 @@ def keep_parsed(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.select("*", F.explode(F.when(condition, F.array(F.lit(0)))).alias("kept")).drop("kept")
 
 
+def with_converted(rows: DataFrame, values: Mapping[str, Column], convert: Callable[[Column], Column]) -> DataFrame:
+    """Add a column ``convert(value)`` for each of many named values of one type.
+
+    The conversion is stated once, over an array. Spelled out per column it would make a generated method that is
+    too long for the JVM to compile.
+    """
+    converted = rows.withColumn("converted", F.transform(F.array(*values.values()), lambda value: convert(value)))
+    return converted.withColumns({name: F.get("converted", at) for at, name in enumerate(values)}).drop("converted")
+
+
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """For each key, the row that is greatest by ``order``, plus any named aggregates over all the key's rows.
 

@@ -9,7 +9,7 @@ from gatewind.functions import bodies
 from gatewind.functions.numbers import whole
 from gatewind.functions.times import utc_month
 from gatewind.models.features import FEATURES, Feature, with_features
-from gatewind.operators.relational import keep_parsed
+from gatewind.operators.relational import keep_parsed, with_converted
 
 UNREADABLE = "body"
 
@@ -42,25 +42,18 @@ def validate(requests: DataFrame, features: Sequence[Feature] = FEATURES) -> Dat
     fields = F.when(bodies.is_json(document, body), bodies.extract(document, "", f"struct<{shape}>"))
     bad_fields = F.when(F.col("fields").isNull(), UNREADABLE).otherwise(_names_of_nulls(features))
     is_valid = F.col("bad_fields") == ""
-    checked = (
-        requests.withColumn("document", bodies.parse(body))
-        .withColumn("fields", fields)
-        .withColumns(
-            {
-                f.column: (bodies.as_string if f.kind == "string" else bodies.spelled_number)(F.col(f"fields.{f.field}"))
-                for f in features
-            }
-        )
-        .withColumns({f.column: whole(F.col(f.column)) for f in features if f.kind == "int"})
-        .withColumn("bad_fields", bad_fields)
-        .select(
-            "request_id",
-            "received_at",
-            is_valid.alias("is_valid"),
-            "bad_fields",
-            *[feature.column for feature in features],
-            F.when(~is_valid, body).alias("rejected_text"),
-        )
+    texts = {f.column: F.col(f"fields.{f.field}") for f in features if f.kind == "string"}
+    numbers = {f.column: F.col(f"fields.{f.field}") for f in features if f.kind != "string"}
+    parsed = requests.withColumn("document", bodies.parse(body)).withColumn("fields", fields)
+    typed = with_converted(with_converted(parsed, texts, bodies.as_string), numbers, bodies.spelled_number)
+    typed = with_converted(typed, {f.column: F.col(f.column) for f in features if f.kind == "int"}, whole)
+    checked = typed.withColumn("bad_fields", bad_fields).select(
+        "request_id",
+        "received_at",
+        is_valid.alias("is_valid"),
+        "bad_fields",
+        *[feature.column for feature in features],
+        F.when(~is_valid, body).alias("rejected_text"),
     )
     # Rows with one id are copies. Dropping them after the parse keeps the large bodies out of the shuffle.
     return checked.distinct()

@@ -24,8 +24,8 @@ _READING_PATHS = {
 def triage_payloads(payloads: DataFrame) -> DataFrame:
     """Add a ``verdict`` to every response: ``failed``, ``empty``, ``bad_json``, ``no_hours`` or ``ok``.
 
-    ``hours`` holds the listed hours unread, ``hour_times`` their times (null where unreadable), and ``hour_count``
-    the number of distinct readable times of an ``ok`` response.
+    ``hour_count`` is the number of distinct readable times of an ``ok`` response, and ``rejected_text`` the body of
+    any other. The parsed ``document`` and the ``hour_times`` listed in it are kept for ``current_hours``.
     """
     bodies.allow_repeated_keys(payloads.sparkSession)
     document, problem, count = F.col("document"), F.col("problem"), F.col("hour_count")
@@ -67,24 +67,54 @@ def mark_current(triaged: DataFrame) -> DataFrame:
 def current_hours(triaged: DataFrame) -> DataFrame:
     """The hours of the newest usable response per airport and day, each as a ``weather`` record.
 
-    Older responses never fill its gaps, and their readings are not even converted. Of two hours with the same
-    time the first listed counts.
+    Older responses never fill its gaps, and their readings are not even converted.
     """
-    usable = keep_parsed(triaged, F.col("verdict") == "ok").select(*AIRPORT_DAY, *FETCH_ORDER, "hour_times", "document")
-    current = newest_per_key(usable, AIRPORT_DAY, FETCH_ORDER)
+    return _listed_hours(newest_per_key(_usable(triaged), AIRPORT_DAY, FETCH_ORDER))
+
+
+def _usable(triaged: DataFrame) -> DataFrame:
+    return keep_parsed(triaged, F.col("verdict") == "ok").select(*AIRPORT_DAY, *FETCH_ORDER, "hour_times", "document")
+
+
+def _listed_hours(responses: DataFrame) -> DataFrame:
+    """One row per distinct readable time of each response. Of two hours with the same time the first listed counts."""
+    kept = responses.drop("hour_times", "document").columns
     times = F.col("hour_times")
     first_listings = F.transform(times, lambda time, at: F.when(F.array_position(times, time) == at + 1, time))
-    listed = F.arrays_zip(
-        first_listings.alias("time_local"), bodies.extract(F.col("document"), _HOURS_PATH, "array<variant>").alias("hour")
-    )
+    hours = bodies.extract(F.col("document"), _HOURS_PATH, "array<variant>")
     numbers = [name for name in _READING_PATHS if name != "condition_text"]
     condition = F.coalesce(bodies.as_text(F.col("condition_text")), F.lit(UNKNOWN_CONDITION))
     return (
-        current.select(*AIRPORT_DAY, *FETCH_ORDER, F.inline(listed))
+        responses.select(*kept, F.inline(F.arrays_zip(first_listings.alias("time_local"), hours.alias("hour"))))
         .where(F.col("time_local").isNotNull())
         .withColumns({name: F.try_variant_get("hour", path, "variant") for name, path in _READING_PATHS.items()})
         .withColumns({name: bodies.as_number(F.col(name)) for name in numbers} | {"condition_text": condition})
-        .select(*AIRPORT_DAY, *FETCH_ORDER, weather_record().alias("weather"))
+        .select(*kept, weather_record().alias("weather"))
+    )
+
+
+def revisions(payloads: DataFrame) -> DataFrame:
+    """How much the readings of each repeatedly fetched airport-day moved from its first usable response to its last.
+
+    An hour has changed if any field differs, or if only one of the two responses lists it.
+    """
+    fetch, content = F.struct(*FETCH_ORDER), ["hour_times", "document"]
+    ends = F.array(
+        F.min_by(F.struct(F.lit("first").alias("end"), *content), fetch),
+        F.max_by(F.struct(F.lit("last").alias("end"), *content), fetch),
+    )
+    days = _usable(triage_payloads(payloads)).groupBy(*AIRPORT_DAY).agg(F.count("*").alias("fetches"), ends.alias("ends"))
+    first, last = F.col("first"), F.col("last")
+    return (
+        _listed_hours(days.where(F.col("fetches") > 1).select(*AIRPORT_DAY, "fetches", F.inline("ends")))
+        .groupBy(*AIRPORT_DAY, "fetches", "weather.time_local")
+        .agg(*[F.max(F.when(F.col("end") == end, F.col("weather"))).alias(end) for end in ("first", "last")])
+        .groupBy(*AIRPORT_DAY, "fetches")
+        .agg(
+            F.count("*").alias("hours"),
+            F.count_if(~first.eqNullSafe(last)).alias("changed_hours"),
+            *[F.max(F.abs(last[name] - first[name])).alias(f"max_{name}_change") for name in ("temp_c", "precip_mm")],
+        )
     )
 
 

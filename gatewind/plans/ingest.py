@@ -58,8 +58,8 @@ def _incoming_rows(
         days = needed_days(reported, arrival_day)
         with cached(weather.triage_payloads(weather_payloads.where(F.col("requested_day").isin(days)))) as triaged:
             destination.rejects(spark, "weather").append_missing(weather.rejected_payloads(triaged), ["payload_id"])
-            chosen = choose(reported) if choose else reported
-            yield reports_as_store_rows(enrich(chosen, weather.current_hours(triaged), arrival_day))
+            hours = checkpoint(weather.current_hours(triaged))
+        yield reports_as_store_rows(enrich(choose(reported) if choose else reported, hours, arrival_day))
 
 
 def backfill(

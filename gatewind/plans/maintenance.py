@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from gatewind.functions.times import instant
 from gatewind.operators import tallies, upkeep
+from gatewind.operators.documents import write_documents
 from gatewind.operators.enrichment import fill_missing_weather
 from gatewind.operators.weather import hourly_weather, weather_columns
-from gatewind.schemas import SIDES
+from gatewind.schemas import FLIGHT_DOCUMENTS, SIDES
 from gatewind.sources.committed import Batch, CommittedTable
+from gatewind.sources.landing import land, read_landed
 from gatewind.sources.store import flights_as_store_rows
 
 
@@ -49,6 +51,12 @@ def repair_weather(flights: DataFrame, weather_payloads: DataFrame, target: str)
     )
 
 
+def export_documents(flights: DataFrame, target: str) -> DataFrame:
+    """Write the flights to a new folder as JSON Lines documents for a schemaless store. Returns the export."""
+    land(write_documents(flights), target, mode="errorifexists")
+    return read_landed(flights.sparkSession, target, FLIGHT_DOCUMENTS)
+
+
 def merge_daily_summary(new_flights: DataFrame, batch: Batch, summary_path: str) -> DataFrame:
     """Add one batch of flights to the daily delay summary, unless it is merged already. Returns the summary.
 

@@ -91,3 +91,13 @@ def route_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
 def lateness_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """True lateness at each end under each weather condition, counting each flight once."""
     return punctuality.by_condition(reports.latest_reports(_reports(spark, data_dir)), _hours(spark, data_dir))
+
+
+def stored_delay_against_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route, how little the delay figure that charts and models use has to do with true lateness."""
+    return punctuality.label_against_lateness(reports.latest_reports(_reports(spark, data_dir)))
+
+
+def weather_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the final readings of each airport-day lie from the provisional ones that early flights were given."""
+    return weather.revisions(read_table(spark, data_dir, "weather_payloads"))

@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gatewind.operators.flights import history, recent
+from gatewind.plans.ingest import Destination, load_flights
+from gatewind.session import new_work_folder
 from gatewind.sources.tables import read_table
 
 HUB = "XQH"
@@ -32,3 +34,11 @@ def read_recent(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport dimension."""
     return read_table(spark, data_dir, "airports")
+
+
+def working_copy(spark: SparkSession, data_dir: str) -> Destination:
+    """Load the stored flights into a new partitioned store that jobs may change."""
+    folder = new_work_folder(spark, "working-copy")
+    destination = Destination(f"{folder}/store", f"{folder}/quarantine")
+    load_flights(read_flights(spark, data_dir), destination.store)
+    return destination

@@ -133,6 +133,11 @@ def prediction_error_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.error_by_route(_comparisons(spark, data_dir))
 
 
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run's short and long predictions come true on average."""
+    return evaluation.calibration(_comparisons(spark, data_dir))
+
+
 def compare_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs two by two, on the flights that both were tested on."""
     return evaluation.head_to_head(_comparisons(spark, data_dir), read_table(spark, data_dir, "model_runs"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gatewind.operators import upkeep
 from gatewind.operators.reports import REPORT_KEY
 from gatewind.plans import ingest, maintenance
-from gatewind.queries.inputs import read_flights
+from gatewind.queries.inputs import read_flights, working_copy
 from gatewind.schemas import IDENTITY, ROUTE, SIDES, STORED_DELAY
 from gatewind.session import new_work_folder
 from gatewind.sources.tables import read_table
@@ -18,14 +18,6 @@ RETENTION_TIME = datetime(2024, 9, 26, 23, tzinfo=UTC)
 SUMMARY_BOUNDARIES = (datetime(2024, 9, 1, tzinfo=UTC), datetime(2024, 9, 27, tzinfo=UTC))
 
 
-def working_copy(spark: SparkSession, data_dir: str) -> ingest.Destination:
-    """Load the stored flights into a new partitioned store that jobs may change."""
-    folder = new_work_folder(spark, "working-copy")
-    destination = ingest.Destination(f"{folder}/store", f"{folder}/quarantine")
-    ingest.load_flights(read_flights(spark, data_dir), destination.store)
-    return destination
-
-
 def append_new_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the reported flights that the store lacks, and return the rows that were added."""
     store = ingest.append_new_flights(
@@ -78,6 +70,11 @@ def expire_flights(
     return kept.select("record_id", "flight_number", "departure_airport", "departure_time_utc")
 
 
+def export_flight_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the store as JSON documents, the reverse of the document import, and return the export."""
+    return maintenance.export_documents(read_flights(spark, data_dir), new_work_folder(spark, "export"))
+
+
 def merge_daily_delay_summary(
     spark: SparkSession, data_dir: str, boundaries: Sequence[datetime] = SUMMARY_BOUNDARIES
 ) -> DataFrame:

@@ -22,6 +22,7 @@ from gatewind.session import cached
 from gatewind.sources.files import Folder
 
 _COMMITS = "_commits"
+_SOLE_PARTITION = "sole_partition"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -53,6 +54,7 @@ class _Commit:
     schema: dict | None = None
     folders: dict[str, str] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
+    appended: list[str] = field(default_factory=list)
 
 
 class CommittedTable:
@@ -80,6 +82,11 @@ class CommittedTable:
         """The number of commits so far."""
         return self._head.number
 
+    @property
+    def exists(self) -> bool:
+        """Whether a job has written here, even if it never got to commit."""
+        return self.version > 0 or bool(self.unused_folders())
+
     @property
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
@@ -96,35 +103,49 @@ class CommittedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows of the given partitions, or of all."""
+        wanted = self.partitions if partitions is None else set(partitions)
+        return self._read_folders([folder for folder, partition in self._head.folders.items() if partition in wanted])
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._head.schema) if self._head.schema else self._declared
         if schema is None:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        paths = [
-            f"{self.path}/{folder}"
-            for folder, partition in self._head.folders.items()
-            if partitions is None or partition in partitions
-        ]
-        if not paths:
+        if not folders:
             return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+        paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.names)
 
+    def stream_commits(self, commits_per_batch: int | None = None) -> DataFrame:
+        """A stream with one row per commit, whose micro-batches ``read_appended`` turns into rows of the table."""
+        reader = self.spark.readStream.schema("appended array<string>")
+        reader = reader.option("maxFilesPerTrigger", commits_per_batch) if commits_per_batch else reader
+        return reader.json(f"{self.path}/{_COMMITS}/*.json")
+
+    def read_appended(self, commits: DataFrame) -> DataFrame:
+        """The rows that these commits appended. A commit that rewrote partitions gives none."""
+        return self._read_folders([folder for (folder,) in commits.select(F.explode("appended")).collect()])
+
     def stage(self, rows: DataFrame) -> Staged:
-        """Write rows to a new folder, where no reader sees them before ``commit``."""
+        """Write rows to a new folder, where no reader sees them before ``commit``. No rows make no data files."""
         rows = rows.to(self._declared) if self._declared else rows
+        if self._partition_by:
+            # Rebalancing merges quiet dates into few files and splits a busy date over many tasks.
+            column, laid_out = self._partition_by, rows.hint("rebalance", self._partition_by)
+        else:
+            column, laid_out = _SOLE_PARTITION, rows.withColumn(_SOLE_PARTITION, F.lit("all"))
         folder = f"write_id=w{uuid.uuid4().hex}"
-        if self._partition_by is None:
-            rows.write.parquet(f"{self.path}/{folder}")
-            return Staged({folder: ""}, rows.schema)
-        # Rebalancing merges quiet dates into few files and splits a busy date over many tasks.
-        rows.hint("rebalance", self._partition_by).write.parquet(f"{self.path}/{folder}", partitionBy=self._partition_by)
-        written = [name for name in self._folder.names(folder) if name.startswith(f"{self._partition_by}=")]
-        return Staged({f"{folder}/{name}": name.partition("=")[2] for name in written}, rows.schema)
+        laid_out.write.parquet(f"{self.path}/{folder}", partitionBy=column)
+        return Staged({leaf: leaf.rpartition("=")[2] for leaf in self._leaves(folder)}, rows.schema)
+
+    def _leaves(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._folder.names(folder) if "=" in name]
 
     def commit(self, staged: Staged, replacing: Collection[str] = (), batch: Batch | None = None) -> None:
         """In one step, drop the old rows of the partitions ``replacing``, add staged rows and record the batch."""
         kept = {folder: partition for folder, partition in self._head.folders.items() if partition not in replacing}
         batches = self._head.batches | ({batch.source: batch.number} if batch else {})
-        head = _Commit(self.version + 1, staged.schema.jsonValue(), kept | staged.folders, batches)
+        appended = list(staged.folders) if kept == self._head.folders else []
+        head = _Commit(self.version + 1, staged.schema.jsonValue(), kept | staged.folders, batches, appended)
         is_readable = self._declared or self._head.schema
         if is_readable and (head.folders, head.batches) == (self._head.folders, self._head.batches):
             return
@@ -170,9 +191,5 @@ class CommittedTable:
     def unused_folders(self) -> list[str]:
         """Replaced or never committed folders. They can be deleted once no running job reads or writes them."""
         folders = [name for name in self._folder.names() if name.startswith("write_id=")]
-        leaves = [
-            leaf
-            for folder in folders
-            for leaf in [f"{folder}/{name}" for name in self._folder.names(folder) if "=" in name] or [folder]
-        ]
+        leaves = [leaf for folder in folders for leaf in self._leaves(folder) or [folder]]
         return [f"{self.path}/{leaf}" for leaf in leaves if leaf not in self._head.folders]

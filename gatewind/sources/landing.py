@@ -4,6 +4,8 @@ Every line has an id as its first field and the raw text in ``body``. Bodies sta
 them, so a bad body can never spoil the fields around it.
 """
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,9 @@ _EXACT_TIMES = {
 }
 
 
-def land(rows: DataFrame, path: str) -> None:
+def land(rows: DataFrame, path: str, mode: Literal["append", "errorifexists"] = "append") -> None:
     """Add rows to a folder as new JSON Lines files."""
-    rows.write.mode("append").options(**_EXACT_TIMES).json(path)
+    rows.write.mode(mode).options(**_EXACT_TIMES).json(path)
 
 
 def read_landed(spark: SparkSession, path: str | list[str], schema: str) -> DataFrame:

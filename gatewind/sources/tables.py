@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_path(spark: SparkSession, path: str) -> DataFrame:
     """Read a table that a job of this library committed, or else plain Parquet."""
     table = CommittedTable(spark, path)
-    return table.read() if table.version or table.unused_folders() else spark.read.parquet(path)
+    return table.read() if table.exists else spark.read.parquet(path)
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

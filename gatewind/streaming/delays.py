@@ -1,5 +1,8 @@
 """Streams of newly stored flights."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +12,7 @@ from gatewind.functions.times import utc_month
 from gatewind.operators import tallies
 from gatewind.session import cached
 from gatewind.sources.committed import Batch, CommittedTable
+from gatewind.sources.store import open_store
 from gatewind.streaming.runner import Schedule, start_batches
 
 _HOURLY_SCHEMA = """
@@ -19,24 +23,39 @@ _EPISODE_SCHEMA = """
     flights bigint, worst_lateness_min double, month date"""
 
 
-def stream_stored_flights(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder to which stored flights are appended as plain Parquet files."""
+@dataclass(frozen=True)
+class StoredFlights:
+    """A stream that announces newly stored flights, and the way from one of its micro-batches to those flights."""
+
+    stream: DataFrame
+    flights_of: Callable[[DataFrame], DataFrame]
+
+
+def follow_stored_flights(spark: SparkSession, path: str, files_per_batch: int | None = None) -> StoredFlights:
+    """Follow the appends to a flight store, or a folder to which stored flights are added as plain Parquet files.
+
+    A store is followed through its commits, so rows that are uncommitted or merely rewritten never count.
+    """
+    store = open_store(spark, path)
+    if store.exists:
+        return StoredFlights(store.stream_commits(files_per_batch), store.read_appended)
     reader = spark.readStream.schema(schemas.STORED_FLIGHTS)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return StoredFlights(reader.parquet(path), lambda flights: flights)
 
 
 def _open_hourly(spark: SparkSession, path: str) -> CommittedTable:
     return CommittedTable(spark, path, "month", _HOURLY_SCHEMA)
 
 
-def keep_hourly_delays(flights: DataFrame, table_path: str, schedule: Schedule) -> StreamingQuery:
+def keep_hourly_delays(source: StoredFlights, table_path: str, schedule: Schedule) -> StreamingQuery:
     """Keep delay figures per departure airport and UTC hour."""
 
     def update(rows: DataFrame, batch: Batch) -> None:
         table = _open_hourly(rows.sparkSession, table_path)
-        table.merge(tallies.hourly_tallies(rows), tallies.combine_delay_tallies, batch)
+        table.merge(tallies.hourly_tallies(source.flights_of(rows)), tallies.combine_delay_tallies, batch)
 
-    return start_batches(flights, update, schedule)
+    return start_batches(source.stream, update, schedule)
 
 
 def read_hourly_delays(spark: SparkSession, table_path: str) -> DataFrame:
@@ -48,7 +67,7 @@ def _open_episodes(spark: SparkSession, path: str) -> CommittedTable:
     return CommittedTable(spark, path, "month", _EPISODE_SCHEMA)
 
 
-def keep_disruption_episodes(flights: DataFrame, table_path: str, schedule: Schedule) -> StreamingQuery:
+def keep_disruption_episodes(source: StoredFlights, table_path: str, schedule: Schedule) -> StreamingQuery:
     """Keep the spells in which badly delayed departures follow each other closely at an airport.
 
     A late row can extend or unite episodes, so lone departures are kept too. Episodes are filed under the month in
@@ -57,14 +76,14 @@ def keep_disruption_episodes(flights: DataFrame, table_path: str, schedule: Sche
 
     def update(rows: DataFrame, batch: Batch) -> None:
         table = _open_episodes(rows.sparkSession, table_path)
-        with cached(tallies.combine_episodes(tallies.disruptions(rows))) as arrived:
+        with cached(tallies.combine_episodes(tallies.disruptions(source.flights_of(rows)))) as arrived:
             reach = F.timestamp_seconds(F.unix_seconds("first_departure_utc") - tallies.EPISODE_GAP_SECONDS)
             reached = table.partitions_of(arrived.select(utc_month(reach).alias("month")))
             open_months = {month for month in table.partitions if reached and month >= min(reached)}
             episodes = tallies.combine_episodes(table.read(open_months).drop("month").unionByName(arrived))
             table.replace(episodes.withColumn("month", utc_month(F.col("last_departure_utc"))), open_months, batch)
 
-    return start_batches(flights, update, schedule)
+    return start_batches(source.stream, update, schedule)
 
 
 def read_disruption_episodes(spark: SparkSession, table_path: str, min_flights: int = 2) -> DataFrame:

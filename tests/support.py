@@ -1,12 +1,16 @@
-"""Helpers for comparing results."""
+"""Helpers for comparing results and for stopping jobs."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from gatewind.sources.committed import CommittedTable
 from gatewind.sources.tables import TABLE_SCHEMAS
 
 
@@ -20,13 +24,9 @@ def duck_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    columns = [
-        column.cast(pa.timestamp("us", column.type.tz)).cast(pa.int64()) if pa.types.is_timestamp(column.type) else column
-        for column in table.columns
-    ]
-    plain = pa.table(columns, names=table.column_names)
-    exact_first = sorted(plain.schema, key=lambda field: pa.types.is_floating(field.type))
-    ordered = plain.sort_by([(field.name, "ascending") for field in exact_first])
+    flat = table.flatten()
+    exact_first = sorted(flat.schema, key=lambda field: pa.types.is_floating(field.type))
+    ordered = flat.sort_by([(field.name, "ascending") for field in exact_first])
     return list(zip(*[column.to_pylist() for column in ordered.columns]))
 
 
@@ -56,3 +56,21 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan that adaptive execution ends up with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+@contextmanager
+def stop_at_commit(table_path: str) -> Iterator[None]:
+    """Crash any job at the worst moment: when it has written its files for this table but not committed them."""
+    commit = CommittedTable.commit
+
+    def commit_or_stop(table: CommittedTable, *arguments, **options) -> None:
+        if table.path == table_path:
+            raise Stopped
+        commit(table, *arguments, **options)
+
+    with patch.object(CommittedTable, "commit", commit_or_stop):
+        yield
