@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gatewind.models.features import CATEGORICAL, NUMERIC, Feature
 from gatewind.operators.ordered import running_totals
-from gatewind.operators.relational import BROADCAST_LIMIT_BYTES, broadcast_if_small, measured_bytes
+from gatewind.operators.relational import broadcast_if_small, is_small, measured_bytes
 from gatewind.schemas import ROUTE
 from gatewind.session import checkpoint
 from gatewind.sources.files import Folder
@@ -109,8 +109,8 @@ class IndicatorEncoding(Encoding):
         """Learn ranges and vocabulary from ``rows``."""
         counted, categories = _count_categories(rows, features)
         order = [F.asc_nulls_last("category")]
-        is_small = sum(about["bytes"] for about in categories.values()) <= BROADCAST_LIMIT_BYTES
-        numbered = running_totals(counted.withColumn("place", F.lit(1)), ["feature"], order, ["place"], is_small)
+        fits = is_small(sum(about["bytes"] for about in categories.values()))
+        numbered = running_totals(counted.withColumn("place", F.lit(1)), ["feature"], order, ["place"], is_small=fits)
         start = F.map_from_arrays(F.lit(list(categories)), F.lit(_starts(categories)))[F.col("feature")]
         code = (start + F.col("place_so_far") - 1).cast("int").alias("code")
         return cls(_fit_ranges(rows), categories, checkpoint(numbered.select("feature", "category", "flights", code)))

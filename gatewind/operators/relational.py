@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-BROADCAST_LIMIT_BYTES = 32 << 20
+SMALL_TABLE_BYTES = 32 << 20
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -56,9 +56,14 @@ def measured_bytes(text: Column | str) -> Column:
     return F.coalesce(F.sum(F.octet_length(text)), F.lit(0)) + F.count("*") * _ROW_OVERHEAD_BYTES
 
 
+def is_small(size_bytes: int) -> bool:
+    """Whether a table of this measured size may be broadcast, or handled by one task."""
+    return size_bytes <= SMALL_TABLE_BYTES
+
+
 def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
     """Broadcast rows whose measured size is within the limit; larger ones take part in a shuffle join."""
-    return F.broadcast(rows) if size_bytes <= BROADCAST_LIMIT_BYTES else rows
+    return F.broadcast(rows) if is_small(size_bytes) else rows
 
 
 def with_null_row(rows: DataFrame) -> DataFrame:

@@ -83,7 +83,8 @@ def _listed_hours(responses: DataFrame) -> DataFrame:
     first_listings = F.transform(times, lambda time, at: F.when(F.array_position(times, time) == at + 1, time))
     hours = bodies.extract(F.col("document"), _HOURS_PATH, "array<variant>")
     numbers = [name for name in _READING_PATHS if name != "condition_text"]
-    condition = F.coalesce(bodies.as_text(F.col("condition_text")), F.lit(UNKNOWN_CONDITION))
+    text = bodies.as_text(F.col("condition_text"))
+    condition = F.when(text.isNull(), UNKNOWN_CONDITION).otherwise(text)
     return (
         responses.select(*kept, F.inline(F.arrays_zip(first_listings.alias("time_local"), hours.alias("hour"))))
         .where(F.col("time_local").isNotNull())

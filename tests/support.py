@@ -55,7 +55,7 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 def final_plan(rows: DataFrame) -> str:
     """The physical plan that adaptive execution ends up with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
 class Stopped(Exception):
