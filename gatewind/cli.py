@@ -9,10 +9,10 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatewind import schemas
 from gatewind.models.estimators import DEFAULT_FOREST, ForestSettings
 from gatewind.models.registry import ModelRoot
 from gatewind.operators.flights import DEFAULT_CUTOFF
+from gatewind.operators.relational import literal_rows
 from gatewind.plans import audit, dashboard, ingest, maintenance, refresh, scoring, training
 from gatewind.plans.ingest import Destination
 from gatewind.queries.catalog import all_queries
@@ -38,7 +38,7 @@ def _responses(spark: SparkSession, flight_landing: str, weather_landing: str) -
 
 
 def _polled(spark: SparkSession, codes: str) -> DataFrame:
-    return spark.createDataFrame(list(enumerate(codes.split(","))), schemas.POLLED_AIRPORTS)
+    return literal_rows(spark, [{"airport": code} for code in codes.split(",")], "airport string")
 
 
 @command

@@ -7,8 +7,6 @@ neighbours. A variant keeps the JSON type of every value, so each field can be j
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from gatewind.functions.numbers import finite
-
 _FIRST_ERROR_STATUS = 400
 _PADDED_JSON_NUMBER = r"\A *-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)? *\z"
 
@@ -65,9 +63,15 @@ def as_text(value: Column) -> Column:
 
 def as_number(value: Column) -> Column:
     """A variant that is a JSON number, as a double; otherwise null."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+    return F.when(_is_no_string_or_boolean(value), value.try_cast("double"))
+
+
+def as_lenient_number(value: Column) -> Column:
+    """A variant that is a JSON number, or a string that spells one between any spaces, as a double; otherwise null."""
+    is_number = _is_no_string_or_boolean(value) | value.try_cast("string").rlike(_PADDED_JSON_NUMBER)
+    return F.when(is_number, value.try_cast("double"))
 
 
-def spelled_number(text: Column) -> Column:
-    """The finite number that a text spells in JSON syntax, surrounding spaces allowed; otherwise null."""
-    return finite(F.when(text.rlike(_PADDED_JSON_NUMBER), text.try_cast("double")))
+def _is_no_string_or_boolean(value: Column) -> Column:
+    """Of all other kinds of value, only numbers can be cast to a double."""
+    return ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")

@@ -5,6 +5,7 @@ measured size allows and joined otherwise, so the number of airports, routes or
 Categories are exact texts, and null is one of them.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
@@ -12,6 +13,7 @@ from itertools import accumulate
 from typing import Self
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +62,15 @@ class Encoding(ABC):
     categories: dict[str, dict]
     vocabulary: DataFrame
 
+    @property
+    def _code_columns(self) -> list[str]:
+        return [f"{about['column']}_code" for about in self.categories.values()]
+
+    @property
+    def added_columns(self) -> list[str]:
+        """The columns that ``vectorize`` adds."""
+        return [*_SCALED, *self._code_columns, "features"]
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_scaled``, which is never clipped, and ``<column>_code``, which is null if unseen."""
         rows = _with_route(rows).withColumns({name: self._scaled(feature) for name, feature in zip(_SCALED, NUMERIC)})
@@ -156,9 +167,9 @@ class MeanEncoding(Encoding):
         return [*[feature.field for feature in NUMERIC], *self.categories]
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
-        codes = [f"{about['column']}_code" for about in self.categories.values()]
-        filled = self.encode(rows).fillna(self.overall_mean, codes)
-        return assemble(filled, [*_SCALED, *codes], {})
+        means = [F.coalesce(code, F.lit(self.overall_mean)) for code in self._code_columns]
+        values = F.transform(F.array(*_SCALED, *means), lambda value: F.coalesce(value, F.lit(math.nan)))
+        return self.encode(rows).withColumn("features", array_to_vector(values))
 
 
 def assemble(rows: DataFrame, numbers: Sequence[str], places: dict[str, tuple[Column, int]]) -> DataFrame:
@@ -178,12 +189,14 @@ def assemble(rows: DataFrame, numbers: Sequence[str], places: dict[str, tuple[Co
     if names:
         placed = OneHotEncoder(inputCols=names, outputCols=blocks).fit(placed).transform(placed)
     assembler = VectorAssembler(inputCols=[*numbers, *blocks], outputCol="features", handleInvalid="keep")
-    return assembler.transform(placed).select(*rows.columns, F.col("features").alias("features", metadata={"ml_attr": {}}))
+    # The assembler names every indicator in the column's metadata, which would then travel with every task.
+    return assembler.transform(placed).drop(*names, *blocks).withMetadata("features", {"ml_attr": {}})
 
 
 def _with_route(rows: DataFrame) -> DataFrame:
     origin, destination = ROUTE
-    return rows.withColumn(ROUTE_FEATURE.column, F.concat(F.length(origin).cast("string"), F.lit(":"), origin, destination))
+    route = F.concat(F.length(origin).cast("string"), F.lit(":"), origin, destination)
+    return rows.withColumn(ROUTE_FEATURE.column, route)
 
 
 def _starts(categories: dict[str, dict]) -> list[int]:

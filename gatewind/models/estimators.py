@@ -71,9 +71,8 @@ class DelayModel:
         # Absurd inputs can overflow the linear model.
         limit = F.lit(sys.float_info.max)
         raw = F.greatest(F.least(F.nanvl("prediction", F.lit(0.0)), limit), -limit)
-        return scored.select(*rows.columns, raw.alias("raw_prediction")).withColumn(
-            "predicted_s", non_negative(F.col("raw_prediction"))
-        )
+        bounded = scored.withColumn("raw_prediction", raw).drop("prediction", *self.encoding.added_columns)
+        return bounded.withColumn("predicted_s", non_negative(F.col("raw_prediction")))
 
     def save(self, path: str) -> None:
         """Write the model to a folder. The manifest goes last, so a stopped save cannot be loaded."""
@@ -150,5 +149,5 @@ def _training_vectors(encoding: Encoding, examples: DataFrame, count: int, min_p
     lost executor still give the same model. The checkpoint also spares each of a solver's many jobs the lineage.
     """
     partitions = max(min_partitions, math.ceil(count / _ROWS_PER_PARTITION))
-    laid_out = encoding.vectorize(examples).select("record_id", "label", "features").repartition(partitions, "record_id")
-    return checkpoint(laid_out.sortWithinPartitions("record_id"))
+    vectors = encoding.vectorize(examples).select("record_id", "label", "features")
+    return checkpoint(vectors.repartition(partitions, "record_id").sortWithinPartitions("record_id"))

@@ -2,14 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewind.functions.numbers import finite
-from gatewind.operators.flights import condition, reading
+from gatewind.operators.flights import condition, has_all_numbers, reading
 from gatewind.schemas import MEASURES, SIDES, STORED_DELAY
 
 SEED = 42
@@ -79,8 +77,7 @@ def labelled_examples(flights: DataFrame, label: str = STORED_DELAY, kept: Seque
 
     ``reject_reason`` is ``missing_label`` or ``missing_number`` for a flight that no model can learn from.
     """
-    lacks_number = reduce(or_, [F.isnull(feature.column) for feature in NUMERIC])
-    reason = F.when(finite(label).isNull(), "missing_label").when(lacks_number, "missing_number")
+    reason = F.when(finite(label).isNull(), "missing_label").when(~has_all_numbers(), "missing_number")
     return with_features(flights).select(
         "record_id",
         "departure_time_local",

@@ -1,7 +1,9 @@
 """What models say about the causes of delay."""
 
+from collections.abc import Callable
+
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewind.functions.numbers import finite
@@ -11,7 +13,7 @@ from gatewind.models.features import CALENDAR_NUMBERS, FEATURES, Feature
 from gatewind.operators.ordered import running_totals
 from gatewind.operators.relational import literal_rows
 from gatewind.schemas import ROUTE, SIDES, STORED_DELAY
-from gatewind.session import cached, checkpoint
+from gatewind.session import checkpoint
 
 _IMPORTANCE_SCHEMA = "place int, feature string, feature_group string, importance double, group_importance double"
 
@@ -56,26 +58,37 @@ def airport_effects(flights: DataFrame, penalty: float = 10.0, delay: str = STOR
         .groupBy(*ROUTE)
         .agg(F.count("*").alias("flights"), (F.sum(delay) / 60).alias("minutes"))
     )
-    totals = [F.sum("flights").alias("flights"), F.sum("minutes").alias("minutes")]
-    ends = routes.withColumnsRenamed(dict(zip(ROUTE, SIDES))).unpivot(["flights", "minutes"], SIDES, "side", "airport")
-    ends = ends.groupBy("side", "airport").agg(*totals).withColumn("one", F.lit(1))
-    ends = checkpoint(running_totals(ends, ["side"], ["airport"], ["one"]).withColumn("place", F.col("one_so_far") - 1))
-    listed = ["side", "airport", "flights", (F.col("minutes") / F.col("flights")).alias("mean_delay_min")]
-    sides = {row.side: row for row in ends.groupBy("side").agg(F.count("*").alias("airports"), *totals).collect()}
+    ends = _numbered_ends(routes)
+    mean_delay = (F.col("minutes") / F.col("flights")).alias("mean_delay_min")
+    sides = {row.side: row for row in ends.groupBy("side").agg(F.count("*").alias("airports"), *_totals()).collect()}
     if not sides:
-        return ends.select(*listed, F.lit(0.0).alias("effect_min"))
+        return ends.select("side", "airport", "flights", mean_delay, F.lit(0.0).alias("effect_min"))
 
-    def with_indicators(rows: DataFrame) -> DataFrame:
-        return assemble(rows, [], {side: (F.col(f"{side}_place"), sides[side].airports) for side in SIDES})
+    def with_indicators(rows: DataFrame, place: Callable[[str], Column]) -> DataFrame:
+        return assemble(rows, [], {side: (place(side), sides[side].airports) for side in SIDES})
 
-    overall_mean = sides["departure"].minutes / sides["departure"].flights
-    observed = routes.withColumns({"label": F.col("minutes") / F.col("flights") - overall_mean, "weight": F.col("flights")})
     for side, airport in zip(SIDES, ROUTE):
-        places = ends.where(F.col("side") == side)
-        observed = observed.join(places.select(F.col("airport").alias(airport), F.col("place").alias(f"{side}_place")), airport)
-    alone = with_indicators(ends.withColumns({f"{side}_place": F.when(F.col("side") == side, F.col("place")) for side in SIDES}))
+        places = ends.where(F.col("side") == side).select("airport", "place").toDF(airport, f"{side}_place")
+        routes = routes.join(places, airport)
+    residual = mean_delay - sides["departure"].minutes / sides["departure"].flights
+    observed = with_indicators(routes, lambda side: F.col(f"{side}_place"))
+    observed = observed.select("features", residual.alias("label"), F.col("flights").alias("weight"))
+    alone = with_indicators(ends, lambda side: F.when(F.col("side") == side, F.col("place")))
     zeros = alone.select("features", F.lit(0.0).alias("label"), F.lit(penalty).alias("weight"))
-    with cached(zeros.unionByName(with_indicators(observed).select(*zeros.columns))) as observations:
-        model = LinearRegression(fitIntercept=False, weightCol="weight", maxIter=10_000, tol=1e-15).fit(observations)
+    regression = LinearRegression(fitIntercept=False, weightCol="weight", maxIter=10_000, tol=1e-15)
+    model = regression.fit(checkpoint(zeros.unionByName(observed)))
     # The prediction for an airport's indicator alone is its coefficient.
-    return model.transform(alone).select(*listed, F.col("prediction").alias("effect_min"))
+    effect = F.col("prediction").alias("effect_min")
+    return model.transform(alone).select("side", "airport", "flights", mean_delay, effect)
+
+
+def _totals() -> list[Column]:
+    return [F.sum("flights").alias("flights"), F.sum("minutes").alias("minutes")]
+
+
+def _numbered_ends(routes: DataFrame) -> DataFrame:
+    """The totals of each ``side`` and ``airport``, with its ``place`` from 0 among the airports of that side."""
+    ends = routes.withColumnsRenamed(dict(zip(ROUTE, SIDES))).unpivot(["flights", "minutes"], SIDES, "side", "airport")
+    counted = ends.groupBy("side", "airport").agg(*_totals()).withColumn("one", F.lit(1))
+    numbered = running_totals(counted, ["side"], ["airport"], ["one"])
+    return checkpoint(numbered.withColumn("place", F.col("one_so_far") - 1))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewind.operators import reports, weather
+from gatewind.operators.relational import keep_listed
 from gatewind.schemas import AIRPORT_DAY, ROUTE
 
 
@@ -19,7 +20,7 @@ def request_grid(airports: DataFrame, first_day: date, last_day: date) -> DataFr
 def payloads_in_grid(payloads: DataFrame, airports: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The flight responses that answer a request of the grid. No body is parsed."""
     in_range = payloads.where(F.col("requested_at").cast("date").between(first_day, last_day))
-    return in_range.join(airports.select("airport"), "airport", "left_semi")
+    return keep_listed(in_range, airports, "airport")
 
 
 def grid_coverage(payloads: DataFrame, airports: DataFrame, first_day: date, last_day: date) -> DataFrame:

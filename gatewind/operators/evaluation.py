@@ -70,7 +70,8 @@ def presented(*sides: str) -> list[Column]:
     columns = []
     for side in sides:
         seconds = F.col(f"{side}_s")
-        columns += [seconds, rounded_minutes(seconds).alias(f"{side}_min"), hours_and_minutes(seconds).alias(f"{side}_hhmm")]
+        minutes, clock = rounded_minutes(seconds), hours_and_minutes(seconds)
+        columns += [seconds, minutes.alias(f"{side}_min"), clock.alias(f"{side}_hhmm")]
     return [*columns, prediction_verdict(F.col("predicted_s"), F.col("actual_s")).alias("verdict")]
 
 

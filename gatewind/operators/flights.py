@@ -55,6 +55,13 @@ def condition(side: str) -> Column:
     return F.col(f"{side}_weather.condition_text")
 
 
+def has_all_numbers() -> Column:
+    """Whether a flight has both local times and twelve finite measures, as the models need."""
+    # Only a finite number times zero is zero. Twelve separate tests would make the generated code too long to compile.
+    zero = sum(F.col(f"{side}_weather.{measure}") * 0.0 for side in SIDES for measure in MEASURES)
+    return zero.eqNullSafe(0.0) & F.isnotnull("departure_time_local") & F.isnotnull("arrival_time_local")
+
+
 def flat_weather() -> list[Column]:
     """Each end's six measures and its condition, as ``<side>_<measure>`` and ``<side>_condition``."""
     columns = []

@@ -52,7 +52,8 @@ def earliest_arrivals(flights: DataFrame, origin: str, start: datetime, change_t
     def landings(boarded: DataFrame) -> DataFrame:
         return boarded.select(F.col("arrival_airport").alias("airport"), "arrival_time_utc")
 
-    offers = landings(legs.where(F.col("departure_airport") == origin)).withColumn("known", F.lit(None).cast("timestamp"))
+    first_legs = legs.where(F.col("departure_airport") == origin)
+    offers = landings(first_legs).withColumn("known", F.lit(None).cast("timestamp"))
     while True:
         earliest = F.least(F.min("known"), F.min("arrival_time_utc"))
         best = checkpoint(

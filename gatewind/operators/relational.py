@@ -66,6 +66,12 @@ def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
     return F.broadcast(rows) if is_small(size_bytes) else rows
 
 
+def keep_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The rows whose text ``key`` is in a list. A list that measures small is broadcast, and spares them a shuffle."""
+    keys = listed.select(key)
+    return rows.join(broadcast_if_small(keys, keys.agg(measured_bytes(key)).first()[0]), key, "left_semi")
+
+
 def with_null_row(rows: DataFrame) -> DataFrame:
     """Add one row of nulls, so that a report unpivoted from ``rows`` has all its lines even without data."""
     return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).drop("id"), allowMissingColumns=True)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewind.functions import bodies
-from gatewind.functions.numbers import whole
+from gatewind.functions.numbers import finite, whole
 from gatewind.functions.times import utc_month
 from gatewind.models.features import FEATURES, Feature, with_features
 from gatewind.operators.relational import keep_parsed, with_converted
@@ -38,15 +38,16 @@ def validate(requests: DataFrame, features: Sequence[Feature] = FEATURES) -> Dat
     """
     bodies.allow_repeated_keys(requests.sparkSession)
     body, document = F.col("body"), F.col("document")
-    shape = ", ".join(f"{f.field}: {'variant' if f.kind == 'string' else 'string'}" for f in features)
+    shape = ", ".join(f"{feature.field}: variant" for feature in features)
     fields = F.when(bodies.is_json(document, body), bodies.extract(document, "", f"struct<{shape}>"))
     bad_fields = F.when(F.col("fields").isNull(), UNREADABLE).otherwise(_names_of_nulls(features))
     is_valid = F.col("bad_fields") == ""
     texts = {f.column: F.col(f"fields.{f.field}") for f in features if f.kind == "string"}
     numbers = {f.column: F.col(f"fields.{f.field}") for f in features if f.kind != "string"}
     parsed = requests.withColumn("document", bodies.parse(body)).withColumn("fields", fields)
-    typed = with_converted(with_converted(parsed, texts, bodies.as_string), numbers, bodies.spelled_number)
-    typed = with_converted(typed, {f.column: F.col(f.column) for f in features if f.kind == "int"}, whole)
+    typed = with_converted(with_converted(parsed, texts, bodies.as_string), numbers, bodies.as_lenient_number)
+    narrow = {"int": whole, "double": finite}
+    typed = typed.withColumns({f.column: narrow[f.kind](F.col(f.column)) for f in features if f.kind in narrow})
     checked = typed.withColumn("bad_fields", bad_fields).select(
         "request_id",
         "received_at",

@@ -70,7 +70,8 @@ def _stretches(sliced: DataFrame) -> DataFrame:
         .groupBy(*_SLICE, "stretch_no", "status")
         .agg(F.min("fetched_at").alias("valid_from"), F.count("*").alias("reports"))
     )
-    return stretches.withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*_SLICE).orderBy("stretch_no")))
+    in_order = Window.partitionBy(*_SLICE).orderBy("stretch_no")
+    return stretches.withColumn("valid_to", F.lead("valid_from").over(in_order))
 
 
 def _slice_links(sliced: DataFrame) -> DataFrame:

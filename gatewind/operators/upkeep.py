@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from gatewind.functions.numbers import finite
 from gatewind.functions.times import instant, seconds_between
 from gatewind.operators.enrichment import lacks_weather
-from gatewind.operators.flights import reading
+from gatewind.operators.flights import has_all_numbers
 from gatewind.operators.relational import newest_per_key
-from gatewind.schemas import IDENTITY, MEASURES, ROUTE, SIDES, STORED_DELAY
+from gatewind.schemas import IDENTITY, ROUTE, STORED_DELAY
 from gatewind.sources.store import scheduled_departure
 
 STALE_WEATHER_SECONDS = 3600
@@ -47,7 +47,6 @@ def quality_by_day(flights: DataFrame) -> DataFrame:
     """Per departure day, or ``undated``, how many flights lack what the charts and the models need."""
     label = finite(STORED_DELAY)
     weather_age = F.abs(seconds_between(F.col("arrival_weather.time_local"), F.col("arrival_time_local")))
-    readings = [reading(side, measure) for side in SIDES for measure in MEASURES]
     checks = {
         "no_airport": ~_all_known(*ROUTE),
         "no_departure_weather": lacks_weather("departure"),
@@ -55,7 +54,7 @@ def quality_by_day(flights: DataFrame) -> DataFrame:
         "stale_arrival_weather": weather_age > STALE_WEATHER_SECONDS,
         "no_label": label.isNull(),
         "zero_label": label == 0,
-        "trainable": _all_known(label, "departure_time_local", "arrival_time_local", *readings),
+        "trainable": label.isNotNull() & has_all_numbers(),
     }
     return (
         flights.groupBy(F.col("departure_time_local").cast("date").alias("departure_day"))

@@ -14,11 +14,8 @@ UNKNOWN_CONDITION = "N/A"
 
 # Only the first day of a response counts.
 _HOURS_PATH = ".forecast.forecastday[0].hour"
-_READING_PATHS = {
-    **{measure: f"$.{measure}" for measure in MEASURES},
-    "condition_text": "$.condition.text",
-    "condition_code": "$.condition.code",
-}
+_HOUR_SHAPE = f"""struct<
+    {", ".join(f"{measure}: variant" for measure in MEASURES)}, condition: struct<text: variant, code: variant>>"""
 
 
 def triage_payloads(payloads: DataFrame) -> DataFrame:
@@ -81,15 +78,17 @@ def _listed_hours(responses: DataFrame) -> DataFrame:
     kept = responses.drop("hour_times", "document").columns
     times = F.col("hour_times")
     first_listings = F.transform(times, lambda time, at: F.when(F.array_position(times, time) == at + 1, time))
-    hours = bodies.extract(F.col("document"), _HOURS_PATH, "array<variant>")
-    numbers = [name for name in _READING_PATHS if name != "condition_text"]
-    text = bodies.as_text(F.col("condition_text"))
-    condition = F.when(text.isNull(), UNKNOWN_CONDITION).otherwise(text)
+    hours = bodies.extract(F.col("document"), _HOURS_PATH, f"array<{_HOUR_SHAPE}>")
+    text = bodies.as_text(F.col("hour.condition.text"))
+    readings = {
+        **{measure: bodies.as_number(F.col(f"hour.{measure}")) for measure in MEASURES},
+        "condition_text": F.when(text.isNull(), UNKNOWN_CONDITION).otherwise(text),
+        "condition_code": bodies.as_number(F.col("hour.condition.code")),
+    }
     return (
         responses.select(*kept, F.inline(F.arrays_zip(first_listings.alias("time_local"), hours.alias("hour"))))
         .where(F.col("time_local").isNotNull())
-        .withColumns({name: F.try_variant_get("hour", path, "variant") for name, path in _READING_PATHS.items()})
-        .withColumns({name: bodies.as_number(F.col(name)) for name in numbers} | {"condition_text": condition})
+        .withColumns(readings)
         .select(*kept, weather_record().alias("weather"))
     )
 
@@ -104,7 +103,8 @@ def revisions(payloads: DataFrame) -> DataFrame:
         F.min_by(F.struct(F.lit("first").alias("end"), *content), fetch),
         F.max_by(F.struct(F.lit("last").alias("end"), *content), fetch),
     )
-    days = _usable(triage_payloads(payloads)).groupBy(*AIRPORT_DAY).agg(F.count("*").alias("fetches"), ends.alias("ends"))
+    usable = _usable(triage_payloads(payloads))
+    days = usable.groupBy(*AIRPORT_DAY).agg(F.count("*").alias("fetches"), ends.alias("ends"))
     first, last = F.col("first"), F.col("last")
     return (
         _listed_hours(days.where(F.col("fetches") > 1).select(*AIRPORT_DAY, "fetches", F.inline("ends")))
@@ -150,4 +150,5 @@ def weather_record(prefix: str = "") -> Column:
 def weather_columns(record: str, prefix: str = "") -> list[Column]:
     """The nine fields of a weather record as flat columns, starting with ``<prefix>weather_time``."""
     time = F.col(f"{record}.time_local").alias(f"{prefix}weather_time")
-    return [time, *[F.col(f"{record}.{name}").alias(f"{prefix}{name}") for name in _READING_PATHS]]
+    readings = [*MEASURES, "condition_text", "condition_code"]
+    return [time, *[F.col(f"{record}.{name}").alias(f"{prefix}{name}") for name in readings]]

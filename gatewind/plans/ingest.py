@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,27 +102,26 @@ def ingest_daily(
     weather_payloads: DataFrame,
     destination: Destination,
     before_commit: Callable[[date], None] | None = None,
+    days_per_scan: int = 7,
 ) -> CommittedTable:
     """Store the reports of each request day as one batch, in date order, skipping the days already committed.
 
-    The responses of all pending days are parsed and enriched together, so a long backlog is still read only once.
+    Several days are parsed and enriched together, so a backlog is not scanned once for each of them.
     ``before_commit`` is called when a day's files are written; by raising, it keeps that day out of the store.
     """
     store = open_store(flight_payloads.sparkSession, destination.store)
-    days = pending_days(flight_payloads, store)
-    if not days:
-        return store
-    backlog = flight_payloads.where(F.col("requested_at").cast("date").isin(days))
-    # Sorted cache blocks let each day skip the blocks of the others.
-    with (
-        _incoming_rows(backlog, weather_payloads, destination) as incoming,
-        cached(incoming.sortWithinPartitions("request_date")) as rows,
-    ):
-        for day in days:
-            staged = store.stage(rows.where(F.col("request_date") == day))
-            if before_commit:
-                before_commit(day)
-            store.commit(staged, batch=_day_batch(day))
+    for days in batched(pending_days(flight_payloads, store), days_per_scan):
+        backlog = flight_payloads.where(F.col("requested_at").cast("date").isin(*days))
+        # Sorted cache blocks let each day skip the blocks of the others.
+        with (
+            _incoming_rows(backlog, weather_payloads, destination) as incoming,
+            cached(incoming.sortWithinPartitions("request_date")) as rows,
+        ):
+            for day in days:
+                staged = store.stage(rows.where(F.col("request_date") == day))
+                if before_commit:
+                    before_commit(day)
+                store.commit(staged, batch=_day_batch(day))
     return store
 
 
@@ -145,15 +145,20 @@ def _stored_near(store: CommittedTable, incoming: DataFrame) -> DataFrame:
     return store.read().where(F.col("scheduled_date").between(first, last))
 
 
-def append_new_flights(flight_payloads: DataFrame, weather_payloads: DataFrame, destination: Destination) -> CommittedTable:
+def append_new_flights(
+    flight_payloads: DataFrame, weather_payloads: DataFrame, destination: Destination
+) -> CommittedTable:
     """Append the latest report of each flight that the store does not hold yet. Stored rows never change."""
     store = open_store(flight_payloads.sparkSession, destination.store)
     with _incoming_rows(flight_payloads, weather_payloads, destination, reports.latest_reports) as rows, cached(rows):
-        store.append(rows.join(_stored_near(store, rows), list(IDENTITY), "left_anti"))
+        held = _stored_near(store, rows).select(*IDENTITY).distinct()
+        store.append(rows.join(held, list(IDENTITY), "left_anti"))
     return store
 
 
-def upsert_flight_status(flight_payloads: DataFrame, weather_payloads: DataFrame, destination: Destination) -> CommittedTable:
+def upsert_flight_status(
+    flight_payloads: DataFrame, weather_payloads: DataFrame, destination: Destination
+) -> CommittedTable:
     """Leave each reported flight with one row: the newest among its reports and stored rows. A tie goes to a report.
 
     The contest reads only the identity columns of the store. Then the dates that lose a row are rewritten, in one
@@ -162,14 +167,14 @@ def upsert_flight_status(flight_payloads: DataFrame, weather_payloads: DataFrame
     store = open_store(flight_payloads.sparkSession, destination.store)
     with _incoming_rows(flight_payloads, weather_payloads, destination, reports.latest_reports) as rows, cached(rows):
         # A row without a payload id ranks below a report, and a report that is already stored beats its own repeat.
-        rank = ["inserted_at", "payload_id", "record_id", "is_stored"]
+        rank = ["inserted_at", *reports.REPORT_KEY, "record_id", "is_stored"]
         entry = [*IDENTITY, *rank, "departure_date"]
         offered = rows.withColumn("is_stored", F.lit(False)).select(*entry)
         stored = _stored_near(store, rows).withColumn("is_stored", F.lit(True)).select(*entry)
         rivals = checkpoint(stored.join(offered, list(IDENTITY), "left_semi"))
-        winners = checkpoint(newest_per_key(rivals.unionByName(offered), IDENTITY, rank).select("record_id", "is_stored"))
+        winners = checkpoint(newest_per_key(rivals.unionByName(offered), IDENTITY, rank).select(*rank))
         outdated = rivals.join(winners.where("is_stored"), "record_id", "left_anti")
-        fresh = rows.join(winners.where(~F.col("is_stored")), "record_id", "left_semi")
+        fresh = rows.join(winners.where(~F.col("is_stored")), list(reports.REPORT_KEY), "left_semi")
         dates = store.partitions_of(outdated)
         store.replace(store.read(dates).join(outdated, "record_id", "left_anti").unionByName(fresh), dates)
     return store

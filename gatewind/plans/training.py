@@ -16,13 +16,21 @@ from pyspark.sql import functions as F
 
 from gatewind.functions.delays import rounded_minutes
 from gatewind.functions.times import add_seconds, wall_clock
-from gatewind.models.estimators import DEFAULT_FOREST, FOREST, DelayModel, ForestSettings, fit_forest, fit_linear
+from gatewind.models.estimators import (
+    DEFAULT_FOREST,
+    FOREST,
+    LINEAR,
+    DelayModel,
+    ForestSettings,
+    fit_forest,
+    fit_linear,
+)
 from gatewind.models.features import CATEGORICAL, labelled_examples, usable
 from gatewind.models.registry import RUN_SCHEMA, ModelRoot, RunLog, new_run_id
 from gatewind.operators import evaluation
 from gatewind.operators.enrichment import enrich
 from gatewind.operators.flights import history
-from gatewind.operators.relational import literal_rows
+from gatewind.operators.relational import keep_listed, literal_rows
 from gatewind.operators.reports import REPORT_KEY, flight_reports, latest_reports
 from gatewind.operators.weather import hourly_weather
 from gatewind.schemas import STORED_DELAY
@@ -69,14 +77,16 @@ def train_forest(
     return replace(run, model_version=root.publish(draft))
 
 
-def train_linear(flights: DataFrame, run_folder: str, label: str = STORED_DELAY, fit_on: FitOn = "training") -> TrainingRun:
+def train_linear(
+    flights: DataFrame, run_folder: str, label: str = STORED_DELAY, fit_on: FitOn = "training"
+) -> TrainingRun:
     """Train the linear model on four fifths of all flights, test it on the rest, and record it as a new run."""
     log, run_id = RunLog(flights.sparkSession, run_folder), new_run_id()
     path = log.artifact_path(run_id)
     examples = labelled_examples(flights, label)
     run = _train(examples, lambda rows, encoding_rows: fit_linear(rows, encoding_rows=encoding_rows), path, fit_on)
     settings = json.dumps({"label": label, "fit_on": fit_on})
-    log.record(run.metrics | {"run_id": run_id, "model_type": run.model.model_type, "settings": settings, "artifact_path": path})
+    log.record(run.metrics | {"run_id": run_id, "model_type": LINEAR, "settings": settings, "artifact_path": path})
     return replace(run, run_id=run_id)
 
 
@@ -157,7 +167,7 @@ def log_run_metrics(predictions: DataFrame, flights: DataFrame, runs: DataFrame,
     """
     log = RunLog(flights.sparkSession, run_folder)
     table = CommittedTable(log.spark, f"{log.path}/predictions")
-    listed = predictions.join(runs, "run_id", "left_semi")
+    listed = keep_listed(predictions, runs, "run_id")
     pairs = evaluation.pairs(evaluation.compare_predictions(listed, flights))
     table.append_missing(pairs.select("run_id", "record_id", "predicted_s", "actual_s"), ["run_id", "record_id"])
     log.record_all(evaluation.run_metrics(table.read(), runs))

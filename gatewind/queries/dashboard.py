@@ -16,7 +16,8 @@ from gatewind.session import new_work_folder
 def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all the dashboard's tables, and return its four bar charts."""
     stored, dimension = read_flights(spark, data_dir), read_airports(spark, data_dir)
-    return dashboard.refresh_dashboard(stored, dimension, DEFAULT_CUTOFF, new_work_folder(spark, "dashboard"))["bar_charts"]
+    tables = dashboard.refresh_dashboard(stored, dimension, DEFAULT_CUTOFF, new_work_folder(spark, "dashboard"))
+    return tables["bar_charts"]
 
 
 def flatten_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +87,9 @@ def airport_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flights_on_route(spark: SparkSession, data_dir: str, origin: str = HUB, destination: str = SECOND_HUB) -> DataFrame:
     """The recent flights of one route."""
-    return flights.on_route(read_recent(spark, data_dir), origin, destination).select(
-        "record_id", "flight_number", "departure_time_local", "arrival_time_local", finite(STORED_DELAY).alias(STORED_DELAY)
-    )
+    found = flights.on_route(read_recent(spark, data_dir), origin, destination)
+    delay = finite(STORED_DELAY).alias(STORED_DELAY)
+    return found.select("record_id", "flight_number", "departure_time_local", "arrival_time_local", delay)
 
 
 def route_timetable(spark: SparkSession, data_dir: str) -> DataFrame:

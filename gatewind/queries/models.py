@@ -27,7 +27,8 @@ def _minutes(**seconds: str) -> list[Column]:
 
 
 def _metrics(run: training.TrainingRun) -> dict[str, Column]:
-    return {short: F.lit(run.metrics[name]).cast("double") for short, name in zip(("mse", "mae", "r2"), evaluation.METRICS)}
+    names = zip(("mse", "mae", "r2"), evaluation.METRICS)
+    return {short_name: F.lit(run.metrics[name]).cast("double") for short_name, name in names}
 
 
 def _comparisons(spark: SparkSession, data_dir: str) -> DataFrame:

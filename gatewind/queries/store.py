@@ -66,7 +66,8 @@ def expire_flights(
     spark: SparkSession, data_dir: str, now: datetime = RETENTION_TIME, time_to_live: timedelta = timedelta(hours=1)
 ) -> DataFrame:
     """Rewrite the store without the flights that have outlived their time, and return the survivors."""
-    kept = maintenance.expire_flights(read_flights(spark, data_dir), now, time_to_live, new_work_folder(spark, "unexpired"))
+    target = new_work_folder(spark, "unexpired")
+    kept = maintenance.expire_flights(read_flights(spark, data_dir), now, time_to_live, target)
     return kept.select("record_id", "flight_number", "departure_airport", "departure_time_utc")
 
 
@@ -80,7 +81,8 @@ def merge_daily_delay_summary(
 ) -> DataFrame:
     """Build the daily delay summary per airport from successive batches of stored flights, and return it."""
     path = new_work_folder(spark, "daily-summary")
-    return maintenance.merge_daily_summary_in_batches(read_flights(spark, data_dir), boundaries, path).drop("late_departures")
+    summary = maintenance.merge_daily_summary_in_batches(read_flights(spark, data_dir), boundaries, path)
+    return summary.drop("late_departures")
 
 
 def flight_store_quality(spark: SparkSession, data_dir: str) -> DataFrame:

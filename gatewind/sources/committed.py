@@ -11,6 +11,7 @@ A stop before the commit leaves the table as it was. Nothing is ever removed; se
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -57,6 +58,10 @@ class _Commit:
     appended: list[str] = field(default_factory=list)
 
 
+def _commit_file(number: int) -> str:
+    return f"{_COMMITS}/{number:010d}.json"
+
+
 class CommittedTable:
     """A table as it was when opened, plus the changes made through this object.
 
@@ -69,8 +74,15 @@ class CommittedTable:
         self._folder = Folder(spark, path)
         self._partition_by = partition_by
         self._declared = StructType.fromDDL(schema) if schema else None
-        commits = [name for name in self._folder.names(_COMMITS) if name.endswith(".json")]
-        self._head = _Commit(**self._folder.read_json(f"{_COMMITS}/{commits[-1]}")) if commits else _Commit()
+        version = self._latest_version()
+        self._head = _Commit(**self._folder.read_json(_commit_file(version))) if version else _Commit()
+
+    def _latest_version(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last of a long-running stream's many."""
+        beyond = 1
+        while self._folder.has(_commit_file(beyond)):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._folder.has(_commit_file(n)))
 
     @property
     def path(self) -> str:
@@ -151,7 +163,7 @@ class CommittedTable:
             return
         draft = f"{_COMMITS}/{uuid.uuid4().hex}.draft"
         self._folder.write_json(draft, asdict(head))
-        if not self._folder.rename_if_free(draft, f"{_COMMITS}/{head.number:010d}.json"):
+        if not self._folder.rename_if_free(draft, _commit_file(head.number)):
             raise ConcurrentCommitError(f"{self.path} was changed by another job; run this one again")
         self._head = head
 
@@ -171,7 +183,7 @@ class CommittedTable:
             return
         with cached(rows):
             held = self.read(self.partitions_of(rows) if self._partition_by else None)
-            held_keys = held.select(F.struct(*keys).alias("held_key"))
+            held_keys = held.select(F.struct(*keys).alias("held_key")).distinct()
             missing = rows.join(held_keys, F.struct(*keys) == F.col("held_key"), "left_anti")
             if not missing.isEmpty():
                 self.append(missing)

@@ -19,7 +19,9 @@ _BOARD_SCHEMA = """
     departure_lateness_s double, arrival_lateness_s double, reports bigint, scheduled_date date"""
 
 
-def ingest_flights(payloads: DataFrame, hours_path: str, destination: Destination, schedule: Schedule) -> StreamingQuery:
+def ingest_flights(
+    payloads: DataFrame, hours_path: str, destination: Destination, schedule: Schedule
+) -> StreamingQuery:
     """Validate, enrich and store flight responses as they land.
 
     Each batch reads the days that it needs from the hourly weather table at ``hours_path``, as it is at that time.

@@ -12,7 +12,8 @@ from gatewind.session import cached
 from gatewind.sources.committed import Batch, CommittedTable
 from gatewind.streaming.runner import Schedule, start_batches
 
-_HEALTH_SCHEMA = "period_start timestamp, requests bigint, invalid_requests bigint, unreadable_requests bigint, month date"
+_HEALTH_SCHEMA = """
+    period_start timestamp, requests bigint, invalid_requests bigint, unreadable_requests bigint, month date"""
 
 
 def score_requests(

@@ -11,7 +11,8 @@ from gatewind.session import cached
 from gatewind.sources.committed import Batch, CommittedTable
 from gatewind.streaming.runner import Schedule, start_batches
 
-_HOURS_SCHEMA = f"airport string, fetched_at timestamp, payload_id bigint, weather {schemas.WEATHER}, requested_day date"
+_HOURS_SCHEMA = f"""
+    airport string, fetched_at timestamp, payload_id bigint, weather {schemas.WEATHER}, requested_day date"""
 _MATCHES_SCHEMA = f"""
     payload_id bigint, flight_index int, departure_airport string, departure_time_local timestamp_ntz,
     weather_payload_id bigint, weather {schemas.WEATHER}, departure_date date"""
@@ -72,7 +73,8 @@ def _update_matches(flight_payloads: DataFrame, new_weather: DataFrame, output:
         revised_dates = hours.partitions_of(new_weather) & matches.partitions
         unmatched = arrived.unionByName(matches.read(revised_dates).select(*arrived.columns))
         known = hours.read(revised_dates | matches.partitions_of(arrived))
-        known = known.withColumn("weather", F.col("weather").withField("payload_id", F.col("payload_id")))
+        record = F.col("weather")
+        known = known.withColumn("weather", record.withField("payload_id", F.col("payload_id")))
         matched = attach_end_weather(unmatched, known, "departure", "departure", "weather")
-        split = {"weather_payload_id": F.col("weather.payload_id"), "weather": F.col("weather").dropFields("payload_id")}
+        split = {"weather_payload_id": record["payload_id"], "weather": record.dropFields("payload_id")}
         matches.replace(matched.withColumns(split), revised_dates, batch)

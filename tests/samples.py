@@ -44,8 +44,8 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
 
 def _end(airport: str, scheduled: str, actual: str | None) -> dict:
     times = {"Scheduled": scheduled} | ({"Actual": actual} if actual else {})
-    clocks = {"Local": "", "UTC": "Z"}
-    stamps = {f"{kind}Time{clock}": {"DateTime": times[kind] + zone} for kind in times for clock, zone in clocks.items()}
+    zones = {"Local": "", "UTC": "Z"}
+    stamps = {f"{kind}Time{clock}": {"DateTime": times[kind] + zones[clock]} for kind in times for clock in zones}
     return {"AirportCode": airport, **stamps}
 
 
@@ -167,6 +167,7 @@ class _OddRows:
     CONDITIONS = ("Rain", "rain ", "N/A", "", "Nebel\nüber See", "XQH")
     NUMBERS = (None, math.nan, math.inf, -math.inf, 0.0, -0.1, -15.0)
     BODIES = (None, "", " \t\r\n", "<html>", "null", "[]", "7", '{"Error": {}}', '{"a": 1} trailing', '{"a": [1, 2')
+    READINGS = ("N/A", "7", True, None, 54.5, [1])
     TIMES = ("2024-02-30T10:00", "2024-10-03T24:00", "2024-10-03", "2024-10-03T10:00\n", "soon", 1015, None)
 
     def __init__(self, seed: int):
@@ -223,9 +224,11 @@ class _OddRows:
         day = self.time("2024-10-02", 5).date().isoformat()
         hours = []
         for _ in range(self.draw.choice([0, 1, 3, 30])):
-            time = self.mostly(self.time(day, 1), self.time("2024-10-01", 8)) + timedelta(seconds=self.mostly(0, 1, 601))
-            readings = {name: self.mostly(self.draw.randrange(90), "N/A", "7", True, None, 54.5, [1]) for name in READINGS}
-            condition = self.mostly({"text": self.draw.choice(self.CONDITIONS), "code": 7.0}, None, {"code": 1.5}, "fog")
+            time = self.mostly(self.time(day, 1), self.time("2024-10-01", 8))
+            time += timedelta(seconds=self.mostly(0, 1, 601))
+            readings = {name: self.mostly(self.draw.randrange(90), *self.READINGS) for name in READINGS}
+            condition = {"text": self.draw.choice(self.CONDITIONS), "code": 7.0}
+            condition = self.mostly(condition, None, {"code": 1.5}, "fog")
             text = self.mostly(time.isoformat(" "), time.isoformat(), "--:--", None)
             hours.append(self.mostly(hour_json(text, **readings, condition=condition), None, 3))
         return self.spoiled(weather_payload(payload_id, hours, self.draw.choice(["XQH", "XQN", "xqh"]), day))
@@ -246,7 +249,8 @@ class _OddRows:
 
     def request(self, request_id: int) -> dict:
         values = (54.0, "54", " 1e1 ", 54.5, "12,5", "N/A", "NaN", "1e999", "+5", "", None, True, 2**31, -(2**31), [5])
-        changes = {"DepartureTempC": self.draw.randrange(-200, 500) / 10, "ArrivalAirport": self.mostly("XQN", "NEW", "")}
+        changes = {"DepartureTempC": self.draw.randrange(-200, 500) / 10}
+        changes["ArrivalAirport"] = self.mostly("XQN", "NEW", "")
         if self.draw.random() < 0.6:
             changes[self.draw.choice(FEATURES).field] = self.draw.choice(values)
         received = self.time("2024-09-30T22:00", 1) + timedelta(microseconds=self.mostly(0, -1))

@@ -13,7 +13,11 @@ def test_from_landed_files_to_answers(spark, small_tables, tmp_path, capsys):
         named = {name: tmp_path / name for name in folders} | options
         cli.main([command, *[f"--{name.replace('_', '-')}={value}" for name, value in named.items()]])
 
-    landings = {"flight_landing": "flight_payloads", "weather_landing": "weather_payloads", "landing": "prediction_requests"}
+    landings = {
+        "flight_landing": "flight_payloads",
+        "weather_landing": "weather_payloads",
+        "landing": "prediction_requests",
+    }
     for folder, table in landings.items():
         land(read_table(spark, small_tables, table), str(tmp_path / folder))
     days = {"airports": "XQH,XQN", "first_day": "2024-10-03", "last_day": "2024-10-06"}

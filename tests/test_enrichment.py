@@ -17,7 +17,7 @@ def hours_of(spark, *payloads):
 
 
 def nearest(spark, hours, targets) -> list:
-    rows = frame(spark, "place int, time timestamp_ntz", [{"place": at, "time": time} for at, time in enumerate(targets)])
+    rows = frame(spark, "place int, time timestamp_ntz", [{"place": n, "time": time} for n, time in enumerate(targets)])
     matched = enrichment.attach_nearest_weather(rows, hours, F.lit("XQH"), F.lit(DAY.date()), F.col("time"), "weather")
     return [time for _, time in tuples(matched, "place", "weather.time_local")]
 

@@ -51,8 +51,10 @@ def test_approximate_delay_quantiles(spark, tables):
 
 def test_distinct_flight_estimates(spark, tables):
     statement = """
-        SELECT departure_airport, period, count(*), count(DISTINCT (flight_number, arrival_airport, scheduled_departure_local))
-        FROM (SELECT *, unnest([strftime(departure_time_local, '%Y-%m'), 'all']) AS period FROM {{flights_with_minutes}})
+        SELECT departure_airport, period, count(*),
+            count(DISTINCT (flight_number, arrival_airport, scheduled_departure_local))
+        FROM (SELECT *, unnest([strftime(departure_time_local, '%Y-%m'), 'all']) AS period
+              FROM {{flights_with_minutes}})
         WHERE flight_number || departure_airport || arrival_airport || scheduled_departure_local IS NOT NULL
         GROUP BY ALL"""
     truth, estimates = sorted(exact(tables, statement)), sorted(store.distinct_flights_approx(spark, tables).collect())
@@ -68,7 +70,8 @@ def test_the_sample_is_exact_in_size_and_fair(spark, tables):
         drawn = sample.groupby(["side", "measure"]).get_group(series)
         assert (len(drawn), set(drawn.series_points)) == (min(2000, len(whole)), {len(whole)})
         for column in ("reading", "delay_min", "record_id"):
-            shares = [np.searchsorted(np.sort(rows[column]), whole[column], "right") / len(rows) for rows in (whole, drawn)]
+            ordered = [np.sort(rows[column]) for rows in (whole, drawn)]
+            shares = [np.searchsorted(values, whole[column], "right") / len(values) for values in ordered]
             assert np.abs(shares[0] - shares[1]).max() <= 0.06
 
 

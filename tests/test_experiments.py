@@ -91,11 +91,12 @@ def test_a_refresh_resumes_and_serves_only_a_model_that_is_no_worse(spark, fligh
     with patch.object(ModelRoot, "serve", side_effect=Stopped), pytest.raises(Stopped):
         refresh.refresh_and_retrain(*inputs, run)
     journal = refresh.refresh_and_retrain(*inputs, run)
-    assert tuples(journal, "step_no", "outcome", "model_version") == [(1, "merged", None), (2, "trained", 1), (3, "switched", 1)]
+    shown = ["step_no", "outcome", "model_version"]
+    assert tuples(journal, *shown) == [(1, "merged", None), (2, "trained", 1), (3, "switched", 1)]
     assert tuples(journal.where("step = 'merge'"), "flights") == [(len(FLIGHTS) + 1,)]
 
     worse = replace(run, first_day=date(2024, 10, 3), settings=ForestSettings(trees=1, max_depth=1))
-    assert tuples(refresh.refresh_and_retrain(*inputs, worse), "step_no", "outcome", "model_version")[-1] == (3, "kept", 2)
+    assert tuples(refresh.refresh_and_retrain(*inputs, worse), *shown)[-1] == (3, "kept", 2)
     assert ModelRoot(spark, run.model_root).served_version() == 1
 
 
@@ -104,7 +105,8 @@ def test_weather_sensitivity_solves_each_airports_ridge_regression(flights):
     assert set(found) == {"XQH", "XQN", "ZZA", " zza"}
     for airport, figures in found.items():
         own = [flight for flight in FLIGHTS if flight["departure_airport"] == airport]
-        design = np.array([[1, *map(flight["departure_weather"].get, punctuality.SENSITIVITY_MEASURES)] for flight in own])
+        records = [flight["departure_weather"] for flight in own]
+        design = np.array([[1, *map(record.get, punctuality.SENSITIVITY_MEASURES)] for record in records])
         lateness = np.array([-flight["departure_delay_duration"] / 60 for flight in own])
         solution = np.linalg.solve(design.T @ design + np.diag([0, 1, 1, 1]), design.T @ lateness)
         assert figures == pytest.approx((len(own), *solution), abs=1e-7)
@@ -131,7 +133,8 @@ def ridge_effects(rows: list[dict]) -> dict[tuple[str, str], float]:
 )
 def test_airport_effects_solve_the_ridge_regression(spark, rows):
     effects = tuples(insights.airport_effects(frame(spark, "stored_flights", rows)), "side", "airport", "effect_min")
-    assert {(side, airport): effect for side, airport, effect in effects} == pytest.approx(ridge_effects(rows), abs=1e-8)
+    found = {(side, airport): effect for side, airport, effect in effects}
+    assert found == pytest.approx(ridge_effects(rows), abs=1e-8)
 
 
 def test_no_flights_have_no_airport_effects(spark):

@@ -66,9 +66,11 @@ def test_values_are_read_by_their_json_type(apply):
     assert apply(lambda text: bodies.as_number(F.parse_json(text)), "string", values) == [None, 12, 12.5] + [None] * 3
 
 
-def test_spelled_numbers_follow_json_syntax(apply):
-    bad = ["12,5", "N/A", "NaN", "1e999", "+1", "012", ".5", "5d", ""]
-    assert apply(bodies.spelled_number, "string", [" 12.5 ", "-1E2", *bad]) == [12.5, -100.0] + [None] * len(bad)
+def test_numbers_in_strings_follow_json_syntax(apply):
+    bad = ['"12,5"', '"N/A"', '"NaN"', '"+1"', '"012"', '".5"', '"5d"', '""', "true", "[5]"]
+    good = ["7", '" 12.5 "', '"-1E2"']
+    found = apply(lambda text: bodies.as_lenient_number(F.parse_json(text)), "string", good + bad)
+    assert found == [7.0, 12.5, -100.0] + [None] * len(bad)
 
 
 def test_hours_and_minutes_are_floored(apply):
@@ -82,5 +84,5 @@ def test_minutes_take_halves_to_even(apply):
 
 def test_predictions_are_raised_to_zero_and_judged(apply):
     assert apply(delays.non_negative, "double", [-3.0, 3.0, None]) == [0.0, 3.0, None]
-    verdicts = apply(lambda predicted: delays.prediction_verdict(predicted, F.lit(1.0)), "double", [2.0, 0.0, 1.0, None])
+    verdicts = apply(lambda value: delays.prediction_verdict(value, F.lit(1.0)), "double", [2.0, 0.0, 1.0, None])
     assert verdicts == ["over", "under", "equal", None]

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from gatewind.models import insights
 from gatewind.models.encoding import Encoding, IndicatorEncoding
 from gatewind.models.estimators import ForestSettings, NoTrainingRowsError, fit_forest, fit_linear
-from gatewind.models.features import CATEGORICAL, FEATURES, FLIGHT_NUMBER, NUMERIC, labelled_examples, usable, with_features
+from gatewind.models.features import (
+    CATEGORICAL,
+    FEATURES,
+    FLIGHT_NUMBER,
+    NUMERIC,
+    labelled_examples,
+    usable,
+    with_features,
+)
 from gatewind.models.registry import ModelRoot, RunLog, UnknownModelError
 from gatewind.operators import requests
 from gatewind.operators.flights import DEFAULT_CUTOFF, history
@@ -53,6 +61,10 @@ def read_csv(folder: Path) -> list[dict]:
     return list(csv.DictReader(file.read_text().splitlines()))
 
 
+def delays_by_request(answers) -> list[float | None]:
+    return [delay for _, delay in tuples(answers, "request_id", "prediction_delay")]
+
+
 def least_squared_error(examples: pd.DataFrame, categories) -> float:
     blocks = [pd.get_dummies(examples[feature.column], dummy_na=True) for feature in categories]
     design = pd.concat([examples[[feature.column for feature in NUMERIC]], *blocks], axis=1).to_numpy(float)
@@ -87,9 +99,8 @@ def test_the_forest_learns_and_its_folder_holds_its_reports(spark, forest, root)
     errors = (tests.predicted_s - tests.label) / 60
     r2 = 1 - np.mean(errors**2) / np.var(tests.label / 60)
     assert r2 > 0.9
-    assert forest.metrics == pytest.approx(
-        {"pairs": len(tests), "mean_squared_error": np.mean(errors**2), "mean_absolute_error": errors.abs().mean(), "r2_score": r2}
-    )
+    means = {"mean_squared_error": np.mean(errors**2), "mean_absolute_error": errors.abs().mean()}
+    assert forest.metrics == pytest.approx({"pairs": len(tests), **means, "r2_score": r2})
     assert np.allclose(forest.preview, tests[["label", "predicted_s"]].head(5) / 60, atol=0.0051)
 
     folder = Path(root, str(forest.model_version))
@@ -124,7 +135,8 @@ def test_either_solver_comes_close_to_the_least_squared_error(spark, medium_tabl
 
 @pytest.mark.parametrize("fit", [fit_linear, lambda examples: fit_forest(examples, SMALL_FOREST)])
 def test_one_example_is_enough_and_none_is_an_error(spark, fit):
-    examples = usable(labelled_examples(frame(spark, "stored_flights", [stored_flight(1, arrival_delay_duration=-60.0)])))
+    lone_flight = frame(spark, "stored_flights", [stored_flight(1, arrival_delay_duration=-60.0)])
+    examples = usable(labelled_examples(lone_flight))
     assert tuples(fit(examples).predict(examples), "raw_prediction", "predicted_s")[0][1] == 0
     with pytest.raises(NoTrainingRowsError):
         fit(examples.limit(0))
@@ -157,7 +169,7 @@ def test_requests_are_answered_once_and_invalid_ones_quarantined(spark, forest,
     land(frame(spark, "prediction_requests", [request(1), request(1), same_values, unusual, invalid]), landing)
     for _ in range(2):
         answers = scoring.score_requests(spark, landing, root, forest.model_version, output)
-    first, second, third, fourth = [delay for _, delay in tuples(answers, "request_id", "prediction_delay")]
+    first, second, third, fourth = delays_by_request(answers)
     assert first == second > 0
     assert (third > 0, fourth) == (True, None)
     quarantined = tuples(scoring.open_request_quarantine(spark, output).read(), "bad_fields", "body")
@@ -167,8 +179,9 @@ def test_requests_are_answered_once_and_invalid_ones_quarantined(spark, forest,
 def test_a_request_built_from_a_flight_gets_that_flights_prediction(flights, forest, tmp_path):
     fields = F.struct(*[F.col(feature.column).alias(feature.field) for feature in FEATURES])
     built = requests.build_requests(history(flights)).where("is_complete AND record_id >= 0")
-    sent = built.select(F.col("record_id").alias("request_id"), F.col("inserted_at").alias("received_at"), F.to_json(fields).alias("body"))
-    answers = tuples(scoring.answer_requests(sent, forest.model, str(tmp_path)).read(), "request_id", "prediction_delay")
+    sent = built.select("record_id", "inserted_at", F.to_json(fields)).toDF("request_id", "received_at", "body")
+    answered = scoring.answer_requests(sent, forest.model, str(tmp_path)).read()
+    answers = tuples(answered, "request_id", "prediction_delay")
     assert len(answers) > 500
     assert set(answers) <= set(tuples(forest.predictions, "record_id", "predicted_s"))
 
@@ -179,12 +192,13 @@ def test_a_run_is_found_by_its_id_and_ignores_unseen_categories(spark, linear, r
     sent.append(request(9, FlightNumber="12", DeparturePrecipMM=sys.float_info.max))
     raw = frame(spark, "prediction_requests", sent)
     answers = scoring.score_requests_by_run(raw, f"{root}-runs", linear.run_id, str(tmp_path))
-    padded, plain, unseen, other, *invalid, absurd = [delay for _, delay in tuples(answers, "request_id", "prediction_delay")]
+    padded, plain, unseen, other, *invalid, absurd = delays_by_request(answers)
     assert padded != plain
     assert unseen == other
     assert invalid == [None, None]
     assert math.isfinite(absurd)
-    assert tuples(RunLog(spark, f"{root}-runs").runs(), "run_id", "r2_score") == [(linear.run_id, linear.metrics["r2_score"])]
+    runs = RunLog(spark, f"{root}-runs").runs()
+    assert tuples(runs, "run_id", "r2_score") == [(linear.run_id, linear.metrics["r2_score"])]
     with pytest.raises(UnknownModelError, match="no run missing"):
         scoring.score_requests_by_run(raw, f"{root}-runs", "missing", str(tmp_path))
 
@@ -206,10 +220,12 @@ def test_logging_runs_twice_records_each_once(spark, tmp_path):
     flights = frame(spark, "stored_flights", [stored_flight(n, arrival_delay_duration=600.0 * n) for n in (1, 2, 3)])
     raw = {1: -60.0, 2: 1200.0, 3: 2400.0}
     kinds = {"forest": "RandomForestRegressor", "linear": "LinearRegression"}
-    predictions = [{"record_id": n, "run_id": run, "raw_prediction": raw[n]} for n in raw for run in kinds]
+    predicted = [{"record_id": n, "run_id": run, "raw_prediction": raw[n]} for n in raw for run in kinds]
+    predictions = frame(spark, "holdout_predictions", predicted)
     runs = frame(spark, "model_runs", [{"run_id": run, "model_type": kind} for run, kind in kinds.items()])
     for _ in range(2):
-        recorded = training.log_run_metrics(frame(spark, "holdout_predictions", predictions), flights, runs, str(tmp_path))
+        recorded = training.log_run_metrics(predictions, flights, runs, str(tmp_path))
     assert tuples(recorded, "pairs", "mean_absolute_error") == [(3, 20 / 3)] * 2
-    exported = {row["run_id"]: float(row["mean_squared_error"]) for row in read_csv(max((tmp_path / "metrics").iterdir()))}
+    latest_export = max((tmp_path / "metrics").iterdir())
+    exported = {row["run_id"]: float(row["mean_squared_error"]) for row in read_csv(latest_export)}
     assert exported == {"forest": 66.67, "linear": 200 / 3}

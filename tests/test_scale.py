@@ -26,7 +26,8 @@ def copies(spark, configure, as_on_a_cluster):
         }
     )
     seeds = frame(spark, "stored_flights", [stored_flight(n, "2024-10-03T10:00") for n in range(8)])
-    return seeds.withColumn("record_id", F.explode(F.sequence(F.col("record_id") * 2000, F.col("record_id") * 2000 + 1999)))
+    first_id = F.col("record_id") * 2000
+    return seeds.withColumn("record_id", F.explode(F.sequence(first_id, first_id + 1999)))
 
 
 def test_a_hot_airport_hour_is_split_in_both_weather_joins(spark, copies):

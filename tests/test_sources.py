@@ -88,7 +88,8 @@ def test_the_slower_of_two_writers_fails_instead_of_losing_rows(table, rows):
 def test_landed_rows_read_back_exactly(spark, tmp_path):
     exact = {"requested_at": local("2024-10-06T02:30:00.000001"), "fetched_at": utc("2024-10-04T01:02:03.456789")}
     bodies = [None, "", 'line\nbreak, "quote", \\ and \U0001f6eb']
-    payloads = frame(spark, "flight_payloads", [flight_payload(n, [], body=body, **exact) for n, body in enumerate(bodies)])
+    responses = [flight_payload(n, [], body=body, **exact) for n, body in enumerate(bodies)]
+    payloads = frame(spark, "flight_payloads", responses)
     folders = [str(tmp_path / "first"), str(tmp_path / "second")]
     land(payloads.where("payload_id = 0"), folders[0])
     land(payloads.where("payload_id > 0"), folders[1])
@@ -103,8 +104,9 @@ def test_a_torn_line_keeps_its_text_under_a_negative_id(spark, tmp_path):
 
 
 def test_airport_names_survive_the_csv_file(spark, tmp_path):
-    names = ["a, b", '"a" ""b', " padded\t", "a\nb", "a\r\nb", "a\rb", "\\", '\\"', "#a", "空港", "null", "x" * 9000, None]
-    airports = frame(spark, "airports", [{"row_no": n, "iata": name, "airport_name": name} for n, name in enumerate(names)])
+    names = ["a, b", '"a" ""b', " padded\t", "a\nb", "a\r\nb", "a\rb", "\\", '\\"', "#a", "空港", "null", None]
+    records = [{"row_no": n, "iata": name, "airport_name": name} for n, name in enumerate([*names, "x" * 9000])]
+    airports = frame(spark, "airports", records)
     write_airports_csv(airports.orderBy(F.desc("row_no")), str(tmp_path / "csv"))
     assert_same_rows(read_airports_csv(spark, str(tmp_path / "csv")), airports)
 
@@ -113,7 +115,10 @@ def test_airport_columns_are_found_by_name(spark, tmp_path):
     path = tmp_path / "airports.csv"
     path.write_bytes(b'Name,Latitude,IATA\r\nFirst,1.5,XQH\r\n"",north,\r\n')
     found = read_airports_csv(spark, str(path), "IATA", "Name")
-    assert tuples(found, "row_no", "iata", "airport_name", "Latitude") == [(0, "XQH", "First", 1.5), (1, None, None, None)]
+    assert tuples(found, "row_no", "iata", "airport_name", "Latitude") == [
+        (0, "XQH", "First", 1.5),
+        (1, None, None, None),
+    ]
     with pytest.raises(ValueError, match="lacks the column.* code"):
         read_airports_csv(spark, str(path), "code", "Name")
 

@@ -67,7 +67,11 @@ def assert_holds(table, expected) -> None:
 def test_ingest(spark, replay, whole, output):
     destination, hours = ingest.Destination(f"{output}/store", f"{output}/quarantine"), f"{output}/hours"
     weather.upsert_hours(whole("weather_payloads"), hours, f"{output}/bad-weather", Batch("archive"))
-    replay(lambda stream, when: flights.ingest_flights(stream, hours, destination, when), destination.store, "flight_payloads")
+
+    def start(stream, when):
+        return flights.ingest_flights(stream, hours, destination, when)
+
+    replay(start, destination.store, "flight_payloads")
     records = reports.split_payloads(whole("flight_payloads"))
     enriched = enrichment.enrich(reports.normalize_records(records), hourly_weather(whole("weather_payloads")))
     assert_holds(open_store(spark, destination.store).read(), reports_as_store_rows(enriched))
@@ -92,13 +96,15 @@ def test_weather_that_arrives_after_its_flights(spark, replay, whole, output):
         return weather.match_departure_weather(reported, observed, output, when)
 
     replay(start, f"{output}/matches", "flight_payloads", "weather_payloads")
-    enriched = enrichment.enrich(reports.flight_reports(whole("flight_payloads")), hourly_weather(whole("weather_payloads")))
+    reported = reports.flight_reports(whole("flight_payloads"))
+    enriched = enrichment.enrich(reported, hourly_weather(whole("weather_payloads")))
     expected = enriched.select(*reports.REPORT_KEY, F.col("departure_weather").alias("weather"))
     assert_holds(weather.open_matches(spark, output).read(), expected)
 
 
 def test_scoring(spark, replay, whole, output):
-    model = fit_forest(usable(labelled_examples(frame(spark, "stored_flights", learnable_flights(200)))), ForestSettings(3))
+    examples = usable(labelled_examples(frame(spark, "stored_flights", learnable_flights(200))))
+    model = fit_forest(examples, ForestSettings(trees=3))
     root = f"{output}-models"
     version = ModelRoot(spark, root).save(model)
 
@@ -113,7 +119,10 @@ def test_scoring(spark, replay, whole, output):
 
 @pytest.mark.parametrize("crash_at", ["figures", "seen"])
 def test_request_health(spark, replay, whole, output, crash_at):
-    replay(lambda stream, when: requests.keep_request_health(stream, output, when), f"{output}/{crash_at}", "prediction_requests")
+    def start(stream, when):
+        return requests.keep_request_health(stream, output, when)
+
+    replay(start, f"{output}/{crash_at}", "prediction_requests")
     counts, invalid = Counter(), Counter()
     for row in validate(whole("prediction_requests")).toArrow().to_pylist():
         quarter = row["received_at"] - (row["received_at"] - utc("2024-01-01")) % timedelta(minutes=15)
@@ -143,7 +152,8 @@ def test_a_late_departure_unites_episodes_across_a_months_end(spark, output, tmp
     def episodes_after(*departures: str, delay: float = -1800.0) -> list[tuple]:
         late = [stored_flight(0, f"2024-{time}", departure_delay_duration=delay) for time in departures]
         frame(spark, "stored_flights", late).write.mode("append").parquet(folder)
-        delays.keep_disruption_episodes(delays.follow_stored_flights(spark, folder), output, schedule).awaitTermination()
+        source = delays.follow_stored_flights(spark, folder)
+        delays.keep_disruption_episodes(source, output, schedule).awaitTermination()
         found = delays.read_disruption_episodes(spark, output).drop("departure_airport").toArrow().to_pylist()
         return sorted(tuple(row.values()) for row in found)
 
