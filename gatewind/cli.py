@@ -13,11 +13,12 @@ from gatewind.models.estimators import DEFAULT_FOREST, ForestSettings
 from gatewind.models.registry import ModelRoot
 from gatewind.operators.flights import DEFAULT_CUTOFF
 from gatewind.operators.relational import literal_rows
-from gatewind.plans import audit, dashboard, ingest, maintenance, refresh, scoring, training
+from gatewind.plans import audit, dashboard, experiments, ingest, maintenance, refresh, scoring, training
 from gatewind.plans.ingest import Destination
 from gatewind.queries.catalog import all_queries
 from gatewind.schemas import FLIGHT_PAYLOADS, PREDICTION_REQUESTS, STORED_DELAY, WEATHER_PAYLOADS
 from gatewind.session import build_session
+from gatewind.sources.committed import Batch
 from gatewind.sources.landing import read_landed, stream_landed
 from gatewind.sources.tables import read_path
 from gatewind.streaming import delays, flights, requests, weather
@@ -88,6 +89,15 @@ def upsert(spark: SparkSession, flight_landing: str, weather_landing: str, store
     ingest.upsert_flight_status(*_responses(spark, flight_landing, weather_landing), Destination(store, quarantine))
 
 
+@command
+def triage(spark: SparkSession, flight_landing: str, weather_landing: str, quarantine: str) -> None:
+    """Quarantine the unusable responses without storing anything, and count the verdicts."""
+    reported = audit.triage_flight_payloads(spark, flight_landing, f"{quarantine}/flight_responses")
+    observed = audit.triage_weather_payloads(spark, weather_landing, f"{quarantine}/weather")
+    for verdicts in (reported, observed):
+        verdicts.groupBy("verdict").count().show()
+
+
 @command
 def plan_requests(
     spark: SparkSession,
@@ -148,6 +158,12 @@ def repair_weather(spark: SparkSession, store: str, weather_landing: str, output
     maintenance.repair_weather(read_path(spark, store), read_landed(spark, weather_landing, WEATHER_PAYLOADS), output)
 
 
+@command
+def merge_summary(spark: SparkSession, new_flights: str, batch: str, summary: str) -> None:
+    """Add a named batch of stored flights to the daily delay summary, unless it is merged already."""
+    maintenance.merge_daily_summary(read_path(spark, new_flights), Batch(batch), summary)
+
+
 @command
 def refresh_dashboard(
     spark: SparkSession,
@@ -182,6 +198,31 @@ def train_linear(spark: SparkSession, store: str, run_folder: str, label: str =
     print(training.train_linear(read_path(spark, store), run_folder, label).run_id)
 
 
+@command
+def train_lateness(
+    spark: SparkSession, flight_landing: str, weather_landing: str, test_from: datetime, model_root: str
+) -> None:
+    """Train a forest for true lateness from the responses, save it, and print its version."""
+    reported, observed = _responses(spark, flight_landing, weather_landing)
+    print(training.train_lateness(reported, observed, test_from, model_root).model_version)
+
+
+@command
+def tune_forest(
+    spark: SparkSession, store: str, depths: str, validation_from: datetime, test_from: datetime, run_folder: str
+) -> None:
+    """Choose among forest depths, separated by commas, on a validation period."""
+    candidates = [int(depth) for depth in depths.split(",")]
+    experiments.tune_forest(read_path(spark, store), candidates, validation_from, test_from, run_folder).show()
+
+
+@command
+def walk_forward(spark: SparkSession, store: str, first_week: date, weeks: int, run_folder: str) -> None:
+    """Replay weekly retraining of the linear model."""
+    starts = [first_week + timedelta(weeks=week) for week in range(weeks)]
+    experiments.walk_forward(read_path(spark, store), starts, run_folder).show(weeks)
+
+
 @command
 def choose_model(spark: SparkSession, model_root: str, version: int) -> None:
     """Make a version the served one, which answers when no version is named."""

@@ -27,6 +27,7 @@ MANIFEST = "model.json"
 _REGRESSORS = {FOREST: RandomForestRegressionModel, LINEAR: LinearRegressionModel}
 
 _ROWS_PER_PARTITION = 500_000
+_PARTIAL_SUMS_PER_MERGE = 32
 
 # Up to this many coefficients the normal equations, which need one pass, beat L-BFGS, which needs one per step.
 NORMAL_EQUATIONS_WIDTH = 1500
@@ -100,7 +101,7 @@ def fit_forests(
     """
     count, mean = _count_and_mean(examples)
     encoding = MeanEncoding.fit(encoding_rows or examples, mean, candidates[0].categories)
-    vectors = _training_vectors(encoding, examples, count, min_partitions=8)
+    vectors = _training_vectors(encoding, examples, _partitions(count, at_least=8))
     return [DelayModel(FOREST, encoding, _forest(settings).fit(vectors)) for settings in candidates]
 
 
@@ -119,10 +120,16 @@ def fit_linear(
     """Fit least squares with an intercept on the scaled numbers and one indicator per category."""
     count, _ = _count_and_mean(examples)
     encoding = IndicatorEncoding.fit(encoding_rows or examples, categories)
+    partitions = _partitions(count, at_least=4)
     # Full blocks of indicators make many solutions equally good. A vanishing penalty picks the smallest.
-    solver = "normal" if encoding.width <= NORMAL_EQUATIONS_WIDTH else "l-bfgs"
-    regression = LinearRegression(solver=solver, regParam=1e-6, standardization=False, maxIter=1000, tol=1e-6)
-    return DelayModel(LINEAR, encoding, regression.fit(_training_vectors(encoding, examples, count, min_partitions=4)))
+    regression = LinearRegression(
+        solver="normal" if encoding.width <= NORMAL_EQUATIONS_WIDTH else "l-bfgs",
+        regParam=1e-6,
+        standardization=False,
+        maxIter=1000,
+        aggregationDepth=max(2, math.ceil(math.log(partitions, _PARTIAL_SUMS_PER_MERGE))),
+    )
+    return DelayModel(LINEAR, encoding, regression.fit(_training_vectors(encoding, examples, partitions)))
 
 
 def _forest(settings: ForestSettings) -> RandomForestRegressor:
@@ -142,12 +149,15 @@ def _count_and_mean(examples: DataFrame) -> tuple[int, float]:
     return count, mean
 
 
-def _training_vectors(encoding: Encoding, examples: DataFrame, count: int, min_partitions: int) -> DataFrame:
+def _partitions(count: int, at_least: int) -> int:
+    return max(at_least, math.ceil(count / _ROWS_PER_PARTITION))
+
+
+def _training_vectors(encoding: Encoding, examples: DataFrame, partitions: int) -> DataFrame:
     """The examples as checkpointed vectors, in a layout that depends only on their content.
 
     A forest draws its samples by partition and position. With a fixed layout, other files, another cluster or a
     lost executor still give the same model. The checkpoint also spares each of a solver's many jobs the lineage.
     """
-    partitions = max(min_partitions, math.ceil(count / _ROWS_PER_PARTITION))
     vectors = encoding.vectorize(examples).select("record_id", "label", "features")
     return checkpoint(vectors.repartition(partitions, "record_id").sortWithinPartitions("record_id"))

@@ -45,47 +45,40 @@ def status_history(reports: DataFrame) -> DataFrame:
     ]
     with cached(reports.select(*IDENTITY, *REPORT_ORDER, F.struct(*actual_times).alias("status"))) as polls:
         sliced = slice_groups(polls, IDENTITY, REPORT_ORDER)
-    stretches = _stretches(sliced).join(_slice_links(sliced), list(_SLICE))
-    version_no = (F.col("versions_before") + F.col("stretch_no")).cast("int")
-    versions = stretches.groupBy(*IDENTITY, version_no.alias("version_no"), "status").agg(
-        F.min("valid_from").alias("valid_from"),
-        F.max_by(F.coalesce("valid_to", "next_slice_from"), "slice_no").alias("valid_to"),
-        F.sum("reports").alias("reports"),
+    stretches = _stretches(sliced)
+    version_no = (F.col("versions_before") + F.col("stretch_no")).cast("int").alias("version_no")
+    versions = (
+        stretches.join(_slice_links(stretches), list(_SLICE))
+        .groupBy(*IDENTITY, version_no, "status")
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by(F.coalesce("valid_to", "next_slice_from"), "slice_no").alias("valid_to"),
+            F.sum("reports").alias("reports"),
+        )
     )
     state = flight_state("status.actual_departure_local", "status.actual_arrival_local").alias("state")
     return versions.select(*IDENTITY, "version_no", "status.*", state, "valid_from", "valid_to", "reports")
 
 
-def _numbered_polls(sliced: DataFrame) -> DataFrame:
-    """Add ``stretch_no``, which starts at 1 in each slice and rises with every change of status."""
+def _stretches(sliced: DataFrame) -> DataFrame:
+    """The stretches of each slice, with ``stretch_no`` counting from 1. The last one has no ``valid_to`` yet."""
     polls = Window.partitionBy(*_SLICE).orderBy(*REPORT_ORDER)
     changed = ~F.col("status").eqNullSafe(F.lag("status").over(polls))
-    return sliced.withColumn("stretch_no", F.count_if(changed).over(polls.rowsBetween(Window.unboundedPreceding, 0)))
-
-
-def _stretches(sliced: DataFrame) -> DataFrame:
-    """The stretches of each slice. The last one has no ``valid_to`` yet."""
-    stretches = (
-        _numbered_polls(sliced)
+    return (
+        sliced.withColumn("stretch_no", F.count_if(changed).over(polls.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*_SLICE, "stretch_no", "status")
         .agg(F.min("fetched_at").alias("valid_from"), F.count("*").alias("reports"))
+        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*_SLICE).orderBy("stretch_no")))
     )
-    in_order = Window.partitionBy(*_SLICE).orderBy("stretch_no")
-    return stretches.withColumn("valid_to", F.lead("valid_from").over(in_order))
 
 
-def _slice_links(sliced: DataFrame) -> DataFrame:
+def _slice_links(stretches: DataFrame) -> DataFrame:
     """For each slice, the number of versions that ended before its first stretch, and when the next slice starts."""
-    order = F.struct(*REPORT_ORDER)
-    ends = (
-        _numbered_polls(sliced)
-        .groupBy(*_SLICE)
-        .agg(
-            F.min_by("status", order).alias("first_status"),
-            F.max_by("status", order).alias("last_status"),
-            F.min("fetched_at").alias("slice_from"),
-            F.max("stretch_no").alias("stretches"),
-        )
+    ends = stretches.groupBy(*_SLICE).agg(
+        F.min_by("status", "stretch_no").alias("first_status"),
+        F.max_by("status", "stretch_no").alias("last_status"),
+        F.min("valid_from").alias("slice_from"),
+        F.count("*").alias("stretches"),
     )
     slices = Window.partitionBy(*IDENTITY).orderBy("slice_no")
     runs_on = F.col("first_status").eqNullSafe(F.lag("last_status").over(slices)).cast("int")

@@ -107,6 +107,7 @@ def ingest_daily(
     """Store the reports of each request day as one batch, in date order, skipping the days already committed.
 
     Several days are parsed and enriched together, so a backlog is not scanned once for each of them.
+    Responses that land after their day was committed are left to ``backfill``.
     ``before_commit`` is called when a day's files are written; by raising, it keeps that day out of the store.
     """
     store = open_store(flight_payloads.sparkSession, destination.store)

@@ -13,7 +13,7 @@ from gatewind.schemas import STORED_DELAY
 from gatewind.session import new_work_folder
 from gatewind.sources.committed import CommittedTable
 from gatewind.sources.landing import land
-from gatewind.sources.tables import read_table
+from gatewind.sources.tables import read_table, use_all_cores
 
 
 def _history_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """History as model input: scaled numbers, indicator positions and label. The written table also has the vectors."""
     rows = _history_features(spark, data_dir)
-    vectors = IndicatorEncoding.fit(rows).vectorize(rows)
+    vectors = IndicatorEncoding.fit(rows).vectorize(use_all_cores(rows))
     matrix = vectors.select("record_id", *_encoded_columns(), finite(STORED_DELAY).alias("label_s"), "features")
     return _saved(matrix, "feature-matrix").drop("features")
 

@@ -15,13 +15,17 @@ from gatewind.operators.reports import REPORT_KEY
 from gatewind.plans import experiments, scoring, training
 from gatewind.queries.inputs import read_flights, read_history, read_recent
 from gatewind.session import cached, new_work_folder
-from gatewind.sources.tables import read_table
+from gatewind.sources.tables import read_table, use_all_cores
 
 VALIDATION_FROM = datetime(2024, 9, 13)
 LATENESS_TEST_FROM = datetime(2024, 10, 6)
 WEEK_STARTS = (date(2024, 9, 13), date(2024, 9, 20), date(2024, 9, 27))
 
 
+def _flights_to_learn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return use_all_cores(read_flights(spark, data_dir))
+
+
 def _minutes(**seconds: str) -> list[Column]:
     return [(F.col(column) / 60).alias(name) for name, column in seconds.items()]
 
@@ -38,7 +42,7 @@ def _comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the forest, and return its prediction for every usable history flight with its test metrics."""
-    run = training.train_forest(read_flights(spark, data_dir), DEFAULT_CUTOFF, new_work_folder(spark, "models"))
+    run = training.train_forest(_flights_to_learn(spark, data_dir), DEFAULT_CUTOFF, new_work_folder(spark, "models"))
     return run.predictions.select(
         "record_id",
         "is_test",
@@ -50,7 +54,7 @@ def train_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and record the linear model, and return its prediction for every usable flight with its test metrics."""
-    run = training.train_linear(read_flights(spark, data_dir), new_work_folder(spark, "runs"))
+    run = training.train_linear(_flights_to_learn(spark, data_dir), new_work_folder(spark, "runs"))
     return run.predictions.select(
         "record_id",
         "is_test",
@@ -74,7 +78,7 @@ def train_lateness_model(spark: SparkSession, data_dir: str, test_from: datetime
 def score_requests_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record a run of the linear model, find the model again by its run id, and answer every request with it."""
     folder = new_work_folder(spark, "runs")
-    run_id = training.train_linear(read_flights(spark, data_dir), folder).run_id
+    run_id = training.train_linear(_flights_to_learn(spark, data_dir), folder).run_id
     raw_requests = read_table(spark, data_dir, "prediction_requests")
     answers = scoring.score_requests_by_run(raw_requests, folder, run_id, new_work_folder(spark, "scored"))
     return answers.select("request_id", "is_valid", "prediction_delay", F.lit(run_id).alias("run_id"))
@@ -82,20 +86,20 @@ def score_requests_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_recent_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every recent flight with a saved forest that has seen only history, beside what happened."""
-    flights, root = read_flights(spark, data_dir), new_work_folder(spark, "models")
+    flights, root = _flights_to_learn(spark, data_dir), new_work_folder(spark, "models")
     version = training.train_forest(flights, DEFAULT_CUTOFF, root).model_version
     return scoring.backtest(flights, DEFAULT_CUTOFF, root, version, new_work_folder(spark, "backtest"))
 
 
 def tune_forest_model(spark: SparkSession, data_dir: str, depths: Sequence[int] = (2, 6, 10)) -> DataFrame:
     """Choose the forest's depth on the last two weeks of history, and test the winner on the recent flights."""
-    flights, folder = read_flights(spark, data_dir), new_work_folder(spark, "runs")
+    flights, folder = _flights_to_learn(spark, data_dir), new_work_folder(spark, "runs")
     return experiments.tune_forest(flights, depths, VALIDATION_FROM, DEFAULT_CUTOFF, folder)
 
 
 def walk_forward_retraining(spark: SparkSession, data_dir: str, week_starts: Sequence[date] = WEEK_STARTS) -> DataFrame:
     """The error that a linear model retrained every week would have had, beside that of the plain mean."""
-    return experiments.walk_forward(read_flights(spark, data_dir), week_starts, new_work_folder(spark, "runs"))
+    return experiments.walk_forward(_flights_to_learn(spark, data_dir), week_starts, new_work_folder(spark, "runs"))
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

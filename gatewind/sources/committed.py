@@ -104,6 +104,10 @@ class CommittedTable:
         """The partitions that hold rows."""
         return set(self._head.folders.values())
 
+    @property
+    def _is_readable(self) -> bool:
+        return self._declared is not None or self._head.schema is not None
+
     def holds(self, batch: Batch | None) -> bool:
         """Whether this batch has been committed."""
         return batch is not None and self._head.batches.get(batch.source, -1) >= batch.number
@@ -119,9 +123,9 @@ class CommittedTable:
         return self._read_folders([folder for folder, partition in self._head.folders.items() if partition in wanted])
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(self._head.schema) if self._head.schema else self._declared
-        if schema is None:
+        if not self._is_readable:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
+        schema = self._declared or StructType.fromJson(self._head.schema)
         if not folders:
             return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
         paths = [f"{self.path}/{folder}" for folder in folders]
@@ -158,8 +162,7 @@ class CommittedTable:
         batches = self._head.batches | ({batch.source: batch.number} if batch else {})
         appended = list(staged.folders) if kept == self._head.folders else []
         head = _Commit(self.version + 1, staged.schema.jsonValue(), kept | staged.folders, batches, appended)
-        is_readable = self._declared or self._head.schema
-        if is_readable and (head.folders, head.batches) == (self._head.folders, self._head.batches):
+        if self._is_readable and (head.folders, head.batches) == (self._head.folders, self._head.batches):
             return
         draft = f"{_COMMITS}/{uuid.uuid4().hex}.draft"
         self._folder.write_json(draft, asdict(head))

@@ -31,9 +31,9 @@ def read_path(spark: SparkSession, path: str) -> DataFrame:
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal a scan of JSON bodies out to all cores if it has too few splits. A large scan is left alone.
+    """Deal a scan out to all cores if it has too few splits. A large scan is left alone.
 
-    Bodies compress tenfold and are costly to parse, so even a small file is much work for one task.
+    This pays before costly work on every row, such as parsing bodies or asking a hundred trees.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

@@ -32,6 +32,7 @@ def start_batches(stream: DataFrame, handle: Callable[[DataFrame, Batch], None],
 
     def handle_numbered(rows: DataFrame, number: int) -> None:
         spark = rows.sparkSession
+        # A stream's session may have adaptive execution off, but the batch jobs inside need it against skew.
         spark.conf.set("spark.sql.adaptive.enabled", is_adaptive)
         # The query id lives as long as the checkpoint, and so do the batch numbers.
         handle(rows, Batch(f"stream {spark.sparkContext.getLocalProperty('sql.streaming.queryId')}", number))

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from gatewind.session import build_session
 from tests import samples
+from tests.support import CLUSTER_LIKE_SETTINGS
 
 # Half an hour off UTC, and its clocks skip 02:00 to 03:00 on 2024-10-06, in the middle of the test data.
 # Any result that leans on the session's time zone goes wrong here.
@@ -18,7 +19,6 @@ AWKWARD_TIME_ZONE = "Australia/Adelaide"
 def spark() -> SparkSession:
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": AWKWARD_TIME_ZONE,
         "spark.ui.showConsoleProgress": "false",
@@ -45,8 +45,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
 @pytest.fixture
 def as_on_a_cluster(configure) -> None:
-    """Plan small data like large data: nothing is broadcast unasked, and groups span several partitions."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(CLUSTER_LIKE_SETTINGS)
 
 
 @pytest.fixture(scope="session")

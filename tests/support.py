@@ -13,6 +13,12 @@ from pyspark.sql import DataFrame
 from gatewind.sources.committed import CommittedTable
 from gatewind.sources.tables import TABLE_SCHEMAS
 
+# Plan small data like large data: nothing is broadcast unasked, and groups span several partitions.
+CLUSTER_LIKE_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def duck_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table."""

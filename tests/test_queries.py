@@ -1,29 +1,36 @@
 """Every query that SQL can state gives what DuckDB gives for that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from gatewind.queries import plain_sql
 from gatewind.queries.catalog import all_queries
-from tests.support import assert_same_rows, duck_tables
+from tests.support import CLUSTER_LIKE_SETTINGS, assert_same_rows, duck_tables
 
 STATED = {name: query for name, query in all_queries().items() if name in plain_sql.names()}
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    expected = duck_tables(data_dir).sql(plain_sql.statement(name)).to_arrow_table()
-    assert_same_rows(STATED[name](spark, data_dir), expected)
+@pytest.fixture(scope="module")
+def cluster_like(spark):
+    session = spark.newSession()
+    for name, value in CLUSTER_LIKE_SETTINGS.items():
+        session.conf.set(name, value)
+    return session
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_typical_tables(spark, name, small_tables):
-    check(spark, name, small_tables)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_and_skewed_rows(spark, name, odd_tables, as_on_a_cluster):
-    check(spark, name, odd_tables)
+def check(spark, name: str, data_dir: str) -> None:
+    with duck_tables(data_dir) as tables:
+        expected = tables.sql(plain_sql.statement(name)).to_arrow_table()
+    assert_same_rows(STATED[name](spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, name, empty_tables):
-    check(spark, name, empty_tables)
+def test_on_typical_odd_and_empty_tables(spark, cluster_like, name, small_tables, odd_tables, empty_tables):
+    with ThreadPoolExecutor() as pool:
+        typical = pool.submit(check, spark, name, small_tables)
+        odd = pool.submit(check, cluster_like, name, odd_tables)
+        empty = pool.submit(check, spark, name, empty_tables)
+    typical.result()
+    odd.result()
+    empty.result()

@@ -135,6 +135,14 @@ def test_request_health(spark, replay, whole, output, crash_at):
     }
 
 
+def test_two_streams_into_one_table_do_not_confuse_their_batch_numbers(spark, output, tmp_path):
+    for name in ("first", "second"):
+        frame(spark, "stored_flights", [stored_flight(1)]).write.parquet(str(tmp_path / name))
+        source = delays.follow_stored_flights(spark, str(tmp_path / name))
+        delays.keep_hourly_delays(source, output, Schedule(str(tmp_path / f"{name}-checkpoint"))).awaitTermination()
+    assert [row.flights for row in delays.read_hourly_delays(spark, output).collect()] == [2]
+
+
 def test_hourly_delays_follow_a_stores_appends_but_not_its_rewrites(spark, whole, output, tmp_path):
     store_path, schedule = str(tmp_path / "store"), Schedule(str(tmp_path / "checkpoint"))
     for wave in range(2):
