@@ -10,7 +10,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
 from itertools import accumulate
-from typing import Self
+from typing import Self, TypedDict
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -33,6 +33,14 @@ _PRIOR_FLIGHTS = 2
 _SCALED = [f"{feature.column}_scaled" for feature in NUMERIC]
 
 
+class CategoryList(TypedDict):
+    """One categorical feature's part of a vocabulary: its column, its number of categories and their size."""
+
+    column: str
+    count: int
+    bytes: int
+
+
 def measure_ranges(rows: DataFrame) -> DataFrame:
     """One row per numeric feature with its counts of values and gaps, its minimum and its maximum."""
     ranges = [
@@ -54,12 +62,11 @@ class Encoding(ABC):
     """What the encodings share.
 
     ``ranges`` holds minimum and maximum by numeric field. ``vocabulary`` has one row per ``feature`` and
-    ``category``, with its ``flights`` and its ``code``. ``categories`` describes each categorical field, in order,
-    by its ``column``, its number of categories (``count``) and their size in ``bytes``.
+    ``category``, with its ``flights`` and its ``code``. ``categories`` has the categorical fields in order.
     """
 
     ranges: dict[str, list[float | None]]
-    categories: dict[str, dict]
+    categories: dict[str, CategoryList]
     vocabulary: DataFrame
 
     @property
@@ -137,11 +144,12 @@ class IndicatorEncoding(Encoding):
         return self.vocabulary.select(F.col("code").alias("indicator_position"), "feature", "category", name, "flights")
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
-        places = {
-            f"{about['column']}_place": (F.col(f"{about['column']}_code") - start, about["count"])
-            for about, start in zip(self.categories.values(), _starts(self.categories))
-        }
-        return assemble(self.encode(rows), _SCALED, places)
+        blocks = [
+            (F.col(code) - start, about["count"])
+            for code, start, about in zip(self._code_columns, _starts(self.categories), self.categories.values())
+            if about["count"]
+        ]
+        return assemble(self.encode(rows), _SCALED, blocks)
 
 
 @dataclass(frozen=True)
@@ -172,25 +180,24 @@ class MeanEncoding(Encoding):
         return self.encode(rows).withColumn("features", array_to_vector(values))
 
 
-def assemble(rows: DataFrame, numbers: Sequence[str], places: dict[str, tuple[Column, int]]) -> DataFrame:
-    """Add a ``features`` vector: the ``numbers``, then a block of indicators for each place and block length.
+def assemble(rows: DataFrame, numbers: Sequence[str], blocks: Sequence[tuple[Column, int]]) -> DataFrame:
+    """Add a ``features`` vector: the ``numbers``, then blocks of indicators.
 
-    A null place sets no indicator.
+    A block is given by the place of the indicator to set, or null to set none, and by its length.
     """
+    places = [f"place_{number}" for number in range(len(blocks))]
+    indicators = [f"indicators_{number}" for number in range(len(blocks))]
     # The metadata spares the encoder a pass over the rows. The extra last value is the one that it drops.
     nominal = [
         F.coalesce(place, F.lit(length)).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": length + 1}})
-        for name, (place, length) in places.items()
-        if length
+        for name, (place, length) in zip(places, blocks)
     ]
-    placed = rows.select("*", *nominal)
-    names = placed.columns[len(rows.columns) :]
-    blocks = [f"{name}_block" for name in names]
-    if names:
-        placed = OneHotEncoder(inputCols=names, outputCols=blocks).fit(placed).transform(placed)
-    assembler = VectorAssembler(inputCols=[*numbers, *blocks], outputCol="features", handleInvalid="keep")
+    rows = rows.select("*", *nominal)
+    if blocks:
+        rows = OneHotEncoder(inputCols=places, outputCols=indicators).fit(rows).transform(rows)
+    assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features", handleInvalid="keep")
     # The assembler names every indicator in the column's metadata, which would then travel with every task.
-    return assembler.transform(placed).drop(*names, *blocks).withMetadata("features", {"ml_attr": {}})
+    return assembler.transform(rows).drop(*places, *indicators).withMetadata("features", {"ml_attr": {}})
 
 
 def _with_route(rows: DataFrame) -> DataFrame:
@@ -199,7 +206,7 @@ def _with_route(rows: DataFrame) -> DataFrame:
     return rows.withColumn(ROUTE_FEATURE.column, route)
 
 
-def _starts(categories: dict[str, dict]) -> list[int]:
+def _starts(categories: dict[str, CategoryList]) -> list[int]:
     return list(accumulate([about["count"] for about in categories.values()], initial=0))[:-1]
 
 
@@ -208,7 +215,9 @@ def _fit_ranges(rows: DataFrame) -> dict[str, list[float | None]]:
     return rows.agg(*extremes).first().asDict()
 
 
-def _count_categories(rows: DataFrame, features: Sequence[Feature], *more: Column) -> tuple[DataFrame, dict[str, dict]]:
+def _count_categories(
+    rows: DataFrame, features: Sequence[Feature], *more: Column
+) -> tuple[DataFrame, dict[str, CategoryList]]:
     """The distinct categories of all features from one pass, and each feature's measured size."""
     values = [F.struct(F.lit(f.field).alias("feature"), F.col(f.column).alias("category")) for f in features]
     counted = checkpoint(

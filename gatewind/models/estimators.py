@@ -123,7 +123,7 @@ def fit_linear(
     partitions = _partitions(count, at_least=4)
     # Full blocks of indicators make many solutions equally good. A vanishing penalty picks the smallest.
     regression = LinearRegression(
-        solver="normal" if encoding.width <= NORMAL_EQUATIONS_WIDTH else "l-bfgs",
+        solver=solver_for(encoding.width),
         regParam=1e-6,
         standardization=False,
         maxIter=1000,
@@ -132,6 +132,11 @@ def fit_linear(
     return DelayModel(LINEAR, encoding, regression.fit(_training_vectors(encoding, examples, partitions)))
 
 
+def solver_for(coefficients: int) -> str:
+    """The least-squares solver of MLlib that suits this number of coefficients."""
+    return "normal" if coefficients <= NORMAL_EQUATIONS_WIDTH else "l-bfgs"
+
+
 def _forest(settings: ForestSettings) -> RandomForestRegressor:
     return RandomForestRegressor(
         numTrees=settings.trees,
@@ -157,7 +162,7 @@ def _training_vectors(encoding: Encoding, examples: DataFrame, partitions: int)
     """The examples as checkpointed vectors, in a layout that depends only on their content.
 
     A forest draws its samples by partition and position. With a fixed layout, other files, another cluster or a
-    lost executor still give the same model. The checkpoint also spares each of a solver's many jobs the lineage.
+    lost executor still give the same draws. The checkpoint also spares each of a solver's many jobs the lineage.
     """
     vectors = encoding.vectorize(examples).select("record_id", "label", "features")
     return checkpoint(vectors.repartition(partitions, "record_id").sortWithinPartitions("record_id"))

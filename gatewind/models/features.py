@@ -10,6 +10,7 @@ from gatewind.functions.numbers import finite
 from gatewind.operators.flights import condition, has_all_numbers, reading
 from gatewind.schemas import MEASURES, SIDES, STORED_DELAY
 
+# The seed of the split and the forest, and the share of flights kept for testing.
 SEED = 42
 TEST_SHARE = 0.2
 
@@ -23,25 +24,35 @@ class Feature:
     kind: str
 
 
-def _at(side: str, column: str, field: str, kind: str) -> Feature:
-    return Feature(f"{side}_{column}", f"{side.capitalize()}{field}", kind)
-
-
-# The fields of a scoring request. Each exists with the prefix Departure and with the prefix Arrival.
-_CATEGORY_FIELDS = [("airport", "Airport", "string"), ("condition", "Condition", "string")]
-_MEASURE_FIELDS = [
-    ("temp_c", "TempC", "double"),
-    ("humidity", "Humidity", "int"),
-    ("precip_mm", "PrecipMM", "double"),
-    ("wind_kph", "WindKPH", "double"),
-    ("vis_km", "VisKM", "double"),
-    ("gust_kph", "GustKPH", "double"),
-]
-_CALENDAR_FIELDS = [("hour", "Hour", "int"), ("day_of_week", "DayOfWeek", "int"), ("month", "Month", "int")]
-
-CATEGORICAL = tuple(_at(side, *field) for field in _CATEGORY_FIELDS for side in SIDES)
-WEATHER_NUMBERS = tuple(_at(side, *field) for side in SIDES for field in _MEASURE_FIELDS)
-CALENDAR_NUMBERS = tuple(_at(side, *field) for field in _CALENDAR_FIELDS for side in SIDES)
+# The 22 fields of a scoring request, in the order in which the models take them.
+CATEGORICAL = (
+    Feature("departure_airport", "DepartureAirport", "string"),
+    Feature("arrival_airport", "ArrivalAirport", "string"),
+    Feature("departure_condition", "DepartureCondition", "string"),
+    Feature("arrival_condition", "ArrivalCondition", "string"),
+)
+WEATHER_NUMBERS = (
+    Feature("departure_temp_c", "DepartureTempC", "double"),
+    Feature("departure_humidity", "DepartureHumidity", "int"),
+    Feature("departure_precip_mm", "DeparturePrecipMM", "double"),
+    Feature("departure_wind_kph", "DepartureWindKPH", "double"),
+    Feature("departure_vis_km", "DepartureVisKM", "double"),
+    Feature("departure_gust_kph", "DepartureGustKPH", "double"),
+    Feature("arrival_temp_c", "ArrivalTempC", "double"),
+    Feature("arrival_humidity", "ArrivalHumidity", "int"),
+    Feature("arrival_precip_mm", "ArrivalPrecipMM", "double"),
+    Feature("arrival_wind_kph", "ArrivalWindKPH", "double"),
+    Feature("arrival_vis_km", "ArrivalVisKM", "double"),
+    Feature("arrival_gust_kph", "ArrivalGustKPH", "double"),
+)
+CALENDAR_NUMBERS = (
+    Feature("departure_hour", "DepartureHour", "int"),
+    Feature("arrival_hour", "ArrivalHour", "int"),
+    Feature("departure_day_of_week", "DepartureDayOfWeek", "int"),
+    Feature("arrival_day_of_week", "ArrivalDayOfWeek", "int"),
+    Feature("departure_month", "DepartureMonth", "int"),
+    Feature("arrival_month", "ArrivalMonth", "int"),
+)
 NUMERIC = WEATHER_NUMBERS + CALENDAR_NUMBERS
 FEATURES = CATEGORICAL + NUMERIC
 

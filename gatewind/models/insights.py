@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gatewind.functions.numbers import finite
 from gatewind.models.encoding import ROUTE_FEATURE, assemble
-from gatewind.models.estimators import DelayModel
+from gatewind.models.estimators import DelayModel, solver_for
 from gatewind.models.features import CALENDAR_NUMBERS, FEATURES, Feature
 from gatewind.operators.ordered import running_totals
 from gatewind.operators.relational import literal_rows
@@ -65,7 +65,7 @@ def airport_effects(flights: DataFrame, penalty: float = 10.0, delay: str = STOR
         return ends.select("side", "airport", "flights", mean_delay, F.lit(0.0).alias("effect_min"))
 
     def with_indicators(rows: DataFrame, place: Callable[[str], Column]) -> DataFrame:
-        return assemble(rows, [], {side: (place(side), sides[side].airports) for side in SIDES})
+        return assemble(rows, [], [(place(side), sides[side].airports) for side in SIDES])
 
     for side, airport in zip(SIDES, ROUTE):
         places = ends.where(F.col("side") == side).select("airport", "place").toDF(airport, f"{side}_place")
@@ -75,7 +75,8 @@ def airport_effects(flights: DataFrame, penalty: float = 10.0, delay: str = STOR
     observed = observed.select("features", residual.alias("label"), F.col("flights").alias("weight"))
     alone = with_indicators(ends, lambda side: F.when(F.col("side") == side, F.col("place")))
     zeros = alone.select("features", F.lit(0.0).alias("label"), F.lit(penalty).alias("weight"))
-    regression = LinearRegression(fitIntercept=False, weightCol="weight", maxIter=10_000, tol=1e-15)
+    solver = solver_for(sum(side.airports for side in sides.values()))
+    regression = LinearRegression(solver=solver, fitIntercept=False, weightCol="weight", maxIter=10_000, tol=1e-15)
     model = regression.fit(checkpoint(zeros.unionByName(observed)))
     # The prediction for an airport's indicator alone is its coefficient.
     effect = F.col("prediction").alias("effect_min")

@@ -1,6 +1,6 @@
 """Flights as documents of a schemaless store: one JSON object per flight, with both weather records inside."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewind.functions import bodies
@@ -8,28 +8,25 @@ from gatewind.functions.numbers import finite
 from gatewind.functions.times import format_local, format_utc, parse_local, parse_utc
 from gatewind.operators.relational import with_converted
 from gatewind.operators.weather import weather_record
-from gatewind.schemas import MEASURES, SIDES
-
-
-def _per_side(fields: dict[str, str]) -> dict[str, str]:
-    return {f"{side}_{name}": f".{side.capitalize()}{path}" for side in SIDES for name, path in fields.items()}
-
+from gatewind.schemas import MEASURES
 
 # The columns of a stored flight and where a document keeps them, by kind of value.
+_WEATHER = {"departure_weather": ".DepartureWeather", "arrival_weather": ".ArrivalWeather"}
 _TEXTS = {
     "flight_number": ".FlightNumber",
+    "departure_airport": ".DepartureAirport",
+    "arrival_airport": ".ArrivalAirport",
     "aircraft_code": ".AircraftCode",
     "source_tag": ".source",
-    **_per_side({"airport": "Airport", "weather_condition_text": "Weather.condition_text"}),
 }
-_NUMBERS = _per_side(
-    {
-        "delay_duration": "DelayDuration",
-        **{f"weather_{name}": f"Weather.{name}" for name in (*MEASURES, "condition_code")},
-    }
-)
-_LOCAL_TIMES = _per_side({"time_local": "TimeLocal", "weather_time_local": "Weather.time"})
-_UTC_TIMES = _per_side({"time_utc": "TimeUTC"})
+_NUMBERS = {"departure_delay_duration": ".DepartureDelayDuration", "arrival_delay_duration": ".ArrivalDelayDuration"}
+_LOCAL_TIMES = {"departure_time_local": ".DepartureTimeLocal", "arrival_time_local": ".ArrivalTimeLocal"}
+_UTC_TIMES = {"departure_time_utc": ".DepartureTimeUTC", "arrival_time_utc": ".ArrivalTimeUTC"}
+
+
+def _in_weather(**fields: str) -> dict[str, str]:
+    """Flat column names and paths for these fields of both weather records."""
+    return {f"{record}_{name}": f"{path}.{fields[name]}" for record, path in _WEATHER.items() for name in fields}
 
 
 def read_documents(documents: DataFrame) -> DataFrame:
@@ -43,9 +40,9 @@ def read_documents(documents: DataFrame) -> DataFrame:
     is_object = bodies.is_json(document, body) & bodies.extract(document, "", "struct<>").isNotNull()
     typed = documents.withColumn("document", bodies.parse(body)).withColumn("is_object", is_object)
     for paths, shape, convert in (
-        (_TEXTS, "variant", bodies.as_text),
-        (_NUMBERS, "variant", bodies.as_number),
-        (_LOCAL_TIMES, "string", parse_local),
+        (_TEXTS | _in_weather(condition_text="condition_text"), "variant", bodies.as_text),
+        (_NUMBERS | _in_weather(**{name: name for name in (*MEASURES, "condition_code")}), "variant", bodies.as_number),
+        (_LOCAL_TIMES | _in_weather(time_local="time"), "string", parse_local),
         (_UTC_TIMES, "string", parse_utc),
     ):
         fields = {name: bodies.extract(document, path, shape) for name, path in paths.items()}
@@ -53,8 +50,8 @@ def read_documents(documents: DataFrame) -> DataFrame:
     return typed.select(
         F.col("document_id").alias("record_id"),
         F.lit(None).cast("timestamp").alias("inserted_at"),
-        *[name for name in (*_TEXTS, *_NUMBERS, *_LOCAL_TIMES, *_UTC_TIMES) if "_weather_" not in name],
-        *[weather_record(f"{side}_weather_").alias(f"{side}_weather") for side in SIDES],
+        *(_TEXTS | _NUMBERS | _LOCAL_TIMES | _UTC_TIMES),
+        *[weather_record(f"{record}_").alias(record) for record in _WEATHER],
         "is_object",
         F.when(~F.col("is_object"), body).alias("rejected_text"),
     )
@@ -65,16 +62,24 @@ def write_documents(flights: DataFrame) -> DataFrame:
 
     Times are cut to the second. Nulls, NaN and infinities, which JSON cannot spell, are left out.
     """
-    fields = {path[1:]: F.col(name) for name, path in _TEXTS.items() if name in flights.columns}
-    for side in SIDES:
-        prefix, record = side.capitalize(), F.col(f"{side}_weather")
-        fields[f"{prefix}TimeLocal"] = format_local(F.col(f"{side}_time_local"))
-        fields[f"{prefix}TimeUTC"] = format_utc(F.col(f"{side}_time_utc"))
-        fields[f"{prefix}DelayDuration"] = finite(f"{side}_delay_duration")
-        fields[f"{prefix}Weather"] = F.struct(
-            format_local(record["time_local"]).alias("time"),
-            *[finite(record[name]).alias(name) for name in MEASURES],
-            *[record[name].alias(name) for name in ("condition_text", "condition_code")],
+    fields = [
+        convert(F.col(name)).alias(path.removeprefix("."))
+        for paths, convert in (
+            (_TEXTS, lambda text: text),
+            (_NUMBERS, finite),
+            (_LOCAL_TIMES, format_local),
+            (_UTC_TIMES, format_utc),
+            (_WEATHER, _weather_document),
         )
-    body = F.to_json(F.struct(*[value.alias(name) for name, value in fields.items()]), {"ignoreNullFields": "true"})
+        for name, path in paths.items()
+    ]
+    body = F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
     return flights.select(F.col("record_id").alias("document_id"), body.alias("body"))
+
+
+def _weather_document(record: Column) -> Column:
+    return F.struct(
+        format_local(record["time_local"]).alias("time"),
+        *[finite(record[name]).alias(name) for name in MEASURES],
+        *[record[name].alias(name) for name in ("condition_text", "condition_code")],
+    )

@@ -13,6 +13,7 @@ from gatewind.functions.numbers import finite
 from gatewind.functions.times import time_of_day, wall_clock
 from gatewind.schemas import MEASURES, ROUTE, SIDES, STORED_DELAY
 
+# The local time at which history ends, unless a job is given another.
 DEFAULT_CUTOFF = datetime(2024, 9, 27)
 
 

@@ -27,10 +27,14 @@ _TEXT_PATHS = {
     "arrival_airport": "$.Arrival.AirportCode",
 }
 _TIME_PATHS = {
-    f"{kind}_{end}_{clock}".lower(): f"$.{end}.{kind}Time{clock}.DateTime"
-    for kind in ("Scheduled", "Actual")
-    for end in ("Departure", "Arrival")
-    for clock in ("Local", "UTC")
+    "scheduled_departure_local": "$.Departure.ScheduledTimeLocal.DateTime",
+    "scheduled_departure_utc": "$.Departure.ScheduledTimeUTC.DateTime",
+    "scheduled_arrival_local": "$.Arrival.ScheduledTimeLocal.DateTime",
+    "scheduled_arrival_utc": "$.Arrival.ScheduledTimeUTC.DateTime",
+    "actual_departure_local": "$.Departure.ActualTimeLocal.DateTime",
+    "actual_departure_utc": "$.Departure.ActualTimeUTC.DateTime",
+    "actual_arrival_local": "$.Arrival.ActualTimeLocal.DateTime",
+    "actual_arrival_utc": "$.Arrival.ActualTimeUTC.DateTime",
 }
 
 

@@ -1,4 +1,4 @@
-"""Jobs that judge ways of training. They split flights by time, as a model in service would meet them."""
+"""Jobs that compare ways of training. They split flights by time, as a model in service would meet them."""
 
 import json
 from collections.abc import Sequence

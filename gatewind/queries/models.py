@@ -1,4 +1,4 @@
-"""Queries that train, apply and judge delay models. Each trains the model that it needs."""
+"""Queries that train, apply and evaluate delay models. Each trains the model that it needs."""
 
 from collections.abc import Sequence
 from datetime import date, datetime

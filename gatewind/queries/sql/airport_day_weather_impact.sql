@@ -6,5 +6,6 @@ WITH days AS (
 )
 SELECT days.*, count(record_id) AS departures, count(*) FILTER (lateness_min >= 15) AS late_departures,
     avg(lateness_min) AS mean_lateness_min
-FROM days LEFT JOIN {{flights_with_minutes}} ON departure_airport = airport AND departure_time_local::DATE = requested_day
+FROM days LEFT JOIN {{flights_with_minutes}}
+    ON departure_airport = airport AND departure_time_local::DATE = requested_day
 GROUP BY ALL

@@ -1,6 +1,7 @@
 -- Every stored flight with its 22 features, also as the lists `categories` and `numbers`.
 WITH raw AS (
-    SELECT record_id, flight_number, departure_time_local, arrival_time_local, delay_s, departure_airport, arrival_airport,
+    SELECT record_id, flight_number, departure_time_local, arrival_time_local, delay_s, departure_airport,
+        arrival_airport,
         departure_weather.condition_text AS departure_condition, arrival_weather.condition_text AS arrival_condition,
         departure_weather.temp_c AS departure_temp_c, departure_weather.humidity AS departure_humidity,
         departure_weather.precip_mm AS departure_precip_mm, departure_weather.wind_kph AS departure_wind_kph,

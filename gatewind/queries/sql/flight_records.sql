@@ -18,7 +18,8 @@ WITH elements AS (
     FROM elements
 ), typed AS (
     SELECT *, list_transform(texts, lambda text, place: if(
-        regexp_full_match(text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d(:[0-5]\d)?' || if(place IN (3, 4, 7, 8), 'Z', '')),
+        regexp_full_match(text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d(:[0-5]\d)?'
+            || if(place IN (3, 4, 7, 8), 'Z', '')),
         try_strptime(rtrim(text, 'Z'), ['%Y-%m-%dT%H:%M', '%Y-%m-%dT%H:%M:%S']), NULL)) AS times
     FROM fields
 )

@@ -3,7 +3,8 @@ WITH converted AS (
     SELECT *, list_transform(
         json_extract(item, ['$.temp_c', '$.humidity', '$.precip_mm', '$.wind_kph', '$.vis_km', '$.gust_kph',
                             '$.condition.code']),
-        lambda value: if(json_type(value) IN ('BIGINT', 'UBIGINT', 'DOUBLE'), try_cast(value AS DOUBLE), NULL)) AS numbers
+        lambda value: if(json_type(value) IN ('BIGINT', 'UBIGINT', 'DOUBLE'), try_cast(value AS DOUBLE), NULL))
+            AS numbers
     FROM {{readable_hours}}
     QUALIFY row_number() OVER (PARTITION BY payload_id, weather_time ORDER BY place) = 1
 )

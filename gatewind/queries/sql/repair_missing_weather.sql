@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT record_id, 'departure' AS side, departure_airport AS code, departure_time_local, departure_time_local AS sought
+    SELECT record_id, 'departure' AS side, departure_airport AS code,
+        departure_time_local, departure_time_local AS sought
     FROM stored_flights WHERE departure_weather.time_local IS NULL
     UNION ALL
     SELECT record_id, 'arrival', arrival_airport, departure_time_local, arrival_time_local

@@ -5,7 +5,8 @@ WITH observed AS (
     SELECT 0, unnest(numbers), generate_subscripts(numbers, 1) FROM {{checked_requests}} WHERE bad_fields = ''
 ), compared AS (
     SELECT *,
-        value NOT BETWEEN min(if(past = 1, value, NULL)) OVER whole AND max(if(past = 1, value, NULL)) OVER whole AS outside,
+        value NOT BETWEEN min(if(past = 1, value, NULL)) OVER whole
+            AND max(if(past = 1, value, NULL)) OVER whole AS outside,
         sum(past) OVER (whole ORDER BY value) / nullif(sum(past) OVER whole, 0)
             - sum(1 - past) OVER (whole ORDER BY value) / nullif(sum(1 - past) OVER whole, 0) AS gap
     FROM observed

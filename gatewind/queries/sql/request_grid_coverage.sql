@@ -1,5 +1,6 @@
 WITH grid AS (
-    SELECT DISTINCT airport, unnest(generate_series(DATE '2024-10-03', DATE '2024-10-06', INTERVAL 1 DAY))::DATE AS request_day
+    SELECT DISTINCT airport,
+        unnest(generate_series(DATE '2024-10-03', DATE '2024-10-06', INTERVAL 1 DAY))::DATE AS request_day
     FROM polled_airports
 )
 SELECT g.airport, request_day, strftime(request_day, '%Y-%m-%dT00:00') AS request_text,

@@ -3,7 +3,8 @@ WITH needed AS (
     FROM {{normalize_flights}}
 )
 SELECT airport, requested_day, count(*) AS lookups,
-    (SELECT count(*) FROM weather_payloads w WHERE w.airport = n.airport AND w.requested_day = n.requested_day) AS responses,
+    (SELECT count(*) FROM weather_payloads w WHERE w.airport = n.airport AND w.requested_day = n.requested_day)
+        AS responses,
     EXISTS (FROM {{readable_hours}} h WHERE h.airport = n.airport AND h.requested_day = n.requested_day) AS available
 FROM needed n
 GROUP BY airport, requested_day

@@ -10,6 +10,7 @@ commit file then lists the folders that make up the table::
 A stop before the commit leaves the table as it was. Nothing is ever removed; see ``unused_folders``.
 """
 
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
@@ -22,6 +23,8 @@ from pyspark.sql.types import StructType
 from gatewind.session import cached
 from gatewind.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 _COMMITS = "_commits"
 _SOLE_PARTITION = "sole_partition"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -97,7 +100,7 @@ class CommittedTable:
     @property
     def exists(self) -> bool:
         """Whether a job has written here, even if it never got to commit."""
-        return self.version > 0 or bool(self.unused_folders())
+        return self.version > 0 or bool(self._folder.names("write_id=*"))
 
     @property
     def partitions(self) -> set[str]:
@@ -154,7 +157,7 @@ class CommittedTable:
         return Staged({leaf: leaf.rpartition("=")[2] for leaf in self._leaves(folder)}, rows.schema)
 
     def _leaves(self, folder: str) -> list[str]:
-        return [f"{folder}/{name}" for name in self._folder.names(folder) if "=" in name]
+        return [f"{folder}/{name}" for name in self._folder.names(f"{folder}/*=*")]
 
     def commit(self, staged: Staged, replacing: Collection[str] = (), batch: Batch | None = None) -> None:
         """In one step, drop the old rows of the partitions ``replacing``, add staged rows and record the batch."""
@@ -169,6 +172,7 @@ class CommittedTable:
         if not self._folder.rename_if_free(draft, _commit_file(head.number)):
             raise ConcurrentCommitError(f"{self.path} was changed by another job; run this one again")
         self._head = head
+        logger.info("%s: version %d has %d new folders", self.path, head.number, len(staged.folders))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless the batch is already committed."""
@@ -187,9 +191,7 @@ class CommittedTable:
         with cached(rows):
             held = self.read(self.partitions_of(rows) if self._partition_by else None)
             held_keys = held.select(F.struct(*keys).alias("held_key")).distinct()
-            missing = rows.join(held_keys, F.struct(*keys) == F.col("held_key"), "left_anti")
-            if not missing.isEmpty():
-                self.append(missing)
+            self.append(rows.join(held_keys, F.struct(*keys) == F.col("held_key"), "left_anti"))
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine`` of their old rows and the changes."""
@@ -205,6 +207,5 @@ class CommittedTable:
 
     def unused_folders(self) -> list[str]:
         """Replaced or never committed folders. They can be deleted once no running job reads or writes them."""
-        folders = [name for name in self._folder.names() if name.startswith("write_id=")]
-        leaves = [leaf for folder in folders for leaf in self._leaves(folder) or [folder]]
+        leaves = [leaf for folder in self._folder.names("write_id=*") for leaf in self._leaves(folder) or [folder]]
         return [f"{self.path}/{leaf}" for leaf in leaves if leaf not in self._head.folders]

@@ -24,11 +24,9 @@ class Folder:
         """Whether a file or folder of this name exists."""
         return self._files.exists(self._locate(name))
 
-    def names(self, subfolder: str = "") -> list[str]:
-        """The sorted names in a subfolder; none if it does not exist."""
-        if not self.has(subfolder):
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._locate(subfolder)))
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted last parts of the names that match a glob pattern."""
+        return sorted(status.getPath().getName() for status in self._files.globStatus(self._locate(pattern)) or [])
 
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file."""
