@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewind.operators import reports, weather
@@ -10,6 +10,11 @@ from gatewind.operators.relational import keep_listed
 from gatewind.schemas import AIRPORT_DAY, ROUTE
 
 
+def request_day(payloads: DataFrame) -> Column:
+    """The day that a flight response was asked for. Landing folders named ``request_date=<day>`` are pruned by it."""
+    return F.col("request_date" if "request_date" in payloads.columns else "requested_at").cast("date")
+
+
 def request_grid(airports: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Every distinct ``airport`` with every ``request_day`` of a range, both ends included."""
     days = F.when(F.lit(first_day <= last_day), F.sequence(F.lit(first_day), F.lit(last_day)))
@@ -19,7 +24,7 @@ def request_grid(airports: DataFrame, first_day: date, last_day: date) -> DataFr
 
 def payloads_in_grid(payloads: DataFrame, airports: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The flight responses that answer a request of the grid. No body is parsed."""
-    in_range = payloads.where(F.col("requested_at").cast("date").between(first_day, last_day))
+    in_range = payloads.where(request_day(payloads).between(first_day, last_day))
     return keep_listed(in_range, airports, "airport")
 
 
@@ -27,7 +32,7 @@ def grid_coverage(payloads: DataFrame, airports: DataFrame, first_day: date, las
     """The request grid with its responses and flights, and a ``state``: ``missing``, ``failed`` or ``covered``."""
     answered = (
         reports.triage_payloads(payloads_in_grid(payloads, airports, first_day, last_day))
-        .groupBy("airport", F.col("requested_at").cast("date").alias("request_day"))
+        .groupBy("airport", request_day(payloads).alias("request_day"))
         .agg(
             F.count("*").alias("responses"),
             F.count("flight_count").alias("usable_responses"),

@@ -14,38 +14,44 @@ UNKNOWN_CONDITION = "N/A"
 
 # Only the first day of a response counts.
 _HOURS_PATH = ".forecast.forecastday[0].hour"
-_HOUR_SHAPE = f"""struct<
-    {", ".join(f"{measure}: variant" for measure in MEASURES)}, condition: struct<text: variant, code: variant>>"""
+_HOUR_SHAPE = """struct<
+    time: string, temp_c: variant, humidity: variant, precip_mm: variant, wind_kph: variant,
+    vis_km: variant, gust_kph: variant, condition: struct<text: variant, code: variant>>"""
 
 
 def triage_payloads(payloads: DataFrame) -> DataFrame:
-    """Add a ``verdict`` to every response: ``failed``, ``empty``, ``bad_json``, ``no_hours`` or ``ok``.
+    """Give every response a ``verdict``: ``failed``, ``empty``, ``bad_json``, ``no_hours`` or ``ok``.
 
-    ``hour_count`` is the number of distinct readable times of an ``ok`` response, and ``rejected_text`` the body of
-    any other. The parsed ``document`` and the ``hour_times`` listed in it are kept for ``current_hours``.
+    An ``ok`` response keeps its parsed ``document``, and any other its body as ``rejected_text``.
     """
     bodies.allow_repeated_keys(payloads.sparkSession)
-    document, problem, count = F.col("document"), F.col("problem"), F.col("hour_count")
-    time_texts = bodies.extract(document, _HOURS_PATH, "array<struct<time: string>>")["time"]
+    body, document = F.col("body"), F.col("document")
+    # The first hour nearly always settles the matter, and spares a look at the others.
+    first_time = _hour_time(bodies.extract(document, f"{_HOURS_PATH}[0].time", "string"))
+    has_hours = first_time.isNotNull() | (hour_count() > 0)
+    problem = bodies.transport_verdict(F.col("http_status"), body, document)
+    is_ok = F.col("verdict") == "ok"
     return (
-        payloads.withColumn("document", bodies.parse(F.col("body")))
-        .withColumn("problem", bodies.transport_verdict(F.col("http_status"), F.col("body"), document))
-        .withColumn("hour_times", F.when(problem.isNull(), F.transform(time_texts, lambda t: parse_local(t, " "))))
-        .withColumn("hour_count", F.array_size(_distinct_times()))
+        payloads.withColumn("document", bodies.parse(body))
+        .withColumn("verdict", F.coalesce(problem, F.when(has_hours, "ok").otherwise("no_hours")))
         .select(
             *AIRPORT_DAY,
             *FETCH_ORDER,
-            F.coalesce(problem, F.when(count > 0, "ok").otherwise("no_hours")).alias("verdict"),
-            F.when(count > 0, count).alias("hour_count"),
-            F.when(count > 0, None).otherwise(F.col("body")).alias("rejected_text"),
-            "hour_times",
-            "document",
+            "verdict",
+            F.when(is_ok, document).alias("document"),
+            F.when(~is_ok, body).alias("rejected_text"),
         )
     )
 
 
-def _distinct_times() -> Column:
-    return F.array_distinct(F.array_compact("hour_times"))
+def _hour_time(text: Column) -> Column:
+    return parse_local(text, separator=" ")
+
+
+def hour_count() -> Column:
+    """The number of distinct readable times in the ``document`` of a triaged response; null without one."""
+    texts = bodies.extract(F.col("document"), _HOURS_PATH, "array<struct<time: string>>")["time"]
+    return F.array_size(F.array_distinct(F.array_compact(F.transform(texts, _hour_time))))
 
 
 def rejected_payloads(triaged: DataFrame) -> DataFrame:
@@ -70,15 +76,14 @@ def current_hours(triaged: DataFrame) -> DataFrame:
 
 
 def _usable(triaged: DataFrame) -> DataFrame:
-    return keep_parsed(triaged, F.col("verdict") == "ok").select(*AIRPORT_DAY, *FETCH_ORDER, "hour_times", "document")
+    return keep_parsed(triaged, F.col("verdict") == "ok").select(*AIRPORT_DAY, *FETCH_ORDER, "document")
 
 
 def _listed_hours(responses: DataFrame) -> DataFrame:
     """One row per distinct readable time of each response. Of two hours with the same time the first listed counts."""
-    kept = responses.drop("hour_times", "document").columns
-    times = F.col("hour_times")
+    kept = responses.drop("document").columns
+    times = F.col("times")
     first_listings = F.transform(times, lambda time, at: F.when(F.array_position(times, time) == at + 1, time))
-    hours = bodies.extract(F.col("document"), _HOURS_PATH, f"array<{_HOUR_SHAPE}>")
     text = bodies.as_text(F.col("hour.condition.text"))
     readings = {
         **{measure: bodies.as_number(F.col(f"hour.{measure}")) for measure in MEASURES},
@@ -86,7 +91,9 @@ def _listed_hours(responses: DataFrame) -> DataFrame:
         "condition_code": bodies.as_number(F.col("hour.condition.code")),
     }
     return (
-        responses.select(*kept, F.inline(F.arrays_zip(first_listings.alias("time_local"), hours.alias("hour"))))
+        responses.withColumn("hours", bodies.extract(F.col("document"), _HOURS_PATH, f"array<{_HOUR_SHAPE}>"))
+        .withColumn("times", F.transform("hours.time", _hour_time))
+        .select(*kept, F.inline(F.arrays_zip(first_listings.alias("time_local"), F.col("hours").alias("hour"))))
         .where(F.col("time_local").isNotNull())
         .withColumns(readings)
         .select(*kept, weather_record().alias("weather"))
@@ -98,10 +105,10 @@ def revisions(payloads: DataFrame) -> DataFrame:
 
     An hour has changed if any field differs, or if only one of the two responses lists it.
     """
-    fetch, content = F.struct(*FETCH_ORDER), ["hour_times", "document"]
+    fetch = F.struct(*FETCH_ORDER)
     ends = F.array(
-        F.min_by(F.struct(F.lit("first").alias("end"), *content), fetch),
-        F.max_by(F.struct(F.lit("last").alias("end"), *content), fetch),
+        F.min_by(F.struct(F.lit("first").alias("end"), "document"), fetch),
+        F.max_by(F.struct(F.lit("last").alias("end"), "document"), fetch),
     )
     usable = _usable(triage_payloads(payloads))
     days = usable.groupBy(*AIRPORT_DAY).agg(F.count("*").alias("fetches"), ends.alias("ends"))

@@ -30,7 +30,8 @@ def triage_weather_payloads(spark: SparkSession, landing: str, quarantine: str)
     """Give every landed weather response its verdict, mark the current ones, and quarantine the unusable ones."""
     triaged = weather.triage_payloads(read_landed(spark, landing, schemas.WEATHER_PAYLOADS))
     columns = ["payload_id", *AIRPORT_DAY, "verdict", "hour_count"]
-    verdicts = checkpoint(triaged.select(*columns, "fetched_at", "rejected_text"))
+    counted = triaged.withColumn("hour_count", weather.hour_count())
+    verdicts = checkpoint(counted.select(*columns, "fetched_at", "rejected_text"))
     CommittedTable(spark, quarantine).append_missing(weather.rejected_payloads(verdicts), ["payload_id"])
     return weather.mark_current(verdicts).select(*columns, "is_current")
 

@@ -89,7 +89,7 @@ def backfill(
 
 def pending_days(flight_payloads: DataFrame, store: CommittedTable) -> list[date]:
     """The request days that the store has not committed yet, in order."""
-    days = flight_payloads.select(F.col("requested_at").cast("date")).dropna().distinct().collect()
+    days = flight_payloads.select(coverage.request_day(flight_payloads)).dropna().distinct().collect()
     return sorted(day for (day,) in days if not store.holds(_day_batch(day)))
 
 
@@ -112,7 +112,7 @@ def ingest_daily(
     """
     store = open_store(flight_payloads.sparkSession, destination.store)
     for days in batched(pending_days(flight_payloads, store), days_per_scan):
-        backlog = flight_payloads.where(F.col("requested_at").cast("date").isin(*days))
+        backlog = flight_payloads.where(coverage.request_day(flight_payloads).isin(*days))
         # Sorted cache blocks let each day skip the blocks of the others.
         with (
             _incoming_rows(backlog, weather_payloads, destination) as incoming,

@@ -68,7 +68,7 @@ def delays_by_request(answers) -> list[float | None]:
 def least_squared_error(examples: pd.DataFrame, categories) -> float:
     blocks = [pd.get_dummies(examples[feature.column], dummy_na=True) for feature in categories]
     design = pd.concat([examples[[feature.column for feature in NUMERIC]], *blocks], axis=1).to_numpy(float)
-    coefficients = np.linalg.lstsq(design, examples.label, rcond=None)[0]
+    coefficients = np.linalg.pinv(design.T @ design, 1e-13, hermitian=True) @ (design.T @ examples.label.to_numpy())
     return float(np.mean((design @ coefficients - examples.label) ** 2))
 
 

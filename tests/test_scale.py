@@ -2,16 +2,18 @@
 
 import random
 import re
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gatewind.operators import enrichment, evaluation, flights, network, ordered, reports, weather
+from gatewind.operators import coverage, enrichment, evaluation, flights, network, ordered, reports, weather
 from gatewind.plans import ingest
 from gatewind.queries import dashboard, features, feeds, models
-from tests.samples import frame, stored_flight, utc, weather_payload, whole_day
+from gatewind.schemas import FLIGHT_PAYLOADS
+from gatewind.sources.landing import land, read_landed
+from tests.samples import flight_payload, frame, local, stored_flight, utc, weather_payload, whole_day
 from tests.support import final_plan, tuples
 
 
@@ -69,6 +71,17 @@ def test_the_cutoff_prunes_the_partitions_of_a_store(spark, tmp_path, configure)
     assert re.search(r"PartitionFilters: \[[^]]*departure_date#\d+ >= 2024-09-27", final_plan(recent))
 
 
+def test_a_backfill_opens_only_the_landing_folders_of_its_days(spark, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    for payload_id, day in enumerate(["2024-10-02", "2024-10-03"]):
+        payload = flight_payload(payload_id, [], requested_at=local(day))
+        land(frame(spark, "flight_payloads", [payload]), str(tmp_path / f"request_date={day}"))
+    airports, day = frame(spark, "polled_airports", [{"airport": "XQH"}]), date(2024, 10, 3)
+    wanted = coverage.payloads_in_grid(read_landed(spark, str(tmp_path), FLIGHT_PAYLOADS), airports, day, day)
+    assert tuples(wanted, "payload_id") == [(1,)]
+    assert re.search(r"PartitionFilters: \[[^]]*request_date#\d+ >= 2024-10-03", final_plan(wanted))
+
+
 def test_a_preview_trims_each_run_before_the_shuffle(spark, small_tables):
     assert re.search("WindowGroupLimit .* Partial", final_plan(models.prediction_preview(spark, small_tables)))
 
