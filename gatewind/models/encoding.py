@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gatewind.models.features import CATEGORICAL, NUMERIC, Feature
 from gatewind.operators.ordered import running_totals
-from gatewind.operators.relational import broadcast_if_small, is_small, measured_bytes
+from gatewind.operators.relational import broadcast_if_small, is_small, measured_bytes, with_null_row
 from gatewind.schemas import ROUTE
 from gatewind.session import checkpoint
 from gatewind.sources.files import Folder
@@ -43,18 +43,20 @@ class CategoryList(TypedDict):
 
 def measure_ranges(rows: DataFrame) -> DataFrame:
     """One row per numeric feature with its counts of values and gaps, its minimum and its maximum."""
-    ranges = [
-        F.struct(
-            F.lit(feature.field).alias("feature"),
-            F.lit(feature_no).alias("feature_no"),
-            F.count(feature.column).alias("value_count"),
-            (F.count("*") - F.count(feature.column)).alias("missing_count"),
-            F.min(feature.column).cast("double").alias("min_value"),
-            F.max(feature.column).cast("double").alias("max_value"),
+    values = F.posexplode(F.array(*[feature.column for feature in NUMERIC])).alias("feature_no", "value")
+    name = F.lit([feature.field for feature in NUMERIC])[F.col("feature_no")].alias("feature")
+    return (
+        with_null_row(rows.withColumn("is_flight", F.lit(True)))
+        .select("is_flight", values)
+        .groupBy("feature_no")
+        .agg(
+            F.count("value").alias("value_count"),
+            (F.count("is_flight") - F.count("value")).alias("missing_count"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
         )
-        for feature_no, feature in enumerate(NUMERIC)
-    ]
-    return rows.agg(F.array(*ranges).alias("ranges")).select(F.inline("ranges"))
+        .select(name, "*")
+    )
 
 
 @dataclass(frozen=True)
@@ -211,8 +213,7 @@ def _starts(categories: dict[str, CategoryList]) -> list[int]:
 
 
 def _fit_ranges(rows: DataFrame) -> dict[str, list[float | None]]:
-    extremes = [F.array(F.min(f.column), F.max(f.column)).cast("array<double>").alias(f.field) for f in NUMERIC]
-    return rows.agg(*extremes).first().asDict()
+    return {row.feature: [row.min_value, row.max_value] for row in measure_ranges(rows).collect()}
 
 
 def _count_categories(
