@@ -12,6 +12,7 @@ from gatewind.models.estimators import DelayModel, solver_for
 from gatewind.models.features import CALENDAR_NUMBERS, FEATURES, Feature
 from gatewind.operators.ordered import running_totals
 from gatewind.operators.relational import literal_rows
+from gatewind.operators.requests import build_requests
 from gatewind.schemas import ROUTE, SIDES, STORED_DELAY
 from gatewind.session import checkpoint
 
@@ -45,6 +46,26 @@ def _group(feature: Feature) -> str:
     return "calendar" if feature in CALENDAR_NUMBERS else "weather"
 
 
+def weekday_shift_impact(model: DelayModel, flights: DataFrame) -> DataFrame:
+    """Per weekday of departure, how far predictions move when a caller counts weekdays from 1 instead of 0."""
+    weekdays = [f"{side}_day_of_week" for side in SIDES]
+    as_trained = model.predict(build_requests(flights).where("is_complete")).withColumns(
+        {"day_of_week": F.col(weekdays[0]), "intended_s": F.col("predicted_s")}
+    )
+    change = F.abs(F.col("predicted_s") - F.col("intended_s")) / 60
+    return (
+        model.predict(as_trained.withColumns({name: F.col(name) + 1 for name in weekdays}))
+        .select("day_of_week", change.alias("change_min"))
+        .groupBy("day_of_week")
+        .agg(
+            F.count("*").alias("flights"),
+            F.count_if(F.col("change_min") > 0).alias("changed_flights"),
+            F.avg("change_min").alias("mean_change_min"),
+            F.max("change_min").alias("max_change_min"),
+        )
+    )
+
+
 def airport_effects(flights: DataFrame, penalty: float = 10.0, delay: str = STORED_DELAY) -> DataFrame:
     """What each origin and each destination adds to the mean delay, in minutes, by ridge regression.
 

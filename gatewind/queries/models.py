@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewind.models import insights
-from gatewind.models.estimators import fit_forest
+from gatewind.models.estimators import DelayModel, fit_forest
 from gatewind.models.features import labelled_examples, usable
 from gatewind.operators import evaluation
 from gatewind.operators.flights import DEFAULT_CUTOFF
@@ -26,6 +26,11 @@ def _flights_to_learn(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_flights(spark, data_dir))
 
 
+def _unsaved_forest(spark: SparkSession, data_dir: str) -> DelayModel:
+    with cached(usable(labelled_examples(read_history(spark, data_dir))).where(~F.col("is_test"))) as examples:
+        return fit_forest(examples)
+
+
 def _minutes(**seconds: str) -> list[Column]:
     return [(F.col(column) / 60).alias(name) for name, column in seconds.items()]
 
@@ -104,8 +109,12 @@ def walk_forward_retraining(spark: SparkSession, data_dir: str, week_starts: Seq
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 22 features ranked by how much the forest relies on them, with the totals of route, weather and calendar."""
-    with cached(usable(labelled_examples(read_history(spark, data_dir))).where(~F.col("is_test"))) as examples:
-        return insights.feature_importance(fit_forest(examples))
+    return insights.feature_importance(_unsaved_forest(spark, data_dir))
+
+
+def weekday_convention_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the forest's predictions for recent flights change for callers who count weekdays from 1."""
+    return insights.weekday_shift_impact(_unsaved_forest(spark, data_dir), read_recent(spark, data_dir))
 
 
 def route_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

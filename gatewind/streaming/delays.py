@@ -35,6 +35,7 @@ def follow_stored_flights(spark: SparkSession, path: str, files_per_batch: int |
     """Follow the appends to a flight store, or a folder to which stored flights are added as plain Parquet files.
 
     A store is followed through its commits, so rows that are uncommitted or merely rewritten never count.
+    It is recognised by its content, so start following it after its first write.
     """
     store = open_store(spark, path)
     if store.exists:

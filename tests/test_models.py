@@ -124,6 +124,17 @@ def test_the_route_matters_most_to_the_forest(forest):
     assert np.allclose(ranking.groupby("feature_group").importance.transform("sum"), ranking.group_importance)
 
 
+def test_counting_weekdays_from_one_moves_only_fridays_into_the_weekend(spark):
+    days = [
+        stored_flight(n, f"2024-09-{2 + n % 7:02}T10:00", arrival_delay_duration=7200.0 if n % 7 >= 5 else 3600.0)
+        for n in range(280)
+    ]
+    flights = frame(spark, "stored_flights", [*days, stored_flight(-1, departure_weather=None)])
+    model = fit_forest(usable(labelled_examples(flights)), SMALL_FOREST)
+    impact = tuples(insights.weekday_shift_impact(model, flights), "day_of_week", "flights", "changed_flights")
+    assert impact == [(day, 40, 40 if day == 4 else 0) for day in range(7)]
+
+
 @pytest.mark.parametrize("normal_equations_width", [4096, 0])
 def test_either_solver_comes_close_to_the_least_squared_error(spark, medium_tables, normal_equations_width):
     examples = usable(labelled_examples(read_table(spark, medium_tables, "stored_flights")))

@@ -21,8 +21,8 @@ from gatewind.sources.store import open_store, reports_as_store_rows
 from gatewind.sources.tables import TABLE_SCHEMAS, read_path
 from gatewind.streaming import delays, flights, requests, weather
 from gatewind.streaming.runner import Schedule
-from tests.samples import frame, learnable_flights, odd_rows, stored_flight, utc
-from tests.support import assert_same_rows, stop_at_commit
+from tests.samples import flight_json, flight_payload, frame, learnable_flights, odd_rows, stored_flight, utc
+from tests.support import assert_same_rows, stop_at_commit, tuples
 
 ODD = odd_rows()
 
@@ -135,6 +135,25 @@ def test_request_health(spark, replay, whole, output, crash_at):
     }
 
 
+def test_a_running_stream_takes_files_as_they_land(spark, output, tmp_path):
+    def land_report(payload_id: int, **actual_times: str) -> None:
+        payloads = frame(spark, "flight_payloads", [flight_payload(payload_id, flight_json(**actual_times))])
+        land(payloads, str(tmp_path / "landing"))
+
+    land_report(1)
+    land_report(3, landed="2024-10-03T13:00")
+    stream = stream_landed(spark, str(tmp_path / "landing"), TABLE_SCHEMAS["flight_payloads"], files_per_batch=1)
+    query = flights.keep_status_board(stream, output, Schedule(str(tmp_path / "checkpoint"), "100 milliseconds"))
+    try:
+        query.processAllAvailable()
+        land_report(2, departed="2024-10-03T10:05")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    board = flights.open_board(spark, output)
+    assert (board.version, tuples(board.read(), "state", "payload_id", "reports")) == (3, [("landed", 3, 3)])
+
+
 def test_two_streams_into_one_table_do_not_confuse_their_batch_numbers(spark, output, tmp_path):
     for name in ("first", "second"):
         frame(spark, "stored_flights", [stored_flight(1)]).write.parquet(str(tmp_path / name))
