@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewind.llm.arrays import cover, expand, hash_windows, random_bits, starts_run
-from gatewind.llm.rows import text_key, unused_name
+from gatewind.llm.rows import columns_of, text_key, unused_name
 from gatewind.llm.tasks import whole_groups
 from gatewind.llm.words import Words, chunks
 from gatewind.session import checkpoint
@@ -75,10 +75,11 @@ def remove_repeats(
     repeated = hashed.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_shared_anchors, _PLACES)
     shared_anchors = checkpoint(by_document(repeated, shared))
 
-    # Both joins take the same columns of the documents, so that they read one shuffle of the texts.
-    windows = keyed.join(shared_anchors.hint("merge"), document).mapInArrow(
-        lambda batches: steps.windows(batches, document, shared), f"high long, low int, {_PLACES}"
-    )
+    # Keeping all columns here lets both joins read one shuffle of the documents.
+    anchored = keyed.join(shared_anchors.hint("merge"), document)
+    others = F.struct(*columns_of(documents.drop("text"))).alias("others")
+    anchored = anchored.select(F.col(document).alias("document"), F.col(shared).alias("shared"), "text", others)
+    windows = anchored.mapInArrow(steps.windows, f"high long, low int, {_PLACES}")
     earliest = windows.groupBy("high", "low").agg(F.min(F.struct("id", "key", "start")).alias("first"))
     findings = shared_anchors.join(by_document(earliest.select("first.*"), firsts).hint("merge"), document, "left")
     findings = findings.withColumn(document, F.struct(f"{document}.id", f"{document}.key"))
@@ -144,16 +145,16 @@ class _Steps:
         rightmost = np.minimum(starts, words.counts[owners] - self.window_words)
         return cover(words.bounds[owners] + leftmost, words.bounds[owners] + rightmost + 1, len(words.starts))
 
-    def windows(self, batches: Iterator[pa.RecordBatch], document: str, shared: str) -> Iterator[pa.RecordBatch]:
+    def windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The hash and place of every window around a shared anchor."""
         for batch in batches:
             for chunk in chunks(batch["text"]):
                 words = Words.verbatim(batch["text"][chunk])
-                hashes, starts = words.hashes(), np.flatnonzero(self._extend(words, batch[shared][chunk]))
+                hashes, starts = words.hashes(), np.flatnonzero(self._extend(words, batch["shared"][chunk]))
                 owners = np.searchsorted(words.bounds, starts, side="right") - 1
                 high = hash_windows(hashes, starts, self.window_words, seed=1).view(np.int64)
                 low = hash_windows(hashes, starts, self.window_words, seed=2).astype(np.int32)
-                ids, keys = batch[document][chunk].take(owners).flatten()
+                ids, keys = batch["document"][chunk].take(owners).flatten()
                 columns = [high, low, ids, keys, (starts - words.bounds[owners]).astype(np.int32)]
                 yield pa.record_batch(columns, ["high", "low", "id", "key", "start"])
 
