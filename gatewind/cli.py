@@ -5,12 +5,13 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
-from typing import get_args
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gatewind.models.estimators import DEFAULT_FOREST, ForestSettings
 from gatewind.models.registry import ModelRoot
+from gatewind.operators.drilldown import Choice
 from gatewind.operators.flights import DEFAULT_CUTOFF
 from gatewind.operators.relational import literal_rows
 from gatewind.plans import audit, dashboard, experiments, ingest, maintenance, refresh, scoring, training
@@ -25,7 +26,11 @@ from gatewind.streaming import delays, flights, requests, weather
 from gatewind.streaming.runner import Schedule
 
 _COMMANDS: dict[str, Callable[..., None]] = {}
-_CONVERTERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+_CONVERTERS = {
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    timedelta: lambda seconds: timedelta(seconds=float(seconds)),
+}
 
 
 def command(function: Callable[..., None]) -> Callable[..., None]:
@@ -43,12 +48,12 @@ def _polled(spark: SparkSession, codes: str) -> DataFrame:
 
 
 @command
-def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
-    """Run a ready-made query over a folder of tables. Show its first rows, or write all as Parquet."""
+def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None, **parameters: object) -> None:
+    """Run a ready-made query, with its own parameters as further options. Show its first rows, or write all."""
     queries = all_queries()
     if name not in queries:
         raise SystemExit(f"there is no query {name}; choose from {', '.join(sorted(queries))}")
-    result = queries[name](spark, data_dir)
+    result = queries[name](spark, data_dir, **parameters)
     if output:
         result.write.parquet(output)
     else:
@@ -158,6 +163,12 @@ def repair_weather(spark: SparkSession, store: str, weather_landing: str, output
     maintenance.repair_weather(read_path(spark, store), read_landed(spark, weather_landing, WEATHER_PAYLOADS), output)
 
 
+@command
+def recover_lateness(spark: SparkSession, store: str, output: str) -> None:
+    """Write a store with scheduled times and true lateness for every flight."""
+    maintenance.recover_true_lateness(read_path(spark, store), output)
+
+
 @command
 def merge_summary(spark: SparkSession, new_flights: str, batch: str, summary: str) -> None:
     """Add a named batch of stored flights to the daily delay summary, unless it is merged already."""
@@ -254,6 +265,39 @@ def backtest(
     scoring.backtest(read_path(spark, store), cutoff, model_root, version, output)
 
 
+@command
+def predict_flight(
+    spark: SparkSession,
+    store: str,
+    airports: str,
+    model_root: str,
+    origin: str,
+    destination: str,
+    departure: datetime,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    version: int | None = None,
+) -> None:
+    """Show weather, predicted and actual delay of the flight between two named airports at a local time."""
+    stored, dimension = read_path(spark, store), read_path(spark, airports)
+    choice = Choice(origin, destination, departure)
+    scoring.prediction_pages(stored, dimension, cutoff, model_root, version, choice).show(truncate=False, vertical=True)
+
+
+@command
+def evaluate_served(
+    spark: SparkSession,
+    landing: str,
+    store: str,
+    model_root: str,
+    output: str,
+    version: int | None = None,
+    max_hours: float = 48.0,
+) -> None:
+    """Set the answers to landed requests beside the flights that they asked about, and measure the error per day."""
+    asked, stored = read_landed(spark, landing, PREDICTION_REQUESTS), read_path(spark, store)
+    scoring.evaluate_served_predictions(asked, stored, model_root, version, output, timedelta(hours=max_hours))
+
+
 @command
 def refresh_and_retrain(
     spark: SparkSession,
@@ -355,28 +399,43 @@ def stream_health(spark: SparkSession, landing: str, output: str, checkpoint: st
     requests.keep_request_health(landed, output, Schedule(checkpoint, interval)).awaitTermination()
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all commands."""
-    parser = argparse.ArgumentParser("gatewind", description="Flight delay and weather analytics on Apache Spark.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, function in _COMMANDS.items():
-        options = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+def _converter(annotation: type) -> Callable[[str], object]:
+    """How an option's text becomes a value. Lists are separated by commas, and durations are seconds."""
+    kind, *_ = get_args(annotation) or [annotation]
+    convert = _CONVERTERS.get(kind, kind)
+    return (lambda text: [*map(convert, text.split(","))]) if get_origin(annotation) is Sequence else convert
+
+
+def _add_options(options: argparse.ArgumentParser, function: Callable, skip: int) -> None:
+    for parameter in list(inspect.signature(function).parameters.values())[skip:]:
+        if parameter.kind is not inspect.Parameter.VAR_KEYWORD:
             is_required = parameter.default is inspect.Parameter.empty
             options.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
-                type=_CONVERTERS.get(kind, kind),
+                type=_converter(parameter.annotation),
                 required=is_required,
                 default=None if is_required else parameter.default,
                 help=None if is_required else "default: %(default)s",
             )
+
+
+def build_parser(query_name: str | None = None) -> argparse.ArgumentParser:
+    """The parser for all commands, in which ``query`` also takes the parameters of the named query."""
+    parser = argparse.ArgumentParser("gatewind", description="Flight delay and weather analytics on Apache Spark.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, function in _COMMANDS.items():
+        options = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        _add_options(options, function, skip=1)
+        if function is query and query_name in all_queries():
+            _add_options(options, all_queries()[query_name], skip=2)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, in the active session if there is one."""
-    options = vars(build_parser().parse_args(arguments))
+    name_only = argparse.ArgumentParser(add_help=False, allow_abbrev=False)
+    name_only.add_argument("--name")
+    options = vars(build_parser(name_only.parse_known_args(arguments)[0].name).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("gatewind").setLevel(logging.INFO)
     name = options.pop("command")

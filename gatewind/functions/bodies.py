@@ -1,21 +1,17 @@
 """Strict reading of JSON bodies through Spark's VARIANT type.
 
 ``from_json`` turns numbers into strings, accepts cut-off text and lets one odd array element spoil its
-neighbours. A variant keeps the JSON type of every value, so each field can be judged by itself.
+neighbours. A variant keeps the JSON type of every value, so each field can be judged by itself. An object
+with a repeated key is valid only in a session that ``session.allow_repeated_keys`` has set up.
 """
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FIRST_ERROR_STATUS = 400
 _PADDED_JSON_NUMBER = r"\A *-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)? *\z"
 
 
-def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let the last of two equal keys in an object win. Spark would otherwise call the whole body invalid."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def parse(body: Column) -> Column:
     """Parse a body into a document for ``is_json`` and ``extract``.
 
@@ -40,10 +36,11 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (F.ltrim(text, F.lit(" \t\r\n")) == "")
 
 
-def transport_verdict(status: Column, body: Column, document: Column) -> Column:
-    """Why a response has no JSON to look at (``failed``, ``empty`` or ``bad_json``); null if it has."""
+def transport_verdict(is_torn: Column, status: Column, body: Column, document: Column) -> Column:
+    """Why a response has no JSON to look at (``torn_line``, ``failed``, ``empty`` or ``bad_json``); null if it has."""
     return (
-        F.when(status.isNull() | (status >= _FIRST_ERROR_STATUS), "failed")
+        F.when(is_torn, "torn_line")
+        .when(status.isNull() | (status >= _FIRST_ERROR_STATUS), "failed")
         .when(is_json(document, body), None)
         .when(is_blank(body), "empty")
         .otherwise("bad_json")

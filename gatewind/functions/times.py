@@ -70,6 +70,11 @@ def add_seconds(time: Column, seconds: Column) -> Column:
     return F.try_add(time, F.try_multiply(F.expr("INTERVAL 1 SECOND"), seconds))
 
 
+def within_calendar(time: Column) -> Column:
+    """A wall-clock value of the years 1 to 9999; otherwise null."""
+    return F.when(time.between(wall_clock(datetime.min), wall_clock(datetime.max)), time)
+
+
 def time_of_day(time: Column) -> Column:
     """A wall-clock value's time as ``HH:mm:ss``."""
     # date_format would pass through the session's zone and shift the hour that daylight saving skips.

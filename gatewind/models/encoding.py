@@ -6,9 +6,8 @@ Categories are exact texts, and null is one of them.
 """
 
 import math
-from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from itertools import accumulate
 from typing import Self, TypedDict
 
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gatewind.models.features import CATEGORICAL, NUMERIC, Feature
 from gatewind.operators.ordered import running_totals
-from gatewind.operators.relational import broadcast_if_small, is_small, measured_bytes, with_null_row
+from gatewind.operators.relational import broadcast_if_small, measured_bytes
 from gatewind.schemas import ROUTE
 from gatewind.session import checkpoint
 from gatewind.sources.files import Folder
@@ -30,7 +29,10 @@ ROUTE_FEATURE = Feature("route", "Route", "string")
 # A category's mean is drawn towards the overall mean as if it had this many average flights more.
 _PRIOR_FLIGHTS = 2
 
-_SCALED = [f"{feature.column}_scaled" for feature in NUMERIC]
+# A training flight gets the means of the flights in the other folds.
+_FOLDS = 5
+
+SCALED = [f"{feature.column}_scaled" for feature in NUMERIC]
 
 
 class CategoryList(TypedDict):
@@ -43,25 +45,23 @@ class CategoryList(TypedDict):
 
 def measure_ranges(rows: DataFrame) -> DataFrame:
     """One row per numeric feature with its counts of values and gaps, its minimum and its maximum."""
-    values = F.posexplode(F.array(*[feature.column for feature in NUMERIC])).alias("feature_no", "value")
-    name = F.lit([feature.field for feature in NUMERIC])[F.col("feature_no")].alias("feature")
-    return (
-        with_null_row(rows.withColumn("is_flight", F.lit(True)))
-        .select("is_flight", values)
-        .groupBy("feature_no")
-        .agg(
-            F.count("value").alias("value_count"),
-            (F.count("is_flight") - F.count("value")).alias("missing_count"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
+    lines = [
+        F.struct(
+            F.lit(feature.field).alias("feature"),
+            F.lit(feature_no).alias("feature_no"),
+            F.count(feature.column).alias("value_count"),
+            (F.count("*") - F.count(feature.column)).alias("missing_count"),
+            _extremes(feature)[0].alias("min_value"),
+            _extremes(feature)[1].alias("max_value"),
         )
-        .select(name, "*")
-    )
+        for feature_no, feature in enumerate(NUMERIC)
+    ]
+    return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
 @dataclass(frozen=True)
-class Encoding(ABC):
-    """What the encodings share.
+class Encoding:
+    """Scaling for the numbers, and a code for each category.
 
     ``ranges`` holds minimum and maximum by numeric field. ``vocabulary`` has one row per ``feature`` and
     ``category``, with its ``flights`` and its ``code``. ``categories`` has the categorical fields in order.
@@ -72,17 +72,17 @@ class Encoding(ABC):
     vocabulary: DataFrame
 
     @property
-    def _code_columns(self) -> list[str]:
+    def code_columns(self) -> list[str]:
         return [f"{about['column']}_code" for about in self.categories.values()]
 
     @property
     def added_columns(self) -> list[str]:
-        """The columns that ``vectorize`` adds."""
-        return [*_SCALED, *self._code_columns, "features"]
+        """The columns that encoding and making vectors add."""
+        return [*SCALED, *self.code_columns, "features"]
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_scaled``, which is never clipped, and ``<column>_code``, which is null if unseen."""
-        rows = _with_route(rows).withColumns({name: self._scaled(feature) for name, feature in zip(_SCALED, NUMERIC)})
+        rows = _with_route(rows).withColumns({name: self._scaled(feature) for name, feature in zip(SCALED, NUMERIC)})
         for field, about in self.categories.items():
             column = about["column"]
             codes = self.vocabulary.where(F.col("feature") == field)
@@ -97,10 +97,6 @@ class Encoding(ABC):
             return F.lit(None).cast("double")
         return (F.col(feature.column) - low) / (high - low or 1.0)
 
-    @abstractmethod
-    def vectorize(self, rows: DataFrame) -> DataFrame:
-        """``encode`` the rows and add their ``features`` vector, scaled numbers first. A missing number is NaN."""
-
     def save(self, path: str) -> None:
         """Write the encoding to a new folder."""
         self.vocabulary.write.parquet(f"{path}/vocabulary")
@@ -110,9 +106,9 @@ class Encoding(ABC):
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Encoding":
-        """Read a saved encoding of either kind."""
+        """Read a saved encoding of any kind."""
         summary = Folder(spark, path).read_json("encoding.json")
-        kinds = {kind.__name__: kind for kind in (IndicatorEncoding, MeanEncoding)}
+        kinds = {kind.__name__: kind for kind in (Encoding, IndicatorEncoding, MeanEncoding)}
         vocabulary = spark.read.schema(summary["schema"]).parquet(f"{path}/vocabulary")
         return kinds[summary["kind"]](vocabulary=vocabulary, **summary["values"])
 
@@ -129,11 +125,11 @@ class IndicatorEncoding(Encoding):
         """Learn ranges and vocabulary from ``rows``."""
         counted, categories = _count_categories(rows, features)
         order = [F.asc_nulls_last("category")]
-        fits = is_small(sum(about["bytes"] for about in categories.values()))
-        numbered = running_totals(counted.withColumn("place", F.lit(1)), ["feature"], order, ["place"], is_small=fits)
+        numbered = running_totals(counted.withColumn("place", F.lit(1)), ["feature"], order, ["place"])
         start = F.map_from_arrays(F.lit(list(categories)), F.lit(_starts(categories)))[F.col("feature")]
         code = (start + F.col("place_so_far") - 1).cast("int").alias("code")
-        return cls(_fit_ranges(rows), categories, checkpoint(numbered.select("feature", "category", "flights", code)))
+        ranges = rows.agg(_ranges()).first()[0].asDict()
+        return cls(ranges, categories, checkpoint(numbered.select("feature", "category", "flights", code)))
 
     @property
     def width(self) -> int:
@@ -146,12 +142,13 @@ class IndicatorEncoding(Encoding):
         return self.vocabulary.select(F.col("code").alias("indicator_position"), "feature", "category", name, "flights")
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
+        """``encode`` the rows and add their ``features`` vector, scaled numbers first. A missing number is NaN."""
         blocks = [
             (F.col(code) - start, about["count"])
-            for code, start, about in zip(self._code_columns, _starts(self.categories), self.categories.values())
+            for code, start, about in zip(self.code_columns, _starts(self.categories), self.categories.values())
             if about["count"]
         ]
-        return assemble(self.encode(rows), _SCALED, blocks)
+        return _assemble(self.encode(rows), SCALED, blocks)
 
 
 @dataclass(frozen=True)
@@ -165,24 +162,38 @@ class MeanEncoding(Encoding):
     overall_mean: float
 
     @classmethod
-    def fit(cls, rows: DataFrame, overall_mean: float, features: Sequence[Feature] = CATEGORICAL) -> Self:
-        """Learn ranges and category means from labelled ``rows``."""
-        mean = (F.sum("label") + _PRIOR_FLIGHTS * overall_mean) / (F.count("*") + _PRIOR_FLIGHTS)
-        vocabulary, categories = _count_categories(rows, features, mean.alias("code"))
-        return cls(_fit_ranges(rows), categories, vocabulary, overall_mean)
-
-    @property
-    def vector_fields(self) -> list[str]:
-        """The field behind each position of a feature vector."""
-        return [*[feature.field for feature in NUMERIC], *self.categories]
+    def fit(
+        cls, rows: DataFrame, examples: DataFrame, features: Sequence[Feature] = CATEGORICAL
+    ) -> tuple[Self, DataFrame]:
+        """Learn ranges and category means from labelled ``rows``. Also returns ``examples`` as vectors to train on.
+
+        An example's means leave out its own fold, so its label never enters its inputs. Trees would otherwise learn
+        to read the label off the mean of a rare route.
+        """
+        labels = [*[F.when(F.col("fold") != fold, F.col("label")) for fold in range(_FOLDS)], F.col("label")]
+        rows = rows.withColumn("fold", _fold())
+        ranges, overall = rows.agg(_ranges(), F.array(*[F.coalesce(F.avg(y), F.lit(0.0)) for y in labels])).first()
+        means = [
+            (F.coalesce(F.sum(label), F.lit(0.0)) + _PRIOR_FLIGHTS * prior) / (F.count(label) + _PRIOR_FLIGHTS)
+            for label, prior in zip(labels, overall)
+        ]
+        vocabulary, categories = _count_categories(rows, features, F.array(*means).alias("code"))
+        by_fold = cls(ranges.asDict(), categories, vocabulary, overall[-1])
+        vectors = _with_vector(by_fold.encode(examples), [F.col(code)[_fold()] for code in by_fold.code_columns])
+        return replace(by_fold, vocabulary=vocabulary.withColumn("code", F.col("code")[_FOLDS])), vectors
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
-        means = [F.coalesce(code, F.lit(self.overall_mean)) for code in self._code_columns]
-        values = F.transform(F.array(*_SCALED, *means), lambda value: F.coalesce(value, F.lit(math.nan)))
-        return self.encode(rows).withColumn("features", array_to_vector(values))
+        """``encode`` the rows and add their ``features`` vector, scaled numbers first. A missing number is NaN."""
+        means = [F.coalesce(code, F.lit(self.overall_mean)) for code in self.code_columns]
+        return _with_vector(self.encode(rows), means)
+
+
+def _with_vector(encoded: DataFrame, means: Sequence[Column]) -> DataFrame:
+    values = F.transform(F.array(*SCALED, *means), lambda value: F.coalesce(value, F.lit(math.nan)))
+    return encoded.withColumn("features", array_to_vector(values))
 
 
-def assemble(rows: DataFrame, numbers: Sequence[str], blocks: Sequence[tuple[Column, int]]) -> DataFrame:
+def _assemble(rows: DataFrame, numbers: Sequence[str], blocks: Sequence[tuple[Column, int]]) -> DataFrame:
     """Add a ``features`` vector: the ``numbers``, then blocks of indicators.
 
     A block is given by the place of the indicator to set, or null to set none, and by its length.
@@ -212,8 +223,16 @@ def _starts(categories: dict[str, CategoryList]) -> list[int]:
     return list(accumulate([about["count"] for about in categories.values()], initial=0))[:-1]
 
 
-def _fit_ranges(rows: DataFrame) -> dict[str, list[float | None]]:
-    return {row.feature: [row.min_value, row.max_value] for row in measure_ranges(rows).collect()}
+def _extremes(feature: Feature) -> Column:
+    return F.array(F.min(feature.column), F.max(feature.column)).cast("array<double>")
+
+
+def _ranges() -> Column:
+    return F.struct(*[_extremes(feature).alias(feature.field) for feature in NUMERIC])
+
+
+def _fold() -> Column:
+    return F.pmod(F.xxhash64("record_id"), F.lit(_FOLDS)).cast("int")
 
 
 def _count_categories(

@@ -3,34 +3,26 @@
 import math
 import sys
 from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.ml.regression import (
-    LinearRegression,
-    LinearRegressionModel,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+from dataclasses import asdict, dataclass
+
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewind.functions.delays import non_negative
-from gatewind.models.encoding import ROUTE_FEATURE, Encoding, IndicatorEncoding, MeanEncoding
-from gatewind.models.features import CATEGORICAL, FEATURES, FLIGHT_NUMBER, SEED, Feature
-from gatewind.session import checkpoint
+from gatewind.models import least_squares
+from gatewind.models.encoding import ROUTE_FEATURE, SCALED, Encoding, IndicatorEncoding, MeanEncoding
+from gatewind.models.features import CATEGORICAL, FEATURES, FLIGHT_NUMBER, SEED, Feature, label_of
+from gatewind.schemas import STORED_DELAY
+from gatewind.session import cached, checkpoint
 from gatewind.sources.files import Folder
 
 FOREST = "RandomForestRegressor"
 LINEAR = "LinearRegression"
 MANIFEST = "model.json"
 
-_REGRESSORS = {FOREST: RandomForestRegressionModel, LINEAR: LinearRegressionModel}
-
 _ROWS_PER_PARTITION = 500_000
-_PARTIAL_SUMS_PER_MERGE = 32
-
-# Up to this many coefficients the normal equations, which need one pass, beat L-BFGS, which needs one per step.
-NORMAL_EQUATIONS_WIDTH = 1500
+_MIN_PARTITIONS = 8
 
 
 class NoTrainingRowsError(ValueError):
@@ -50,13 +42,31 @@ class ForestSettings:
 DEFAULT_FOREST = ForestSettings()
 
 
+@dataclass(frozen=True)
+class Line:
+    """A linear model's intercept and slopes. The effects of the categories are the codes of its encoding."""
+
+    intercept: float
+    slopes: list[float]
+
+
 @dataclass(frozen=True)
 class DelayModel:
-    """A fitted regressor together with the encoding and scaling that it was fitted on."""
+    """A fitted regressor with its encoding and scaling, the column that it predicts, and the folder it was loaded from.
+
+    ``is_clamped`` says whether negative predictions are raised to 0: so for the stored delay, but flights can be early.
+    """
 
-    model_type: str
     encoding: Encoding
-    regressor: RandomForestRegressionModel | LinearRegressionModel
+    regressor: RandomForestRegressionModel | Line
+    label: str
+    is_clamped: bool
+    path: str | None = None
+
+    @property
+    def model_type(self) -> str:
+        """The name under which runs record this kind of model."""
+        return LINEAR if isinstance(self.regressor, Line) else FOREST
 
     @property
     def inputs(self) -> tuple[Feature, ...]:
@@ -66,20 +76,31 @@ class DelayModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``raw_prediction`` and ``predicted_s`` to rows that have the feature columns.
 
-        Both are finite seconds, the latter raised to 0 if negative. They mean nothing where a number is missing.
+        Both are finite seconds, the latter after any clamping. They mean nothing where a number is missing.
         """
-        scored = self.regressor.transform(self.encoding.vectorize(rows))
         # Absurd inputs can overflow the linear model.
-        limit = F.lit(sys.float_info.max)
-        raw = F.greatest(F.least(F.nanvl("prediction", F.lit(0.0)), limit), -limit)
-        bounded = scored.withColumn("raw_prediction", raw).drop("prediction", *self.encoding.added_columns)
-        return bounded.withColumn("predicted_s", non_negative(F.col("raw_prediction")))
+        limit, raw = F.lit(sys.float_info.max), F.col("raw_prediction")
+        bounded = F.greatest(F.least(F.nanvl(F.zeroifnull("prediction"), F.lit(0.0)), limit), -limit)
+        scored = self._apply(rows).withColumn("raw_prediction", bounded)
+        scored = scored.drop("prediction", *self.encoding.added_columns)
+        return scored.withColumn("predicted_s", non_negative(raw) if self.is_clamped else raw)
+
+    def _apply(self, rows: DataFrame) -> DataFrame:
+        if self.model_type == FOREST:
+            return self.regressor.transform(self.encoding.vectorize(rows))
+        terms = [F.col(number) * slope for number, slope in zip(SCALED, self.regressor.slopes)]
+        terms += map(F.zeroifnull, self.encoding.code_columns)
+        return self.encoding.encode(rows).withColumn("prediction", sum(terms, F.lit(self.regressor.intercept)))
 
     def save(self, path: str) -> None:
         """Write the model to a folder. The manifest goes last, so a stopped save cannot be loaded."""
-        self.regressor.save(f"{path}/regressor")
+        manifest = {"model_type": self.model_type, "label": self.label, "is_clamped": self.is_clamped}
+        if self.model_type == FOREST:
+            self.regressor.save(f"{path}/regressor")
+        else:
+            manifest["line"] = asdict(self.regressor)
         self.encoding.save(f"{path}/encoding")
-        Folder(self.encoding.vocabulary.sparkSession, path).write_json(MANIFEST, {"model_type": self.model_type})
+        Folder(self.encoding.vocabulary.sparkSession, path).write_json(MANIFEST, manifest)
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "DelayModel":
@@ -87,9 +108,11 @@ class DelayModel:
         folder = Folder(spark, path)
         if not folder.has(MANIFEST):
             raise FileNotFoundError(f"{path} holds no complete model")
-        model_type = folder.read_json(MANIFEST)["model_type"]
-        regressor = _REGRESSORS[model_type].load(f"{path}/regressor")
-        return DelayModel(model_type, Encoding.load(spark, f"{path}/encoding"), regressor)
+        saved = folder.read_json(MANIFEST)
+        is_forest = saved["model_type"] == FOREST
+        regressor = RandomForestRegressionModel.load(f"{path}/regressor") if is_forest else Line(**saved["line"])
+        encoding = Encoding.load(spark, f"{path}/encoding")
+        return DelayModel(encoding, regressor, saved["label"], saved["is_clamped"], folder.path)
 
 
 def fit_forests(
@@ -97,12 +120,15 @@ def fit_forests(
 ) -> list[DelayModel]:
     """Fit forests that differ only in size, encoding the examples once for all of them.
 
-    The encoding is learned from ``examples`` unless other ``encoding_rows`` are given.
+    The encoding is learned from ``examples``, or from ``encoding_rows`` that include them.
     """
-    count, mean = _count_and_mean(examples)
-    encoding = MeanEncoding.fit(encoding_rows or examples, mean, candidates[0].categories)
-    vectors = _training_vectors(encoding, examples, _partitions(count, at_least=8))
-    return [DelayModel(FOREST, encoding, _forest(settings).fit(vectors)) for settings in candidates]
+    partitions = max(_MIN_PARTITIONS, math.ceil(_count(examples) / _ROWS_PER_PARTITION))
+    encoding, vectors = MeanEncoding.fit(encoding_rows or examples, examples, candidates[0].categories)
+    # A forest draws its samples by partition and position. With a layout that depends only on the content, other
+    # files, another cluster or a lost executor still give the same draws.
+    laid_out = vectors.select("record_id", "label", "features").repartition(partitions, "record_id")
+    vectors = checkpoint(laid_out.sortWithinPartitions("record_id"))
+    return [_fitted(encoding, _forest(settings).fit(vectors), examples) for settings in candidates]
 
 
 def fit_forest(
@@ -118,23 +144,18 @@ def fit_linear(
     encoding_rows: DataFrame | None = None,
 ) -> DelayModel:
     """Fit least squares with an intercept on the scaled numbers and one indicator per category."""
-    count, _ = _count_and_mean(examples)
-    encoding = IndicatorEncoding.fit(encoding_rows or examples, categories)
-    partitions = _partitions(count, at_least=4)
-    # Full blocks of indicators make many solutions equally good. A vanishing penalty picks the smallest.
-    regression = LinearRegression(
-        solver=solver_for(encoding.width),
-        regParam=1e-6,
-        standardization=False,
-        maxIter=1000,
-        aggregationDepth=max(2, math.ceil(math.log(partitions, _PARTIAL_SUMS_PER_MERGE))),
-    )
-    return DelayModel(LINEAR, encoding, regression.fit(_training_vectors(encoding, examples, partitions)))
+    _count(examples)
+    indicators = IndicatorEncoding.fit(encoding_rows or examples, categories)
+    with cached(indicators.encode(examples).select(*SCALED, *indicators.code_columns, "label")) as encoded:
+        solution = least_squares.solve(encoded, SCALED, indicators.code_columns)
+    effects = indicators.vocabulary.withColumnRenamed("code", "place").join(solution.effects, "place")
+    vocabulary = checkpoint(effects.drop("place").withColumnRenamed("effect", "code"))
+    encoding = Encoding(indicators.ranges, indicators.categories, vocabulary)
+    return _fitted(encoding, Line(solution.intercept, solution.slopes), examples)
 
 
-def solver_for(coefficients: int) -> str:
-    """The least-squares solver of MLlib that suits this number of coefficients."""
-    return "normal" if coefficients <= NORMAL_EQUATIONS_WIDTH else "l-bfgs"
+def _fitted(encoding: Encoding, regressor: RandomForestRegressionModel | Line, examples: DataFrame) -> DelayModel:
+    return DelayModel(encoding, regressor, label_of(examples), is_clamped=label_of(examples) == STORED_DELAY)
 
 
 def _forest(settings: ForestSettings) -> RandomForestRegressor:
@@ -147,22 +168,7 @@ def _forest(settings: ForestSettings) -> RandomForestRegressor:
     )
 
 
-def _count_and_mean(examples: DataFrame) -> tuple[int, float]:
-    count, mean = examples.agg(F.count("*"), F.avg("label")).first()
-    if count == 0:
+def _count(examples: DataFrame) -> int:
+    if not (count := examples.count()):
         raise NoTrainingRowsError("no flight has a label and all 18 numeric features")
-    return count, mean
-
-
-def _partitions(count: int, at_least: int) -> int:
-    return max(at_least, math.ceil(count / _ROWS_PER_PARTITION))
-
-
-def _training_vectors(encoding: Encoding, examples: DataFrame, partitions: int) -> DataFrame:
-    """The examples as checkpointed vectors, in a layout that depends only on their content.
-
-    A forest draws its samples by partition and position. With a fixed layout, other files, another cluster or a
-    lost executor still give the same draws. The checkpoint also spares each of a solver's many jobs the lineage.
-    """
-    vectors = encoding.vectorize(examples).select("record_id", "label", "features")
-    return checkpoint(vectors.repartition(partitions, "record_id").sortWithinPartitions("record_id"))
+    return count

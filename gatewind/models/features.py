@@ -1,6 +1,5 @@
 """The 22 features of the delay models, and labelled examples made from stored flights."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from gatewind.functions.numbers import finite
 from gatewind.operators.flights import condition, has_all_numbers, reading
 from gatewind.schemas import MEASURES, SIDES, STORED_DELAY
+from gatewind.sources.store import row_key, with_lateness
 
 # The seed of the split and the forest, and the share of flights kept for testing.
 SEED = 42
@@ -83,23 +83,27 @@ def is_test_flight(seed: int = SEED, share: float = TEST_SHARE) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "record_id"), F.lit(1_000_000)) < round(share * 1_000_000)
 
 
-def labelled_examples(flights: DataFrame, label: str = STORED_DELAY, kept: Sequence[str] = ()) -> DataFrame:
-    """Each flight's features, ``label`` in seconds and ``is_test`` mark, and any ``kept`` columns.
+def labelled_examples(flights: DataFrame, label: str = STORED_DELAY) -> DataFrame:
+    """Each flight's key, features, ``label`` in seconds and ``is_test`` mark. True lateness is recovered if need be.
 
     ``reject_reason`` is ``missing_label`` or ``missing_number`` for a flight that no model can learn from.
     """
     reason = F.when(finite(label).isNull(), "missing_label").when(~has_all_numbers(), "missing_number")
-    return with_features(flights).select(
-        "record_id",
+    return with_features(with_lateness(flights)).select(
+        *row_key(flights),
         "departure_time_local",
-        *kept,
         *[feature.column for feature in (FLIGHT_NUMBER, *FEATURES)],
-        finite(label).alias("label"),
+        finite(label).alias("label", metadata={"column": label}),
         is_test_flight().alias("is_test"),
         reason.alias("reject_reason"),
     )
 
 
+def label_of(examples: DataFrame) -> str:
+    """The column of the flights that examples were labelled with."""
+    return examples.schema["label"].metadata["column"]
+
+
 def usable(examples: DataFrame) -> DataFrame:
     """The examples that a model can learn from."""
     return examples.where(F.col("reject_reason").isNull()).drop("reject_reason")

@@ -1,43 +1,67 @@
 """What models say about the causes of delay."""
 
-from collections.abc import Callable
+import math
 
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatewind.functions.numbers import finite
-from gatewind.models.encoding import ROUTE_FEATURE, assemble
-from gatewind.models.estimators import DelayModel, solver_for
+from gatewind.models import least_squares
+from gatewind.models.estimators import DelayModel
 from gatewind.models.features import CALENDAR_NUMBERS, FEATURES, Feature
 from gatewind.operators.ordered import running_totals
 from gatewind.operators.relational import literal_rows
 from gatewind.operators.requests import build_requests
 from gatewind.schemas import ROUTE, SIDES, STORED_DELAY
 from gatewind.session import checkpoint
+from gatewind.sources.tables import use_all_cores
 
 _IMPORTANCE_SCHEMA = "place int, feature string, feature_group string, importance double, group_importance double"
 
+# Values are passed on within random circles of about this many flights.
+_CIRCLE_FLIGHTS = 200
 
-def feature_importance(forest: DelayModel) -> DataFrame:
-    """Rank the 22 features by their share of the variance that a forest's splits remove.
 
-    Splits on the route count half for each airport. ``feature_group`` is ``route``, ``weather`` or ``calendar``.
+def feature_importance(model: DelayModel, tests: DataFrame) -> DataFrame:
+    """Rank the 22 features by how much the squared error on test examples grows when a feature's values are shuffled.
+
+    ``importance`` is a feature's share of all the growth, and null if there is none. ``feature_group`` is ``route``,
+    ``weather`` or ``calendar``.
     """
-    shares = dict(zip(forest.encoding.vector_fields, forest.regressor.featureImportances.toArray().tolist()))
-    route_share = shares.get(ROUTE_FEATURE.field, 0.0)
-    importance = {f: shares[f.field] + (route_share / 2 if f.column in ROUTE else 0.0) for f in FEATURES}
+    errors = dict(_errors_when_shuffled(model, tests).collect())
+    growth = {feature: max(errors.get(feature.field, 0.0) - errors.get("", 0.0), 0.0) for feature in FEATURES}
+    total = sum(growth.values())
+
+    def share(*features: Feature) -> float | None:
+        return sum(map(growth.get, features)) / total if total else None
+
     ranking = [
         {
             "place": place,
             "feature": feature.field,
             "feature_group": _group(feature),
-            "importance": importance[feature],
-            "group_importance": sum(share for other, share in importance.items() if _group(other) == _group(feature)),
+            "importance": share(feature),
+            "group_importance": share(*[other for other in FEATURES if _group(other) == _group(feature)]),
         }
-        for place, feature in enumerate(sorted(FEATURES, key=importance.get, reverse=True), start=1)
+        for place, feature in enumerate(sorted(FEATURES, key=growth.get, reverse=True), start=1)
     ]
-    return literal_rows(forest.encoding.vocabulary.sparkSession, ranking, _IMPORTANCE_SCHEMA)
+    return literal_rows(tests.sparkSession, ranking, _IMPORTANCE_SCHEMA)
+
+
+def _errors_when_shuffled(model: DelayModel, tests: DataFrame) -> DataFrame:
+    """The mean squared error with each field taken from another flight, and under the empty name with none."""
+    circle = F.pmod(F.xxhash64(F.lit("circle"), "record_id"), F.lit(math.ceil(tests.count() / _CIRCLE_FLIGHTS) or 1))
+    in_turn = Window.partitionBy(circle).orderBy(F.xxhash64(F.lit("turn"), "record_id"))
+    values = F.struct(*[feature.column for feature in FEATURES])
+    paired = tests.withColumn("other", F.coalesce(F.lead(values).over(in_turn), F.first(values).over(in_turn)))
+    fields = F.lit(["", *[feature.field for feature in FEATURES]])
+    variants = use_all_cores(checkpoint(paired)).withColumn("shuffled", F.explode(fields))
+    swapped = {
+        f.column: F.when(F.col("shuffled") == f.field, F.col("other")[f.column]).otherwise(F.col(f.column))
+        for f in FEATURES
+    }
+    error = F.col("predicted_s") - F.col("label")
+    return model.predict(variants.withColumns(swapped)).groupBy("shuffled").agg(F.avg(error * error))
 
 
 def _group(feature: Feature) -> str:
@@ -70,8 +94,6 @@ def airport_effects(flights: DataFrame, penalty: float = 10.0, delay: str = STOR
     """What each origin and each destination adds to the mean delay, in minutes, by ridge regression.
 
     Flights on one route share their predictors, so the regression runs on route means weighted by their flights.
-    The penalty enters as one more observation of zero for each effect, which makes the problem plain weighted
-    least squares with a unique solution.
     """
     routes = checkpoint(
         flights.dropna(subset=list(ROUTE))
@@ -81,27 +103,15 @@ def airport_effects(flights: DataFrame, penalty: float = 10.0, delay: str = STOR
     )
     ends = _numbered_ends(routes)
     mean_delay = (F.col("minutes") / F.col("flights")).alias("mean_delay_min")
-    sides = {row.side: row for row in ends.groupBy("side").agg(F.count("*").alias("airports"), *_totals()).collect()}
-    if not sides:
+    all_flights, all_minutes = routes.agg(*_totals()).first()
+    if not all_flights:
         return ends.select("side", "airport", "flights", mean_delay, F.lit(0.0).alias("effect_min"))
-
-    def with_indicators(rows: DataFrame, place: Callable[[str], Column]) -> DataFrame:
-        return assemble(rows, [], [(place(side), sides[side].airports) for side in SIDES])
-
     for side, airport in zip(SIDES, ROUTE):
-        places = ends.where(F.col("side") == side).select("airport", "place").toDF(airport, f"{side}_place")
-        routes = routes.join(places, airport)
-    residual = mean_delay - sides["departure"].minutes / sides["departure"].flights
-    observed = with_indicators(routes, lambda side: F.col(f"{side}_place"))
-    observed = observed.select("features", residual.alias("label"), F.col("flights").alias("weight"))
-    alone = with_indicators(ends, lambda side: F.when(F.col("side") == side, F.col("place")))
-    zeros = alone.select("features", F.lit(0.0).alias("label"), F.lit(penalty).alias("weight"))
-    solver = solver_for(sum(side.airports for side in sides.values()))
-    regression = LinearRegression(solver=solver, fitIntercept=False, weightCol="weight", maxIter=10_000, tol=1e-15)
-    model = regression.fit(checkpoint(zeros.unionByName(observed)))
-    # The prediction for an airport's indicator alone is its coefficient.
-    effect = F.col("prediction").alias("effect_min")
-    return model.transform(alone).select("side", "airport", "flights", mean_delay, effect)
+        routes = routes.join(ends.where(F.col("side") == side).select("airport", "place").toDF(airport, side), airport)
+    residuals = routes.withColumn("label", mean_delay - all_minutes / all_flights)
+    effects = least_squares.solve(residuals, [], SIDES, F.col("flights"), penalty, has_intercept=False).effects
+    effect = F.col("effect").alias("effect_min")
+    return ends.join(effects, "place").select("side", "airport", "flights", mean_delay, effect)
 
 
 def _totals() -> list[Column]:
@@ -109,8 +119,8 @@ def _totals() -> list[Column]:
 
 
 def _numbered_ends(routes: DataFrame) -> DataFrame:
-    """The totals of each ``side`` and ``airport``, with its ``place`` from 0 among the airports of that side."""
+    """The totals of each ``side`` and ``airport``, with its ``place`` among all of them, from 0."""
     ends = routes.withColumnsRenamed(dict(zip(ROUTE, SIDES))).unpivot(["flights", "minutes"], SIDES, "side", "airport")
     counted = ends.groupBy("side", "airport").agg(*_totals()).withColumn("one", F.lit(1))
-    numbered = running_totals(counted, ["side"], ["airport"], ["one"])
+    numbered = running_totals(counted, [], ["side", "airport"], ["one"])
     return checkpoint(numbered.withColumn("place", F.col("one_so_far") - 1))

@@ -47,23 +47,33 @@ class ModelRoot:
         """An unused folder in which to save a model and its reports."""
         return f"{self._folder.path}/drafts/{uuid.uuid4().hex}"
 
-    def publish(self, draft: str) -> int:
-        """Give a draft the lowest unused positive number. Existing versions are never touched."""
+    def publish(self, draft: str, run_id: str | None = None) -> int:
+        """Give a draft the lowest unused positive number, and note its run. Existing versions are never touched."""
         taken = set(self._folder.names())
         name = draft.removeprefix(f"{self._folder.path}/")
+        if run_id:
+            self._folder.write_json(f"{name}/run-{run_id}.json", {"run_id": run_id})
         return next(n for n in count(1) if str(n) not in taken and self._folder.rename_if_free(name, str(n)))
 
+    def version_of(self, run_id: str) -> int | None:
+        """The version that a run has published, if it has."""
+        return next((version for version in self.versions() if self._folder.has(f"{version}/run-{run_id}.json")), None)
+
     def save(self, model: DelayModel) -> int:
         """Save a model as a new version."""
         draft = self.new_draft()
         model.save(draft)
         return self.publish(draft)
 
-    def load(self, version: int | None = None) -> DelayModel:
-        """Load a version, or else the served one."""
+    def resolve(self, version: int | None = None) -> int:
+        """The given version, or else the served one. It must be complete."""
         chosen = self.served_version() if version is None else version
         self._require(chosen)
-        return DelayModel.load(self.spark, self.path_of(chosen))
+        return chosen
+
+    def load(self, version: int | None = None) -> DelayModel:
+        """Load a version, or else the served one."""
+        return DelayModel.load(self.spark, self.path_of(self.resolve(version)))
 
     def serve(self, version: int) -> None:
         """Make a version the one that answers when no version is named."""

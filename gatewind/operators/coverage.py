@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewind.operators import reports, weather
-from gatewind.operators.relational import keep_listed
+from gatewind.operators.relational import keep_listed, with_null_row
 from gatewind.schemas import AIRPORT_DAY, ROUTE
 
 
@@ -23,9 +23,10 @@ def request_grid(airports: DataFrame, first_day: date, last_day: date) -> DataFr
 
 
 def payloads_in_grid(payloads: DataFrame, airports: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The flight responses that answer a request of the grid. No body is parsed."""
-    in_range = payloads.where(request_day(payloads).between(first_day, last_day))
-    return keep_listed(in_range, airports, "airport")
+    """The flight responses that answer a request of the grid, and the torn lines that may. No body is parsed."""
+    day = request_day(payloads)
+    in_range = payloads.where(day.between(first_day, last_day) | day.isNull())
+    return keep_listed(in_range, with_null_row(airports.select("airport")), "airport")
 
 
 def grid_coverage(payloads: DataFrame, airports: DataFrame, first_day: date, last_day: date) -> DataFrame:

@@ -42,7 +42,10 @@ def by_condition(flights: DataFrame, delay: str = STORED_DELAY) -> DataFrame:
 
 
 def bar_charts(flights: DataFrame, airports: DataFrame, delay: str = STORED_DELAY) -> DataFrame:
-    """``by_airport`` and ``by_condition`` for both ends from a single scan, as four labelled charts."""
+    """``by_airport`` and ``by_condition`` for both ends from a single scan, as four labelled charts.
+
+    ``measured_flights`` counts the flights of a bar that have a delay.
+    """
     conditions = {f"{side}_condition": condition(side) for side in SIDES}
     bars = (
         flights.withColumns(conditions)
@@ -50,10 +53,11 @@ def bar_charts(flights: DataFrame, airports: DataFrame, delay: str = STORED_DELA
         .unpivot(delay, [*ROUTE, *conditions], "chart", "group_key")
         .where(F.col("group_key").isNotNull())
         .groupBy("chart", "group_key")
-        .agg(*_flights_and_mean(delay))
+        .agg(*_flights_and_mean(delay), F.count(finite(delay)).alias("measured_flights"))
     )
     label = F.when(F.col("chart").isin(*ROUTE), F.col("airport_name")).otherwise(F.col("group_key")).alias("label")
-    return attach_names(bars, airports, "group_key").select("chart", "group_key", label, "flights", "mean_delay_min")
+    named = attach_names(bars, airports, "group_key")
+    return named.select("chart", "group_key", label, "flights", "measured_flights", "mean_delay_min")
 
 
 def worst_routes(

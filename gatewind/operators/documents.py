@@ -35,7 +35,6 @@ def read_documents(documents: DataFrame) -> DataFrame:
     An absent or unreadable field is null and affects no other. ``is_object`` is false for a body that is no JSON
     object; ``rejected_text`` then keeps it.
     """
-    bodies.allow_repeated_keys(documents.sparkSession)
     body, document = F.col("body"), F.col("document")
     is_object = bodies.is_json(document, body) & bodies.extract(document, "", "struct<>").isNotNull()
     typed = documents.withColumn("document", bodies.parse(body)).withColumn("is_object", is_object)

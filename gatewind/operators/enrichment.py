@@ -17,6 +17,10 @@ from gatewind.schemas import AIRPORT_DAY, SIDES
 
 Side = Literal["departure", "arrival"]
 
+# The searches of ``enrich`` under the store's rule, and with ``arrival_day="arrival"``.
+ON_DEPARTURE_DAY = (("departure", "departure"), ("arrival", "departure"))
+ON_OWN_DAYS = (("departure", "departure"), ("arrival", "arrival"))
+
 _HOUR = 3600 * MICROS_PER_SECOND
 _FOREVER = 1 << 62
 
@@ -83,6 +87,17 @@ def enrich(flights: DataFrame, hours: DataFrame, arrival_day: Side = "departure"
     return attach_end_weather(flights, hours, "arrival", arrival_day, "arrival_weather")
 
 
+def searched_airport_days(flights: DataFrame, *searches: tuple[Side, Side]) -> DataFrame:
+    """The airport-day of each flight for each search, given as the end whose airport and the end whose date it uses."""
+    keys = [
+        F.struct(
+            F.col(f"{side}_airport").alias("airport"), F.col(f"{day_of}_time_local").cast("date").alias("requested_day")
+        )
+        for side, day_of in searches
+    ]
+    return flights.select(F.inline(F.array(*keys)))
+
+
 def needed_days(flights: DataFrame, arrival_day: Side = "departure") -> list[date]:
     """The days of weather that ``enrich`` will search, so that a job need not read the others."""
     days = F.array("departure_time_local", f"{arrival_day}_time_local").cast("array<date>")
@@ -112,17 +127,21 @@ def lacks_weather(side: Side) -> Column:
     return F.col(f"{side}_weather.time_local").isNull()
 
 
+def has_weather_gap() -> Column:
+    """Whether either end of a stored flight lacks weather."""
+    return lacks_weather("departure") | lacks_weather("arrival")
+
+
 def fill_missing_weather(flights: DataFrame, hours: DataFrame) -> DataFrame:
     """Give the ends that lack weather their nearest hour, and add ``<side>_repaired``.
 
     That flag is null for an end that had weather, and else says whether some was found. Only flights with a gap go
     through the joins; the rest pass without a shuffle.
     """
-    has_gap = lacks_weather("departure") | lacks_weather("arrival")
-    gaps = flights.where(has_gap)
+    gaps = flights.where(has_weather_gap())
     for side in SIDES:
         repaired = F.when(lacks_weather(side), F.col("found").isNotNull())
         record = F.when(repaired, F.col("found")).otherwise(F.col(f"{side}_weather"))
         gaps = attach_end_weather(gaps, hours, side, "departure", "found")
         gaps = gaps.withColumns({f"{side}_repaired": repaired, f"{side}_weather": record}).drop("found")
-    return gaps.unionByName(flights.where(~has_gap), allowMissingColumns=True)
+    return gaps.unionByName(flights.where(~has_weather_gap()), allowMissingColumns=True)

@@ -15,6 +15,7 @@ from gatewind.functions.delays import hours_and_minutes, mean_minutes, non_negat
 from gatewind.functions.numbers import finite, varies
 from gatewind.operators.relational import look_up
 from gatewind.schemas import ROUTE, STORED_DELAY
+from gatewind.sources.store import row_key
 
 METRICS = ("mean_squared_error", "mean_absolute_error", "r2_score")
 
@@ -27,11 +28,17 @@ def _error() -> Column:
 
 
 def compare_predictions(predictions: DataFrame, flights: DataFrame, label: str = STORED_DELAY) -> DataFrame:
-    """One comparison per run and flight, with the flight's route. A flight that left the store has no actual."""
-    predicted = predictions.groupBy("run_id", "record_id").agg(
-        non_negative(F.max(finite("raw_prediction"))).alias("predicted_s")
-    )
-    return predicted.join(flights.select("record_id", *ROUTE, finite(label).alias("actual_s")), "record_id", "left")
+    """One comparison per run and flight, with the flight's route. A flight that left the store has no actual.
+
+    Flights are matched by all the columns of a store's row key that both sides have.
+    """
+    keys = [name for name in row_key(predictions) if name in flights.columns]
+    predicted_s = non_negative(F.max(finite("raw_prediction"))).alias("predicted_s")
+    predicted = predictions.groupBy("run_id", *keys).agg(predicted_s)
+    flown_keys = [F.col(name).alias(f"flown_{name}") for name in keys]
+    flown = flights.select(*flown_keys, *ROUTE, finite(label).alias("actual_s"))
+    is_same = [F.col(name).eqNullSafe(F.col(f"flown_{name}")) for name in keys]
+    return predicted.join(flown, is_same, "left").drop(*[f"flown_{name}" for name in keys])
 
 
 def pairs(comparisons: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@
 after it and are the ones to predict. A flight without a local departure time is in neither.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from gatewind.functions.numbers import finite
 from gatewind.functions.times import time_of_day, wall_clock
 from gatewind.schemas import MEASURES, ROUTE, SIDES, STORED_DELAY
+from gatewind.sources.store import row_key
 
 # The local time at which history ends, unless a job is given another.
 DEFAULT_CUTOFF = datetime(2024, 9, 27)
@@ -113,10 +115,11 @@ def at_slot(flights: DataFrame, origin: str, destination: str, departure: dateti
     return slot.withColumns({"arrival_date": arrival.cast("date"), "arrival_time": time_of_day(arrival)})
 
 
-def first_per_slot(flights: DataFrame) -> DataFrame:
+def first_per_slot(flights: DataFrame, kept: Sequence[str] = ("flight_number", "arrival_time_local")) -> DataFrame:
     """For every route and local departure time, the flight that was stored first and the number of ``flights``."""
     slot = [*ROUTE, "departure_time_local"]
-    first = F.min(F.struct("record_id", "flight_number", "arrival_time_local")).alias("first")
+    columns = [name for name in dict.fromkeys([*row_key(flights), *kept]) if name not in slot]
+    first = F.min_by(F.struct(*columns), F.struct(*row_key(flights))).alias("first")
     slots = flights.dropna(subset=slot).groupBy(*slot).agg(first, F.count("*").alias("flights"))
     return slots.select(*slot, "first.*", "flights")
 

@@ -19,14 +19,13 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Col
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], amounts: Sequence[str], is_small: bool = False
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], amounts: Sequence[str]
 ) -> DataFrame:
     """Add, for each amount, its sum up to this row (``<amount>_so_far``) and over the group (``<amount>_total``).
 
-    Keys must not be null, and ``order`` must be unique within a group. A caller that has measured ``rows`` and found
-    that they fit one task can skip the slicing with ``is_small``.
+    Keys must not be null, and ``order`` must be unique within a group.
     """
-    sliced = rows.withColumn("slice_no", F.lit(0)) if is_small else slice_groups(rows, keys, order)
+    sliced = slice_groups(rows, keys, order)
     slice_keys = [*keys, "slice_no"]
     slices = Window.partitionBy(*keys).orderBy("slice_no")
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)

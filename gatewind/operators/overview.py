@@ -12,9 +12,6 @@ from gatewind.schemas import MEASURES, SIDES, STORED_DELAY
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# Every scan task makes one sketch per column, and one task merges them. Past this number, tasks read more instead.
-_MOST_SKETCHES = 20_000
-
 _READINGS = [(side, measure) for side in SIDES for measure in MEASURES]
 _TIME_COLUMNS = [f"{side}_time_local" for side in SIDES]
 _COLUMN_NAMES = ["arrival_delay_min", *[f"{side}_{measure}" for side, measure in _READINGS], *_TIME_COLUMNS]
@@ -60,8 +57,7 @@ def describe(flights: DataFrame, delay: str = STORED_DELAY) -> DataFrame:
 def describe_approx(flights: DataFrame, delay: str = STORED_DELAY, rank_error: float = 0.0005) -> DataFrame:
     """Exact count and extremes, and quartiles from sketches, in one pass and one small shuffle."""
     quartiles = F.percentile_approx("value", list(QUARTILES.values()), round(1 / rank_error))
-    values = _values(flights.coalesce(_MOST_SKETCHES), delay)
-    described = values.groupBy("column_no").agg(
+    described = _values(flights, delay).groupBy("column_no").agg(
         _column_name().alias("column_name"),
         F.count("value").alias("value_count"),
         F.min("value").alias("min_value"),

@@ -51,25 +51,25 @@ def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFra
     return rows.join(keyed, F.struct(*keys) == F.col("summary_key"), "left").drop("summary_key")
 
 
-def measured_bytes(text: Column | str) -> Column:
-    """Aggregate: the size of a lookup table whose only column of unbounded width is ``text``."""
-    return F.coalesce(F.sum(F.octet_length(text)), F.lit(0)) + F.count("*") * _ROW_OVERHEAD_BYTES
-
-
-def is_small(size_bytes: int) -> bool:
-    """Whether a table of this measured size may be broadcast, or handled by one task."""
-    return size_bytes <= SMALL_TABLE_BYTES
+def measured_bytes(text: Column | str | None = None) -> Column:
+    """Aggregate: the size of a lookup table whose only column of unbounded width, if any, is ``text``."""
+    text_bytes = F.lit(0) if text is None else F.coalesce(F.sum(F.octet_length(text)), F.lit(0))
+    return text_bytes + F.count("*") * _ROW_OVERHEAD_BYTES
 
 
 def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
     """Broadcast rows whose measured size is within the limit; larger ones take part in a shuffle join."""
-    return F.broadcast(rows) if is_small(size_bytes) else rows
+    return F.broadcast(rows) if size_bytes <= SMALL_TABLE_BYTES else rows
 
 
-def keep_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
-    """The rows whose text ``key`` is in a list. A list that measures small is broadcast, and spares them a shuffle."""
-    keys = listed.select(key)
-    return rows.join(broadcast_if_small(keys, keys.agg(measured_bytes(key)).first()[0]), key, "left_semi")
+def keep_listed(rows: DataFrame, listed: DataFrame, key: str, *more_keys: str) -> DataFrame:
+    """The rows whose text ``key``, with any further keys of fixed width, is in a list. Null matches null.
+
+    A list that measures small is broadcast, and spares the rows a shuffle.
+    """
+    keys = listed.select(F.struct(key, *more_keys).alias("listed"))
+    size = keys.agg(measured_bytes(f"listed.{key}")).first()[0]
+    return rows.join(broadcast_if_small(keys, size), F.struct(key, *more_keys) == F.col("listed"), "left_semi")
 
 
 def with_null_row(rows: DataFrame) -> DataFrame:

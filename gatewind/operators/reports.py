@@ -41,11 +41,11 @@ _TIME_PATHS = {
 def triage_payloads(payloads: DataFrame) -> DataFrame:
     """Add a ``verdict`` to every response, and to the ``ok`` ones their ``flights`` and ``flight_count``.
 
-    Other verdicts are ``failed``, ``empty``, ``bad_json``, ``no_envelope`` and ``bad_flight``. The feed sends a
-    lone flight as an object, which counts as an array of one.
+    Other verdicts are ``torn_line``, ``failed``, ``empty``, ``bad_json``, ``no_envelope`` and ``bad_flight``. The
+    feed sends a lone flight as an object, which counts as an array of one.
     """
-    bodies.allow_repeated_keys(payloads.sparkSession)
     document, problem = F.col("document"), F.col("problem")
+    is_torn = F.isnull("airport") | F.isnull("requested_at")
     content = bodies.extract(document, _FLIGHTS_PATH, "variant")
     is_lone_flight = bodies.extract(document, _FLIGHTS_PATH, "struct<>").isNotNull()
     flights = F.coalesce(
@@ -59,7 +59,7 @@ def triage_payloads(payloads: DataFrame) -> DataFrame:
     )
     return (
         payloads.withColumn("document", bodies.parse(F.col("body")))
-        .withColumn("problem", bodies.transport_verdict(F.col("http_status"), F.col("body"), document))
+        .withColumn("problem", bodies.transport_verdict(is_torn, F.col("http_status"), F.col("body"), document))
         .withColumn("flights", F.when(problem.isNull(), flights))
         .select(*payloads.columns, verdict.alias("verdict"), "flights", F.array_size("flights").alias("flight_count"))
     )
@@ -109,6 +109,12 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return rejected.select(*REPORT_KEY, "airport", "requested_at", "fetched_at", "reject_reason", "rejected_text")
 
 
+def usable_responses(records: DataFrame) -> DataFrame:
+    """The payload_id and request_date of each usable response among the records of ``split_payloads``."""
+    firsts = records.where((F.col("verdict") == "ok") & (F.coalesce("flight_index", F.lit(0)) == 0))
+    return firsts.select("payload_id", F.col("requested_at").cast("date").alias("request_date"))
+
+
 def normalize_records(records: DataFrame) -> DataFrame:
     """Turn the well-formed records of ``split_payloads`` into reports.
 

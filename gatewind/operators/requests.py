@@ -29,18 +29,21 @@ def as_service_fields(requests: DataFrame) -> DataFrame:
     return requests.where("is_complete").select(*[F.col(feature.column).alias(feature.field) for feature in FEATURES])
 
 
-def validate(requests: DataFrame, features: Sequence[Feature] = FEATURES) -> DataFrame:
+def validate(
+    requests: DataFrame, features: Sequence[Feature] = FEATURES, optional: Sequence[Feature] = ()
+) -> DataFrame:
     """One row per ``request_id`` with each feature converted to its type, or null where the field is bad.
 
     A category must be a JSON string. A number may also be spelled in a string, and an integer must be whole.
     There are no range checks, and extra fields are ignored. ``bad_fields`` lists the bad fields by name, or is
-    ``body`` if the body is no JSON object; ``rejected_text`` keeps the body of an invalid request.
+    ``body`` if the body is no JSON object; ``rejected_text`` keeps the body of an invalid request. ``optional``
+    features are converted too, but never make a request invalid.
     """
-    bodies.allow_repeated_keys(requests.sparkSession)
     body, document = F.col("body"), F.col("document")
+    bad_fields = F.when(F.col("fields").isNull(), UNREADABLE).otherwise(_names_of_nulls(features))
+    features = list(dict.fromkeys([*features, *optional]))
     shape = ", ".join(f"{feature.field}: variant" for feature in features)
     fields = F.when(bodies.is_json(document, body), bodies.extract(document, "", f"struct<{shape}>"))
-    bad_fields = F.when(F.col("fields").isNull(), UNREADABLE).otherwise(_names_of_nulls(features))
     is_valid = F.col("bad_fields") == ""
     texts = {f.column: F.col(f"fields.{f.field}") for f in features if f.kind == "string"}
     numbers = {f.column: F.col(f"fields.{f.field}") for f in features if f.kind != "string"}

@@ -4,77 +4,89 @@ Each figure has a function that turns flights into partial tallies, one that com
 one that presents them. Combining is associative and commutative, so batch boundaries and late rows do not matter.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatewind.functions.delays import LATE_SECONDS, departure_lateness
 from gatewind.functions.numbers import finite
-from gatewind.functions.times import MICROS_PER_SECOND, utc_hour, utc_month
+from gatewind.functions.times import MICROS_PER_SECOND, utc_date, utc_hour
 from gatewind.schemas import STORED_DELAY
 
 DISRUPTED_SECONDS = 1800
 EPISODE_GAP_SECONDS = 3600
 
 
-def _delay_tallies(flights: DataFrame, *period: str) -> DataFrame:
-    delay = finite(STORED_DELAY)
+def _delay_tallies(flights: DataFrame, sign: Column, *period: str, **more: Column) -> DataFrame:
+    delay, sign = finite(STORED_DELAY), sign.cast("bigint")
     return flights.dropna(subset=["departure_airport", *period]).select(
         "departure_airport",
         *period,
-        F.lit(1).cast("bigint").alias("flights"),
-        F.when(departure_lateness() >= LATE_SECONDS, 1).otherwise(0).cast("bigint").alias("late_departures"),
-        delay.isNotNull().cast("bigint").alias("delays"),
-        delay.alias("delay_sum_s"),
-        delay.alias("delay_max_s"),
+        sign.alias("flights"),
+        F.when(departure_lateness() >= LATE_SECONDS, sign).otherwise(0).alias("late_departures"),
+        F.when(delay.isNotNull(), sign).otherwise(0).alias("delays"),
+        (sign * delay).alias("delay_sum_s"),
+        *[column.alias(name) for name, column in more.items()],
     )
 
 
 def daily_tallies(flights: DataFrame) -> DataFrame:
-    """Partial delay tallies per origin and local ``departure_date``, with its ``month``."""
+    """Partial delay tallies per origin and local ``departure_date``, with its ``month`` and the greatest delay."""
     date = F.col("departure_time_local").cast("date")
     dated = flights.withColumns({"departure_date": date, "month": F.trunc(date, "month")})
-    return _delay_tallies(dated, "departure_date", "month")
+    return _delay_tallies(dated, F.lit(1), "departure_date", "month", delay_max_s=finite(STORED_DELAY))
 
 
-def hourly_tallies(flights: DataFrame) -> DataFrame:
-    """Partial delay tallies per origin and UTC ``hour_start``, with its ``month``."""
+def hourly_tallies(changes: DataFrame) -> DataFrame:
+    """Partial delay tallies per origin and UTC ``hour_start``, with its ``day``. A ``sign`` of -1 takes a flight off."""
     departure = F.col("departure_time_utc")
-    timed = flights.withColumns({"hour_start": utc_hour(departure), "month": utc_month(departure)})
-    return _delay_tallies(timed, "hour_start", "month")
+    timed = changes.withColumns({"hour_start": utc_hour(departure), "day": utc_date(departure)})
+    return _delay_tallies(timed, F.col("sign"), "hour_start", "day")
 
 
 def combine_delay_tallies(tallies: DataFrame) -> DataFrame:
     """One daily or hourly tally per origin and period."""
-    sums = ["flights", "late_departures", "delays", "delay_sum_s"]
-    keys = [name for name in tallies.columns if name not in (*sums, "delay_max_s")]
-    return tallies.groupBy(*keys).agg(
-        *[F.sum(name).alias(name) for name in sums], F.max("delay_max_s").alias("delay_max_s")
-    )
+    totals = dict.fromkeys(["flights", "late_departures", "delays", "delay_sum_s"], F.sum) | {"delay_max_s": F.max}
+    keys = [name for name in tallies.columns if name not in totals]
+    return tallies.groupBy(*keys).agg(*[totals[name](name).alias(name) for name in tallies.columns if name in totals])
 
 
 def delay_figures(tallies: DataFrame) -> DataFrame:
-    """Combined tallies with their mean and greatest delay in minutes."""
-    minutes = {"mean_delay_min": F.try_divide("delay_sum_s", "delays") / 60, "max_delay_min": F.col("delay_max_s") / 60}
-    return tallies.withColumns(minutes).drop("month", "delay_sum_s", "delay_max_s")
+    """The combined tallies that have flights, with their mean and, if tallied, their greatest delay in minutes."""
+    minutes = {"mean_delay_min": F.try_divide("delay_sum_s", "delays") / 60}
+    if "delay_max_s" in tallies.columns:
+        minutes["max_delay_min"] = F.col("delay_max_s") / 60
+    return tallies.where(F.col("flights") > 0).withColumns(minutes).drop("month", "day", "delay_sum_s", "delay_max_s")
 
 
-def disruptions(flights: DataFrame) -> DataFrame:
-    """Each badly delayed departure as an episode of one flight."""
-    departure = F.col("departure_time_utc")
+def disruptions(changes: DataFrame) -> DataFrame:
+    """Partial counts of the badly delayed departures, with their UTC ``day``. A flight of ``sign`` -1 is taken off."""
     return (
-        flights.dropna(subset=["departure_airport", "departure_time_utc"])
+        changes.dropna(subset=["departure_airport", "departure_time_utc"])
         .where(departure_lateness() >= DISRUPTED_SECONDS)
         .select(
             "departure_airport",
-            departure.alias("first_departure_utc"),
-            departure.alias("last_departure_utc"),
-            F.lit(1).cast("bigint").alias("flights"),
-            (departure_lateness() / 60).alias("worst_lateness_min"),
+            "departure_time_utc",
+            (departure_lateness() / 60).alias("lateness_min"),
+            F.col("sign").cast("bigint").alias("flights"),
+            utc_date(F.col("departure_time_utc")).alias("day"),
         )
     )
 
 
-def combine_episodes(episodes: DataFrame) -> DataFrame:
+def combine_disruptions(counts: DataFrame) -> DataFrame:
+    """One count per origin, time and lateness, unless it has come to nothing."""
+    summed = counts.groupBy(*counts.drop("flights").columns).agg(F.sum("flights").alias("flights"))
+    return summed.where(F.col("flights") != 0)
+
+
+def episodes(counts: DataFrame) -> DataFrame:
+    """The spells in which counted disruptions follow each other at most ``EPISODE_GAP_SECONDS`` apart."""
+    times = {f"{end}_departure_utc": F.col("departure_time_utc") for end in ("first", "last")}
+    standing = combine_disruptions(counts).where(F.col("flights") > 0)
+    return _combine_episodes(standing.withColumns(times).withColumnRenamed("lateness_min", "worst_lateness_min"))
+
+
+def _combine_episodes(spells: DataFrame) -> DataFrame:
     """Unite an airport's episodes that overlap or lie at most ``EPISODE_GAP_SECONDS`` apart.
 
     Episodes that start within the same gap-long stretch always belong together and are united on the map side.
@@ -91,7 +103,7 @@ def combine_episodes(episodes: DataFrame) -> DataFrame:
     timeline = Window.partitionBy("departure_airport").orderBy("first_departure_utc")
     quiet_time = first - F.max(last).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        episodes.groupBy("departure_airport", (first - F.pmod(first, F.lit(gap))).alias("stretch"))
+        spells.groupBy("departure_airport", (first - F.pmod(first, F.lit(gap))).alias("stretch"))
         .agg(*united)
         .withColumn("starts_anew", quiet_time > gap)
         .withColumn("episode_no", F.count_if("starts_anew").over(timeline))

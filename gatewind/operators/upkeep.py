@@ -17,7 +17,7 @@ from gatewind.operators.enrichment import lacks_weather
 from gatewind.operators.flights import has_all_numbers
 from gatewind.operators.relational import newest_per_key
 from gatewind.schemas import IDENTITY, ROUTE, STORED_DELAY
-from gatewind.sources.store import scheduled_departure
+from gatewind.sources.store import ROW_KEY, scheduled_departure
 
 STALE_WEATHER_SECONDS = 3600
 
@@ -31,9 +31,9 @@ def _all_known(*values: Column | str) -> Column:
 
 def drop_copies(store_rows: DataFrame) -> DataFrame:
     """The last stored row of each identity, with the number of ``copies`` that it stands for."""
-    loner = F.when(~_all_known(*IDENTITY), F.col("record_id"))
+    loner = F.when(~_all_known(*IDENTITY), F.struct(*ROW_KEY))
     rows = store_rows.withColumn("loner", loner)
-    return newest_per_key(rows, [*IDENTITY, "loner"], ["inserted_at", "record_id"], copies=F.count("*")).drop("loner")
+    return newest_per_key(rows, [*IDENTITY, "loner"], ["inserted_at", *ROW_KEY], copies=F.count("*")).drop("loner")
 
 
 def unexpired(flights: DataFrame, now: datetime, time_to_live: timedelta) -> DataFrame:

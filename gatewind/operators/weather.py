@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from gatewind.functions import bodies
 from gatewind.functions.numbers import finite, whole
 from gatewind.functions.times import parse_local
-from gatewind.operators.relational import keep_parsed, newest_per_key
+from gatewind.operators.relational import keep_listed, keep_parsed, newest_per_key
 from gatewind.schemas import AIRPORT_DAY, MEASURES
+from gatewind.session import checkpoint
 
 FETCH_ORDER = ("fetched_at", "payload_id")
 UNKNOWN_CONDITION = "N/A"
@@ -20,16 +21,16 @@ _HOUR_SHAPE = """struct<
 
 
 def triage_payloads(payloads: DataFrame) -> DataFrame:
-    """Give every response a ``verdict``: ``failed``, ``empty``, ``bad_json``, ``no_hours`` or ``ok``.
+    """Give every response a ``verdict``: ``torn_line``, ``failed``, ``empty``, ``bad_json``, ``no_hours`` or ``ok``.
 
     An ``ok`` response keeps its parsed ``document``, and any other its body as ``rejected_text``.
     """
-    bodies.allow_repeated_keys(payloads.sparkSession)
     body, document = F.col("body"), F.col("document")
     # The first hour nearly always settles the matter, and spares a look at the others.
     first_time = _hour_time(bodies.extract(document, f"{_HOURS_PATH}[0].time", "string"))
     has_hours = first_time.isNotNull() | (hour_count() > 0)
-    problem = bodies.transport_verdict(F.col("http_status"), body, document)
+    is_torn = F.isnull("airport") | F.isnull("requested_day")
+    problem = bodies.transport_verdict(is_torn, F.col("http_status"), body, document)
     is_ok = F.col("verdict") == "ok"
     return (
         payloads.withColumn("document", bodies.parse(body))
@@ -131,6 +132,13 @@ def hourly_weather(payloads: DataFrame) -> DataFrame:
     return current_hours(triage_payloads(payloads))
 
 
+def needed_hours(payloads: DataFrame, airport_days: DataFrame) -> DataFrame:
+    """The current hours of some airport-days. Other days are not read, and no other response is parsed."""
+    needed = checkpoint(airport_days.select(*AIRPORT_DAY).dropna().distinct())
+    days = [day for (day,) in needed.select("requested_day").distinct().collect()]
+    return hourly_weather(keep_listed(payloads.where(F.col("requested_day").isin(days)), needed, *AIRPORT_DAY))
+
+
 def newest_hours(hours: DataFrame) -> DataFrame:
     """Of the current hours of a few batches, keep those of each airport-day's newest response."""
     fetch = F.struct(*FETCH_ORDER)

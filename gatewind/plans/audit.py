@@ -14,6 +14,7 @@ from gatewind.schemas import AIRPORT_DAY, ROUTE
 from gatewind.session import checkpoint
 from gatewind.sources.committed import CommittedTable
 from gatewind.sources.landing import read_landed
+from gatewind.sources.quarantine import add_missing
 
 
 def triage_flight_payloads(spark: SparkSession, landing: str, quarantine: str) -> DataFrame:
@@ -21,8 +22,9 @@ def triage_flight_payloads(spark: SparkSession, landing: str, quarantine: str) -
     is_rejected = F.col("verdict") != "ok"
     triaged = reports.triage_payloads(read_landed(spark, landing, schemas.FLIGHT_PAYLOADS))
     columns = ["payload_id", "airport", "requested_at", "verdict", "flight_count"]
-    verdicts = checkpoint(triaged.select(*columns, F.when(is_rejected, F.col("body")).alias("rejected_text")))
-    CommittedTable(spark, quarantine).append_missing(verdicts.where(is_rejected).drop("flight_count"), ["payload_id"])
+    rejected_text = F.when(is_rejected, F.col("body")).alias("rejected_text")
+    verdicts = checkpoint(triaged.select(*columns, "fetched_at", rejected_text))
+    add_missing(verdicts.where(is_rejected).drop("flight_count"), quarantine, ["payload_id"])
     return verdicts.select(*columns)
 
 
@@ -32,7 +34,7 @@ def triage_weather_payloads(spark: SparkSession, landing: str, quarantine: str)
     columns = ["payload_id", *AIRPORT_DAY, "verdict", "hour_count"]
     counted = triaged.withColumn("hour_count", weather.hour_count())
     verdicts = checkpoint(counted.select(*columns, "fetched_at", "rejected_text"))
-    CommittedTable(spark, quarantine).append_missing(weather.rejected_payloads(verdicts), ["payload_id"])
+    add_missing(weather.rejected_payloads(verdicts), quarantine, ["payload_id"])
     return weather.mark_current(verdicts).select(*columns, "is_current")
 
 
@@ -40,9 +42,9 @@ def validate_flight_records(payloads: DataFrame, quarantine: str) -> DataFrame:
     """List every flight of the usable responses with what is wrong with it, and quarantine the malformed ones."""
     columns = [*reports.REPORT_KEY, "flight_number", *ROUTE, "reject_reason"]
     flights = reports.split_payloads(payloads).where(F.col("flight_index").isNotNull())
-    checked = checkpoint(flights.select(*columns, "rejected_text"))
+    checked = checkpoint(flights.select(*columns, "fetched_at", "rejected_text"))
     malformed = checked.where(F.col("reject_reason").isNotNull())
-    CommittedTable(payloads.sparkSession, quarantine).append_missing(malformed, reports.REPORT_KEY)
+    add_missing(malformed, quarantine, reports.REPORT_KEY)
     return checked.select(*columns)
 
 

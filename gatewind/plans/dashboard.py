@@ -1,14 +1,15 @@
-"""The job that rebuilds the tables behind the dashboard."""
+"""Jobs that build the tables behind the dashboard."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from gatewind.operators import delay_summaries, overview, scatter
-from gatewind.operators.airports import served_airports
+from gatewind.operators import delay_summaries, drilldown, overview, scatter
+from gatewind.operators.airports import resolve_codes, served_airports
 from gatewind.operators.flights import history, recent, timetable
 from gatewind.schemas import STORED_DELAY
 from gatewind.sources.committed import CommittedTable
+from gatewind.sources.store import with_lateness
 
 
 def refresh_dashboard(
@@ -18,16 +19,33 @@ def refresh_dashboard(
 
     All are written before the first is committed, so a stopped run leaves the earlier tables readable.
     """
-    past = history(flights, cutoff)
+    past, served = history(with_lateness(flights), cutoff), served_airports(airports, flights, cutoff)
     contents = {
         "overview": overview.describe(past, delay),
         "bar_charts": delay_summaries.bar_charts(past, airports, delay),
         "scatter_points": scatter.points(past, delay),
-        "served_airports": served_airports(airports, flights, cutoff),
+        "served_airports": served,
+        "origin_codes": resolve_codes(served),
+        "destination_codes": drilldown.destination_codes(flights, airports, cutoff),
         "route_timetable": timetable(recent(flights, cutoff)),
     }
     tables = {name: CommittedTable(flights.sparkSession, f"{output}/{name}") for name in contents}
     staged = {name: tables[name].stage(rows) for name, rows in contents.items()}
     for name, table in tables.items():
-        table.commit(staged[name], replacing=table.partitions)
+        table.commit(rewritten=staged[name], replacing=table.folders())
     return {name: table.read() for name, table in tables.items()}
+
+
+def write_destination_codes(
+    flights: DataFrame, airports: DataFrame, cutoff: datetime, output: str, origin: str | None = None
+) -> DataFrame:
+    """Replace the table at ``output`` by the destination choices of one origin or of all, and return it."""
+    table = CommittedTable(flights.sparkSession, output)
+    table.replace(drilldown.destination_codes(flights, airports, cutoff, origin))
+    return table.read()
+
+
+def true_lateness_charts(flights: DataFrame, airports: DataFrame, cutoff: datetime) -> DataFrame:
+    """The four bar charts of history by true arrival lateness. A flight without one is counted but not averaged."""
+    charts = delay_summaries.bar_charts(history(with_lateness(flights), cutoff), airports, "arrival_lateness_s")
+    return charts.withColumnRenamed("mean_delay_min", "mean_lateness_min")

@@ -7,7 +7,7 @@ stop or by mistake, without losing or repeating rows.
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +21,11 @@ from gatewind.operators.enrichment import Side, enrich, lacks_weather, needed_da
 from gatewind.operators.relational import newest_per_key
 from gatewind.schemas import IDENTITY
 from gatewind.session import cached, checkpoint
+from gatewind.sources import quarantine, receipts
 from gatewind.sources.airports_csv import read_airports_csv
 from gatewind.sources.committed import Batch, CommittedTable
 from gatewind.sources.landing import read_landed
-from gatewind.sources.store import flights_as_store_rows, open_store, reports_as_store_rows
+from gatewind.sources.store import ROW_KEY, flights_as_store_rows, open_store, reports_as_store_rows
 
 
 @dataclass(frozen=True)
@@ -34,9 +35,13 @@ class Destination:
     store: str
     quarantine: str
 
+    def rejects_path(self, kind: str) -> str:
+        """Where ``flights``, ``weather`` or ``documents`` are quarantined."""
+        return f"{self.quarantine}/{kind}"
+
     def rejects(self, spark: SparkSession, kind: str) -> CommittedTable:
-        """The quarantine table for ``flights``, ``weather`` or ``documents``."""
-        return CommittedTable(spark, f"{self.quarantine}/{kind}")
+        """The quarantine table of that kind."""
+        return CommittedTable(spark, self.rejects_path(kind))
 
 
 @contextmanager
@@ -46,21 +51,23 @@ def _incoming_rows(
     destination: Destination,
     choose: Callable[[DataFrame], DataFrame] | None = None,
     arrival_day: Side = "departure",
-) -> Iterator[DataFrame]:
-    """Parse both kinds of response once, quarantine what is bad, and offer the enriched reports as store rows.
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Parse both kinds of response once and quarantine what is bad. Offers the store rows and the usable responses.
 
     ``choose`` can thin out the reports before they are enriched. Weather is parsed only for the days that the
-    reports need.
+    reports need, and for torn lines, which have no day.
     """
-    spark = flight_payloads.sparkSession
     with cached(reports.split_payloads(flight_payloads)) as records:
-        destination.rejects(spark, "flights").append_missing(reports.rejected_records(records), reports.REPORT_KEY)
-        reported = reports.normalize_records(records)
-        days = needed_days(reported, arrival_day)
-        with cached(weather.triage_payloads(weather_payloads.where(F.col("requested_day").isin(days)))) as triaged:
-            destination.rejects(spark, "weather").append_missing(weather.rejected_payloads(triaged), ["payload_id"])
+        rejected = reports.rejected_records(records)
+        quarantine.add_missing(rejected, destination.rejects_path("flights"), reports.REPORT_KEY)
+        reported, day = reports.normalize_records(records), F.col("requested_day")
+        needed = weather_payloads.where(day.isin(needed_days(reported, arrival_day)) | day.isNull())
+        with cached(weather.triage_payloads(needed)) as triaged:
+            rejected = weather.rejected_payloads(triaged)
+            quarantine.add_missing(rejected, destination.rejects_path("weather"), ["payload_id"])
             hours = checkpoint(weather.current_hours(triaged))
-        yield reports_as_store_rows(enrich(choose(reported) if choose else reported, hours, arrival_day))
+        enriched = enrich(choose(reported) if choose else reported, hours, arrival_day)
+        yield reports_as_store_rows(enriched), reports.usable_responses(records)
 
 
 def backfill(
@@ -75,15 +82,17 @@ def backfill(
 ) -> CommittedTable:
     """Store every report that landed for the given airports and request days, with weather at both ends.
 
-    A flight that was reported twice is stored twice. A response that is already in the store is skipped, so a
-    rerun picks up only what has landed since.
+    A flight that was reported twice is stored twice. A response that any job has taken into this store is skipped
+    unparsed, even if its rows are gone since, so a rerun picks up only what has landed since.
     """
     flight_payloads = read_landed(spark, flight_landing, schemas.FLIGHT_PAYLOADS)
     weather_payloads = read_landed(spark, weather_landing, schemas.WEATHER_PAYLOADS)
-    wanted = coverage.payloads_in_grid(flight_payloads, airports, first_day, last_day)
     store = open_store(spark, destination.store)
-    with _incoming_rows(wanted, weather_payloads, destination, arrival_day=arrival_day) as rows:
-        store.append_missing(rows, reports.REPORT_KEY)
+    days = [str(first_day + timedelta(days)) for days in range((last_day - first_day).days + 1)]
+    in_grid = coverage.payloads_in_grid(flight_payloads, airports, first_day, last_day)
+    wanted = receipts.not_taken_in(in_grid, store, days)
+    with _incoming_rows(wanted, weather_payloads, destination, arrival_day=arrival_day) as (rows, responses):
+        store.append_missing(rows, reports.REPORT_KEY, receipts.note_new(responses, store))
     return store
 
 
@@ -111,15 +120,18 @@ def ingest_daily(
     ``before_commit`` is called when a day's files are written; by raising, it keeps that day out of the store.
     """
     store = open_store(flight_payloads.sparkSession, destination.store)
-    for days in batched(pending_days(flight_payloads, store), days_per_scan):
-        backlog = flight_payloads.where(coverage.request_day(flight_payloads).isin(*days))
+    request_day = coverage.request_day(flight_payloads)
+    # Torn lines have no day. They are quarantined even if no day is pending.
+    for days in list(batched(pending_days(flight_payloads, store), days_per_scan)) or [()]:
+        backlog = flight_payloads.where(request_day.isin(list(days)) | request_day.isNull())
         # Sorted cache blocks let each day skip the blocks of the others.
         with (
-            _incoming_rows(backlog, weather_payloads, destination) as incoming,
+            _incoming_rows(backlog, weather_payloads, destination) as (incoming, responses),
             cached(incoming.sortWithinPartitions("request_date")) as rows,
         ):
             for day in days:
                 staged = store.stage(rows.where(F.col("request_date") == day))
+                receipts.note(responses.where(F.col("request_date") == day), store, _day_batch(day))
                 if before_commit:
                     before_commit(day)
                 store.commit(staged, batch=_day_batch(day))
@@ -142,8 +154,7 @@ def daily_tally(store: CommittedTable) -> DataFrame:
 
 def _stored_near(store: CommittedTable, incoming: DataFrame) -> DataFrame:
     """The stored rows that are scheduled on a date of ``incoming``, in whichever partition a delay has put them."""
-    first, last = incoming.agg(F.min("scheduled_date"), F.max("scheduled_date")).first()
-    return store.read().where(F.col("scheduled_date").between(first, last))
+    return store.read_dated([day for (day,) in incoming.select("scheduled_date").distinct().collect()])
 
 
 def append_new_flights(
@@ -151,9 +162,10 @@ def append_new_flights(
 ) -> CommittedTable:
     """Append the latest report of each flight that the store does not hold yet. Stored rows never change."""
     store = open_store(flight_payloads.sparkSession, destination.store)
-    with _incoming_rows(flight_payloads, weather_payloads, destination, reports.latest_reports) as rows, cached(rows):
+    incoming = _incoming_rows(flight_payloads, weather_payloads, destination, reports.latest_reports)
+    with incoming as (rows, responses), cached(rows):
         held = _stored_near(store, rows).select(*IDENTITY).distinct()
-        store.append(rows.join(held, list(IDENTITY), "left_anti"))
+        store.append(rows.join(held, list(IDENTITY), "left_anti"), receipts.note_new(responses, store))
     return store
 
 
@@ -163,28 +175,30 @@ def upsert_flight_status(
     """Leave each reported flight with one row: the newest among its reports and stored rows. A tie goes to a report.
 
     The contest reads only the identity columns of the store. Then the dates that lose a row are rewritten, in one
-    commit with the new rows, so a flight that moves to another date leaves nothing behind.
+    commit with the new rows, so a flight that moves to another date leaves nothing behind. Streams that follow the
+    store learn of the new rows and of those that they supersede.
     """
     store = open_store(flight_payloads.sparkSession, destination.store)
-    with _incoming_rows(flight_payloads, weather_payloads, destination, reports.latest_reports) as rows, cached(rows):
+    incoming = _incoming_rows(flight_payloads, weather_payloads, destination, reports.latest_reports)
+    with incoming as (rows, responses), cached(rows):
         # A row without a payload id ranks below a report, and a report that is already stored beats its own repeat.
-        rank = ["inserted_at", *reports.REPORT_KEY, "record_id", "is_stored"]
+        rank = ["inserted_at", *ROW_KEY, "is_stored"]
         entry = [*IDENTITY, *rank, "departure_date"]
         offered = rows.withColumn("is_stored", F.lit(False)).select(*entry)
         stored = _stored_near(store, rows).withColumn("is_stored", F.lit(True)).select(*entry)
         rivals = checkpoint(stored.join(offered, list(IDENTITY), "left_semi"))
         winners = checkpoint(newest_per_key(rivals.unionByName(offered), IDENTITY, rank).select(*rank))
-        outdated = rivals.join(winners.where("is_stored"), "record_id", "left_anti")
+        staying = winners.where("is_stored").select(F.struct(*ROW_KEY).alias("staying"))
+        outdated = checkpoint(rivals.join(staying, F.struct(*ROW_KEY) == F.col("staying"), "left_anti"))
         fresh = rows.join(winners.where(~F.col("is_stored")), list(reports.REPORT_KEY), "left_semi")
-        dates = store.partitions_of(outdated)
-        store.replace(store.read(dates).join(outdated, "record_id", "left_anti").unionByName(fresh), dates)
+        store.update(fresh, outdated, ROW_KEY, receipts.note_new(responses, store))
     return store
 
 
 def load_flights(flights: DataFrame, store_path: str) -> CommittedTable:
-    """Add flights in the ``stored_flights`` layout to a store, except those whose ``record_id`` it already holds."""
+    """Add flights in the ``stored_flights`` layout to a store, except those whose row key it already holds."""
     store = open_store(flights.sparkSession, store_path)
-    store.append_missing(flights_as_store_rows(flights), ["record_id"])
+    store.append_missing(flights_as_store_rows(flights), ROW_KEY)
     return store
 
 

@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 from gatewind.functions.times import instant
 from gatewind.operators import tallies, upkeep
 from gatewind.operators.documents import write_documents
-from gatewind.operators.enrichment import fill_missing_weather
-from gatewind.operators.weather import hourly_weather, weather_columns
+from gatewind.operators.enrichment import ON_DEPARTURE_DAY, fill_missing_weather, has_weather_gap, searched_airport_days
+from gatewind.operators.weather import needed_hours, weather_columns
 from gatewind.schemas import FLIGHT_DOCUMENTS, SIDES
 from gatewind.sources.committed import Batch, CommittedTable
 from gatewind.sources.landing import land, read_landed
-from gatewind.sources.store import flights_as_store_rows
+from gatewind.sources.store import flights_as_store_rows, open_store, recovered_times
 
 
 def _write_store(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows``, which may have more columns than a store needs, the content of the store at ``path``."""
-    table = CommittedTable(rows.sparkSession, path, "departure_date")
-    table.replace(rows)
+    table = open_store(rows.sparkSession, path, schema=None)
+    # Streams that follow a new store must learn of its rows; those that follow an existing one know them already.
+    (table.replace if table.version else table.append)(rows)
     return table.read()
 
 
@@ -37,7 +38,8 @@ def expire_flights(flights: DataFrame, now: datetime, time_to_live: timedelta, t
 
 def repair_weather(flights: DataFrame, weather_payloads: DataFrame, target: str) -> DataFrame:
     """Write all flights with their missing weather filled in. Returns one row per end that lacked weather."""
-    repaired = fill_missing_weather(flights_as_store_rows(flights), hourly_weather(weather_payloads))
+    hours = needed_hours(weather_payloads, searched_airport_days(flights.where(has_weather_gap()), *ON_DEPARTURE_DAY))
+    repaired = fill_missing_weather(flights_as_store_rows(flights), hours)
     ends = [
         F.struct(F.lit(side).alias("side"), *[F.col(f"{side}_{name}").alias(name) for name in ("repaired", "weather")])
         for side in SIDES
@@ -51,6 +53,11 @@ def repair_weather(flights: DataFrame, weather_payloads: DataFrame, target: str)
     )
 
 
+def recover_true_lateness(flights: DataFrame, target: str) -> DataFrame:
+    """Write all flights with scheduled times, ``landed`` and true lateness at both ends. Returns the new store."""
+    return _write_store(flights_as_store_rows(flights).withColumns(recovered_times()), target)
+
+
 def export_documents(flights: DataFrame, target: str) -> DataFrame:
     """Write the flights to a new folder as JSON Lines documents for a schemaless store. Returns the export."""
     land(write_documents(flights), target, mode="errorifexists")

@@ -5,22 +5,24 @@ and a step that was stopped halfway is harmless to repeat.
 """
 
 import json
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gatewind.models.estimators import DEFAULT_FOREST, FOREST, ForestSettings
-from gatewind.models.registry import ModelRoot, RunLog, new_run_id
+from gatewind.models.registry import ModelRoot, RunLog
 from gatewind.operators import evaluation
 from gatewind.operators.coverage import payloads_in_grid
 from gatewind.operators.flights import recent
 from gatewind.operators.relational import literal_rows
 from gatewind.plans.ingest import Destination, upsert_flight_status
 from gatewind.plans.scoring import compare_with_model
-from gatewind.plans.training import train_forest
+from gatewind.plans.training import saved_metrics, train_forest
+from gatewind.schemas import STORED_DELAY
 from gatewind.sources.committed import Batch, CommittedTable
 from gatewind.sources.store import open_store
 
@@ -49,6 +51,11 @@ class Refresh:
         """The name under which the journal knows this run."""
         return f"{self.first_day}/{self.last_day}"
 
+    @property
+    def run_id(self) -> str:
+        """The id of this run's training, the same on every start."""
+        return uuid.uuid5(uuid.NAMESPACE_URL, f"{self.run_folder}/{self.name}").hex
+
     @property
     def cutoff(self) -> datetime:
         """The start of the trial days."""
@@ -71,7 +78,7 @@ def refresh_and_retrain(
     steps: dict[str, Callable[[], dict]] = {
         "merge": lambda: _merge(flight_payloads, weather_payloads, airports, refresh),
         "retrain": lambda: _retrain(stored(), refresh),
-        "switch": lambda: _switch(stored(), entries().where(F.col("step") == "retrain").first().model_version, refresh),
+        "switch": lambda: _switch(stored(), entries().where(F.col("step") == "retrain").first(), refresh),
     }
     for step_no, (step, run_step) in enumerate(steps.items(), start=1):
         done = Batch(refresh.name, step_no)
@@ -88,24 +95,33 @@ def _merge(flight_payloads: DataFrame, weather_payloads: DataFrame, airports: Da
 
 
 def _retrain(flights: DataFrame, refresh: Refresh) -> dict:
-    run = train_forest(flights, refresh.cutoff, refresh.model_root, refresh.settings)
+    """Train for the served model's label, unless a stopped start of this run has published its model already."""
+    spark, run_id = flights.sparkSession, refresh.run_id
+    root = ModelRoot(spark, refresh.model_root)
+    served, version = root.served_version(), root.version_of(run_id)
+    if version is None:
+        label = STORED_DELAY if served is None else root.load(served).label
+        run = train_forest(flights, refresh.cutoff, refresh.model_root, refresh.settings, label, run_id=run_id)
+        version = run.model_version
+    metrics = saved_metrics(spark, root.path_of(version))
     record = {
-        "run_id": new_run_id(),
+        "run_id": run_id,
         "model_type": FOREST,
-        "model_version": run.model_version,
+        "model_version": version,
         "settings": json.dumps({"refresh": refresh.name, "cutoff": refresh.cutoff.isoformat()}),
-        "artifact_path": ModelRoot(flights.sparkSession, refresh.model_root).path_of(run.model_version),
+        "artifact_path": root.path_of(version),
     }
-    RunLog(flights.sparkSession, refresh.run_folder).record(run.metrics | record)
+    RunLog(spark, refresh.run_folder).record(metrics | record)
     return {
         "outcome": "trained",
-        "flights": run.metrics["pairs"],
-        "model_version": run.model_version,
-        "model_mse": run.metrics["mean_squared_error"],
+        "flights": metrics["pairs"],
+        "model_version": version,
+        "model_mse": metrics["mean_squared_error"],
+        "previous_version": served,
     }
 
 
-def _switch(flights: DataFrame, version: int, refresh: Refresh) -> dict:
+def _switch(flights: DataFrame, retraining: Row, refresh: Refresh) -> dict:
     """Serve the new version if none is served, or if it does at least as well on the trial days."""
     root = ModelRoot(flights.sparkSession, refresh.model_root)
 
@@ -113,7 +129,7 @@ def _switch(flights: DataFrame, version: int, refresh: Refresh) -> dict:
         comparisons = compare_with_model(recent(flights, refresh.cutoff), root.load(entrant))
         return evaluation.pairs(comparisons).agg(*evaluation.error_metrics()).first().asDict()
 
-    previous = root.served_version()
+    version, previous = retraining.model_version, retraining.previous_version
     result = trial(version)
     error = result["mean_squared_error"]
     previous_error = None if previous is None else trial(previous)["mean_squared_error"]

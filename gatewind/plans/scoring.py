@@ -1,6 +1,7 @@
 """Jobs that apply a saved model: to requests, and to the flights after the cutoff."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,16 +10,18 @@ from gatewind import schemas
 from gatewind.functions.numbers import finite
 from gatewind.functions.times import utc_date
 from gatewind.models.estimators import DelayModel
+from gatewind.models.features import FLIGHT_NUMBER
 from gatewind.models.registry import ModelRoot, RunLog
-from gatewind.operators import evaluation, requests
-from gatewind.operators.flights import recent
+from gatewind.operators import drilldown, evaluation, outcomes, requests
+from gatewind.operators.flights import flat_weather, recent
 from gatewind.session import cached, checkpoint
 from gatewind.sources.committed import CommittedTable
 from gatewind.sources.landing import read_landed
+from gatewind.sources.store import row_key, with_lateness
 
 ANSWER_SCHEMA = """
     request_id bigint, received_at timestamp, is_valid boolean, bad_fields string, prediction_delay double,
-    received_date date"""
+    model string, received_date date"""
 
 
 def open_answers(spark: SparkSession, output: str) -> CommittedTable:
@@ -38,7 +41,7 @@ def _with_date(rows: DataFrame) -> DataFrame:
 
 def _quarantine(validated: DataFrame, output: str) -> None:
     quarantine = open_request_quarantine(validated.sparkSession, output)
-    quarantine.append_missing(_with_date(requests.rejected(validated)), ["request_id"])
+    quarantine.append_missing(_with_date(requests.rejected(validated)), ["request_id", "bad_fields"])
 
 
 def check_requests(raw_requests: DataFrame, output: str) -> DataFrame:
@@ -48,57 +51,110 @@ def check_requests(raw_requests: DataFrame, output: str) -> DataFrame:
     return validated.drop("rejected_text")
 
 
-def answer_requests(raw_requests: DataFrame, model: DelayModel, output: str) -> CommittedTable:
-    """Answer every request that has no answer yet, and quarantine the invalid ones. Returns the table of answers.
+def answer_requests(
+    raw_requests: DataFrame, model: DelayModel, output: str, keys: Sequence[str] = ("request_id", "model")
+) -> DataFrame:
+    """Answer the requests that this model has not answered yet, quarantine the invalid ones, and return its answers.
 
-    ``prediction_delay`` is in seconds, and null exactly for invalid requests. A repeat has the time of its
-    original, so only the answers of the days at hand are searched for it.
+    ``model`` in an answer is the saved model's folder. With ``request_id`` as the only key, a request that any model
+    has answered is skipped. ``prediction_delay`` is in seconds, and null exactly for invalid requests. A repeat has
+    the time of its original, so only the answers of the days at hand are searched for it.
     """
-    answers = open_answers(raw_requests.sparkSession, output)
+    answers, name = open_answers(raw_requests.sparkSession, output), F.lit(model.path).cast("string")
     with cached(requests.validate(raw_requests, model.inputs)) as validated:
         _quarantine(validated, output)
         answer = F.when(F.col("is_valid"), F.col("predicted_s")).alias("prediction_delay")
         scored = model.predict(validated).select("request_id", "received_at", "is_valid", "bad_fields", answer)
-        answers.append_missing(_with_date(scored), ["request_id"])
-    return answers
+        answers.append_missing(_with_date(scored).withColumn("model", name), keys)
+    return answers.read().where(F.col("model").eqNullSafe(name))
 
 
 def score_requests(spark: SparkSession, landing: str, model_root: str, version: int | None, output: str) -> DataFrame:
     """Answer landed requests with a model version, or with the served one if ``version`` is None."""
     model = ModelRoot(spark, model_root).load(version)
-    return answer_requests(read_landed(spark, landing, schemas.PREDICTION_REQUESTS), model, output).read()
+    return answer_requests(read_landed(spark, landing, schemas.PREDICTION_REQUESTS), model, output)
 
 
 def score_requests_by_run(raw_requests: DataFrame, run_folder: str, run_id: str, output: str) -> DataFrame:
     """Answer requests with the model of a recorded run. A model that knows flight numbers requires one."""
-    model = RunLog(raw_requests.sparkSession, run_folder).load(run_id)
-    return answer_requests(raw_requests, model, output).read()
+    return answer_requests(raw_requests, RunLog(raw_requests.sparkSession, run_folder).load(run_id), output)
+
+
+def compare_with_model(flights: DataFrame, model: DelayModel, weekday_base: int = 0) -> DataFrame:
+    """Add the features, ``actual_s`` by the model's own label and, if a flight is ``scorable``, ``predicted_s``.
+
+    Only a flight with all 22 features is scorable.
+    """
+    scored = model.predict(requests.build_requests(with_lateness(flights), weekday_base))
+    sides = {"actual_s": finite(model.label), "predicted_s": F.when(F.col("is_complete"), F.col("predicted_s"))}
+    return scored.withColumns(sides).withColumnRenamed("is_complete", "scorable")
 
 
-def compare_with_model(
-    flights: DataFrame, model: DelayModel, label: str = schemas.STORED_DELAY, weekday_base: int = 0
+def backtest(
+    flights: DataFrame, cutoff: datetime, model_root: str, version: int | None, output: str, weekday_base: int = 0
+) -> DataFrame:
+    """Predict every flight from the cutoff on with a saved model, and write the result beside what happened."""
+    model = ModelRoot(flights.sparkSession, model_root).load(version)
+    comparisons = compare_with_model(recent(flights, cutoff), model, weekday_base)
+    table = CommittedTable(flights.sparkSession, output)
+    table.replace(comparisons.select(*row_key(flights), "scorable", *evaluation.presented("actual", "predicted")))
+    return table.read()
+
+
+def prediction_pages(
+    flights: DataFrame,
+    airports: DataFrame,
+    cutoff: datetime,
+    model_root: str,
+    version: int | None,
+    choice: drilldown.Choice | None = None,
 ) -> DataFrame:
-    """One comparison per flight. Only a flight with all 22 features is ``scorable`` and has a prediction."""
-    return model.predict(requests.build_requests(flights, weekday_base)).select(
+    """For one choice of two airport names and a departure, or for all: the flight, its weather and its prediction.
+
+    A choice that leads to no flight gives no row.
+    """
+    model = ModelRoot(flights.sparkSession, model_root).load(version)
+    return compare_with_model(drilldown.chosen_flights(flights, airports, cutoff, choice), model).select(
+        "origin_name",
+        "destination_name",
+        "departure_time_local",
+        *schemas.ROUTE,
         "record_id",
-        F.col("is_complete").alias("scorable"),
-        finite(label).alias("actual_s"),
-        F.when(F.col("is_complete"), F.col("predicted_s")).alias("predicted_s"),
+        "arrival_time_local",
+        *flat_weather(),
+        "scorable",
+        *evaluation.presented("actual", "predicted"),
     )
 
 
-def backtest(
+def evaluate_served_predictions(
+    raw_requests: DataFrame,
     flights: DataFrame,
-    cutoff: datetime,
     model_root: str,
     version: int | None,
     output: str,
-    label: str = schemas.STORED_DELAY,
-    weekday_base: int = 0,
+    max_distance: timedelta = timedelta(hours=48),
 ) -> DataFrame:
-    """Predict every flight from the cutoff on with a saved model, and write the result beside what happened."""
-    model = ModelRoot(flights.sparkSession, model_root).load(version)
-    comparisons = compare_with_model(recent(flights, cutoff), model, label, weekday_base)
-    table = CommittedTable(flights.sparkSession, output)
-    table.replace(comparisons.select("record_id", "scorable", *evaluation.presented("actual", "predicted")))
-    return table.read()
+    """Set a version's answer to each valid request beside the flight that it asked about. Returns that version's rows.
+
+    They go to the table ``outcomes``, and their error metrics per version and day to ``daily_errors``. A rerun
+    replaces the rows of its requests, and so takes in the flights stored since.
+    """
+    spark, key = flights.sparkSession, ["model_version", "request_id"]
+    root = ModelRoot(spark, model_root)
+    model = root.load(version := root.resolve(version))
+    asked = checkpoint(requests.accepted(requests.validate(raw_requests, model.inputs, optional=[FLIGHT_NUMBER])))
+    answers = model.predict(asked).withColumn("model_version", F.lit(version).cast("bigint"))
+    matched = outcomes.attach_flights(answers, with_lateness(flights), max_distance, model.label).select(
+        *key,
+        utc_date(F.col("received_at")).alias("request_date"),
+        "record_id",
+        "actual_s",
+        "predicted_s",
+        ((F.col("predicted_s") - F.col("actual_s")) / 60).alias("error_min"),
+    )
+    table, matched = CommittedTable(spark, f"{output}/outcomes", "request_date"), checkpoint(matched)
+    days = table.partitions_of(matched)
+    table.replace(matched.unionByName(table.read(days).join(matched, key, "anti")) if table.version else matched, days)
+    CommittedTable(spark, f"{output}/daily_errors", "request_date").replace(outcomes.by_day(table.read(days)), days)
+    return table.read().where(F.col("model_version") == version)

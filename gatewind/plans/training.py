@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewind.functions.delays import rounded_minutes
@@ -28,15 +28,15 @@ from gatewind.models.estimators import (
 from gatewind.models.features import CATEGORICAL, labelled_examples, usable
 from gatewind.models.registry import RUN_SCHEMA, ModelRoot, RunLog, new_run_id
 from gatewind.operators import evaluation
-from gatewind.operators.enrichment import enrich
+from gatewind.operators.enrichment import ON_OWN_DAYS, enrich, searched_airport_days
 from gatewind.operators.flights import history
 from gatewind.operators.relational import keep_listed, literal_rows
-from gatewind.operators.reports import REPORT_KEY, flight_reports, latest_reports
-from gatewind.operators.weather import hourly_weather
+from gatewind.operators.reports import flight_reports, latest_reports
+from gatewind.operators.weather import needed_hours
 from gatewind.schemas import STORED_DELAY
-from gatewind.session import cached, checkpoint
+from gatewind.session import cached, checkpoint, written
 from gatewind.sources.committed import CommittedTable
-from gatewind.sources.store import reports_as_store_rows
+from gatewind.sources.store import reports_as_store_rows, row_key
 
 logger = logging.getLogger(__name__)
 
@@ -68,13 +68,14 @@ def train_forest(
     settings: ForestSettings = DEFAULT_FOREST,
     label: str = STORED_DELAY,
     fit_on: FitOn = "training",
+    run_id: str | None = None,
 ) -> TrainingRun:
     """Train the random forest on four fifths of history, test it on the rest, and save it as a new version."""
     root = ModelRoot(flights.sparkSession, model_root)
     draft = root.new_draft()
     examples = labelled_examples(history(flights, cutoff), label)
     run = _train(examples, lambda rows, encoding_rows: fit_forest(rows, settings, encoding_rows), draft, fit_on)
-    return replace(run, model_version=root.publish(draft))
+    return replace(run, model_version=root.publish(draft, run_id), run_id=run_id)
 
 
 def train_linear(
@@ -102,8 +103,10 @@ def lateness_examples(flight_payloads: DataFrame, weather_payloads: DataFrame, t
             "arrival_time_local": add_seconds(F.col("arrival_time_local"), -F.col("arrival_lateness_s")),
         }
     )
-    flights = reports_as_store_rows(enrich(as_scheduled, hourly_weather(weather_payloads), arrival_day="arrival"))
-    examples = labelled_examples(flights, "arrival_lateness_s", REPORT_KEY)
+    as_scheduled = checkpoint(as_scheduled)
+    hours = needed_hours(weather_payloads, searched_airport_days(as_scheduled, *ON_OWN_DAYS))
+    flights = reports_as_store_rows(enrich(as_scheduled, hours, arrival_day="arrival"))
+    examples = labelled_examples(flights, "arrival_lateness_s")
     return examples.withColumn("is_test", F.col("departure_time_local") >= wall_clock(test_from))
 
 
@@ -114,14 +117,11 @@ def train_lateness(
     model_root: str,
     settings: ForestSettings = LATENESS_FOREST,
 ) -> TrainingRun:
-    """Train a forest for true arrival lateness straight from the responses, and save it as a new version.
-
-    Flights can be early, so its ``raw_prediction`` is what gets tested.
-    """
+    """Train a forest for true arrival lateness straight from the responses, and save it as a new version."""
     root = ModelRoot(flight_payloads.sparkSession, model_root)
     draft = root.new_draft()
-    examples = checkpoint(lateness_examples(flight_payloads, weather_payloads, test_from))
-    run = _train(examples, lambda rows, _: fit_forest(rows, settings), draft, tested="raw_prediction")
+    examples = lateness_examples(flight_payloads, weather_payloads, test_from)
+    run = _train(examples, lambda rows, _: fit_forest(rows, settings), draft)
     return replace(run, model_version=root.publish(draft))
 
 
@@ -130,18 +130,15 @@ def _train(
     fit: Callable[[DataFrame, DataFrame | None], DelayModel],
     folder: str,
     fit_on: FitOn = "training",
-    tested: str = "predicted_s",
 ) -> TrainingRun:
     """Fit a model on the training examples, and write it to a new folder together with its reports."""
-    spark = examples.sparkSession
-    with cached(examples):
-        set_aside = examples.where(F.col("reject_reason").isNotNull())
-        set_aside.write.parquet(f"{folder}/set_aside")
-        model = fit(usable(examples).where(~F.col("is_test")), usable(examples) if fit_on == "all" else None)
-        tests = model.predict(usable(examples).where("is_test"))
-        tests = tests.select("record_id", F.col("label").alias("actual_s"), F.col(tested).alias("predicted_s"))
-        tests.write.parquet(f"{folder}/test_predictions")
-    pairs = spark.read.schema(tests.schema).parquet(f"{folder}/test_predictions")
+    spark, examples = examples.sparkSession, written(examples, "examples")
+    examples.where(F.col("reject_reason").isNotNull()).write.parquet(f"{folder}/set_aside")
+    training = usable(examples).where(~F.col("is_test"))
+    model = fit(training, usable(examples) if fit_on == "all" else None)
+    tests = checkpoint(model.predict(usable(examples).where("is_test")))
+    pairs = tests.select(*row_key(tests), F.col("label").alias("actual_s"), "predicted_s")
+    pairs.write.parquet(f"{folder}/test_predictions")
     metrics = pairs.agg(*evaluation.error_metrics()).first().asDict()
     figures = literal_rows(spark, [metrics | {"model_type": model.model_type}], RUN_SCHEMA)
     write_metrics_csv(figures.select("model_type", *metrics), f"{folder}/metrics")
@@ -150,7 +147,12 @@ def _train(
     preview = [tuple(pair) for pair in first_pairs.select(*minutes).collect()]
     logger.info("%s: %s; first actual and predicted minutes: %s", model.model_type, metrics, preview)
     model.save(folder)
-    return TrainingRun(model, metrics, preview, model.predict(usable(examples)))
+    return TrainingRun(model, metrics, preview, model.predict(training).unionByName(tests))
+
+
+def saved_metrics(spark: SparkSession, folder: str) -> dict[str, float | None]:
+    """The test metrics of the model in a folder."""
+    return spark.read.parquet(f"{folder}/test_predictions").agg(*evaluation.error_metrics()).first().asDict()
 
 
 def write_metrics_csv(runs: DataFrame, path: str) -> None:

@@ -17,7 +17,12 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all the dashboard's tables, and return its four bar charts."""
     stored, dimension = read_flights(spark, data_dir), read_airports(spark, data_dir)
     tables = dashboard.refresh_dashboard(stored, dimension, DEFAULT_CUTOFF, new_work_folder(spark, "dashboard"))
-    return tables["bar_charts"]
+    return tables["bar_charts"].drop("measured_flights")
+
+
+def true_lateness_charts(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """The four bar charts by true arrival lateness, since the stored delay mostly measures a flight's length."""
+    return dashboard.true_lateness_charts(read_flights(spark, data_dir), read_airports(spark, data_dir), cutoff)
 
 
 def flatten_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +85,14 @@ def resolve_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return airports.resolve_codes(served_airports(spark, data_dir))
 
 
+def resolve_destination_codes(
+    spark: SparkSession, data_dir: str, origin: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
+    """For every origin, the code behind each destination name that a user can choose, as written for the dashboard."""
+    stored, dimension = read_flights(spark, data_dir), read_airports(spark, data_dir)
+    return dashboard.write_destination_codes(stored, dimension, cutoff, new_work_folder(spark, "destinations"), origin)
+
+
 def airport_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every airport code in the store, and whether the airport file lists it."""
     return airports.code_usage(read_airports(spark, data_dir), read_flights(spark, data_dir))

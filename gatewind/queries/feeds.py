@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gatewind.operators import enrichment, punctuality, reports, status, weather
+from gatewind.operators.enrichment import Side
 from gatewind.plans import audit
 from gatewind.queries.inputs import BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY
-from gatewind.schemas import AIRPORT_DAY, ROUTE
-from gatewind.session import new_work_folder
+from gatewind.schemas import AIRPORT_DAY, ROUTE, SIDES
+from gatewind.session import checkpoint, new_work_folder
 from gatewind.sources.tables import read_table
 
 
@@ -16,8 +17,11 @@ def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.flight_reports(read_table(spark, data_dir, "flight_payloads"))
 
 
-def _hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather.hourly_weather(read_table(spark, data_dir, "weather_payloads"))
+def _with_hours(reported: DataFrame, data_dir: str, *searches: tuple[Side, Side]) -> tuple[DataFrame, DataFrame]:
+    """Reports, parsed once, and the hours of just the airport-days that these searches need for them."""
+    reported = checkpoint(reported)
+    payloads = read_table(reported.sparkSession, data_dir, "weather_payloads")
+    return reported, weather.needed_hours(payloads, enrichment.searched_airport_days(reported, *searches))
 
 
 def validate_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,12 +37,13 @@ def normalize_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed hourly series per airport and day, from its newest usable response."""
-    return _hours(spark, data_dir).select(*AIRPORT_DAY, *weather.weather_columns("weather"), "payload_id")
+    hours = weather.hourly_weather(read_table(spark, data_dir, "weather_payloads"))
+    return hours.select(*AIRPORT_DAY, *weather.weather_columns("weather"), "payload_id")
 
 
 def enrich_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report with the nearest weather hour at both ends, searched on the departure date."""
-    return enrichment.enrich(_reports(spark, data_dir), _hours(spark, data_dir)).select(
+    return enrichment.enrich(*_with_hours(_reports(spark, data_dir), data_dir, *enrichment.ON_DEPARTURE_DAY)).select(
         *reports.REPORT_KEY,
         *ROUTE,
         "departure_time_local",
@@ -50,7 +55,8 @@ def enrich_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_day_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report with the weather of the day it lands, and how far off the departure-day rule would be."""
-    return enrichment.compare_arrival_days(_reports(spark, data_dir), _hours(spark, data_dir)).select(
+    searches = [("arrival", day_of) for day_of in SIDES]
+    return enrichment.compare_arrival_days(*_with_hours(_reports(spark, data_dir), data_dir, *searches)).select(
         *reports.REPORT_KEY,
         "arrival_airport",
         "arrival_time_local",
@@ -90,7 +96,8 @@ def route_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lateness_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """True lateness at each end under each weather condition, counting each flight once."""
-    return punctuality.by_condition(reports.latest_reports(_reports(spark, data_dir)), _hours(spark, data_dir))
+    latest = reports.latest_reports(_reports(spark, data_dir))
+    return punctuality.by_condition(*_with_hours(latest, data_dir, *enrichment.ON_OWN_DAYS))
 
 
 def stored_delay_against_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

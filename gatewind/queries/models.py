@@ -1,7 +1,7 @@
 """Queries that train, apply and evaluate delay models. Each trains the model that it needs."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from gatewind.operators import evaluation
 from gatewind.operators.flights import DEFAULT_CUTOFF
 from gatewind.operators.reports import REPORT_KEY
 from gatewind.plans import experiments, scoring, training
-from gatewind.queries.inputs import read_flights, read_history, read_recent
+from gatewind.queries.inputs import read_airports, read_flights, read_history, read_recent
 from gatewind.session import cached, new_work_folder
 from gatewind.sources.tables import read_table, use_all_cores
 
@@ -31,6 +31,12 @@ def _unsaved_forest(spark: SparkSession, data_dir: str) -> DelayModel:
         return fit_forest(examples)
 
 
+def _saved_forest(spark: SparkSession, data_dir: str) -> tuple[str, int]:
+    """The model root and the version of a newly trained forest."""
+    root = new_work_folder(spark, "models")
+    return root, training.train_forest(_flights_to_learn(spark, data_dir), DEFAULT_CUTOFF, root).model_version
+
+
 def _minutes(**seconds: str) -> list[Column]:
     return [(F.col(column) / 60).alias(name) for name, column in seconds.items()]
 
@@ -91,9 +97,24 @@ def score_requests_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_recent_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every recent flight with a saved forest that has seen only history, beside what happened."""
-    flights, root = _flights_to_learn(spark, data_dir), new_work_folder(spark, "models")
-    version = training.train_forest(flights, DEFAULT_CUTOFF, root).model_version
-    return scoring.backtest(flights, DEFAULT_CUTOFF, root, version, new_work_folder(spark, "backtest"))
+    flights, output = _flights_to_learn(spark, data_dir), new_work_folder(spark, "backtest")
+    return scoring.backtest(flights, DEFAULT_CUTOFF, *_saved_forest(spark, data_dir), output)
+
+
+def flight_prediction_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every choice of two airport names and a departure: the flight's weather, prediction, delay and verdict."""
+    flights, airports = read_flights(spark, data_dir), read_airports(spark, data_dir)
+    return scoring.prediction_pages(flights, airports, DEFAULT_CUTOFF, *_saved_forest(spark, data_dir))
+
+
+def evaluate_served_predictions(
+    spark: SparkSession, data_dir: str, max_distance: timedelta = timedelta(hours=48)
+) -> DataFrame:
+    """The saved forest's answer to every valid request, beside the delay of the stored flight that it asked about."""
+    asked, flights = read_table(spark, data_dir, "prediction_requests"), read_flights(spark, data_dir)
+    output = new_work_folder(spark, "served")
+    found = scoring.evaluate_served_predictions(asked, flights, *_saved_forest(spark, data_dir), output, max_distance)
+    return found.drop("model_version")
 
 
 def tune_forest_model(spark: SparkSession, data_dir: str, depths: Sequence[int] = (2, 6, 10)) -> DataFrame:
@@ -109,7 +130,8 @@ def walk_forward_retraining(spark: SparkSession, data_dir: str, week_starts: Seq
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 22 features ranked by how much the forest relies on them, with the totals of route, weather and calendar."""
-    return insights.feature_importance(_unsaved_forest(spark, data_dir))
+    tests = usable(labelled_examples(read_history(spark, data_dir))).where("is_test")
+    return insights.feature_importance(_unsaved_forest(spark, data_dir), tests)
 
 
 def weekday_convention_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from gatewind.plans import ingest, maintenance
 from gatewind.queries.inputs import read_flights, working_copy
 from gatewind.schemas import IDENTITY, ROUTE, SIDES, STORED_DELAY
 from gatewind.session import new_work_folder
+from gatewind.sources.store import recovered_times
 from gatewind.sources.tables import read_table
 
 RETENTION_TIME = datetime(2024, 9, 26, 23, tzinfo=UTC)
@@ -71,6 +72,12 @@ def expire_flights(
     return kept.select("record_id", "flight_number", "departure_airport", "departure_time_utc")
 
 
+def recover_true_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the store with the scheduled times and true lateness that its durations imply, and return them."""
+    recovered = maintenance.recover_true_lateness(read_flights(spark, data_dir), new_work_folder(spark, "recovered"))
+    return recovered.select("record_id", *recovered_times())
+
+
 def export_flight_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the store as JSON documents, the reverse of the document import, and return the export."""
     return maintenance.export_documents(read_flights(spark, data_dir), new_work_folder(spark, "export"))

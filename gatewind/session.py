@@ -5,10 +5,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -17,6 +19,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    _REPEATED_KEYS_SETTING: "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -28,6 +31,21 @@ def build_session(app_name: str = "gatewind", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of two equal keys in a JSON object win, unless the session has decided for itself.
+
+    Spark would otherwise call the whole body invalid. The readers of bodies call this; operators change no setting.
+    """
+    if spark.conf.get(_REPEATED_KEYS_SETTING, None) is None:
+        spark.conf.set(_REPEATED_KEYS_SETTING, "true")
+
+
+@cache
+def _own_folder() -> tempfile.TemporaryDirectory:
+    """A folder that is removed when this process ends."""
+    return tempfile.TemporaryDirectory(prefix="gatewind-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unnamed."""
     context = spark.sparkContext
@@ -35,7 +53,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="gatewind-")
+        folder = _own_folder().name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -52,6 +70,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: smaller, and readers of a few columns skip the others."""
+    path = new_work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost blocks are recomputed."""

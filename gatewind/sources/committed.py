@@ -7,14 +7,18 @@ commit file then lists the folders that make up the table::
     table/_commits/0000000002.json
     table/write_id=w1f0c.../departure_date=2024-10-03/part-....parquet
 
-A stop before the commit leaves the table as it was. Nothing is ever removed; see ``unused_folders``.
+A stop before the commit leaves the table as it was. Appends merge a partition's folders in tiers, so their number
+grows only with the logarithm of the appends. Nothing is ever removed; see ``unused_folders``.
 """
 
 import logging
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +33,9 @@ _COMMITS = "_commits"
 _SOLE_PARTITION = "sole_partition"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# So many folders of one partition and tier are merged into one of the next tier.
+FOLDERS_PER_TIER = 8
+
 
 class ConcurrentCommitError(RuntimeError):
     """Another job changed the table after this one opened it."""
@@ -42,23 +49,37 @@ class Batch:
     number: int = 0
 
 
+class _Part(NamedTuple):
+    """What is known of a folder: its partition, how often its rows were merged, and the range of the noted date."""
+
+    partition: str
+    tier: int = 0
+    first: str | None = None
+    last: str | None = None
+
+
 @dataclass(frozen=True)
 class Staged:
-    """Rows that are written but not yet part of their table: each folder with its partition."""
+    """Rows that are written but not yet part of their table."""
 
-    folders: dict[str, str]
+    folders: dict[str, _Part]
     schema: StructType
 
 
 @dataclass(frozen=True)
 class _Commit:
-    """The content of one commit file, which describes the whole table."""
+    """The content of one commit file: the whole table, and the folders with the rows that came and went."""
 
     number: int = 0
     schema: dict | None = None
-    folders: dict[str, str] = field(default_factory=dict)
+    folders: dict[str, _Part] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
-    appended: list[str] = field(default_factory=list)
+    added: list[str] = field(default_factory=list)
+    withdrawn: list[str] = field(default_factory=list)
+
+    @classmethod
+    def from_json(cls, content: dict) -> "_Commit":
+        return cls(**content | {"folders": {folder: _Part(*part) for folder, part in content["folders"].items()}})
 
 
 def _commit_file(number: int) -> str:
@@ -69,16 +90,23 @@ class CommittedTable:
     """A table as it was when opened, plus the changes made through this object.
 
     ``partition_by`` names a date column; partitions are given as ISO dates. Without a ``schema`` the table takes
-    that of the rows written to it.
+    that of the rows written to it. ``noted_date`` names a second date column, by which ``read_dated`` skips folders.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, schema: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        schema: str | None = None,
+        noted_date: str | None = None,
+    ):
         self.spark = spark
         self._folder = Folder(spark, path)
-        self._partition_by = partition_by
+        self._partition_by, self._noted_date = partition_by, noted_date
         self._declared = StructType.fromDDL(schema) if schema else None
         version = self._latest_version()
-        self._head = _Commit(**self._folder.read_json(_commit_file(version))) if version else _Commit()
+        self._head = _Commit.from_json(self._folder.read_json(_commit_file(version))) if version else _Commit()
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last of a long-running stream's many."""
@@ -105,7 +133,12 @@ class CommittedTable:
     @property
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
-        return set(self._head.folders.values())
+        return {part.partition for part in self._head.folders.values()}
+
+    @property
+    def batches(self) -> dict[str, int]:
+        """The last committed number of each source of batches."""
+        return dict(self._head.batches)
 
     @property
     def _is_readable(self) -> bool:
@@ -118,33 +151,51 @@ class CommittedTable:
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which ``rows`` belong. They are dates, so the calendar bounds their number."""
         dates = rows.select(self._partition_by).distinct().select(F.col(self._partition_by).cast("string"))
-        return {date or _NULL_PARTITION for (date,) in dates.collect()}
+        return {day or _NULL_PARTITION for (day,) in dates.collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows of the given partitions, or of all."""
-        wanted = self.partitions if partitions is None else set(partitions)
-        return self._read_folders([folder for folder, partition in self._head.folders.items() if partition in wanted])
+        return self._read_folders(self.folders(partitions))
 
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        if not self._is_readable:
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders that make up the given partitions, or the table."""
+        wanted = self.partitions if partitions is None else set(partitions)
+        return [folder for folder, part in self._head.folders.items() if part.partition in wanted]
+
+    def read_dated(self, dates: Collection[date]) -> DataFrame:
+        """The rows whose noted date is one of these. Only folders whose range holds one are opened."""
+        folders = [
+            folder
+            for folder, part in self._head.folders.items()
+            if part.first is None or any(part.first <= day.isoformat() <= part.last for day in dates)
+        ]
+        return self._read_folders(folders).where(F.col(self._noted_date).isin(list(dates)))
+
+    def _read_folders(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        if schema is None and not self._is_readable:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        schema = self._declared or StructType.fromJson(self._head.schema)
+        schema = schema or self._declared or StructType.fromJson(self._head.schema)
         if not folders:
             return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.names)
 
     def stream_commits(self, commits_per_batch: int | None = None) -> DataFrame:
-        """A stream with one row per commit, whose micro-batches ``read_appended`` turns into rows of the table."""
-        reader = self.spark.readStream.schema("appended array<string>")
+        """A stream with one row per commit, whose micro-batches ``read_changes`` turns into rows of the table."""
+        reader = self.spark.readStream.schema("added array<string>, withdrawn array<string>")
         reader = reader.option("maxFilesPerTrigger", commits_per_batch) if commits_per_batch else reader
         return reader.json(f"{self.path}/{_COMMITS}/*.json")
 
-    def read_appended(self, commits: DataFrame) -> DataFrame:
-        """The rows that these commits appended. A commit that rewrote partitions gives none."""
-        return self._read_folders([folder for (folder,) in commits.select(F.explode("appended")).collect()])
+    def read_changes(self, commits: DataFrame) -> DataFrame:
+        """The rows that these commits added, with ``sign`` 1, and those that they withdrew, with -1."""
+        listed = commits.collect()
+        added, withdrawn = (
+            self._read_folders([folder for commit in listed for folder in commit[kind]]).withColumn("sign", F.lit(sign))
+            for kind, sign in (("added", 1), ("withdrawn", -1))
+        )
+        return added.unionByName(withdrawn)
 
-    def stage(self, rows: DataFrame) -> Staged:
+    def stage(self, rows: DataFrame, tier: int = 0) -> Staged:
         """Write rows to a new folder, where no reader sees them before ``commit``. No rows make no data files."""
         rows = rows.to(self._declared) if self._declared else rows
         if self._partition_by:
@@ -154,44 +205,90 @@ class CommittedTable:
             column, laid_out = _SOLE_PARTITION, rows.withColumn(_SOLE_PARTITION, F.lit("all"))
         folder = f"write_id=w{uuid.uuid4().hex}"
         laid_out.write.parquet(f"{self.path}/{folder}", partitionBy=column)
-        return Staged({leaf: leaf.rpartition("=")[2] for leaf in self._leaves(folder)}, rows.schema)
+        leaves = {leaf: leaf.rpartition("=")[2] for leaf in self._leaves(folder)}
+        ranges = self._noted_ranges(self._read_folders(list(leaves), rows.schema)) if self._noted_date else {}
+        return Staged({leaf: _Part(day, tier, *ranges.get(day, ())) for leaf, day in leaves.items()}, rows.schema)
+
+    def _noted_ranges(self, written: DataFrame) -> dict[str, tuple[str, str]]:
+        """Each partition's least and greatest noted date as texts, which are empty if it has none."""
+        pairs = written.select(self._partition_by, self._noted_date).distinct()
+        day, noted = (F.col(name).cast("string") for name in pairs.columns)
+        ranges = pairs.groupBy(day).agg(F.min(noted), F.max(noted)).collect()
+        return {partition or _NULL_PARTITION: (first or "", last or "") for partition, first, last in ranges}
 
     def _leaves(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in self._folder.names(f"{folder}/*=*")]
 
-    def commit(self, staged: Staged, replacing: Collection[str] = (), batch: Batch | None = None) -> None:
-        """In one step, drop the old rows of the partitions ``replacing``, add staged rows and record the batch."""
-        kept = {folder: partition for folder, partition in self._head.folders.items() if partition not in replacing}
+    def commit(
+        self,
+        added: Staged | None = None,
+        *,
+        rewritten: Staged | None = None,
+        replacing: Collection[str] = (),
+        withdrawn: Staged | None = None,
+        batch: Batch | None = None,
+    ) -> None:
+        """In one step, add rows, put ``rewritten`` rows in place of the folders ``replacing``, and record the batch.
+
+        Streams that follow the table learn of the ``added`` and the ``withdrawn`` rows, and of no others.
+        """
+        dropped, new = set(replacing), [staged for staged in (rewritten, added) if staged]
+        folders = {folder: part for folder, part in self._head.folders.items() if folder not in dropped}
+        for staged in new:
+            folders |= staged.folders
         batches = self._head.batches | ({batch.source: batch.number} if batch else {})
-        appended = list(staged.folders) if kept == self._head.folders else []
-        head = _Commit(self.version + 1, staged.schema.jsonValue(), kept | staged.folders, batches, appended)
-        if self._is_readable and (head.folders, head.batches) == (self._head.folders, self._head.batches):
+        if self._is_readable and (folders, batches) == (self._head.folders, self._head.batches):
             return
+        announced = [list(staged.folders) if staged else [] for staged in (added, withdrawn)]
+        head = _Commit(self.version + 1, new[-1].schema.jsonValue(), folders, batches, *announced)
         draft = f"{_COMMITS}/{uuid.uuid4().hex}.draft"
         self._folder.write_json(draft, asdict(head))
         if not self._folder.rename_if_free(draft, _commit_file(head.number)):
             raise ConcurrentCommitError(f"{self.path} was changed by another job; run this one again")
         self._head = head
-        logger.info("%s: version %d has %d new folders", self.path, head.number, len(staged.folders))
+        logger.info("%s: version %d has %d folders", self.path, head.number, len(folders))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless the batch is already committed."""
-        self.replace(rows, (), batch)
+        if not self.holds(batch):
+            self.commit(self.stage(self._condense(rows)), batch=batch)
+            self._merge_folders()
+
+    def _condense(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _merge_folders(self) -> None:
+        tier = 0
+        while tier <= max((part.tier for part in self._head.folders.values()), default=-1):
+            in_tier = {folder: part.partition for folder, part in self._head.folders.items() if part.tier == tier}
+            sizes = Counter(in_tier.values())
+            if full := [folder for folder, partition in in_tier.items() if sizes[partition] >= FOLDERS_PER_TIER]:
+                self.commit(rewritten=self.stage(self._condense(self._read_folders(full)), tier + 1), replacing=full)
+            tier += 1
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, batch: Batch | None = None) -> None:
         """Put rows in place of the given partitions, or of the whole table, unless the batch is already committed."""
         if not self.holds(batch):
-            self.commit(self.stage(rows), self.partitions if partitions is None else partitions, batch)
-
-    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
+            self.commit(rewritten=self.stage(rows), replacing=self.folders(partitions), batch=batch)
+
+    def update(self, added: DataFrame, outdated: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
+        """Add rows and withdraw those with the keys of ``outdated``, which also has their partition column."""
+        partitions = self.partitions_of(outdated)
+        old, old_keys = self.read(partitions), outdated.select(F.struct(*keys).alias("old_key"))
+        kept, withdrawn = (old.join(old_keys, F.struct(*keys) == F.col("old_key"), how) for how in ("anti", "semi"))
+        changed = {"rewritten": self.stage(kept), "withdrawn": self.stage(withdrawn)} if partitions else {}
+        self.commit(self.stage(added), replacing=self.folders(partitions), batch=batch, **changed)
+        self._merge_folders()
+
+    def append_missing(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
         """Add the rows whose keys the table lacks. A key must always belong to the same partition."""
         if not self.partitions:
-            self.append(rows)
+            self.append(rows, batch)
             return
         with cached(rows):
             held = self.read(self.partitions_of(rows) if self._partition_by else None)
             held_keys = held.select(F.struct(*keys).alias("held_key")).distinct()
-            self.append(rows.join(held_keys, F.struct(*keys) == F.col("held_key"), "left_anti"))
+            self.append(rows.join(held_keys, F.struct(*keys) == F.col("held_key"), "left_anti"), batch)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine`` of their old rows and the changes."""
@@ -206,6 +303,27 @@ class CommittedTable:
             self.replace(combine(self.read(touched).unionByName(changes)), touched, batch)
 
     def unused_folders(self) -> list[str]:
-        """Replaced or never committed folders. They can be deleted once no running job reads or writes them."""
+        """Replaced or never committed folders. They can be deleted once no running job or stream needs them."""
         leaves = [leaf for folder in self._folder.names("write_id=*") for leaf in self._leaves(folder) or [folder]]
         return [f"{self.path}/{leaf}" for leaf in leaves if leaf not in self._head.folders]
+
+
+class CombinedTable(CommittedTable):
+    """A table for frequent small changes: each is appended as partial rows, so it costs only what its own rows cost.
+
+    ``combine`` reduces any partial rows to fewer that mean the same. It is applied to what is appended, to folders
+    that are merged, and by ``current``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str, schema: str, combine: Callable[[DataFrame], DataFrame]
+    ):
+        super().__init__(spark, path, partition_by, schema)
+        self._combine = combine
+
+    def _condense(self, rows: DataFrame) -> DataFrame:
+        return self._combine(rows)
+
+    def current(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The combined rows of the given partitions, or of all."""
+        return self._combine(self.read(partitions))

@@ -9,6 +9,8 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatewind.session import allow_repeated_keys
+
 _TORN_LINE = "torn_line"
 
 # Spark's default formats would cut times to milliseconds.
@@ -26,12 +28,14 @@ def land(rows: DataFrame, path: str, mode: Literal["append", "errorifexists"] =
 
 def read_landed(spark: SparkSession, path: str | list[str], schema: str) -> DataFrame:
     """Read everything that has landed in one or more folders, as one table."""
+    allow_repeated_keys(spark)
     lines = spark.read.schema(f"{schema}, {_TORN_LINE} string").json(path, columnNameOfCorruptRecord=_TORN_LINE)
     return _keep_torn_lines(lines)
 
 
 def stream_landed(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder as a stream. Files must appear whole, as they do when Spark writes them."""
+    allow_repeated_keys(spark)
     reader = spark.readStream.schema(f"{schema}, {_TORN_LINE} string")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

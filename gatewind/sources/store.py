@@ -1,35 +1,41 @@
-"""The flight store: enriched flights, partitioned by local departure date, with weather nested per end."""
+"""The flight store: enriched flights, partitioned by local departure date, with weather nested per end.
+
+A row is identified by ``ROW_KEY``. A flight taken over from elsewhere has only its ``record_id``. One from the status
+feed has its payload id and flight index, and a hash of them as ``record_id``, which is a label and not a key.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewind import schemas
+from gatewind.functions.delays import departure_lateness
 from gatewind.functions.numbers import finite
-from gatewind.functions.times import add_seconds
+from gatewind.functions.times import add_seconds, seconds_between, within_calendar
 from gatewind.sources.committed import CommittedTable
 
 FEED_SOURCE_TAG = "status_feed"
 
+# In this order rows compare as they were stored: those taken over first, then reports as they landed.
+ROW_KEY = ("payload_id", "flight_index", "record_id")
+
 # Known only for flights that came through the status feed; null for flights taken over from elsewhere.
-_FEED_COLUMNS = {
-    "departure_lateness_s": "double",
-    "arrival_lateness_s": "double",
-    "payload_id": "bigint",
-    "flight_index": "int",
-    "request_date": "date",
-}
+_FEED_COLUMNS = {"payload_id": "bigint", "flight_index": "int", "request_date": "date"}
+_LATENESS_COLUMNS = ("departure_lateness_s", "arrival_lateness_s")
 
 STORE_SCHEMA = f"""
     {schemas.STORED_FLIGHTS}, scheduled_departure_local timestamp_ntz, scheduled_date date,
+    departure_lateness_s double, arrival_lateness_s double,
     {", ".join(f"{name} {kind}" for name, kind in _FEED_COLUMNS.items())}, departure_date date"""
 
-_INDEX_BITS = 20
-_PAYLOAD_BITS = 42
+
+def open_store(spark: SparkSession, path: str, schema: str | None = STORE_SCHEMA) -> CommittedTable:
+    """Open the store at ``path``, which is empty until its first commit. Without a schema it keeps extra columns."""
+    return CommittedTable(spark, path, "departure_date", schema, noted_date="scheduled_date")
 
 
-def open_store(spark: SparkSession, path: str) -> CommittedTable:
-    """Open the store at ``path``. It is empty until its first commit."""
-    return CommittedTable(spark, path, "departure_date", STORE_SCHEMA)
+def row_key(flights: DataFrame) -> list[str]:
+    """The columns that identify a row: all of ``ROW_KEY`` in a store, and ``record_id`` in plain stored flights."""
+    return [name for name in ROW_KEY if name in flights.columns]
 
 
 def scheduled_departure() -> Column:
@@ -37,21 +43,44 @@ def scheduled_departure() -> Column:
     return add_seconds(F.col("departure_time_local"), finite("departure_delay_duration"))
 
 
+def recovered_times() -> dict[str, Column]:
+    """A stored flight's scheduled times, whether it has landed, and its true lateness, all from its two durations.
+
+    The stored arrival delay is the time from the effective departure to the scheduled arrival, and exactly 0 until
+    the flight has landed. Its arrival time is then still the scheduled one, and its lateness unknown.
+    """
+    duration, arrival = finite(schemas.STORED_DELAY), F.col("arrival_time_local")
+    landed = duration != 0
+    due = within_calendar(add_seconds(F.col("departure_time_local"), duration))
+    return {
+        "scheduled_departure_local": within_calendar(scheduled_departure()),
+        "scheduled_arrival_local": F.when(landed, due).when(~landed, arrival),
+        "landed": landed,
+        "departure_lateness_s": departure_lateness(),
+        "arrival_lateness_s": F.when(landed, seconds_between(due, arrival)),
+    }
+
+
+def with_lateness(flights: DataFrame) -> DataFrame:
+    """Add true lateness at both ends to flights that do not carry it."""
+    recovered = recovered_times()
+    return flights.withColumns({name: recovered[name] for name in _LATENESS_COLUMNS if name not in flights.columns})
+
+
 def flights_as_store_rows(flights: DataFrame) -> DataFrame:
     """Complete flights in the ``stored_flights`` layout to all the columns of the store."""
     unknown = {name: F.lit(None).cast(kind) for name, kind in _FEED_COLUMNS.items() if name not in flights.columns}
-    return _with_dates(flights.withColumns({"scheduled_departure_local": scheduled_departure(), **unknown}))
+    scheduled = {"scheduled_departure_local": scheduled_departure()}
+    return _with_dates(with_lateness(flights).withColumns(scheduled | unknown))
 
 
 def reports_as_store_rows(enriched_reports: DataFrame) -> DataFrame:
     """Complete enriched reports to all the columns of the store.
 
-    ``record_id`` packs payload id and flight index above all ids taken over from elsewhere, and ``inserted_at`` is
-    the time of the fetch. Both follow the landing order and come out the same when a batch is retried.
+    ``inserted_at`` is the time of the fetch. It and ``record_id`` come out the same when a batch is retried.
     """
-    payload_part = F.shiftleft(F.pmod("payload_id", F.lit(1 << _PAYLOAD_BITS)), _INDEX_BITS)
     added = {
-        "record_id": payload_part + F.col("flight_index") + (1 << (_PAYLOAD_BITS + _INDEX_BITS)),
+        "record_id": F.xxhash64("payload_id", "flight_index"),
         "inserted_at": F.col("fetched_at"),
         "source_tag": F.lit(FEED_SOURCE_TAG),
     }
@@ -59,7 +88,7 @@ def reports_as_store_rows(enriched_reports: DataFrame) -> DataFrame:
 
 
 def _with_dates(rows: DataFrame) -> DataFrame:
-    """Add the partition date, and the scheduled date by whose Parquet statistics a search for identities skips data."""
+    """Add the partition date, and the scheduled date by which a search for identities skips folders."""
     return rows.withColumns(
         {
             "scheduled_date": F.col("scheduled_departure_local").cast("date"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gatewind import schemas
+from gatewind.session import allow_repeated_keys
 from gatewind.sources.committed import CommittedTable
 
 TABLE_SCHEMAS = {
@@ -21,7 +22,10 @@ TABLE_SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
     rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    return use_all_cores(rows) if "body" in rows.columns else rows
+    if "body" not in rows.columns:
+        return rows
+    allow_repeated_keys(spark)
+    return use_all_cores(rows)
 
 
 def read_path(spark: SparkSession, path: str) -> DataFrame:

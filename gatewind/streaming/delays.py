@@ -1,92 +1,112 @@
-"""Streams of newly stored flights."""
+"""Streams of the changes to stored flights.
+
+A new flight counts from the commit that stores it. When a report updates a flight, its old row is taken off the
+figures and the new one counted. Maintenance that rewrites a store, such as compacting or expiring, changes no figure.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gatewind import schemas
-from gatewind.functions.times import utc_month
+from gatewind.functions.times import add_seconds, utc_date
 from gatewind.operators import tallies
+from gatewind.operators.relational import look_up
 from gatewind.session import cached
-from gatewind.sources.committed import Batch, CommittedTable
+from gatewind.sources.committed import Batch, CombinedTable, CommittedTable
 from gatewind.sources.store import open_store
 from gatewind.streaming.runner import Schedule, start_batches
 
 _HOURLY_SCHEMA = """
     departure_airport string, hour_start timestamp, flights bigint, late_departures bigint,
-    delays bigint, delay_sum_s double, delay_max_s double, month date"""
+    delays bigint, delay_sum_s double, day date"""
+_DISRUPTION_SCHEMA = """
+    departure_airport string, departure_time_utc timestamp, lateness_min double, flights bigint, day date"""
 _EPISODE_SCHEMA = """
     departure_airport string, first_departure_utc timestamp, last_departure_utc timestamp,
-    flights bigint, worst_lateness_min double, month date"""
+    flights bigint, worst_lateness_min double, day date"""
 
 
 @dataclass(frozen=True)
 class StoredFlights:
-    """A stream that announces newly stored flights, and the way from one of its micro-batches to those flights."""
+    """A stream that announces changes, and the way from one of its micro-batches to flights with a ``sign``."""
 
     stream: DataFrame
-    flights_of: Callable[[DataFrame], DataFrame]
+    changes_of: Callable[[DataFrame], DataFrame]
 
 
 def follow_stored_flights(spark: SparkSession, path: str, files_per_batch: int | None = None) -> StoredFlights:
-    """Follow the appends to a flight store, or a folder to which stored flights are added as plain Parquet files.
+    """Follow a flight store, or a folder to which stored flights are added as plain Parquet files.
 
     A store is followed through its commits, so rows that are uncommitted or merely rewritten never count.
     It is recognised by its content, so start following it after its first write.
     """
     store = open_store(spark, path)
     if store.exists:
-        return StoredFlights(store.stream_commits(files_per_batch), store.read_appended)
+        return StoredFlights(store.stream_commits(files_per_batch), store.read_changes)
     reader = spark.readStream.schema(schemas.STORED_FLIGHTS)
     reader = reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-    return StoredFlights(reader.parquet(path), lambda flights: flights)
+    return StoredFlights(reader.parquet(path), lambda flights: flights.withColumn("sign", F.lit(1)))
 
 
-def _open_hourly(spark: SparkSession, path: str) -> CommittedTable:
-    return CommittedTable(spark, path, "month", _HOURLY_SCHEMA)
+def open_hourly_tallies(spark: SparkSession, path: str) -> CombinedTable:
+    """The table behind ``keep_hourly_delays``."""
+    return CombinedTable(spark, path, "day", _HOURLY_SCHEMA, tallies.combine_delay_tallies)
 
 
 def keep_hourly_delays(source: StoredFlights, table_path: str, schedule: Schedule) -> StreamingQuery:
     """Keep delay figures per departure airport and UTC hour."""
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        table = _open_hourly(rows.sparkSession, table_path)
-        table.merge(tallies.hourly_tallies(source.flights_of(rows)), tallies.combine_delay_tallies, batch)
+        table = open_hourly_tallies(rows.sparkSession, table_path)
+        table.append(tallies.hourly_tallies(source.changes_of(rows)), batch)
 
     return start_batches(source.stream, update, schedule)
 
 
 def read_hourly_delays(spark: SparkSession, table_path: str) -> DataFrame:
     """The current figures of ``keep_hourly_delays``."""
-    return tallies.delay_figures(_open_hourly(spark, table_path).read())
+    return tallies.delay_figures(open_hourly_tallies(spark, table_path).current())
+
+
+def _open_episodes(spark: SparkSession, output: str) -> CommittedTable:
+    return CommittedTable(spark, f"{output}/episodes", "day", _EPISODE_SCHEMA)
 
 
-def _open_episodes(spark: SparkSession, path: str) -> CommittedTable:
-    return CommittedTable(spark, path, "month", _EPISODE_SCHEMA)
+def _days_from(table: CommittedTable, rows: DataFrame, time: Column) -> set[str]:
+    """The table's partitions from the UTC day of the earliest ``time`` among ``rows``."""
+    first = rows.agg(F.min(utc_date(time)).cast("string")).first()[0]
+    return {day for day in table.partitions if first and day >= first}
 
 
-def keep_disruption_episodes(source: StoredFlights, table_path: str, schedule: Schedule) -> StreamingQuery:
+def keep_disruption_episodes(source: StoredFlights, output: str, schedule: Schedule) -> StreamingQuery:
     """Keep the spells in which badly delayed departures follow each other closely at an airport.
 
-    A late row can extend or unite episodes, so lone departures are kept too. Episodes are filed under the month in
-    which they end; those that ended well before a batch's earliest row are neither read nor rewritten.
+    A late row can extend or unite episodes and an update can split one, so the departures are kept too. Episodes are
+    filed under the day on which they end. Those that ended well before a batch's earliest change are neither read nor
+    rewritten; the others are formed anew from their departures.
     """
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        table = _open_episodes(rows.sparkSession, table_path)
-        with cached(tallies.combine_episodes(tallies.disruptions(source.flights_of(rows)))) as arrived:
-            reach = F.timestamp_seconds(F.unix_seconds("first_departure_utc") - tallies.EPISODE_GAP_SECONDS)
-            reached = table.partitions_of(arrived.select(utc_month(reach).alias("month")))
-            open_months = {month for month in table.partitions if reached and month >= min(reached)}
-            episodes = tallies.combine_episodes(table.read(open_months).drop("month").unionByName(arrived))
-            table.replace(episodes.withColumn("month", utc_month(F.col("last_departure_utc"))), open_months, batch)
+        spark, time = rows.sparkSession, F.col("departure_time_utc")
+        table = _open_episodes(spark, output)
+        counts = CombinedTable(spark, f"{output}/departures", "day", _DISRUPTION_SCHEMA, tallies.combine_disruptions)
+        with cached(tallies.disruptions(source.changes_of(rows))) as changed:
+            counts.append(changed, batch)
+            open_days = _days_from(table, changed, add_seconds(time, F.lit(-tallies.EPISODE_GAP_SECONDS)))
+            reopened = table.read(open_days).select("departure_airport", "first_departure_utc")
+            starts = changed.select("departure_airport", time).union(reopened)
+            since = starts.groupBy("departure_airport").agg(F.min(time).alias("since"))
+            members = look_up(counts.read(_days_from(counts, starts, time)), since, ["departure_airport"])
+            episodes = tallies.episodes(members.where(time >= F.col("since")).drop("since"))
+            table.replace(episodes.withColumn("day", utc_date(F.col("last_departure_utc"))), open_days, batch)
 
     return start_batches(source.stream, update, schedule)
 
 
-def read_disruption_episodes(spark: SparkSession, table_path: str, min_flights: int = 2) -> DataFrame:
+def read_disruption_episodes(spark: SparkSession, output: str, min_flights: int = 2) -> DataFrame:
     """The current episodes of ``keep_disruption_episodes``, those still open included."""
-    return _open_episodes(spark, table_path).read().where(F.col("flights") >= min_flights).drop("month")
+    return _open_episodes(spark, output).read().where(F.col("flights") >= min_flights).drop("day")

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gatewind.operators import reports, status
-from gatewind.operators.enrichment import enrich, needed_days
+from gatewind.operators.enrichment import ON_DEPARTURE_DAY, enrich, searched_airport_days
 from gatewind.plans.ingest import Destination
 from gatewind.session import cached
-from gatewind.sources.committed import Batch, CommittedTable
+from gatewind.sources import quarantine, receipts
+from gatewind.sources.committed import Batch, CombinedTable
 from gatewind.sources.store import open_store, reports_as_store_rows
 from gatewind.streaming.runner import Schedule, start_batches
-from gatewind.streaming.weather import open_hours
+from gatewind.streaming.weather import read_hours
 
 _BOARD_SCHEMA = """
     flight_number string, departure_airport string, arrival_airport string, scheduled_departure_local timestamp_ntz,
@@ -24,23 +25,24 @@ def ingest_flights(
 ) -> StreamingQuery:
     """Validate, enrich and store flight responses as they land.
 
-    Each batch reads the days that it needs from the hourly weather table at ``hours_path``, as it is at that time.
+    Each batch reads the airport-days that it needs from the hourly weather table at ``hours_path``, as it is then.
     """
 
     def ingest(rows: DataFrame, batch: Batch) -> None:
-        spark = rows.sparkSession
+        store = open_store(rows.sparkSession, destination.store)
         with cached(reports.split_payloads(rows)) as records:
-            destination.rejects(spark, "flights").append(reports.rejected_records(records), batch)
+            quarantine.add_batch(reports.rejected_records(records), destination.rejects_path("flights"), batch)
+            receipts.note(reports.usable_responses(records), store, batch)
             reported = reports.normalize_records(records)
-            hours = open_hours(spark, hours_path).read([day.isoformat() for day in needed_days(reported)])
-            open_store(spark, destination.store).append(reports_as_store_rows(enrich(reported, hours)), batch)
+            hours = read_hours(hours_path, searched_airport_days(reported, *ON_DEPARTURE_DAY))
+            store.append(reports_as_store_rows(enrich(reported, hours)), batch)
 
     return start_batches(payloads, ingest, schedule)
 
 
-def open_board(spark: SparkSession, path: str) -> CommittedTable:
+def open_board(spark: SparkSession, path: str) -> CombinedTable:
     """The status board. A flight's scheduled date is part of its identity, so its line never changes partition."""
-    return CommittedTable(spark, path, "scheduled_date", _BOARD_SCHEMA)
+    return CombinedTable(spark, path, "scheduled_date", _BOARD_SCHEMA, status.combine_board)
 
 
 def keep_status_board(payloads: DataFrame, board_path: str, schedule: Schedule) -> StreamingQuery:
@@ -49,6 +51,6 @@ def keep_status_board(payloads: DataFrame, board_path: str, schedule: Schedule)
     def update(rows: DataFrame, batch: Batch) -> None:
         entries = status.board_entries(reports.flight_reports(rows))
         dated = entries.withColumn("scheduled_date", F.col("scheduled_departure_local").cast("date"))
-        open_board(rows.sparkSession, board_path).merge(dated, status.combine_board, batch)
+        open_board(rows.sparkSession, board_path).append(dated, batch)
 
     return start_batches(payloads, update, schedule)

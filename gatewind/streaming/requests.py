@@ -21,7 +21,7 @@ def score_requests(
 ) -> StreamingQuery:
     """Answer each request once as it arrives, with a model that is loaded at the start and stays the same."""
     model = ModelRoot(raw_requests.sparkSession, model_root).load(version)
-    return start_batches(raw_requests, lambda rows, _: answer_requests(rows, model, output), schedule)
+    return start_batches(raw_requests, lambda rows, _: answer_requests(rows, model, output, ["request_id"]), schedule)
 
 
 def _open_health(spark: SparkSession, output: str) -> CommittedTable:

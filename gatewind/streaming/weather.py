@@ -6,29 +6,37 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gatewind import schemas
 from gatewind.operators import reports, weather
-from gatewind.operators.enrichment import attach_end_weather
+from gatewind.operators.enrichment import attach_end_weather, searched_airport_days
+from gatewind.operators.relational import keep_listed, newest_per_key
+from gatewind.schemas import AIRPORT_DAY
 from gatewind.session import cached
-from gatewind.sources.committed import Batch, CommittedTable
+from gatewind.sources import quarantine
+from gatewind.sources.committed import Batch, CombinedTable
 from gatewind.streaming.runner import Schedule, start_batches
 
 _HOURS_SCHEMA = f"""
     airport string, fetched_at timestamp, payload_id bigint, weather {schemas.WEATHER}, requested_day date"""
 _MATCHES_SCHEMA = f"""
     payload_id bigint, flight_index int, departure_airport string, departure_time_local timestamp_ntz,
-    weather_payload_id bigint, weather {schemas.WEATHER}, departure_date date"""
+    weather_fetched_at timestamp, weather_payload_id bigint, weather {schemas.WEATHER}, departure_date date"""
 
 
-def open_hours(spark: SparkSession, path: str) -> CommittedTable:
-    """The table of current hourly weather."""
-    return CommittedTable(spark, path, "requested_day", _HOURS_SCHEMA)
+def open_hours(spark: SparkSession, path: str) -> CombinedTable:
+    """The table of hourly weather. Its ``current`` rows are those of each airport-day's newest response."""
+    return CombinedTable(spark, path, "requested_day", _HOURS_SCHEMA, weather.newest_hours)
+
+
+def read_hours(path: str, airport_days: DataFrame) -> DataFrame:
+    """The current hours of some airport-days."""
+    table, wanted = open_hours(airport_days.sparkSession, path), airport_days.select(*AIRPORT_DAY).distinct()
+    return weather.newest_hours(keep_listed(table.read(table.partitions_of(wanted)), wanted, *AIRPORT_DAY))
 
 
 def upsert_hours(payloads: DataFrame, hours_path: str, quarantine_path: str, batch: Batch) -> None:
     """Quarantine the unusable responses of a batch, and let the others replace airport-days fetched earlier."""
-    spark = payloads.sparkSession
     with cached(weather.triage_payloads(payloads)) as triaged:
-        CommittedTable(spark, quarantine_path).append(weather.rejected_payloads(triaged), batch)
-        open_hours(spark, hours_path).merge(weather.current_hours(triaged), weather.newest_hours, batch)
+        quarantine.add_batch(weather.rejected_payloads(triaged), quarantine_path, batch)
+        open_hours(payloads.sparkSession, hours_path).append(weather.current_hours(triaged), batch)
 
 
 def keep_hours(payloads: DataFrame, hours_path: str, quarantine_path: str, schedule: Schedule) -> StreamingQuery:
@@ -36,9 +44,13 @@ def keep_hours(payloads: DataFrame, hours_path: str, quarantine_path: str, sched
     return start_batches(payloads, lambda rows, batch: upsert_hours(rows, hours_path, quarantine_path, batch), schedule)
 
 
-def open_matches(spark: SparkSession, output: str) -> CommittedTable:
+def _newest_matches(matches: DataFrame) -> DataFrame:
+    return newest_per_key(matches, reports.REPORT_KEY, [f"weather_{name}" for name in weather.FETCH_ORDER])
+
+
+def open_matches(spark: SparkSession, output: str) -> CombinedTable:
     """The table of reports with their departure weather, in the output folder of ``match_departure_weather``."""
-    return CommittedTable(spark, f"{output}/matches", "departure_date", _MATCHES_SCHEMA)
+    return CombinedTable(spark, f"{output}/matches", "departure_date", _MATCHES_SCHEMA, _newest_matches)
 
 
 def match_departure_weather(
@@ -46,8 +58,9 @@ def match_departure_weather(
 ) -> StreamingQuery:
     """Give every report its departure weather, whichever of the two arrives first, and follow revisions.
 
-    A report is written at once with the weather known so far. When weather lands for a date, the reports of that
-    date are matched again. Both inputs feed one query, so the two updates cannot race.
+    A report is written at once with the weather known so far. When a response becomes the current one of its airport
+    and day, the reports that depart there and then are matched again; a failed or outdated response touches none.
+    Both inputs feed one query, so the two updates cannot race.
     """
     both = flight_payloads.withColumn("is_weather", F.lit(False)).unionByName(
         weather_payloads.withColumn("is_weather", F.lit(True)), allowMissingColumns=True
@@ -63,18 +76,21 @@ def match_departure_weather(
 
 
 def _update_matches(flight_payloads: DataFrame, new_weather: DataFrame, output: str, batch: Batch) -> None:
-    spark = flight_payloads.sparkSession
-    hours, matches = open_hours(spark, f"{output}/hours"), open_matches(spark, output)
-    departure = [*reports.REPORT_KEY, "departure_airport", "departure_time_local"]
-    with cached(reports.split_payloads(flight_payloads)) as records:
-        CommittedTable(spark, f"{output}/quarantine/flights").append(reports.rejected_records(records), batch)
-        date = F.col("departure_time_local").cast("date").alias("departure_date")
-        arrived = reports.normalize_records(records).select(*departure, date)
-        revised_dates = hours.partitions_of(new_weather) & matches.partitions
-        unmatched = arrived.unionByName(matches.read(revised_dates).select(*arrived.columns))
-        known = hours.read(revised_dates | matches.partitions_of(arrived))
-        record = F.col("weather")
-        known = known.withColumn("weather", record.withField("payload_id", F.col("payload_id")))
-        matched = attach_end_weather(unmatched, known, "departure", "departure", "weather")
-        split = {"weather_payload_id": record["payload_id"], "weather": record.dropFields("payload_id")}
-        matches.replace(matched.withColumns(split), revised_dates, batch)
+    matches, hours_path = open_matches(flight_payloads.sparkSession, output), f"{output}/hours"
+    place, record = ["departure_airport", "departure_date"], F.col("weather")
+    departure = [*reports.REPORT_KEY, "departure_time_local", *place]
+    current = read_hours(hours_path, new_weather).select(*AIRPORT_DAY, "payload_id").distinct()
+    renewed = current.join(new_weather.select("payload_id"), "payload_id", "left_semi")
+    with (
+        cached(reports.split_payloads(flight_payloads)) as records,
+        cached(renewed.select(*AIRPORT_DAY).toDF(*place)) as revised,
+    ):
+        quarantine.add_batch(reports.rejected_records(records), f"{output}/quarantine/flights", batch)
+        arrived = reports.normalize_records(records).withColumn(place[1], F.col("departure_time_local").cast("date"))
+        affected = keep_listed(matches.read(matches.partitions_of(revised)), revised, *place)
+        with cached(arrived.select(*departure).union(affected.select(*departure)).distinct()) as unmatched:
+            known = read_hours(hours_path, searched_airport_days(unmatched, ("departure", "departure")))
+            known = known.withColumn("weather", record.withField("fetch", F.struct(*weather.FETCH_ORDER)))
+            matched = attach_end_weather(unmatched, known, "departure", "departure", "weather")
+            fetch = {f"weather_{name}": record["fetch"][name] for name in weather.FETCH_ORDER}
+            matches.append(matched.withColumns(fetch | {"weather": record.dropFields("fetch")}), batch)

@@ -5,6 +5,7 @@ import pytest
 from gatewind import cli
 from gatewind.sources.landing import land
 from gatewind.sources.tables import read_path, read_table
+from tests.samples import stored_flight, write_tables
 from tests.support import tuples
 
 
@@ -38,3 +39,15 @@ def test_a_query_is_run_by_name(spark, small_tables, capsys):
     assert "mean_delay_min" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="choose from .*delay_by_condition"):
         cli.main(["query", "--name=unknown", f"--data-dir={small_tables}"])
+
+
+def test_a_query_takes_its_own_parameters(spark, tmp_path):
+    flights = [stored_flight(n, f"2024-09-28T1{n}:00", departure_airport="AAA") for n in range(3)]
+    tables, output = write_tables(tmp_path, {"stored_flights": flights}), str(tmp_path / "result")
+    slot = ["--origin", "AAA", "--destination=XQN", "--departure=2024-09-28T11:00"]
+    cli.main(["query", "--name", "flights_at_slot", f"--data-dir={tables}", f"--output={output}", *slot])
+    assert tuples(read_path(spark, output), "record_id") == [(1,)]
+    tuning = cli.build_parser("tune_forest_model").parse_args(["query", "--name=", "--data-dir=", "--depths=3,5"])
+    assert tuning.depths == [3, 5]
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--name=delay_by_condition", f"--data-dir={tables}", *slot])

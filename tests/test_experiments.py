@@ -17,7 +17,7 @@ from gatewind.plans import experiments, ingest, refresh, training
 from gatewind.queries import models
 from tests import samples
 from tests.samples import flight_json, flight_payload, frame, local, weather_payload
-from tests.support import Stopped, tuples
+from tests.support import Stopped, stop_at_commit, tuples
 
 FLIGHTS = samples.learnable_flights(1200)
 
@@ -88,9 +88,19 @@ def test_a_refresh_resumes_and_serves_only_a_model_that_is_no_worse(spark, fligh
         frame(spark, "weather_payloads", []),
         frame(spark, "polled_airports", [{"airport": "XQH"}]),
     ]
-    with patch.object(ModelRoot, "serve", side_effect=Stopped), pytest.raises(Stopped):
-        refresh.refresh_and_retrain(*inputs, run)
+    stops = [
+        patch.object(RunLog, "record", side_effect=Stopped),
+        stop_at_commit(f"{run.run_folder}/journal"),
+        patch.object(ModelRoot, "serve", side_effect=Stopped),
+        stop_at_commit(f"{run.run_folder}/journal"),
+    ]
+    for stop in stops:
+        with stop, pytest.raises(Stopped):
+            refresh.refresh_and_retrain(*inputs, run)
     journal = refresh.refresh_and_retrain(*inputs, run)
+    assert ModelRoot(spark, run.model_root).versions() == [1]
+    assert tuples(RunLog(spark, run.run_folder).runs(), "run_id", "model_version") == [(run.run_id, 1)]
+    assert tuples(journal, "previous_version") == [(None,)] * 3
     shown = ["step_no", "outcome", "model_version"]
     assert tuples(journal, *shown) == [(1, "merged", None), (2, "trained", 1), (3, "switched", 1)]
     assert tuples(journal.where("step = 'merge'"), "flights") == [(len(FLIGHTS) + 1,)]

@@ -52,7 +52,6 @@ def test_utc_periods_ignore_the_session_zone(apply):
 
 
 def test_a_body_must_be_json_as_a_whole(spark, apply):
-    bodies.allow_repeated_keys(spark)
     valid = ['{"a": 1}', " [1, 2]\n", "null", '{"a": 1, "a": 2}']
     invalid = ['{"a": 1} x', '{"a": 1}{"a": 2}', "1, 2", '{"a": 1}] [', "{'a': 1}", '{"a": NaN}', '{"a": 1,}', "", None]
     verdicts = apply(lambda body: bodies.is_json(bodies.parse(body), body), "string", valid + invalid)

@@ -3,6 +3,7 @@
 import csv
 import math
 import sys
+from datetime import timedelta
 from pathlib import Path
 from unittest.mock import patch
 
@@ -11,8 +12,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gatewind.models import insights
-from gatewind.models.encoding import Encoding, IndicatorEncoding
+from gatewind.models import insights, least_squares
+from gatewind.models.encoding import ROUTE_FEATURE, Encoding, IndicatorEncoding, MeanEncoding
 from gatewind.models.estimators import ForestSettings, NoTrainingRowsError, fit_forest, fit_linear
 from gatewind.models.features import (
     CATEGORICAL,
@@ -65,11 +66,11 @@ def delays_by_request(answers) -> list[float | None]:
     return [delay for _, delay in tuples(answers, "request_id", "prediction_delay")]
 
 
-def least_squared_error(examples: pd.DataFrame, categories) -> float:
+def least_squares_predictions(examples: pd.DataFrame, categories) -> np.ndarray:
     blocks = [pd.get_dummies(examples[feature.column], dummy_na=True) for feature in categories]
     design = pd.concat([examples[[feature.column for feature in NUMERIC]], *blocks], axis=1).to_numpy(float)
     coefficients = np.linalg.pinv(design.T @ design, 1e-13, hermitian=True) @ (design.T @ examples.label.to_numpy())
-    return float(np.mean((design @ coefficients - examples.label) ** 2))
+    return design @ coefficients
 
 
 @pytest.mark.parametrize("broadcast_limit", [1 << 20, 0])
@@ -117,13 +118,35 @@ def test_the_forest_depends_on_neither_layout_nor_test_flights(flights, forest):
 
 
 def test_the_route_matters_most_to_the_forest(forest):
-    ranking = insights.feature_importance(forest.model).orderBy("place").toPandas()
+    ranking = insights.feature_importance(forest.model, forest.predictions.where("is_test")).orderBy("place").toPandas()
     assert sorted(ranking.feature) == sorted(feature.field for feature in FEATURES)
     assert list(ranking.feature[:3]) == ["DepartureAirport", "ArrivalAirport", "DeparturePrecipMM"]
     assert ranking.importance.sum() == pytest.approx(1)
     assert np.allclose(ranking.groupby("feature_group").importance.transform("sum"), ranking.group_importance)
 
 
+def test_a_destination_without_effect_has_no_importance(spark):
+    hours = {"XQH": 1, "XQN": 2, "ZZA": 5, " zza": 3, None: 4}
+    rows = [row | {"arrival_delay_duration": 3600 * hours[row["departure_airport"]]} for row in learnable_flights(1000)]
+    examples = usable(labelled_examples(frame(spark, "stored_flights", rows)))
+    model = fit_forest(examples.where("NOT is_test"), SMALL_FOREST)
+    shares = dict(tuples(insights.feature_importance(model, examples.where("is_test")), "feature", "importance"))
+    assert shares["DepartureAirport"] > 0.95
+    assert tuples(insights.feature_importance(model, examples.limit(0)), "importance") == [(None,)] * 22
+
+
+def test_no_label_enters_its_own_flights_inputs(spark):
+    def training_vectors(first_label: float) -> list:
+        first = stored_flight(-1, arrival_airport="ONCE", arrival_delay_duration=first_label)
+        examples = usable(labelled_examples(frame(spark, "stored_flights", [first, *learnable_flights(30)])))
+        _, vectors = MeanEncoding.fit(examples, examples, (*CATEGORICAL, ROUTE_FEATURE))
+        return [row.features for row in vectors.orderBy("record_id").collect()]
+
+    punctual, late = training_vectors(0.0), training_vectors(1e6)
+    assert punctual[0] == late[0]
+    assert punctual[1:] != late[1:]
+
+
 def test_counting_weekdays_from_one_moves_only_fridays_into_the_weekend(spark):
     days = [
         stored_flight(n, f"2024-09-{2 + n % 7:02}T10:00", arrival_delay_duration=7200.0 if n % 7 >= 5 else 3600.0)
@@ -135,13 +158,22 @@ def test_counting_weekdays_from_one_moves_only_fridays_into_the_weekend(spark):
     assert impact == [(day, 40, 40 if day == 4 else 0) for day in range(7)]
 
 
-@pytest.mark.parametrize("normal_equations_width", [4096, 0])
-def test_either_solver_comes_close_to_the_least_squared_error(spark, medium_tables, normal_equations_width):
+def test_every_linear_prediction_is_that_of_numpy(spark, medium_tables):
     examples = usable(labelled_examples(read_table(spark, medium_tables, "stored_flights")))
-    with patch("gatewind.models.estimators.NORMAL_EQUATIONS_WIDTH", normal_equations_width):
-        fitted = fit_linear(examples).predict(examples).toPandas()
-    error = np.mean((fitted.raw_prediction - fitted.label) ** 2)
-    assert error == pytest.approx(least_squared_error(fitted, [FLIGHT_NUMBER, *CATEGORICAL]), rel=0.002)
+    fitted = fit_linear(examples).predict(examples).toPandas()
+    expected = least_squares_predictions(fitted, [FLIGHT_NUMBER, *CATEGORICAL])
+    assert np.abs(fitted.raw_prediction - expected).max() < 0.01
+
+
+def test_thousands_of_categories_are_fitted_as_exactly(spark):
+    rows = [row | {"flight_number": str(row["record_id"])} for row in learnable_flights(5000)]
+    examples = usable(labelled_examples(frame(spark, "stored_flights", rows)))
+    assert fit_linear(examples).predict(examples).where("abs(raw_prediction - label) > 0.01").count() == 0
+
+
+def test_a_fit_that_does_not_converge_is_an_error(flights):
+    with patch.object(least_squares, "STEPS_PER_COEFFICIENT", 0), pytest.raises(least_squares.NotConvergedError):
+        fit_linear(usable(labelled_examples(flights)))
 
 
 @pytest.mark.parametrize("fit", [fit_linear, lambda examples: fit_forest(examples, SMALL_FOREST)])
@@ -187,11 +219,33 @@ def test_requests_are_answered_once_and_invalid_ones_quarantined(spark, forest,
     assert quarantined == [("ArrivalCondition,ArrivalHour", invalid["body"])]
 
 
+def test_two_versions_scored_into_one_output_each_give_their_own_answers(spark, tmp_path):
+    models, landing = ModelRoot(spark, str(tmp_path / "models")), str(tmp_path / "landing")
+    land(frame(spark, "prediction_requests", [request(1)]), landing)
+    for seconds in (600.0, 9000.0):
+        flown = frame(spark, "stored_flights", [stored_flight(1, arrival_delay_duration=seconds)])
+        models.save(fit_linear(usable(labelled_examples(flown)), CATEGORICAL))
+    for version, seconds in [(1, 600.0), (2, 9000.0), (1, 600.0)]:
+        answers = scoring.score_requests(spark, landing, str(tmp_path / "models"), version, str(tmp_path / "output"))
+        assert tuples(answers, "prediction_delay", "model") == [(seconds, models.path_of(version))]
+
+
+def test_a_lateness_model_is_backtested_against_lateness_and_may_predict_early(spark, tmp_path):
+    days = [stored_flight(n, f"2024-09-{1 + n % 28:02}T10:00") for n in range(280)]
+    early = [row | {"arrival_time_local": row["arrival_time_local"] - timedelta(minutes=5)} for row in days]
+    flights, folder = frame(spark, "stored_flights", early), str(tmp_path / "models")
+    run = training.train_forest(flights, DEFAULT_CUTOFF, folder, SMALL_FOREST, label="arrival_lateness_s")
+    result = scoring.backtest(flights, DEFAULT_CUTOFF, folder, run.model_version, str(tmp_path / "backtest"))
+    assert set(tuples(result, "actual_s", "predicted_s", "verdict")) == {(-300.0, -300.0, "equal")}
+    line = training.train_linear(flights, str(tmp_path / "runs"), label="arrival_lateness_s")
+    assert line.preview == [(-5.0, -5.0)] * 5
+
+
 def test_a_request_built_from_a_flight_gets_that_flights_prediction(flights, forest, tmp_path):
     fields = F.struct(*[F.col(feature.column).alias(feature.field) for feature in FEATURES])
     built = requests.build_requests(history(flights)).where("is_complete AND record_id >= 0")
     sent = built.select("record_id", "inserted_at", F.to_json(fields)).toDF("request_id", "received_at", "body")
-    answered = scoring.answer_requests(sent, forest.model, str(tmp_path)).read()
+    answered = scoring.answer_requests(sent, forest.model, str(tmp_path))
     answers = tuples(answered, "request_id", "prediction_delay")
     assert len(answers) > 500
     assert set(answers) <= set(tuples(forest.predictions, "record_id", "predicted_s"))

@@ -3,15 +3,19 @@
 import random
 import re
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gatewind.models.encoding import IndicatorEncoding
+from gatewind.models.features import with_features
 from gatewind.operators import coverage, enrichment, evaluation, flights, network, ordered, reports, weather
 from gatewind.plans import ingest
 from gatewind.queries import dashboard, features, feeds, models
 from gatewind.schemas import FLIGHT_PAYLOADS
+from gatewind.session import checkpoint
 from gatewind.sources.landing import land, read_landed
 from tests.samples import flight_payload, frame, local, stored_flight, utc, weather_payload, whole_day
 from tests.support import final_plan, tuples
@@ -46,11 +50,29 @@ def test_a_hot_route_is_split_when_it_meets_its_mean(copies):
     [(feeds.enrich_flights, 2), (feeds.lateness_by_condition, 2), (features.unseen_request_categories, 1)],
 )
 def test_each_body_is_parsed_once(spark, small_tables, as_on_a_cluster, query, inputs):
-    plan = final_plan(query(spark, small_tables))
+    with patch.object(feeds, "checkpoint", side_effect=feeds.checkpoint) as saving:
+        result = query(spark, small_tables)
+    plan = "".join(map(final_plan, [result, *[call.args[0] for call in saving.call_args_list]]))
     assert plan.count("parseJson") == inputs
     assert not re.search("Cartesian|NestedLoop|Python", plan)
 
 
+def test_weather_of_other_airport_days_is_not_parsed(spark, small_tables, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    assert re.search(r"PushedFilters: \[In\(requested_day", final_plan(feeds.enrich_flights(spark, small_tables)))
+    keys = [("XQH", "2024-10-03"), ("XQN", "2024-10-03"), ("XQH", "2024-10-04")]
+    payloads = checkpoint(frame(spark, "weather_payloads", [weather_payload(1, whole_day(), *key) for key in keys]))
+    is_needed = (F.col("airport") == "XQH") & (F.col("requested_day") == date(2024, 10, 3))
+    trapped = payloads.withColumn("body", F.when(is_needed, F.col("body")).otherwise(F.raise_error("parsed")))
+    assert weather.needed_hours(trapped, payloads.where(is_needed)).count() == 24
+
+
+def test_a_hot_category_is_split_when_it_meets_a_large_vocabulary(copies):
+    rows = with_features(copies)
+    with patch("gatewind.operators.relational.SMALL_TABLE_BYTES", 0):
+        assert final_plan(IndicatorEncoding.fit(rows).encode(rows)).count("skew=true") == 4
+
+
 def test_reports_need_no_shuffle(spark, small_tables):
     payloads = spark.read.parquet(f"{small_tables}/flight_payloads.parquet")
     assert "Exchange" not in final_plan(reports.flight_reports(payloads))

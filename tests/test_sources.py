@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gatewind import schemas, session
 from gatewind.sources.airports_csv import read_airports_csv, write_airports_csv
-from gatewind.sources.committed import Batch, CommittedTable, ConcurrentCommitError
+from gatewind.sources.committed import Batch, CombinedTable, CommittedTable, ConcurrentCommitError
 from gatewind.sources.landing import land, read_landed
 from gatewind.sources.tables import read_path
 from tests.samples import flight_payload, frame, local, utc
@@ -54,10 +54,23 @@ def test_replacing_a_partition_leaves_the_others_and_earlier_readers_alone(table
     assert [Path(folder).is_dir() for folder in table().unused_folders()] == [True, True]
 
 
-def test_merging_rewrites_only_the_touched_partitions(table, rows):
-    def add_up(both):
-        return both.groupBy("day").agg(F.sum("key").cast("int").alias("key"))
+def add_up(rows):
+    return rows.groupBy("day").agg(F.sum("key").cast("int").alias("key"))
+
+
+def test_fifty_batches_leave_few_folders_and_rewrite_no_other_partition(spark, rows, tmp_path):
+    totals = CombinedTable(spark, str(tmp_path), "day", SCHEMA, add_up)
+    totals.append(rows((7, MONDAY)))
+    monday, most_folders = totals.folders(), 0
+    for number in range(50):
+        totals.append(rows((1, TUESDAY)), Batch("stream", number))
+        most_folders = max(most_folders, len(totals.folders([str(TUESDAY)])))
+    assert most_folders == 12
+    assert totals.folders([str(MONDAY)]) == monday
+    assert tuples(totals.current(), "key") == [(7,), (50,)]
 
+
+def test_merging_rewrites_only_the_touched_partitions(table, rows):
     table().merge(rows((1, MONDAY), (2, TUESDAY), (3, TUESDAY)), add_up)
     monday_files = table().read([str(MONDAY)]).inputFiles()
     table().merge(rows((10, TUESDAY)), add_up)

@@ -21,7 +21,17 @@ from gatewind.sources.store import open_store, reports_as_store_rows
 from gatewind.sources.tables import TABLE_SCHEMAS, read_path
 from gatewind.streaming import delays, flights, requests, weather
 from gatewind.streaming.runner import Schedule
-from tests.samples import flight_json, flight_payload, frame, learnable_flights, odd_rows, stored_flight, utc
+from tests.samples import (
+    flight_json,
+    flight_payload,
+    frame,
+    learnable_flights,
+    odd_rows,
+    stored_flight,
+    utc,
+    weather_payload,
+    whole_day,
+)
 from tests.support import assert_same_rows, stop_at_commit, tuples
 
 ODD = odd_rows()
@@ -81,12 +91,12 @@ def test_ingest(spark, replay, whole, output):
 def test_status_board(spark, replay, whole, output):
     replay(lambda stream, when: flights.keep_status_board(stream, output, when), output, "flight_payloads")
     expected = status.combine_board(status.board_entries(reports.flight_reports(whole("flight_payloads"))))
-    assert_holds(flights.open_board(spark, output).read(), expected)
+    assert_holds(flights.open_board(spark, output).current(), expected)
 
 
 def test_weather_revisions(spark, replay, whole, output):
     replay(lambda stream, when: weather.keep_hours(stream, output, f"{output}-bad", when), output, "weather_payloads")
-    assert_holds(weather.open_hours(spark, output).read(), hourly_weather(whole("weather_payloads")))
+    assert_holds(weather.open_hours(spark, output).current(), hourly_weather(whole("weather_payloads")))
     unusable = triage_payloads(whole("weather_payloads")).where("verdict <> 'ok'")
     assert_holds(read_path(spark, f"{output}-bad"), unusable.select("payload_id", "verdict"))
 
@@ -99,7 +109,26 @@ def test_weather_that_arrives_after_its_flights(spark, replay, whole, output):
     reported = reports.flight_reports(whole("flight_payloads"))
     enriched = enrichment.enrich(reported, hourly_weather(whole("weather_payloads")))
     expected = enriched.select(*reports.REPORT_KEY, F.col("departure_weather").alias("weather"))
-    assert_holds(weather.open_matches(spark, output).read(), expected)
+    assert_holds(weather.open_matches(spark, output).current(), expected)
+
+
+def test_only_the_flights_of_a_revised_airport_day_are_matched_again(spark, output, tmp_path):
+    def written_after(reported: list[dict], observed: list[dict]) -> list[tuple]:
+        streams = []
+        for table, rows in (("flight_payloads", reported), ("weather_payloads", observed)):
+            land(frame(spark, table, rows), str(tmp_path / table))
+            streams.append(stream_landed(spark, str(tmp_path / table), TABLE_SCHEMAS[table]))
+        weather.match_departure_weather(*streams, output, Schedule(str(tmp_path / "checkpoint"))).awaitTermination()
+        return tuples(weather.open_matches(spark, output).read(), "departure_airport", "weather_payload_id")
+
+    both_ways = flight_payload(1, [flight_json(), flight_json(route=("XQN", "XQH"))])
+    first = written_after([both_ways], [weather_payload(5, whole_day()), weather_payload(6, whole_day(), "XQN")])
+    folders = weather.open_matches(spark, output).folders()
+    failed, outdated = weather_payload(7, whole_day(), http_status=500), weather_payload(2, whole_day())
+    assert written_after([], [failed, outdated]) == first
+    assert written_after([], [weather_payload(8, whole_day())]) == [("XQH", 5), ("XQH", 8), ("XQN", 6)]
+    assert set(folders) < set(weather.open_matches(spark, output).folders())
+    assert tuples(weather.open_matches(spark, output).current(), "weather_payload_id") == [(6,), (8,)]
 
 
 def test_scoring(spark, replay, whole, output):
@@ -112,7 +141,7 @@ def test_scoring(spark, replay, whole, output):
         return requests.score_requests(stream, root, version, output, when)
 
     replay(start, f"{output}/answers", "prediction_requests")
-    scoring.answer_requests(whole("prediction_requests"), model, f"{output}-batch")
+    scoring.answer_requests(whole("prediction_requests"), ModelRoot(spark, root).load(version), f"{output}-batch")
     for table in ("answers", "quarantine"):
         assert_holds(read_path(spark, f"{output}/{table}"), read_path(spark, f"{output}-batch/{table}"))
 
@@ -151,7 +180,7 @@ def test_a_running_stream_takes_files_as_they_land(spark, output, tmp_path):
     finally:
         query.stop()
     board = flights.open_board(spark, output)
-    assert (board.version, tuples(board.read(), "state", "payload_id", "reports")) == (3, [("landed", 3, 3)])
+    assert (board.version, tuples(board.current(), "state", "payload_id", "reports")) == (3, [("landed", 3, 3)])
 
 
 def test_two_streams_into_one_table_do_not_confuse_their_batch_numbers(spark, output, tmp_path):
@@ -169,10 +198,34 @@ def test_hourly_delays_follow_a_stores_appends_but_not_its_rewrites(spark, whole
         store.replace(store.read())
         store.stage(store.read())
         delays.keep_hourly_delays(delays.follow_stored_flights(spark, store_path), output, schedule).awaitTermination()
-    expected = tallies.delay_figures(tallies.combine_delay_tallies(tallies.hourly_tallies(whole("stored_flights"))))
+    counted = tallies.hourly_tallies(whole("stored_flights").withColumn("sign", F.lit(1)))
+    expected = tallies.delay_figures(tallies.combine_delay_tallies(counted))
     assert_holds(delays.read_hourly_delays(spark, output), expected)
 
 
+def test_figures_and_episodes_follow_a_load_an_append_and_mixed_merges(spark, output, tmp_path):
+    destination = ingest.Destination(str(tmp_path / "store"), str(tmp_path / "quarantine"))
+
+    def report(job, payload_id: int, *departures: tuple[str, str]) -> None:
+        times = [(f"2024-10-03T{due}", f"2024-10-03T{left}") for due, left in departures]
+        payload = flight_payload(payload_id, [flight_json("012", due, departed=left) for due, left in times])
+        job(frame(spark, "flight_payloads", [payload]), frame(spark, "weather_payloads", []), destination)
+
+    def figures() -> tuple:
+        source = delays.follow_stored_flights(spark, destination.store)
+        for name, keep in {"hours": delays.keep_hourly_delays, "spells": delays.keep_disruption_episodes}.items():
+            keep(source, f"{output}/{name}", Schedule(str(tmp_path / name))).awaitTermination()
+        totals = delays.read_hourly_delays(spark, f"{output}/hours").agg(F.sum("flights"), F.sum("late_departures"))
+        return *totals.first(), tuples(delays.read_disruption_episodes(spark, f"{output}/spells"), "flights")
+
+    ingest.load_flights(frame(spark, "stored_flights", [stored_flight(1, "2024-10-03T10:00")]), destination.store)
+    report(ingest.append_new_flights, 1, ("09:00", "09:45"))
+    report(ingest.upsert_flight_status, 2, *[(f"{hour}:00", f"{hour}:45") for hour in range(10, 16)])
+    assert figures() == (7, 7, [(7,)])
+    report(ingest.upsert_flight_status, 3, ("11:00", "11:05"))
+    assert figures() == (7, 6, [(2,), (4,)])
+
+
 def test_a_late_departure_unites_episodes_across_a_months_end(spark, output, tmp_path):
     folder, schedule = str(tmp_path / "flights"), Schedule(str(tmp_path / "checkpoint"))
 
