@@ -87,7 +87,7 @@ def drop_leaks(documents: DataFrame, items: DataFrame, settings: Matching = Matc
     key = unused_name(documents, "key")
     leaks = find_leaks(documents, items, settings).select(F.struct("doc_id", "text_key").alias(key))
     leaks = checkpoint(leaks.distinct())
-    leaks = broadcast_if_small(leaks, leaks.agg(measured_bytes(F.lit(""))).first()[0])
+    leaks = broadcast_if_small(leaks, leaks.agg(measured_bytes()).first()[0])
     own_key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"))
     return documents.withColumn(key, own_key).join(leaks, key, "left_anti").drop(key)
 

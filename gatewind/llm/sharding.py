@@ -51,7 +51,7 @@ def assign_shards(rows: DataFrame, weights: Sequence[float], key: str = "doc_id"
     sizes = placed.groupBy("shard", part).agg(F.count("*").alias(size))
     rows_before = F.sum(size).over(Window.partitionBy("shard").orderBy(part)) - F.col(size)
     slices = checkpoint(sizes.withColumn(first, rows_before))
-    table_bytes, total, largest = slices.agg(measured_bytes(F.lit("")), F.sum(size), F.max(size)).first()
+    table_bytes, total, largest = slices.agg(measured_bytes(), F.sum(size), F.max(size)).first()
     placed = placed.join(broadcast_if_small(slices, table_bytes), ["shard", part])
 
     # Only copies of one and the same row can crowd a slice beyond a partition's share.
