@@ -70,13 +70,13 @@ def license_notices(
     text: Column | str, templates: Sequence[Template] = TEMPLATES, cues: str = CUES, tolerance: float = 0.2
 ) -> Column:
     """All the notices in a whole text, in order, as an array of ``Notice``; empty for a null text."""
-    Scanner(templates, cues, tolerance)
+    any_cue = Scanner(templates, cues, tolerance).any_cue
 
     @F.arrow_udf(from_arrow_type(_NOTICES))
     def scan_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = Scanner(templates, cues, tolerance)
         for texts in batches:
-            has_cue = pc.match_substring_regex(texts, cues, ignore_case=True).to_pylist()
+            has_cue = pc.match_substring_regex(texts, any_cue, ignore_case=True).to_pylist()
             found = (scanner.scan(text.as_py()) if is_candidate else [] for text, is_candidate in zip(texts, has_cue))
             yield pa.array([[notice._asdict() for notice in notices] for notices in found], _NOTICES)
 
@@ -93,6 +93,10 @@ def _normalize(word: str) -> str:
     return _EQUIVALENTS.get(word := word.lower(), word)
 
 
+def _words(text: str) -> list[str]:
+    return [_normalize(word) for word in _WORD.findall(text)]
+
+
 def _compressor(dictionary: bytes = b"") -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters.from_level(5, source_size=4096, min_match=4)
     raw = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if dictionary else None
@@ -114,19 +118,25 @@ class Scanner:
     def __init__(self, templates: Sequence[Template] = TEMPLATES, cues: str = CUES, tolerance: float = 0.2):
         self._cue, self._tolerance = re.compile(cues), tolerance
         self._licenses = [template.license for template in templates]
-        self._wordings = [[_normalize(word) for word in _WORD.findall(template.text)] for template in templates]
+        self._wordings = [_words(template.text) for template in templates]
         self._decisive = _NEGATIONS | _DECISIVE_WORDS | set(re.findall(r"[a-z]\w*", " ".join(self._licenses).lower()))
         self._plain, self._primed = _compressor(), [_compressor(_encode(words)) for words in self._wordings]
         self._own_savings = [self._savings(words)[number] for number, words in enumerate(self._wordings)]
         self._reach = int(max(map(self._cue_distance, templates)) * (1 + tolerance)) + 1
         self._stride = int(max(map(len, self._wordings)) * (1 + tolerance)) + 1
 
+    @property
+    def any_cue(self) -> str:
+        """A pattern that every text with a notice matches: the cues, and the words that stand for one."""
+        stand_ins = [word for word, meaning in _EQUIVALENTS.items() if self._cue.search(meaning)]
+        return "|".join([self._cue.pattern, *stand_ins])
+
     def _cue_places(self, words: Sequence[str]) -> list[int]:
-        return [place for place, word in enumerate(words) if self._cue.search(word.lower())]
+        return [place for place, word in enumerate(words) if self._cue.search(word)]
 
     def _cue_distance(self, template: Template) -> int:
         """How many words from a cue the template reaches."""
-        words = _WORD.findall(template.text)
+        words = _words(template.text)
         if not (cues := self._cue_places(words)):
             raise ValueError(f"a template of {template.license} has none of the cues {self._cue.pattern}")
         return max(min(abs(place - cue) for cue in cues) for place in range(len(words)))

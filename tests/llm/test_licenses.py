@@ -70,6 +70,11 @@ def test_own_templates_need_a_cue():
         Scanner(own)
 
 
+def test_a_notice_whose_only_cue_is_an_equivalent_word_is_found(spark):
+    found = scan_licenses(documents(spark, [(1, "Photo published under CC BY-SA 4.0")]))
+    assert tuples(found, "license", "confirmed") == [("CC-BY-SA-4.0", True)]
+
+
 def test_every_row_is_reported_and_whole_texts_are_read(spark):
     long_text = f"\U0001f600 {prose(60_000, 3)}\nAll rights reserved."
     rows = [*enumerate(ODD_TEXTS), (None, long_text), (None, long_text)]
