@@ -37,7 +37,7 @@ def daily_tallies(flights: DataFrame) -> DataFrame:
 
 
 def hourly_tallies(changes: DataFrame) -> DataFrame:
-    """Partial delay tallies per origin and UTC ``hour_start``, with its ``day``. A ``sign`` of -1 takes a flight off."""
+    """Partial tallies per origin and UTC ``hour_start``, with its ``day``. Each flight counts as its ``sign``."""
     departure = F.col("departure_time_utc")
     timed = changes.withColumns({"hour_start": utc_hour(departure), "day": utc_date(departure)})
     return _delay_tallies(timed, F.col("sign"), "hour_start", "day")
