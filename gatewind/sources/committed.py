@@ -54,8 +54,8 @@ class _Part(NamedTuple):
 
     partition: str
     tier: int = 0
-    first: str | None = None
-    last: str | None = None
+    first_day: int | None = None
+    last_day: int | None = None
 
 
 @dataclass(frozen=True)
@@ -164,10 +164,11 @@ class CommittedTable:
 
     def read_dated(self, dates: Collection[date]) -> DataFrame:
         """The rows whose noted date is one of these. Only folders whose range holds one are opened."""
+        days = [(day - date(1970, 1, 1)).days for day in dates]
         folders = [
             folder
             for folder, part in self._head.folders.items()
-            if part.first is None or any(part.first <= day.isoformat() <= part.last for day in dates)
+            if part.first_day is None or any(part.first_day <= day <= part.last_day for day in days)
         ]
         return self._read_folders(folders).where(F.col(self._noted_date).isin(list(dates)))
 
@@ -209,12 +210,12 @@ class CommittedTable:
         ranges = self._noted_ranges(self._read_folders(list(leaves), rows.schema)) if self._noted_date else {}
         return Staged({leaf: _Part(day, tier, *ranges.get(day, ())) for leaf, day in leaves.items()}, rows.schema)
 
-    def _noted_ranges(self, written: DataFrame) -> dict[str, tuple[str, str]]:
-        """Each partition's least and greatest noted date as texts, which are empty if it has none."""
-        pairs = written.select(self._partition_by, self._noted_date).distinct()
-        day, noted = (F.col(name).cast("string") for name in pairs.columns)
-        ranges = pairs.groupBy(day).agg(F.min(noted), F.max(noted)).collect()
-        return {partition or _NULL_PARTITION: (first or "", last or "") for partition, first, last in ranges}
+    def _noted_ranges(self, written: DataFrame) -> dict[str, tuple[int, int]]:
+        """Each partition's least and greatest noted date in days since 1970, or an empty range if it has none."""
+        days = F.unix_date(self._noted_date)
+        ends = F.coalesce(F.min(days), F.lit(1)), F.coalesce(F.max(days), F.lit(0))
+        ranges = written.groupBy(F.col(self._partition_by).cast("string")).agg(*ends).collect()
+        return {partition or _NULL_PARTITION: (first, last) for partition, first, last in ranges}
 
     def _leaves(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in self._folder.names(f"{folder}/*=*")]
