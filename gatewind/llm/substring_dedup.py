@@ -14,23 +14,24 @@ documents. Windows are compared by 96 bits of hash: among 10^12 of them, the odd
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewind.llm.arrays import cover, expand, hash_windows, random_bits, starts_run
 from gatewind.llm.rows import columns_of, text_key, unused_name
-from gatewind.llm.tasks import whole_groups
 from gatewind.llm.words import Words, chunks
 from gatewind.session import checkpoint
 
 WINDOW_WORDS = 20
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LAST_ID = np.iinfo(np.int64).max
-_ANCHORS_AT_ONCE = 100_000
+_REMEMBERED_ANCHORS = 50_000
 _PLACES = "id long, key long, start int"
 _CUT_TEXT = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
@@ -65,15 +66,21 @@ def remove_repeats(
     steps = _Steps(window_words, anchors)
     document, shared, firsts, cut = (unused_name(documents, name) for name in ("document", "shared", "firsts", "cut"))
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
-    keyed = documents.withColumn(document, F.struct(order.alias("id"), text_key().alias("key")))
+    # Only texts that share an id need a hash to tell them apart. A constant costs the shuffles next to nothing.
+    ids_are_unique = documents.groupBy(order).count().where(F.col("count") > 1).isEmpty()
+    key = F.lit(0).cast("long") if ids_are_unique else text_key()
+    keyed = documents.withColumn(document, F.struct(order.alias("id"), key.alias("key")))
 
     def by_document(places: DataFrame, name: str) -> DataFrame:
         lists = places.groupBy("id", "key").agg(F.collect_set("start").alias(name))
         return lists.select(F.struct("id", "key").alias(document), name)
 
-    hashed = keyed.select(f"{document}.*", "text").mapInArrow(steps.anchors, f"anchor long, {_PLACES}, shared boolean")
+    # Where a task sends an anchor depends on the texts before it, so a retried task must see them in the same order.
+    texts = keyed.select(f"{document}.*", "text").sortWithinPartitions("id", "key")
+    hashed = texts.mapInArrow(steps.anchors, f"anchor long, {_PLACES}, shared boolean")
     repeated = hashed.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_shared_anchors, _PLACES)
-    shared_anchors = checkpoint(by_document(repeated, shared))
+    with _freeing_shuffles(documents.sparkSession):
+        shared_anchors = checkpoint(by_document(repeated, shared))
 
     # Keeping all columns here lets both joins read one shuffle of the documents.
     anchored = keyed.join(shared_anchors.hint("merge"), document)
@@ -90,6 +97,17 @@ def remove_repeats(
     return results.withColumns(added).drop(document, shared, firsts, cut)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _has_twin(ordered: np.ndarray) -> np.ndarray:
     """Whether each element of a sorted array equals a neighbour."""
     follows = ~starts_run(ordered)
@@ -97,9 +115,12 @@ def _has_twin(ordered: np.ndarray) -> np.ndarray:
 
 
 def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in whole_groups(batches, "anchor", _ANCHORS_AT_ONCE):
-        is_shared = _has_twin(table["anchor"].to_numpy()) | table["shared"].to_numpy()
-        yield from table.select(["id", "key", "start"]).filter(is_shared).to_batches()
+    """The places of the sorted anchors that are shared. A batch's last row is judged again beside the next batch."""
+    carried = []
+    for batch in batches:
+        rows, carried = pa.concat_batches([*carried, batch]), [batch[-1:]]
+        is_shared = _has_twin(rows["anchor"].to_numpy()) | rows["shared"].to_numpy(zero_copy_only=False)
+        yield rows.select(["id", "key", "start"]).filter(is_shared)
 
 
 def _flatten(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -115,28 +136,33 @@ class _Steps:
     positions: DifferenceCover
 
     def anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The hash and place of every anchor, and whether its own chunk already shows it to be shared.
+        """The hash and place of every anchor, and whether this task already knows it to be shared.
 
-        One occurrence per chunk is enough to meet those of other chunks. The others get random hashes, which spread
-        a frequent anchor over all tasks.
+        Of a frequent anchor, one occurrence is enough to meet those of other tasks. The others get random hashes,
+        which spread them over all tasks.
         """
-        length = self.window_words - self.positions.period + 1
-        is_anchor = np.isin(np.arange(self.positions.period), self.positions.remainders)
+        frequent = np.empty(0, np.uint64)
         for batch in batches:
             for chunk in chunks(batch["text"]):
                 ids, keys, texts = batch[chunk].columns
-                words = Words.verbatim(texts)
-                owners, starts = words.windows(length)
-                chosen = is_anchor[starts % len(is_anchor)] & (words.counts >= self.window_words)[owners]
-                owners, starts = owners[chosen], starts[chosen]
-                hashes = hash_windows(words.hashes(), words.bounds[owners] + starts, length)
-                order, is_shared = np.argsort(hashes, kind="stable"), np.zeros(len(hashes), bool)
-                is_shared[order] = _has_twin(hashes[order])
-                later = order[~starts_run(hashes[order])]
-                hashes[later] = random_bits(len(later), seed=abs(keys[0].as_py()))
+                owners, starts, hashes = self._hash_anchors(Words.verbatim(texts))
+                distinct, firsts, kinds, counts = np.unique_all(hashes)
+                is_known = np.isin(distinct, frequent, assume_unique=True)
+                spread = random_bits(len(hashes), seed=int(hashes.sum()) ^ abs(ids[0].as_py()))
+                spread[firsts[~is_known]] = distinct[~is_known]
+                frequent = np.append(frequent, distinct[(counts > 1) & ~is_known])[-_REMEMBERED_ANCHORS:]
                 places = [ids.take(owners), keys.take(owners), starts.astype(np.int32)]
-                names = ["anchor", "id", "key", "start", "shared"]
-                yield pa.record_batch([hashes.view(np.int64), *places, is_shared], names)
+                columns = [spread.view(np.int64), *places, (is_known | (counts > 1))[kinds]]
+                yield pa.record_batch(columns, ["anchor", "id", "key", "start", "shared"])
+
+    def _hash_anchors(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, place and hash of each anchor. An anchor is as long as fits a window at any offset of a period."""
+        length = self.window_words - self.positions.period + 1
+        is_anchor = np.isin(np.arange(self.positions.period), self.positions.remainders)
+        owners, starts = words.windows(length)
+        chosen = is_anchor[starts % len(is_anchor)] & (words.counts >= self.window_words)[owners]
+        owners, starts = owners[chosen], starts[chosen]
+        return owners, starts, hash_windows(words.hashes(), words.bounds[owners] + starts, length)
 
     def _extend(self, words: Words, anchors: pa.Array) -> np.ndarray:
         """Whether a window that contains one of its text's anchors starts at each word."""
