@@ -25,6 +25,7 @@ _ANCHOR = np.dtype([("gap", "u1"), ("hash", "<u4")])
 _WHOLE_TEXT = 255
 
 _INNER_MULTIPLIER, _ANCHOR_MULTIPLIER = np.uint32(0x9E3779B1), np.uint64(0x9E3779B97F4A7C15)
+_COMPARISONS = pa.list_(pa.struct({"fingerprint": pa.string(), "likeness": pa.float64()}))
 _SPANS = pa.list_(pa.struct({"left_start": pa.int64(), "right_start": pa.int64(), "length": pa.int64()}))
 
 
@@ -105,6 +106,21 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     return compare_fingerprints(or_empty(left), or_empty(right))
 
 
+def compare_texts(text: Column | str, *others: Column | str, syncmers: Syncmers = Syncmers()) -> Column:
+    """``fingerprint`` and ``likeness`` in one step, which takes one Python worker per task instead of two.
+
+    Gives an array of (fingerprint, likeness to ``text``), first for ``text`` itself and then for each of the others.
+    """
+
+    @F.arrow_udf(from_arrow_type(_COMPARISONS))
+    def fingerprint_and_compare(*columns: pa.Array) -> pa.Array:
+        prints = ([syncmers.fingerprint(text.as_py()) for text in texts] for texts in zip(*columns))
+        compared = ([(other, _jaccard(row[0], other)) for other in row] for row in prints)
+        return pa.array(compared, _COMPARISONS, size=len(columns[0]))
+
+    return fingerprint_and_compare(*map(or_empty, (text, *others)))
+
+
 def shared_spans(left: Column | str, right: Column | str, syncmers: Syncmers = Syncmers()) -> Column:
     """Where two fingerprinted texts agree: an array of (left_start, right_start, length) in code points."""
 

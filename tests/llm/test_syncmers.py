@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gatewind.llm.syncmers import Syncmers, fingerprint, likeness, shared_spans
+from gatewind.llm.syncmers import Syncmers, compare_texts, fingerprint, likeness, shared_spans
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import tuples
 
@@ -45,6 +45,13 @@ def test_odd_texts_are_alike_only_if_equal(spark):
     assert documents(spark, []).select(likeness(fingerprint("text"), F.lit(None))).count() == 0
 
 
+def test_comparing_in_one_step_gives_the_same(spark):
+    rows = documents(spark, [(0, TEXT, other) for other in (*ODD_TEXTS, TEXT[500:])])
+    prints = [fingerprint("text"), fingerprint("source")]
+    stepwise = F.array(*[F.struct(other, likeness(prints[0], other)) for other in prints])
+    assert all(left == right for left, right in rows.select(compare_texts("text", "source"), stepwise).collect())
+
+
 def test_swapped_halves_are_located_in_both_texts(spark):
     first, second = TEXT[:1500], TEXT[1500:]
     swapped = f"\U0001f600{second}#{first}"
