@@ -1,6 +1,8 @@
 """Turn a folder of raw documents into clean, mixed and sharded training data.
 
 Each stage takes the session, the documents that the stage before has kept, and the folder with the corpus tables.
+In every stage a null text counts as empty, texts are read whole, further columns are passed on as they are, and no
+documents give no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,28 +15,41 @@ from gatewind.session import new_work_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the folder's labels, rejects."""
+    """Drop the documents that a classifier, trained on the folder's labels, rejects.
+
+    Each row is judged by its text alone. An empty text gets the model's base rate, and without labels all rows stay.
+    """
     return toxicity.drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHash fingerprints are linked."""
+    """Keep the first document of each group whose SimHash fingerprints are linked.
+
+    Exactly one row of a group stays, also if rows repeat; null ids come last. Texts without words are one group.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's benchmark."""
+    """Drop the documents that contain an item of the folder's benchmark. Each row is judged by its text alone."""
     return decontamination.drop_leaks(docs, read_test_items(spark, sf_dir))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: repeat the documents of small ones, and take some blocks of large ones."""
+    """Bring the sources to their weights: repeat the documents of small ones, and take some blocks of large ones.
+
+    Null is a source, repeated rows are separate documents, and a text without words is in no block. A document that
+    is taken in part gives that part as its text; ``n_chars`` follows the text.
+    """
     mix = mixing.plan_mix(docs, mixing.cyclic_weights(docs))
     return mixing.mixed_documents(docs, mix).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's shard and its slot there."""
+    """Add each row's shard and its slot there, in place of any columns of these names.
+
+    Rows with one id, or with none, share a shard, and each has a slot of its own.
+    """
     return sharding.assign_shards(docs, SHARD_WEIGHTS)
 
 
