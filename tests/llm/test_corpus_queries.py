@@ -10,7 +10,7 @@ from gatewind.llm import queries
 from gatewind.llm.simhash import near_duplicate_groups
 from gatewind.llm.tables import SCHEMAS, read_table
 from gatewind.session import written
-from tests.llm.corpus import words_of
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.samples import frame
 from tests.support import assert_same_rows, tuples
 
@@ -46,6 +46,22 @@ def test_each_stage_does_its_part(spark, small_tables):
     assert clean != mixed == sharded
 
 
+@pytest.mark.parametrize(
+    ("name", "expected_ids"),
+    [
+        ("toxicity", [None, 0, 1, 2, 7, 7, 8]),
+        ("simhash_near_dedup", [None, 0, 7, 8]),
+        ("benchmark_decontamination", [None, 0, 1, 2, 7, 7, 8]),
+        ("source_mixing", [None, 7, 7, 8]),
+        ("sharding", [None, 0, 1, 2, 7, 7, 8]),
+    ],
+)
+def test_a_stage_takes_odd_rows_and_clashing_columns(spark, small_tables, name, expected_ids):
+    rows = [*enumerate(ODD_TEXTS[:3]), (None, "no id"), (7, "twice"), (7, "twice"), (8, prose(9, 1) * 20_000)]
+    result = dict(corpus_pipeline.STAGES)[name](spark, with_clashing_columns(documents(spark, rows)), small_tables)
+    assert tuples(written(result, name), "doc_id", "key", "size") == [(n, "mine", "mine") for n in expected_ids]
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     for name, schema in SCHEMAS.items():
         frame(spark, schema, []).write.parquet(str(tmp_path / f"{name}.parquet"))
