@@ -143,6 +143,11 @@ def _div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are about to become many. Spark would judge them by their size and use too few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _excerpt(words: Column, first: Column, count: Column) -> Column:
     return F.slice(words, first.cast("int") + 1, count.cast("int"))
 
@@ -181,11 +186,10 @@ def _packed(sizes: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _shard_counts(sources: DataFrame, all_tickets: int, recipe: Recipe) -> DataFrame:
     """For each shard and source, the count of the slots that the source has drawn, and which they are."""
-    partitions = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     first, last = F.col("first_ticket"), F.col("first_ticket") + F.col("tickets") - 1
     bundles = sources.where(first <= last).withColumn("bundle", F.explode(F.sequence(first, last, F.lit(_BUNDLE))))
     bundle = F.sequence("bundle", F.least(F.col("bundle") + _BUNDLE - 1, last))
-    tickets = bundles.repartition(partitions, "bundle").withColumn("ticket", F.explode(bundle))
+    tickets = _spread(bundles, "bundle").withColumn("ticket", F.explode(bundle))
     dealt = tickets.withColumn("place", permute(F.col("ticket"), F.lit(all_tickets), F.lit(recipe.seed)))
     shard, slot = _div(F.col("place"), recipe.shard_blocks), F.col("place") % recipe.shard_blocks
     drawn = dealt.groupBy("pool", "source_size", "quota", shard.alias("shard"))
@@ -195,13 +199,14 @@ def _shard_counts(sources: DataFrame, all_tickets: int, recipe: Recipe) -> DataF
 def _slots(sources: DataFrame, all_tickets: int, recipe: Recipe) -> DataFrame:
     """For each slot of each shard: its source, the pass, the block and how many of the block's tokens are taken."""
     counts = running_totals(_shard_counts(sources, all_tickets, recipe), ["pool"], ["shard"], ["count"])
-    slots = counts.select("*", F.posexplode("slots").alias("rank", "slot"))
+    slots = _spread(counts, "pool", "shard").select("*", F.posexplode("slots").alias("rank", "slot"))
     size, length = F.col("source_size"), recipe.block_tokens
     draw, blocks = F.col("count_so_far") - F.col("count") + F.col("rank"), _div(size + length - 1, length)
     slots = slots.withColumns({"pass_no": _div(draw, blocks), "turn": draw % blocks})
+    slots = slots.withColumn("key", F.xxhash64(F.lit(recipe.seed), "pool", "pass_no"))
     turn, full_blocks = F.col("turn"), _div(size, length)
     # A source's short last block stays last in every pass, so the tokens before a turn are known without a sum.
-    permuted = permute(turn, full_blocks, F.xxhash64(F.lit(recipe.seed), "pool", "pass_no"))
+    permuted = permute(turn, full_blocks, F.col("key"))
     tokens_left = F.least(size, F.col("quota") - F.col("pass_no") * size) - turn * length
     block, block_size = F.when(turn < full_blocks, permuted).otherwise(turn), F.least(tokens_left, F.lit(length))
     return slots.select("shard", "slot", "pool", "pass_no", block.alias("block"), block_size.alias("block_size"))
