@@ -75,8 +75,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group, unchanged: the one with the smallest doc_id, and among equals a fixed one."""
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("group_key", "doc_id")
-    key = unused_name(documents, "key")
-    kept = firsts.agg(F.min("text_key").alias("text_key")).select(F.struct("doc_id", "text_key").alias(key))
+    key, identity = unused_name(documents, "key"), F.struct("doc_id", "text_key")
+    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    kept = firsts.groupBy("group_key").agg(F.min(identity).alias(key)).select(key)
     keyed = documents.withColumn(key, F.struct("doc_id", text_key().alias("text_key")))
     return one_per_key(keyed, [key]).join(kept, key).drop(key)

@@ -12,7 +12,7 @@ from gatewind.llm.components import LINKS, connected_components
 from gatewind.llm.simhash import drop_near_duplicates, fingerprint_of, near_duplicate_groups
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.samples import frame
-from tests.support import tuples
+from tests.support import final_plan, tuples
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -94,3 +94,8 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     expected = documents(spark, [(7, a), (7, b), (None, c), (None, d), (3, None)])
     assert (kept.columns, tuples(kept, "doc_id", "text")) == (corpus.columns, tuples(expected, "doc_id", "text"))
     assert drop_near_duplicates(corpus.limit(0)).count() == 0
+
+
+def test_dropping_shuffles_the_documents_and_the_kept_keys_once_each(spark, as_on_a_cluster):
+    plan = final_plan(drop_near_duplicates(documents(spark, enumerate(ODD_TEXTS))))
+    assert (plan.count("Exchange hashpartitioning(key"), plan.count("Exchange hashpartitioning(cast(key")) == (2, 0)
