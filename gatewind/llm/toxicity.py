@@ -43,7 +43,7 @@ THRESHOLD = 0.5
 _PREFIX_BYTES = (4, 5, 6, 7)
 _COPY_SHINGLE_WORDS = 10
 _SWAPS_PER_SENTENCE = 3
-_LASSO = _RIDGE = 1.0
+_LASSO, _RIDGE = 0.3, 1.0
 
 # A term unrelated to the label reaches this G statistic once in a hundred times.
 _MIN_EVIDENCE = 6.63
