@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewind.llm.arrays import cover, expand, hash_windows, random_bits, starts_run
@@ -32,7 +32,11 @@ WINDOW_WORDS = 20
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LAST_ID = np.iinfo(np.int64).max
 _REMEMBERED_ANCHORS = 50_000
+
+_DOCUMENT = ["id", "key"]
 _PLACES = "id long, key long, start int"
+_ANCHORS = f"anchor long, {_PLACES}, shared boolean"
+_WINDOWS = f"high long, low int, {_PLACES}"
 _CUT_TEXT = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
@@ -63,38 +67,51 @@ def remove_repeats(
     """
     if window_words < anchors.period:
         raise ValueError("a window must be at least as long as the cover's period")
-    steps = _Steps(window_words, anchors)
+    steps, identity = _Steps(window_words, anchors), _identity(documents)
     document, shared, firsts, cut = (unused_name(documents, name) for name in ("document", "shared", "firsts", "cut"))
+    keyed = documents.withColumn(document, identity)
+
+    def attach(lists: DataFrame, how: str) -> DataFrame:
+        """Join on one struct, which gives the lists a shuffle of their own, so that Spark can split a hot key."""
+        renamed = lists.withColumnsRenamed({"shared": shared, "firsts": firsts})
+        rekeyed = renamed.withColumn(document, F.struct(*_DOCUMENT)).drop(*_DOCUMENT)
+        return keyed.join(rekeyed.hint("merge"), document, how)
+
+    texts = keyed.select(f"{document}.*", "text")
+    anchored = _find_shared_anchors(texts, steps)
+    # No window of an exact copy is the first of its kind, so only the originals' anchors are extended to find those.
+    originals = texts.groupBy(F.md5("text")).agg(F.min(F.struct(*_DOCUMENT)).alias("first")).select("first.*")
+    # Keeping all columns here lets both joins read one shuffle of the documents.
+    extended = attach(anchored.join(originals, _DOCUMENT), "inner")
+    extended = extended.select(document, shared, "text", F.struct(*columns_of(documents.drop("text"))))
+    windows = extended.toDF("document", "shared", "text", "others").mapInArrow(steps.windows, _WINDOWS)
+    earliest = windows.groupBy("high", "low").agg(F.min(F.struct(*_DOCUMENT, "start")).alias("first"))
+
+    joined = attach(anchored.join(_by_document(earliest.select("first.*"), "firsts"), _DOCUMENT, "left"), "left")
+    results = joined.withColumn(cut, F.arrow_udf(steps.cut, _CUT_TEXT)("text", shared, firsts))
+    added = {name: F.col(cut)[name] for name in ("text", "n_words", "n_removed", "removed")}
+    return results.withColumns(added).drop(document, shared, firsts, cut)
+
+
+def _identity(documents: DataFrame) -> Column:
+    """A struct that names a document and sorts in the order of the corpus."""
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
     # Only texts that share an id need a hash to tell them apart. A constant costs the shuffles next to nothing.
     ids_are_unique = documents.groupBy(order).count().where(F.col("count") > 1).isEmpty()
-    key = F.lit(0).cast("long") if ids_are_unique else text_key()
-    keyed = documents.withColumn(document, F.struct(order.alias("id"), key.alias("key")))
+    return F.struct(order.alias("id"), (F.lit(0).cast("long") if ids_are_unique else text_key()).alias("key"))
 
-    def by_document(places: DataFrame, name: str) -> DataFrame:
-        lists = places.groupBy("id", "key").agg(F.collect_set("start").alias(name))
-        return lists.select(F.struct("id", "key").alias(document), name)
 
+def _by_document(places: DataFrame, name: str) -> DataFrame:
+    return places.groupBy(*_DOCUMENT).agg(F.collect_set("start").alias(name))
+
+
+def _find_shared_anchors(texts: DataFrame, steps: "_Steps") -> DataFrame:
+    """For each document that has any, the places of its anchors that also occur elsewhere."""
     # Where a task sends an anchor depends on the texts before it, so a retried task must see them in the same order.
-    texts = keyed.select(f"{document}.*", "text").sortWithinPartitions("id", "key")
-    hashed = texts.mapInArrow(steps.anchors, f"anchor long, {_PLACES}, shared boolean")
+    hashed = texts.sortWithinPartitions(*_DOCUMENT).mapInArrow(steps.anchors, _ANCHORS)
     repeated = hashed.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_shared_anchors, _PLACES)
-    with _freeing_shuffles(documents.sparkSession):
-        shared_anchors = checkpoint(by_document(repeated, shared))
-
-    # Keeping all columns here lets both joins read one shuffle of the documents.
-    anchored = keyed.join(shared_anchors.hint("merge"), document)
-    others = F.struct(*columns_of(documents.drop("text"))).alias("others")
-    anchored = anchored.select(F.col(document).alias("document"), F.col(shared).alias("shared"), "text", others)
-    windows = anchored.mapInArrow(steps.windows, f"high long, low int, {_PLACES}")
-    earliest = windows.groupBy("high", "low").agg(F.min(F.struct("id", "key", "start")).alias("first"))
-    findings = shared_anchors.join(by_document(earliest.select("first.*"), firsts).hint("merge"), document, "left")
-    findings = findings.withColumn(document, F.struct(f"{document}.id", f"{document}.key"))
-
-    joined = keyed.join(findings.hint("merge"), document, "left")
-    results = joined.withColumn(cut, F.arrow_udf(steps.cut, _CUT_TEXT)("text", shared, firsts))
-    added = {name: F.col(cut)[name] for name in ("text", "n_words", "n_removed", "removed")}
-    return results.withColumns(added).drop(document, shared, firsts, cut)
+    with _freeing_shuffles(texts.sparkSession):
+        return checkpoint(_by_document(repeated, "shared"))
 
 
 @contextmanager

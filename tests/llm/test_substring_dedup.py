@@ -1,12 +1,14 @@
 """Repeated passages against a comparison of every window."""
 
 import random
+import re
 
 import pytest
 
 from gatewind.llm.substring_dedup import DifferenceCover, remove_repeats
+from gatewind.session import written
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
-from tests.support import tuples
+from tests.support import final_plan, tuples
 
 PASSAGE = prose(20, 1000)
 
@@ -78,6 +80,11 @@ def test_a_passage_in_every_document_stays_once(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 
 
+def test_the_documents_are_shuffled_only_once(spark, as_on_a_cluster):
+    rows = written(documents(spark, [(1, PASSAGE, "web"), (2, f"{PASSAGE} more", "web")]), "documents")
+    assert re.search(r"ReusedExchange \[doc_id#\d+L, text#", final_plan(remove_repeats(rows)))
+
+
 def test_settings_that_would_miss_matches_are_refused(spark):
     with pytest.raises(ValueError, match="no difference cover"):
         DifferenceCover(13, (0, 1, 2, 3))
