@@ -67,8 +67,7 @@ def plan_mix(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
     short. Null is a source like any other, one without a positive weight is left out, and repeated weights add up.
     Repeated rows are separate documents.
     """
-    document = F.struct("doc_id", row_hash(documents).alias("hash")).alias("document")
-    measured = documents.select(document, _pool(), word_count("text").alias("size"))
+    measured = documents.select(_identity(documents).alias("document"), _pool(), word_count("text").alias("size"))
     sizes = checkpoint(measured.withColumn("row_no", F.monotonically_increasing_id()))
     sources = checkpoint(_targets(sizes, weights, recipe))
     table_bytes, tickets = sources.agg(measured_bytes(F.repeat("pool", 2)), F.sum("tickets")).first()
@@ -90,8 +89,7 @@ def mixed_blocks(documents: DataFrame, mix: Mix) -> DataFrame:
     """The blocks as a trainer reads them: shard, slot, source and the array ``tokens``."""
     piece = F.struct("shard", "slot", "block_offset", "first_token", "tokens")
     wanted = mix.pieces.groupBy("row_no", "document").agg(F.collect_list(piece).alias("pieces"))
-    texts = documents.select(F.struct("doc_id", row_hash(documents).alias("hash")).alias("document"), "source", "text")
-    joined = one_per_key(texts, ["document"]).join(wanted.hint("merge"), "document")
+    joined = _fetch(documents.select(_identity(documents).alias("document"), "source", "text"), wanted, "document", mix)
     words = joined.select("source", "pieces", F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"))
     cut = F.struct("block_offset", _excerpt(F.col("words"), F.col("first_token"), F.col("tokens")).alias("words"))
     blocks = words.select("source", "words", F.inline("pieces")).groupBy("shard", "slot", "source")
@@ -109,8 +107,7 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     passes = mix.pieces.groupBy("row_no", "document", "size", "pass_no")
     wanted = passes.agg(F.when(F.sum("tokens") < F.col("size"), F.collect_list(stretch)).alias(stretches))
     wanted = wanted.select(F.col("document").alias(key), stretches)
-    keyed = documents.withColumn(key, F.struct("doc_id", row_hash(documents).alias("hash")))
-    joined = one_per_key(keyed, [key]).join(wanted.hint("merge"), key)
+    joined = _fetch(documents.withColumn(key, _identity(documents)), wanted, key, mix)
 
     def excerpts(words: Column) -> Column:
         return F.transform(stretches, lambda part: F.array_join(_excerpt(words, part.first_token, part.tokens), ""))
@@ -134,6 +131,18 @@ def permute(index: Column, size: Column, key: Column) -> Column:
     return F.aggregate(F.lit(list(range(_SWAP_ROUNDS))), index.cast("long"), swap_or_not)
 
 
+def _identity(documents: DataFrame) -> Column:
+    return F.struct("doc_id", row_hash(documents).alias("hash"))
+
+
+def _fetch(documents: DataFrame, wanted: DataFrame, key: str, mix: Mix) -> DataFrame:
+    """Give each wanted row its document. Where rows repeat, one of them stands for all."""
+    if not mix.sizes.groupBy("document").count().where(F.col("count") > 1).isEmpty():
+        # A new key gives the join a shuffle of its own, in which Spark can split a row that is wanted very often.
+        documents = one_per_key(documents, [key]).withColumn(key, F.struct(f"{key}.doc_id", f"{key}.hash"))
+    return documents.join(wanted.hint("merge"), key)
+
+
 def _pool() -> Column:
     """The source as a join key that is never null."""
     return F.coalesce(F.concat(F.lit("+"), "source"), F.lit("")).alias("pool")

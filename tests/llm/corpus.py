@@ -28,6 +28,14 @@ CLASHING_NAMES = """
     Shard slot pool row_no stretches excerpt tokens weight score rule host notices n_tokens n_words copy rows row part
 """.split()
 
+# Thresholds at which a few thousand rows of one key count as skew.
+EASILY_SKEWED = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
+
 
 def prose(words: int, seed: int) -> str:
     return " ".join(random.Random(seed).choices(VOCABULARY, k=words))

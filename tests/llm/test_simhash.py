@@ -10,7 +10,7 @@ import xxhash
 from gatewind.llm import pivots
 from gatewind.llm.components import LINKS, connected_components
 from gatewind.llm.simhash import drop_near_duplicates, fingerprint_of, near_duplicate_groups
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
+from tests.llm.corpus import EASILY_SKEWED, ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.samples import frame
 from tests.support import final_plan, tuples
 
@@ -96,6 +96,13 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert drop_near_duplicates(corpus.limit(0)).count() == 0
 
 
+def test_a_huge_group_of_copies_is_split_when_it_gets_its_component(spark, as_on_a_cluster, configure):
+    configure(EASILY_SKEWED)
+    groups = near_duplicate_groups(documents(spark, [(n, f"text {max(n, 5000)}") for n in range(5100)]))
+    assert "skew=true" in final_plan(groups)
+    assert groups.where("component_id = 0").count() == 5001
+
+
 def test_dropping_shuffles_the_documents_and_the_kept_keys_once_each(spark, as_on_a_cluster):
     plan = final_plan(drop_near_duplicates(documents(spark, enumerate(ODD_TEXTS))))
     assert (plan.count("Exchange hashpartitioning(key"), plan.count("Exchange hashpartitioning(cast(key")) == (2, 0)
