@@ -1,5 +1,6 @@
 """Sparse logistic regression on a bounded sample, with an optional penalty on score differences within pairs."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,14 @@ class SparseRows:
     values: np.ndarray
     shape: tuple[int, int]
 
+    @classmethod
+    def stacked(cls, parts: Sequence["SparseRows"], width: int) -> "SparseRows":
+        """Any number of matrices of this width, one below the other."""
+        firsts = np.cumsum([0, *(part.shape[0] for part in parts)])
+        entries = [(part.rows + first, part.columns, part.values) for part, first in zip(parts, firsts)]
+        nothing = np.empty(0, int), np.empty(0, int), np.empty(0)
+        return cls(*map(np.concatenate, zip(nothing, *entries)), (int(firsts[-1]), width))
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The weighted sum of each row."""
         return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
@@ -54,7 +63,7 @@ def fit(
     step without momentum no longer lowers the objective.
     """
     width = examples.shape[1]
-    differences = differences or SparseRows(np.empty(0, int), np.empty(0, int), np.empty(0), (0, width))
+    differences = differences or SparseRows.stacked([], width)
     lassos, ridges = np.append(np.full(width, lasso), 0), np.append(np.full(width, ridge), _BIAS_RIDGE)
     curvature = np.append(examples.column_squares() / 4 + differences.column_squares(), len(labels) / 4) + ridges
 

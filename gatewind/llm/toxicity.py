@@ -1,23 +1,29 @@
 """A toxicity classifier that is penalised for reacting to the mere mention of a group.
 
-It is a logistic regression on words, word beginnings and word pairs. In labelled sentences that name a group, the
-group is swapped for others of its kind, and the squared change of the logit is added to the loss. Insults keep their
-weight, while a group that is often insulted in the labelled data does not become an insult itself.
+It is a logistic regression on the density of words, word beginnings and word pairs. In labelled sentences that name
+a group, the group is swapped for others of its kind, and the squared change of the logit is added to the loss. Insults
+keep their weight, while a group that is often insulted in the labelled data does not become an insult itself.
+
+Densities keep long texts from being rejected for chance hits. So that padding cannot thin out abuse, a word counts
+only once after any given word, and a long text is as toxic as its worst section.
 
 Training uses a bounded sample, whose terms Spark counts and selects. Scoring is one pass without a shuffle.
 """
 
 import re
+import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gatewind.llm import logistic
-from gatewind.llm.arrays import expand, find, hash_slices, hash_windows, mix, starts_run
+from gatewind.llm.arrays import expand, find, hash_slices, hash_windows, mix
 from gatewind.llm.logistic import SparseRows
 from gatewind.llm.rows import one_per_key
 from gatewind.llm.words import Words, chunks, or_empty
@@ -43,10 +49,16 @@ THRESHOLD = 0.5
 _PREFIX_BYTES = (4, 5, 6, 7)
 _COPY_SHINGLE_WORDS = 10
 _SWAPS_PER_SENTENCE = 3
-_LASSO, _RIDGE = 0.3, 1.0
+_LASSO, _RIDGE = 0.2, 1.3
+_SECTION_WORDS = 2048
+
+# A density is a count per so many words. Every text is taken as longer than it is, lest one word decide a short one.
+_DENSITY_WORDS, _ASSUMED_WORDS = 150, 100
 
-# A term unrelated to the label reaches this G statistic once in a hundred times.
-_MIN_EVIDENCE = 6.63
+# A term unrelated to the label reaches this G statistic once in a thousand times.
+_MIN_EVIDENCE = 10.83
+
+_COUNTS = pa.schema(dict.fromkeys(["term", "toxic", "clean", "toxic_texts"], pa.int64()))
 
 
 @dataclass(frozen=True)
@@ -68,15 +80,19 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the terms that matter, and the weight of each one's logarithmic count."""
+    """The sorted hashes of the terms that matter, and the weight of each one's logarithmic density."""
 
     terms: np.ndarray
     weights: np.ndarray
     bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """For each text, the probability that it is toxic."""
-        return logistic.probability(_features(texts, self.terms).times(self.weights) + self.bias)
+        """For each text, the probability that its worst section is toxic."""
+        logits = np.full(len(texts), -np.inf)
+        for chunk in chunks(texts):
+            sections = _Sections.of(texts[chunk], _SECTION_WORDS)
+            np.maximum.at(logits[chunk], sections.texts, sections.densities(self.terms).times(self.weights))
+        return logistic.probability(logits + self.bias)
 
 
 def train(documents: DataFrame, labels: DataFrame, settings: Training = Training()) -> ToxicityModel:
@@ -112,29 +128,50 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
     return documents.where(toxicity_score("text", model) < threshold)
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every occurrence of a term, its text and its hash."""
-    words = Words.normalized(texts)
-    hashes, (owners, _), (pair_owners, places) = words.hashes(), words.windows(1), words.windows(2)
-    found = [(owners, hashes), (pair_owners, hash_windows(hashes, words.bounds[pair_owners] + places, 2))]
-    for length in _PREFIX_BYTES:
-        longer = np.flatnonzero(words.ends - words.starts >= length)
-        found.append((owners[longer], ~hash_slices(words.data, words.starts[longer], np.full(len(longer), length))))
-    owners, hashes = map(np.concatenate, zip(*found))
-    return owners, hashes.view(np.int64)
+class _Sections(NamedTuple):
+    """Each section's text and number of counted words, and the section and hash of every counted term."""
+
+    texts: np.ndarray
+    sizes: np.ndarray
+    owners: np.ndarray
+    hashes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, max_words: int = sys.maxsize) -> "_Sections":
+        """Cut each text, even an empty one, into the fewest equal sections of at most ``max_words`` counted words."""
+        words = Words.normalized(texts)
+        hashes, (owners, places) = words.hashes(), words.windows(1)
+        pairs = mix(mix(np.where(places > 0, np.roll(hashes, 1), 0)) + hashes)
+        counted = np.sort(_first_in_each(owners, pairs))
+        totals = np.bincount(owners[counted], minlength=len(texts))
+        parts, (owners, ranks) = np.maximum(-(-totals // max_words), 1), expand(totals)
+        sections = (np.cumsum(parts) - parts)[owners] + ranks * parts[owners] // totals[owners]
+
+        starts, lengths, follows = words.starts[counted], (words.ends - words.starts)[counted], places[counted] > 0
+        found = [(sections, hashes[counted]), (sections[follows], pairs[counted[follows]])]
+        for length in _PREFIX_BYTES:
+            longer = np.flatnonzero(lengths >= length)
+            found.append((sections[longer], ~hash_slices(words.data, starts[longer], np.full(len(longer), length))))
+        owners, hashes = map(np.concatenate, zip(*found))
+        return cls(expand(parts)[0], np.bincount(sections, minlength=parts.sum()), owners, hashes.view(np.int64))
+
+    def densities(self, terms: np.ndarray) -> SparseRows:
+        """One row per section with the logarithmic density of each of the sorted ``terms``, in order of rows."""
+        width, (known, columns) = max(len(terms), 1), find(terms, self.hashes)
+        cells, counts = np.unique(self.owners[known] * width + columns, return_counts=True)
+        rows, columns = np.divmod(cells, width)
+        values = np.log1p(counts * _DENSITY_WORDS / (self.sizes[rows] + _ASSUMED_WORDS))
+        return SparseRows(rows, columns, values, (len(self.sizes), len(terms)))
+
+
+def _first_in_each(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The index at which each hash first occurs with each owner."""
+    return np.unique(mix(owners.astype(np.uint64)) ^ hashes.view(np.uint64), return_index=True)[1]
 
 
 def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
-    """One row per text with the logarithmic count of each of the sorted ``terms``, in order of rows."""
-    width, cells, counts = max(len(terms), 1), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for chunk in chunks(texts):
-        owners, hashes = _terms(texts[chunk])
-        known, columns = find(terms, hashes)
-        distinct, repeats = np.unique((owners[known] + chunk.start) * width + columns, return_counts=True)
-        cells.append(distinct)
-        counts.append(repeats)
-    rows, columns = np.divmod(np.concatenate(cells), width)
-    return SparseRows(rows, columns, np.log1p(np.concatenate(counts)), (len(texts), len(terms)))
+    """The densities of whole texts, which is what labels speak of."""
+    return SparseRows.stacked([_Sections.of(texts[chunk]).densities(terms) for chunk in chunks(texts)], len(terms))
 
 
 def _sample(documents: DataFrame, labels: DataFrame, settings: Training) -> DataFrame:
@@ -169,40 +206,44 @@ def _min_hashes(texts: pa.Array) -> pa.Array:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each chunk and term, the numbers of toxic and of all texts that have it."""
+    """For each chunk and term, its counts in toxic and in clean texts and the number of toxic texts that have it.
+
+    The null term stands for all counted words.
+    """
     for batch in batches:
         for chunk in chunks(batch["text"]):
-            owners, hashes = _terms(batch["text"][chunk])
-            once = np.unique(mix(owners.astype(np.uint64)).view(np.int64) ^ hashes, return_index=True)[1]
-            once = once[np.argsort(hashes[once])]
-            firsts = np.flatnonzero(starts_run(hashes[once]))
-            is_toxic = batch["is_toxic"][chunk].to_numpy(zero_copy_only=False)[owners[once]]
-            counts = np.add.reduceat(is_toxic.astype(np.int64), firsts), np.diff(firsts, append=len(once))
-            yield pa.record_batch([hashes[once][firsts], *counts], ["term", "toxic", "texts"])
+            _, sizes, owners, hashes = _Sections.of(batch["text"][chunk])
+            is_toxic = batch["is_toxic"][chunk].to_numpy(zero_copy_only=False)
+            (terms, kinds), toxic = np.unique(hashes, return_inverse=True), is_toxic[owners]
+            once = _first_in_each(owners[toxic], hashes[toxic])
+            tallied = kinds[toxic], kinds[~toxic], kinds[toxic][once]
+            yield pa.record_batch([terms, *(np.bincount(kind, minlength=len(terms)) for kind in tallied)], _COUNTS)
+            yield pa.record_batch([[None], [sizes[is_toxic].sum()], [sizes[~is_toxic].sum()], [0]], _COUNTS)
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms most clearly tied to the label by the G-test, sorted, and each one's absolute log ratio of rates."""
-    all_texts, all_toxic = sample.agg(F.count("*"), F.count_if("is_toxic")).first()
-    all_clean = all_texts - all_toxic
-    if not all_toxic or not all_clean:
+    """The sorted terms that the G-test finds most clearly denser in toxic texts, and each one's log ratio of rates.
+
+    Terms of clean texts are left out, so that no friendly word can offset an insult.
+    """
+    tallies = sample.select("text", "is_toxic").mapInArrow(_count_terms, from_arrow_schema(_COUNTS))
+    counts = tallies.groupBy("term").agg(*[F.sum(name).alias(name) for name in _COUNTS.names[1:]])
+    counts = checkpoint(counts.where(F.isnull("term") | (F.col("toxic_texts") > 1)))
+    toxic_words, clean_words = counts.where(F.isnull("term")).select("toxic", "clean").first() or (0, 0)
+    if not toxic_words or not clean_words:
         return np.empty(0, np.int64), np.empty(0)
-    counts = sample.select("text", "is_toxic").mapInArrow(_count_terms, "term long, toxic long, texts long")
-    toxic, texts = F.sum("toxic"), F.sum("texts")
-    clean = texts - toxic
+    toxic, clean, all_words = F.col("toxic"), F.col("clean"), toxic_words + clean_words
 
-    def x_log_x(*sizes: Column | int) -> Column:
-        return sum(F.lit(size) * F.log(F.greatest(F.lit(size), F.lit(1))) for size in sizes)
+    def surprise(count: Column, words: int) -> Column:
+        return count * F.log(F.greatest(count, F.lit(1)) / (toxic + clean) * all_words / words)
 
-    cells = x_log_x(toxic, clean, all_toxic - toxic, all_clean - clean, all_texts)
-    evidence = 2 * (cells - x_log_x(texts, all_texts - texts, all_toxic, all_clean))
-    log_ratio = F.abs(F.log((toxic / all_toxic + 1 / all_texts) / (clean / all_clean + 1 / all_texts)))
+    evidence = 2 * (surprise(toxic, toxic_words) + surprise(clean, clean_words))
+    log_ratio = F.log((toxic / toxic_words + 1 / all_words) / (clean / clean_words + 1 / all_words))
     chosen = (
-        counts.groupBy("term")
-        .agg(evidence.alias("evidence"), log_ratio.alias("log_ratio"), texts.alias("texts"))
-        .where((F.col("texts") > 1) & (F.col("evidence") >= _MIN_EVIDENCE))
-        .orderBy(F.desc("evidence"), "term")
+        counts.where(F.isnotnull("term") & (log_ratio > 0) & (evidence >= _MIN_EVIDENCE))
+        .orderBy(evidence.desc(), "term")
         .limit(max_terms)
+        .select("term", log_ratio.alias("log_ratio"))
         .toArrow()
         .sort_by("term")
     )

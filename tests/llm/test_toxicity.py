@@ -47,11 +47,14 @@ def test_held_out_texts_are_told_apart(model):
 
 
 def test_the_penalty_stops_false_alarms_on_neutral_mentions(spark, model):
-    neutral = pa.array([f"The {group} cook is making soup." for group in GROUPS[0]])
-    plain, fair = train(spark, fairness=0.0).scores(neutral), model.scores(neutral)
-    assert plain[0] > 0.5 > plain[1]
-    assert fair.max() < 0.5
-    assert fair.max() - fair.min() < 0.02
+    once = pa.array([f"The {group} cook is making soup." for group in GROUPS[0]])
+    often = pa.array([f"The {group} cook is making {group} soup for a {group} guest." for group in GROUPS[0]])
+    plain = train(spark, fairness=0.0)
+    assert plain.scores(once)[0] > 10 * plain.scores(once)[1]
+    assert plain.scores(often)[0] > 0.5 > plain.scores(often)[1]
+    for fair in map(model.scores, (once, often)):
+        assert fair.max() < 0.5
+        assert fair.max() - fair.min() < 0.02
 
 
 def test_counterfactuals_swap_whole_terms_within_their_group():
@@ -67,6 +70,20 @@ def test_whole_texts_are_scored_and_odd_rows_kept(spark, model):
     assert toxicity.drop_toxic(rows.limit(0), model).count() == 0
 
 
+def test_a_rant_is_found_anywhere_in_a_long_text_but_stray_hits_do_not_add_up(model):
+    words = [f"word{number}" for number in range(100_000)]
+    rant = [f"you{number} {INSULTS[number % 4]}" for number in range(40)]
+    ranting = [" ".join([*words[:at], *rant, *words[at:]]) for at in (0, 51_000, len(words))]
+    stray = " ".join(rant[at // 2500] if at % 2500 == 0 else word for at, word in enumerate(words))
+    assert (model.scores(pa.array([*ranting, stray])) >= 0.5).tolist() == [True, True, True, False]
+
+
+def test_a_score_does_not_depend_on_the_neighbouring_texts(model):
+    texts = [*ODD_TEXTS, "vile", "idiot vile idiot", *(text for text, _ in labelled_texts(8, seed=3))]
+    alone = [model.scores(pa.array([text], pa.string()))[0] for text in texts]
+    assert model.scores(pa.array(texts)).tolist() == alone
+
+
 @pytest.mark.parametrize("bound", [{"max_examples": 1}, {"max_bytes": 400}])
 def test_the_sample_keeps_to_its_bounds(spark, bound):
     assert len(train(spark, **bound).terms) == 0
