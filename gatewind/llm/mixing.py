@@ -9,12 +9,13 @@
 4. Slots are joined with blocks by index.
 
 Tokens are words, runs of characters other than ASCII white space. The plan is made from the documents' sizes alone;
-``mixed_blocks`` and ``mixed_documents`` then fetch the text. No task gathers the documents of a source.
+``mixed_blocks`` and ``mixed_documents`` then fetch the text. No task gathers the documents of a source, or all the
+sources, so every host of a crawl can be a source of its own.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewind.llm.rows import one_per_key, row_hash, unused_name
@@ -81,8 +82,9 @@ def plan_mix(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
 
 def cyclic_weights(documents: DataFrame, cycle: int = 3) -> DataFrame:
     """Weights 1 to ``cycle``, over and over, for the sources in order of code points with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return documents.select("source").distinct().withColumn("weight", place % cycle + 1)
+    sources = documents.select("source").distinct().withColumn("count", F.lit(1))
+    numbered = _with_sum_before(sources, F.asc_nulls_last("source"), "count", "place")
+    return numbered.select("source", (F.col("place") % cycle + 1).alias("weight"))
 
 
 def mixed_blocks(documents: DataFrame, mix: Mix) -> DataFrame:
@@ -161,26 +163,42 @@ def _excerpt(words: Column, first: Column, count: Column) -> Column:
     return F.slice(words, first.cast("int") + 1, count.cast("int"))
 
 
+def _with_sum_before(rows: DataFrame, order: Column | str, amount: str, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over all the rows that come earlier."""
+    summed = running_totals(rows.withColumn("group", F.lit(0)), ["group"], [order], [amount])
+    return summed.select(*rows.columns, (F.col(f"{amount}_so_far") - F.col(amount)).alias(name))
+
+
 def _targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
-    """One row per source, with its target and its range of tickets. The windows here run over sources only."""
+    """One row per source, with its target and its range of tickets."""
     positive = weights.where((F.col("weight") > 0) & ~F.isnan("weight"))
-    summed = positive.groupBy(_pool()).agg(F.sum("weight").cast("double").alias("weight"))
+    summed = positive.groupBy(_pool()).agg(_exact_sum(F.col("weight")).alias("weight"))
     sources = sizes.groupBy("pool").agg(F.sum("size").alias("source_size")).join(summed, "pool", "left")
-    size, weight, quota = F.col("source_size"), F.col("weight"), F.col("quota")
-    limit, length = size * recipe.max_passes, recipe.block_tokens
-
-    # Sources reach their limits in this order. Tokens per unit of weight rise with each that does, and then fall.
-    in_order = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "pool")
-    every = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    tokens_left = F.sum(size).over(every) * recipe.budget - (F.sum(limit).over(in_order) - limit)
-    weight_left = F.sum(weight).over(every) - F.sum(weight).over(in_order) + weight
-    levels = sources.fillna(0.0, ["weight"]).withColumn("level", F.when(weight > 0, tokens_left / weight_left))
-    target = F.least(limit.cast("double"), weight * F.coalesce(F.max("level").over(every), F.lit(0.0)))
-    planned = levels.withColumn("target", target).withColumn("quota", F.round("target").cast("long"))
+    sources = checkpoint(sources.fillna(0.0, ["weight"]))
+    size, quota, length = F.col("source_size"), F.col("quota"), recipe.block_tokens
+    target = F.least((size * recipe.max_passes).cast("double"), F.col("weight") * _tokens_per_weight(sources, recipe))
+    planned = sources.withColumn("target", target).withColumn("quota", F.round("target").cast("long"))
     tickets = _div(quota, size) * _div(size + length - 1, length) + _div(quota % size + length - 1, length)
-    planned = planned.withColumn("tickets", F.when(size > 0, tickets).otherwise(0)).drop("level")
     source = F.when(F.col("pool") != "", F.substr("pool", F.lit(2)))
-    return planned.withColumns({"first_ticket": F.sum("tickets").over(in_order) - F.col("tickets"), "source": source})
+    planned = planned.withColumns({"tickets": F.when(size > 0, tickets).otherwise(0), "source": source})
+    return _with_sum_before(planned, "pool", "tickets", "first_ticket")
+
+
+def _exact_sum(weight: Column) -> Column:
+    """Aggregate: the sum to 18 decimals, which unlike a sum of doubles does not depend on the order of the rows."""
+    return F.sum(weight.cast("decimal(38, 18)")).cast("double")
+
+
+def _tokens_per_weight(sources: DataFrame, recipe: Recipe) -> float:
+    """What a unit of weight gets. It rises as sources reach their limits, and is final once no further one does."""
+    weight, limit, level = F.col("weight"), F.col("source_size") * recipe.max_passes, 0.0
+    while True:
+        is_full = limit <= weight * level
+        tokens_left = F.sum("source_size") * recipe.budget - F.sum(F.when(is_full, limit).otherwise(0))
+        reshared = sources.agg(F.try_divide(tokens_left, _exact_sum(F.when(~is_full, weight)))).first()[0]
+        if reshared is None or reshared <= level:
+            return level
+        level = reshared
 
 
 def _packed(sizes: DataFrame, recipe: Recipe) -> DataFrame:
