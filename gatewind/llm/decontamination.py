@@ -24,13 +24,14 @@ from gatewind.llm.arrays import cover, hash_windows, starts_run
 from gatewind.llm.rows import text_key, unused_name
 from gatewind.llm.tasks import broadcast
 from gatewind.llm.wand import BlockMaxIndex
-from gatewind.llm.words import Words, chunks, or_empty
+from gatewind.llm.words import WORD, Words, chunks, or_empty
 from gatewind.operators.relational import broadcast_if_small, look_up, measured_bytes
 from gatewind.session import checkpoint
 
 _TERM_WORDS = 2
 _PIECE_TERMS = 64
 _K1, _B = 1.2, 0.75
+_MIN_PROMPT_WORDS = 8
 
 _POSTINGS = "item long, piece long, length long, term long, repeats long"
 _MATCHES = pa.schema(
@@ -45,7 +46,8 @@ class Matching:
 
     A passage must reach ``min_score``. The *overlap* of a question or answer is the share of its words that lie in
     runs of ``run_words`` which the document has too; a shorter answer must be there whole, and a shorter question
-    cannot be told from ordinary text and matches nothing. A ``min_answer_overlap`` of 0 also flags bare questions.
+    cannot be told from ordinary text and matches nothing. Both must reach their minimum overlap, unless the question
+    reaches ``sufficient_question_overlap``, which by default none does.
 
     Items are indexed in parts of about ``index_bytes`` of text, each broadcast for one pass over the documents. The
     BM25 statistics are those of all items, so the number of parts does not change the result.
@@ -55,8 +57,31 @@ class Matching:
     run_words: int = 4
     min_question_overlap: float = 0.5
     min_answer_overlap: float = 0.5
+    sufficient_question_overlap: float = math.inf
     index_bytes: int = 8 << 20
 
+    def is_leak(self, question_overlap: float, answer_overlap: float | None) -> bool:
+        """Whether these overlaps make a leak. An item without an answer is judged by its question."""
+        if question_overlap >= self.sufficient_question_overlap:
+            return True
+        is_answered = answer_overlap is None or answer_overlap >= self.min_answer_overlap
+        return is_answered and question_overlap >= self.min_question_overlap
+
+
+# For ``completion_items``: three quarters of a prompt are half of its item, which is a leak even if the end is cut off.
+COMPLETION_MATCHING = Matching(sufficient_question_overlap=0.75)
+
+
+def completion_items(passages: DataFrame) -> DataFrame:
+    """Test items from plain passages (item_id, text): the question is a prompt, and the answer the last third.
+
+    A prompt has at least eight words, so a passage no longer than that has no answer. A null text matches nothing.
+    """
+    words = F.regexp_extract_all(or_empty("text"), F.lit(WORD), 0)
+    cut = F.greatest(F.ceil(F.size(words) * 2 / 3).cast("int"), F.lit(_MIN_PROMPT_WORDS))
+    parts = {"question": F.slice(words, 1, cut), "answer": F.slice(words, cut + 1, F.size(words))}
+    return passages.select("item_id", *[F.array_join(part, " ").alias(name) for name, part in parts.items()])
+
 
 def find_leaks(documents: DataFrame, items: DataFrame, settings: Matching = Matching()) -> DataFrame:
     """One row for each row of ``documents`` and item (item_id, question, answer) that it contains.
@@ -173,7 +198,7 @@ class _ItemIndex:
             margin, document = len(question) + len(answer), hashes[words.bounds[text] : words.bounds[text + 1]]
             context = document[max(start - margin, 0) : start + 2 * _PIECE_TERMS + margin]
             asked, answered = (_overlap(field, context, settings.run_words) for field in (question, answer))
-            if asked >= settings.min_question_overlap and (answered is None or answered >= settings.min_answer_overlap):
+            if settings.is_leak(asked, answered):
                 best[text, item] = {
                     "item_id": self.item_ids[item].as_py(),
                     "passage_start": start,

@@ -74,7 +74,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item and the evidence. Clean documents have no row."""
-    return decontamination.find_leaks(_texts(spark, data_dir), read_test_items(spark, data_dir)).drop("text_key")
+    texts, items = _texts(spark, data_dir), read_test_items(spark, data_dir)
+    return decontamination.find_leaks(texts, items, decontamination.COMPLETION_MATCHING).drop("text_key")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The Parquet tables of a corpus, which lie side by side in one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from gatewind.llm.decontamination import completion_items
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -17,6 +18,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_test_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The benchmark as test items. It has one text per item, which is the question; there is no separate answer."""
-    question, answer = F.col("text").alias("question"), F.lit(None).cast("string").alias("answer")
-    return read_table(spark, data_dir, "benchmark").select("item_id", question, answer)
+    """The benchmark as test items. It has one passage per item, whose beginning asks for its end."""
+    return completion_items(read_table(spark, data_dir, "benchmark"))

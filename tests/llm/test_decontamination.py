@@ -8,7 +8,7 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from gatewind.llm.decontamination import Matching, drop_leaks, find_leaks
+from gatewind.llm.decontamination import COMPLETION_MATCHING, Matching, completion_items, drop_leaks, find_leaks
 from gatewind.llm.wand import BlockMaxIndex
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.samples import frame
@@ -91,6 +91,17 @@ def test_reworded_leaks_are_caught_and_lookalikes_left_alone(spark):
     assert tuples(drop_leaks(corpus, benchmark, Matching(min_answer_overlap=0)), "doc_id") == [(6,), (7,), (8,)]
 
 
+def test_a_plain_passage_is_checked_as_a_prompt_and_its_end(spark):
+    words = [f"w{number}" for number in range(30)]
+    texts = [" ".join(words), "too short for\nan answer", None]
+    passages = frame(spark, "item_id long, text string", [{"item_id": n, "text": text} for n, text in enumerate(texts)])
+    benchmark = completion_items(passages)
+    assert tuples(benchmark)[1:] == [(1, "too short for an answer", ""), (2, "", "")]
+    corpus = documents(spark, enumerate(map(" ".join, [words, words[8:], words[:16], words[8:20], words[20:]])))
+    leaks = find_leaks(corpus, benchmark, COMPLETION_MATCHING)
+    assert tuples(leaks, "doc_id", "question_overlap", "answer_overlap") == [(0, 1, 1), (1, 0.6, 1), (2, 0.8, 0)]
+
+
 def test_odd_rows_are_dropped_or_kept_by_their_own_text(spark):
     clean = [*enumerate(ODD_TEXTS), (None, "clean"), (50, "clean"), (50, "clean")]
     corpus = with_clashing_columns(documents(spark, [*clean, (None, QUESTION), (50, QUESTION), (50, QUESTION)]))
