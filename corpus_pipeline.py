@@ -32,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the folder's benchmark. Each row is judged by its text alone."""
-    return decontamination.drop_leaks(docs, read_test_items(spark, sf_dir))
+    return decontamination.drop_leaks(docs, read_test_items(spark, sf_dir), decontamination.COMPLETION_MATCHING)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
