@@ -9,7 +9,7 @@ from gatewind.models.registry import ModelRoot
 from gatewind.operators import requests
 from gatewind.plans.scoring import answer_requests
 from gatewind.session import cached
-from gatewind.sources.committed import Batch, CommittedTable
+from gatewind.sources.committed import Batch, CombinedTable, CommittedTable
 from gatewind.streaming.runner import Schedule, start_batches
 
 _HEALTH_SCHEMA = """
@@ -24,8 +24,8 @@ def score_requests(
     return start_batches(raw_requests, lambda rows, _: answer_requests(rows, model, output, ["request_id"]), schedule)
 
 
-def _open_health(spark: SparkSession, output: str) -> CommittedTable:
-    return CommittedTable(spark, f"{output}/figures", "month", _HEALTH_SCHEMA)
+def _open_health(spark: SparkSession, output: str) -> CombinedTable:
+    return CombinedTable(spark, f"{output}/figures", "month", _HEALTH_SCHEMA, requests.combine_health_tallies)
 
 
 def keep_request_health(raw_requests: DataFrame, output: str, schedule: Schedule) -> StreamingQuery:
@@ -42,7 +42,7 @@ def keep_request_health(raw_requests: DataFrame, output: str, schedule: Schedule
         with cached(requests.validate(rows).select("request_id", "received_at", "bad_fields", date)) as checked:
             new = checked.join(seen.read(seen.partitions_of(checked)), "request_id", "left_anti")
             # The figures go first: a batch that is offered again must still find its requests unseen.
-            _open_health(spark, output).merge(requests.health_tallies(new), requests.combine_health_tallies, batch)
+            _open_health(spark, output).append(requests.health_tallies(new), batch)
             seen.append(new, batch)
 
     return start_batches(raw_requests, update, schedule)
@@ -50,4 +50,4 @@ def keep_request_health(raw_requests: DataFrame, output: str, schedule: Schedule
 
 def read_request_health(spark: SparkSession, output: str) -> DataFrame:
     """The current figures of ``keep_request_health``."""
-    return requests.health_figures(_open_health(spark, output).read())
+    return requests.health_figures(_open_health(spark, output).current())
