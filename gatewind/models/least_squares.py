@@ -1,26 +1,39 @@
 """Least squares on a few numbers and many indicators, by one method at every width.
 
-Spark reduces the rows to the sums of products that make up the normal equations: a row of sums per category, and a
-count per pair of categories that occur together. Their size follows the vocabulary and not the number of flights.
-Conjugate gradients then run on those sums, without reading a row again.
+Spark reduces the rows once to sums of products: a row of sums per coefficient, and a weight per pair of categories
+that occur together. There can be as many pairs as flights, so they stay a distributed table. Each pass of the solve
+joins trial coefficients to that table and sums by category; one row per coefficient comes back, and nothing else.
+
+A flight number nearly fixes its airports, which makes the equations ill-conditioned: single gradient steps, like those
+of MLlib's iterative solver, need many hundreds of passes. Each pass therefore tries a whole block of directions.
 """
 
+import logging
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatewind.operators.relational import broadcast_if_small
+from gatewind.session import cached
+
+logger = logging.getLogger(__name__)
+
 # The residual of the equations, relative to their right side, at which a solution is accepted.
-TOLERANCE = 1e-12
+TOLERANCE = 1e-9
 STEPS_PER_COEFFICIENT = 20
+DIRECTIONS_PER_PASS = 64
 
-# Full blocks of indicators make many solutions equally good. This share of the diagonal picks the one with the least
-# sum of squared terms over the rows, in which an unseen category acts like the average one.
-_TIE_BREAK = 1e-11
+# A direction with less curvature than this changes no prediction.
+_FLAT = 1e-9
+
+# Rounding spoils the directions once the residual has shrunk by this factor, so the search then starts afresh.
+_RESTART_FACTOR = 1e-8
 
 
 class NotConvergedError(ArithmeticError):
@@ -47,31 +60,33 @@ def solve(
     """Minimise the weighted squared error of ``label`` plus ``penalty`` times the squared slopes and effects.
 
     Each of the ``places`` columns names one indicator that a row sets. Places count from 0 through all the columns.
+    Full blocks of indicators make many solutions equally good. The one returned has the least sum of squared terms
+    over the rows, so that an unseen category acts like an average one.
     """
     weight, first_place = F.lit(1.0) if weight is None else weight.cast("double"), len(numbers) + 1
-    sums, pairs = _sums_of_products(rows, numbers, places, weight), _pair_weights(rows, places, weight)
+    sums = _sums_of_products(rows, numbers, places, weight)
     # Coefficient 0 is the intercept's, then come the numbers' and the indicators'.
-    with_numbers, right_side = sums[:, :-1], sums[:, -1]
-    left, right = (pairs[end].to_numpy() + first_place for end in ("left", "right"))
-    left, right, together = np.append(left, right), np.append(right, left), np.tile(pairs["weight"].to_numpy(), 2)
-    totals, counts = with_numbers[:, 0], with_numbers[first_place:, 0]
-    diagonal = np.append(with_numbers.diagonal(), counts)
-    extra = np.full(len(sums), penalty) if penalty else _TIE_BREAK * diagonal
+    with_numbers, right_side = sums[:, :-1], sums[:, -1:]
+    totals, counts = with_numbers[:, :1], with_numbers[first_place:, :1]
+    diagonal = np.append(with_numbers.diagonal(), counts)[:, None]
     # Centring takes the intercept out of the equations, which leaves it unpenalised.
-    means = totals / totals[0] if has_intercept else np.zeros(len(sums))
-    scales = np.divide(1, np.sqrt(diagonal + extra), np.zeros(len(sums)), where=diagonal > 0)
+    means = totals / totals[0] if has_intercept else np.zeros_like(totals)
+    scales = np.divide(1, np.sqrt(diagonal + penalty), np.zeros_like(diagonal), where=diagonal > 0)
     scales[0] = 0
 
-    def times(scaled: np.ndarray) -> np.ndarray:
-        vector = scales * scaled
-        product = with_numbers @ vector[:first_place] + np.bincount(left, together * vector[right], len(sums))
-        product += np.append(vector[first_place:] @ with_numbers[first_place:], counts * vector[first_place:])
-        return scales * (product - totals * (means @ vector) + extra * vector)
+    with cached(_pair_weights(rows, places, weight)) as pairs:
+
+        def times(scaled: np.ndarray) -> np.ndarray:
+            trials = scales * scaled
+            product = with_numbers @ trials[:first_place]
+            product[:first_place] += with_numbers[first_place:].T @ trials[first_place:]
+            product[first_place:] += counts * trials[first_place:] + _partner_sums(pairs, trials[first_place:])
+            return scales * (product - totals * (means.T @ trials) + penalty * trials)
 
-    allowed = TOLERANCE * np.linalg.norm(scales * right_side)
-    found = scales * _conjugate_gradients(times, scales * (right_side - means * right_side[0]), allowed)
+        allowed = TOLERANCE * np.linalg.norm(scales * right_side)
+        found = scales[:, 0] * _block_conjugate_gradients(times, scales * (right_side - means * right_side[0]), allowed)
     effects = pa.table({"place": np.arange(len(counts)), "effect": found[first_place:]})
-    intercept = right_side[0] / totals[0] - means @ found if has_intercept else 0.0
+    intercept = right_side[0, 0] / totals[0, 0] - means[:, 0] @ found if has_intercept else 0.0
     return Solution(float(intercept), found[1:first_place].tolist(), rows.sparkSession.createDataFrame(effects))
 
 
@@ -86,26 +101,51 @@ def _sums_of_products(rows: DataFrame, numbers: Sequence[str], places: Sequence[
         .agg(*[F.sum(F.col("value") * other) for other in (*values, F.col("label"))])
         .toArrow()
     )
-    at, *columns = (column.to_numpy() for column in table.columns)
-    sums = np.zeros((at.max() + 1, len(columns)))
-    sums[at] = np.column_stack(columns)
-    return sums
+    return _as_matrix(table, table["at"].to_numpy().max() + 1)
 
 
-def _pair_weights(rows: DataFrame, places: Sequence[str], weight: Column) -> pa.Table:
-    pairs = [F.struct(F.col(a).alias("left"), F.col(b).alias("right")) for a, b in combinations(places, 2)]
+def _pair_weights(rows: DataFrame, places: Sequence[str], weight: Column) -> DataFrame:
+    """The weight of the rows that set both the indicator at ``place`` and its ``partner``, laid out by ``place``."""
+    pairs = [F.struct(F.col(a).alias("place"), F.col(b).alias("partner")) for a, b in permutations(places, 2)]
     listed = rows.select(weight.alias("weight"), F.inline(F.array(*pairs)))
-    summed = listed.groupBy("left", "right").agg(F.sum("weight").alias("weight"))
-    return summed.toArrow().sort_by([("left", "ascending"), ("right", "ascending")])
+    return listed.groupBy("place", "partner").agg(F.sum("weight").alias("weight")).repartition("place")
+
 
+def _partner_sums(pairs: DataFrame, trials: np.ndarray) -> np.ndarray:
+    """One pass: for each indicator and each column of trial effects, the weighted sum of its partners' effects."""
+    count, width = trials.shape
+    lists = pa.ListArray.from_arrays(np.arange(count + 1) * width, trials.ravel())
+    table = pa.table({"partner": np.arange(count), "trials": lists})
+    joined = pairs.join(broadcast_if_small(pairs.sparkSession.createDataFrame(table), table.nbytes), "partner")
+    sums = [F.expr(f"sum(weight * trials[{column}])") for column in range(width)]
+    return _as_matrix(joined.groupBy("place").agg(*sums).toArrow(), count)
 
-def _conjugate_gradients(times: Callable, right_side: np.ndarray, allowed: float) -> np.ndarray:
-    solution, residual, direction = np.zeros(len(right_side)), right_side, right_side
-    for _ in range(STEPS_PER_COEFFICIENT * len(right_side)):
-        if (squared := residual @ residual) <= allowed**2:
+
+def _as_matrix(table: pa.Table, height: int) -> np.ndarray:
+    """The other columns of a table, in the rows that its first column names."""
+    at, *columns = (column.to_numpy() for column in table.columns)
+    matrix = np.zeros((height, len(columns)))
+    matrix[at] = np.column_stack(columns)
+    return matrix
+
+
+def _block_conjugate_gradients(times: Callable, right_side: np.ndarray, allowed: float) -> np.ndarray:
+    """Solve for one right side together with random solvable ones, whose directions all serve the first."""
+    size = len(right_side)
+    companions = times(np.random.default_rng(0).standard_normal((size, min(DIRECTIONS_PER_PASS, size))))[:, 1:]
+    solution, residuals, restart_below = np.zeros(size), right_side, math.inf
+    for passes in range(1, STEPS_PER_COEFFICIENT * math.ceil(size / DIRECTIONS_PER_PASS)):
+        if (error := np.linalg.norm(residuals[:, 0])) <= allowed:
+            logger.info("%d coefficients took %d passes", size, passes)
             return solution
-        image = times(direction)
-        step = squared / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        direction = residual + (residual @ residual) / squared * direction
-    raise NotConvergedError(f"the residual is still {np.linalg.norm(residual):.3g}, and {allowed:.3g} is allowed")
+        if error < restart_below:
+            residuals = wanted = np.hstack([residuals[:, :1], companions * error / math.sqrt(size)])
+            restart_below = _RESTART_FACTOR * error
+        directions = np.linalg.qr(wanted).Q
+        images = times(directions)
+        curvatures, axes = np.linalg.eigh(directions.T @ images)
+        inverse = axes / np.where(curvatures > _FLAT, curvatures, np.inf) @ axes.T
+        steps = inverse @ (directions.T @ residuals)
+        solution, residuals = solution + directions @ steps[:, 0], residuals - images @ steps
+        wanted = residuals - directions @ (inverse @ (images.T @ residuals))
+    raise NotConvergedError(f"the residual is still {np.linalg.norm(residuals[:, 0]):.3g}; {allowed:.3g} is allowed")
