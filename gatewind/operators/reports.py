@@ -110,9 +110,9 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 
 def usable_responses(records: DataFrame) -> DataFrame:
-    """The payload_id and request_date of each usable response among the records of ``split_payloads``."""
+    """The payload_id, fetched_at and request_date of each usable response among the records of ``split_payloads``."""
     firsts = records.where((F.col("verdict") == "ok") & (F.coalesce("flight_index", F.lit(0)) == 0))
-    return firsts.select("payload_id", F.col("requested_at").cast("date").alias("request_date"))
+    return firsts.select("payload_id", "fetched_at", F.col("requested_at").cast("date").alias("request_date"))
 
 
 def normalize_records(records: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Jobs that bring landed responses and exports into the flight store.
 
-Bad input never stops a job: it goes to a quarantine table with its reason. Every job can be run again, after a
-stop or by mistake, without losing or repeating rows.
+Bad input never stops a job: it goes to a quarantine table with its reason, once. The jobs share the store's receipts
+with each other and with the streaming ingest. They can therefore follow one another in any order, and run again after
+a stop or by mistake, without losing a row, repeating one, or bringing back one that maintenance has removed.
+A row's ``loaded_by`` names the job that stored it.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,11 +23,19 @@ from gatewind.operators.enrichment import Side, enrich, lacks_weather, needed_da
 from gatewind.operators.relational import newest_per_key
 from gatewind.schemas import IDENTITY
 from gatewind.session import cached, checkpoint
-from gatewind.sources import quarantine, receipts
+from gatewind.sources import quarantine
 from gatewind.sources.airports_csv import read_airports_csv
-from gatewind.sources.committed import Batch, CommittedTable
+from gatewind.sources.committed import CommittedTable
 from gatewind.sources.landing import read_landed
-from gatewind.sources.store import ROW_KEY, flights_as_store_rows, open_store, reports_as_store_rows
+from gatewind.sources.receipts import Job
+from gatewind.sources.store import (
+    ROW_KEY,
+    FlightStore,
+    flights_as_store_rows,
+    note_responses_of,
+    open_store,
+    reports_as_store_rows,
+)
 
 
 @dataclass(frozen=True)
@@ -44,11 +54,28 @@ class Destination:
         return CommittedTable(spark, self.rejects_path(kind))
 
 
+@contextmanager
+def parsed_responses(flight_payloads: DataFrame, destination: Destination) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Parse flight responses once and quarantine what is bad. Offers their reports, and the usable responses.
+
+    A response that has landed twice counts once; only then do the reports need a shuffle.
+    """
+    with cached(reports.split_payloads(flight_payloads)) as records:
+        rejected = reports.rejected_records(records)
+        quarantine.add_missing(rejected, destination.rejects_path("flights"), reports.REPORT_KEY)
+        reported, responses = reports.normalize_records(records), reports.usable_responses(records)
+        if not responses.groupBy("payload_id").count().where(F.col("count") > 1).isEmpty():
+            reported = newest_per_key(reported, reports.REPORT_KEY, ["fetched_at", "request_date"])
+            responses = newest_per_key(responses, ["payload_id"], ["fetched_at", "request_date"])
+        yield reported, responses
+
+
 @contextmanager
 def _incoming_rows(
     flight_payloads: DataFrame,
     weather_payloads: DataFrame,
     destination: Destination,
+    job: Job,
     choose: Callable[[DataFrame], DataFrame] | None = None,
     arrival_day: Side = "departure",
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
@@ -57,17 +84,15 @@ def _incoming_rows(
     ``choose`` can thin out the reports before they are enriched. Weather is parsed only for the days that the
     reports need, and for torn lines, which have no day.
     """
-    with cached(reports.split_payloads(flight_payloads)) as records:
-        rejected = reports.rejected_records(records)
-        quarantine.add_missing(rejected, destination.rejects_path("flights"), reports.REPORT_KEY)
-        reported, day = reports.normalize_records(records), F.col("requested_day")
+    with parsed_responses(flight_payloads, destination) as (reported, responses):
+        day = F.col("requested_day")
         needed = weather_payloads.where(day.isin(needed_days(reported, arrival_day)) | day.isNull())
         with cached(weather.triage_payloads(needed)) as triaged:
             rejected = weather.rejected_payloads(triaged)
             quarantine.add_missing(rejected, destination.rejects_path("weather"), ["payload_id"])
             hours = checkpoint(weather.current_hours(triaged))
         enriched = enrich(choose(reported) if choose else reported, hours, arrival_day)
-        yield reports_as_store_rows(enriched), reports.usable_responses(records)
+        yield reports_as_store_rows(enriched).withColumn("loaded_by", F.lit(job)), responses
 
 
 def backfill(
@@ -79,7 +104,7 @@ def backfill(
     last_day: date,
     destination: Destination,
     arrival_day: Side = "departure",
-) -> CommittedTable:
+) -> FlightStore:
     """Store every report that landed for the given airports and request days, with weather at both ends.
 
     A flight that was reported twice is stored twice. A response that any job has taken into this store is skipped
@@ -88,22 +113,19 @@ def backfill(
     flight_payloads = read_landed(spark, flight_landing, schemas.FLIGHT_PAYLOADS)
     weather_payloads = read_landed(spark, weather_landing, schemas.WEATHER_PAYLOADS)
     store = open_store(spark, destination.store)
-    days = [str(first_day + timedelta(days)) for days in range((last_day - first_day).days + 1)]
+    days = [first_day + timedelta(days) for days in range((last_day - first_day).days + 1)]
     in_grid = coverage.payloads_in_grid(flight_payloads, airports, first_day, last_day)
-    wanted = receipts.not_taken_in(in_grid, store, days)
-    with _incoming_rows(wanted, weather_payloads, destination, arrival_day=arrival_day) as (rows, responses):
-        store.append_missing(rows, reports.REPORT_KEY, receipts.note_new(responses, store))
+    new = store.receipts.not_taken_in(in_grid, days)
+    with _incoming_rows(new, weather_payloads, destination, "backfill", arrival_day=arrival_day) as (rows, responses):
+        store.append(rows, store.receipts.note(responses, "backfill"))
     return store
 
 
-def pending_days(flight_payloads: DataFrame, store: CommittedTable) -> list[date]:
-    """The request days that the store has not committed yet, in order."""
-    days = flight_payloads.select(coverage.request_day(flight_payloads)).dropna().distinct().collect()
-    return sorted(day for (day,) in days if not store.holds(_day_batch(day)))
-
-
-def _day_batch(day: date) -> Batch:
-    return Batch(f"request day {day}")
+def pending_days(flight_payloads: DataFrame, store: FlightStore) -> list[date]:
+    """The request days that the daily ingest has not committed to the store yet, in order."""
+    offered = flight_payloads.select(coverage.request_day(flight_payloads)).dropna().distinct()
+    days = {day for (day,) in offered.collect()}
+    return sorted(days - store.receipts.closed_days(days))
 
 
 def ingest_daily(
@@ -112,11 +134,12 @@ def ingest_daily(
     destination: Destination,
     before_commit: Callable[[date], None] | None = None,
     days_per_scan: int = 7,
-) -> CommittedTable:
+) -> FlightStore:
     """Store the reports of each request day as one batch, in date order, skipping the days already committed.
 
-    Several days are parsed and enriched together, so a backlog is not scanned once for each of them.
-    Responses that land after their day was committed are left to ``backfill``.
+    Several days are parsed and enriched together, so a backlog is not scanned once for each of them. A day that
+    another job has partly stored is completed. Responses that land after their day was committed are left to
+    ``backfill`` or the stream.
     ``before_commit`` is called when a day's files are written; by raising, it keeps that day out of the store.
     """
     store = open_store(flight_payloads.sparkSession, destination.store)
@@ -124,17 +147,18 @@ def ingest_daily(
     # Torn lines have no day. They are quarantined even if no day is pending.
     for days in list(batched(pending_days(flight_payloads, store), days_per_scan)) or [()]:
         backlog = flight_payloads.where(request_day.isin(list(days)) | request_day.isNull())
+        new = store.receipts.not_taken_in(backlog, days)
         # Sorted cache blocks let each day skip the blocks of the others.
         with (
-            _incoming_rows(backlog, weather_payloads, destination) as (incoming, responses),
+            _incoming_rows(new, weather_payloads, destination, "daily") as (incoming, responses),
             cached(incoming.sortWithinPartitions("request_date")) as rows,
         ):
             for day in days:
                 staged = store.stage(rows.where(F.col("request_date") == day))
-                receipts.note(responses.where(F.col("request_date") == day), store, _day_batch(day))
+                batch = store.receipts.note(responses.where(F.col("request_date") == day), "daily", closing=day)
                 if before_commit:
                     before_commit(day)
-                store.commit(staged, batch=_day_batch(day))
+                store.commit(staged, batch=batch)
     return store
 
 
@@ -159,50 +183,76 @@ def _stored_near(store: CommittedTable, incoming: DataFrame) -> DataFrame:
 
 def append_new_flights(
     flight_payloads: DataFrame, weather_payloads: DataFrame, destination: Destination
-) -> CommittedTable:
-    """Append the latest report of each flight that the store does not hold yet. Stored rows never change."""
+) -> FlightStore:
+    """Append the latest report of each flight that the store does not hold yet. Stored rows never change.
+
+    Responses that the store has taken in before are skipped, so a flight that has expired is not appended again.
+    """
     store = open_store(flight_payloads.sparkSession, destination.store)
-    incoming = _incoming_rows(flight_payloads, weather_payloads, destination, reports.latest_reports)
+    new = store.receipts.not_taken_in(flight_payloads)
+    incoming = _incoming_rows(new, weather_payloads, destination, "append", reports.latest_reports)
     with incoming as (rows, responses), cached(rows):
         held = _stored_near(store, rows).select(*IDENTITY).distinct()
-        store.append(rows.join(held, list(IDENTITY), "left_anti"), receipts.note_new(responses, store))
+        store.append(rows.join(held, list(IDENTITY), "left_anti"), store.receipts.note(responses, "append"))
     return store
 
 
 def upsert_flight_status(
     flight_payloads: DataFrame, weather_payloads: DataFrame, destination: Destination
-) -> CommittedTable:
+) -> FlightStore:
     """Leave each reported flight with one row: the newest among its reports and stored rows. A tie goes to a report.
 
+    A report that the store has taken in before does not compete again, since it is stored or was removed on purpose.
+    The exception is one that an append passed over because its flight was there: it may still replace that row.
+
     The contest reads only the identity columns of the store. Then the dates that lose a row are rewritten, in one
     commit with the new rows, so a flight that moves to another date leaves nothing behind. Streams that follow the
     store learn of the new rows and of those that they supersede.
     """
     store = open_store(flight_payloads.sparkSession, destination.store)
-    incoming = _incoming_rows(flight_payloads, weather_payloads, destination, reports.latest_reports)
+    incoming = _incoming_rows(flight_payloads, weather_payloads, destination, "upsert", reports.latest_reports)
     with incoming as (rows, responses), cached(rows):
-        # A row without a payload id ranks below a report, and a report that is already stored beats its own repeat.
-        rank = ["inserted_at", *ROW_KEY, "is_stored"]
-        entry = [*IDENTITY, *rank, "departure_date"]
-        offered = rows.withColumn("is_stored", F.lit(False)).select(*entry)
-        stored = _stored_near(store, rows).withColumn("is_stored", F.lit(True)).select(*entry)
-        rivals = checkpoint(stored.join(offered, list(IDENTITY), "left_semi"))
-        winners = checkpoint(newest_per_key(rivals.unionByName(offered), IDENTITY, rank).select(*rank))
-        staying = winners.where("is_stored").select(F.struct(*ROW_KEY).alias("staying"))
-        outdated = checkpoint(rivals.join(staying, F.struct(*ROW_KEY) == F.col("staying"), "left_anti"))
-        fresh = rows.join(winners.where(~F.col("is_stored")), list(reports.REPORT_KEY), "left_semi")
-        store.update(fresh, outdated, ROW_KEY, receipts.note_new(responses, store))
+        stored = _stored_near(store, rows)
+        rivals, winners = _contest(stored, store.receipts.mark(rows.withColumn("fetched_at", F.col("inserted_at"))))
+        key, is_stored, is_doubled = F.struct(*ROW_KEY), F.col("is_stored"), F.col("rows") > 1
+
+        def keys_of(winning: DataFrame) -> DataFrame:
+            return winning.select(key.alias("winner"))
+
+        outdated = rivals.join(keys_of(winners.where(is_stored & ~is_doubled)), key == F.col("winner"), "left_anti")
+        fresh = rows.join(keys_of(winners.where(~is_stored)), key == F.col("winner"), "left_semi")
+        if not winners.where(is_doubled).isEmpty():
+            # Copies of one row cannot be told apart, so all of them are withdrawn and one is added again.
+            copies = stored.join(keys_of(winners.where(is_doubled)), key == F.col("winner"), "left_semi")
+            fresh = store.completed(fresh).unionByName(copies.dropDuplicates(list(ROW_KEY)))
+        store.update(fresh, checkpoint(outdated), ROW_KEY, store.receipts.note(responses, "upsert"))
     return store
 
 
-def load_flights(flights: DataFrame, store_path: str) -> CommittedTable:
-    """Add flights in the ``stored_flights`` layout to a store, except those whose row key it already holds."""
+def _contest(stored: DataFrame, reported: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rivals of reported flights, and each flight's winner with ``is_stored`` and its number of ``rows``."""
+    # A row without a payload id ranks below a report, and a report that is already stored beats its own repeat.
+    entry, rank = [*IDENTITY, "inserted_at", *ROW_KEY, "departure_date"], ["inserted_at", *ROW_KEY, "is_stored"]
+    rivals = stored.select(*entry).join(reported.select(*IDENTITY), list(IDENTITY), "left_semi")
+    rivals = checkpoint(rivals.groupBy(*entry).agg(F.count("*").alias("rows")))
+    was_passed_over = F.col("taken_by").eqNullSafe("append")
+    offered = reported.where(F.isnull("taken_by") | was_passed_over).select(*entry, "taken_by")
+    entries = rivals.unionByName(offered, allowMissingColumns=True).withColumn("is_stored", F.isnotnull("rows"))
+    winners = newest_per_key(entries, IDENTITY, rank, is_gone=F.bool_and(was_passed_over)).where(~F.col("is_gone"))
+    return rivals, checkpoint(winners.select(*ROW_KEY, "is_stored", "rows"))
+
+
+def load_flights(flights: DataFrame, store_path: str) -> FlightStore:
+    """Add flights in the ``stored_flights`` layout to a store, except those whose row key it already holds.
+
+    If they once came through the status feed, their responses count as taken in.
+    """
     store = open_store(flights.sparkSession, store_path)
-    store.append_missing(flights_as_store_rows(flights), ROW_KEY)
+    store.append_missing(flights_as_store_rows(flights), ROW_KEY, note_responses_of(flights, store))
     return store
 
 
-def import_documents(spark: SparkSession, export_path: str, destination: Destination) -> CommittedTable:
+def import_documents(spark: SparkSession, export_path: str, destination: Destination) -> FlightStore:
     """Load a JSON Lines export of flight documents into a store. A document's id becomes its ``record_id``."""
     with cached(read_documents(read_landed(spark, export_path, schemas.FLIGHT_DOCUMENTS)).distinct()) as documents:
         rejected = documents.where(~F.col("is_object")).select(

@@ -1,4 +1,8 @@
-"""Jobs that look after stored flights. Each writes a table of its own and leaves its source untouched."""
+"""Jobs that look after stored flights. Each writes a table of its own and leaves its source untouched.
+
+Given the rows of a store, from ``read_path`` or as another of these jobs returns them, a new store inherits that one's
+receipts and further columns. Ingest can then go on in the new store, and brings back nothing that was removed.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -15,25 +19,17 @@ from gatewind.operators.weather import needed_hours, weather_columns
 from gatewind.schemas import FLIGHT_DOCUMENTS, SIDES
 from gatewind.sources.committed import Batch, CommittedTable
 from gatewind.sources.landing import land, read_landed
-from gatewind.sources.store import flights_as_store_rows, open_store, recovered_times
-
-
-def _write_store(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows``, which may have more columns than a store needs, the content of the store at ``path``."""
-    table = open_store(rows.sparkSession, path, schema=None)
-    # Streams that follow a new store must learn of its rows; those that follow an existing one know them already.
-    (table.replace if table.version else table.append)(rows)
-    return table.read()
+from gatewind.sources.store import flights_as_store_rows, recovered_times, rewrite_store
 
 
 def compact_store(flights: DataFrame, target: str) -> DataFrame:
     """Write one row per flight, the last stored, with its number of ``copies``. Returns the new store."""
-    return _write_store(upkeep.drop_copies(flights_as_store_rows(flights)), target)
+    return rewrite_store(upkeep.drop_copies(flights_as_store_rows(flights)), flights, target)
 
 
 def expire_flights(flights: DataFrame, now: datetime, time_to_live: timedelta, target: str) -> DataFrame:
     """Write the flights that have not outlived ``time_to_live`` at the instant ``now``. Returns the new store."""
-    return _write_store(flights_as_store_rows(upkeep.unexpired(flights, now, time_to_live)), target)
+    return rewrite_store(flights_as_store_rows(upkeep.unexpired(flights, now, time_to_live)), flights, target)
 
 
 def repair_weather(flights: DataFrame, weather_payloads: DataFrame, target: str) -> DataFrame:
@@ -45,7 +41,7 @@ def repair_weather(flights: DataFrame, weather_payloads: DataFrame, target: str)
         for side in SIDES
     ]
     return (
-        _write_store(repaired, target)
+        rewrite_store(repaired, flights, target)
         .select("record_id", F.inline(F.array(*ends)))
         .where(F.col("repaired").isNotNull())
         .withColumn("weather", F.when(F.col("repaired"), F.col("weather")))
@@ -55,7 +51,7 @@ def repair_weather(flights: DataFrame, weather_payloads: DataFrame, target: str)
 
 def recover_true_lateness(flights: DataFrame, target: str) -> DataFrame:
     """Write all flights with scheduled times, ``landed`` and true lateness at both ends. Returns the new store."""
-    return _write_store(flights_as_store_rows(flights).withColumns(recovered_times()), target)
+    return rewrite_store(flights_as_store_rows(flights).withColumns(recovered_times()), flights, target)
 
 
 def export_documents(flights: DataFrame, target: str) -> DataFrame:

@@ -16,11 +16,11 @@ import uuid
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -65,6 +65,11 @@ class Staged:
     folders: dict[str, _Part]
     schema: StructType
 
+    @property
+    def partitions(self) -> set[str]:
+        """The partitions to which the rows belong."""
+        return {part.partition for part in self.folders.values()}
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -89,8 +94,8 @@ def _commit_file(number: int) -> str:
 class CommittedTable:
     """A table as it was when opened, plus the changes made through this object.
 
-    ``partition_by`` names a date column; partitions are given as ISO dates. Without a ``schema`` the table takes
-    that of the rows written to it. ``noted_date`` names a second date column, by which ``read_dated`` skips folders.
+    ``partition_by`` names a column of dates or plain ids; partitions are given as their text. Without a ``schema`` the
+    table takes that of the rows written to it. ``noted_date`` names a date column by which ``read_dated`` skips folders.
     """
 
     def __init__(
@@ -105,8 +110,15 @@ class CommittedTable:
         self._folder = Folder(spark, path)
         self._partition_by, self._noted_date = partition_by, noted_date
         self._declared = StructType.fromDDL(schema) if schema else None
-        version = self._latest_version()
-        self._head = _Commit.from_json(self._folder.read_json(_commit_file(version))) if version else _Commit()
+        self._head = self._load(self._latest_version())
+
+    def _load(self, version: int) -> _Commit:
+        return _Commit.from_json(self._folder.read_json(_commit_file(version))) if version else _Commit()
+
+    def rewind(self, version: int) -> None:
+        """Go back to the content of an earlier version. The next commit builds on it, under the next free number."""
+        if version != self.version:
+            self._head = replace(self._load(version), number=self.version)
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last of a long-running stream's many."""
@@ -141,8 +153,12 @@ class CommittedTable:
         return dict(self._head.batches)
 
     @property
-    def _is_readable(self) -> bool:
-        return self._declared is not None or self._head.schema is not None
+    def schema(self) -> StructType | None:
+        """The declared columns, and after them any further ones that the table has. None if nothing is known."""
+        fields = StructType.fromJson(self._head.schema).fields if self._head.schema else []
+        if self._declared:
+            fields = [*self._declared, *[column for column in fields if column.name not in self._declared.names]]
+        return StructType(fields) or None
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether this batch has been committed."""
@@ -150,13 +166,19 @@ class CommittedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which ``rows`` belong. They are dates, so the calendar bounds their number."""
-        dates = rows.select(self._partition_by).distinct().select(F.col(self._partition_by).cast("string"))
-        return {day or _NULL_PARTITION for (day,) in dates.collect()}
+        return {day for (day,) in rows.select(self._partition_by).distinct().select(self._partition_name()).collect()}
+
+    def _partition_name(self) -> Column:
+        return F.coalesce(F.col(self._partition_by).cast("string"), F.lit(_NULL_PARTITION))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows of the given partitions, or of all."""
         return self._read_folders(self.folders(partitions))
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The committed rows that ``rows`` could be repeats of: those of their partitions."""
+        return self.read(self.partitions_of(rows) if self._partition_by else None)
+
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that make up the given partitions, or the table."""
         wanted = self.partitions if partitions is None else set(partitions)
@@ -173,9 +195,8 @@ class CommittedTable:
         return self._read_folders(folders).where(F.col(self._noted_date).isin(list(dates)))
 
     def _read_folders(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
-        if schema is None and not self._is_readable:
+        if not (schema := schema or self.schema):
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        schema = schema or self._declared or StructType.fromJson(self._head.schema)
         if not folders:
             return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
         paths = [f"{self.path}/{folder}" for folder in folders]
@@ -198,18 +219,18 @@ class CommittedTable:
 
     def stage(self, rows: DataFrame, tier: int = 0) -> Staged:
         """Write rows to a new folder, where no reader sees them before ``commit``. No rows make no data files."""
-        rows = rows.to(self._declared) if self._declared else rows
-        if self._partition_by:
-            # Rebalancing merges quiet dates into few files and splits a busy date over many tasks.
-            column, laid_out = self._partition_by, rows.hint("rebalance", self._partition_by)
-        else:
-            column, laid_out = _SOLE_PARTITION, rows.withColumn(_SOLE_PARTITION, F.lit("all"))
-        folder = f"write_id=w{uuid.uuid4().hex}"
-        laid_out.write.parquet(f"{self.path}/{folder}", partitionBy=column)
+        rows, folder = rows.to(self.schema) if self._declared else rows, f"write_id=w{uuid.uuid4().hex}"
+        self._lay_out(rows).write.parquet(f"{self.path}/{folder}", partitionBy=self._partition_by or _SOLE_PARTITION)
         leaves = {leaf: leaf.rpartition("=")[2] for leaf in self._leaves(folder)}
         ranges = self._noted_ranges(self._read_folders(list(leaves), rows.schema)) if self._noted_date else {}
         return Staged({leaf: _Part(day, tier, *ranges.get(day, ())) for leaf, day in leaves.items()}, rows.schema)
 
+    def _lay_out(self, rows: DataFrame) -> DataFrame:
+        if not self._partition_by:
+            return rows.withColumn(_SOLE_PARTITION, F.lit("all"))
+        # Rebalancing merges quiet dates into few files and splits a busy date over many tasks.
+        return rows.hint("rebalance", self._partition_by)
+
     def _noted_ranges(self, written: DataFrame) -> dict[str, tuple[int, int]]:
         """Each partition's least and greatest noted date in days since 1970, or an empty range if it has none."""
         days = F.unix_date(self._noted_date)
@@ -238,7 +259,8 @@ class CommittedTable:
         for staged in new:
             folders |= staged.folders
         batches = self._head.batches | ({batch.source: batch.number} if batch else {})
-        if self._is_readable and (folders, batches) == (self._head.folders, self._head.batches):
+        has_columns = self.schema is not None and set(new[-1].schema.names) <= set(self.schema.names)
+        if has_columns and (folders, batches) == (self._head.folders, self._head.batches):
             return
         announced = [list(staged.folders) if staged else [] for staged in (added, withdrawn)]
         head = _Commit(self.version + 1, new[-1].schema.jsonValue(), folders, batches, *announced)
@@ -274,10 +296,12 @@ class CommittedTable:
 
     def update(self, added: DataFrame, outdated: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
         """Add rows and withdraw those with the keys of ``outdated``, which also has their partition column."""
-        partitions = self.partitions_of(outdated)
-        old, old_keys = self.read(partitions), outdated.select(F.struct(*keys).alias("old_key"))
-        kept, withdrawn = (old.join(old_keys, F.struct(*keys) == F.col("old_key"), how) for how in ("anti", "semi"))
-        changed = {"rewritten": self.stage(kept), "withdrawn": self.stage(withdrawn)} if partitions else {}
+        partitions, changed = self.partitions_of(outdated), {}
+        if partitions:
+            old_keys = outdated.select(F.struct(*keys).alias("old_key")).distinct()
+            with cached(self.read(partitions).join(old_keys, F.struct(*keys) == F.col("old_key"), "left")) as marked:
+                parts = {"rewritten": F.isnull("old_key"), "withdrawn": F.isnotnull("old_key")}
+                changed = {name: self.stage(marked.where(part).drop("old_key")) for name, part in parts.items()}
         self.commit(self.stage(added), replacing=self.folders(partitions), batch=batch, **changed)
         self._merge_folders()
 
@@ -287,8 +311,7 @@ class CommittedTable:
             self.append(rows, batch)
             return
         with cached(rows):
-            held = self.read(self.partitions_of(rows) if self._partition_by else None)
-            held_keys = held.select(F.struct(*keys).alias("held_key")).distinct()
+            held_keys = self.read_near(rows).select(F.struct(*keys).alias("held_key")).distinct()
             self.append(rows.join(held_keys, F.struct(*keys) == F.col("held_key"), "left_anti"), batch)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:

@@ -6,18 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewind.functions.times import utc_date
-from gatewind.sources.committed import Batch, CommittedTable
-
-
-def _dated(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("fetched_date", utc_date(F.col("fetched_at")))
+from gatewind.sources.timed import TimedTable
 
 
 def add_missing(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Quarantine the rows that are not there yet. Only the dates at hand are searched for them."""
-    CommittedTable(rows.sparkSession, path, "fetched_date").append_missing(_dated(rows), keys)
-
-
-def add_batch(rows: DataFrame, path: str, batch: Batch) -> None:
-    """Quarantine the rows of a stream's batch, unless that batch is there already."""
-    CommittedTable(rows.sparkSession, path, "fetched_date").append(_dated(rows), batch)
+    """Quarantine the rows that no job has put there yet. Only the fetch times at hand are searched for them."""
+    dated = rows.withColumn("fetched_date", utc_date(F.col("fetched_at"))).dropDuplicates(list(keys))
+    TimedTable(rows.sparkSession, path, "fetched_date", "fetched_at").append_missing(dated, keys)

@@ -1,47 +1,93 @@
 """Which responses a store has taken in, even if their rows have since been merged away, compacted or expired.
 
-Receipts are written before the store's commit and name its batch. They count only once the store holds that batch,
-so a stop between the two writes loses nothing.
+Every job that takes in responses asks here first, so each response is stored once, whichever jobs are offered it and
+in whatever order. The receipts are a table inside the store's folder. A job commits them first, and the store's commit
+then names that version of them. Receipts of a job that stopped in between, or lost a race, are in a version that no
+commit of the store names, and later jobs build on the named one. All that a store's commit carries is one number.
 """
 
-import uuid
 from collections.abc import Collection
+from datetime import date
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewind.operators.relational import broadcast_if_small, measured_bytes
-from gatewind.session import cached
+from gatewind.operators.relational import broadcast_if_small, literal_rows, measured_bytes
 from gatewind.sources.committed import Batch, CommittedTable
+from gatewind.sources.timed import TimedTable
 
-_SCHEMA = "payload_id bigint, source string, number bigint, request_date date"
+Job = Literal["backfill", "daily", "stream", "append", "upsert"]
 
+_NAME = "receipts"
 
-def _open(store: CommittedTable) -> CommittedTable:
-    return CommittedTable(store.spark, f"{store.path}/receipts", "request_date", _SCHEMA)
+# A receipt without a payload id says that the daily ingest has closed that request day.
+_SCHEMA = "payload_id bigint, fetched_at timestamp, taken_by string, request_date date"
 
 
-def not_taken_in(payloads: DataFrame, store: CommittedTable, request_days: Collection[str]) -> DataFrame:
-    """Those of some responses, all for the given days, for which the store has no receipt."""
-    table = _open(store)
-    if not table.folders(request_days):
-        return payloads
-    committed = F.map_from_arrays(F.lit(["", *store.batches]), F.lit([-1, *store.batches.values()]))
-    valid = table.read(request_days).where(F.col("number") <= committed[F.col("source")])
-    ids = valid.select("payload_id")
-    return payloads.join(broadcast_if_small(ids, ids.agg(measured_bytes()).first()[0]), "payload_id", "left_anti")
+class Receipts:
+    """The receipts that a store has at its present version.
 
+    The methods that write return the batch as which the store must commit its rows, or None if nothing is new.
+    """
 
-def note(responses: DataFrame, store: CommittedTable, batch: Batch) -> None:
-    """Write receipts for responses (payload_id, request_date) whose rows will be committed as this batch."""
-    _open(store).append(responses.withColumns({"source": F.lit(batch.source), "number": F.lit(batch.number)}))
+    def __init__(self, store: CommittedTable):
+        self._store = store
 
+    def _open(self) -> TimedTable:
+        table = TimedTable(self._store.spark, f"{self._store.path}/{_NAME}", "request_date", "fetched_at", _SCHEMA)
+        table.rewind(self._store.batches.get(_NAME, 0))
+        return table
 
-def note_new(responses: DataFrame, store: CommittedTable) -> Batch | None:
-    """Write the receipts that the store lacks. Returns the batch to commit their rows as, or None if it lacks none."""
-    with cached(not_taken_in(responses, store, _open(store).partitions_of(responses))) as new:
-        if new.isEmpty():
-            return None
-        batch = Batch(f"ingest {uuid.uuid4().hex}")
-        note(new, store, batch)
-    return batch
+    @property
+    def exist(self) -> bool:
+        """Whether the store has ever committed receipts."""
+        return _NAME in self._store.batches
+
+    def read(self) -> DataFrame:
+        """All receipts: payload_id, fetched_at, request_date, and the job that each was ``taken_by``."""
+        return self._open().read()
+
+    def mark(self, responses: DataFrame, request_days: Collection[date] | None = None) -> DataFrame:
+        """Add ``taken_by``, which is null for a new response, to rows with payload_id, fetched_at and request_date.
+
+        Only the receipts around their fetch times are read. Naming their ``request_days`` reads those days instead,
+        which spares a pass over the rows.
+        """
+        table = self._open()
+        days = None if request_days is None else [str(day) for day in request_days]
+        if not table.folders(days):
+            return responses.withColumn("taken_by", F.lit(None).cast("string"))
+        held = (table.read_near(responses) if days is None else table.read(days)).select("payload_id", "taken_by")
+        return responses.join(broadcast_if_small(held, held.agg(measured_bytes()).first()[0]), "payload_id", "left")
+
+    def not_taken_in(self, payloads: DataFrame, request_days: Collection[date] | None = None) -> DataFrame:
+        """Those of some raw responses for which the store has no receipt. No body is parsed."""
+        dated = payloads.withColumn("request_date", F.col("requested_at").cast("date"))
+        return self.mark(dated, request_days).where(F.isnull("taken_by")).select(*payloads.columns)
+
+    def closed_days(self, days: Collection[date]) -> set[date]:
+        """Those of some request days that the daily ingest has committed."""
+        closing = self._open().read([str(day) for day in days]).where(F.isnull("payload_id"))
+        return {day for (day,) in closing.select("request_date").collect()} if self.exist else set()
+
+    def note(self, responses: DataFrame, job: Job, closing: date | None = None) -> Batch | None:
+        """Write the missing receipts for responses (payload_id, fetched_at, request_date), and perhaps close a day."""
+        if closing:
+            closed = literal_rows(responses.sparkSession, [{"request_date": closing}], _SCHEMA)
+            responses = responses.unionByName(closed, allowMissingColumns=True)
+        return self.add(responses.withColumn("taken_by", F.lit(job)))
+
+    def add(self, receipts: DataFrame) -> Batch | None:
+        """Write those of some distinct receipts that the store lacks."""
+        table = self._open()
+        before = table.version
+        table.append_missing(receipts, ["payload_id", "request_date"])
+        return Batch(_NAME, table.version) if table.version > before else None
+
+    def take_over(self, other: "Receipts") -> Batch | None:
+        """Put another store's receipts in place of these, for a store whose rows are about to be replaced by its."""
+        table = self._open()
+        before = table.version
+        table.replace(other.read())
+        return Batch(_NAME, table.version) if table.version > before else None

@@ -4,6 +4,8 @@ A row is identified by ``ROW_KEY``. A flight taken over from elsewhere has only
 feed has its payload id and flight index, and a hash of them as ``record_id``, which is a label and not a key.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from gatewind import schemas
 from gatewind.functions.delays import departure_lateness
 from gatewind.functions.numbers import finite
 from gatewind.functions.times import add_seconds, seconds_between, within_calendar
-from gatewind.sources.committed import CommittedTable
+from gatewind.sources.committed import Batch, CommittedTable, ConcurrentCommitError, Staged
+from gatewind.sources.receipts import Receipts
 
 FEED_SOURCE_TAG = "status_feed"
 
@@ -19,7 +22,7 @@ FEED_SOURCE_TAG = "status_feed"
 ROW_KEY = ("payload_id", "flight_index", "record_id")
 
 # Known only for flights that came through the status feed; null for flights taken over from elsewhere.
-_FEED_COLUMNS = {"payload_id": "bigint", "flight_index": "int", "request_date": "date"}
+_FEED_COLUMNS = {"payload_id": "bigint", "flight_index": "int", "request_date": "date", "loaded_by": "string"}
 _LATENESS_COLUMNS = ("departure_lateness_s", "arrival_lateness_s")
 
 STORE_SCHEMA = f"""
@@ -28,9 +31,75 @@ STORE_SCHEMA = f"""
     {", ".join(f"{name} {kind}" for name, kind in _FEED_COLUMNS.items())}, departure_date date"""
 
 
-def open_store(spark: SparkSession, path: str, schema: str | None = STORE_SCHEMA) -> CommittedTable:
-    """Open the store at ``path``, which is empty until its first commit. Without a schema it keeps extra columns."""
-    return CommittedTable(spark, path, "departure_date", schema, noted_date="scheduled_date")
+class FlightStore(CommittedTable):
+    """A store with its receipts. Columns that maintenance has added stay, and are filled in for later rows too."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = STORE_SCHEMA):
+        super().__init__(spark, path, "departure_date", schema, noted_date="scheduled_date")
+
+    @classmethod
+    def behind(cls, flights: DataFrame) -> "FlightStore | None":
+        """The store that flights were read from, as it was then; None for flights from anywhere else."""
+        origin = flights.schema["payload_id"].metadata if "payload_id" in flights.columns else {}
+        if "store" not in origin or (store := cls(flights.sparkSession, origin["store"])).version < origin["version"]:
+            return None
+        store.rewind(origin["version"])
+        return store
+
+    @property
+    def receipts(self) -> Receipts:
+        """The responses that this store has taken in."""
+        return Receipts(self)
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all. They remember this store and version, see ``behind``."""
+        return super().read(partitions).withMetadata("payload_id", {"store": self.path, "version": self.version})
+
+    def completed(self, rows: DataFrame) -> DataFrame:
+        """Rows with all the store's columns. One that they lack, and that cannot be derived, is null."""
+        lacking = [name for name in self.schema.names if name not in rows.columns]
+        derived = recovered_times() | {"copies": F.lit(1)} if lacking else {}
+        return rows.select("*", *[derived.get(name, F.lit(None)).alias(name) for name in lacking])
+
+    def stage(self, rows: DataFrame, tier: int = 0) -> Staged:
+        """Write rows, completed to the store's columns, where no reader sees them before ``commit``."""
+        return super().stage(self.completed(rows) if self._declared else rows, tier)
+
+
+def open_store(spark: SparkSession, path: str) -> FlightStore:
+    """Open the store at ``path``, which is empty until its first commit."""
+    return FlightStore(spark, path)
+
+
+def rewrite_store(rows: DataFrame, source: DataFrame, path: str) -> DataFrame:
+    """Make ``rows``, which derive from ``source`` and may have further columns, the content of the store at ``path``.
+
+    If ``source`` was read from another store, that store's receipts come along in the same commit, so no later job
+    brings back a row that was left out. Rewriting a store in place fails if it has changed since it was read.
+    """
+    target, origin = FlightStore(rows.sparkSession, path, schema=None), FlightStore.behind(source)
+    if origin and origin.path == target.path:
+        if origin.folders() != target.folders():
+            raise ConcurrentCommitError(f"{path} has changed since it was read; run this job again")
+        receipts = None
+    elif origin and origin.receipts.exist:
+        receipts = target.receipts.take_over(origin.receipts)
+    else:
+        receipts = note_responses_of(source, target)
+    staged = target.stage(rows)
+    # Streams that follow a new store must learn of its rows; those that follow an existing one know them already.
+    change = {"rewritten": staged, "replacing": target.folders()} if target.version else {"added": staged}
+    target.commit(**change, batch=receipts)
+    return target.read()
+
+
+def note_responses_of(flights: DataFrame, store: FlightStore) -> Batch | None:
+    """Write receipts for the responses that flights from elsewhere were made of, if they name any."""
+    if not {"payload_id", "request_date"} <= set(flights.columns):
+        return None
+    job = F.coalesce(F.min("loaded_by") if "loaded_by" in flights.columns else F.lit(None), F.lit("load"))
+    responses = flights.dropna(subset="payload_id").groupBy("payload_id", "request_date")
+    return store.receipts.add(responses.agg(F.min("inserted_at").alias("fetched_at"), job.alias("taken_by")))
 
 
 def row_key(flights: DataFrame) -> list[str]:

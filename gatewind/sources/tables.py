@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gatewind import schemas
 from gatewind.session import allow_repeated_keys
 from gatewind.sources.committed import CommittedTable
+from gatewind.sources.store import ROW_KEY, open_store
 
 TABLE_SCHEMAS = {
     "stored_flights": schemas.STORED_FLIGHTS,
@@ -31,6 +32,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_path(spark: SparkSession, path: str) -> DataFrame:
     """Read a table that a job of this library committed, or else plain Parquet."""
     table = CommittedTable(spark, path)
+    if table.schema and {*ROW_KEY, "scheduled_date", "departure_date"} <= set(table.schema.names):
+        return open_store(spark, path).read()
     return table.read() if table.exists else spark.read.parquet(path)
 
 

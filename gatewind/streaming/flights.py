@@ -6,9 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gatewind.operators import reports, status
 from gatewind.operators.enrichment import ON_DEPARTURE_DAY, enrich, searched_airport_days
-from gatewind.plans.ingest import Destination
-from gatewind.session import cached
-from gatewind.sources import quarantine, receipts
+from gatewind.plans.ingest import Destination, parsed_responses
 from gatewind.sources.committed import Batch, CombinedTable
 from gatewind.sources.store import open_store, reports_as_store_rows
 from gatewind.streaming.runner import Schedule, start_batches
@@ -26,16 +24,16 @@ def ingest_flights(
     """Validate, enrich and store flight responses as they land.
 
     Each batch reads the airport-days that it needs from the hourly weather table at ``hours_path``, as it is then.
+    The store's receipts, not the checkpoint, decide what is new. The stream can thus start after a backfill, or
+    start over with a new checkpoint, and skips unparsed whatever any job has taken in.
     """
 
-    def ingest(rows: DataFrame, batch: Batch) -> None:
+    def ingest(rows: DataFrame, _: Batch) -> None:
         store = open_store(rows.sparkSession, destination.store)
-        with cached(reports.split_payloads(rows)) as records:
-            quarantine.add_batch(reports.rejected_records(records), destination.rejects_path("flights"), batch)
-            receipts.note(reports.usable_responses(records), store, batch)
-            reported = reports.normalize_records(records)
+        with parsed_responses(store.receipts.not_taken_in(rows), destination) as (reported, responses):
             hours = read_hours(hours_path, searched_airport_days(reported, *ON_DEPARTURE_DAY))
-            store.append(reports_as_store_rows(enrich(reported, hours)), batch)
+            enriched = reports_as_store_rows(enrich(reported, hours)).withColumn("loaded_by", F.lit("stream"))
+            store.append(enriched, store.receipts.note(responses, "stream"))
 
     return start_batches(payloads, ingest, schedule)
 

@@ -35,7 +35,7 @@ def read_hours(path: str, airport_days: DataFrame) -> DataFrame:
 def upsert_hours(payloads: DataFrame, hours_path: str, quarantine_path: str, batch: Batch) -> None:
     """Quarantine the unusable responses of a batch, and let the others replace airport-days fetched earlier."""
     with cached(weather.triage_payloads(payloads)) as triaged:
-        quarantine.add_batch(weather.rejected_payloads(triaged), quarantine_path, batch)
+        quarantine.add_missing(weather.rejected_payloads(triaged), quarantine_path, ["payload_id"])
         open_hours(payloads.sparkSession, hours_path).append(weather.current_hours(triaged), batch)
 
 
@@ -85,7 +85,7 @@ def _update_matches(flight_payloads: DataFrame, new_weather: DataFrame, output:
         cached(reports.split_payloads(flight_payloads)) as records,
         cached(renewed.select(*AIRPORT_DAY).toDF(*place)) as revised,
     ):
-        quarantine.add_batch(reports.rejected_records(records), f"{output}/quarantine/flights", batch)
+        quarantine.add_missing(reports.rejected_records(records), f"{output}/quarantine/flights", reports.REPORT_KEY)
         arrived = reports.normalize_records(records).withColumn(place[1], F.col("departure_time_local").cast("date"))
         affected = keep_listed(matches.read(matches.partitions_of(revised)), revised, *place)
         with cached(arrived.select(*departure).union(affected.select(*departure)).distinct()) as unmatched:
