@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatewind.functions.times import MICROS_PER_SECOND, seconds_between, wall_micros
-from gatewind.schemas import AIRPORT_DAY, SIDES
+from gatewind.schemas import SIDES
 
 Side = Literal["departure", "arrival"]
 
@@ -31,10 +31,10 @@ def _clock_hour(micros: Column, day: Column) -> Column:
     return F.least(F.greatest(F.ceil((since_midnight - _HOUR // 2) / _HOUR), F.lit(0)), F.lit(23))
 
 
-def _spans(hours: DataFrame) -> DataFrame:
+def _spans(hours: DataFrame, key: str) -> DataFrame:
     """Every hour with the first and last microsecond for which it is the nearest, once per clock hour touched."""
     at, day = F.col("at"), F.col("requested_day")
-    series = Window.partitionBy(*AIRPORT_DAY).orderBy("at")
+    series = Window.partitionBy(key, day).orderBy("at")
     bounded = hours.withColumn("at", wall_micros(F.col("weather.time_local"))).withColumns(
         {
             "span_start": F.coalesce(F.shiftright(F.lag(at).over(series) + at, 1) + 1, F.lit(-_FOREVER)),
@@ -43,7 +43,7 @@ def _spans(hours: DataFrame) -> DataFrame:
     )
     touched = F.sequence(_clock_hour(F.col("span_start"), day), _clock_hour(F.col("span_end"), day))
     return bounded.select(
-        F.col("airport").alias("span_airport"),
+        F.col(key).alias("span_series"),
         day.alias("span_day"),
         F.explode(touched).alias("span_hour"),
         "span_start",
@@ -53,16 +53,17 @@ def _spans(hours: DataFrame) -> DataFrame:
 
 
 def attach_nearest_weather(
-    rows: DataFrame, hours: DataFrame, airport: Column, day: Column, time: Column, into: str
+    rows: DataFrame, hours: DataFrame, airport: Column, day: Column, time: Column, into: str, series: str = "airport"
 ) -> DataFrame:
     """Put into column ``into`` the hour of that airport and day that is nearest to the wall-clock ``time``.
 
     The hour may be earlier or later, at any distance; a tie goes to the earlier. Without one the record is null.
+    ``airport`` is compared with the column ``series`` of the hours, which may also be the id of one of its responses.
     """
-    spans = _spans(hours)
+    spans = _spans(hours, series)
     sought = F.col("sought_micros")
     matches = (
-        (airport == F.col("span_airport"))
+        (airport == F.col("span_series"))
         & (day == F.col("span_day"))
         & (_clock_hour(sought, day) == F.col("span_hour"))
         & sought.between(F.col("span_start"), F.col("span_end"))

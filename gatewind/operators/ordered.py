@@ -1,4 +1,4 @@
-"""Running totals and exact quantiles over groups of any size.
+"""Running totals, filled gaps and exact quantiles over groups of any size.
 
 A window, like Spark's exact ``percentile``, gathers a whole group in one task. Here a range partitioning cuts each
 group into consecutive slices. Windows run within a slice, and only one summary row per slice meets the others.
@@ -44,6 +44,21 @@ def running_totals(
     return sliced.join(offsets, slice_keys).withColumns(so_far).drop("slice_no")
 
 
+def fill_forward(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """Replace each null ``value`` by the last known one before it in its group, if there is one.
+
+    Keys must not be null, and ``order`` must be unique within a group.
+    """
+    sliced, slice_keys = slice_groups(rows, keys, order), [*keys, "slice_no"]
+    last_known = F.max_by(value, F.when(F.isnotnull(value), F.struct(*order))).alias(value)
+    earlier = Window.partitionBy(*keys).orderBy("slice_no").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.last(value, ignorenulls=True).over(earlier).alias("carried")
+    carries = sliced.groupBy(*slice_keys).agg(last_known).select(*slice_keys, carried)
+    within = Window.partitionBy(*slice_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    filled = F.coalesce(F.last(value, ignorenulls=True).over(within), "carried")
+    return sliced.join(carries, slice_keys).withColumn(value, filled).drop("slice_no", "carried")
+
+
 def exact_quantile(value: str, count: str, fraction: float) -> Column:
     """Aggregate: the quantile interpolated linearly at position ``fraction * (n - 1)``; null without values.
 

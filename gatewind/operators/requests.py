@@ -29,6 +29,12 @@ def as_service_fields(requests: DataFrame) -> DataFrame:
     return requests.where("is_complete").select(*[F.col(feature.column).alias(feature.field) for feature in FEATURES])
 
 
+def as_json(features: Sequence[Feature] = FEATURES) -> Column:
+    """A built request as the JSON text that a caller would send. Null features are left out."""
+    fields = F.struct(*[F.col(feature.column).alias(feature.field) for feature in features])
+    return F.to_json(fields, {"ignoreNullFields": "true"})
+
+
 def validate(
     requests: DataFrame, features: Sequence[Feature] = FEATURES, optional: Sequence[Feature] = ()
 ) -> DataFrame:

@@ -73,14 +73,19 @@ def current_hours(triaged: DataFrame) -> DataFrame:
 
     Older responses never fill its gaps, and their readings are not even converted.
     """
-    return _listed_hours(newest_per_key(_usable(triaged), AIRPORT_DAY, FETCH_ORDER))
+    return listed_hours(newest_per_key(_usable(triaged), AIRPORT_DAY, FETCH_ORDER))
 
 
 def _usable(triaged: DataFrame) -> DataFrame:
     return keep_parsed(triaged, F.col("verdict") == "ok").select(*AIRPORT_DAY, *FETCH_ORDER, "document")
 
 
-def _listed_hours(responses: DataFrame) -> DataFrame:
+def usable_responses(payloads: DataFrame) -> DataFrame:
+    """The usable ones among some responses, each with its parsed ``document``."""
+    return _usable(triage_payloads(payloads))
+
+
+def listed_hours(responses: DataFrame) -> DataFrame:
     """One row per distinct readable time of each response. Of two hours with the same time the first listed counts."""
     kept = responses.drop("document").columns
     times = F.col("times")
@@ -111,11 +116,11 @@ def revisions(payloads: DataFrame) -> DataFrame:
         F.min_by(F.struct(F.lit("first").alias("end"), "document"), fetch),
         F.max_by(F.struct(F.lit("last").alias("end"), "document"), fetch),
     )
-    usable = _usable(triage_payloads(payloads))
+    usable = usable_responses(payloads)
     days = usable.groupBy(*AIRPORT_DAY).agg(F.count("*").alias("fetches"), ends.alias("ends"))
     first, last = F.col("first"), F.col("last")
     return (
-        _listed_hours(days.where(F.col("fetches") > 1).select(*AIRPORT_DAY, "fetches", F.inline("ends")))
+        listed_hours(days.where(F.col("fetches") > 1).select(*AIRPORT_DAY, "fetches", F.inline("ends")))
         .groupBy(*AIRPORT_DAY, "fetches", "weather.time_local")
         .agg(*[F.max(F.when(F.col("end") == end, F.col("weather"))).alias(end) for end in ("first", "last")])
         .groupBy(*AIRPORT_DAY, "fetches")
@@ -132,11 +137,16 @@ def hourly_weather(payloads: DataFrame) -> DataFrame:
     return current_hours(triage_payloads(payloads))
 
 
-def needed_hours(payloads: DataFrame, airport_days: DataFrame) -> DataFrame:
-    """The current hours of some airport-days. Other days are not read, and no other response is parsed."""
+def needed_payloads(payloads: DataFrame, airport_days: DataFrame) -> DataFrame:
+    """The responses for some airport-days. Other days are not read."""
     needed = checkpoint(airport_days.select(*AIRPORT_DAY).dropna().distinct())
     days = [day for (day,) in needed.select("requested_day").distinct().collect()]
-    return hourly_weather(keep_listed(payloads.where(F.col("requested_day").isin(days)), needed, *AIRPORT_DAY))
+    return keep_listed(payloads.where(F.col("requested_day").isin(days)), needed, *AIRPORT_DAY)
+
+
+def needed_hours(payloads: DataFrame, airport_days: DataFrame) -> DataFrame:
+    """The current hours of some airport-days. No other response is parsed."""
+    return hourly_weather(needed_payloads(payloads, airport_days))
 
 
 def newest_hours(hours: DataFrame) -> DataFrame:

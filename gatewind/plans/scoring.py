@@ -1,6 +1,7 @@
 """Jobs that apply a saved model: to requests, and to the flights after the cutoff."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,25 +15,35 @@ from gatewind.models.features import FLIGHT_NUMBER
 from gatewind.models.registry import ModelRoot, RunLog
 from gatewind.operators import drilldown, evaluation, outcomes, requests
 from gatewind.operators.flights import flat_weather, recent
-from gatewind.session import cached, checkpoint
+from gatewind.operators.relational import literal_rows
+from gatewind.session import allow_repeated_keys, cached, checkpoint
 from gatewind.sources.committed import CommittedTable
 from gatewind.sources.landing import read_landed
 from gatewind.sources.store import row_key, with_lateness
+from gatewind.sources.timed import TimedTable
 
 ANSWER_SCHEMA = """
     request_id bigint, received_at timestamp, is_valid boolean, bad_fields string, prediction_delay double,
     model string, received_date date"""
 
 
-def open_answers(spark: SparkSession, output: str) -> CommittedTable:
+@dataclass(frozen=True)
+class Answer:
+    """The answer to one request: its delay in seconds, or else the names of its bad fields."""
+
+    prediction_delay: float | None
+    bad_fields: tuple[str, ...] = ()
+
+
+def open_answers(spark: SparkSession, output: str) -> TimedTable:
     """The table of answers in a scoring job's output folder."""
-    return CommittedTable(spark, f"{output}/answers", "received_date", ANSWER_SCHEMA)
+    return TimedTable(spark, f"{output}/answers", "received_date", "received_at", ANSWER_SCHEMA)
 
 
-def open_request_quarantine(spark: SparkSession, output: str) -> CommittedTable:
+def open_request_quarantine(spark: SparkSession, output: str) -> TimedTable:
     """The table of invalid requests in a scoring job's output folder."""
     schema = "request_id bigint, received_at timestamp, bad_fields string, body string, received_date date"
-    return CommittedTable(spark, f"{output}/quarantine", "received_date", schema)
+    return TimedTable(spark, f"{output}/quarantine", "received_date", "received_at", schema)
 
 
 def _with_date(rows: DataFrame) -> DataFrame:
@@ -58,7 +69,7 @@ def answer_requests(
 
     ``model`` in an answer is the saved model's folder. With ``request_id`` as the only key, a request that any model
     has answered is skipped. ``prediction_delay`` is in seconds, and null exactly for invalid requests. A repeat has
-    the time of its original, so only the answers of the days at hand are searched for it.
+    the time of its original, so only the answers around the times at hand are searched for it.
     """
     answers, name = open_answers(raw_requests.sparkSession, output), F.lit(model.path).cast("string")
     with cached(requests.validate(raw_requests, model.inputs)) as validated:
@@ -69,6 +80,14 @@ def answer_requests(
     return answers.read().where(F.col("model").eqNullSafe(name))
 
 
+def answer_one(spark: SparkSession, request: str, model: DelayModel) -> Answer:
+    """Answer one request, given as JSON text, exactly as ``answer_requests`` would. Nothing is written."""
+    allow_repeated_keys(spark)
+    validated = requests.validate(literal_rows(spark, [{"body": request}], schemas.PREDICTION_REQUESTS), model.inputs)
+    delay, bad_fields = model.predict(validated).select("predicted_s", "bad_fields").first()
+    return Answer(None, tuple(bad_fields.split(","))) if bad_fields else Answer(delay)
+
+
 def score_requests(spark: SparkSession, landing: str, model_root: str, version: int | None, output: str) -> DataFrame:
     """Answer landed requests with a model version, or with the served one if ``version`` is None."""
     model = ModelRoot(spark, model_root).load(version)

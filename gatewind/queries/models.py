@@ -12,7 +12,7 @@ from gatewind.models.features import labelled_examples, usable
 from gatewind.operators import evaluation
 from gatewind.operators.flights import DEFAULT_CUTOFF
 from gatewind.operators.reports import REPORT_KEY
-from gatewind.plans import experiments, scoring, training
+from gatewind.plans import experiments, forecasting, scoring, training
 from gatewind.queries.inputs import read_airports, read_flights, read_history, read_recent
 from gatewind.session import cached, new_work_folder
 from gatewind.sources.tables import read_table, use_all_cores
@@ -37,6 +37,12 @@ def _saved_forest(spark: SparkSession, data_dir: str) -> tuple[str, int]:
     return root, training.train_forest(_flights_to_learn(spark, data_dir), DEFAULT_CUTOFF, root).model_version
 
 
+def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    responses = [read_table(spark, data_dir, name) for name in ("flight_payloads", "weather_payloads")]
+    output = new_work_folder(spark, "forecasts")
+    return forecasting.forecast_pending_flights(*responses, *_saved_forest(spark, data_dir), output)
+
+
 def _minutes(**seconds: str) -> list[Column]:
     return [(F.col(column) / 60).alias(name) for name, column in seconds.items()]
 
@@ -101,6 +107,16 @@ def backtest_recent_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.backtest(flights, DEFAULT_CUTOFF, *_saved_forest(spark, data_dir), output)
 
 
+def forecast_pending_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each flight that was reported before landing, from the weather known by then, beside its outcome."""
+    return _forecasts(spark, data_dir).drop("model_version", "departure_time_utc", "request", "known_date")
+
+
+def forecast_error_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of those forecasts by how long before departure they were made: how early they can be trusted."""
+    return forecasting.error_by_lead_time(_forecasts(spark, data_dir)).drop("model_version")
+
+
 def flight_prediction_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every choice of two airport names and a departure: the flight's weather, prediction, delay and verdict."""
     flights, airports = read_flights(spark, data_dir), read_airports(spark, data_dir)

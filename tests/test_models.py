@@ -171,6 +171,31 @@ def test_thousands_of_categories_are_fitted_as_exactly(spark):
     assert fit_linear(examples).predict(examples).where("abs(raw_prediction - label) > 0.01").count() == 0
 
 
+@pytest.mark.parametrize("broadcast_limit", [1 << 20, 0])
+def test_a_solve_collects_one_row_per_coefficient_however_many_pairs_occur(spark, as_on_a_cluster, broadcast_limit):
+    draw, count = np.random.default_rng(5), 150
+    table = pd.DataFrame({"a": draw.integers(count, size=40_000), "b": count + draw.integers(count, size=40_000)})
+    table["x"], effects = draw.random(len(table)), draw.normal(0, 100, 2 * count)
+    table["label"] = 7 + 3 * table.x + effects[table.a] + effects[table.b]
+    rows, collected = spark.createDataFrame(table), []
+    to_arrow = type(rows).toArrow
+
+    def counting(result):
+        collected.append(to_arrow(result))
+        return collected[-1]
+
+    with (
+        patch("gatewind.operators.relational.SMALL_TABLE_BYTES", broadcast_limit),
+        patch.multiple(type(rows), toArrow=counting, collect=None, toPandas=None, toLocalIterator=None),
+    ):
+        solution = least_squares.solve(rows, ["x"], ["a", "b"])
+    assert len(table[["a", "b"]].drop_duplicates()) > 18_000
+    assert max(map(len, collected)) == 2 * count + 2
+    found = solution.effects.orderBy("place").toPandas().effect.to_numpy()
+    predicted = solution.intercept + solution.slopes[0] * table.x + found[table.a] + found[table.b]
+    assert np.abs(predicted - table.label).max() < 1e-5
+
+
 def test_a_fit_that_does_not_converge_is_an_error(flights):
     with patch.object(least_squares, "STEPS_PER_COEFFICIENT", 0), pytest.raises(least_squares.NotConvergedError):
         fit_linear(usable(labelled_examples(flights)))
@@ -268,6 +293,13 @@ def test_a_run_is_found_by_its_id_and_ignores_unseen_categories(spark, linear, r
         scoring.score_requests_by_run(raw, f"{root}-runs", "missing", str(tmp_path))
 
 
+def test_one_request_for_unknown_airports_is_answered_by_a_run(spark, linear, root):
+    unknown = {"DepartureAirport": "AAA", "ArrivalAirport": "BBB", "ArrivalCondition": "Sunny"}
+    text = request(1, FlightNumber="012", Stray=8, DeparturePrecipMM=2.5, **unknown)["body"]
+    answer = scoring.answer_one(spark, text, RunLog(spark, f"{root}-runs").load(linear.run_id))
+    assert answer.prediction_delay == pytest.approx(linear.predictions.agg(F.avg("label")).first()[0], rel=0.05)
+
+
 def test_a_stopped_run_leaves_no_record(spark, flights, tmp_path):
     with patch.object(Encoding, "save", side_effect=Stopped), pytest.raises(Stopped):
         training.train_linear(flights, str(tmp_path), fit_on="all")
