@@ -16,6 +16,7 @@ RUN_SCHEMA = """
     run_id string, model_type string, model_version bigint, pairs bigint,
     mean_squared_error double, mean_absolute_error double, r2_score double,
     settings string, artifact_path string, recorded_at timestamp"""
+_PAIR_SCHEMA = "run_id string, record_id bigint, predicted_s double, actual_s double"
 
 
 class UnknownModelError(LookupError):
@@ -112,6 +113,15 @@ class RunLog:
         """All recorded runs."""
         return self._table().read()
 
+    def pairs(self) -> CommittedTable:
+        """The table of the runs' test predictions beside the actual delays, partitioned by run."""
+        return CommittedTable(self.spark, f"{self.path}/predictions", "run_id", _PAIR_SCHEMA)
+
+    def unrecorded(self, runs: DataFrame) -> list[str]:
+        """The ids of those runs that have no record yet. There is one per training, not per flight."""
+        ids = runs.select("run_id").dropna().distinct()
+        return [run_id for (run_id,) in ids.join(self.runs(), "run_id", "left_anti").collect()]
+
     def record(self, *runs: Mapping[str, object]) -> None:
         """Record finished runs, each given as values for columns of ``RUN_SCHEMA``."""
         self.record_all(literal_rows(self.spark, runs, RUN_SCHEMA))

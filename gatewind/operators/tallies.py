@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from gatewind.functions.delays import LATE_SECONDS, departure_lateness
 from gatewind.functions.numbers import finite
 from gatewind.functions.times import MICROS_PER_SECOND, utc_date, utc_hour
+from gatewind.operators.relational import keep_listed
 from gatewind.schemas import STORED_DELAY
 
 DISRUPTED_SECONDS = 1800
 EPISODE_GAP_SECONDS = 3600
 
+# Time is cut into stretches as long as the gap. An airport's disruptions within one stretch are in one episode.
+STRETCH = ("departure_airport", "stretch")
+
 
 def _delay_tallies(flights: DataFrame, sign: Column, *period: str, **more: Column) -> DataFrame:
     delay, sign = finite(STORED_DELAY), sign.cast("bigint")
@@ -79,6 +83,39 @@ def combine_disruptions(counts: DataFrame) -> DataFrame:
     return summed.where(F.col("flights") != 0)
 
 
+def combine_signed(rows: DataFrame) -> DataFrame:
+    """Each distinct row with the sum of its ``sign``, unless that is 0."""
+    return rows.groupBy(*rows.drop("sign").columns).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
+
+
+def _stretch(time: str) -> Column:
+    return F.floor(F.unix_seconds(time) / EPISODE_GAP_SECONDS)
+
+
+def with_stretch(counts: DataFrame) -> DataFrame:
+    """Add the ``stretch`` in which each counted disruption falls."""
+    return counts.withColumn("stretch", _stretch("departure_time_utc"))
+
+
+def _per_stretch(spells: DataFrame, margin: int = 0) -> DataFrame:
+    first, last = _stretch("first_departure_utc") - margin, _stretch("last_departure_utc") + margin
+    return spells.withColumn("stretch", F.explode(F.sequence(first, last)))
+
+
+def episodes_beside(signed_episodes: DataFrame, changed: DataFrame) -> DataFrame:
+    """The standing episodes that a changed disruption may alter: those in or next to its stretch at its airport."""
+    airports = changed.select("departure_airport").distinct()
+    standing = combine_signed(keep_listed(signed_episodes, airports, "departure_airport"))
+    near = _per_stretch(standing, margin=1).join(with_stretch(changed).select(*STRETCH).distinct(), list(STRETCH))
+    return near.select(*standing.columns).distinct()
+
+
+def stretches_of(spells: DataFrame, changed: DataFrame) -> DataFrame:
+    """The distinct stretches of some episodes and changed disruptions, each with its UTC ``day``."""
+    stretches = _per_stretch(spells).select(*STRETCH).union(with_stretch(changed).select(*STRETCH)).distinct()
+    return stretches.withColumn("day", utc_date(F.timestamp_seconds(F.col("stretch") * EPISODE_GAP_SECONDS)))
+
+
 def episodes(counts: DataFrame) -> DataFrame:
     """The spells in which counted disruptions follow each other at most ``EPISODE_GAP_SECONDS`` apart."""
     times = {f"{end}_departure_utc": F.col("departure_time_utc") for end in ("first", "last")}

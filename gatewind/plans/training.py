@@ -30,12 +30,11 @@ from gatewind.models.registry import RUN_SCHEMA, ModelRoot, RunLog, new_run_id
 from gatewind.operators import evaluation
 from gatewind.operators.enrichment import ON_OWN_DAYS, enrich, searched_airport_days
 from gatewind.operators.flights import history
-from gatewind.operators.relational import keep_listed, literal_rows
+from gatewind.operators.relational import literal_rows
 from gatewind.operators.reports import flight_reports, latest_reports
 from gatewind.operators.weather import needed_hours
 from gatewind.schemas import STORED_DELAY
 from gatewind.session import cached, checkpoint, written
-from gatewind.sources.committed import CommittedTable
 from gatewind.sources.store import reports_as_store_rows, row_key
 
 logger = logging.getLogger(__name__)
@@ -165,14 +164,16 @@ def write_metrics_csv(runs: DataFrame, path: str) -> None:
 def log_run_metrics(predictions: DataFrame, flights: DataFrame, runs: DataFrame, run_folder: str) -> DataFrame:
     """Measure earlier runs from their test predictions, and record those not yet recorded. Returns the run table.
 
-    The pairs go to the table ``predictions``, and the run table's metrics to a new CSV export below ``metrics``.
+    The pairs go to the table ``predictions``, partitioned by run, and the run table's metrics to a new CSV export
+    below ``metrics``. Neither the predictions nor the pairs of a recorded run are read again. A run is recorded last,
+    so the pairs of a stopped job are simply replaced.
     """
     log = RunLog(flights.sparkSession, run_folder)
-    table = CommittedTable(log.spark, f"{log.path}/predictions")
-    listed = keep_listed(predictions, runs, "run_id")
-    pairs = evaluation.pairs(evaluation.compare_predictions(listed, flights))
-    table.append_missing(pairs.select("run_id", "record_id", "predicted_s", "actual_s"), ["run_id", "record_id"])
-    log.record_all(evaluation.run_metrics(table.read(), runs))
+    if new_ids := log.unrecorded(runs):
+        is_new, table = F.col("run_id").isin(new_ids), log.pairs()
+        staged = table.stage(evaluation.pairs(evaluation.compare_predictions(predictions.where(is_new), flights)))
+        table.commit(rewritten=staged, replacing=table.folders(staged.partitions | set(new_ids)))
+        log.record_all(evaluation.run_metrics(table.read(staged.partitions), runs.where(is_new)))
     recorded = log.runs().select("run_id", "model_type", "model_version", "pairs", *evaluation.METRICS)
     write_metrics_csv(recorded, f"{log.path}/metrics/{datetime.now():%Y%m%dT%H%M%S.%f}")
     return recorded

@@ -6,17 +6,18 @@ figures and the new one counted. Maintenance that rewrites a store, such as comp
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gatewind import schemas
 from gatewind.functions.times import add_seconds, utc_date
 from gatewind.operators import tallies
-from gatewind.operators.relational import look_up
+from gatewind.operators.relational import keep_listed
 from gatewind.session import cached
-from gatewind.sources.committed import Batch, CombinedTable, CommittedTable
+from gatewind.sources.committed import Batch, CombinedTable
 from gatewind.sources.store import open_store
 from gatewind.streaming.runner import Schedule, start_batches
 
@@ -27,7 +28,7 @@ _DISRUPTION_SCHEMA = """
     departure_airport string, departure_time_utc timestamp, lateness_min double, flights bigint, day date"""
 _EPISODE_SCHEMA = """
     departure_airport string, first_departure_utc timestamp, last_departure_utc timestamp,
-    flights bigint, worst_lateness_min double, day date"""
+    flights bigint, worst_lateness_min double, sign bigint, day date"""
 
 
 @dataclass(frozen=True)
@@ -38,15 +39,19 @@ class StoredFlights:
     changes_of: Callable[[DataFrame], DataFrame]
 
 
-def follow_stored_flights(spark: SparkSession, path: str, files_per_batch: int | None = None) -> StoredFlights:
+def follow_stored_flights(
+    spark: SparkSession, path: str, layout: Literal["store", "parquet"] = "store", files_per_batch: int | None = None
+) -> StoredFlights:
     """Follow a flight store, or a folder to which stored flights are added as plain Parquet files.
 
-    A store is followed through its commits, so rows that are uncommitted or merely rewritten never count.
-    It is recognised by its content, so start following it after its first write.
+    A store is followed through its commits, so rows that are uncommitted or merely rewritten never count. It need not
+    exist yet.
     """
-    store = open_store(spark, path)
-    if store.exists:
+    if layout == "store":
+        store = open_store(spark, path)
         return StoredFlights(store.stream_commits(files_per_batch), store.read_changes)
+    if layout != "parquet":
+        raise ValueError(f"the layout must be store or parquet, not {layout}")
     reader = spark.readStream.schema(schemas.STORED_FLIGHTS)
     reader = reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
     return StoredFlights(reader.parquet(path), lambda flights: flights.withColumn("sign", F.lit(1)))
@@ -72,41 +77,40 @@ def read_hourly_delays(spark: SparkSession, table_path: str) -> DataFrame:
     return tallies.delay_figures(open_hourly_tallies(spark, table_path).current())
 
 
-def _open_episodes(spark: SparkSession, output: str) -> CommittedTable:
-    return CommittedTable(spark, f"{output}/episodes", "day", _EPISODE_SCHEMA)
-
-
-def _days_from(table: CommittedTable, rows: DataFrame, time: Column) -> set[str]:
-    """The table's partitions from the UTC day of the earliest ``time`` among ``rows``."""
-    first = rows.agg(F.min(utc_date(time)).cast("string")).first()[0]
-    return {day for day in table.partitions if first and day >= first}
+def open_episodes(spark: SparkSession, output: str) -> CombinedTable:
+    """The table of episodes by the day on which they end. One that has changed is withdrawn with ``sign`` -1."""
+    return CombinedTable(spark, f"{output}/episodes", "day", _EPISODE_SCHEMA, tallies.combine_signed)
 
 
 def keep_disruption_episodes(source: StoredFlights, output: str, schedule: Schedule) -> StreamingQuery:
     """Keep the spells in which badly delayed departures follow each other closely at an airport.
 
-    A late row can extend or unite episodes and an update can split one, so the departures are kept too. Episodes are
-    filed under the day on which they end. Those that ended well before a batch's earliest change are neither read nor
-    rewritten; the others are formed anew from their departures.
+    A late row can extend or unite episodes and an update can split one, so the departures are kept too. Only the
+    episodes next to a changed departure of their own airport are formed anew, from the departures of their own days,
+    and only the difference is written.
     """
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        spark, time = rows.sparkSession, F.col("departure_time_utc")
-        table = _open_episodes(spark, output)
+        spark, table = rows.sparkSession, open_episodes(rows.sparkSession, output)
         counts = CombinedTable(spark, f"{output}/departures", "day", _DISRUPTION_SCHEMA, tallies.combine_disruptions)
         with cached(tallies.disruptions(source.changes_of(rows))) as changed:
             counts.append(changed, batch)
-            open_days = _days_from(table, changed, add_seconds(time, F.lit(-tallies.EPISODE_GAP_SECONDS)))
-            reopened = table.read(open_days).select("departure_airport", "first_departure_utc")
-            starts = changed.select("departure_airport", time).union(reopened)
-            since = starts.groupBy("departure_airport").agg(F.min(time).alias("since"))
-            members = look_up(counts.read(_days_from(counts, starts, time)), since, ["departure_airport"])
-            episodes = tallies.episodes(members.where(time >= F.col("since")).drop("since"))
-            table.replace(episodes.withColumn("day", utc_date(F.col("last_departure_utc"))), open_days, batch)
+            reach = add_seconds(F.col("departure_time_utc"), F.lit(-tallies.EPISODE_GAP_SECONDS))
+            if (first_day := changed.agg(F.min(utc_date(reach)).cast("string")).first()[0]) is None:
+                return
+            later = table.read({day for day in table.partitions if day >= first_day})
+            with (
+                cached(tallies.episodes_beside(later, changed)) as touched,
+                cached(tallies.stretches_of(touched, changed)) as stretches,
+            ):
+                departures = tallies.with_stretch(counts.read_near(stretches))
+                anew = tallies.episodes(keep_listed(departures, stretches, *tallies.STRETCH).drop("stretch"))
+                anew = anew.withColumns({"sign": F.lit(1), "day": utc_date(F.col("last_departure_utc"))})
+                table.append(anew.unionByName(touched.withColumn("sign", F.lit(-1))), batch)
 
     return start_batches(source.stream, update, schedule)
 
 
 def read_disruption_episodes(spark: SparkSession, output: str, min_flights: int = 2) -> DataFrame:
     """The current episodes of ``keep_disruption_episodes``, those still open included."""
-    return _open_episodes(spark, output).read().where(F.col("flights") >= min_flights).drop("day")
+    return open_episodes(spark, output).current().where(F.col("flights") >= min_flights).drop("sign", "day")

@@ -186,7 +186,7 @@ def test_a_running_stream_takes_files_as_they_land(spark, output, tmp_path):
 def test_two_streams_into_one_table_do_not_confuse_their_batch_numbers(spark, output, tmp_path):
     for name in ("first", "second"):
         frame(spark, "stored_flights", [stored_flight(1)]).write.parquet(str(tmp_path / name))
-        source = delays.follow_stored_flights(spark, str(tmp_path / name))
+        source = delays.follow_stored_flights(spark, str(tmp_path / name), "parquet")
         delays.keep_hourly_delays(source, output, Schedule(str(tmp_path / f"{name}-checkpoint"))).awaitTermination()
     assert [row.flights for row in delays.read_hourly_delays(spark, output).collect()] == [2]
 
@@ -232,7 +232,7 @@ def test_a_late_departure_unites_episodes_across_a_months_end(spark, output, tmp
     def episodes_after(*departures: str, delay: float = -1800.0) -> list[tuple]:
         late = [stored_flight(0, f"2024-{time}", departure_delay_duration=delay) for time in departures]
         frame(spark, "stored_flights", late).write.mode("append").parquet(folder)
-        source = delays.follow_stored_flights(spark, folder)
+        source = delays.follow_stored_flights(spark, folder, "parquet")
         delays.keep_disruption_episodes(source, output, schedule).awaitTermination()
         found = delays.read_disruption_episodes(spark, output).drop("departure_airport").toArrow().to_pylist()
         return sorted(tuple(row.values()) for row in found)
