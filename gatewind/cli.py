@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
@@ -10,11 +11,12 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from gatewind.models.estimators import DEFAULT_FOREST, ForestSettings
-from gatewind.models.registry import ModelRoot
-from gatewind.operators.drilldown import Choice
+from gatewind.models.registry import ModelRoot, RunLog
+from gatewind.operators.drilldown import Choice, history_pages
 from gatewind.operators.flights import DEFAULT_CUTOFF
 from gatewind.operators.relational import literal_rows
-from gatewind.plans import audit, dashboard, experiments, ingest, maintenance, refresh, scoring, training
+from gatewind.plans import audit, dashboard, experiments, forecasting, ingest, maintenance, refresh, scoring, training
+from gatewind.plans import go_live as launching
 from gatewind.plans.ingest import Destination
 from gatewind.queries.catalog import all_queries
 from gatewind.schemas import FLIGHT_PAYLOADS, PREDICTION_REQUESTS, STORED_DELAY, WEATHER_PAYLOADS
@@ -47,17 +49,20 @@ def _polled(spark: SparkSession, codes: str) -> DataFrame:
     return literal_rows(spark, [{"airport": code} for code in codes.split(",")], "airport string")
 
 
+def _show_or_write(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
 @command
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None, **parameters: object) -> None:
     """Run a ready-made query, with its own parameters as further options. Show its first rows, or write all."""
     queries = all_queries()
     if name not in queries:
         raise SystemExit(f"there is no query {name}; choose from {', '.join(sorted(queries))}")
-    result = queries[name](spark, data_dir, **parameters)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show()
+    _show_or_write(queries[name](spark, data_dir, **parameters), output)
 
 
 @command
@@ -82,6 +87,23 @@ def ingest_daily(spark: SparkSession, flight_landing: str, weather_landing: str,
     ingest.ingest_daily(*_responses(spark, flight_landing, weather_landing), Destination(store, quarantine))
 
 
+@command
+def go_live(
+    spark: SparkSession,
+    flight_landing: str,
+    weather_landing: str,
+    airports: str,
+    first_day: date,
+    last_day: date,
+    expired_until: datetime,
+    daily_until: date,
+    folder: str,
+) -> None:
+    """Backfill, compact, expire, add true lateness and catch up with the feed. Prints the path of the live store."""
+    launch, stores = launching.Launch(first_day, last_day, expired_until, daily_until), launching.Stores.below(folder)
+    print(launching.go_live(spark, flight_landing, weather_landing, _polled(spark, airports), launch, stores).path)
+
+
 @command
 def append_new(spark: SparkSession, flight_landing: str, weather_landing: str, store: str, quarantine: str) -> None:
     """Add the reported flights that the store does not hold yet."""
@@ -188,6 +210,19 @@ def refresh_dashboard(
     dashboard.refresh_dashboard(read_path(spark, store), read_path(spark, airports), cutoff, output, delay)
 
 
+@command
+def airport_history(
+    spark: SparkSession,
+    store: str,
+    airports: str,
+    airport_name: str,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    output: str | None = None,
+) -> None:
+    """List the past departures of the airport with this name. Show the first rows, or write all."""
+    _show_or_write(history_pages(read_path(spark, store), read_path(spark, airports), cutoff, airport_name), output)
+
+
 @command
 def train_forest(
     spark: SparkSession,
@@ -252,6 +287,33 @@ def score_by_run(spark: SparkSession, landing: str, run_folder: str, run_id: str
     scoring.score_requests_by_run(read_landed(spark, landing, PREDICTION_REQUESTS), run_folder, run_id, output)
 
 
+@command
+def score_one(
+    spark: SparkSession, request: str, model_root: str, version: int | None = None, run_id: str | None = None
+) -> None:
+    """Print the answer to one JSON request. With a run id, the model root is that run's folder."""
+    model = RunLog(spark, model_root).load(run_id) if run_id else ModelRoot(spark, model_root).load(version)
+    answer = scoring.answer_one(spark, request, model)
+    if answer.bad_fields:
+        raise SystemExit(json.dumps({"bad_fields": answer.bad_fields}))
+    print(json.dumps({"prediction_delay": answer.prediction_delay}))
+
+
+@command
+def forecast(
+    spark: SparkSession,
+    flight_landing: str,
+    weather_landing: str,
+    model_root: str,
+    output: str,
+    version: int | None = None,
+) -> None:
+    """Forecast the flights reported before landing from the weather known by then, and show the error by lead time."""
+    responses = _responses(spark, flight_landing, weather_landing)
+    forecasts = forecasting.forecast_pending_flights(*responses, model_root, version, output)
+    forecasting.error_by_lead_time(forecasts).orderBy("lead_hours").show()
+
+
 @command
 def backtest(
     spark: SparkSession,
@@ -364,16 +426,20 @@ def stream_late_weather(
 
 
 @command
-def stream_delays(spark: SparkSession, store: str, output: str, checkpoint: str, interval: str | None = None) -> None:
-    """Keep hourly delay figures per departure airport."""
-    source = delays.follow_stored_flights(spark, store)
+def stream_delays(
+    spark: SparkSession, store: str, output: str, checkpoint: str, interval: str | None = None, layout: str = "store"
+) -> None:
+    """Keep hourly delay figures per departure airport. The layout of the flights is store or parquet."""
+    source = delays.follow_stored_flights(spark, store, layout)
     delays.keep_hourly_delays(source, output, Schedule(checkpoint, interval)).awaitTermination()
 
 
 @command
-def stream_episodes(spark: SparkSession, store: str, output: str, checkpoint: str, interval: str | None = None) -> None:
-    """Keep the table of disruption episodes."""
-    source = delays.follow_stored_flights(spark, store)
+def stream_episodes(
+    spark: SparkSession, store: str, output: str, checkpoint: str, interval: str | None = None, layout: str = "store"
+) -> None:
+    """Keep the table of disruption episodes. The layout of the flights is store or parquet."""
+    source = delays.follow_stored_flights(spark, store, layout)
     delays.keep_disruption_episodes(source, output, Schedule(checkpoint, interval)).awaitTermination()
 
 

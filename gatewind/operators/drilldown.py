@@ -1,4 +1,4 @@
-"""From what a user picks on the dashboard, two airport names and a departure, to one recent flight."""
+"""From the airport names that a user picks on the dashboard to past departures, or to one recent flight."""
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewind.operators.airports import reachable_airports, resolve_codes, served_airports
-from gatewind.operators.flights import departing_between, first_per_slot, recent
-from gatewind.schemas import ROUTE
+from gatewind.operators.flights import departing_between, first_per_slot, history, listing_columns, recent
+from gatewind.operators.relational import broadcast_if_small, measured_bytes
+from gatewind.schemas import ROUTE, STORED_DELAY
 
 
 @dataclass(frozen=True)
@@ -20,6 +21,25 @@ class Choice:
     departure: datetime
 
 
+def history_pages(
+    flights: DataFrame, airports: DataFrame, cutoff: datetime, name: str | None = None, delay: str = STORED_DELAY
+) -> DataFrame:
+    """For one ``airport_name`` or each, the flights that left that airport before the cutoff, with delay and weather.
+
+    A name stands for the code of its first record that has such departures. A flight appears under every name that
+    stands for its code, which may be none. For one name, only the departures of its candidate codes are read.
+    """
+    flown, named = history(flights, cutoff), airports.dropna(subset=["iata", "airport_name"])
+    if name is not None:
+        named = named.where(F.col("airport_name") == name)
+        candidates = [code for (code,) in named.select("iata").distinct().collect()]
+        flown = flown.where(F.col("departure_airport").isin(candidates))
+    codes = resolve_codes(served_airports(named, flown, cutoff)).select(F.col("iata").alias(ROUTE[0]), "airport_name")
+    # There are no more names than airport records, whose size is known without reading a flight.
+    codes = broadcast_if_small(codes, named.agg(measured_bytes(F.concat("iata", "airport_name"))).first()[0])
+    return flown.join(codes, "departure_airport").select("airport_name", *listing_columns(delay))
+
+
 def destination_codes(
     flights: DataFrame, airports: DataFrame, cutoff: datetime, origin: str | None = None
 ) -> DataFrame:

@@ -88,17 +88,16 @@ def flatten(flights: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     )
 
 
+def listing_columns(delay: str = STORED_DELAY) -> list[Column | str]:
+    """What a list of past flights shows of each: its number, route, local times, delay in minutes and weather."""
+    minutes = (finite(delay) / 60).alias("delay_min")
+    return ["record_id", "flight_number", *ROUTE, *[f"{side}_time_local" for side in SIDES], minutes, *flat_weather()]
+
+
 def departures_from(flights: DataFrame, airport: str, delay: str = STORED_DELAY) -> DataFrame:
     """The flights that left one airport, with their delay in minutes and their weather."""
-    return flights.where(F.col("departure_airport") == airport).select(
-        "record_id",
-        "flight_number",
-        "arrival_airport",
-        "departure_time_local",
-        "arrival_time_local",
-        (finite(delay) / 60).alias("delay_min"),
-        *flat_weather(),
-    )
+    leaving = flights.where(F.col("departure_airport") == airport)
+    return leaving.select(*listing_columns(delay)).drop("departure_airport")
 
 
 def on_route(flights: DataFrame, origin: str, destination: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gatewind.functions.numbers import finite
-from gatewind.operators import airports, delay_summaries, flights, overview, scatter
+from gatewind.operators import airports, delay_summaries, drilldown, flights, overview, scatter
 from gatewind.operators.flights import DEFAULT_CUTOFF
 from gatewind.plans import dashboard
 from gatewind.queries.inputs import HUB, SECOND_HUB, read_airports, read_flights, read_history, read_recent
@@ -70,6 +70,13 @@ def airport_delay_listing(spark: SparkSession, data_dir: str, airport: str = HUB
     return flights.departures_from(read_history(spark, data_dir), airport)
 
 
+def airport_history_pages(
+    spark: SparkSession, data_dir: str, airport_name: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
+    """For every airport name that a user can choose, or for one, its past departures with their delay and weather."""
+    return drilldown.history_pages(read_flights(spark, data_dir), read_airports(spark, data_dir), cutoff, airport_name)
+
+
 def served_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport records that have departures, in history and among recent flights."""
     return airports.served_airports(read_airports(spark, data_dir), read_flights(spark, data_dir))

@@ -66,6 +66,11 @@ def medium_tables() -> str:
     return _given_tables("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return _given_tables("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_tables(spark, tmp_path_factory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("odd"), samples.odd_rows())

@@ -177,3 +177,16 @@ def test_a_choice_of_names_and_time_leads_to_one_page(spark, airports, tmp_path)
     assert pages() == [(name, *page) for name in ("New", "Old") for page in (scored, unscorable)]
     assert pages("Old", "Twin", local(RECENT)) == [("Old", *scored)]
     assert pages("Old", "Nowhere", local(RECENT)) == []
+
+
+def test_a_history_page_follows_the_first_served_record_of_its_name(spark, airports):
+    left = [("A", "2024-09-20T10:00"), ("B", RECENT), ("C", "2024-09-20T10:00"), ("a", "2024-09-20T10:00")]
+    rows = [stored_flight(n, time, departure_airport=code) for n, (code, time) in enumerate(left)]
+
+    def page(name: str | None = None) -> list[tuple]:
+        pages = drilldown.history_pages(frame(spark, "stored_flights", rows), airports, DEFAULT_CUTOFF, name)
+        return tuples(pages, "airport_name", "record_id", "delay_min")
+
+    assert page() == [("New", 0, 120.0), ("Old", 0, 120.0), ("Twin", 2, 120.0)]
+    assert page("Twin") == [("Twin", 2, 120.0)]
+    assert page("twin") == page("Strip") == []
