@@ -19,6 +19,7 @@ CHUNK_BYTES = 1 << 20
 
 _IS_NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 _IS_NOT_SIGN = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256))
+_IS_LETTER = bytes(byte > 127 or bytes([byte]).isalpha() for byte in range(256))
 _SIGN_BEYOND_ASCII = r"[^\x00-\x7F\p{L}\p{N}\p{M}]"
 
 
@@ -63,6 +64,11 @@ class Words:
         """The lower-cased runs of letters and digits, for matching that ignores case and punctuation."""
         return cls._split(pc.replace_substring_regex(pc.utf8_lower(texts), _SIGN_BEYOND_ASCII, " "), _IS_NOT_SIGN)
 
+    @classmethod
+    def of_letters(cls, texts: pa.Array) -> "Words":
+        """The runs of ASCII letters and of any characters beyond ASCII, with only A to Z lower-cased."""
+        return cls._split(pc.ascii_lower(texts), _IS_LETTER)
+
     @classmethod
     def _split(cls, texts: pa.Array, is_word_byte: bytes) -> "Words":
         encoded = texts.fill_null("").cast(pa.large_binary()).to_pylist()
@@ -80,6 +86,12 @@ class Words:
         """A 64-bit hash of each word."""
         return hash_slices(self.data, self.starts, self.ends - self.starts)
 
+    def strings(self) -> pa.Array:
+        """The words themselves."""
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data)).astype(np.int32)
+        words_and_gaps = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(self.data))
+        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
+
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """For each run of ``length`` words of one text, that text and the place of the run's first word in it."""
         return expand(np.maximum(self.counts - length + 1, 0))
