@@ -1,17 +1,18 @@
 """A toxicity classifier that is penalised for reacting to the mere mention of a group.
 
-It is a logistic regression on the density of words, word beginnings and word pairs. In labelled sentences that name
-a group, the group is swapped for others of its kind, and the squared change of the logit is added to the loss. Insults
+It is a logistic regression on the counts of words, word beginnings and word pairs. In labelled sentences that name a
+group, the group is swapped for others of its kind, and the squared change of the logit is added to the loss. Insults
 keep their weight, while a group that is often insulted in the labelled data does not become an insult itself.
 
-Densities keep long texts from being rejected for chance hits. So that padding cannot thin out abuse, a word counts
-only once after any given word, and a long text is as toxic as its worst section.
+One rule holds at every length, in training and in scoring: a text is as toxic as its worst window. Windows of two
+lengths slide over it word by word, and a hit counts for less in a longer one. Appended text therefore never lowers a
+score, and chance hits that lie far apart never add up. A word counts only once after any given word.
 
 Training uses a bounded sample, whose terms Spark counts and selects. Scoring is one pass without a shuffle.
 """
 
+import math
 import re
-import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gatewind.llm import logistic
-from gatewind.llm.arrays import expand, find, hash_slices, hash_windows, mix
+from gatewind.llm.arrays import expand, find, hash_slices, hash_windows, mix, starts_run
 from gatewind.llm.logistic import SparseRows
 from gatewind.llm.rows import one_per_key
 from gatewind.llm.words import Words, chunks, or_empty
@@ -49,11 +50,13 @@ THRESHOLD = 0.5
 _PREFIX_BYTES = (4, 5, 6, 7)
 _COPY_SHINGLE_WORDS = 10
 _SWAPS_PER_SENTENCE = 3
-_LASSO, _RIDGE = 0.2, 1.3
-_SECTION_WORDS = 2048
+_LASSO, _RIDGE = 0.0, 6.0
 
-# A density is a count per so many words. Every text is taken as longer than it is, lest one word decide a short one.
-_DENSITY_WORDS, _ASSUMED_WORDS = 150, 100
+# The lengths of the windows in counted words, and what a hit counts for in each.
+_WINDOW_WORDS, _HIT_VALUES = np.array([64, 256]), np.array([1.0, 0.7])
+
+# Labels do not say which window is the worst, so choosing windows and fitting weights take turns.
+_TURNS = 3
 
 # A term unrelated to the label reaches this G statistic once in a thousand times.
 _MIN_EVIDENCE = 10.83
@@ -66,33 +69,35 @@ class Training:
     """How a model is fitted.
 
     The sample has at most ``max_examples`` documents and ``max_bytes`` of text; documents are never cut. At most
-    ``max_terms`` terms become features, and at most ``max_sentences`` of its sentences are swapped. ``fairness``
-    weighs each swap's squared change of the logit against the log loss of one example.
+    ``max_sentences`` of its sentences are swapped. ``fairness`` weighs each swap's squared change of the logit against
+    the log loss of one example. ``miss_cost`` says how many false alarms one missed text is worth, and multiplies the
+    odds of every score.
     """
 
     max_examples: int = 20_000
     max_bytes: int = 64 << 20
-    max_terms: int = 20_000
     max_sentences: int = 5_000
     fairness: float = 1.0
+    miss_cost: float = 3.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the terms that matter, and the weight of each one's logarithmic density."""
+    """The sorted hashes of the terms that matter, and the weight of a hit of each."""
 
     terms: np.ndarray
     weights: np.ndarray
     bias: float
 
+    def worst_windows(self, texts: pa.Array) -> SparseRows:
+        """One row per text with the hits of each term in its worst window, in order of rows."""
+        parts = [_Terms.of(texts[chunk]).worst_windows(self.terms, self.weights) for chunk in chunks(texts)]
+        return SparseRows.stacked(parts, len(self.terms))
+
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """For each text, the probability that its worst section is toxic."""
-        logits = np.full(len(texts), -np.inf)
-        for chunk in chunks(texts):
-            sections = _Sections.of(texts[chunk], _SECTION_WORDS)
-            np.maximum.at(logits[chunk], sections.texts, sections.densities(self.terms).times(self.weights))
-        return logistic.probability(logits + self.bias)
+        """For each text, the probability that its worst window is toxic."""
+        return logistic.probability(self.worst_windows(texts).times(self.weights) + self.bias)
 
 
 def train(documents: DataFrame, labels: DataFrame, settings: Training = Training()) -> ToxicityModel:
@@ -102,15 +107,17 @@ def train(documents: DataFrame, labels: DataFrame, settings: Training = Training
     as a clean example, so that a model without any labels rejects nothing.
     """
     sample = _sample(documents, labels, settings)
-    terms, log_ratios = _telling_terms(sample, settings.max_terms)
-    examples, is_toxic = _collect_features(sample, terms)
-    swaps = _swap_differences(_identity_sentences(sample, settings), settings.identity_terms, terms)
+    terms, log_ratios = _telling_terms(sample)
+    model = ToxicityModel(terms, log_ratios, 0.0)
+    swaps = _swap_differences(_identity_sentences(sample, settings), settings.identity_terms, model)
     # Features scaled by their log ratio cost less penalty the more one-sided they are, which pays with few labels.
-    weights, bias = logistic.fit(
-        examples.scaled(log_ratios), is_toxic, _LASSO, _RIDGE, swaps.scaled(log_ratios * settings.fairness**0.5)
-    )
-    used = np.flatnonzero(weights)
-    return ToxicityModel(terms[used], (weights * log_ratios)[used], bias)
+    swaps = swaps.scaled(log_ratios * settings.fairness**0.5)
+    for _ in range(_TURNS):
+        examples, is_toxic = _collect_windows(sample, model)
+        weights, bias = logistic.fit(examples.scaled(log_ratios), is_toxic, _LASSO, _RIDGE, swaps)
+        model = ToxicityModel(terms, weights * log_ratios, bias)
+    used = np.flatnonzero(model.weights)
+    return ToxicityModel(terms[used], model.weights[used], model.bias + math.log(settings.miss_cost))
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
@@ -128,40 +135,49 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
     return documents.where(toxicity_score("text", model) < threshold)
 
 
-class _Sections(NamedTuple):
-    """Each section's text and number of counted words, and the section and hash of every counted term."""
+class _Terms(NamedTuple):
+    """Each text's number of counted words, and for every counted term its text, its word's rank there and its hash."""
 
-    texts: np.ndarray
     sizes: np.ndarray
     owners: np.ndarray
+    ranks: np.ndarray
     hashes: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, max_words: int = sys.maxsize) -> "_Sections":
-        """Cut each text, even an empty one, into the fewest equal sections of at most ``max_words`` counted words."""
+    def of(cls, texts: pa.Array) -> "_Terms":
         words = Words.normalized(texts)
         hashes, (owners, places) = words.hashes(), words.windows(1)
         pairs = mix(mix(np.where(places > 0, np.roll(hashes, 1), 0)) + hashes)
         counted = np.sort(_first_in_each(owners, pairs))
-        totals = np.bincount(owners[counted], minlength=len(texts))
-        parts, (owners, ranks) = np.maximum(-(-totals // max_words), 1), expand(totals)
-        sections = (np.cumsum(parts) - parts)[owners] + ranks * parts[owners] // totals[owners]
+        sizes = np.bincount(owners[counted], minlength=len(texts))
 
         starts, lengths, follows = words.starts[counted], (words.ends - words.starts)[counted], places[counted] > 0
-        found = [(sections, hashes[counted]), (sections[follows], pairs[counted[follows]])]
+        found = [(np.arange(len(counted)), hashes[counted]), (np.flatnonzero(follows), pairs[counted[follows]])]
         for length in _PREFIX_BYTES:
             longer = np.flatnonzero(lengths >= length)
-            found.append((sections[longer], ~hash_slices(words.data, starts[longer], np.full(len(longer), length))))
-        owners, hashes = map(np.concatenate, zip(*found))
-        return cls(expand(parts)[0], np.bincount(sections, minlength=parts.sum()), owners, hashes.view(np.int64))
-
-    def densities(self, terms: np.ndarray) -> SparseRows:
-        """One row per section with the logarithmic density of each of the sorted ``terms``, in order of rows."""
-        width, (known, columns) = max(len(terms), 1), find(terms, self.hashes)
-        cells, counts = np.unique(self.owners[known] * width + columns, return_counts=True)
-        rows, columns = np.divmod(cells, width)
-        values = np.log1p(counts * _DENSITY_WORDS / (self.sizes[rows] + _ASSUMED_WORDS))
-        return SparseRows(rows, columns, values, (len(self.sizes), len(terms)))
+            found.append((longer, ~hash_slices(words.data, starts[longer], np.full(len(longer), length))))
+        (at, hashes), (owners, ranks) = map(np.concatenate, zip(*found)), expand(sizes)
+        return cls(sizes, owners[at], ranks[at], hashes.view(np.int64))
+
+    def worst_windows(self, terms: np.ndarray, weights: np.ndarray) -> SparseRows:
+        """The hits of the sorted ``terms`` in each text's window with the greatest weight. Windows end at a hit."""
+        known, columns = find(terms, self.hashes)
+        places = (self.owners[known] << 32) + self.ranks[known]
+        order = np.argsort(places, kind="stable")
+        places, columns = places[order], columns[order]
+        # Sums of whole numbers do not depend on the texts that came before.
+        totals = np.append(0, np.cumsum(np.round(weights[columns] * 2**24).astype(np.int64)))
+        ends = np.flatnonzero(np.roll(starts_run(places), -1)) + 1
+        firsts = np.searchsorted(places, places[ends - 1, None] - _WINDOW_WORDS, "right")
+        values = (totals[ends, None] - totals[firsts]) * _HIT_VALUES
+
+        owners = places[ends - 1] >> 32
+        order = np.lexsort((-values.max(axis=1), owners))
+        worst = order[starts_run(owners[order])]
+        lengths = values[worst].argmax(axis=1)
+        windows, offsets = expand(ends[worst] - firsts[worst, lengths])
+        hits, shape = firsts[worst, lengths][windows] + offsets, (len(self.sizes), len(terms))
+        return SparseRows(owners[worst][windows], columns[hits], _HIT_VALUES[lengths][windows], shape)
 
 
 def _first_in_each(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -169,11 +185,6 @@ def _first_in_each(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.unique(mix(owners.astype(np.uint64)) ^ hashes.view(np.uint64), return_index=True)[1]
 
 
-def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
-    """The densities of whole texts, which is what labels speak of."""
-    return SparseRows.stacked([_Sections.of(texts[chunk]).densities(terms) for chunk in chunks(texts)], len(terms))
-
-
 def _sample(documents: DataFrame, labels: DataFrame, settings: Training) -> DataFrame:
     """Labelled texts in pseudorandom order up to the bounds. Copies count once, lest their words pass for insults."""
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
@@ -212,7 +223,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch in batches:
         for chunk in chunks(batch["text"]):
-            _, sizes, owners, hashes = _Sections.of(batch["text"][chunk])
+            sizes, owners, _, hashes = _Terms.of(batch["text"][chunk])
             is_toxic = batch["is_toxic"][chunk].to_numpy(zero_copy_only=False)
             (terms, kinds), toxic = np.unique(hashes, return_inverse=True), is_toxic[owners]
             once = _first_in_each(owners[toxic], hashes[toxic])
@@ -221,8 +232,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([[None], [sizes[is_toxic].sum()], [sizes[~is_toxic].sum()], [0]], _COUNTS)
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted terms that the G-test finds most clearly denser in toxic texts, and each one's log ratio of rates.
+def _telling_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All the terms, sorted, that the G-test finds denser in toxic texts, and each one's log ratio of rates.
 
     Terms of clean texts are left out, so that no friendly word can offset an insult.
     """
@@ -239,23 +250,17 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.nd
 
     evidence = 2 * (surprise(toxic, toxic_words) + surprise(clean, clean_words))
     log_ratio = F.log((toxic / toxic_words + 1 / all_words) / (clean / clean_words + 1 / all_words))
-    chosen = (
-        counts.where(F.isnotnull("term") & (log_ratio > 0) & (evidence >= _MIN_EVIDENCE))
-        .orderBy(evidence.desc(), "term")
-        .limit(max_terms)
-        .select("term", log_ratio.alias("log_ratio"))
-        .toArrow()
-        .sort_by("term")
-    )
+    telling = counts.where(F.isnotnull("term") & (log_ratio > 0) & (evidence >= _MIN_EVIDENCE))
+    chosen = telling.select("term", log_ratio.alias("log_ratio")).toArrow().sort_by("term")
     return chosen["term"].to_numpy(), chosen["log_ratio"].to_numpy()
 
 
-def _collect_features(sample: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.ndarray]:
-    """The sample's features and labels in a fixed order, and last the empty, clean text."""
+def _collect_windows(sample: DataFrame, model: ToxicityModel) -> tuple[SparseRows, np.ndarray]:
+    """The sample's worst windows and labels in a fixed order, and last the empty, clean text."""
 
     @F.arrow_udf("array<struct<column: int, value: float>>")
     def entries(texts: pa.Array) -> pa.Array:
-        matrix = _features(texts, terms)
+        matrix = model.worst_windows(texts)
         cells = [matrix.columns.astype(np.int32), matrix.values.astype(np.float32)]
         offsets = np.searchsorted(matrix.rows, np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(cells, ["column", "value"]))
@@ -265,7 +270,7 @@ def _collect_features(sample: DataFrame, terms: np.ndarray) -> tuple[SparseRows,
     (rows, _), cells = expand(lists.value_lengths().to_numpy()), lists.flatten()
     columns, values = cells.field("column").to_numpy().astype(int), cells.field("value").to_numpy().astype(float)
     labels = np.append(table["is_toxic"].to_numpy(), 0.0)
-    return SparseRows(rows, columns, values, (len(labels), len(terms))), labels
+    return SparseRows(rows, columns, values, (len(labels), len(model.terms))), labels
 
 
 def _any_of(groups: Sequence[Sequence[str]]) -> str:
@@ -296,7 +301,7 @@ def counterfactuals(sentences: Sequence[str], groups: Sequence[Sequence[str]]) -
     return [(sentence, swapped(sentence, turn)) for turn, sentence in enumerate(repeated)]
 
 
-def _swap_differences(sentences: Sequence[str], groups: Sequence[Sequence[str]], terms: np.ndarray) -> SparseRows:
+def _swap_differences(sentences: Sequence[str], groups: Sequence[Sequence[str]], model: ToxicityModel) -> SparseRows:
     pairs = counterfactuals(sentences, groups)
-    before, after = (_features(pa.array([pair[side] for pair in pairs], pa.string()), terms) for side in (0, 1))
+    before, after = (model.worst_windows(pa.array([pair[side] for pair in pairs], pa.string())) for side in (0, 1))
     return before.minus(after)

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -75,7 +76,33 @@ def test_a_rant_is_found_anywhere_in_a_long_text_but_stray_hits_do_not_add_up(mo
     rant = [f"you{number} {INSULTS[number % 4]}" for number in range(40)]
     ranting = [" ".join([*words[:at], *rant, *words[at:]]) for at in (0, 51_000, len(words))]
     stray = " ".join(rant[at // 2500] if at % 2500 == 0 else word for at, word in enumerate(words))
-    assert (model.scores(pa.array([*ranting, stray])) >= 0.5).tolist() == [True, True, True, False]
+    *rants, strays = model.scores(pa.array([*ranting, stray]))
+    assert min(rants) > 0.999
+    assert strays == pytest.approx(model.scores(pa.array(rant)).max())
+
+
+def test_clean_words_neither_lower_a_score_nor_make_it_jump_at_any_length(model):
+    padding = [f"word{number}" for number in range(4200)]
+    for text, _ in labelled_texts(4, seed=5):
+        lengths = [*range(300), 1000, *range(1990, 2060), *range(4040, 4110)]
+        scores = model.scores(pa.array([" ".join([text, *padding[:length]]) for length in lengths]))
+        assert np.ptp(scores) == 0
+
+
+def test_a_score_is_that_of_the_worst_of_all_windows():
+    draw, weights = random.Random(6), {"bad": 0.9, "ugh": 0.4, "aww": -0.7}
+    terms = np.array([toxicity._Terms.of(pa.array([word])).hashes[0] for word in weights])
+    model = toxicity.ToxicityModel(np.sort(terms), np.array([*weights.values()])[np.argsort(terms)], -3.0)
+    for length in (0, 1, 63, 64, 65, 255, 256, 257, 900):
+        words = [draw.choice([*weights]) if n % 2 and draw.random() < 0.2 else f"w{n}" for n in range(length)]
+        logits = [
+            value * sum(weights.get(word, 0) for word in words[max(end - size, 0) : end])
+            for size, value in ((64, 1.0), (256, 0.7))
+            for end in range(1, length + 1)
+            if words[end - 1] in weights
+        ]
+        expected = 1 / (1 + np.exp(3 - max(logits, default=0)))
+        assert model.scores(pa.array([" ".join(words)]))[0] == pytest.approx(expected)
 
 
 def test_a_score_does_not_depend_on_the_neighbouring_texts(model):
