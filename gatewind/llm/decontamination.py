@@ -1,42 +1,43 @@
 """Finding the test items of benchmarks in training documents: BM25 retrieval, then a check of the wording.
 
-Items are indexed by their question, since no match counts without it; a long question is indexed in pieces. The terms
-are pairs of adjacent words, which ignore case and punctuation. A piece's BM25 weights are divided by their sum, so
-that a score is the share of the piece's score against itself and one threshold suits all lengths.
+Every document is cut into overlapping passages, one of which holds any piece of an item whole. Every passage is a
+query, and block-max WAND retrieves all the pieces above the threshold. The words of each retrieved item's question and
+answer are then compared with the passage, and what a document's passages have of an item is put together.
 
-Every document is cut into overlapping passages, one of which holds any piece whole. Every passage is a query, and
-block-max WAND retrieves all the pieces above the threshold. For each, the item's question and answer are then compared
-with the words in and around the passage. The index goes to the documents, which are read without a shuffle.
+The documents are read and tokenised once, however large the benchmark is. An index that measures small is broadcast,
+and the documents need no shuffle. The shards of a larger one stay on the executors: the documents' terms are joined
+with theirs, and a passage goes to those shards in which its terms can reach the threshold. The result is the same.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from gatewind.llm.arrays import cover, hash_windows, starts_run
+from gatewind.llm.arrays import expand
+from gatewind.llm.item_index import FIELDS, PIECE_TERMS, Hit, Shard, Tokens, build_shards
 from gatewind.llm.rows import text_key, unused_name
 from gatewind.llm.tasks import broadcast
-from gatewind.llm.wand import BlockMaxIndex
 from gatewind.llm.words import WORD, Words, chunks, or_empty
-from gatewind.operators.relational import broadcast_if_small, look_up, measured_bytes
+from gatewind.operators.relational import broadcast_if_small, measured_bytes
 from gatewind.session import checkpoint
 
-_TERM_WORDS = 2
-_PIECE_TERMS = 64
-_K1, _B = 1.2, 0.75
-_MIN_PROMPT_WORDS = 8
+logger = logging.getLogger(__name__)
 
-_POSTINGS = "item long, piece long, length long, term long, repeats long"
-_MATCHES = pa.schema(
-    [(name, pa.int64()) for name in ("doc_id", "text_key", "item_id", "passage_start")]
-    + [(name, pa.float64()) for name in ("score", "question_overlap", "answer_overlap")]
+_MIN_PROMPT_WORDS = 8
+_DOCUMENT = ("doc_id", "text_key")
+_PASSAGE = (*_DOCUMENT, "passage_start")
+_TOKENS = "doc_id long, text_key long, place long, term long, is_single boolean"
+_HITS = pa.schema(
+    dict.fromkeys([*_PASSAGE, "copies", "item"], pa.int64()) | {"score": pa.float64(), "covered": pa.list_(pa.int32())}
 )
 
 
@@ -44,32 +45,35 @@ _MATCHES = pa.schema(
 class Matching:
     """What counts as a leak.
 
-    A passage must reach ``min_score``. The *overlap* of a question or answer is the share of its words that lie in
-    runs of ``run_words`` which the document has too; a shorter answer must be there whole, and a shorter question
-    cannot be told from ordinary text and matches nothing. Both must reach their minimum overlap, unless the question
-    reaches ``sufficient_question_overlap``, which by default none does.
+    A passage retrieves an item if it reaches ``min_score`` for a piece of it. The *overlap* of a question, an answer
+    or a whole item is the share of its words that lie in runs of ``run_words`` which such passages have too. A field
+    that is shorter than a run retrieves nothing, since it cannot be told from ordinary text, and must be there whole.
+    Question and answer must both reach their minimum overlap, unless the whole item reaches ``sufficient_overlap``,
+    which by default none does. An empty field is not asked for.
 
-    Items are indexed in parts of about ``index_bytes`` of text, each broadcast for one pass over the documents. The
-    BM25 statistics are those of all items, so the number of parts does not change the result.
+    A shard of the index holds about ``index_bytes`` of the items' text.
     """
 
     min_score: float = 0.3
     run_words: int = 4
     min_question_overlap: float = 0.5
     min_answer_overlap: float = 0.5
-    sufficient_question_overlap: float = math.inf
+    sufficient_overlap: float = math.inf
     index_bytes: int = 8 << 20
 
-    def is_leak(self, question_overlap: float, answer_overlap: float | None) -> bool:
-        """Whether these overlaps make a leak. An item without an answer is judged by its question."""
-        if question_overlap >= self.sufficient_question_overlap:
-            return True
-        is_answered = answer_overlap is None or answer_overlap >= self.min_answer_overlap
-        return is_answered and question_overlap >= self.min_question_overlap
+    def __post_init__(self) -> None:
+        if self.run_words < 2 or self.min_score <= 0:
+            raise ValueError("a run must have at least two words, and the least score must be positive")
 
+    def is_leak(self) -> Column:
+        """Whether a row's overlaps make a leak."""
+        least = zip(FIELDS, (self.min_question_overlap, self.min_answer_overlap))
+        asked, answered = (F.coalesce(F.col(f"{field}_overlap") >= share, F.lit(True)) for field, share in least)
+        return asked & answered | (F.col("overlap") >= self.sufficient_overlap)
 
-# For ``completion_items``: three quarters of a prompt are half of its item, which is a leak even if the end is cut off.
-COMPLETION_MATCHING = Matching(sufficient_question_overlap=0.75)
+
+# For ``completion_items``: half of a plain passage is a leak, whichever half it is.
+COMPLETION_MATCHING = Matching(sufficient_overlap=0.5)
 
 
 def completion_items(passages: DataFrame) -> DataFrame:
@@ -83,147 +87,150 @@ def completion_items(passages: DataFrame) -> DataFrame:
     return passages.select("item_id", *[F.array_join(part, " ").alias(name) for name, part in parts.items()])
 
 
+def unsearchable_items(items: DataFrame, settings: Matching = Matching()) -> DataFrame:
+    """The distinct items whose question and answer are both too short to be searched for, with their word counts."""
+    return _measured(items).where(~_is_searchable(settings))
+
+
 def find_leaks(documents: DataFrame, items: DataFrame, settings: Matching = Matching()) -> DataFrame:
     """One row for each row of ``documents`` and item (item_id, question, answer) that it contains.
 
-    The columns are doc_id, text_key, item_id, and for the best passage its first word ``passage_start``, its score,
-    question_overlap and answer_overlap. The last is null for an item without an answer, which its question decides.
-    Repeated items count once, and null ids are reported as they are.
+    The columns are doc_id, text_key, item_id, the first word ``passage_start`` and the score of the earliest best
+    passage, question_overlap, answer_overlap and overlap. An empty or null field has a null overlap. Repeated items
+    count once, and null ids are reported as they are. A warning is logged if there are ``unsearchable_items``.
     """
-    texts = [or_empty(name).alias(name) for name in ("question", "answer")]
-    distinct = items.select(F.col("item_id").cast("long"), *texts).distinct()
-    numbered = checkpoint(distinct.withColumn("item", F.monotonically_increasing_id()))
-    postings = _weighted_postings(numbered, settings.run_words)
-    text_bytes = numbered.agg(measured_bytes(F.concat("question", "answer"))).first()[0]
-    parts = max(math.ceil(text_bytes / settings.index_bytes), 1)
-    passages = documents.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
-    schema = ", ".join(f"{field.name} {'long' if field.type == pa.int64() else 'double'}" for field in _MATCHES)
-    matches = []
-    for part in range(parts):
-        is_in_part = F.pmod(F.xxhash64("item"), F.lit(parts)) == part
-        index = _ItemIndex.build(numbered.where(is_in_part).toArrow(), postings.where(is_in_part).toArrow())
-        shared_index = broadcast(documents.sparkSession, index)
-        matches.append(passages.mapInArrow(partial(_match, index=shared_index, settings=settings), schema))
-    return reduce(DataFrame.unionByName, matches)
+    numbered = checkpoint(_measured(items).withColumn("item", F.monotonically_increasing_id()))
+    has_single = F.bool_or((F.col("question_words") == 1) | (F.col("answer_words") == 1))
+    summary = measured_bytes(F.concat(*FIELDS)), has_single, F.count_if(~_is_searchable(settings))
+    text_bytes, with_singles, too_short = numbered.agg(*summary).first()
+    if too_short:
+        logger.warning("%d test items are too short to be searched for; unsearchable_items lists them", too_short)
+    count = max(math.ceil(text_bytes / settings.index_bytes), 1)
+    shard = F.pmod(F.xxhash64("item"), F.lit(count)).cast("int")
+    shards = build_shards(numbered.withColumn("shard", shard), settings.run_words)
+
+    texts = documents.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
+    search = _Search(settings, bool(with_singles))
+    hits = search.with_broadcast(texts, shards) if count == 1 else search.with_shuffle(texts, shards, count)
+    return _judge(hits, broadcast_if_small(numbered.drop(*FIELDS), text_bytes), settings)
 
 
 def drop_leaks(documents: DataFrame, items: DataFrame, settings: Matching = Matching()) -> DataFrame:
     """The documents that contain no item, unchanged."""
     key = unused_name(documents, "key")
-    leaks = find_leaks(documents, items, settings).select(F.struct("doc_id", "text_key").alias(key))
+    leaks = find_leaks(documents, items, settings).select(F.struct(*_DOCUMENT).alias(key))
     leaks = checkpoint(leaks.distinct())
     leaks = broadcast_if_small(leaks, leaks.agg(measured_bytes()).first()[0])
     own_key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"))
     return documents.withColumn(key, own_key).join(leaks, key, "left_anti").drop(key)
 
 
-def _terms(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, the place in it and the hash of every term."""
-    owners, places = words.windows(_TERM_WORDS)
-    return owners, places, hash_windows(hashes, words.bounds[owners] + places, _TERM_WORDS).view(np.int64)
+def _measured(items: DataFrame) -> DataFrame:
+    word_count = F.arrow_udf(_word_counts, "long")
+    distinct = items.select(F.col("item_id").cast("long"), *[or_empty(name).alias(name) for name in FIELDS]).distinct()
+    return distinct.withColumns({f"{name}_words": word_count(name) for name in FIELDS})
 
 
-def _postings(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """Cut each question into pieces of equal length, and count each piece's terms."""
-    for batch in batches:
-        for chunk in chunks(batch["question"]):
-            words = Words.normalized(batch["question"][chunk])
-            owners, places, terms = _terms(words, words.hashes())
-            sizes = words.counts[owners] - _TERM_WORDS + 1
-            pieces = places * -(-sizes // _PIECE_TERMS) // sizes
-            lengths = np.diff(np.flatnonzero(starts_run(owners) | starts_run(pieces)), append=len(pieces))
-            columns = [batch["item"][chunk].take(owners), pieces, np.repeat(lengths, lengths), terms]
-            table = pa.table(columns, ["item", "piece", "length", "term"]).filter(words.counts[owners] >= min_words)
-            counted = table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")])
-            yield from counted.rename_columns({"count_all": "repeats"}).to_batches()
+def _word_counts(texts: pa.Array) -> pa.Array:
+    return pa.array(Words.normalized(texts).counts)
 
 
-def _weighted_postings(items: DataFrame, min_words: int) -> DataFrame:
-    """The BM25 weight of each term in each piece."""
-    counted = items.select("item", "question").mapInArrow(partial(_postings, min_words=min_words), _POSTINGS)
-    postings = checkpoint(counted)
-    pieces, all_terms = postings.agg(F.count_distinct("item", "piece"), F.sum("repeats")).first()
-    rarity = F.log1p((pieces - F.col("count") + 0.5) / (F.col("count") + 0.5))
-    damping = _K1 * (1 - _B + _B * F.col("length") * pieces / (all_terms or 1))
-    weight = rarity * F.col("repeats") * (_K1 + 1) / (F.col("repeats") + damping)
-    weighted = look_up(postings, postings.groupBy("term").count(), ["term"])
-    return weighted.select("item", "piece", "term", weight.alias("weight"))
+def _is_searchable(settings: Matching) -> Column:
+    return F.greatest("question_words", "answer_words") >= settings.run_words
 
 
-def _word_hashes(texts: pa.ChunkedArray) -> pa.ListArray:
-    words = Words.normalized(texts.combine_chunks())
-    return pa.ListArray.from_arrays(words.bounds, words.hashes())
+def _judge(hits: DataFrame, items: DataFrame, settings: Matching) -> DataFrame:
+    """Put together what the passages of each document have of each item. Repeated rows are judged once."""
+    found = hits.groupBy(*_DOCUMENT, "item").agg(
+        F.min_by("passage_start", F.struct(-F.col("score"), "passage_start")).alias("passage_start"),
+        F.max("score").alias("score"),
+        F.array_distinct(F.flatten(F.collect_set("covered"))).alias("covered"),
+        (F.sum("copies") / F.size(F.collect_set("passage_start"))).cast("int").alias("copies"),
+    )
+    covered, asked = F.size("covered"), F.size(F.filter("covered", lambda place: place < F.col("question_words")))
+    overlaps = {
+        "question_overlap": F.try_divide(asked, "question_words"),
+        "answer_overlap": F.try_divide(covered - asked, "answer_words"),
+        "overlap": F.try_divide(covered, F.col("question_words") + F.col("answer_words")),
+    }
+    leaks = found.join(items, "item").withColumns(overlaps).where(settings.is_leak())
+    repeated = leaks.withColumn("copy", F.explode(F.array_repeat(F.lit(True), "copies")))
+    return repeated.select(*_DOCUMENT, "item_id", "passage_start", "score", *overlaps)
 
 
 @dataclass(frozen=True)
-class _ItemIndex:
-    """Some items' ids and word hashes, the index of their pieces, and the item of each piece."""
-
-    item_ids: pa.Array
-    questions: pa.ListArray
-    answers: pa.ListArray
-    pieces: BlockMaxIndex
-    piece_items: np.ndarray
-
-    @classmethod
-    def build(cls, items: pa.Table, postings: pa.Table) -> "_ItemIndex":
-        items = items.sort_by("item")
-        postings = postings.sort_by([(name, "ascending") for name in ("item", "piece", "term")])
-        owners, pieces, terms, weights = (column.to_numpy() for column in postings.columns)
-        opens_piece = starts_run(owners) | starts_run(pieces)
-        entries = np.cumsum(opens_piece) - 1
-        return cls(
-            items["item_id"].combine_chunks(),
-            _word_hashes(items["question"]),
-            _word_hashes(items["answer"]),
-            BlockMaxIndex.build(terms, entries, weights / np.bincount(entries, weights)[entries]),
-            np.searchsorted(items["item"].to_numpy(), owners[opens_piece]),
-        )
-
-    def leaks(self, texts: pa.Array, settings: Matching) -> dict[tuple[int, int], dict]:
-        """For each text and item in it, the figures of the earliest passage with the best score."""
-        words = Words.normalized(texts)
-        hashes, best = words.hashes(), {}
-        owners, places, terms = _terms(words, hashes)
-        # A passage is two strides long, so a term belongs to that of its own stride and to the one before.
-        opens_stride = places % _PIECE_TERMS == 0
-        strides, firsts, is_later = np.cumsum(opens_stride) - 1, np.flatnonzero(opens_stride), places >= _PIECE_TERMS
-        queries = np.append(strides, strides[is_later] - 1)
-        hits = self.pieces.search(queries, np.append(terms, terms[is_later]), settings.min_score)
-        for passage, piece, score in sorted(hits, key=lambda hit: (-round(hit[2], 9), hit[0])):
-            text, start, item = int(owners[firsts[passage]]), int(places[firsts[passage]]), self.piece_items[piece]
-            if (text, item) in best:
-                continue
-            question, answer = self.questions[item].values.to_numpy(), self.answers[item].values.to_numpy()
-            margin, document = len(question) + len(answer), hashes[words.bounds[text] : words.bounds[text + 1]]
-            context = document[max(start - margin, 0) : start + 2 * _PIECE_TERMS + margin]
-            asked, answered = (_overlap(field, context, settings.run_words) for field in (question, answer))
-            if settings.is_leak(asked, answered):
-                best[text, item] = {
-                    "item_id": self.item_ids[item].as_py(),
-                    "passage_start": start,
-                    "score": round(score, 9),
-                    "question_overlap": asked,
-                    "answer_overlap": answered,
-                }
-        return best
-
-
-def _overlap(field: np.ndarray, context: np.ndarray, run_words: int) -> float | None:
-    """The share of a field's words that lie in runs which the context has too; None for an empty field."""
-    if not (length := min(run_words, len(field))):
-        return None
-    own, around = (hash_windows(words, np.arange(len(words) - length + 1), length) for words in (field, context))
-    starts = np.flatnonzero(np.isin(own, around))
-    return float(cover(starts, starts + length, len(field)).mean())
-
-
-def _match(batches: Iterator[pa.RecordBatch], index: Broadcast, settings: Matching) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for chunk in chunks(batch["text"]):
-            ids, keys, texts = batch[chunk].columns
-            rows = [
-                {"doc_id": ids[text].as_py(), "text_key": keys[text].as_py(), **figures}
-                for (text, _), figures in index.value.leaks(texts, settings).items()
-            ]
-            yield pa.RecordBatch.from_pylist(rows, _MATCHES)
+class _Search:
+    """The two ways in which passages meet the index.
+
+    A passage is two strides of ``PIECE_TERMS`` long, so a term is in that of its own stride and in the one before.
+    """
+
+    settings: Matching
+    with_singles: bool
+
+    def with_broadcast(self, texts: DataFrame, shards: DataFrame) -> DataFrame:
+        only_shard = [Shard.from_bytes(row.content) for row in shards.select("content").collect()]
+        search = partial(self._search_texts, shards=broadcast(texts.sparkSession, only_shard))
+        return texts.mapInArrow(search, from_arrow_schema(_HITS))
+
+    def with_shuffle(self, texts: DataFrame, shards: DataFrame, count: int) -> DataFrame:
+        shards, start = checkpoint(shards), F.col("place") - F.col("place") % PIECE_TERMS
+        known = texts.mapInArrow(self._tokenize, _TOKENS).join(shards.select("shard", F.inline("terms")), "term")
+        placed = known.withColumn("passage_start", F.explode(F.array(start, start - PIECE_TERMS)))
+        tokens = F.collect_set(F.struct("place", "term", "is_single", "bound"))
+        passages = placed.where(F.col("passage_start") >= 0).groupBy("shard", *_PASSAGE)
+        passages = passages.agg(tokens.alias("tokens"), (F.count("*") / F.size(tokens)).cast("long").alias("copies"))
+        reach = F.aggregate("tokens.bound", F.lit(1e-6), lambda total, bound: total + bound)
+
+        # Each shard is searched by enough tasks to fill the cluster, and comes before its passages in each of them.
+        tasks = math.ceil(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) / count)
+        task = F.pmod(F.hash(*_PASSAGE), F.lit(tasks))
+        queries = passages.where(reach >= self.settings.min_score).withColumn("task", task)
+        indexes = shards.select("shard", "content", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))).alias("task"))
+        together = indexes.unionByName(queries, allowMissingColumns=True).repartition("shard", "task")
+        in_order = together.sortWithinPartitions("shard", "task", F.isnull("content"))
+        return in_order.mapInArrow(self._search_passages, from_arrow_schema(_HITS))
+
+    def _tokens(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
+        for batch in batches:
+            for chunk in chunks(batch["text"]):
+                words = Words.normalized(batch["text"][chunk])
+                yield batch[chunk].select(_DOCUMENT), Tokens.of(words, self.with_singles)
+
+    def _tokenize(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for documents, (owners, *token) in self._tokens(batches):
+            yield pa.record_batch([*documents.take(owners).columns, *token], [*_DOCUMENT, "place", "term", "is_single"])
+
+    def _hits(self, shard: Shard, passages: Tokens) -> list[Hit]:
+        return list(shard.hits(passages, self.settings.min_score, self.settings.run_words))
+
+    def _search_texts(self, batches: Iterator[pa.RecordBatch], shards: Broadcast) -> Iterator[pa.RecordBatch]:
+        for documents, tokens in self._tokens(batches):
+            for shard in shards.value:
+                known = shard.known(tokens)
+                later = np.flatnonzero(known.places >= PIECE_TERMS)
+                twice = known.take(np.append(np.arange(len(known.places)), later))
+                strides = twice.places // PIECE_TERMS - (np.arange(len(twice.places)) >= len(known.places))
+                names, passages = np.unique(strides * len(documents) + twice.owners, return_inverse=True)
+                hits = self._hits(shard, twice._replace(owners=passages))
+                strides, owners = np.divmod(names[[hit.passage for hit in hits]], len(documents))
+                copies = np.ones(len(hits), np.int64)
+                yield _as_batch([*documents.take(owners).columns, strides * PIECE_TERMS, copies], hits)
+
+    def _search_passages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = None
+        for batch in batches:
+            index_rows = np.flatnonzero(batch["content"].is_valid()).tolist()
+            for before, end in zip([-1, *index_rows], [*index_rows, len(batch)]):
+                shard = shard if before < 0 else Shard.from_bytes(batch["content"][before].as_py())
+                if len(rows := batch[before + 1 : end]):
+                    owners, _ = expand(rows["tokens"].value_lengths().to_numpy())
+                    token = [column.to_numpy(zero_copy_only=False) for column in rows["tokens"].flatten().flatten()[:3]]
+                    hits = self._hits(shard, Tokens(owners, *token))
+                    found = rows.select([*_PASSAGE, "copies"]).take(pa.array([hit.passage for hit in hits], pa.int64()))
+                    yield _as_batch(found.columns, hits)
+
+
+def _as_batch(passage_columns: list, hits: list[Hit]) -> pa.RecordBatch:
+    figures = [[getattr(hit, name) for hit in hits] for name in ("item", "score", "covered")]
+    return pa.record_batch([*passage_columns, *figures], _HITS)

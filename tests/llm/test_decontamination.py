@@ -1,6 +1,7 @@
 """Retrieval against exhaustive scoring, and test items planted in made-up prose."""
 
 import math
+import random
 from collections import Counter
 from itertools import pairwise
 from unittest.mock import patch
@@ -8,11 +9,19 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from gatewind.llm.decontamination import COMPLETION_MATCHING, Matching, completion_items, drop_leaks, find_leaks
+from gatewind.llm.decontamination import (
+    COMPLETION_MATCHING,
+    Matching,
+    completion_items,
+    drop_leaks,
+    find_leaks,
+    unsearchable_items,
+)
+from gatewind.llm.tables import read_table, read_test_items
 from gatewind.llm.wand import BlockMaxIndex
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.samples import frame
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, final_plan, tuples
 
 QUESTION, ANSWER, LONG_QUESTION = prose(30, 101), prose(6, 102), prose(400, 103)
 
@@ -102,6 +111,85 @@ def test_a_plain_passage_is_checked_as_a_prompt_and_its_end(spark):
     assert tuples(leaks, "doc_id", "question_overlap", "answer_overlap") == [(0, 1, 1), (1, 0.6, 1), (2, 0.8, 0)]
 
 
+def test_any_three_fifths_of_a_sample_item_are_caught(spark, medium_tables):
+    rows = []
+    for item_id, text in tuples(read_table(spark, medium_tables, "benchmark")):
+        length = math.ceil(0.6 * len(words := text.split()))
+        stretches = [" ".join(words[start : start + length]) for start in range(len(words) - length + 1)]
+        rows += [(item_id, f"{prose(n * 7, item_id)} {stretch} {prose(50, n)}") for n, stretch in enumerate(stretches)]
+    leaks = find_leaks(documents(spark, rows), read_test_items(spark, medium_tables), COMPLETION_MATCHING)
+    assert tuples(leaks, "doc_id", "item_id") == [(item_id, item_id) for item_id, _ in rows]
+
+
+def bm25_pieces(benchmark: list[tuple]) -> list[tuple[int, dict]]:
+    """Each piece's item and the share of each of its terms."""
+    pieces = []
+    for item_id, *fields in benchmark:
+        for terms in (list(pairwise(field.split())) for field in fields if len(field.split()) >= 4):
+            numbers = [at * math.ceil(len(terms) / 64) // len(terms) for at in range(len(terms))]
+            pieces += [(item_id, Counter(t for t, n in zip(terms, numbers) if n == own)) for own in set(numbers)]
+    having, mean = Counter(term for _, piece in pieces for term in piece), np.mean([p.total() for _, p in pieces])
+
+    def shares(piece: Counter) -> dict:
+        rarity = {term: math.log(1 + (len(pieces) - having[term] + 0.5) / (having[term] + 0.5)) for term in piece}
+        weights = {term: rarity[term] * n / (n + 0.3 + 0.9 * piece.total() / mean) for term, n in piece.items()}
+        return {term: weight / sum(weights.values()) for term, weight in weights.items()}
+
+    return [(item_id, shares(piece)) for item_id, piece in pieces]
+
+
+def covered_words(field: list[str], passages: list[list[str]]) -> int:
+    length = min(len(field), 4)
+    runs = {tuple(words[at : at + length]) for words in passages for at in range(128)}
+    starts = [at for at in range(len(field) - length + 1) if tuple(field[at : at + length]) in runs]
+    return len({at + step for at in starts for step in range(length)})
+
+
+def scoring_everything(texts: list[tuple], benchmark: list[tuple]) -> list[tuple]:
+    pieces, leaks = bm25_pieces(benchmark), []
+    for doc_id, text in texts:
+        passages = {start: text.split()[start : start + 129] for start in range(0, len(text.split()), 64)}
+        for item_id, *fields in benchmark:
+            fields, hits = [field.split() for field in fields], {}
+            for start, words in passages.items():
+                scores = [sum(map(shares.get, {*pairwise(words)} & {*shares})) for of, shares in pieces if of == item_id]
+                if max(scores, default=0) >= 0.3 and any(covered_words(field, [words]) for field in fields):
+                    hits[start] = round(max(scores), 9)
+            counts = [covered_words(field, [passages[start] for start in hits]) for field in fields]
+            overlaps = [count / len(field) if field else None for count, field in zip(counts, fields)]
+            whole = sum(counts) / sum(map(len, fields))
+            if hits and (whole >= 0.6 or all(share is None or share >= 0.5 for share in overlaps)):
+                leaks.append((doc_id, item_id, best := max(hits, key=hits.get), hits[best], *overlaps, whole))
+    return leaks
+
+
+@pytest.mark.parametrize("index_bytes", [8 << 20, 2000])
+def test_one_scan_gives_what_scoring_all_passages_against_all_items_gives(spark, as_on_a_cluster, tmp_path, index_bytes):
+    draw, texts = random.Random(8), []
+    lengths = [(asked, answered) for asked in (0, 2, 5, 30, 150) for answered in (0, 1, 3, 12, 90)][1:]
+    benchmark = [(n, prose(asked, n), prose(answered, 100 + n)) for n, (asked, answered) in enumerate(lengths)]
+    for doc_id in range(150):
+        words = [word if draw.random() < 0.96 else "typo" for word in " ".join(draw.choice(benchmark)[1:]).split()]
+        stretch = words[draw.choice([0, 0, len(words) // 3]) : draw.choice([None, None, len(words) * 2 // 3])]
+        texts.append((doc_id, " ".join([prose(draw.randrange(200), doc_id + 0.5), *stretch, prose(30, doc_id + 0.7)])))
+    texts = sorted(texts + texts[:20] * 2)
+    documents(spark, texts).write.parquet(str(tmp_path / "documents"))
+    corpus, settings = spark.read.parquet(str(tmp_path / "documents")), {"sufficient_overlap": 0.6}
+    leaks = find_leaks(corpus, items(spark, *benchmark), Matching(index_bytes=index_bytes, **settings)).drop("text_key")
+    expected = scoring_everything(texts, benchmark)
+    assert len(expected) > 70
+    assert tuples(leaks) == [pytest.approx(leak) for leak in expected]
+    assert final_plan(leaks).count("Scan parquet") == 1
+
+
+def test_items_too_short_to_search_for_are_reported(spark, caplog):
+    benchmark = items(spark, (1, "Why so?", ANSWER), (2, "two words", "- - - -"), (3,))
+    assert tuples(unsearchable_items(benchmark), "item_id", "question_words", "answer_words") == [(2, 2, 0), (3, 0, 0)]
+    leaks = find_leaks(documents(spark, enumerate([f"why so {ANSWER}", ANSWER, "two words"])), benchmark)
+    assert tuples(leaks, "doc_id", "item_id") == [(0, 1)]
+    assert "2 test items are too short" in caplog.text
+
+
 def test_odd_rows_are_dropped_or_kept_by_their_own_text(spark):
     clean = [*enumerate(ODD_TEXTS), (None, "clean"), (50, "clean"), (50, "clean")]
     corpus = with_clashing_columns(documents(spark, [*clean, (None, QUESTION), (50, QUESTION), (50, QUESTION)]))
