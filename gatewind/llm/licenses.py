@@ -3,7 +3,8 @@
 The words around legal cue words form candidate blocks. A block is compressed once alone and once with each template
 as a raw Zstandard dictionary; the bytes that a template saves measure how much of its wording the block has. The
 templates that save most are then aligned with the block word by word, because compression cannot see that a single
-"not", "NC" or version number makes another licence. Scanning is one pass without a shuffle.
+"not", "NC" or version number makes another licence. What qualifies the winner in the text around it counts as a
+difference too. Scanning is one pass without a shuffle.
 """
 
 import re
@@ -18,26 +19,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from gatewind.llm.license_context import EQUIVALENTS, Wording, may_be_missing, normalized_words
 from gatewind.llm.license_templates import TEMPLATES, Template
 
 # Parts of words of which every template has one.
 CUES = "licen[cs]|copyright|reserved|permission|redistribut|unencumbered"
 
-# Words that mean the same in a notice.
-_EQUIVALENTS = {"licence": "license", "v": "version"} | dict.fromkeys(
-    ["available", "distributed", "licenced", "published", "released"], "licensed"
-)
-
-_NEGATIONS = frozenset(["neither", "never", "no", "non", "nor", "not"])
-
-# Beside negations and the words of the licences' identifiers, these may never differ from a template.
-_DECISIVE_WORDS = frozenset(
-    ["affero", "commercial", "except", "gnu", "lesser", "mozilla", "noderivatives", "noncommercial", "sharealike"]
-)
-
-_WORD = re.compile(r"[^\W_]+")
 _MIN_SAVED_SHARE = 0.25
 _MIN_MATCHED_SHARE = 0.7
+_MIN_NUMBERED_WORDS = 30
+
+# However short a template is, so many harmless words may differ, as in "under the terms of the".
+_ALWAYS_TOLERATED = 3
 
 _NOTICES = pa.list_(
     pa.struct(
@@ -89,14 +82,6 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     return scanned.select("doc_id", F.inline_outer("notices"))
 
 
-def _normalize(word: str) -> str:
-    return _EQUIVALENTS.get(word := word.lower(), word)
-
-
-def _words(text: str) -> list[str]:
-    return [_normalize(word) for word in _WORD.findall(text)]
-
-
 def _compressor(dictionary: bytes = b"") -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters.from_level(5, source_size=4096, min_match=4)
     raw = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if dictionary else None
@@ -110,16 +95,17 @@ def _encode(words: Sequence[str]) -> bytes:
 class Scanner:
     """Finds the notices of one text.
 
-    Case, punctuation and line breaks do not count. A notice is *confirmed* if its differing words are at most the
-    share ``tolerance`` of the template's, and none of them decides which licence is meant. A stretch that has most of
-    a template's words but fails this is reported unconfirmed, for a person to read.
+    Case, punctuation and line breaks inside a notice do not count. A notice is *confirmed* if every word in which it,
+    the rest of its sentence and the conditions beside it differ from the template is harmless, and those inside it are
+    few, or the share ``tolerance`` of the template's. A stretch that has most of a template's words but fails this is
+    reported unconfirmed, for a person to read. Of templates that fit equally well, the one that saves most bytes wins,
+    and then the one listed first. Of equally long notices that overlap, the earlier stays.
     """
 
     def __init__(self, templates: Sequence[Template] = TEMPLATES, cues: str = CUES, tolerance: float = 0.2):
         self._cue, self._tolerance = re.compile(cues), tolerance
         self._licenses = [template.license for template in templates]
-        self._wordings = [_words(template.text) for template in templates]
-        self._decisive = _NEGATIONS | _DECISIVE_WORDS | set(re.findall(r"[a-z]\w*", " ".join(self._licenses).lower()))
+        self._wordings = [normalized_words(template.text) for template in templates]
         self._plain, self._primed = _compressor(), [_compressor(_encode(words)) for words in self._wordings]
         self._own_savings = [self._savings(words)[number] for number, words in enumerate(self._wordings)]
         self._reach = int(max(map(self._cue_distance, templates)) * (1 + tolerance)) + 1
@@ -128,7 +114,7 @@ class Scanner:
     @property
     def any_cue(self) -> str:
         """A pattern that every text with a notice matches: the cues, and the words that stand for one."""
-        stand_ins = [word for word, meaning in _EQUIVALENTS.items() if self._cue.search(meaning)]
+        stand_ins = [word for word, meaning in EQUIVALENTS.items() if self._cue.search(meaning)]
         return "|".join([self._cue.pattern, *stand_ins])
 
     def _cue_places(self, words: Sequence[str]) -> list[int]:
@@ -136,7 +122,7 @@ class Scanner:
 
     def _cue_distance(self, template: Template) -> int:
         """How many words from a cue the template reaches."""
-        words = _words(template.text)
+        words = normalized_words(template.text)
         if not (cues := self._cue_places(words)):
             raise ValueError(f"a template of {template.license} has none of the cues {self._cue.pattern}")
         return max(min(abs(place - cue) for cue in cues) for place in range(len(words)))
@@ -152,14 +138,14 @@ class Scanner:
 
     def scan(self, text: str) -> list[Notice]:
         """The notices of a text, with ``start`` and ``end`` in characters. They do not overlap."""
-        found = list(_WORD.finditer(text))
-        words, is_taken, notices = [_normalize(match[0]) for match in found], bytearray(len(found)), []
-        candidates = [notice for first, end in self._blocks(words) for notice in self._scan_block(words, first, end)]
-        for notice in sorted(candidates, key=lambda notice: (not notice.confirmed, notice.start - notice.end)):
+        wording = Wording(text)
+        candidates = [notice for block in self._blocks(wording.words) for notice in self._scan_block(wording, *block)]
+        is_taken, notices = bytearray(len(wording.words)), []
+        for notice in sorted(candidates, key=lambda one: (not one.confirmed, one.start - one.end, one.start)):
             if not any(is_taken[notice.start : notice.end]):
                 is_taken[notice.start : notice.end] = [1] * (notice.end - notice.start)
-                notices.append(notice._replace(start=found[notice.start].start(), end=found[notice.end - 1].end()))
-        return sorted(notices, key=lambda notice: notice.start)
+                notices.append(notice)
+        return sorted((_in_context(notice, wording, is_taken) for notice in notices), key=lambda notice: notice.start)
 
     def _blocks(self, words: Sequence[str]) -> Iterator[tuple[int, int]]:
         """The stretches near cues. Long ones are cut into overlapping blocks, one of which holds any notice whole."""
@@ -172,32 +158,46 @@ class Scanner:
             for start in range(first, max(end - self._stride, first + 1), self._stride):
                 yield start, min(start + 2 * self._stride, end)
 
-    def _scan_block(self, words: Sequence[str], first: int, end: int) -> Iterator[Notice]:
+    def _scan_block(self, text: Wording, first: int, end: int) -> Iterator[Notice]:
         """The best notice of a block, in word numbers, and then those of what lies on either side of it."""
-        if not self._cue_places(words[first:end]):
+        if not self._cue_places(block := text.words[first:end]):
             return
-        aligned = [self._align(words, first, end, number, saved) for saved, number in self.rank(words[first:end])]
+        aligned = [self._align(text, first, end, number, saved) for saved, number in self.rank(block)]
         if aligned := [alignment for alignment in aligned if alignment]:
             _, notice = max(aligned, key=lambda alignment: (alignment[1].confirmed, alignment[0]))
             yield notice
-            yield from self._scan_block(words, first, notice.start)
-            yield from self._scan_block(words, notice.end, end)
+            yield from self._scan_block(text, first, notice.start)
+            yield from self._scan_block(text, notice.end, end)
 
-    def _align(self, words: Sequence[str], first: int, end: int, number: int, saved: int) -> tuple[int, Notice] | None:
+    def _align(self, text: Wording, first: int, end: int, number: int, saved: int) -> tuple[int, Notice] | None:
         """A template's matched words less its differences, and the notice; None if too little of it is there."""
         wording = self._wordings[number]
-        pairs = [(own, first + place) for own, place in _densest_match(wording, words[first:end])]
+        pairs = [(own, first + place) for own, place in _densest_match(wording, text.words[first:end])]
         if len(pairs) < _MIN_MATCHED_SHARE * len(wording):
             return None
         (in_template, in_text), start, stop = map(set, zip(*pairs)), pairs[0][1], pairs[-1][1] + 1
-        if start and words[start - 1] in _NEGATIONS:
-            start -= 1
         missing = [word for place, word in enumerate(wording) if place not in in_template]
-        added = [words[place] for place in range(start, stop) if place not in in_text]
-        is_other = not self._decisive.isdisjoint(missing + added) or any(word.isdigit() for word in missing)
-        confirmed = not is_other and len(missing + added) <= self._tolerance * len(wording)
-        notice = Notice(self._licenses[number], confirmed, start, stop, saved, " ".join(missing), " ".join(added))
-        return len(pairs) - len(missing + added), notice
+        added = {place: text.words[place] for place in range(start, stop) if place not in in_text}
+        # The clauses of a long text without a version may be numbered.
+        may_number = len(wording) >= _MIN_NUMBERED_WORDS and not any(map(str.isdigit, wording))
+        is_harmless = (text.is_harmless(place, True) or may_number and word.isdigit() for place, word in added.items())
+        differences = len(missing) + len(added)
+        is_close = differences <= max(self._tolerance * len(wording), _ALWAYS_TOLERATED)
+        confirmed = is_close and all(map(may_be_missing, missing)) and all(is_harmless)
+        listed = " ".join(missing), " ".join(added.values())
+        return len(pairs) - differences, Notice(self._licenses[number], confirmed, start, stop, saved, *listed)
+
+
+def _in_context(notice: Notice, text: Wording, is_taken: Sequence[int]) -> Notice:
+    """A notice in characters, with the words around it that qualify it among its differences."""
+    before, after = text.qualifiers(notice.start, -1, is_taken), text.qualifiers(notice.end - 1, 1, is_taken)
+    added = [*(text.words[at] for at in before), *notice.added_words.split(), *(text.words[at] for at in after)]
+    return notice._replace(
+        confirmed=notice.confirmed and all(text.is_harmless(place, False) for place in before + after),
+        start=text.spans[notice.start][0],
+        end=text.spans[notice.end - 1][1],
+        added_words=" ".join(added),
+    )
 
 
 def _densest_match(wording: Sequence[str], block: Sequence[str]) -> list[tuple[int, int]]:

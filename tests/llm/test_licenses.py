@@ -1,9 +1,11 @@
 """Licence notices planted in made-up prose."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
+from gatewind.llm import licenses
 from gatewind.llm.license_templates import TEMPLATES, Template
 from gatewind.llm.licenses import Scanner, scan_licenses
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -13,7 +15,7 @@ SCANNER = Scanner()
 
 
 def confirmed(text: str, scanner: Scanner = SCANNER) -> list[str]:
-    return [notice.license for notice in scanner.scan(f"{prose(150, 1)}. {text} {prose(150, 2)}") if notice.confirmed]
+    return [notice.license for notice in scanner.scan(f"{prose(150, 1)}. {text}. {prose(150, 2)}") if notice.confirmed]
 
 
 def longest(name: str) -> str:
@@ -54,6 +56,57 @@ def test_a_decisive_word_leaves_a_notice_unconfirmed(text):
     assert [notice.confirmed for notice in SCANNER.scan(text)] == [False]
 
 
+ADVERTISING = "All advertising materials mentioning features or use of this software must display an acknowledgement."
+QUALIFIED = {
+    "Licensed under the MIT License for non-commercial use only.": "for non commercial use only",
+    "LICENSED UNDER THE MIT LICENSE\nFOR NON-COMMERCIAL USE ONLY": "for non commercial use only",
+    "This file is no longer licensed under the MIT License.": "no longer",
+    "This file isn't licensed under the MIT License.": "isn t",
+    "Commercial use is prohibited. Licensed under the MIT License.": "commercial use is prohibited",
+    f"{longest('MIT')}\n\nThe Software shall be used for Good, not Evil.": "good not evil",
+    longest("BSD-3-Clause").replace("Neither", f"\n3. {ADVERTISING}\n4. Neither"): "advertising materials",
+    "SPDX-License-Identifier: BSD-3-Clause-No-Nuclear-License": "no nuclear license",
+    "SPDX-License-Identifier: MIT-0": "0",
+    "Licensed under the GNU Library General Public License, version 2": "library",
+    "Licensed under the GNU General Public License, version 3.1": "1",
+}
+
+
+@pytest.mark.parametrize("text", QUALIFIED, ids=QUALIFIED.get)
+def test_what_qualifies_a_notice_leaves_it_unconfirmed_and_is_listed(text):
+    (notice,) = SCANNER.scan(f"{prose(30, 1)}.\n{text}\n\n{prose(30, 2)}")
+    assert not notice.confirmed
+    assert QUALIFIED[text] in notice.added_words
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("This work is licensed under the terms of the MIT license, see LICENSE for details", ["MIT"]),
+        ("Copyright (c) 2020-2024 Made Up & Sons, all rights reserved", ["All-Rights-Reserved"]),
+        ("Licensed under the GNU General Public License, version 3.0 or later", ["GPL-3.0"]),
+        (f"{longest('MIT')}\n\nThe software comes without warranty, including but not limited to fitness", ["MIT"]),
+        (f"{longest('Apache-2.0')}\n  http://licenses.example.org/LICENSE-2.0 ", ["Apache-2.0"]),
+        (longest("BSD-3-Clause").replace(" Re", " 1. Re").replace("the copyright holder", "Acme"), ["BSD-3-Clause"]),
+    ],
+)
+def test_the_usual_company_of_a_notice_is_harmless(text, expected):
+    assert confirmed(text) == expected
+
+
+def test_ranking_by_compression_loses_nothing_against_aligning_every_template():
+    notices = [*QUALIFIED, *(template.text for template in TEMPLATES)]
+    texts = [f"{prose(20, seed)}. {notice}. {prose(20, -seed)}" for seed, notice in enumerate(notices)]
+    with patch.object(licenses, "_MIN_SAVED_SHARE", -1000):
+        exhaustive = [*map(SCANNER.scan, texts)]
+    assert [*map(SCANNER.scan, texts)] == exhaustive
+
+
+def test_of_templates_that_fit_equally_well_the_first_listed_wins():
+    twins = [Template(name, "Licensed under the house rules") for name in ("B", "A")]
+    assert confirmed(twins[0].text, Scanner(twins)) + confirmed(twins[0].text, Scanner(twins[::-1])) == ["B", "A"]
+
+
 def test_talk_about_licences_is_no_notice():
     assert SCANNER.scan("She reserved a table, asked permission, and lost her driving license under the seat.") == []
 
