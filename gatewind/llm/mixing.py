@@ -66,9 +66,10 @@ def plan_mix(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
     Sources share the budget by weight. A target stops at ``max_passes`` times its source's size, and the excess goes
     to the others. A source gives its target to the token, for which its last block of a pass and of the mix may be
     short. Null is a source like any other, one without a positive weight is left out, and repeated weights add up.
-    Repeated rows are separate documents.
+    Repeated rows are separate documents. Only doc_id, source and text decide what is taken.
     """
-    measured = documents.select(_identity(documents).alias("document"), _pool(), word_count("text").alias("size"))
+    draw, size = F.xxhash64(F.lit(recipe.seed), "doc_id", "text").alias("draw"), word_count("text").alias("size")
+    measured = documents.select(_identity(documents).alias("document"), _pool(), draw, size)
     sizes = checkpoint(measured.withColumn("row_no", F.monotonically_increasing_id()))
     sources = checkpoint(_targets(sizes, weights, recipe))
     table_bytes, tickets = sources.agg(measured_bytes(F.repeat("pool", 2)), F.sum("tickets")).first()
@@ -203,8 +204,7 @@ def _tokens_per_weight(sources: DataFrame, recipe: Recipe) -> float:
 
 def _packed(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """One row for each document and block of its source that it reaches into."""
-    shuffled = sizes.where(F.col("size") > 0).withColumn("draw", F.xxhash64(F.lit(recipe.seed), "document"))
-    laid = running_totals(shuffled, ["pool"], ["draw", "row_no"], ["size"])
+    laid = running_totals(sizes.where(F.col("size") > 0), ["pool"], ["draw", "document", "row_no"], ["size"])
     end, start, length = F.col("size_so_far"), F.col("size_so_far") - F.col("size"), recipe.block_tokens
     reaching = laid.withColumn("block", F.explode(F.sequence(_div(start, length), _div(end - 1, length))))
     first, stop = F.greatest(start, F.col("block") * length), F.least(end, (F.col("block") + 1) * length)

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from gatewind.llm.rows import columns_of, row_hash, unused_name
 from gatewind.operators.ordered import running_totals
-from gatewind.operators.relational import broadcast_if_small, measured_bytes
 from gatewind.session import checkpoint
 
-_SLICES_PER_PARTITION = 32
-_CROWDED_SLICE_ROWS = 1_000
+_CROWDED_COPIES = 1_000
+
+# The copies of a row take turns among so many places in its shard.
+_TURNS = 16
 
 
 def shard_of(key: Column | str, weights: Sequence[float]) -> Column:
@@ -37,38 +38,49 @@ def shard_of(key: Column | str, weights: Sequence[float]) -> Column:
 def assign_shards(rows: DataFrame, weights: Sequence[float], key: str = "doc_id") -> DataFrame:
     """Add ``shard`` and ``slot``, the row's place in its shard, which runs from 0 without gaps.
 
-    A shard's rows are in order of a hash of all their columns, which shuffles them the same way in every run. Repeated
-    rows get neighbouring slots. No task sees a whole shard: the order is cut into slices by the hash's first bits,
-    and a row's slot is its rank in its slice plus the sizes of the slices before.
+    A shard's rows are in order of a hash of all their columns, which shuffles them the same way in every run. A copy's
+    number enters that hash, so a trainer does not read the repeats of a row in succession, up to 16 of them.
+    No task sees a whole shard: slots are worked out on the hashes alone, and the rows are shuffled once to meet them.
     """
     rows = rows.drop("shard", "slot")
-    order, part, size, first = (unused_name(rows, name) for name in ("order", "slice", "size", "first"))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_bits = (partitions * _SLICES_PER_PARTITION // len(weights) + 1).bit_length()
+    order, count, firsts = (unused_name(rows, name) for name in ("order", "count", "firsts"))
     placed = rows.withColumns({"shard": shard_of(key, weights), order: row_hash(rows)})
-    placed = placed.withColumn(part, F.shiftright(order, 64 - slice_bits))
-
-    sizes = placed.groupBy("shard", part).agg(F.count("*").alias(size))
-    rows_before = F.sum(size).over(Window.partitionBy("shard").orderBy(part)) - F.col(size)
-    slices = checkpoint(sizes.withColumn(first, rows_before))
-    table_bytes, total, largest = slices.agg(measured_bytes(), F.sum(size), F.max(size)).first()
-    placed = placed.join(broadcast_if_small(slices, table_bytes), ["shard", part])
-
-    # Only copies of one and the same row can crowd a slice beyond a partition's share.
-    limit = max((total or 0) // partitions, _CROWDED_SLICE_ROWS)
-    rank = F.row_number().over(Window.partitionBy("shard", part).orderBy(order))
-    ranked = placed.where(F.col(size) <= limit).withColumn("slot", rank.cast("long"))
-    if (largest or 0) > limit:
-        ranked = ranked.unionByName(_rank_crowded(placed.where(F.col(size) > limit), part, order))
-    return ranked.withColumn("slot", F.col(first) + F.col("slot") - 1).select(*columns_of(rows), "shard", "slot")
-
-
-def _rank_crowded(rows: DataFrame, part: str, order: str) -> DataFrame:
-    """Add each row's rank in its slice as ``slot``, with equal rows split over tasks."""
-    packed = rows.select("shard", F.col(part).alias("part"), F.col(order).alias("order"), F.struct("*").alias("row"))
+    slots = checkpoint(_first_slots(placed.select("shard", order)).toDF("shard", order, count, firsts))
+    total, largest = slots.agg(F.sum(count), F.max(count)).first()
+    limit = max((total or 0) // int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _CROWDED_COPIES)
+
+    def numbered(part: DataFrame) -> DataFrame:
+        copy = F.row_number().over(Window.partitionBy("shard", order).orderBy(order)).cast("long") - 1
+        return part.withColumn("slot", copy).join(slots.hint("merge"), ["shard", order])
+
+    if (largest or 0) <= limit:
+        copies = numbered(placed)
+    else:
+        # At most one row per partition can be repeated more often than a partition's share.
+        crowded = F.broadcast(slots.where(F.col(count) > limit))
+        others = numbered(placed.join(crowded, ["shard", order], "left_anti"))
+        copies = others.unionByName(_number_crowded(placed.join(crowded, ["shard", order]), order))
+    slot = F.col(firsts)[(F.col("slot") % _TURNS).cast("int")] + F.floor(F.col("slot") / _TURNS)
+    return copies.withColumn("slot", slot).select(*columns_of(rows), "shard", "slot")
+
+
+def _first_slots(hashes: DataFrame) -> DataFrame:
+    """For each shard and hash, its number of rows, and the first slot of each of their turns."""
+    count, turn = F.col("count"), F.col("turn")
+    copies = hashes.toDF("shard", "order").groupBy("shard", "order").count()
+    turns = copies.withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(count, F.lit(_TURNS)) - 1)))
+    runs = turns.withColumns({"size": F.ceil((count - turn) / _TURNS), "draw": F.xxhash64("order", "turn")})
+    laid = running_totals(runs, ["shard"], ["draw", "order", "turn"], ["size"])
+    first = F.struct("turn", (F.col("size_so_far") - F.col("size")).alias("slot"))
+    return laid.groupBy("shard", "order", "count").agg(F.sort_array(F.collect_list(first))["slot"])
+
+
+def _number_crowded(rows: DataFrame, order: str) -> DataFrame:
+    """Add each row's number among its copies as ``slot``, with equal rows split over tasks."""
+    packed = rows.select("shard", F.col(order).alias("order"), F.struct("*").alias("row"))
     numbered = checkpoint(packed.withColumns({"copy": F.monotonically_increasing_id(), "rows": F.lit(1)}))
-    counted = running_totals(numbered, ["shard", "part"], ["order", "copy"], ["rows"])
-    return counted.select("row.*", F.col("rows_so_far").alias("slot"))
+    counted = running_totals(numbered, ["shard", "order"], ["copy"], ["rows"])
+    return counted.select("row.*", (F.col("rows_so_far") - 1).alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 import struct
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 import xxhash
@@ -65,6 +66,12 @@ def test_one_endlessly_repeated_row_is_numbered_by_several_tasks(spark, as_on_a_
     assert max(Counter(task for task, _ in sharded.select(F.spark_partition_id(), "slot").collect()).values()) < 4000
 
 
+def test_repeats_of_a_row_hardly_ever_follow_each_other(spark):
+    rows = spark.range(15_000).select((F.col("id") % 5000).alias("doc_id"))
+    in_order = [doc_id for _, _, doc_id in tuples(assign_shards(rows, [1] * 4), "shard", "slot", "doc_id")]
+    assert sum(first == second for first, second in pairwise(in_order)) < 0.005 * 10_000
+
+
 def test_written_shards_hold_their_slots_in_order(spark, tmp_path, as_on_a_cluster):
     manifest = write_shards(assign_shards(spark.range(500), [1, 1], key="id"), str(tmp_path / "shards")).collect()
     assert sum(entry.rows for entry in manifest) == 500
