@@ -14,12 +14,11 @@ documents. Windows are compared by 96 bits of hash: among 10^12 of them, the odd
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewind.llm.arrays import cover, expand, hash_windows, random_bits, starts_run
@@ -29,7 +28,6 @@ from gatewind.session import checkpoint
 
 WINDOW_WORDS = 20
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LAST_ID = np.iinfo(np.int64).max
 _REMEMBERED_ANCHORS = 50_000
 
@@ -80,7 +78,8 @@ def remove_repeats(
     texts = keyed.select(f"{document}.*", "text")
     anchored = _find_shared_anchors(texts, steps)
     # No window of an exact copy is the first of its kind, so only the originals' anchors are extended to find those.
-    originals = texts.groupBy(F.md5("text")).agg(F.min(F.struct(*_DOCUMENT)).alias("first")).select("first.*")
+    copies = texts.groupBy(F.unhex(F.sha2("text", 256)))
+    originals = copies.agg(F.min(F.struct(*_DOCUMENT)).alias("first")).select("first.*")
     # Keeping all columns here lets both joins read one shuffle of the documents.
     extended = attach(anchored.join(originals, _DOCUMENT), "inner")
     extended = extended.select(document, shared, "text", F.struct(*columns_of(documents.drop("text"))))
@@ -110,19 +109,11 @@ def _find_shared_anchors(texts: DataFrame, steps: "_Steps") -> DataFrame:
     # Where a task sends an anchor depends on the texts before it, so a retried task must see them in the same order.
     hashed = texts.sortWithinPartitions(*_DOCUMENT).mapInArrow(steps.anchors, _ANCHORS)
     repeated = hashed.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_shared_anchors, _PLACES)
-    with _freeing_shuffles(texts.sparkSession):
-        return checkpoint(_by_document(repeated, "shared"))
-
-
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark frees a query's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    by_document = _by_document(repeated, "shared")
+    saved = checkpoint(by_document)
+    # The anchors' shuffle is the largest. It is freed now, not at some later garbage collection.
+    by_document._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return saved
 
 
 def _has_twin(ordered: np.ndarray) -> np.ndarray:
