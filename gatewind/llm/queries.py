@@ -3,14 +3,33 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewind.llm import decontamination, licenses, mixing, sharding, simhash, substring_dedup, token_counts, toxicity
+from gatewind.llm import (
+    decontamination,
+    divergence,
+    licenses,
+    main_text,
+    mixing,
+    sharding,
+    simhash,
+    substring_dedup,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 from gatewind.llm.tables import read_table, read_test_items
+from gatewind.llm.url_filter import Rule
 from gatewind.llm.words import SPACE, or_empty
 from gatewind.sources.tables import use_all_cores
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
 SHARD_WEIGHTS = (1.0,) * 8
+URL_RULES = (
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
 
 # What repeated_passages computes, by comparing every window, in DuckDB's SQL.
 REPEATED_PASSAGES_SQL = r"""
@@ -36,6 +55,42 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_remo
 FROM texts LEFT JOIN rests USING (doc_id)
 """
 
+# What source_divergences computes, from the full grid of groups and kept terms, in DuckDB's SQL.
+SOURCE_DIVERGENCES_SQL = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS document, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), occurrences AS MATERIALIZED (
+    SELECT document, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), kept AS (
+    SELECT lang, term, count(*) AS lang_count FROM occurrences GROUP BY ALL HAVING count(DISTINCT document) >= 3
+), sources AS (
+    SELECT DISTINCT lang, source FROM texts
+), grid AS (
+    SELECT lang, source, term, lang_count, coalesce(found, 0) AS n
+    FROM sources JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS found FROM occurrences GROUP BY ALL) USING (lang, source, term)
+), shares AS MATERIALIZED (
+    SELECT *, 1 + 1000000000::HUGEINT * (n + 1) // sum(n + 1) OVER own AS p,
+              1 + 1000000000::HUGEINT * (lang_count + 1) // sum(lang_count + 1) OVER own AS q
+    FROM grid WINDOW own AS (PARTITION BY lang, source)
+), sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+), parts AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN sources peers(lang, item) USING (lang) LEFT JOIN sums USING (lang, source, item)
+    WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 200
+"""
+
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -51,6 +106,16 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
     return toxicity.train(_texts(spark, data_dir), read_table(spark, data_dir, "labels").where(~is_held_out()))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, labelled_urls: str | None = None) -> DataFrame:
+    """Each page's host and path, the rule that fits them if any, the verdict and the score of a model.
+
+    The model learns from the CSV table at ``labelled_urls``, or else from the library's starter table.
+    """
+    model = url_filter.train(url_filter.read_labelled_urls(spark, labelled_urls))
+    judged = url_filter.judge_urls(read_table(spark, data_dir, "pages"), model, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice of every document, with its place and its differences from the standard wording."""
     return licenses.scan_licenses(_texts(spark, data_dir))
@@ -103,3 +168,15 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     groups = simhash.near_duplicate_groups(_texts(spark, data_dir))
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text, without menus, adverts and other clutter, and its length in code points."""
+    extracted = main_text.extract_main_text(use_all_cores(read_table(spark, data_dir, "pages")))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each language and source, its divergence from every other source and its 200 most overused terms."""
+    documents = read_table(spark, data_dir, "documents").select("lang", "source", "text")
+    return divergence.audit_sources(use_all_cores(documents))

@@ -8,6 +8,7 @@ chosen. About 2 in ``k - s + 1`` k-mers are, and at least one in any ``k - s`` i
 
 from base64 import b64decode, b64encode
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -110,11 +111,13 @@ def compare_texts(text: Column | str, *others: Column | str, syncmers: Syncmers
     """``fingerprint`` and ``likeness`` in one step, which takes one Python worker per task instead of two.
 
     Gives an array of (fingerprint, likeness to ``text``), first for ``text`` itself and then for each of the others.
+    A text that the row before had too, as when neighbours are compared, is fingerprinted only once.
     """
 
     @F.arrow_udf(from_arrow_type(_COMPARISONS))
     def fingerprint_and_compare(*columns: pa.Array) -> pa.Array:
-        prints = ([syncmers.fingerprint(text.as_py()) for text in texts] for texts in zip(*columns))
+        fingerprint_of = lru_cache(2 * len(columns))(syncmers.fingerprint)
+        prints = ([fingerprint_of(text.as_py()) for text in texts] for texts in zip(*columns))
         compared = ([(other, _jaccard(row[0], other)) for other in row] for row in prints)
         return pa.array(compared, _COMPARISONS, size=len(columns[0]))
 

@@ -7,12 +7,14 @@ hosts that it has never seen. Judging is one pass without a shuffle.
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from importlib import resources
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import pyarrow.csv
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewind.llm import logistic
@@ -74,6 +76,18 @@ def path_of(url: Column | str) -> Column:
     return F.regexp_extract(or_empty(url), _HOST_AND_PATH, 2)
 
 
+def read_labelled_urls(spark: SparkSession, path: str | None = None) -> DataFrame:
+    """A CSV table with the header url,blocked. Without a path it is the starter table that comes with the library.
+
+    That one has made-up sites for gambling, pills, adult content, advertising, link farms and scams, and ordinary
+    ones, some of which share words with them. Labels from the crawl at hand will do better.
+    """
+    if path:
+        return spark.read.schema("url string, blocked boolean").csv(path, header=True, escape='"')
+    with resources.files(__package__).joinpath("labelled_urls.csv").open("rb") as file:
+        return spark.createDataFrame(pyarrow.csv.read_csv(file))
+
+
 def train(labelled: DataFrame, max_examples: int = 20_000) -> UrlModel:
     """Fit a model to at most ``max_examples`` distinct rows (url, blocked), drawn by their hash.
 

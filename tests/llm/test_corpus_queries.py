@@ -1,25 +1,134 @@
 """The ready-made queries and the pipeline on the sample corpus."""
 
+import zlib
 from collections import Counter
+from itertools import pairwise
+from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from gatewind.llm import queries
 from gatewind.llm.simhash import near_duplicate_groups
 from gatewind.llm.tables import SCHEMAS, read_table
+from gatewind.llm.token_counts import tokenizer_path
 from gatewind.session import written
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
+from tests.llm.test_sharding import assert_gapless, highest_bidder
+from tests.llm.test_simhash import plain_fingerprint, smallest_reachable
 from tests.samples import frame
 from tests.support import assert_same_rows, tuples
 
+PASSAGE = prose(30, 9)
+TEXTS = [*ODD_TEXTS, " a" * 512, " a" * 513, *[f"Released under the MIT License.\n{PASSAGE}"] * 2]
+URLS = {
+    "https://WWW.Example.NET/en/1?x#y": ("www.example.net", "/en/1", "example.net/en/", "allow"),
+    "http://news.example.net/de/": ("news.example.net", "/de/", "net/", "block"),
+    "http://example.com/de/2": ("example.com", "/de/2", "example.com/de/", "block"),
+    "http://casino.org/fr/": ("casino.org", "/fr/", "org/fr/", "allow"),
+    "http://top-casino-bets.example.org/es/3": ("top-casino-bets.example.org", "/es/3", None, "block"),
+    "http://village-choir.example.org/es/3": ("village-choir.example.org", "/es/3", None, "allow"),
+    None: ("", "", None, "allow"),
+}
 
-def test_repeated_passages_match_their_sql(spark, small_tables):
-    with duckdb.connect() as tables:
-        tables.sql(f"CREATE VIEW documents AS FROM '{small_tables}/documents.parquet'")
-        expected = tables.sql(queries.REPEATED_PASSAGES_SQL).to_arrow_table()
-    assert_same_rows(queries.repeated_passages(spark, small_tables), expected)
+
+def write_corpus(spark, folder: Path, tables: dict[str, list[dict]]) -> str:
+    for name, schema in SCHEMAS.items():
+        frame(spark, schema, tables.get(name, [])).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def odd_corpus(spark, tmp_path_factory) -> str:
+    """Odd texts and URLs, made up for the tests."""
+    tables = {
+        "documents": [{"doc_id": n, "text": text, "source": "a" if n < 8 else None} for n, text in enumerate(TEXTS)],
+        "benchmark": [{"item_id": 5, "text": PASSAGE}, {"item_id": 6}],
+        "pages": [{"page_id": n, "url": url} for n, url in enumerate(URLS)],
+    }
+    return write_corpus(spark, tmp_path_factory.mktemp("odd-corpus"), tables)
+
+
+@pytest.fixture(scope="module")
+def empty_corpus(spark, tmp_path_factory) -> str:
+    return write_corpus(spark, tmp_path_factory.mktemp("empty-corpus"), {})
+
+
+def test_url_verdicts_with_the_starter_table_and_with_own_labels(spark, odd_corpus, tmp_path):
+    assert [row[1:5] for row in tuples(queries.url_verdicts(spark, odd_corpus))] == list(URLS.values())
+    (tmp_path / "own.csv").write_text("url,blocked\nhttp://village-choir.a/,true\nhttp://top-casino-bets.a/,false\n")
+    own = queries.url_verdicts(spark, odd_corpus, str(tmp_path / "own.csv"))
+    assert tuples(own, "page_id", "verdict")[4:6] == [(4, "allow"), (5, "block")]
+
+
+def test_license_notices(spark, odd_corpus):
+    found = tuples(queries.license_notices(spark, odd_corpus).drop("saved_bytes"))
+    assert found == [(n, *[None] * 6) for n in range(10)] + [(n, "MIT", True, 0, 30, "", "") for n in (10, 11)]
+
+
+def test_document_token_counts(spark, odd_corpus):
+    tokenizer = Tokenizer.from_file(tokenizer_path(queries.TOKENIZER_FILE))
+    counts = [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in TEXTS]
+    expected = [(n, len((TEXTS[n] or "").encode()), count, count > 512) for n, count in enumerate(counts)]
+    assert counts[8:10] == [512, 513]
+    assert tuples(queries.document_token_counts(spark, odd_corpus)) == expected
+
+
+def test_document_shards(spark, odd_corpus):
+    found, contents = queries.document_shards(spark, odd_corpus), [(text or "").encode() for text in TEXTS]
+    assert tuples(found.drop("slot")) == [
+        (n, len(content) + 1, zlib.crc32(content), "key", *(highest_bidder(str(n), [1] * count) for count in (8, 9)))
+        for n, content in enumerate(contents)
+    ]
+    assert_gapless(found)
+
+
+def test_benchmark_leaks(spark, odd_corpus):
+    assert tuples(queries.benchmark_leaks(spark, odd_corpus)) == [(n, 5, 0, 1, 1, 1, 1) for n in (10, 11)]
+
+
+def test_source_mix(spark, odd_corpus):
+    sizes, rows = [len(words_of(text)) for text in TEXTS], queries.source_mix(spark, odd_corpus)
+    large, small = sum(sizes[:8]), sum(sizes[8:])
+    sources = [(large, large - 2 * small, "a")] * 8 + [(small, 3 * small, None)] * 4
+    found = tuples(rows, "doc_id", "size", "source_size", "target", "source", "taken")
+    assert [row[:5] for row in found] == [(n, size, *sources[n]) for n, size in enumerate(sizes)]
+    assert sum(row[5] for row in found[:8]) == large - 2 * small
+    assert [row[5] for row in found[8:]] == [3 * size for size in sizes[8:]]
+
+
+def test_toxicity_scores(spark, odd_corpus):
+    found = tuples(queries.toxicity_scores(spark, odd_corpus))
+    assert 0 < (base_rate := found[0][2]) < 0.5
+    assert found == [(n, zlib.crc32(str(n).encode()) % 5 == 0, base_rate, 0) for n in range(len(TEXTS))]
+
+
+def test_simhash_groups(spark, odd_corpus):
+    prints = dict(enumerate(map(plain_fingerprint, TEXTS)))
+    groups = smallest_reachable(prints, [(a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= 3])
+    assert tuples(queries.simhash_groups(spark, odd_corpus)) == [(n, f"{prints[n]:016x}", groups[n]) for n in prints]
+
+
+@pytest.mark.parametrize(
+    "query",
+    """url_verdicts license_notices document_token_counts document_shards benchmark_leaks repeated_passages source_mix
+    toxicity_scores simhash_groups page_texts source_divergences""".split(),
+)
+def test_empty_tables_give_no_rows(spark, empty_corpus, query):
+    assert getattr(queries, query)(spark, empty_corpus).collect() == []
+
+
+@pytest.mark.parametrize(("tables", "files"), [("small_tables", ""), ("odd_corpus", "/*.parquet")])
+def test_repeated_passages_match_their_sql(spark, request, tables, files):
+    data_dir = request.getfixturevalue(tables)
+    with duckdb.connect() as views:
+        views.sql(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet{files}'")
+        expected = views.sql(queries.REPEATED_PASSAGES_SQL).to_arrow_table()
+    assert_same_rows(queries.repeated_passages(spark, data_dir), expected)
 
 
 def test_toxicity_is_learned_without_the_held_out_labels(spark, medium_tables):
@@ -29,6 +138,18 @@ def test_toxicity_is_learned_without_the_held_out_labels(spark, medium_tables):
     assert outcomes[0, 1] <= 0.03 * outcomes[0, 0]
 
 
+def test_held_out_toxic_documents_are_caught_even_behind_a_thousand_clean_words(spark, large_tables):
+    model, labels = queries.toxicity_model(spark, large_tables), read_table(spark, large_tables, "labels")
+    held_out = read_table(spark, large_tables, "documents").join(labels, "doc_id").where(queries.is_held_out())
+    clean, toxic = ([text for _, text in tuples(held_out.where(f"toxic = {mark}"), "doc_id", "text")] for mark in (0, 1))
+    words = " ".join(clean).split()
+    padded = [" ".join([text, *words[1000 * n : 1000 * (n + 1)]]) for n, text in enumerate(toxic)]
+    false_alarms, recall, padded_recall = ((model.scores(pa.array(t)) >= 0.5).mean() for t in (clean, toxic, padded))
+    print(false_alarms, recall, padded_recall, len(clean), len(toxic))
+    assert false_alarms < 0.01
+    assert padded_recall >= recall >= 0.9
+
+
 def test_each_stage_does_its_part(spark, small_tables):
     tables = [read_table(spark, small_tables, "documents")]
     for name, stage in corpus_pipeline.STAGES:
@@ -62,7 +183,13 @@ def test_a_stage_takes_odd_rows_and_clashing_columns(spark, small_tables, name,
     assert tuples(written(result, name), "doc_id", "key", "size") == [(n, "mine", "mine") for n in expected_ids]
 
 
-def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
-    for name, schema in SCHEMAS.items():
-        frame(spark, schema, []).write.parquet(str(tmp_path / f"{name}.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+def test_the_pipeline_writes_shards_in_an_order_that_keeps_repeats_apart(spark, medium_tables, tmp_path):
+    result = tuples(corpus_pipeline.run(spark, medium_tables, str(tmp_path)), "shard", "slot", "text")
+    files = tuples(spark.read.parquet(str(tmp_path / "manifest")), "shard", "first_slot", "file")
+    texts = [text for *_, file in files for text in pq.read_table(file)["text"].to_pylist()]
+    assert texts == [text for *_, text in result]
+    assert sum(first == second for first, second in pairwise(texts)) < 0.05 * (len(texts) - len(set(texts)))
+
+
+def test_the_pipeline_runs_on_empty_tables(spark, empty_corpus):
+    assert corpus_pipeline.run(spark, empty_corpus).count() == 0

@@ -1,5 +1,7 @@
 """Closed syncmers against their definition, and what their fingerprints tell."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +41,16 @@ def test_likeness_follows_the_shared_share(spark):
     assert compare(spark, likeness, pairs) == pytest.approx([1, 1, 0.5, 0.5, 0.5, 0], abs=0.05)
 
 
+def test_likeness_is_the_jaccard_similarity_of_the_chosen_k_mers(spark):
+    def chosen(text: str) -> Counter:
+        k_mers = [text[at : at + 24] for at in range(len(text) - 23)]
+        return Counter(k_mer for k_mer in k_mers if (own := Syncmers().inner_hashes(codes_of(k_mer))).min() in own[::20])
+
+    pairs = [(TEXT, other) for other in (TEXT[700:], TEXT[:900] * 3, TEXT.replace("ü", "u"), prose(300, 5))]
+    expected = [(chosen(a) & chosen(b)).total() / (chosen(a) | chosen(b)).total() for a, b in pairs]
+    assert compare(spark, likeness, pairs) == expected
+
+
 def test_odd_texts_are_alike_only_if_equal(spark):
     pairs = [(left, right) for left in ODD_TEXTS for right in ODD_TEXTS]
     assert compare(spark, likeness, pairs) == [float((left or "") == (right or "")) for left, right in pairs]

@@ -1,12 +1,17 @@
 """URL parts, rules and the learned verdict. All hosts are made up for the tests."""
 
+import math
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gatewind.llm import url_filter
 from gatewind.llm.url_filter import Rule
 from tests.llm.corpus import VOCABULARY, with_clashing_columns
+from tests.llm.test_logistic import dense_fit
 from tests.samples import frame
 from tests.support import tuples
 
@@ -78,3 +83,37 @@ def test_no_labels_block_nothing_and_no_pages_give_no_rows(spark):
     untaught = url_filter.train(frame(spark, SCHEMA, []))
     assert judge(spark, ["http://casino.example.com/"], untaught, "verdict") == [("allow",)]
     assert judge(spark, [], untaught, "verdict") == []
+
+
+def test_of_equally_long_rules_the_block_wins(spark, model):
+    rules = [Rule("allow", "b.example", "/"), Rule("block", "example", "/en")]
+    pages = frame(spark, SCHEMA, [{"url": "http://b.example/en/"}])
+    for ordered in (rules, rules[::-1]):
+        assert tuples(url_filter.judge_urls(pages, model, ordered), "rule", "verdict") == [("example/en", "block")]
+
+
+def test_scores_are_those_of_a_dense_fit_on_unhashed_n_grams(spark):
+    def grams(url: str) -> Counter:
+        found = Counter()
+        for part, text in enumerate((url.split("/")[2], url[url.index("/", 8) :]) if url else ("", "")):
+            marked = f"^{text}$"
+            for length in (3, 4, 5):
+                for at in range(len(marked) - length + 1):
+                    found[part, marked[at : at + length]] += 1 / math.sqrt(3 * len(marked))
+        return found
+
+    known, unseen = [*labelled(24, seed=4), {"url": "", "blocked": False}], [row["url"] for row in labelled(9, seed=5)]
+    names = sorted({gram for row in known for gram in grams(row["url"])})
+    inputs = np.array([[*map(grams(url).__getitem__, names)] for url in [row["url"] for row in known] + unseen])
+    weights, bias = dense_fit(inputs[: len(known)], np.array([row["blocked"] for row in known]), 0.0, 0.05)
+    scores = [score for (score,) in judge(spark, unseen, url_filter.train(frame(spark, SCHEMA, known[:-1])), "score")]
+    assert scores == pytest.approx(1 / (1 + np.exp(-inputs[len(known) :] @ weights - bias)), abs=0.01)
+
+
+def test_the_starter_table_judges_held_out_hosts(spark):
+    table, outcomes = url_filter.read_labelled_urls(spark), Counter()
+    fold = F.crc32(F.regexp_extract("url", r"([\w-]+)\.example", 1)) % 5
+    for held_out in range(5):
+        judged = url_filter.judge_urls(table.where(fold == held_out), url_filter.train(table.where(fold != held_out)))
+        outcomes.update(tuples(judged, "blocked", "verdict"))
+    assert (outcomes[True, "block"] + outcomes[False, "allow"]) / outcomes.total() > 0.8
