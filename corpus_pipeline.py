@@ -48,7 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each row's shard and its slot there, in place of any columns of these names.
 
-    Rows with one id, or with none, share a shard, and each has a slot of its own.
+    Rows with one id, or with none, share a shard, and each has a slot of its own. The repeats that the mix has
+    made of a document lie far apart.
     """
     return sharding.assign_shards(docs, SHARD_WEIGHTS)
 
@@ -62,10 +63,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written below the shared folder and read again."""
-    folder, docs = new_work_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, and return the last result.
+
+    Each result is written to ``output``, by default a new folder below the shared one, and read again. What a trainer
+    reads is in its subfolder ``shards``, in order of shard and slot. The table ``manifest`` lists those files.
+    """
+    folder, docs = output or new_work_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
+    sharding.write_shards(docs, f"{folder}/shards").write.parquet(f"{folder}/manifest")
     return docs
