@@ -95,7 +95,7 @@ class CommittedTable:
     """A table as it was when opened, plus the changes made through this object.
 
     ``partition_by`` names a column of dates or plain ids; partitions are given as their text. Without a ``schema`` the
-    table takes that of the rows written to it. ``noted_date`` names a date column by which ``read_dated`` skips folders.
+    table takes that of the rows written to it. ``noted_date`` names a date by which ``read_dated`` skips folders.
     """
 
     def __init__(
@@ -155,7 +155,7 @@ class CommittedTable:
     @property
     def schema(self) -> StructType | None:
         """The declared columns, and after them any further ones that the table has. None if nothing is known."""
-        fields = StructType.fromJson(self._head.schema).fields if self._head.schema else []
+        fields = StructType.fromJson(self._head.schema).toNullable().fields if self._head.schema else []
         if self._declared:
             fields = [*self._declared, *[column for column in fields if column.name not in self._declared.names]]
         return StructType(fields) or None

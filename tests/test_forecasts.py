@@ -79,7 +79,8 @@ def test_later_responses_add_the_outcome_but_change_no_forecast(spark, root, tmp
     assert tuples(forecasting.error_by_lead_time(after), "lead_hours", "pairs") == [(0, 1), (3, 1)]
 
     sent = after.select(F.col("payload_id").alias("request_id"), F.col("known_at").alias("received_at"), "request")
-    answers = scoring.answer_requests(sent.toDF(*sent.columns[:2], "body"), ModelRoot(spark, root).load(), str(tmp_path))
+    model = ModelRoot(spark, root).load()
+    answers = scoring.answer_requests(sent.withColumnRenamed("request", "body"), model, str(tmp_path))
     assert tuples(answers, "request_id", "prediction_delay") == tuples(after, "payload_id", "predicted_s")
 
 

@@ -61,7 +61,8 @@ def test_the_hundredth_batch_of_a_day_reads_as_few_old_answers_as_the_second(spa
 def test_repeats_are_found_at_scattered_and_at_null_times(spark, tmp_path):
     schema = "key int, time timestamp, day date"
     table = TimedTable(spark, str(tmp_path), "day", "time", schema)
-    times = [None, utc("1969-12-31T23:59:59.999999"), *(MIDNIGHT + timedelta(hours=n, microseconds=n) for n in range(90))]
+    scattered = [MIDNIGHT + timedelta(hours=n, microseconds=n) for n in range(90)]
+    times = [None, utc("1969-12-31T23:59:59.999999"), *scattered]
     rows = [{"key": key, "time": time, "day": time and time.date()} for key, time in enumerate(times)]
     for offered in (rows[::2], rows[1::3], rows):
         table.append_missing(frame(spark, schema, offered), ["key"])
