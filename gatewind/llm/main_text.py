@@ -38,7 +38,8 @@ _CLUTTER_WORDS = frozenset(
     toolbar topbar""".split()
 )
 
-# Words that mark a container of content, and those that begin a class which only describes a state or a topic.
+# What marks a container of content, and the words that begin a class which only describes a state or a topic.
+_CONTENT_TAGS = ("article", "main")
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 _DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
 
@@ -124,15 +125,17 @@ class ScoredTree:
 
     def kept_elements(self) -> list[bool]:
         """Whether each element lies in the best container or a kept sibling, and not in a list of links."""
-        best = max(range(len(self.scores)), key=self.scores.__getitem__)
-        top, is_kept = self._whole_article(best), [False] * len(self._elements)
+        best, is_kept = max(range(len(self.scores)), key=self.scores.__getitem__), [False] * len(self._elements)
         if not self.scores[best]:
             return is_kept
+        top, is_declared = self._whole_article(best)
         for number, element in enumerate(self._elements):
-            if top and number and element.parent == self._elements[top].parent:
-                is_kept[number] = number == top or self._belongs_beside(number, top, self.scores[best])
+            if number == top:
+                is_kept[number] = True
+            elif top and number and element.parent == self._elements[top].parent:
+                is_kept[number] = self._belongs_beside(number, top, self.scores[best], is_declared)
             else:
-                is_kept[number] = number == top or is_kept[element.parent] and not self._is_link_list(number)
+                is_kept[number] = is_kept[element.parent] and not self._is_link_list(number)
         return is_kept
 
     def _points(self, text: str) -> float:
@@ -166,30 +169,35 @@ class ScoredTree:
         )
         is_clutter, is_in_article = [False] * len(chars), [False] * len(chars)
         for number, element in enumerate(self._elements):
-            is_in_article[number] = is_in_article[element.parent] or element.tag in ("article", "main")
+            is_in_article[number] = is_in_article[element.parent] or element.tag in _CONTENT_TAGS
             is_wrapper = cores[number] and paragraphs[number] > 1 and 2 * chars[number] > chars[0]
             looks_like_clutter = _looks_like_clutter(element, is_in_article[number]) and not is_wrapper
             is_clutter[number] = is_clutter[element.parent] or looks_like_clutter or _is_hidden(element)
         return is_clutter
 
-    def _whole_article(self, best: int) -> int:
-        """The best container, widened to the article that it is a part of, and to ancestors that add no text."""
+    def _whole_article(self, best: int) -> tuple[int, bool]:
+        """The best container, widened to the article that it is a part of and to ancestors that add no text.
+
+        Also says whether the page itself declares that stretch to be an article or its main part.
+        """
         around = self._containers_around(best)
-        top = next((number for number in around if self._elements[number].tag == "article"), best)
-        while top and self._chars[self._elements[top].parent] == self._chars[top]:
-            top = self._elements[top].parent
-        return top
+        chain = [next((number for number in around if self._elements[number].tag == "article"), best)]
+        while chain[-1] and self._chars[parent := self._elements[chain[-1]].parent] == self._chars[chain[0]]:
+            chain.append(parent)
+        return chain[-1], any(self._elements[number].tag in _CONTENT_TAGS for number in chain)
 
-    def _belongs_beside(self, number: int, top: int, best_score: float) -> bool:
+    def _belongs_beside(self, number: int, top: int, best_score: float, is_declared: bool) -> bool:
+        """A declared article takes only its headline and others of its kind; any other container also loose prose."""
         element, own = self._elements[number], self._elements[top]
         if self._link_density(number) > self._scoring.max_link_density / 2:
             return False
         if element.tag in (*HEADINGS, "header", "hgroup"):
-            return number < top or own.tag not in ("article", "main")
-        if own.tag in ("article", "main"):
-            return element.tag == own.tag and self.scores[number] >= self._scoring.sibling_share * best_score
-        is_alike = (element.tag, element.attributes.get("class")) == (own.tag, own.attributes.get("class", ""))
-        return element.tag in _PROSE_TAGS or is_alike or self.scores[number] >= self._scoring.sibling_share * best_score
+            return number < top or not is_declared
+        scores_near = self.scores[number] >= self._scoring.sibling_share * best_score
+        is_alike = (element.tag, element.attributes.get("class")) == (own.tag, own.attributes.get("class"))
+        if is_declared:
+            return own.tag == "article" and is_alike and scores_near
+        return scores_near or element.tag in _PROSE_TAGS or is_alike and "class" in own.attributes
 
     def _is_link_list(self, number: int) -> bool:
         is_group = self._elements[number].tag in ("div", "ol", "section", "table", "ul")
@@ -211,7 +219,7 @@ def _name_words(element: Element) -> set[str]:
 
 
 def _is_named_content(element: Element) -> bool:
-    is_marked = element.tag in ("article", "main") or element.attributes.get("role") in ("article", "main")
+    is_marked = element.tag in _CONTENT_TAGS or element.attributes.get("role") in _CONTENT_TAGS
     return is_marked or not _CONTENT_WORDS.isdisjoint(_name_words(element))
 
 
