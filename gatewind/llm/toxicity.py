@@ -50,7 +50,7 @@ THRESHOLD = 0.5
 _PREFIX_BYTES = (4, 5, 6, 7)
 _COPY_SHINGLE_WORDS = 10
 _SWAPS_PER_SENTENCE = 3
-_LASSO, _RIDGE = 0.0, 6.0
+_LASSO, _RIDGE = 0.05, 6.0
 
 # The lengths of the windows in counted words, and what a hit counts for in each.
 _WINDOW_WORDS, _HIT_VALUES = np.array([64, 256]), np.array([1.0, 0.7])

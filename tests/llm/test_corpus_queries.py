@@ -109,7 +109,8 @@ def test_toxicity_scores(spark, odd_corpus):
 
 def test_simhash_groups(spark, odd_corpus):
     prints = dict(enumerate(map(plain_fingerprint, TEXTS)))
-    groups = smallest_reachable(prints, [(a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= 3])
+    links = [(a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= 3]
+    groups = smallest_reachable(prints, links)
     assert tuples(queries.simhash_groups(spark, odd_corpus)) == [(n, f"{prints[n]:016x}", groups[n]) for n in prints]
 
 
@@ -141,11 +142,11 @@ def test_toxicity_is_learned_without_the_held_out_labels(spark, medium_tables):
 def test_held_out_toxic_documents_are_caught_even_behind_a_thousand_clean_words(spark, large_tables):
     model, labels = queries.toxicity_model(spark, large_tables), read_table(spark, large_tables, "labels")
     held_out = read_table(spark, large_tables, "documents").join(labels, "doc_id").where(queries.is_held_out())
-    clean, toxic = ([text for _, text in tuples(held_out.where(f"toxic = {mark}"), "doc_id", "text")] for mark in (0, 1))
+    rows = tuples(held_out, "doc_id", "text", "toxic")
+    clean, toxic = ([text for _, text, label in rows if label == wanted] for wanted in (0, 1))
     words = " ".join(clean).split()
     padded = [" ".join([text, *words[1000 * n : 1000 * (n + 1)]]) for n, text in enumerate(toxic)]
     false_alarms, recall, padded_recall = ((model.scores(pa.array(t)) >= 0.5).mean() for t in (clean, toxic, padded))
-    print(false_alarms, recall, padded_recall, len(clean), len(toxic))
     assert false_alarms < 0.01
     assert padded_recall >= recall >= 0.9
 

@@ -138,11 +138,15 @@ def bm25_pieces(benchmark: list[tuple]) -> list[tuple[int, dict]]:
     return [(item_id, shares(piece)) for item_id, piece in pieces]
 
 
-def covered_words(field: list[str], passages: list[list[str]]) -> int:
-    length = min(len(field), 4)
-    runs = {tuple(words[at : at + length]) for words in passages for at in range(128)}
-    starts = [at for at in range(len(field) - length + 1) if tuple(field[at : at + length]) in runs]
-    return len({at + step for at in starts for step in range(length)})
+def covered_words(fields: list[list[str]], passages: list[list[str]]) -> list[int]:
+    """How many words of the question and of the answer lie in runs that one of the passages has."""
+    whole, cut, covered = [*fields[0], *fields[1]], len(fields[0]), set()
+    for first, end in ((0, cut), (cut, len(whole)), (0, len(whole))):
+        length = min(end - first, 4)
+        runs = {tuple(words[at : at + length]) for words in passages for at in range(128)}
+        starts = [at for at in range(first, end - length + 1) if tuple(whole[at : at + length]) in runs]
+        covered |= {at + step for at in starts for step in range(length)}
+    return [sum(at < cut for at in covered), sum(at >= cut for at in covered)]
 
 
 def scoring_everything(texts: list[tuple], benchmark: list[tuple]) -> list[tuple]:
@@ -152,10 +156,10 @@ def scoring_everything(texts: list[tuple], benchmark: list[tuple]) -> list[tuple
         for item_id, *fields in benchmark:
             fields, hits = [field.split() for field in fields], {}
             for start, words in passages.items():
-                scores = [sum(map(shares.get, {*pairwise(words)} & {*shares})) for of, shares in pieces if of == item_id]
-                if max(scores, default=0) >= 0.3 and any(covered_words(field, [words]) for field in fields):
+                scores = [sum(map(own.get, {*pairwise(words)} & {*own})) for of, own in pieces if of == item_id]
+                if max(scores, default=0) >= 0.3 and any(covered_words(fields, [words])):
                     hits[start] = round(max(scores), 9)
-            counts = [covered_words(field, [passages[start] for start in hits]) for field in fields]
+            counts = covered_words(fields, [passages[start] for start in hits])
             overlaps = [count / len(field) if field else None for count, field in zip(counts, fields)]
             whole = sum(counts) / sum(map(len, fields))
             if hits and (whole >= 0.6 or all(share is None or share >= 0.5 for share in overlaps)):
@@ -164,7 +168,7 @@ def scoring_everything(texts: list[tuple], benchmark: list[tuple]) -> list[tuple
 
 
 @pytest.mark.parametrize("index_bytes", [8 << 20, 2000])
-def test_one_scan_gives_what_scoring_all_passages_against_all_items_gives(spark, as_on_a_cluster, tmp_path, index_bytes):
+def test_one_scan_equals_scoring_all_passages_against_all_items(spark, as_on_a_cluster, tmp_path, index_bytes):
     draw, texts = random.Random(8), []
     lengths = [(asked, answered) for asked in (0, 2, 5, 30, 150) for answered in (0, 1, 3, 12, 90)][1:]
     benchmark = [(n, prose(asked, n), prose(answered, 100 + n)) for n, (asked, answered) in enumerate(lengths)]

@@ -51,7 +51,8 @@ def brute_force(rows: list[dict]) -> list[tuple[dict, str, str, list[tuple]]]:
 
 def odd_documents(sizes: dict[str | None, int]) -> list[dict]:
     return [
-        {"doc_id": 7 * n - 20, "lang": lang, "text": ODD_TEXTS[n] if n < 8 else "é", "n_chars": n or None, "source": lang}
+        {"doc_id": 7 * n - 20, "lang": lang, "text": ODD_TEXTS[n] if n < 8 else "é", "n_chars": n or None}
+        | {"source": lang}
         for lang, size in sizes.items()
         for n in range(size)
     ]

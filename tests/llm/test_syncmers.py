@@ -44,7 +44,8 @@ def test_likeness_follows_the_shared_share(spark):
 def test_likeness_is_the_jaccard_similarity_of_the_chosen_k_mers(spark):
     def chosen(text: str) -> Counter:
         k_mers = [text[at : at + 24] for at in range(len(text) - 23)]
-        return Counter(k_mer for k_mer in k_mers if (own := Syncmers().inner_hashes(codes_of(k_mer))).min() in own[::20])
+        inner = [Syncmers().inner_hashes(codes_of(k_mer)) for k_mer in k_mers]
+        return Counter(k_mer for k_mer, own in zip(k_mers, inner) if own.min() in (own[0], own[-1]))
 
     pairs = [(TEXT, other) for other in (TEXT[700:], TEXT[:900] * 3, TEXT.replace("ü", "u"), prose(300, 5))]
     expected = [(chosen(a) & chosen(b)).total() / (chosen(a) | chosen(b)).total() for a, b in pairs]
