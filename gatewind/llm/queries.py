@@ -31,6 +31,9 @@ URL_RULES = (
     Rule("allow", "org", "/fr/"),
 )
 
+# Labelled tables hold far more bad sites than a crawl does, so a block takes odds of three to one.
+URL_BLOCK_SCORE = 0.75
+
 # What repeated_passages computes, by comparing every window, in DuckDB's SQL.
 REPEATED_PASSAGES_SQL = r"""
 WITH texts AS (
@@ -112,7 +115,7 @@ def url_verdicts(spark: SparkSession, data_dir: str, labelled_urls: str | None =
     The model learns from the CSV table at ``labelled_urls``, or else from the library's starter table.
     """
     model = url_filter.train(url_filter.read_labelled_urls(spark, labelled_urls))
-    judged = url_filter.judge_urls(read_table(spark, data_dir, "pages"), model, URL_RULES)
+    judged = url_filter.judge_urls(read_table(spark, data_dir, "pages"), model, URL_RULES, URL_BLOCK_SCORE)
     return judged.select("page_id", "host", "path", "rule", "verdict", "score")
 
 
