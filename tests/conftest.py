@@ -20,6 +20,8 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # On tables this small, the JVM's optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": AWKWARD_TIME_ZONE,
