@@ -20,17 +20,17 @@ from pyspark.sql import functions as F
 
 from gatewind.llm.arrays import starts_run
 from gatewind.llm.skyband import skyband
-from gatewind.llm.words import Words, chunks, or_empty
+from gatewind.llm.words import Words, chunks_of_sizes, or_empty
 from gatewind.operators.relational import broadcast_if_small, measured_bytes
 from gatewind.session import checkpoint, written
 
 GROUP = ("lang", "source")
 
 _COUNTS = "lang string, source string, term string, count long, documents long"
-_COUNTED_BYTES = 4 << 20
+_COUNTED_BYTES = 2 << 20
 
-# Beyond this scale the square of a difference, or a sum of divergences, might not fit in 64 bits.
-_MAX_SCALE = 2_000_000_000
+# Up to this scale the square of a difference, and every partial sum of divergences, fits in 64 bits.
+_MAX_SCALE = 1_000_000_000
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ class TermProfile:
         groups = checkpoint(_group_totals(counts, settings.scale))
         size, largest = groups.agg(measured_bytes(F.concat(*GROUP)), F.max("vocabulary")).first()
         terms = counts.where(F.col("count") > 0).join(broadcast_if_small(groups, size), list(GROUP))
-        p, q = (_share(f"{of}count", f"{of}total", settings.scale) for of in ("", "lang_"))
+        p, q = (_share(F.col(f"{of}count"), f"{of}total", settings.scale) for of in ("", "lang_"))
         return cls(terms.withColumns({"p": p, "q": q}), groups, size, largest or 0, settings)
 
     def telling_terms(self) -> DataFrame:
@@ -108,32 +108,32 @@ class TermProfile:
         others = self.groups.select("lang", F.col("source").alias("item"), F.col("p_absent").alias("q_absent"))
         others, differs = broadcast_if_small(others, self.group_bytes), F.col("source") != F.col("item")
         neither = _divergence("p_absent", "q_absent")
-        lacked = self.groups.join(others, "lang").where(differs).withColumn("value", _exact("vocabulary") * neither)
+        lacked = self.groups.join(others, "lang").where(differs).withColumn("value", F.col("vocabulary") * neither)
 
         shares = self.terms.groupBy(*GROUP, "p_absent", "p").agg(F.count("*").alias("terms"))
         one_sided = _both_ways(
             shares.join(others, "lang").where(differs),
-            _exact("terms") * (_divergence("p", "q_absent") - neither),
-            _exact("terms") * (_divergence("q_absent", "p") - _divergence("q_absent", "p_absent")),
+            F.col("terms") * (_divergence("p", "q_absent") - neither),
+            F.col("terms") * (_divergence("q_absent", "p") - _divergence("q_absent", "p_absent")),
         )
 
         own = self.terms.select("lang", "term", "source", "p", "p_absent")
         shared = own.join(own.toDF("lang", "term", "item", "q", "q_absent").hint("merge"), ["lang", "term"])
-        corrections = [F.sum(_exact(_overlap_correction(*order))).alias(order[0]) for order in ("pq", "qp")]
+        corrections = [F.sum(_overlap_correction(*order)).alias(order[0]) for order in ("pq", "qp")]
         summed = shared.where(F.col("source") < F.col("item")).groupBy(*GROUP, "item").agg(*corrections)
         two_sided = _both_ways(summed, F.col("p"), F.col("q"))
 
         parts = lacked.select(*one_sided.columns).union(one_sided).union(two_sided)
-        return _ranked(parts.groupBy(*GROUP, "item").agg(F.sum("value").cast("long").alias("value")))
+        return _ranked(parts.groupBy(*GROUP, "item").agg(F.sum("value").alias("value")))
 
 
-def _exact(value: Column | str) -> Column:
-    return (F.col(value) if isinstance(value, str) else value).cast("decimal(19, 0)")
-
-
-def _share(count: Column | str, total: str, scale: int) -> Column:
+def _share(count: Column, total: str, scale: int) -> Column:
+    """Only a count whose product with the scale would overflow takes the slower way through decimals."""
     smoothed_total = F.greatest(F.col(total) + F.col("vocabulary"), F.lit(1))
-    return 1 + F.call_function("div", (_exact(count) + 1) * scale, smoothed_total)
+    narrow, wide = (
+        F.call_function("div", (count.cast(kind) + 1) * scale, smoothed_total) for kind in ("long", "decimal(19, 0)")
+    )
+    return 1 + F.when(count < (2**63 - 1) // scale, narrow).otherwise(wide)
 
 
 def _divergence(p: str, q: str) -> Column:
@@ -162,7 +162,8 @@ def _ranked(rows: DataFrame) -> DataFrame:
 def _kept_counts(documents: DataFrame, min_documents: int) -> DataFrame:
     """The counts of the kept terms in each group and language. Every group also has a row with the count 0."""
     texts = documents.select(*[or_empty(F.col(name).cast("string")).alias(name) for name in (*GROUP, "text")])
-    tallies = texts.mapInArrow(_count_terms, _COUNTS).groupBy(*GROUP, "term")
+    # The tasks have summed their terms already. One shuffle then serves the sums by source and those by language.
+    tallies = texts.mapInArrow(_count_terms, _COUNTS).repartition("lang", "term").groupBy(*GROUP, "term")
     counts = tallies.agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
     # However frequent a term is, it has only one row per source here.
     in_lang = Window.partitionBy("lang", "term")
@@ -187,9 +188,9 @@ def _group_totals(counts: DataFrame, scale: int) -> DataFrame:
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each chunk, group and term, its occurrences and its documents. The empty term, never seen, marks a group."""
     for batch in batches:
-        batch = batch.sort_by([(name, "ascending") for name in GROUP])
-        for chunk in chunks(batch["text"], _COUNTED_BYTES):
-            rows = batch[chunk]
+        in_groups = pc.sort_indices(batch, [(name, "ascending") for name in GROUP])
+        for chunk in chunks_of_sizes(pc.binary_length(batch["text"]).take(in_groups), _COUNTED_BYTES):
+            rows = batch.take(in_groups[chunk])
             codes = [pc.dictionary_encode(rows[name]).indices.to_numpy() for name in GROUP]
             opens_group, words = starts_run(codes[0]) | starts_run(codes[1]), Words.of_letters(rows["text"])
             groups, spelled = rows.select(GROUP).filter(opens_group), pc.dictionary_encode(words.strings())

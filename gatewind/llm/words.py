@@ -35,9 +35,14 @@ def word_count(text: Column | str) -> Column:
 
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut a batch into consecutive chunks, each of at most ``max_bytes`` plus one text."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
+    return chunks_of_sizes(pc.binary_length(texts), max_bytes)
+
+
+def chunks_of_sizes(lengths: pa.Array, max_bytes: int) -> Iterator[slice]:
+    """The ``chunks`` of texts with these lengths in bytes."""
+    sizes = lengths.fill_null(0).to_numpy().astype(np.int64)
     firsts = np.flatnonzero(starts_run((np.cumsum(sizes) - sizes) // max_bytes)).tolist()
-    return map(slice, firsts, [*firsts[1:], len(texts)])
+    return map(slice, firsts, [*firsts[1:], len(sizes)])
 
 
 @dataclass(frozen=True)
