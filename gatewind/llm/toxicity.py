@@ -5,8 +5,8 @@ group, the group is swapped for others of its kind, and the squared change of th
 keep their weight, while a group that is often insulted in the labelled data does not become an insult itself.
 
 One rule holds at every length, in training and in scoring: a text is as toxic as its worst window. Windows of two
-lengths slide over it word by word, and a hit counts for less in a longer one. Appended text therefore never lowers a
-score, and chance hits that lie far apart never add up. A word counts only once after any given word.
+lengths slide over it word by word, and a hit counts for less in a longer one. Appended text therefore cannot thin out
+abuse, and chance hits that lie far apart never add up. A word counts only once after any given word.
 
 Training uses a bounded sample, whose terms Spark counts and selects. Scoring is one pass without a shuffle.
 """
