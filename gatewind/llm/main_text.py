@@ -3,7 +3,7 @@
 1. Clutter is set aside: what its tag, role, class or id calls a menu, header, footer, sidebar, notice, advert, form or
    comment, and whatever is hidden.
 2. Every other paragraph earns points for its length and its commas, and passes them to its ancestors: all to the
-   parent, half to the grandparent, and less further up.
+   parent, half to the grandparent, and less further up. Posts of a thread, known by their shape, earn little.
 3. A container's score is its points, discounted by the share of its text that is links.
 4. The best container is kept, with those of its siblings that score near it or read like prose. An article that is
    split into sections is kept whole.
@@ -12,6 +12,7 @@ Each page is handled alone, so extraction is one pass without a shuffle.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -51,21 +52,27 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _COMMAS = ",\N{ARABIC COMMA}\N{IDEOGRAPHIC COMMA}\N{FULLWIDTH COMMA}"
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 
+# A post opens with a line of at most so many characters, its author or date, and has at most so many blocks.
+_BYLINE_CHARS, _POST_BLOCKS = 50, 5
+
 
 @dataclass(frozen=True)
 class Scoring:
     """A paragraph earns a point, one per comma, and one per ``chars_per_point`` up to ``max_length_points``.
 
-    One shorter than ``full_chars`` earns only its share of that. A container that calls itself an article or content
-    has its score multiplied by ``content_factor``. A sibling is kept from ``sibling_share`` of the best score, and
-    text that is more than ``max_link_density`` links is navigation.
+    One shorter than ``full_chars`` earns only its share of that, and one in a post of a thread ``post_share``. A
+    container that calls itself content, or holds a headline and paragraphs, has its score multiplied by
+    ``content_factor``. A sibling scores near the best from ``sibling_share`` of that score, but not below
+    ``min_sibling_score``. Text that is more than ``max_link_density`` links is navigation.
     """
 
     chars_per_point: int = 100
     max_length_points: int = 3
     full_chars: int = 25
+    post_share: float = 0.05
     content_factor: float = 2.0
     sibling_share: float = 0.2
+    min_sibling_score: float = 10.0
     max_link_density: float = 0.5
 
 
@@ -114,14 +121,23 @@ class ScoredTree:
         self._containers = [0] * len(self._elements)
         for number, element in enumerate(self._elements):
             self._containers[number] = self._containers[element.parent] if element.tag in _PROSE_TAGS else number
-        self.scores = [0.0] * len(self._elements)
+        self.scores = self._score()
+
+    def _score(self) -> list[float]:
+        scores, is_in_post = [0.0] * len(self._elements), self._find_posts()
         for block in self.blocks:
+            points = self._points(block.text) * (self._scoring.post_share if is_in_post[block.element] else 1)
             for share, container in zip(_ANCESTOR_SHARES, self._containers_around(block.element)):
-                self.scores[container] += share * self._points(block.text)
+                scores[container] += share * points
+        headed, with_prose = (
+            {self._containers[block.element] for block in self.blocks if self._elements[block.element].tag == tag}
+            for tag in ("h1", "p")
+        )
         for number, element in enumerate(self._elements):
-            if self.scores[number]:
-                factor = scoring.content_factor if _is_named_content(element) else 1
-                self.scores[number] *= factor * (1 - self._link_density(number))
+            if scores[number]:
+                is_content = number and number in headed and number in with_prose or _is_named_content(element)
+                scores[number] *= (self._scoring.content_factor if is_content else 1) * (1 - self._link_density(number))
+        return scores
 
     def kept_elements(self) -> list[bool]:
         """Whether each element lies in the best container or a kept sibling, and not in a list of links."""
@@ -175,6 +191,23 @@ class ScoredTree:
             is_clutter[number] = is_clutter[element.parent] or looks_like_clutter or _is_hidden(element)
         return is_clutter
 
+    def _find_posts(self) -> list[bool]:
+        """Whether each element lies in one of several small, alike siblings that each open with a byline."""
+        openings = [len(self.blocks)] * len(self._elements)
+        for at, block in reversed(list(enumerate(self.blocks))):
+            openings[block.element] = at
+        sizes, kinds = self._summed((block.element, 1) for block in self.blocks), {}
+        for number, element in reversed(list(enumerate(self._elements))):
+            openings[element.parent] = min(openings[element.parent], openings[number])
+            if element.tag in ("article", "div") and 1 < sizes[number] <= _POST_BLOCKS:
+                first = self.blocks[openings[number]]
+                if len(first.text) <= _BYLINE_CHARS and self._elements[first.element].tag not in HEADINGS[:3]:
+                    kinds[number] = element.parent, element.tag, element.attributes.get("class")
+        alike, is_in_post = Counter(kinds.values()), [False] * len(self._elements)
+        for number, element in enumerate(self._elements):
+            is_in_post[number] = is_in_post[element.parent] or alike[kinds.get(number)] > 1
+        return is_in_post
+
     def _whole_article(self, best: int) -> tuple[int, bool]:
         """The best container, widened to the article that it is a part of and to ancestors that add no text.
 
@@ -193,7 +226,8 @@ class ScoredTree:
             return False
         if element.tag in (*HEADINGS, "header", "hgroup"):
             return number < top or not is_declared
-        scores_near = self.scores[number] >= self._scoring.sibling_share * best_score
+        needed = max(self._scoring.sibling_share * best_score, self._scoring.min_sibling_score)
+        scores_near = self.scores[number] >= needed
         is_alike = (element.tag, element.attributes.get("class")) == (own.tag, own.attributes.get("class"))
         if is_declared:
             return own.tag == "article" and is_alike and scores_near

@@ -67,6 +67,15 @@ def test_a_planted_article_comes_back_exactly(layout):
         assert main_blocks(page) == [title, *paragraphs], page
 
 
+@pytest.mark.parametrize("paragraphs", [1, 3, 12])
+def test_unnamed_notices_and_a_thread_longer_than_the_article_are_left_out(paragraphs):
+    blocks = ["Headline", *(sentence(n) for n in range(paragraphs))]
+    posts = tagged("div", [f"<div>reader{n} wrote:</div><p>{sentence(n, 6)}</p>" for n in range(15)])
+    article = f"<h1>{blocks[0]}</h1>{tagged('p', blocks[1:])}"
+    boxes = [LINKS, f"<p>{sentence(77, 2)}</p>", article, f"<h3>Opinions</h3>{posts}", "Made Up Ltd, 2024"]
+    assert main_blocks(tagged("div", boxes)) == blocks
+
+
 def test_scores_are_points_passed_up_and_discounted_by_links():
     long, linked = "a, b, " + "c" * 194, f"<a href=/>{'d' * 50}</a>"
     tree = ScoredTree(parse(f"<div><div><p>{long}</p><p>{linked}</p></div></div><div><p>short</p></div>"))
