@@ -10,9 +10,9 @@ of MLlib's iterative solver, need many hundreds of passes. Each pass therefore t
 
 import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from itertools import permutations
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -106,9 +106,14 @@ def _sums_of_products(rows: DataFrame, numbers: Sequence[str], places: Sequence[
 
 def _pair_weights(rows: DataFrame, places: Sequence[str], weight: Column) -> DataFrame:
     """The weight of the rows that set both the indicator at ``place`` and its ``partner``, laid out by ``place``."""
-    pairs = [F.struct(F.col(a).alias("place"), F.col(b).alias("partner")) for a, b in permutations(places, 2)]
-    listed = rows.select(weight.alias("weight"), F.inline(F.array(*pairs)))
-    return listed.groupBy("place", "partner").agg(F.sum("weight").alias("weight")).repartition("place")
+
+    def unfold(table: DataFrame, ends: Iterable[tuple[str, str]]) -> DataFrame:
+        pairs = [F.struct(F.col(a).alias("place"), F.col(b).alias("partner")) for a, b in ends]
+        return table.select("weight", F.inline(F.array(*pairs)))
+
+    one_way = unfold(rows.withColumn("weight", weight), combinations(places, 2))
+    summed = one_way.groupBy("place", "partner").agg(F.sum("weight").alias("weight"))
+    return unfold(summed, [("place", "partner"), ("partner", "place")]).repartition("place")
 
 
 def _partner_sums(pairs: DataFrame, trials: np.ndarray) -> np.ndarray:
