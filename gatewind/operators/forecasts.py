@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gatewind.operators import weather
 from gatewind.operators.enrichment import attach_nearest_weather
 from gatewind.operators.ordered import fill_forward
-from gatewind.operators.relational import look_up
+from gatewind.operators.relational import broadcast_if_small, look_up, measured_bytes
 from gatewind.operators.reports import REPORT_ORDER, latest_reports
 from gatewind.schemas import AIRPORT_DAY, IDENTITY, ROUTE, SIDES, STORED_DELAY
 from gatewind.session import checkpoint
@@ -26,12 +26,12 @@ def pending(reports: DataFrame) -> DataFrame:
 def with_known_weather(reports: DataFrame, weather_payloads: DataFrame) -> DataFrame:
     """Add each end's ``<side>_weather`` and its ``<side>_weather_payload_id``, as known at the report's ``fetched_at``.
 
-    The hour is chosen as in ``enrich``, among the responses fetched at or before that instant. Only the responses for
-    the airport-days at hand are parsed, and only those that were current at one of the instants are split into hours.
+    The hour is chosen as in ``enrich``, among the responses fetched at or before that instant. Only responses that some
+    report could have known are parsed, and only those that were current at one of the instants are split into hours.
     """
     rows = reports.withColumn("requested_day", F.col("departure_time_local").cast("date"))
     moments = checkpoint(rows.withColumn("airport", F.explode(F.array(*ROUTE))).select(*_MOMENT).distinct())
-    usable = checkpoint(weather.usable_responses(weather.needed_payloads(weather_payloads, moments)))
+    usable = checkpoint(weather.usable_responses(_fetched_in_time(weather_payloads, moments)))
     current = checkpoint(_current_at(moments, usable))
     hours = weather.listed_hours(usable.join(current.select("payload_id").distinct(), "payload_id", "left_semi"))
     for side in SIDES:
@@ -43,6 +43,14 @@ def with_known_weather(reports: DataFrame, weather_payloads: DataFrame) -> DataF
     return rows.drop("requested_day")
 
 
+def _fetched_in_time(payloads: DataFrame, moments: DataFrame) -> DataFrame:
+    """The responses that were fetched by the last moment of their airport-day. Other days are not read."""
+    last = moments.groupBy(*AIRPORT_DAY).agg(F.max("fetched_at").alias("last_moment"))
+    size, days = last.agg(measured_bytes("airport"), F.collect_set("requested_day")).first()
+    needed = payloads.where(F.col("requested_day").isin(days)).join(broadcast_if_small(last, size), list(AIRPORT_DAY))
+    return needed.where(F.col("fetched_at") <= F.col("last_moment"))
+
+
 def _current_at(moments: DataFrame, usable: DataFrame) -> DataFrame:
     """The ``payload_id`` of the newest response at each moment that has one.
 
