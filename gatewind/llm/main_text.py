@@ -60,10 +60,10 @@ _BYLINE_CHARS, _POST_BLOCKS = 50, 5
 class Scoring:
     """A paragraph earns a point, one per comma, and one per ``chars_per_point`` up to ``max_length_points``.
 
-    One shorter than ``full_chars`` earns only its share of that, and one in a post of a thread ``post_share``. A
-    container that calls itself content, or holds a headline and paragraphs, has its score multiplied by
-    ``content_factor``. A sibling scores near the best from ``sibling_share`` of that score, but not below
-    ``min_sibling_score``. Text that is more than ``max_link_density`` links is navigation.
+    One shorter than ``full_chars``, or partly made of links, earns only its share of that, and one in a post of a
+    thread ``post_share``. A container that calls itself content, or holds a headline and paragraphs, has its score
+    multiplied by ``content_factor``. A sibling scores near the best from ``sibling_share`` of that score, but not
+    below ``min_sibling_score``. Text that is more than ``max_link_density`` links is navigation.
     """
 
     chars_per_point: int = 100
@@ -126,7 +126,7 @@ class ScoredTree:
     def _score(self) -> list[float]:
         scores, is_in_post = [0.0] * len(self._elements), self._find_posts()
         for block in self.blocks:
-            points = self._points(block.text) * (self._scoring.post_share if is_in_post[block.element] else 1)
+            points = self._points(block) * (self._scoring.post_share if is_in_post[block.element] else 1)
             for share, container in zip(_ANCESTOR_SHARES, self._containers_around(block.element)):
                 scores[container] += share * points
         headed, with_prose = (
@@ -154,9 +154,10 @@ class ScoredTree:
                 is_kept[number] = is_kept[element.parent] and not self._is_link_list(number)
         return is_kept
 
-    def _points(self, text: str) -> float:
-        for_length = min(len(text) // self._scoring.chars_per_point, self._scoring.max_length_points)
-        return (1 + sum(map(text.count, _COMMAS)) + for_length) * min(len(text) / self._scoring.full_chars, 1)
+    def _points(self, block: _Block) -> float:
+        chars, commas = len(block.text), sum(map(block.text.count, _COMMAS))
+        for_length = min(chars // self._scoring.chars_per_point, self._scoring.max_length_points)
+        return (1 + commas + for_length) * (chars - block.link_chars) / max(chars, self._scoring.full_chars)
 
     def _link_density(self, number: int) -> float:
         return self._link_chars[number] / (self._chars[number] or 1)

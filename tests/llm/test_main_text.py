@@ -79,7 +79,7 @@ def test_unnamed_notices_and_a_thread_longer_than_the_article_are_left_out(parag
 def test_scores_are_points_passed_up_and_discounted_by_links():
     long, linked = "a, b, " + "c" * 194, f"<a href=/>{'d' * 50}</a>"
     tree = ScoredTree(parse(f"<div><div><p>{long}</p><p>{linked}</p></div></div><div><p>short</p></div>"))
-    inner = (1 + 2 + 2) + 1
+    inner = 1 + 2 + 2
     body = (inner / 6 + 5 / 25 / 2) * (1 - 50 / 255)
     assert tree.scores == pytest.approx([body, inner / 2 * 0.8, inner * 0.8, 0, 0, 0, 5 / 25, 0])
 
