@@ -60,7 +60,8 @@ def empty_corpus(spark, tmp_path_factory) -> str:
 
 def test_url_verdicts_with_the_starter_table_and_with_own_labels(spark, odd_corpus, tmp_path):
     assert [row[1:5] for row in tuples(queries.url_verdicts(spark, odd_corpus))] == list(URLS.values())
-    (tmp_path / "own.csv").write_text("url,blocked\nhttp://village-choir.a/,true\nhttp://top-casino-bets.a/,false\n")
+    lines = ["url,blocked", "http://village-choir.example.org/es/1,true", "http://top-casino-bets.example.org/,false"]
+    (tmp_path / "own.csv").write_text("\n".join(lines))
     own = queries.url_verdicts(spark, odd_corpus, str(tmp_path / "own.csv"))
     assert tuples(own, "page_id", "verdict")[4:6] == [(4, "allow"), (5, "block")]
 

@@ -4,7 +4,6 @@ import hashlib
 from collections import Counter
 from unittest.mock import patch
 
-import pytest
 from pyspark.sql import functions as F
 
 from gatewind.llm import merkle
