@@ -27,17 +27,19 @@ _FRAMING = _VARYING | frozenset(
 
 # A sentence sets a condition if it has a word of each of these two kinds.
 _RESTRICTING = frozenset(
-    """cannot except excluding forbidden may must neither never no non nor not only prohibited required restricted
-    revoked shall unless""".split()
+    """additional applies apply cannot except excluded excluding forbidden limited may must neither never no non nor not
+    only prohibited required requires restricted revoked shall solely unless""".split()
 )
 _SUBJECTS = frozenset(
-    """advertising code commercial commercially copied copies distribute license licensed modified modify noncommercial
-    permission purposes redistribute redistribution redistributions resale sell software sold use used work""".split()
+    """academic advertising clause code commercial commercially conditions copied copies derivative derivatives
+    distribute educational evaluation files images license licensed military modified modify noncommercial permission
+    personal purposes redistribute redistribution redistributions resale research restrictions sell software sold terms
+    training use used work""".split()
 )
 
 # A disclaimer of warranty or liability sets no condition, unless it also has one of the second words.
 _DISCLAIMING = frozenset(["liable", "warranties", "warranty"])
-_BEYOND_DISCLAIMING = frozenset("commercial commercially forbidden must noncommercial only prohibited".split())
+_BEYOND_DISCLAIMING = frozenset("commercial commercially forbidden must noncommercial only prohibited used".split())
 
 _SENTENCE_END = re.compile(r"[.!?]\S*\s|\n\W*\n")
 
@@ -105,10 +107,11 @@ class Wording:
         yield sentence
 
     def _begins_sentence(self, place: int) -> bool:
-        """A line that starts with a capital begins one too, unless the line before breaks off at a negation."""
-        start = self.spans[place][0]
-        gap = self._text[self.spans[place - 1][1] : start]
-        is_new_line = "\n" in gap and self._text[start].isupper() and self.words[place - 1] not in ("never", "not")
+        """A line that starts with a capital begins one too, except after a negation or within shouted text."""
+        (first, end), (start, last) = self.spans[place - 1 : place + 1]
+        before, gap, word = self._text[first:end], self._text[end:start], self._text[start:last]
+        is_shouted = word.isupper() and (before.isupper() or gap.startswith(","))
+        is_new_line = "\n" in gap and word[0].isupper() and not is_shouted and before.lower() not in ("never", "not")
         return is_new_line or bool(_SENTENCE_END.search(gap))
 
 

@@ -45,6 +45,8 @@ compliance with the License. You may obtain a copy of the License at"""
 
 _MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."""
 
+_MOZILLA_POINTER = """If a copy of the MPL was not distributed with this file, You can obtain one at"""
+
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
@@ -83,5 +85,6 @@ TEMPLATES = (
     Template("LGPL-3.0", _GNU_HEADER.format(kind="Lesser General", version="3")),
     Template("MIT", _MIT_GRANT),
     Template("MPL-2.0", _MOZILLA_HEADER),
+    Template("MPL-2.0", f"{_MOZILLA_HEADER} {_MOZILLA_POINTER}"),
     Template("Unlicense", "This is free and unencumbered software released into the public domain."),
 )

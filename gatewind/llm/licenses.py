@@ -32,6 +32,9 @@ _MIN_NUMBERED_WORDS = 30
 # However short a template is, so many harmless words may differ, as in "under the terms of the".
 _ALWAYS_TOLERATED = 3
 
+# These words alone name no licence. They refer back to one.
+_UNNAMED = ["licensed", "under", "the", "license"]
+
 _NOTICES = pa.list_(
     pa.struct(
         {
@@ -176,6 +179,8 @@ class Scanner:
         if len(pairs) < _MIN_MATCHED_SHARE * len(wording):
             return None
         (in_template, in_text), start, stop = map(set, zip(*pairs)), pairs[0][1], pairs[-1][1] + 1
+        if text.words[start:stop] == _UNNAMED:
+            return None
         missing = [word for place, word in enumerate(wording) if place not in in_template]
         added = {place: text.words[place] for place in range(start, stop) if place not in in_text}
         # The clauses of a long text without a version may be numbered.

@@ -60,8 +60,9 @@ def empty_corpus(spark, tmp_path_factory) -> str:
 
 def test_url_verdicts_with_the_starter_table_and_with_own_labels(spark, odd_corpus, tmp_path):
     assert [row[1:5] for row in tuples(queries.url_verdicts(spark, odd_corpus))] == list(URLS.values())
-    lines = ["url,blocked", "http://village-choir.example.org/es/1,true", "http://top-casino-bets.example.org/,false"]
-    (tmp_path / "own.csv").write_text("\n".join(lines))
+    sites = {"village-choir": True, "top-casino-bets": False}
+    lines = [f"http://{site}.example.org/en/{page},{blocked}" for site, blocked in sites.items() for page in range(10)]
+    (tmp_path / "own.csv").write_text("\n".join(["url,blocked", *lines]))
     own = queries.url_verdicts(spark, odd_corpus, str(tmp_path / "own.csv"))
     assert tuples(own, "page_id", "verdict")[4:6] == [(4, "allow"), (5, "block")]
 

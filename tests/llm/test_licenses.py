@@ -57,7 +57,15 @@ def test_a_decisive_word_leaves_a_notice_unconfirmed(text):
 
 
 ADVERTISING = "All advertising materials mentioning features or use of this software must display an acknowledgement."
+DISCLAIMERS = """Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND. IN NO EVENT SHALL THE
+AUTHORS BE LIABLE FOR ANY CLAIM IN CONNECTION WITH THE SOFTWARE OR
+ITS USE."""
 QUALIFIED = {
+    "Licensed under the MIT License. For academic research only.": "academic research only",
+    "Licensed under the Apache License, Version 2.0. Additional terms apply.": "additional terms apply",
+    f"{longest('MIT')}\n\n{DISCLAIMERS}\n\nMilitary use is forbidden.": "military use is forbidden",
     "Licensed under the MIT License for non-commercial use only.": "for non commercial use only",
     "LICENSED UNDER THE MIT LICENSE\nFOR NON-COMMERCIAL USE ONLY": "for non commercial use only",
     "This file is no longer licensed under the MIT License.": "no longer",
@@ -86,7 +94,7 @@ def test_what_qualifies_a_notice_leaves_it_unconfirmed_and_is_listed(text):
         ("Copyright (c) 2020-2024 Made Up & Sons, all rights reserved", ["All-Rights-Reserved"]),
         ("Licensed under the GNU General Public License, version 3.0 or later", ["GPL-3.0"]),
         (f"{longest('MIT')}\n\nThe software comes without warranty, including but not limited to fitness", ["MIT"]),
-        (f"{longest('Apache-2.0')}\n  http://licenses.example.org/LICENSE-2.0 ", ["Apache-2.0"]),
+        (f"{longest('Apache-2.0')}\n  http://licenses.example.org/LICENSE-2.0\n\n{DISCLAIMERS}", ["Apache-2.0"]),
         (longest("BSD-3-Clause").replace(" Re", " 1. Re").replace("the copyright holder", "Acme"), ["BSD-3-Clause"]),
     ],
 )
