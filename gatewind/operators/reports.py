@@ -150,6 +150,17 @@ def flight_reports(payloads: DataFrame) -> DataFrame:
     return normalize_records(split_payloads(payloads))
 
 
+def reports_and_responses(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The reports and the ``usable_responses`` among cached records of ``split_payloads``.
+
+    A response that has landed twice counts once; only then do the reports need a shuffle.
+    """
+    reported, responses, order = normalize_records(records), usable_responses(records), ["fetched_at", "request_date"]
+    if responses.groupBy("payload_id").count().where(F.col("count") > 1).isEmpty():
+        return reported, responses
+    return newest_per_key(reported, REPORT_KEY, order), newest_per_key(responses, ["payload_id"], order)
+
+
 def latest_reports(reports: DataFrame) -> DataFrame:
     """The most recently fetched report of each flight."""
     return newest_per_key(reports, IDENTITY, REPORT_ORDER)

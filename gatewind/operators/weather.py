@@ -145,9 +145,11 @@ def needed_hours(payloads: DataFrame, airport_days: DataFrame) -> DataFrame:
 
 
 def newest_hours(hours: DataFrame) -> DataFrame:
-    """Of the current hours of a few batches, keep those of each airport-day's newest response."""
-    fetch = F.struct(*FETCH_ORDER)
-    is_newest = fetch == F.max(fetch).over(Window.partitionBy(*AIRPORT_DAY))
+    """Of the current hours of a few batches, keep those of each airport-day's newest response, each hour once."""
+    fetch, time = F.struct(*FETCH_ORDER), F.col("weather.time_local")
+    newest_first = Window.partitionBy(*AIRPORT_DAY).orderBy(*map(F.desc, FETCH_ORDER), time)
+    is_repeat = time.eqNullSafe(F.lag(time).over(newest_first))
+    is_newest = (fetch == F.first(fetch).over(newest_first)) & ~is_repeat
     return hours.withColumn("is_newest", is_newest).where("is_newest").drop("is_newest")
 
 

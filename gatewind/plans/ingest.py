@@ -56,18 +56,11 @@ class Destination:
 
 @contextmanager
 def parsed_responses(flight_payloads: DataFrame, destination: Destination) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Parse flight responses once and quarantine what is bad. Offers their reports, and the usable responses.
-
-    A response that has landed twice counts once; only then do the reports need a shuffle.
-    """
+    """Parse flight responses once and quarantine what is bad. Offers their reports, and the usable responses."""
     with cached(reports.split_payloads(flight_payloads)) as records:
         rejected = reports.rejected_records(records)
         quarantine.add_missing(rejected, destination.rejects_path("flights"), reports.REPORT_KEY)
-        reported, responses = reports.normalize_records(records), reports.usable_responses(records)
-        if not responses.groupBy("payload_id").count().where(F.col("count") > 1).isEmpty():
-            reported = newest_per_key(reported, reports.REPORT_KEY, ["fetched_at", "request_date"])
-            responses = newest_per_key(responses, ["payload_id"], ["fetched_at", "request_date"])
-        yield reported, responses
+        yield reports.reports_and_responses(records)
 
 
 @contextmanager

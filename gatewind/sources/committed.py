@@ -203,17 +203,17 @@ class CommittedTable:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.names)
 
     def stream_commits(self, commits_per_batch: int | None = None) -> DataFrame:
-        """A stream with one row per commit, whose micro-batches ``read_changes`` turns into rows of the table."""
-        reader = self.spark.readStream.schema("added array<string>, withdrawn array<string>")
+        """A stream with the ``number`` of each commit."""
+        reader = self.spark.readStream.schema("number bigint")
         reader = reader.option("maxFilesPerTrigger", commits_per_batch) if commits_per_batch else reader
         return reader.json(f"{self.path}/{_COMMITS}/*.json")
 
-    def read_changes(self, commits: DataFrame) -> DataFrame:
-        """The rows that these commits added, with ``sign`` 1, and those that they withdrew, with -1."""
-        listed = commits.collect()
+    def read_changes(self, after: int, until: int) -> DataFrame:
+        """The rows that were added between two versions, with ``sign`` 1, and those that were withdrawn, with -1."""
+        listed = [(commit.added, commit.withdrawn) for commit in map(self._load, range(after + 1, until + 1))]
         added, withdrawn = (
             self._read_folders([folder for commit in listed for folder in commit[kind]]).withColumn("sign", F.lit(sign))
-            for kind, sign in (("added", 1), ("withdrawn", -1))
+            for kind, sign in enumerate((1, -1))
         )
         return added.unionByName(withdrawn)
 

@@ -17,6 +17,11 @@ class Folder:
         self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
         self._files = self._hadoop.Path(path).getFileSystem(self._configuration)
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system, which is the same however the path was spelled."""
+        return self._files.makeQualified(self._hadoop.Path(self.path)).toString()
+
     def _locate(self, name: str):
         return self._hadoop.Path(f"{self.path}/{name}")
 

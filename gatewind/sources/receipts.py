@@ -1,9 +1,8 @@
 """Which responses a store has taken in, even if their rows have since been merged away, compacted or expired.
 
 Every job that takes in responses asks here first, so each response is stored once, whichever jobs are offered it and
-in whatever order. The receipts are a table inside the store's folder. A job commits them first, and the store's commit
-then names that version of them. Receipts of a job that stopped in between, or lost a race, are in a version that no
-commit of the store names, and later jobs build on the named one. All that a store's commit carries is one number.
+in whatever order. The receipts are a ``Ledger`` inside the store's folder, so they count only together with the store's
+own commit, and all that this commit carries is one number. The status board keeps receipts in the same way.
 """
 
 from collections.abc import Collection
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gatewind.operators.relational import broadcast_if_small, literal_rows, measured_bytes
 from gatewind.sources.committed import Batch, CommittedTable
-from gatewind.sources.timed import TimedTable
+from gatewind.sources.timed import Ledger
 
 Job = Literal["backfill", "daily", "stream", "append", "upsert"]
 
@@ -34,10 +33,8 @@ class Receipts:
     def __init__(self, store: CommittedTable):
         self._store = store
 
-    def _open(self) -> TimedTable:
-        table = TimedTable(self._store.spark, f"{self._store.path}/{_NAME}", "request_date", "fetched_at", _SCHEMA)
-        table.rewind(self._store.batches.get(_NAME, 0))
-        return table
+    def _open(self) -> Ledger:
+        return Ledger(self._store, f"{self._store.path}/{_NAME}", "request_date", "fetched_at", _SCHEMA)
 
     @property
     def exist(self) -> bool:
@@ -81,13 +78,11 @@ class Receipts:
     def add(self, receipts: DataFrame) -> Batch | None:
         """Write those of some distinct receipts that the store lacks."""
         table = self._open()
-        before = table.version
         table.append_missing(receipts, ["payload_id", "request_date"])
-        return Batch(_NAME, table.version) if table.version > before else None
+        return table.batch
 
     def take_over(self, other: "Receipts") -> Batch | None:
         """Put another store's receipts in place of these, for a store whose rows are about to be replaced by its."""
         table = self._open()
-        before = table.version
         table.replace(other.read())
-        return Batch(_NAME, table.version) if table.version > before else None
+        return table.batch

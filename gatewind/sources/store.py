@@ -51,6 +51,21 @@ class FlightStore(CommittedTable):
         """The responses that this store has taken in."""
         return Receipts(self)
 
+    @property
+    def source_name(self) -> str:
+        """The source of batches under which a table of figures notes the version of this store that it has reached."""
+        return f"store {self._folder.uri}"
+
+    def read_since(self, version: int) -> tuple[DataFrame, set[str]]:
+        """What leads from an earlier version to this one: the rows of all new folders, and the rewritten dates.
+
+        A rewritten date has lost a folder, so all of its rows are given. Of other dates only the added rows are.
+        """
+        before, now = self._load(version).folders, self._head.folders
+        rewritten = {part.partition for folder, part in before.items() if folder not in now}
+        folders = [folder for folder, part in now.items() if folder not in before or part.partition in rewritten]
+        return self._read_folders(folders), rewritten
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. They remember this store and version, see ``behind``."""
         return super().read(partitions).withMetadata("payload_id", {"store": self.path, "version": self.version})

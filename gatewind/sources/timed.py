@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewind.functions.times import MICROS_PER_SECOND
-from gatewind.sources.committed import CommittedTable
+from gatewind.sources.committed import Batch, CommittedTable
 
 # Times are summed up per cell of this length, so the calendar bounds what is collected about a batch.
 _CELL_MICROS = 600 * MICROS_PER_SECOND
@@ -43,6 +43,24 @@ class TimedTable(CommittedTable):
         return super()._lay_out(rows).sortWithinPartitions(self._partition_by, self._time)
 
 
+class Ledger(TimedTable):
+    """The keys that another table, its ``owner``, has taken in.
+
+    A job writes new keys here first, and then commits the owner's rows as ``batch``, which names this version. Keys of
+    a job that stopped in between, or lost a race, are in a version that the owner never names, and do not count.
+    """
+
+    def __init__(self, owner: CommittedTable, path: str, partition_by: str, time: str, schema: str):
+        super().__init__(owner.spark, path, partition_by, time, schema)
+        self._name, self._opened_at = self.path.rpartition("/")[2], self.version
+        self.rewind(owner.batches.get(self._name, 0))
+
+    @property
+    def batch(self) -> Batch | None:
+        """The batch as which the owner must commit, or None if no key is new."""
+        return Batch(self._name, self.version) if self.version > self._opened_at else None
+
+
 def fewest_ranges(ranges: Sequence[tuple[int, int]], limit: int = MAX_RANGES) -> list[tuple[int, int]]:
     """Cover disjoint ranges by at most ``limit``, leaving out the widest gaps between them."""
     ordered = sorted(ranges)

@@ -2,9 +2,12 @@
 
 A new flight counts from the commit that stores it. When a report updates a flight, its old row is taken off the
 figures and the new one counted. Maintenance that rewrites a store, such as compacting or expiring, changes no figure.
+
+The figures note the version of the store that they have reached. A stream can therefore start over with a new
+checkpoint, and reads only the commits after that version. Plain Parquet files have no versions: there the checkpoint
+alone knows what is counted, and a new one needs a new output.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Literal
 
@@ -17,8 +20,8 @@ from gatewind.functions.times import add_seconds, utc_date
 from gatewind.operators import tallies
 from gatewind.operators.relational import keep_listed
 from gatewind.session import cached
-from gatewind.sources.committed import Batch, CombinedTable
-from gatewind.sources.store import open_store
+from gatewind.sources.committed import Batch, CombinedTable, CommittedTable
+from gatewind.sources.store import FlightStore, open_store
 from gatewind.streaming.runner import Schedule, start_batches
 
 _HOURLY_SCHEMA = """
@@ -33,10 +36,23 @@ _EPISODE_SCHEMA = """
 
 @dataclass(frozen=True)
 class StoredFlights:
-    """A stream that announces changes, and the way from one of its micro-batches to flights with a ``sign``."""
+    """A stream of the commits of a ``store`` or, without one, of the flights themselves."""
 
     stream: DataFrame
-    changes_of: Callable[[DataFrame], DataFrame]
+    store: FlightStore | None = None
+
+    def target(self, rows: DataFrame, batch: Batch, *tables: CommittedTable) -> Batch:
+        """The batch that some tables are to reach with a micro-batch. If a stop left one ahead, the rest catch up."""
+        if not self.store:
+            return batch
+        name, announced = self.store.source_name, [number for (number,) in rows.collect()]
+        return Batch(name, max(announced + [table.batches.get(name, 0) for table in tables]))
+
+    def changes(self, rows: DataFrame, target: Batch, table: CommittedTable) -> DataFrame:
+        """The flights, each with a ``sign``, that bring a table to the target."""
+        if not self.store:
+            return rows.withColumn("sign", F.lit(1))
+        return self.store.read_changes(table.batches.get(target.source, 0), target.number)
 
 
 def follow_stored_flights(
@@ -49,12 +65,12 @@ def follow_stored_flights(
     """
     if layout == "store":
         store = open_store(spark, path)
-        return StoredFlights(store.stream_commits(files_per_batch), store.read_changes)
+        return StoredFlights(store.stream_commits(files_per_batch), store)
     if layout != "parquet":
         raise ValueError(f"the layout must be store or parquet, not {layout}")
     reader = spark.readStream.schema(schemas.STORED_FLIGHTS)
     reader = reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-    return StoredFlights(reader.parquet(path), lambda flights: flights.withColumn("sign", F.lit(1)))
+    return StoredFlights(reader.parquet(path))
 
 
 def open_hourly_tallies(spark: SparkSession, path: str) -> CombinedTable:
@@ -67,7 +83,8 @@ def keep_hourly_delays(source: StoredFlights, table_path: str, schedule: Schedul
 
     def update(rows: DataFrame, batch: Batch) -> None:
         table = open_hourly_tallies(rows.sparkSession, table_path)
-        table.append(tallies.hourly_tallies(source.changes_of(rows)), batch)
+        target = source.target(rows, batch, table)
+        table.append(tallies.hourly_tallies(source.changes(rows, target, table)), target)
 
     return start_batches(source.stream, update, schedule)
 
@@ -93,24 +110,33 @@ def keep_disruption_episodes(source: StoredFlights, output: str, schedule: Sched
     def update(rows: DataFrame, batch: Batch) -> None:
         spark, table = rows.sparkSession, open_episodes(rows.sparkSession, output)
         counts = CombinedTable(spark, f"{output}/departures", "day", _DISRUPTION_SCHEMA, tallies.combine_disruptions)
-        with cached(tallies.disruptions(source.changes_of(rows))) as changed:
-            counts.append(changed, batch)
-            reach = add_seconds(F.col("departure_time_utc"), F.lit(-tallies.EPISODE_GAP_SECONDS))
-            if (first_day := changed.agg(F.min(utc_date(reach)).cast("string")).first()[0]) is None:
-                return
-            later = table.read({day for day in table.partitions if day >= first_day})
-            with (
-                cached(tallies.episodes_beside(later, changed)) as touched,
-                cached(tallies.stretches_of(touched, changed)) as stretches,
-            ):
-                departures = tallies.with_stretch(counts.read_near(stretches))
-                anew = tallies.episodes(keep_listed(departures, stretches, *tallies.STRETCH).drop("stretch"))
-                anew = anew.withColumns({"sign": F.lit(1), "day": utc_date(F.col("last_departure_utc"))})
-                table.append(anew.unionByName(touched.withColumn("sign", F.lit(-1))), batch)
+        if table.holds(target := source.target(rows, batch, counts, table)):
+            return
+        with cached(tallies.disruptions(source.changes(rows, target, table))) as changed:
+            is_in_step = counts.batches == table.batches
+            counts.append(changed if is_in_step else tallies.disruptions(source.changes(rows, target, counts)), target)
+            _renew_episodes(table, counts, changed, target)
 
     return start_batches(source.stream, update, schedule)
 
 
+def _renew_episodes(table: CombinedTable, counts: CombinedTable, changed: DataFrame, batch: Batch) -> None:
+    """Withdraw the episodes beside changed departures, and add those that the counts now give there."""
+    reach = add_seconds(F.col("departure_time_utc"), F.lit(-tallies.EPISODE_GAP_SECONDS))
+    if (first_day := changed.agg(F.min(utc_date(reach)).cast("string")).first()[0]) is None:
+        table.append(table.read(()), batch)
+        return
+    later = table.read({day for day in table.partitions if day >= first_day})
+    with (
+        cached(tallies.episodes_beside(later, changed)) as touched,
+        cached(tallies.stretches_of(touched, changed)) as stretches,
+    ):
+        departures = tallies.with_stretch(counts.read_near(stretches))
+        anew = tallies.episodes(keep_listed(departures, stretches, *tallies.STRETCH).drop("stretch"))
+        anew = anew.withColumns({"sign": F.lit(1), "day": utc_date(F.col("last_departure_utc"))})
+        table.append(anew.unionByName(touched.withColumn("sign", F.lit(-1))), batch)
+
+
 def read_disruption_episodes(spark: SparkSession, output: str, min_flights: int = 2) -> DataFrame:
     """The current episodes of ``keep_disruption_episodes``, those still open included."""
     return open_episodes(spark, output).current().where(F.col("flights") >= min_flights).drop("sign", "day")

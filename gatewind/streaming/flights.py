@@ -7,7 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from gatewind.operators import reports, status
 from gatewind.operators.enrichment import ON_DEPARTURE_DAY, enrich, searched_airport_days
 from gatewind.plans.ingest import Destination, parsed_responses
+from gatewind.session import cached
 from gatewind.sources.committed import Batch, CombinedTable
+from gatewind.sources.receipts import Receipts
 from gatewind.sources.store import open_store, reports_as_store_rows
 from gatewind.streaming.runner import Schedule, start_batches
 from gatewind.streaming.weather import read_hours
@@ -44,11 +46,19 @@ def open_board(spark: SparkSession, path: str) -> CombinedTable:
 
 
 def keep_status_board(payloads: DataFrame, board_path: str, schedule: Schedule) -> StreamingQuery:
-    """Keep one line per flight with its most recently fetched report. A late response never sets it back."""
+    """Keep one line per flight with its most recently fetched report. A late response never sets it back.
 
-    def update(rows: DataFrame, batch: Batch) -> None:
-        entries = status.board_entries(reports.flight_reports(rows))
-        dated = entries.withColumn("scheduled_date", F.col("scheduled_departure_local").cast("date"))
-        open_board(rows.sparkSession, board_path).append(dated, batch)
+    The board has receipts of its own, so a response that lands again, or that a new checkpoint offers again, is
+    skipped unparsed.
+    """
+
+    def update(rows: DataFrame, _: Batch) -> None:
+        board = open_board(rows.sparkSession, board_path)
+        receipts = Receipts(board)
+        with cached(reports.split_payloads(receipts.not_taken_in(rows))) as records:
+            reported, responses = reports.reports_and_responses(records)
+            date = F.col("scheduled_departure_local").cast("date")
+            entries = status.board_entries(reported).withColumn("scheduled_date", date)
+            board.append(entries, receipts.note(responses, "stream"))
 
     return start_batches(payloads, update, schedule)

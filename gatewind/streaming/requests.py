@@ -10,7 +10,7 @@ from gatewind.operators import requests
 from gatewind.plans.scoring import answer_requests
 from gatewind.session import cached
 from gatewind.sources.committed import Batch, CombinedTable
-from gatewind.sources.timed import TimedTable
+from gatewind.sources.timed import Ledger
 from gatewind.streaming.runner import Schedule, start_batches
 
 _HEALTH_SCHEMA = """
@@ -33,19 +33,18 @@ def _open_health(spark: SparkSession, output: str) -> CombinedTable:
 def keep_request_health(raw_requests: DataFrame, output: str, schedule: Schedule) -> StreamingQuery:
     """Keep the load and the rejections of the service per moving hour, counting each request once.
 
-    The ids seen so far are a table by day. A repeat has the time of its original, so a batch searches only around
-    its own times, however late it is.
+    The ids seen so far, not the checkpoint, decide what is new. A repeat has the time of its original, so a batch
+    searches them only around its own times, however late it is.
     """
 
-    def update(rows: DataFrame, batch: Batch) -> None:
-        spark = rows.sparkSession
-        seen = TimedTable(spark, f"{output}/seen", "received_date", "received_at", _SEEN_SCHEMA)
+    def update(rows: DataFrame, _: Batch) -> None:
+        figures = _open_health(rows.sparkSession, output)
+        seen = Ledger(figures, f"{output}/seen", "received_date", "received_at", _SEEN_SCHEMA)
         date = utc_date(F.col("received_at")).alias("received_date")
         with cached(requests.validate(rows).select("request_id", "received_at", "bad_fields", date)) as checked:
-            new = checked.join(seen.read_near(checked), "request_id", "left_anti")
-            # The figures go first: a batch that is offered again must still find its requests unseen.
-            _open_health(spark, output).append(requests.health_tallies(new), batch)
-            seen.append(new, batch)
+            new = checked.join(seen.read_near(checked).select("request_id"), "request_id", "left_anti")
+            seen.append(new)
+            figures.append(requests.health_tallies(new), seen.batch)
 
     return start_batches(raw_requests, update, schedule)
 

@@ -1,9 +1,9 @@
 """How the streams run.
 
 No row is ever too late for these jobs, so no watermark could ever free Spark's state store. Their state is
-therefore the output table itself: each micro-batch adds its partial rows in one commit that also records the
-batch's number, and readers combine them. After a stop Spark offers the unfinished batch again, and a table that
-already holds it ignores it.
+therefore the output table itself: each micro-batch adds its partial rows in one commit that also records what
+it took in, and readers combine them. After a stop Spark offers the unfinished batch again, and with a new checkpoint
+it offers everything again; a table ignores what it already holds.
 """
 
 from collections.abc import Callable
