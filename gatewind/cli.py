@@ -197,6 +197,12 @@ def merge_summary(spark: SparkSession, new_flights: str, batch: str, summary: st
     maintenance.merge_daily_summary(read_path(spark, new_flights), Batch(batch), summary)
 
 
+@command
+def update_summary(spark: SparkSession, store: str, summary: str) -> None:
+    """Bring a store's daily delay summary up to date, reading only what has changed since the last update."""
+    maintenance.update_daily_summary(spark, store, summary)
+
+
 @command
 def refresh_dashboard(
     spark: SparkSession,

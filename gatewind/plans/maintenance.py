@@ -6,9 +6,8 @@ receipts and further columns. Ingest can then go on in the new store, and brings
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
-from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewind.functions.times import instant
@@ -17,9 +16,13 @@ from gatewind.operators.documents import write_documents
 from gatewind.operators.enrichment import ON_DEPARTURE_DAY, fill_missing_weather, has_weather_gap, searched_airport_days
 from gatewind.operators.weather import needed_hours, weather_columns
 from gatewind.schemas import FLIGHT_DOCUMENTS, SIDES
+from gatewind.session import cached
 from gatewind.sources.committed import Batch, CommittedTable
 from gatewind.sources.landing import land, read_landed
-from gatewind.sources.store import flights_as_store_rows, recovered_times, rewrite_store
+from gatewind.sources.store import flights_as_store_rows, open_store, recovered_times, rewrite_store
+
+# Batch numbers are not negative, so insert times are counted from the earliest instant that there is.
+_BY_INSERT_TIME, _FIRST_MICROS = "inserted until", -(1 << 63)
 
 
 def compact_store(flights: DataFrame, target: str) -> DataFrame:
@@ -71,10 +74,41 @@ def merge_daily_summary(new_flights: DataFrame, batch: Batch, summary_path: str)
 
 
 def merge_daily_summary_in_batches(flights: DataFrame, boundaries: Sequence[datetime], summary_path: str) -> DataFrame:
-    """Merge flights into the daily summary in batches, cut where ``inserted_at`` reaches each of the instants."""
-    inserted = F.col("inserted_at")
-    for start, end in pairwise([None, *sorted(boundaries), None]):
-        arrived = flights if start is None else flights.where(inserted >= instant(start))
-        arrived = arrived if end is None else arrived.where(inserted < instant(end))
-        summary = merge_daily_summary(arrived, Batch(f"inserted from {start} until {end}"), summary_path)
-    return summary
+    """Merge flights into the daily summary in batches, cut where ``inserted_at`` reaches each of the instants.
+
+    The summary notes one number, the last insert time that it has merged. A later run, with any boundaries, merges
+    only the flights inserted after that. For a store, whose rows can also change, use ``update_daily_summary``.
+    """
+    inserted, summary = F.col("inserted_at"), CommittedTable(flights.sparkSession, summary_path, "month")
+    times = [*[F.when(inserted < instant(end), inserted) for end in boundaries], inserted]
+    lasts = sorted(set(flights.agg(*[F.unix_micros(F.max(time)) for time in times]).first()) - {None})
+    for last in lasts:
+        arrived = flights.where(inserted <= F.timestamp_micros(F.lit(last)))
+        if (merged := summary.batches.get(_BY_INSERT_TIME)) is not None:
+            arrived = arrived.where(inserted > F.timestamp_micros(F.lit(merged + _FIRST_MICROS)))
+        batch = Batch(_BY_INSERT_TIME, last - _FIRST_MICROS)
+        summary.merge(tallies.daily_tallies(arrived), tallies.combine_delay_tallies, batch)
+    if not summary.version:
+        summary.merge(tallies.daily_tallies(flights.limit(0)), tallies.combine_delay_tallies)
+    return tallies.delay_figures(summary.read())
+
+
+def update_daily_summary(spark: SparkSession, store_path: str, summary_path: str) -> DataFrame:
+    """Make a store's daily delay summary that of its present rows, whatever jobs have changed them. Returns it.
+
+    Added flights are merged in without reading earlier ones. A greatest delay cannot be taken back, so a date that
+    an upsert, a compaction or an expiry has rewritten is counted anew. The summary notes one number, the version of
+    the store, and refuses to follow a second source.
+    """
+    store, summary = open_store(spark, store_path), CommittedTable(spark, summary_path, "month")
+    reached = summary.batches.get(store.source_name, 0)
+    if summary.batches.keys() - {store.source_name} or reached > store.version:
+        raise ValueError(f"{summary_path} summarises other flights than those of {store_path}")
+    if not summary.holds(batch := Batch(store.source_name, store.version)):
+        flights, rewritten = store.read_since(reached)
+        with cached(tallies.combine_delay_tallies(tallies.daily_tallies(flights))) as counted:
+            months = summary.partitions_of(counted) | {f"{day[:-2]}01" for day in rewritten}
+            before = summary.read(months) if summary.version else counted.limit(0)
+            kept = before.where(~F.col("departure_date").cast("string").isin(sorted(rewritten)))
+            summary.replace(tallies.combine_delay_tallies(kept.unionByName(counted)), months, batch)
+    return tallies.delay_figures(summary.read())

@@ -92,6 +92,15 @@ def merge_daily_delay_summary(
     return summary.drop("late_departures")
 
 
+def daily_summary_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise the store, merge the reports into it, and return the summary as updated from the changed dates."""
+    destination, path = working_copy(spark, data_dir), new_work_folder(spark, "daily-summary")
+    maintenance.update_daily_summary(spark, destination.store, path)
+    responses = [read_table(spark, data_dir, f"{kind}_payloads") for kind in ("flight", "weather")]
+    ingest.upsert_flight_status(*responses, destination)
+    return maintenance.update_daily_summary(spark, destination.store, path).drop("late_departures")
+
+
 def flight_store_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per departure day, how many stored flights lack what the charts and the models need."""
     return upkeep.quality_by_day(read_flights(spark, data_dir))
