@@ -1,7 +1,8 @@
 """Extracting the main text of web pages by scoring their trees.
 
 1. Clutter is set aside: what its tag, role, class or id calls a menu, header, footer, sidebar, notice, advert, form or
-   comment, and whatever is hidden.
+   comment, a thread under a heading such as "3 replies", and whatever is hidden. Names that only describe a topic, the
+   layout around the article or the colours of source code do not count.
 2. Every other paragraph earns points for its length and its commas, and passes them to its ancestors: all to the
    parent, half to the grandparent, and less further up. Posts of a thread, known by their shape, earn little.
 3. A container's score is its points, discounted by the share of its text that is links.
@@ -39,6 +40,16 @@ _CLUTTER_WORDS = frozenset(
     toolbar topbar""".split()
 )
 
+# The clutter words after which a layout may be named, and the words that accompany clutter words in a box's title.
+_LAYOUT_WORDS = frozenset("footer header menu nav navbar navigation sidebar toolbar topbar".split())
+_BOX_TITLE_WORDS = frozenset(
+    """a add and article articles content join latest leave links main media our page policy post posts reader readers
+    recent settings site stories the this to us user your""".split()
+)
+
+# What a heading calls readers' comments, in English, French, German and Spanish.
+_THREAD_WORDS = frozenset("comment comments replies reply responses commentaires kommentare comentarios".split())
+
 # What marks a container of content, and the words that begin a class which only describes a state or a topic.
 _CONTENT_TAGS = ("article", "main")
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
@@ -48,6 +59,7 @@ _DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
 _PROSE_TAGS = frozenset([*HEADINGS, *"blockquote caption dd dl dt figcaption figure hgroup li ol p pre ul".split()])
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_TITLE_WORD = re.compile(r"\d++\.[\d.]*+|[^\W_]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _COMMAS = ",\N{ARABIC COMMA}\N{IDEOGRAPHIC COMMA}\N{FULLWIDTH COMMA}"
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -55,6 +67,9 @@ _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 # A post opens with a line of at most so many characters, its author or date, and has at most so many blocks.
 _BYLINE_CHARS, _POST_BLOCKS = 50, 5
 
+# A heading with more words than this is neither spelled out in an id nor the title of a box.
+_MAX_TITLE_WORDS = 20
+
 
 @dataclass(frozen=True)
 class Scoring:
@@ -180,16 +195,24 @@ class ScoredTree:
     def _find_clutter(self, page: Page) -> list[bool]:
         """Clutter is inherited. A form or a badly named wrapper around the headline and most of the text is none."""
         chars = self._summed((text.element, len(text.content.strip())) for text in page.texts if not text.is_link)
-        cores, paragraphs = (
+        cores, paragraphs, articles, forms = (
             self._summed((number, 1) for number, element in enumerate(self._elements) if element.tag in tags)
-            for tags in (("h1", "main"), ("p",))
+            for tags in (("h1", "main"), ("p",), ("article",), ("form",))
         )
-        is_clutter, is_in_article = [False] * len(chars), [False] * len(chars)
+        titles, (is_clutter, is_in_article, is_in_code) = _titles(page), ([False] * len(chars) for _ in range(3))
         for number, element in enumerate(self._elements):
             is_in_article[number] = is_in_article[element.parent] or element.tag in _CONTENT_TAGS
-            is_wrapper = cores[number] and paragraphs[number] > 1 and 2 * chars[number] > chars[0]
-            looks_like_clutter = _looks_like_clutter(element, is_in_article[number]) and not is_wrapper
-            is_clutter[number] = is_clutter[element.parent] or looks_like_clutter or _is_hidden(element)
+            is_in_code[number] = is_in_code[element.parent] or element.tag in ("code", "pre")
+            has_most_text = paragraphs[number] > 1 and 2 * chars[number] > chars[0]
+            words = _name_words(element, title := titles.get(number, ()))
+            if is_in_code[number] and element.tag == "span" or cores[number] and element.tag in _CONTENT_TAGS:
+                words = set()
+            elif has_most_text and articles[number] == articles[0] == 1:
+                words -= _LAYOUT_WORDS
+            is_wrapper = cores[number] and has_most_text
+            is_marked = _looks_like_clutter(element, words, is_in_article[number]) and not is_wrapper
+            is_thread = number and not cores[number] and _announces_thread(title, articles[number] + forms[number] > 0)
+            is_clutter[number] = is_clutter[element.parent] or is_marked or is_thread or _is_hidden(element)
         return is_clutter
 
     def _find_posts(self) -> list[bool]:
@@ -247,8 +270,39 @@ def _blocks(page: Page, is_clutter: list[bool]) -> Iterator[_Block]:
             yield _Block(joined, page.blocks[block], len(joined) - len(unlinked))
 
 
-def _name_words(element: Element) -> set[str]:
-    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split()
+def _titles(page: Page) -> dict[int, tuple[str, ...]]:
+    """The lower-case words of each short heading, for the heading itself and every element that opens with it."""
+    titles, opened = {}, set()
+    for block, texts in groupby((text for text in page.texts if not text.content.isspace()), attrgetter("block")):
+        number = page.blocks[block]
+        heading = " ".join(text.content for text in texts) if page.elements[number].tag in HEADINGS else ""
+        words = tuple(_TITLE_WORD.findall(heading.lower()))
+        while number not in opened:
+            opened.add(number)
+            if 0 < len(words) <= _MAX_TITLE_WORDS:
+                titles[number] = words
+            number = page.elements[number].parent
+    return titles
+
+
+def _names_topic(title: tuple[str, ...]) -> bool:
+    """Whether a title says more than what kind of box it heads: "Related work" does, "Related posts" does not."""
+    return not all(map(str.isdigit, set(title) - _CLUTTER_WORDS - _BOX_TITLE_WORDS - _THREAD_WORDS))
+
+
+def _announces_thread(title: tuple[str, ...], has_posts_or_form: bool) -> bool:
+    """A chapter can be called "Comments" too, so a thread must also count its posts, or hold some or a form."""
+    is_counted = len(title) > 1 and (title[0].isdigit() or title[-1].isdigit())
+    return not _THREAD_WORDS.isdisjoint(title) and not _names_topic(title) and (is_counted or has_posts_or_form)
+
+
+def _name_words(element: Element, title: tuple[str, ...] = ()) -> set[str]:
+    """The words of the class and id. An id that spells out the topic in the element's title is only a link target."""
+    if not element.attributes:
+        return set()
+    own_id = element.attributes.get("id", "")
+    is_link_target = title and tuple(_TITLE_WORD.findall(own_id.lower())) == title and _names_topic(title)
+    names = f"{element.attributes.get('class', '')} {'' if is_link_target else own_id}".split()
     spelled = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
     return {word for words in spelled if words and words[0] not in _DESCRIBING_WORDS for word in words}
 
@@ -258,9 +312,8 @@ def _is_named_content(element: Element) -> bool:
     return is_marked or not _CONTENT_WORDS.isdisjoint(_name_words(element))
 
 
-def _looks_like_clutter(element: Element, is_in_article: bool) -> bool:
+def _looks_like_clutter(element: Element, words: set[str], is_in_article: bool) -> bool:
     """A header is the page's, and so clutter, unless it is that of an article."""
-    words = _name_words(element) if element.attributes else set()
     is_header = element.tag == "header" or "header" in words
     if is_header and not is_in_article and _CONTENT_WORDS.isdisjoint(words - {"main"}):
         return True

@@ -4,6 +4,7 @@ import html
 import random
 import re
 import time
+from itertools import count
 
 import pytest
 from hypothesis import given, settings
@@ -76,6 +77,40 @@ def test_unnamed_notices_and_a_thread_longer_than_the_article_are_left_out(parag
     assert main_blocks(tagged("div", boxes)) == blocks
 
 
+@pytest.mark.parametrize(
+    ("markup", "blocks"),
+    [
+        ("<h2 id=related-work>Related <i>work</i></h2><p>Much", ["Related work", "Much"]),
+        ("<section id=sharing_data><h2>Sharing data</h2><p>How</section>", ["Sharing data", "How"]),
+        ("<section><h2>Comments</h2><p>They start with #</section>", ["Comments", "They start with #"]),
+        ("<section><h2>2.1 Comments</h2><p>They end a line</section>", ["2.1 Comments", "They end a line"]),
+        ("<pre>x = 1 <span class='token comment'># one</span><button>Copy</button></pre>", ["x = 1 # one"]),
+        ("<section id=related-posts><h2>Related posts</h2><p>More</section>", []),
+        ("<div id=summer-sale class=ad><h2>Summer sale</h2><p>Buy</div>", []),
+        (f"<section><h2>Comments</h2><article>{TALK}</article></section>", []),
+        (f"<div><h3>20 Kommentare</h3>{TALK}</div>", []),
+        ("<div><h3>Leave a reply</h3><p>Be kind</p><form><input></form></div>", []),
+    ],
+    ids=count(),
+)
+def test_headings_tell_the_chapters_of_an_article_from_its_boxes(markup, blocks):
+    page = f"<article><h1>Title</h1><p>{sentence(0)}</p>{markup}</article>"
+    assert main_blocks(page) == ["Title", sentence(0), *blocks]
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=layout-sidebar><article><h2>Title</h2>{}</article><div class=sidebar><p>About us</div></div>",
+        f"<article class='post comments-open'><h1>Title</h1>{{}}</article><div id=comments>{TALK}</div>",
+    ],
+    ids=["wrapper", "article"],
+)
+def test_an_article_is_not_lost_to_a_name_that_describes_its_surroundings(layout):
+    paragraphs = [sentence(0), sentence(1)]
+    assert main_blocks(CLUTTER[2] + layout.format(tagged("p", paragraphs))) == ["Title", *paragraphs]
+
+
 def test_scores_are_points_passed_up_and_discounted_by_links():
     long, linked = "a, b, " + "c" * 194, f"<a href=/>{'d' * 50}</a>"
     tree = ScoredTree(parse(f"<div><div><p>{long}</p><p>{linked}</p></div></div><div><p>short</p></div>"))
