@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from gatewind.llm.rows import columns_of
 from gatewind.operators.ordered import running_totals
+from gatewind.operators.relational import keep_listed, look_up
 from gatewind.session import new_work_folder, written
 from gatewind.sources.files import Folder
 
@@ -100,14 +101,21 @@ class Manifest:
         folders = [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name != _SUMMARY]
         return self.spark.read.schema(_NODES).parquet(*folders, recursiveFileLookup=True)
 
-    def proofs(self) -> DataFrame:
+    def proofs(self, doc_ids: DataFrame | None = None) -> DataFrame:
         """For each document: doc_id, lang, leaf, subroot, root, any ``carried`` columns, and its ``proof``.
 
         A proof has one step per level, from the leaf via the subroot to the root. A step has the digest of the sibling
         to the ``left`` or to the ``right``, or neither where a node is alone.
+
+        Given rows with a doc_id, only those documents are proved, and only the nodes along their paths are joined.
+        A repeated id counts once, null stands for the documents without an id, and an unknown id gives no row.
         """
-        nodes = self.nodes().where(~_is_root())
-        stretches = written(_band_stretches(nodes, _steps(nodes, self.nodes())), "proof-stretches")
+        leaves, known = self.leaves(), self.nodes()
+        if doc_ids is not None:
+            leaves = written(keep_listed(leaves, doc_ids.to(leaves.select("doc_id").schema), "doc_id"), "chosen-leaves")
+            known = written(self._along_paths(leaves), "path-nodes")
+        nodes = known.where(~_is_root())
+        stretches = written(_band_stretches(nodes, _steps(nodes, known)), "proof-stretches")
         no_steps = F.array().cast(stretches.schema["proof"].dataType)
         subroots = self.spark.read.parquet(f"{self.path}/subroots")
         crown = subroots.where(F.col("first") == 0).select("tree", "size", no_steps.alias("proof"))
@@ -116,9 +124,27 @@ class Manifest:
         sizes = self.leaves().where(F.col("first") == 0).select("tree", "size")
         crowns = subroots.select(F.col("subtree").alias("tree"), F.col("digest").alias("subroot"), "proof")
         paths = self._descend(stretches, written(crowns.join(sizes, "tree"), "subroot-proofs"))
-        proved = self.leaves().join(paths, ["tree", "first"]).withColumn("root", F.lit(self.root).cast("string"))
+        proved = leaves.join(paths, ["tree", "first"]).withColumn("root", F.lit(self.root).cast("string"))
         return proved.withColumnRenamed("digest", "leaf").drop("tree", "size", "level", "first", "end")
 
+    def verify(self, documents: DataFrame, root: str) -> DataFrame:
+        """For each of some documents: doc_id, leaf, and whether its proof leads to ``root``, as ``verified``.
+
+        Only the root has to be trusted. Unlike ``changes``, this exposes a row that was altered together with the
+        manifest's files. A row that the manifest lacks is not verified, and repeated rows each get their verdict.
+        """
+        presented = written(documents.select("doc_id", leaf_digest(self.fields).alias("leaf")), "presented-leaves")
+        proved = self.proofs(presented).groupBy("leaf").agg(F.bool_or(fold_proof("leaf") == root).alias("verified"))
+        return look_up(presented, proved, ["leaf"]).fillna({"verified": False})
+
+    def _along_paths(self, leaves: DataFrame) -> DataFrame:
+        """Some leaves, their ancestors and the siblings of all these, and the whole tree above the subroots."""
+        nodes, parent = self.nodes(), _bucket(F.col("first"), F.col("level") + 1).alias("parent")
+        climbed = leaves.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(self.height))))
+        families = climbed.select("tree", "level", parent).distinct()
+        near = keep_listed(nodes.select("*", parent), families, *families.columns).drop("parent")
+        return near.union(nodes.where(F.col("tree") == _TOP_TREE))
+
     def _descend(self, stretches: DataFrame, crowns: DataFrame) -> DataFrame:
         """Extend the proofs of some trees' roots, band by band, to those of their leaves (tree, first)."""
         above, first = None, F.col("first")

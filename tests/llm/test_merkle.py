@@ -94,3 +94,24 @@ def test_a_saved_manifest_has_nested_intervals_and_exposes_changes(spark, tmp_pa
     assert tuples(manifest.changes(later)) == [(-20, "altered"), (-13, "removed"), (8, "added"), (99, "added")]
     presented = later.join(manifest.proofs().select("doc_id", "proof", "root"), "doc_id")
     assert tuples(presented.where(fold_proof(merkle.leaf_digest()) != F.col("root")), "doc_id") == [(-20,)]
+
+
+def test_a_few_documents_are_proved_from_the_nodes_along_their_paths(spark):
+    rows = [*odd_documents({"en": 513, "de": 3, None: 1}), {"lang": "de"}]
+    manifest, chosen = build_manifest(frame(spark, SCHEMAS["documents"], rows)), [-20, -20, 7 * 512 - 20, None, 2]
+    found = manifest.proofs(frame(spark, "doc_id int", [{"doc_id": doc_id} for doc_id in chosen])).collect()
+    assert Counter((row.leaf, *map(tuple, row.proof)) for row in found) == Counter(
+        (leaf_of(row), *proof) for row, _, _, proof in brute_force(rows) if row.get("doc_id") in chosen
+    )
+    assert manifest._along_paths(manifest.leaves().where("doc_id = 680")).count() == 2 * 10 + 1 + 6
+
+
+def test_only_the_root_has_to_be_trusted(spark):
+    rows = odd_documents({"en": 3})
+    forged = [rows[0] | {"text": "forged"}, *rows[1:]]
+    manifest = build_manifest(frame(spark, SCHEMAS["documents"], forged))
+    presented = with_clashing_columns(frame(spark, SCHEMAS["documents"], [rows[0], forged[0], rows[1], rows[1], {}]))
+    own_verdicts = [(None, False), (-20, False), (-20, True), (-13, True), (-13, True)]
+    assert tuples(manifest.verify(presented, manifest.root), "doc_id", "verified") == own_verdicts
+    true_root = brute_force(rows)[0][2]
+    assert tuples(manifest.verify(presented, true_root), "verified") == [(False,)] * 5
