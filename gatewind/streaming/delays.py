@@ -4,8 +4,9 @@ A new flight counts from the commit that stores it. When a report updates a flig
 figures and the new one counted. Maintenance that rewrites a store, such as compacting or expiring, changes no figure.
 
 The figures note the version of the store that they have reached. A stream can therefore start over with a new
-checkpoint, and reads only the commits after that version. Plain Parquet files have no versions: there the checkpoint
-alone knows what is counted, and a new one needs a new output.
+checkpoint, and reads only the commits after that version. It refuses figures that come from anywhere else, since a
+store that was rewritten into a new table announces all its flights again. Plain Parquet files have no versions: there
+the checkpoint alone knows what is counted, and a new one needs a new output.
 """
 
 from dataclasses import dataclass
@@ -46,6 +47,8 @@ class StoredFlights:
         if not self.store:
             return batch
         name, announced = self.store.source_name, [number for (number,) in rows.collect()]
+        if foreign := [table.path for table in tables if table.batches.keys() - {name}]:
+            raise ValueError(f"{foreign[0]} counts other flights than those of {self.store.path}; name a new output")
         return Batch(name, max(announced + [table.batches.get(name, 0) for table in tables]))
 
     def changes(self, rows: DataFrame, target: Batch, table: CommittedTable) -> DataFrame:
