@@ -23,7 +23,7 @@ from gatewind.plans.ingest import Destination, upsert_flight_status
 from gatewind.plans.scoring import compare_with_model
 from gatewind.plans.training import saved_metrics, train_forest
 from gatewind.schemas import STORED_DELAY
-from gatewind.sources.committed import Batch, CommittedTable
+from gatewind.sources.committed import CommittedTable
 from gatewind.sources.store import open_store
 
 JOURNAL_SCHEMA = """
@@ -80,11 +80,11 @@ def refresh_and_retrain(
         "retrain": lambda: _retrain(stored(), refresh),
         "switch": lambda: _switch(stored(), entries().where(F.col("step") == "retrain").first(), refresh),
     }
+    done = {step for (step,) in entries().select("step").collect()}
     for step_no, (step, run_step) in enumerate(steps.items(), start=1):
-        done = Batch(refresh.name, step_no)
-        if not journal.holds(done):
+        if step not in done:
             entry = run_step() | {"run_name": refresh.name, "step_no": step_no, "step": step}
-            journal.append(literal_rows(spark, [entry], JOURNAL_SCHEMA), done)
+            journal.append(literal_rows(spark, [entry], JOURNAL_SCHEMA))
     return entries()
 
 
