@@ -5,6 +5,7 @@ It takes time and memory in proportion to the page, and does not recurse, so no
 
 import html
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 # The HTML elements that begin a new block of text, those that have no content, and those that only format text.
@@ -72,6 +73,15 @@ class Page:
     texts: list[Text] = field(default_factory=list)
     blocks: list[int] = field(default_factory=lambda: [0])
 
+    def summed(self, amounts: Iterable[tuple[int, int]]) -> list[int]:
+        """For each element, the sum of the amounts that are given for it and for all below it."""
+        sums = [0] * len(self.elements)
+        for number, amount in amounts:
+            sums[number] += amount
+        for number in range(len(sums) - 1, 0, -1):
+            sums[self.elements[number].parent] += sums[number]
+        return sums
+
 
 def parse(markup: str) -> Page:
     """Read a page as a browser roughly would: missing end tags are implied, and stray ones ignored."""
@@ -81,7 +91,7 @@ def parse(markup: str) -> Page:
         at, tag = found.end(), (found["tag"] or "").lower()
         if tag in ("", "html", "head", "body"):
             continue
-        if found["end"]:
+        if found["end"] and tag != "br":
             builder.end(tag)
         elif tag not in _RAW_TEXT_ENDS:
             builder.start(tag, found["attributes"])

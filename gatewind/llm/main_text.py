@@ -1,18 +1,15 @@
 """Extracting the main text of web pages by scoring their trees.
 
-1. Clutter is set aside: what its tag, role, class or id calls a menu, header, footer, sidebar, notice, advert, form or
-   comment, a thread under a heading such as "3 replies", and whatever is hidden. Names that only describe a topic, the
-   layout around the article or the colours of source code do not count.
+1. What ``html_clutter`` finds to be a menu, header, footer, sidebar, notice, advert, form or comment is set aside.
 2. Every other paragraph earns points for its length and its commas, and passes them to its ancestors: all to the
-   parent, half to the grandparent, and less further up. Posts of a thread, known by their shape, earn little.
+   parent, half to the grandparent, and less further up. Posts of a thread and teasers, known by shape, earn little.
 3. A container's score is its points, discounted by the share of its text that is links.
-4. The best container is kept, with those of its siblings that score near it or read like prose. An article that is
-   split into sections is kept whole.
+4. The best container is kept, with those of its siblings that score near it or read like prose. An article keeps its
+   headline and lead, and all its chapters however short.
 
 Each page is handled alone, so extraction is one pass without a shuffle.
 """
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,52 +21,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatewind.llm.html_blocks import HEADINGS, Element, Page, parse
-
-# What marks an element as clutter: its tag, its role, or a word in its class or id.
-_CLUTTER_TAGS = frozenset(
-    "aside audio button canvas dialog footer form label menu nav object select svg template video".split()
-)
-_CLUTTER_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
-)
-_CLUTTER_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist
-    comments consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe
-    toolbar topbar""".split()
-)
-
-# The clutter words after which a layout may be named, and the words that accompany clutter words in a box's title.
-_LAYOUT_WORDS = frozenset("footer header menu nav navbar navigation sidebar toolbar topbar".split())
-_BOX_TITLE_WORDS = frozenset(
-    """a add and article articles content join latest leave links main media our page policy post posts reader readers
-    recent settings site stories the this to us user your""".split()
-)
-
-# What a heading calls readers' comments, in English, French, German and Spanish.
-_THREAD_WORDS = frozenset("comment comments replies reply responses commentaires kommentare comentarios".split())
-
-# What marks a container of content, and the words that begin a class which only describes a state or a topic.
-_CONTENT_TAGS = ("article", "main")
-_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-_DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
+from gatewind.llm.html_blocks import HEADINGS, Page, parse
+from gatewind.llm.html_clutter import CONTENT_TAGS, find_clutter, is_named_content
 
 # Elements that are paragraphs or group them, and so are never the container.
 _PROSE_TAGS = frozenset([*HEADINGS, *"blockquote caption dd dl dt figcaption figure hgroup li ol p pre ul".split()])
 
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_TITLE_WORD = re.compile(r"\d++\.[\d.]*+|[^\W_]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# What stands in the place of an advert, in English, French, German and Spanish.
+_ADVERT_LABELS = frozenset("advertisement sponsored publicité anzeige werbung publicidad".split())
+
 _COMMAS = ",\N{ARABIC COMMA}\N{IDEOGRAPHIC COMMA}\N{FULLWIDTH COMMA}"
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 
 # A post opens with a line of at most so many characters, its author or date, and has at most so many blocks.
 _BYLINE_CHARS, _POST_BLOCKS = 50, 5
 
-# A heading with more words than this is neither spelled out in an id nor the title of a box.
-_MAX_TITLE_WORDS = 20
-
 
 @dataclass(frozen=True)
 class Scoring:
@@ -129,10 +95,12 @@ class ScoredTree:
     """A page's blocks outside clutter, and the ``scores`` of its elements."""
 
     def __init__(self, page: Page, scoring: Scoring = Scoring()):
-        self._elements, self._scoring = page.elements, scoring
-        self.blocks = list(_blocks(page, self._find_clutter(page)))
-        self._chars = self._summed((block.element, len(block.text)) for block in self.blocks)
-        self._link_chars = self._summed((block.element, block.link_chars) for block in self.blocks)
+        self._page, self._elements, self._scoring = page, page.elements, scoring
+        self.blocks = list(_blocks(page, find_clutter(page)))
+        self._sizes = page.summed((block.element, 1) for block in self.blocks)
+        self._chars = page.summed((block.element, len(block.text)) for block in self.blocks)
+        self._link_chars = page.summed((block.element, block.link_chars) for block in self.blocks)
+        self._openings = self._find_openings()
         self._containers = [0] * len(self._elements)
         for number, element in enumerate(self._elements):
             self._containers[number] = self._containers[element.parent] if element.tag in _PROSE_TAGS else number
@@ -150,7 +118,7 @@ class ScoredTree:
         )
         for number, element in enumerate(self._elements):
             if scores[number]:
-                is_content = number and number in headed and number in with_prose or _is_named_content(element)
+                is_content = number and number in headed and number in with_prose or is_named_content(element)
                 scores[number] *= (self._scoring.content_factor if is_content else 1) * (1 - self._link_density(number))
         return scores
 
@@ -160,11 +128,15 @@ class ScoredTree:
         if not self.scores[best]:
             return is_kept
         top, is_declared = self._whole_article(best)
+        introduction = self._introduction(top)
         for number, element in enumerate(self._elements):
             if number == top:
                 is_kept[number] = True
             elif top and number and element.parent == self._elements[top].parent:
-                is_kept[number] = self._belongs_beside(number, top, self.scores[best], is_declared)
+                is_kept[number] = self._sizes[number] > 0 and (
+                    self._openings[number] in introduction and not self._is_link_list(number)
+                    or self._belongs_beside(number, top, self.scores[best], is_declared)
+                )
             else:
                 is_kept[number] = is_kept[element.parent] and not self._is_link_list(number)
         return is_kept
@@ -177,14 +149,22 @@ class ScoredTree:
     def _link_density(self, number: int) -> float:
         return self._link_chars[number] / (self._chars[number] or 1)
 
-    def _summed(self, amounts: Iterator[tuple[int, int]]) -> list[int]:
-        """For each element, the sum of the amounts that are given for it and for all below it."""
-        sums = [0] * len(self._elements)
-        for number, amount in amounts:
-            sums[number] += amount
-        for number in range(len(sums) - 1, 0, -1):
-            sums[self._elements[number].parent] += sums[number]
-        return sums
+    def _find_openings(self) -> dict[int, int]:
+        """The place among the blocks at which each element with any text begins."""
+        openings = {}
+        for at, block in enumerate(self.blocks):
+            number = block.element
+            while number not in openings:
+                openings[number], number = at, self._elements[number].parent
+        return openings
+
+    def _heading(self, number: int) -> str | None:
+        """The tag of the heading with which an element opens, if it does."""
+        tag = self._elements[self.blocks[self._openings[number]].element].tag
+        return tag if tag in HEADINGS else None
+
+    def _kind(self, number: int) -> tuple[str, str | None]:
+        return self._elements[number].tag, self._elements[number].attributes.get("class")
 
     def _containers_around(self, number: int) -> Iterator[int]:
         while number := self._containers[number]:
@@ -192,136 +172,82 @@ class ScoredTree:
             number = self._elements[number].parent
         yield 0
 
-    def _find_clutter(self, page: Page) -> list[bool]:
-        """Clutter is inherited. A form or a badly named wrapper around the headline and most of the text is none."""
-        chars = self._summed((text.element, len(text.content.strip())) for text in page.texts if not text.is_link)
-        cores, paragraphs, articles, forms = (
-            self._summed((number, 1) for number, element in enumerate(self._elements) if element.tag in tags)
-            for tags in (("h1", "main"), ("p",), ("article",), ("form",))
-        )
-        titles, (is_clutter, is_in_article, is_in_code) = _titles(page), ([False] * len(chars) for _ in range(3))
-        for number, element in enumerate(self._elements):
-            is_in_article[number] = is_in_article[element.parent] or element.tag in _CONTENT_TAGS
-            is_in_code[number] = is_in_code[element.parent] or element.tag in ("code", "pre")
-            has_most_text = paragraphs[number] > 1 and 2 * chars[number] > chars[0]
-            words = _name_words(element, title := titles.get(number, ()))
-            if is_in_code[number] and element.tag == "span" or cores[number] and element.tag in _CONTENT_TAGS:
-                words = set()
-            elif has_most_text and articles[number] == articles[0] == 1:
-                words -= _LAYOUT_WORDS
-            is_wrapper = cores[number] and has_most_text
-            is_marked = _looks_like_clutter(element, words, is_in_article[number]) and not is_wrapper
-            is_thread = number and not cores[number] and _announces_thread(title, articles[number] + forms[number] > 0)
-            is_clutter[number] = is_clutter[element.parent] or is_marked or is_thread or _is_hidden(element)
-        return is_clutter
-
     def _find_posts(self) -> list[bool]:
-        """Whether each element lies in one of several small, alike siblings that each open with a byline."""
-        openings = [len(self.blocks)] * len(self._elements)
-        for at, block in reversed(list(enumerate(self.blocks))):
-            openings[block.element] = at
-        sizes, kinds = self._summed((block.element, 1) for block in self.blocks), {}
-        for number, element in reversed(list(enumerate(self._elements))):
-            openings[element.parent] = min(openings[element.parent], openings[number])
-            if element.tag in ("article", "div") and 1 < sizes[number] <= _POST_BLOCKS:
-                first = self.blocks[openings[number]]
-                if len(first.text) <= _BYLINE_CHARS and self._elements[first.element].tag not in HEADINGS[:3]:
-                    kinds[number] = element.parent, element.tag, element.attributes.get("class")
+        """Whether each element lies in one of several small, alike siblings that open with a byline or a link."""
+        kinds = {}
+        for number, element in enumerate(self._elements):
+            if element.tag in ("article", "div") and 1 < self._sizes[number] <= _POST_BLOCKS:
+                first = self.blocks[self._openings[number]]
+                is_byline = len(first.text) <= _BYLINE_CHARS and self._heading(number) not in HEADINGS[:3]
+                if is_byline or first.link_chars == len(first.text):
+                    kinds[number] = element.parent, self._kind(number)
         alike, is_in_post = Counter(kinds.values()), [False] * len(self._elements)
         for number, element in enumerate(self._elements):
             is_in_post[number] = is_in_post[element.parent] or alike[kinds.get(number)] > 1
         return is_in_post
 
     def _whole_article(self, best: int) -> tuple[int, bool]:
-        """The best container, widened to the article that it is a part of and to ancestors that add no text.
+        """The best container, widened to the article that it is a part of.
 
         Also says whether the page itself declares that stretch to be an article or its main part.
         """
         around = self._containers_around(best)
-        chain = [next((number for number in around if self._elements[number].tag == "article"), best)]
-        while chain[-1] and self._chars[parent := self._elements[chain[-1]].parent] == self._chars[chain[0]]:
-            chain.append(parent)
-        return chain[-1], any(self._elements[number].tag in _CONTENT_TAGS for number in chain)
+        top = next((number for number in around if self._elements[number].tag == "article"), best)
+        is_declared = self._elements[top].tag in CONTENT_TAGS
+        while top and self._completes(parent := self._elements[top].parent, top, is_declared):
+            top, is_declared = parent, is_declared or self._elements[parent].tag in CONTENT_TAGS
+        return top, is_declared
+
+    def _completes(self, parent: int, part: int, is_declared: bool) -> bool:
+        """Whether a parent adds no text to a part, or only its missing heading, or is the chapter around a section."""
+        if not (added := self._sizes[parent] - self._sizes[part]):
+            return True
+        if not parent or not (outer := self._heading(parent)):
+            return False
+        if not (inner := self._heading(part)):
+            return added == 1
+        return not is_declared and outer < inner and self._are_sections(parent, part)
+
+    def _are_sections(self, one: int, other: int) -> bool:
+        (tag, name), (other_tag, other_name) = self._kind(one), self._kind(other)
+        return tag == other_tag and (tag == "section" or name is not None and name == other_name)
+
+    def _introduction(self, top: int) -> range:
+        """The blocks from the headline to the body, if their parent calls itself content and opens with it."""
+        parent = self._elements[top].parent
+        is_headed = self._heading(parent) == "h1" != self._heading(top) and is_named_content(self._elements[parent])
+        return range(self._openings[parent], self._openings[top]) if is_headed else range(0)
 
     def _belongs_beside(self, number: int, top: int, best_score: float, is_declared: bool) -> bool:
-        """A declared article takes only its headline and others of its kind; any other container also loose prose."""
+        """A declared article takes only its headline and others of its kind; any other also chapters and prose."""
         element, own = self._elements[number], self._elements[top]
         if self._link_density(number) > self._scoring.max_link_density / 2:
             return False
         if element.tag in (*HEADINGS, "header", "hgroup"):
             return number < top or not is_declared
         needed = max(self._scoring.sibling_share * best_score, self._scoring.min_sibling_score)
-        scores_near = self.scores[number] >= needed
-        is_alike = (element.tag, element.attributes.get("class")) == (own.tag, own.attributes.get("class"))
+        scores_near, is_alike = self.scores[number] >= needed, self._kind(number) == self._kind(top)
         if is_declared:
             return own.tag == "article" and is_alike and scores_near
-        return scores_near or element.tag in _PROSE_TAGS or is_alike and "class" in own.attributes
+        if scores_near or element.tag in _PROSE_TAGS or is_alike and "class" in own.attributes:
+            return True
+        is_titled_alike = (heading := self._heading(number)) not in (None, "h1") and heading == self._heading(top)
+        return is_titled_alike and self._are_sections(number, top)
 
     def _is_link_list(self, number: int) -> bool:
+        """A lone heading is no list of links, and neither is a lone sentence that has words of its own."""
         is_group = self._elements[number].tag in ("div", "ol", "section", "table", "ul")
-        return is_group and self._link_density(number) > self._scoring.max_link_density
+        if not is_group or self._link_density(number) <= self._scoring.max_link_density:
+            return False
+        first = self.blocks[self._openings[number]]
+        is_sentence = first.text.endswith(".") and first.link_chars < len(first.text) - 1
+        return self._sizes[number] > 1 or not is_sentence and self._heading(number) not in HEADINGS[:2]
 
 
 def _blocks(page: Page, is_clutter: list[bool]) -> Iterator[_Block]:
     for block, texts in groupby(page.texts, attrgetter("block")):
-        shown = [text for text in texts if not is_clutter[text.element]]
-        if joined := " ".join("".join(text.content for text in shown).split()):
+        shown, element = [text for text in texts if not is_clutter[text.element]], page.blocks[block]
+        joined = " ".join("".join(text.content for text in shown).split())
+        if joined and not (page.elements[element].tag == "div" and joined.lower() in _ADVERT_LABELS):
             unlinked = " ".join("".join(text.content for text in shown if not text.is_link).split())
-            yield _Block(joined, page.blocks[block], len(joined) - len(unlinked))
-
-
-def _titles(page: Page) -> dict[int, tuple[str, ...]]:
-    """The lower-case words of each short heading, for the heading itself and every element that opens with it."""
-    titles, opened = {}, set()
-    for block, texts in groupby((text for text in page.texts if not text.content.isspace()), attrgetter("block")):
-        number = page.blocks[block]
-        heading = " ".join(text.content for text in texts) if page.elements[number].tag in HEADINGS else ""
-        words = tuple(_TITLE_WORD.findall(heading.lower()))
-        while number not in opened:
-            opened.add(number)
-            if 0 < len(words) <= _MAX_TITLE_WORDS:
-                titles[number] = words
-            number = page.elements[number].parent
-    return titles
-
-
-def _names_topic(title: tuple[str, ...]) -> bool:
-    """Whether a title says more than what kind of box it heads: "Related work" does, "Related posts" does not."""
-    return not all(map(str.isdigit, set(title) - _CLUTTER_WORDS - _BOX_TITLE_WORDS - _THREAD_WORDS))
-
-
-def _announces_thread(title: tuple[str, ...], has_posts_or_form: bool) -> bool:
-    """A chapter can be called "Comments" too, so a thread must also count its posts, or hold some or a form."""
-    is_counted = len(title) > 1 and (title[0].isdigit() or title[-1].isdigit())
-    return not _THREAD_WORDS.isdisjoint(title) and not _names_topic(title) and (is_counted or has_posts_or_form)
-
-
-def _name_words(element: Element, title: tuple[str, ...] = ()) -> set[str]:
-    """The words of the class and id. An id that spells out the topic in the element's title is only a link target."""
-    if not element.attributes:
-        return set()
-    own_id = element.attributes.get("id", "")
-    is_link_target = title and tuple(_TITLE_WORD.findall(own_id.lower())) == title and _names_topic(title)
-    names = f"{element.attributes.get('class', '')} {'' if is_link_target else own_id}".split()
-    spelled = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
-    return {word for words in spelled if words and words[0] not in _DESCRIBING_WORDS for word in words}
-
-
-def _is_named_content(element: Element) -> bool:
-    is_marked = element.tag in _CONTENT_TAGS or element.attributes.get("role") in _CONTENT_TAGS
-    return is_marked or not _CONTENT_WORDS.isdisjoint(_name_words(element))
-
-
-def _looks_like_clutter(element: Element, words: set[str], is_in_article: bool) -> bool:
-    """A header is the page's, and so clutter, unless it is that of an article."""
-    is_header = element.tag == "header" or "header" in words
-    if is_header and not is_in_article and _CONTENT_WORDS.isdisjoint(words - {"main"}):
-        return True
-    is_marked = element.tag in _CLUTTER_TAGS or element.attributes.get("role") in _CLUTTER_ROLES
-    return is_marked or not _CLUTTER_WORDS.isdisjoint(words)
-
-
-def _is_hidden(element: Element) -> bool:
-    attributes = element.attributes
-    is_marked = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    return is_marked or "style" in attributes and bool(_HIDING_STYLE.search(attributes["style"]))
+            yield _Block(joined, element, len(joined) - len(unlinked))

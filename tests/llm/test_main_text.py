@@ -40,6 +40,9 @@ CLUTTER = [
     f"<div class='cookieNotice'><p>{sentence(2)}</p><button>OK</button></div>",
     f"<DIV CLASS=ad>{sentence(3)}</DIV>",
     f'<div role="complementary">{TALK}</div>',
+    f'<div itemprop="comment">{TALK}</div>',
+    f'<section aria-label="Reader comments">{TALK}</section>',
+    f'<div data-ad-slot="1"><p>{sentence(5)}</p></div><a class="skip-link" href="#top">Skip to content</a>',
     f'<div style="color: red; display : none">{TALK}</div>',
     f"<form><label>Mail</label><input value='a>b'><textarea><p>{sentence(4)}</p></textarea></form>",
     '<script>if (a < b) write("</p><p>no, no</p>")</script><style>p > b {}</style><!-- <p>old, text</p> -->',
@@ -51,6 +54,9 @@ LAYOUTS = [
     "<div><h1>{title}</h1>{first}{inside}{rest}</div>",
     "<div><h1>{title}</h1><div class=part>{first}</div>{inside}<div class=part>{rest}</div></div>",
     "<div><h2>{title}</h2>{first}<div><div><div>{rest}</div></div></div></div>",
+    "<div class=post><div><h1>{title}</h1></div>{inside}<div class=body>{first}{rest}</div></div>",
+    "<div><h1><a href=/self>{title}</a></h1>{inside}<div class=entry>{first}{rest}</div></div>",
+    "<article><div><h1><a href=/self>{title}</a></h1></div>{first}<div>Advertisement</div>{rest}</article>",
     "<div class='post has-sidebar category-ads'><h1>{title}</h1>{first}<blockquote>{rest}</blockquote></div>",
     f"<table><tr><td>{LINKS}<td><h1>{{title}}</h1>{{first}}{{rest}}</table>",
 ]
@@ -90,6 +96,16 @@ def test_unnamed_notices_and_a_thread_longer_than_the_article_are_left_out(parag
         (f"<section><h2>Comments</h2><article>{TALK}</article></section>", []),
         (f"<div><h3>20 Kommentare</h3>{TALK}</div>", []),
         ("<div><h3>Leave a reply</h3><p>Be kind</p><form><input></form></div>", []),
+        (f"<h3>20 comments</h3><h4>Ann</h4>{TALK}<h3>Sources</h3><p>Books", ["Sources", "Books"]),
+        (f"<div><h3>20 replies</h3></div><ol><li>{TALK}</ol>", []),
+        (f"<div><h3>20 thoughts on &ldquo;Title&rdquo;</h3>{TALK}</div>", []),
+        ("<div><h3>5 thoughts on tea</h3><p>Hot</div>", ["5 thoughts on tea", "Hot"]),
+        (f"<section><article><footer>By Ann</footer>{TALK}</article></section>", []),
+        ("<article><h2>Update</h2><p>News</article>", ["Update", "News"]),
+        ("<section aria-label='Sharing data'><p>How</section>", ["How"]),
+        ("<h2>Use<a class=headerlink href=#use>#</a></h2>", ["Use"]),
+        ("<p class='hidden md:block'>On wide screens<p class=hidden>Nowhere", ["On wide screens"]),
+        ("<div>See <a href=/r>the whole report</a>.</div><div><a href=/>Home</a></div>", ["See the whole report."]),
     ],
     ids=count(),
 )
@@ -103,14 +119,46 @@ def test_headings_tell_the_chapters_of_an_article_from_its_boxes(markup, blocks)
     [
         "<div class=layout-sidebar><article><h2>Title</h2>{}</article><div class=sidebar><p>About us</div></div>",
         f"<article class='post comments-open'><h1>Title</h1>{{}}</article><div id=comments>{TALK}</div>",
+        "<div class=sidebar-right><div class=content><h2>Title</h2>{}</div><div class=sidebar><p>About us</div></div>",
+        "<div aria-hidden=true><main><h1>Title</h1>{}</main></div><div role=dialog><p>Accept?</div>",
     ],
-    ids=["wrapper", "article"],
+    ids=["wrapper", "article", "columns", "behind a dialog"],
 )
 def test_an_article_is_not_lost_to_a_name_that_describes_its_surroundings(layout):
     paragraphs = [sentence(0), sentence(1)]
     assert main_blocks(CLUTTER[2] + layout.format(tagged("p", paragraphs))) == ["Title", *paragraphs]
 
 
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+@pytest.mark.parametrize("between", ["<p>", "<br><br>"])
+def test_a_form_around_the_whole_page_hides_nothing(heading, between):
+    blocks = ["Title", *map(sentence, range(3))]
+    article = f"<div><{heading}>Title</{heading}>{between.join(blocks[1:])}</div>"
+    assert main_blocks(f"<form>{CLUTTER[0]}{article}<footer>Imprint</footer></form>") == blocks
+    assert main_blocks(f"<form><{heading}>Log in</{heading}>{between}Forgot your password?</form>") == []
+
+
+@pytest.mark.parametrize("section", ["section", "div class=section"])
+@pytest.mark.parametrize("longest", ["{}", "<div>{}</div>", "<{section}><h3>Detail</h3>{}</{end}>"])
+def test_short_chapters_stay_beside_a_long_one(section, longest):
+    long = longest.format(tagged("p", [*map(sentence, range(12))]), section=section, end=section.split()[0])
+    chapters = ["<h2>Aim</h2><p>Short.</p>", f"<h2>Method</h2>{long}", "<h2>Result</h2><p>Shorter.</p>"]
+    article = f"<main><h1>Title</h1>{tagged(section, chapters)}</main>"
+    assert main_blocks(f"{article}<div><h2>About</h2><p>Us.</div>") == re.findall(">([^<]+)<", article)
+
+
+def test_the_lead_stays_and_a_count_of_comments_above_the_body_hides_nothing():
+    body = [*map(sentence, range(6))]
+    opening = "<div><h1>Title</h1></div><h4>3 comments</h4><div class=lead><p>In short.</div>"
+    page = f"<div class=post>{opening}<div class=body>{tagged('p', body)}</div></div>"
+    assert main_blocks(page) == ["Title", "In short.", *body]
+
+
+def test_teasers_do_not_outscore_a_short_article():
+    teasers = tagged("article", [f"<h3><a href=/{n}>Other</a></h3><p>{sentence(n)}" for n in range(1, 9)])
+    assert main_blocks(f"<div><h1>Title</h1><p>{sentence(0)}</div><div>{teasers}</div>") == ["Title", sentence(0)]
+
+
 def test_scores_are_points_passed_up_and_discounted_by_links():
     long, linked = "a, b, " + "c" * 194, f"<a href=/>{'d' * 50}</a>"
     tree = ScoredTree(parse(f"<div><div><p>{long}</p><p>{linked}</p></div></div><div><p>short</p></div>"))
@@ -133,6 +181,7 @@ def test_without_any_names_the_scores_decide_and_the_first_wins_a_tie():
         ("<p>a &amp;amp; &lt;b&gt; &#233;&#xE9;&eacute; &copy x &bogus; 1 < 2", ["a &amp; <b> ééé © x &bogus; 1 < 2"]),
         ("<p> one\n\ttwo&nbsp; th<b>re</b>e<br>four <p><p>five", ["one two three four", "five"]),
         ("<div>one<br> <br>two<hr>three</div>", ["one", "two", "three"]),
+        ("<p>one</br>two", ["one two"]),
         ("<div><b><p>one</b> two</p></span></div></div>", ["one two"]),
         ("<div><ul><li>one<ul><li>two</ul><li>three</ul><h2>four</h3>five", ["one", "two", "three", "four", "five"]),
         ("<p>See <a href=/x/>this page</a>.<span class=ad>Buy</span><svg/> Now", ["See this page. Now"]),
