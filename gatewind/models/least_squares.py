@@ -61,10 +61,12 @@ def solve(
 
     Each of the ``places`` columns names one indicator that a row sets. Places count from 0 through all the columns.
     Full blocks of indicators make many solutions equally good. The one returned has the least sum of squared terms
-    over the rows, so that an unseen category acts like an average one.
+    over the rows, so that an unseen category acts like an average one. There may be any number of ``places`` columns,
+    also none. With an intercept, adding a constant to the label changes nothing else, not even the accuracy.
     """
     weight, first_place = F.lit(1.0) if weight is None else weight.cast("double"), len(numbers) + 1
-    sums = _sums_of_products(rows, numbers, places, weight)
+    level = rows.agg(F.sum(weight * F.col("label")) / F.sum(weight)).toArrow()[0][0].as_py() if has_intercept else 0.0
+    sums = _sums_of_products(rows.withColumn("label", F.col("label") - level), numbers, places, weight)
     # Coefficient 0 is the intercept's, then come the numbers' and the indicators'.
     with_numbers, right_side = sums[:, :-1], sums[:, -1:]
     totals, counts = with_numbers[:, :1], with_numbers[first_place:, :1]
@@ -86,7 +88,7 @@ def solve(
         allowed = TOLERANCE * np.linalg.norm(scales * right_side)
         found = scales[:, 0] * _block_conjugate_gradients(times, scales * (right_side - means * right_side[0]), allowed)
     effects = pa.table({"place": np.arange(len(counts)), "effect": found[first_place:]})
-    intercept = right_side[0, 0] / totals[0, 0] - means[:, 0] @ found if has_intercept else 0.0
+    intercept = level + right_side[0, 0] / totals[0, 0] - means[:, 0] @ found if has_intercept else 0.0
     return Solution(float(intercept), found[1:first_place].tolist(), rows.sparkSession.createDataFrame(effects))
 
 
@@ -109,7 +111,7 @@ def _pair_weights(rows: DataFrame, places: Sequence[str], weight: Column) -> Dat
 
     def unfold(table: DataFrame, ends: Iterable[tuple[str, str]]) -> DataFrame:
         pairs = [F.struct(F.col(a).alias("place"), F.col(b).alias("partner")) for a, b in ends]
-        return table.select("weight", F.inline(F.array(*pairs)))
+        return table.select("weight", F.inline(F.array(*pairs).cast("array<struct<place long, partner long>>")))
 
     one_way = unfold(rows.withColumn("weight", weight), combinations(places, 2))
     summed = one_way.groupBy("place", "partner").agg(F.sum("weight").alias("weight"))
@@ -119,6 +121,8 @@ def _pair_weights(rows: DataFrame, places: Sequence[str], weight: Column) -> Dat
 def _partner_sums(pairs: DataFrame, trials: np.ndarray) -> np.ndarray:
     """One pass: for each indicator and each column of trial effects, the weighted sum of its partners' effects."""
     count, width = trials.shape
+    if not count:
+        return trials
     lists = pa.ListArray.from_arrays(np.arange(count + 1) * width, trials.ravel())
     table = pa.table({"partner": np.arange(count), "trials": lists})
     joined = pairs.join(broadcast_if_small(pairs.sparkSession.createDataFrame(table), table.nbytes), "partner")

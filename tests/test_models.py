@@ -196,6 +196,19 @@ def test_a_solve_collects_one_row_per_coefficient_however_many_pairs_occur(spark
     assert np.abs(predicted - table.label).max() < 1e-5
 
 
+@pytest.mark.parametrize("places", [[], ["a"], ["a", "b"]], ids=len)
+def test_any_number_of_indicator_columns_is_solved_as_exactly_far_from_zero(spark, places):
+    draw, level = np.random.default_rng(6), 1e9
+    table = pd.DataFrame({"a": np.arange(3000) % 300, "b": 300 + draw.permutation(3000) % 200, "x": draw.random(3000)})
+    table["label"] = level + draw.normal(0, 10, len(table))
+    solution = least_squares.solve(spark.createDataFrame(table), ["x"], places)
+    found = solution.effects.orderBy("place").toPandas().effect.to_numpy()
+    predicted = solution.intercept + solution.slopes[0] * table.x + sum(found[table[name]] for name in places)
+    design = np.column_stack([np.ones(len(table)), table.x, *[pd.get_dummies(table[name]) for name in places]])
+    expected = level + design @ np.linalg.lstsq(design, table.label - level)[0]
+    assert np.abs(predicted - expected).max() < 1e-5
+
+
 def test_a_fit_that_does_not_converge_is_an_error(flights):
     with patch.object(least_squares, "STEPS_PER_COEFFICIENT", 0), pytest.raises(least_squares.NotConvergedError):
         fit_linear(usable(labelled_examples(flights)))
