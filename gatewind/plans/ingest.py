@@ -28,14 +28,7 @@ from gatewind.sources.airports_csv import read_airports_csv
 from gatewind.sources.committed import CommittedTable
 from gatewind.sources.landing import read_landed
 from gatewind.sources.receipts import Job
-from gatewind.sources.store import (
-    ROW_KEY,
-    FlightStore,
-    flights_as_store_rows,
-    note_responses_of,
-    open_store,
-    reports_as_store_rows,
-)
+from gatewind.sources.store import ROW_KEY, FlightStore, flights_as_store_rows, open_store, reports_as_store_rows
 
 
 @dataclass(frozen=True)
@@ -236,12 +229,15 @@ def _contest(stored: DataFrame, reported: DataFrame) -> tuple[DataFrame, DataFra
 
 
 def load_flights(flights: DataFrame, store_path: str) -> FlightStore:
-    """Add flights in the ``stored_flights`` layout to a store, except those whose row key it already holds.
+    """Add flights in the ``stored_flights`` layout to a store, except those that it holds or has ever held.
 
-    If they once came through the status feed, their responses count as taken in.
+    A flight is known by its departure date and its id, so loading a table again brings back nothing that has been
+    compacted, expired or replaced by a report. If flights came through the status feed, their responses count as
+    taken in.
     """
     store = open_store(flights.sparkSession, store_path)
-    store.append_missing(flights_as_store_rows(flights), ROW_KEY, note_responses_of(flights, store))
+    new = store.receipts.not_loaded(flights_as_store_rows(flights))
+    store.append_missing(new, [*ROW_KEY, "departure_date"], store.receipts.note_loaded(new))
     return store
 
 

@@ -37,13 +37,13 @@ class Answer:
 
 def open_answers(spark: SparkSession, output: str) -> TimedTable:
     """The table of answers in a scoring job's output folder."""
-    return TimedTable(spark, f"{output}/answers", "received_date", "received_at", ANSWER_SCHEMA)
+    return TimedTable(spark, f"{output}/answers", "received_date", "received_at", ANSWER_SCHEMA, "request_id")
 
 
 def open_request_quarantine(spark: SparkSession, output: str) -> TimedTable:
     """The table of invalid requests in a scoring job's output folder."""
     schema = "request_id bigint, received_at timestamp, bad_fields string, body string, received_date date"
-    return TimedTable(spark, f"{output}/quarantine", "received_date", "received_at", schema)
+    return TimedTable(spark, f"{output}/quarantine", "received_date", "received_at", schema, "request_id")
 
 
 def _with_date(rows: DataFrame) -> DataFrame:

@@ -12,4 +12,4 @@ from gatewind.sources.timed import TimedTable
 def add_missing(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Quarantine the rows that no job has put there yet. Only the fetch times at hand are searched for them."""
     dated = rows.withColumn("fetched_date", utc_date(F.col("fetched_at"))).dropDuplicates(list(keys))
-    TimedTable(rows.sparkSession, path, "fetched_date", "fetched_at").append_missing(dated, keys)
+    TimedTable(rows.sparkSession, path, "fetched_date", "fetched_at", serial="payload_id").append_missing(dated, keys)

@@ -1,18 +1,21 @@
-"""Which responses a store has taken in, even if their rows have since been merged away, compacted or expired.
+"""What a store has taken in, even if its rows have since been merged away, compacted or expired.
 
 Every job that takes in responses asks here first, so each response is stored once, whichever jobs are offered it and
 in whatever order. The receipts are a ``Ledger`` inside the store's folder, so they count only together with the store's
 own commit, and all that this commit carries is one number. The status board keeps receipts in the same way.
+
+A flight that is *loaded* from another table or an export is known by its departure date and record id, and its receipt
+is one bit. Ids are given out in sequence, so a row of 64 bits serves up to as many flights.
 """
 
 from collections.abc import Collection
 from datetime import date
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatewind.operators.relational import broadcast_if_small, literal_rows, measured_bytes
+from gatewind.operators.relational import broadcast_if_small, literal_rows, look_up, measured_bytes
 from gatewind.sources.committed import Batch, CommittedTable
 from gatewind.sources.timed import Ledger
 
@@ -20,8 +23,24 @@ Job = Literal["backfill", "daily", "stream", "append", "upsert"]
 
 _NAME = "receipts"
 
-# A receipt without a payload id says that the daily ingest has closed that request day.
-_SCHEMA = "payload_id bigint, fetched_at timestamp, taken_by string, request_date date"
+# A receipt names a response, which is_loaded if the store has seen only ready-made flights of it; or a block of loaded
+# flights; or, with nothing but a request date, a day that the daily ingest has closed.
+_SCHEMA = """
+    payload_id bigint, fetched_at timestamp, taken_by string, is_loaded boolean,
+    record_block struct<departure_date date, number bigint>, record_bits bigint, request_date date"""
+
+
+def _record_block() -> Column:
+    return F.struct("departure_date", F.shiftright("record_id", 6).alias("number"))
+
+
+def _record_bit() -> Column:
+    place = F.zeroifnull(F.col("record_id").bitwiseAND(63)).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
+def _sized(receipts: DataFrame) -> DataFrame:
+    return broadcast_if_small(receipts, receipts.agg(measured_bytes()).first()[0])
 
 
 class Receipts:
@@ -34,7 +53,7 @@ class Receipts:
         self._store = store
 
     def _open(self) -> Ledger:
-        return Ledger(self._store, f"{self._store.path}/{_NAME}", "request_date", "fetched_at", _SCHEMA)
+        return Ledger(self._store, f"{self._store.path}/{_NAME}", "request_date", "fetched_at", _SCHEMA, "payload_id")
 
     @property
     def exist(self) -> bool:
@@ -42,7 +61,7 @@ class Receipts:
         return _NAME in self._store.batches
 
     def read(self) -> DataFrame:
-        """All receipts: payload_id, fetched_at, request_date, and the job that each was ``taken_by``."""
+        """All receipts. That of a response has its payload_id, fetched_at, request_date and job, as ``taken_by``."""
         return self._open().read()
 
     def mark(self, responses: DataFrame, request_days: Collection[date] | None = None) -> DataFrame:
@@ -55,14 +74,30 @@ class Receipts:
         days = None if request_days is None else [str(day) for day in request_days]
         if not table.folders(days):
             return responses.withColumn("taken_by", F.lit(None).cast("string"))
-        held = (table.read_near(responses) if days is None else table.read(days)).select("payload_id", "taken_by")
-        return responses.join(broadcast_if_small(held, held.agg(measured_bytes()).first()[0]), "payload_id", "left")
+        held = (table.read_near(responses) if days is None else table.read(days)).where(F.isnotnull("payload_id"))
+        return responses.join(_sized(held.select("payload_id", "taken_by")), "payload_id", "left")
 
     def not_taken_in(self, payloads: DataFrame, request_days: Collection[date] | None = None) -> DataFrame:
         """Those of some raw responses for which the store has no receipt. No body is parsed."""
         dated = payloads.withColumn("request_date", F.col("requested_at").cast("date"))
         return self.mark(dated, request_days).where(F.isnull("taken_by")).select(*payloads.columns)
 
+    def not_loaded(self, rows: DataFrame) -> DataFrame:
+        """Those of some store rows that were never loaded, and whose response no job of this store has taken in."""
+        table, day = self._open(), F.col("record_block.departure_date")
+        if not table.folders():
+            return rows
+        reported = rows.where(F.isnotnull("payload_id"))
+        near = table.read_near(reported.withColumn("fetched_at", F.col("inserted_at")))
+        unknown = reported.join(near.where(F.isnull("is_loaded")).select("payload_id"), "payload_id", "left_anti")
+        offered = rows.where(F.isnull("payload_id")).unionByName(unknown).withColumn("record_block", _record_block())
+
+        first, last = rows.agg(F.min("departure_date"), F.max("departure_date")).first()
+        blocks = table.read().where(F.isnull("request_date") & (day.isNull() | day.between(first, last)))
+        bits = blocks.groupBy("record_block").agg(F.bit_or("record_bits").alias("record_bits"))
+        is_new = F.zeroifnull("record_bits").bitwiseAND(_record_bit()) == 0
+        return look_up(offered, _sized(bits), ["record_block"]).where(is_new).select(*rows.columns)
+
     def closed_days(self, days: Collection[date]) -> set[date]:
         """Those of some request days that the daily ingest has committed."""
         closing = self._open().read([str(day) for day in days]).where(F.isnull("payload_id"))
@@ -73,12 +108,19 @@ class Receipts:
         if closing:
             closed = literal_rows(responses.sparkSession, [{"request_date": closing}], _SCHEMA)
             responses = responses.unionByName(closed, allowMissingColumns=True)
-        return self.add(responses.withColumn("taken_by", F.lit(job)))
-
-    def add(self, receipts: DataFrame) -> Batch | None:
-        """Write those of some distinct receipts that the store lacks."""
         table = self._open()
-        table.append_missing(receipts, ["payload_id", "request_date"])
+        table.append_missing(responses.withColumn("taken_by", F.lit(job)), ["payload_id", "request_date"])
+        return table.batch
+
+    def note_loaded(self, rows: DataFrame) -> Batch | None:
+        """Write receipts for store rows from elsewhere, and for the responses that any of them were made of."""
+        table, job = self._open(), F.coalesce(F.min("loaded_by"), F.lit("load")).alias("taken_by")
+        reported = rows.where(F.isnotnull("payload_id")).groupBy("payload_id", "request_date")
+        responses = reported.agg(F.min("inserted_at").alias("fetched_at"), job, F.lit(True).alias("is_loaded"))
+        if table.folders():
+            responses = responses.join(table.read_near(responses).select("payload_id"), "payload_id", "left_anti")
+        blocks = rows.groupBy(_record_block().alias("record_block")).agg(F.bit_or(_record_bit()).alias("record_bits"))
+        table.append(blocks.unionByName(responses, allowMissingColumns=True))
         return table.batch
 
     def take_over(self, other: "Receipts") -> Batch | None:

@@ -13,7 +13,7 @@ from gatewind import schemas
 from gatewind.functions.delays import departure_lateness
 from gatewind.functions.numbers import finite
 from gatewind.functions.times import add_seconds, seconds_between, within_calendar
-from gatewind.sources.committed import Batch, CommittedTable, ConcurrentCommitError, Staged
+from gatewind.sources.committed import CommittedTable, ConcurrentCommitError, Staged
 from gatewind.sources.receipts import Receipts
 
 FEED_SOURCE_TAG = "status_feed"
@@ -48,7 +48,7 @@ class FlightStore(CommittedTable):
 
     @property
     def receipts(self) -> Receipts:
-        """The responses that this store has taken in."""
+        """The responses and loaded flights that this store has taken in."""
         return Receipts(self)
 
     @property
@@ -89,18 +89,19 @@ def open_store(spark: SparkSession, path: str) -> FlightStore:
 def rewrite_store(rows: DataFrame, source: DataFrame, path: str) -> DataFrame:
     """Make ``rows``, which derive from ``source`` and may have further columns, the content of the store at ``path``.
 
-    If ``source`` was read from another store, that store's receipts come along in the same commit, so no later job
-    brings back a row that was left out. Rewriting a store in place fails if it has changed since it was read.
+    If ``source`` was read from another store, that store's receipts come along in the same commit; any other source
+    counts as loaded. Either way, no later job brings back a row that was left out. Rewriting a store in place fails if
+    it has changed since it was read.
     """
     target, origin = FlightStore(rows.sparkSession, path, schema=None), FlightStore.behind(source)
-    if origin and origin.path == target.path:
+    if origin and origin.source_name == target.source_name:
         if origin.folders() != target.folders():
             raise ConcurrentCommitError(f"{path} has changed since it was read; run this job again")
         receipts = None
     elif origin and origin.receipts.exist:
         receipts = target.receipts.take_over(origin.receipts)
     else:
-        receipts = note_responses_of(source, target)
+        receipts = target.receipts.note_loaded(flights_as_store_rows(source))
     staged = target.stage(rows)
     # Streams that follow a new store must learn of its rows; those that follow an existing one know them already.
     change = {"rewritten": staged, "replacing": target.folders()} if target.version else {"added": staged}
@@ -108,15 +109,6 @@ def rewrite_store(rows: DataFrame, source: DataFrame, path: str) -> DataFrame:
     return target.read()
 
 
-def note_responses_of(flights: DataFrame, store: FlightStore) -> Batch | None:
-    """Write receipts for the responses that flights from elsewhere were made of, if they name any."""
-    if not {"payload_id", "request_date"} <= set(flights.columns):
-        return None
-    job = F.coalesce(F.min("loaded_by") if "loaded_by" in flights.columns else F.lit(None), F.lit("load"))
-    responses = flights.dropna(subset="payload_id").groupBy("payload_id", "request_date")
-    return store.receipts.add(responses.agg(F.min("inserted_at").alias("fetched_at"), job.alias("taken_by")))
-
-
 def row_key(flights: DataFrame) -> list[str]:
     """The columns that identify a row: all of ``ROW_KEY`` in a store, and ``record_id`` in plain stored flights."""
     return [name for name in ROW_KEY if name in flights.columns]

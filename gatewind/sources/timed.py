@@ -3,6 +3,9 @@
 A batch can only repeat rows of its own times, so the search for repeats asks for a few ranges of time. Files are
 sorted by time, and Parquet's statistics let the scan skip all other files and pages. The search therefore costs about
 what the batch's own times hold, however many batches the day has already had.
+
+Late rows would widen that search. Where ids are given out on arrival, a late row still has a higher id than all that
+are stored, so the search also asks for the range of the batch's ids.
 """
 
 from collections.abc import Sequence
@@ -23,21 +26,39 @@ MAX_RANGES = 32
 
 
 class TimedTable(CommittedTable):
-    """A committed table whose ``append_missing`` searches only the times at hand, in the instant column ``time``."""
+    """A committed table whose ``append_missing`` searches only the times at hand, in the instant column ``time``.
+
+    ``serial`` can name an integer id that a repeat also shares with its original. No result depends on its order.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str, time: str, schema: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str,
+        time: str,
+        schema: str | None = None,
+        serial: str | None = None,
+    ):
         super().__init__(spark, path, partition_by, schema)
-        self._time = time
+        self._time, self._serial = time, F.col(serial) if serial else F.lit(0)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows in the partitions and around the times of ``rows``. A null time is near other nulls."""
-        time, micros = F.col(self._time), F.unix_micros(self._time)
-        summary = F.min(micros).alias("first"), F.max(micros).alias("last"), F.collect_set(self._partition_name())
+        """The stored rows in the partitions and around the times and ids of ``rows``. A null is near other nulls."""
+        time, micros, serial = F.col(self._time), F.unix_micros(self._time), self._serial
+        summary = [
+            F.min(micros).alias("first"),
+            F.max(micros).alias("last"),
+            F.array_compact(F.array(F.min(serial), F.max(serial))).alias("ids"),
+            F.collect_set(self._partition_name()).alias("partitions"),
+        ]
         cells = rows.groupBy(F.floor(micros / _CELL_MICROS)).agg(*summary).collect()
         ranges = fewest_ranges([(cell.first, cell.last) for cell in cells if cell.first is not None])
         wanted = [time.between(*[F.timestamp_micros(F.lit(end)) for end in ends]) for ends in ranges]
         wanted += [time.isNull() for cell in cells if cell.first is None]
-        return self.read({name for *_, names in cells for name in names}).where(reduce(or_, wanted, F.lit(False)))
+        near = self.read({name for cell in cells for name in cell.partitions}).where(reduce(or_, wanted, F.lit(False)))
+        ids = [end for cell in cells for end in cell.ids]
+        return near.where(serial.isNull() | (serial.between(min(ids), max(ids)) if ids else F.lit(False)))
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
         return super()._lay_out(rows).sortWithinPartitions(self._partition_by, self._time)
@@ -50,8 +71,8 @@ class Ledger(TimedTable):
     a job that stopped in between, or lost a race, are in a version that the owner never names, and do not count.
     """
 
-    def __init__(self, owner: CommittedTable, path: str, partition_by: str, time: str, schema: str):
-        super().__init__(owner.spark, path, partition_by, time, schema)
+    def __init__(self, owner: CommittedTable, path: str, partition_by: str, time: str, schema: str, serial: str):
+        super().__init__(owner.spark, path, partition_by, time, schema, serial)
         self._name, self._opened_at = self.path.rpartition("/")[2], self.version
         self.rewind(owner.batches.get(self._name, 0))
 

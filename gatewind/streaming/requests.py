@@ -39,7 +39,7 @@ def keep_request_health(raw_requests: DataFrame, output: str, schedule: Schedule
 
     def update(rows: DataFrame, _: Batch) -> None:
         figures = _open_health(rows.sparkSession, output)
-        seen = Ledger(figures, f"{output}/seen", "received_date", "received_at", _SEEN_SCHEMA)
+        seen = Ledger(figures, f"{output}/seen", "received_date", "received_at", _SEEN_SCHEMA, "request_id")
         date = utc_date(F.col("received_at")).alias("received_date")
         with cached(requests.validate(rows).select("request_id", "received_at", "bad_fields", date)) as checked:
             new = checked.join(seen.read_near(checked).select("request_id"), "request_id", "left_anti")

@@ -69,6 +69,21 @@ def test_repeats_are_found_at_scattered_and_at_null_times(spark, tmp_path):
     assert tuples(table.read(), "key") == [(key,) for key in range(len(rows))]
 
 
+def test_late_rows_with_new_ids_read_no_stored_row_and_repeats_are_still_found(spark, tmp_path):
+    schema = "key bigint, time timestamp, day date"
+    table = TimedTable(spark, str(tmp_path), "day", "time", schema, serial="key")
+
+    def all_over_the_day(*keys: int | None) -> DataFrame:
+        times = [MIDNIGHT + timedelta(minutes=(key or 0) * 37 % 1440) for key in keys]
+        return frame(spark, schema, [{"key": key, "time": time, "day": time.date()} for key, time in zip(keys, times)])
+
+    table.append(all_over_the_day(*range(1000)))
+    assert rows_scanned(table.read_near(all_over_the_day(*range(1000, 1100)))) == 0
+    for _ in range(2):
+        table.append_missing(all_over_the_day(None, -1, 500, 1000), ["key"])
+    assert tuples(table.read(), "key") == [(None,), *[(key,) for key in range(-1, 1001)]]
+
+
 @given(st.sets(st.integers(-50, 50)), st.integers(1, 6))
 def test_joined_ranges_cover_everything_and_as_little_else_as_they_can(points, limit):
     ranges, ordered = fewest_ranges([(point, point) for point in points], limit), sorted(points)
