@@ -15,7 +15,18 @@ from gatewind.models.registry import ModelRoot, RunLog
 from gatewind.operators.drilldown import Choice, history_pages
 from gatewind.operators.flights import DEFAULT_CUTOFF
 from gatewind.operators.relational import literal_rows
-from gatewind.plans import audit, dashboard, experiments, forecasting, ingest, maintenance, refresh, scoring, training
+from gatewind.plans import (
+    audit,
+    dashboard,
+    experiments,
+    forecasting,
+    ingest,
+    maintenance,
+    refresh,
+    scoring,
+    tidying,
+    training,
+)
 from gatewind.plans import go_live as launching
 from gatewind.plans.ingest import Destination
 from gatewind.queries.catalog import all_queries
@@ -179,6 +190,12 @@ def expire(spark: SparkSession, store: str, now: datetime, seconds_to_live: int,
     maintenance.expire_flights(read_path(spark, store), now, timedelta(seconds=seconds_to_live), output)
 
 
+@command
+def tidy(spark: SparkSession, store: str, now: datetime, seconds_to_live: int) -> None:
+    """Compact and expire a store in place, rewriting only the dates that lose a row."""
+    tidying.tidy(spark, store, now, timedelta(seconds=seconds_to_live))
+
+
 @command
 def repair_weather(spark: SparkSession, store: str, weather_landing: str, output: str) -> None:
     """Write a store with its missing weather filled in."""

@@ -29,18 +29,30 @@ def _all_known(*values: Column | str) -> Column:
     return reduce(and_, [F.isnotnull(value) for value in values])
 
 
-def drop_copies(store_rows: DataFrame) -> DataFrame:
-    """The last stored row of each identity, with the number of ``copies`` that it stands for."""
-    loner = F.when(~_all_known(*IDENTITY), F.struct(*ROW_KEY))
-    rows = store_rows.withColumn("loner", loner)
-    return newest_per_key(rows, [*IDENTITY, "loner"], ["inserted_at", *ROW_KEY], copies=F.count("*")).drop("loner")
+def drop_copies(store_rows: DataFrame, weight: str | None = None) -> DataFrame:
+    """The last stored row of each identity. ``copies`` is the number of its rows, or the sum of their ``weight``."""
+    rows = store_rows.withColumn("loner", F.when(~_all_known(*IDENTITY), F.struct(*ROW_KEY)))
+    copies = F.sum(weight) if weight else F.count("*")
+    return newest_per_key(rows, [*IDENTITY, "loner"], ["inserted_at", *ROW_KEY], copies=copies).drop("loner")
 
 
-def unexpired(flights: DataFrame, now: datetime, time_to_live: timedelta) -> DataFrame:
-    """Flights that departed less than ``time_to_live`` before the instant ``now``, or at an unknown time."""
+def dates_with_copies(store_rows: DataFrame) -> DataFrame:
+    """Each departure_date of each identity that has several rows. Only identities and dates are read."""
+    flights = store_rows.where(_all_known(*IDENTITY)).groupBy(*IDENTITY)
+    counted = flights.agg(F.count("*").alias("rows"), F.collect_set("departure_date").alias("dates"))
+    return counted.where(F.col("rows") > 1).select(F.explode("dates").alias("departure_date"))
+
+
+def is_expired(now: datetime, time_to_live: timedelta) -> Column:
+    """Whether a flight is known to have departed at least ``time_to_live`` before the instant ``now``."""
     departure = F.col("departure_time_utc")
     limit = F.timestamp_micros(F.unix_micros(instant(now)) - time_to_live // timedelta(microseconds=1))
-    return flights.where(departure.isNull() | (departure > limit))
+    return departure.isNotNull() & (departure <= limit)
+
+
+def unexpired(flights: DataFrame, now: datetime, time_to_live: timedelta) -> DataFrame:
+    """Flights that departed less than ``time_to_live`` before the instant ``now``, or at an unknown time."""
+    return flights.where(~is_expired(now, time_to_live))
 
 
 def quality_by_day(flights: DataFrame) -> DataFrame:

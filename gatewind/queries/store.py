@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gatewind.operators import upkeep
 from gatewind.operators.reports import REPORT_KEY
-from gatewind.plans import ingest, maintenance
+from gatewind.plans import ingest, maintenance, tidying
 from gatewind.queries.inputs import read_flights, working_copy
 from gatewind.schemas import IDENTITY, ROUTE, SIDES, STORED_DELAY
 from gatewind.session import new_work_folder
@@ -72,6 +72,14 @@ def expire_flights(
     return kept.select("record_id", "flight_number", "departure_airport", "departure_time_utc")
 
 
+def tidy_flight_store(
+    spark: SparkSession, data_dir: str, now: datetime = RETENTION_TIME, time_to_live: timedelta = timedelta(days=7)
+) -> DataFrame:
+    """Compact and expire the store in place, rewriting only the dates that lose a row, and return what stays."""
+    store = tidying.tidy(spark, working_copy(spark, data_dir).store, now, time_to_live)
+    return store.read().select("record_id", *IDENTITY, "departure_time_utc", "departure_date")
+
+
 def recover_true_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the store with the scheduled times and true lateness that its durations imply, and return them."""
     recovered = maintenance.recover_true_lateness(read_flights(spark, data_dir), new_work_folder(spark, "recovered"))
