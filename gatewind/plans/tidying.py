@@ -2,13 +2,15 @@
 
 The jobs of ``maintenance`` copy a whole store, which is too much to do every night. These rewrite only the departure
 dates that lose a row, each in one commit. The store keeps its path, columns and receipts, so ingest goes on in it and
-brings nothing back. If another job commits meanwhile, the slower one fails without a trace and can be run again.
+brings nothing back. If another job commits meanwhile, the slower one fails, changes nothing and can be run again.
 """
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gatewind.functions.times import within_calendar
 from gatewind.operators import upkeep
 from gatewind.sources.committed import Batch
 from gatewind.sources.store import FlightStore, open_store
@@ -26,13 +28,19 @@ def compact_in_place(spark: SparkSession, store_path: str) -> FlightStore:
     if (reached := store.batches.get(_COMPACT_AT, 0)) == store.version:
         return store
     written, _ = store.read_since(reached)
-    scheduled = [day for (day,) in written.select("scheduled_date").dropna().distinct().collect()]
-    dates = store.partitions_of(upkeep.dates_with_copies(store.read_dated(scheduled)))
+    dates = store.partitions_of(upkeep.dates_with_copies(_scheduled_beside(store, written)))
     kept = upkeep.drop_copies(store.read(dates), "copies" if "copies" in store.schema.names else None)
     store.replace(kept, dates, Batch(_COMPACT_AT, store.version + 1))
     return store
 
 
+def _scheduled_beside(store: FlightStore, rows: DataFrame) -> DataFrame:
+    """The stored rows on the scheduled dates of some rows, or all if an absurd delay puts one beyond the calendar."""
+    date = within_calendar(F.col("scheduled_departure_local")).cast("date")
+    days = [day for (day,) in rows.dropna(subset="scheduled_date").select(date).distinct().collect()]
+    return store.read() if None in days else store.read_dated(days)
+
+
 def expire_in_place(spark: SparkSession, store_path: str, now: datetime, time_to_live: timedelta) -> FlightStore:
     """Drop the flights that have outlived ``time_to_live`` at the instant ``now``.
 

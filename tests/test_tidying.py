@@ -38,6 +38,11 @@ def test_compaction_finds_copies_across_dates_and_later_opens_only_the_dates_of_
     assert tuples(store.read(store.partitions - {"2024-09-01"}), "record_id") == [(2,), (6,)]
 
 
+def test_copies_are_found_even_if_an_absurd_delay_schedules_them_beyond_the_calendar(spark, tmp_path):
+    load(spark, [stored_flight(n, departure_delay_duration=1e12) for n in (1, 2)], tmp_path)
+    assert tuples(tidying.compact_in_place(spark, str(tmp_path)).read(), "record_id") == [(2,)]
+
+
 def test_counted_copies_are_added_up(spark, tmp_path):
     maintenance.compact_store(frame(spark, "stored_flights", OVERNIGHT + OTHERS), str(tmp_path))
     load(spark, [OVERNIGHT[1] | {"record_id": 5}], tmp_path)
