@@ -6,7 +6,7 @@ figures and the new one counted. Maintenance that rewrites a store, such as comp
 The figures note the version of the store that they have reached. A stream can therefore start over with a new
 checkpoint, and reads only the commits after that version. It refuses figures that come from anywhere else, since a
 store that was rewritten into a new table announces all its flights again. Plain Parquet files have no versions: there
-the checkpoint alone knows what is counted, and a new one needs a new output.
+the checkpoint alone knows what is counted, so a new one is refused unless it has a new output.
 """
 
 from dataclasses import dataclass
@@ -44,11 +44,12 @@ class StoredFlights:
 
     def target(self, rows: DataFrame, batch: Batch, *tables: CommittedTable) -> Batch:
         """The batch that some tables are to reach with a micro-batch. If a stop left one ahead, the rest catch up."""
+        name = self.store.source_name if self.store else batch.source
+        if foreign := [table.path for table in tables if table.batches.keys() - {name}]:
+            raise ValueError(f"{foreign[0]} counts other flights than those of the {name}; name a new output")
         if not self.store:
             return batch
-        name, announced = self.store.source_name, [number for (number,) in rows.collect()]
-        if foreign := [table.path for table in tables if table.batches.keys() - {name}]:
-            raise ValueError(f"{foreign[0]} counts other flights than those of {self.store.path}; name a new output")
+        announced = [number for (number,) in rows.collect()]
         return Batch(name, max(announced + [table.batches.get(name, 0) for table in tables]))
 
     def changes(self, rows: DataFrame, target: Batch, table: CommittedTable) -> DataFrame:

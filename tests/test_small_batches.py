@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -128,6 +129,16 @@ def test_a_store_can_be_followed_before_its_first_write(spark, tmp_path):
     assert tuples(delays.read_hourly_delays(spark, output), "flights") == [(1,)]
 
 
+def test_a_new_checkpoint_over_plain_files_is_refused_instead_of_counting_them_again(spark, tmp_path):
+    files, output = str(tmp_path / "files"), str(tmp_path / "delays")
+    frame(spark, "stored_flights", [stored_flight(1)]).write.parquet(files)
+    source = delays.follow_stored_flights(spark, files, "parquet")
+    delays.keep_hourly_delays(source, output, Schedule(str(tmp_path / "first"))).awaitTermination()
+    with pytest.raises(StreamingQueryException, match="name a new output"):
+        delays.keep_hourly_delays(source, output, Schedule(str(tmp_path / "second"))).awaitTermination()
+    assert tuples(delays.read_hourly_delays(spark, output), "flights") == [(1,)]
+
+
 def test_logging_a_new_run_reads_nothing_of_earlier_runs_and_survives_a_stop(spark, tmp_path):
     flights = frame(spark, "stored_flights", [stored_flight(n, arrival_delay_duration=600.0 * n) for n in (1, 2)])
     folder, known = str(tmp_path / "runs"), []
