@@ -9,6 +9,7 @@ store that was rewritten into a new table announces all its flights again. Plain
 the checkpoint alone knows what is counted, so a new one is refused unless it has a new output.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -22,6 +23,7 @@ from gatewind.operators import tallies
 from gatewind.operators.relational import keep_listed
 from gatewind.session import cached
 from gatewind.sources.committed import Batch, CombinedTable, CommittedTable
+from gatewind.sources.files import Folder
 from gatewind.sources.store import FlightStore, open_store
 from gatewind.streaming.runner import Schedule, start_batches
 
@@ -37,21 +39,29 @@ _EPISODE_SCHEMA = """
 
 @dataclass(frozen=True)
 class StoredFlights:
-    """A stream of the commits of a ``store`` or, without one, of the flights themselves."""
+    """A stream of the commits of a ``store`` or, without one, of the flights in the plain files of a ``folder``."""
 
     stream: DataFrame
     store: FlightStore | None = None
+    folder: str | None = None
 
     def target(self, rows: DataFrame, batch: Batch, *tables: CommittedTable) -> Batch:
         """The batch that some tables are to reach with a micro-batch. If a stop left one ahead, the rest catch up."""
-        name = self.store.source_name if self.store else batch.source
-        if foreign := [table.path for table in tables if table.batches.keys() - {name}]:
-            raise ValueError(f"{foreign[0]} counts other flights than those of the {name}; name a new output")
         if not self.store:
-            return batch
-        announced = [number for (number,) in rows.collect()]
+            return self._batch_of_files(batch, tables)
+        name, announced = self.store.source_name, [number for (number,) in rows.collect()]
+        if foreign := [table.path for table in tables if table.batches.keys() - {name}]:
+            raise ValueError(f"{foreign[0]} counts other flights than those of {self.store.path}; name a new output")
         return Batch(name, max(announced + [table.batches.get(name, 0) for table in tables]))
 
+    def _batch_of_files(self, batch: Batch, tables: Sequence[CommittedTable]) -> Batch:
+        """Several folders can feed one table, but each under a single checkpoint."""
+        suffix = f" over {self.folder}"
+        for table in tables:
+            if any(name.endswith(suffix) for name in table.batches.keys() - {batch.source + suffix}):
+                raise ValueError(f"{table.path} has counted {self.folder} under another checkpoint; name a new output")
+        return Batch(batch.source + suffix, batch.number)
+
     def changes(self, rows: DataFrame, target: Batch, table: CommittedTable) -> DataFrame:
         """The flights, each with a ``sign``, that bring a table to the target."""
         if not self.store:
@@ -74,7 +84,7 @@ def follow_stored_flights(
         raise ValueError(f"the layout must be store or parquet, not {layout}")
     reader = spark.readStream.schema(schemas.STORED_FLIGHTS)
     reader = reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-    return StoredFlights(reader.parquet(path))
+    return StoredFlights(reader.parquet(path), folder=Folder(spark, path).uri)
 
 
 def open_hourly_tallies(spark: SparkSession, path: str) -> CombinedTable:
