@@ -76,6 +76,10 @@ class ModelRoot:
         """Load a version, or else the served one."""
         return DelayModel.load(self.spark, self.path_of(self.resolve(version)))
 
+    def label_of(self, version: int) -> str:
+        """The column that a version predicts, without loading the model."""
+        return self._folder.read_json(f"{self.resolve(version)}/{MANIFEST}")["label"]
+
     def serve(self, version: int) -> None:
         """Make a version the one that answers when no version is named."""
         self._require(version)

@@ -25,6 +25,7 @@ from gatewind.plans.training import saved_metrics, train_forest
 from gatewind.schemas import STORED_DELAY
 from gatewind.sources.committed import CommittedTable
 from gatewind.sources.store import open_store
+from gatewind.sources.tables import deal_evenly
 
 JOURNAL_SCHEMA = """
     run_name string, step_no int, step string, outcome string, flights bigint,
@@ -100,7 +101,7 @@ def _retrain(flights: DataFrame, refresh: Refresh) -> dict:
     root = ModelRoot(spark, refresh.model_root)
     served, version = root.served_version(), root.version_of(run_id)
     if version is None:
-        label = STORED_DELAY if served is None else root.load(served).label
+        label = STORED_DELAY if served is None else root.label_of(served)
         run = train_forest(flights, refresh.cutoff, refresh.model_root, refresh.settings, label, run_id=run_id)
         version = run.model_version
     metrics = saved_metrics(spark, root.path_of(version))
@@ -126,7 +127,7 @@ def _switch(flights: DataFrame, retraining: Row, refresh: Refresh) -> dict:
     root = ModelRoot(flights.sparkSession, refresh.model_root)
 
     def trial(entrant: int) -> dict:
-        comparisons = compare_with_model(recent(flights, refresh.cutoff), root.load(entrant))
+        comparisons = compare_with_model(deal_evenly(recent(flights, refresh.cutoff)), root.load(entrant))
         return evaluation.pairs(comparisons).agg(*evaluation.error_metrics()).first().asDict()
 
     version, previous = retraining.model_version, retraining.previous_version

@@ -44,3 +44,11 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def deal_evenly(rows: DataFrame) -> DataFrame:
+    """Deal out what a filter has left of a scan, before costly work on every row.
+
+    Flights are stored in order of time, so those of a few days lie in a few splits, however many the scan has.
+    """
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()))
