@@ -6,7 +6,7 @@ Categories are exact texts, and null is one of them.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields, replace
 from itertools import accumulate
 from typing import Self, TypedDict
@@ -76,26 +76,46 @@ class Encoding:
         return [f"{about['column']}_code" for about in self.categories.values()]
 
     @property
-    def added_columns(self) -> list[str]:
-        """The columns that encoding and making vectors add."""
-        return [*SCALED, *self.code_columns, "features"]
+    def columns(self) -> list[str]:
+        """The feature columns that are encoded."""
+        return [*[f.column for f in NUMERIC], *ROUTE, *[about["column"] for about in self.categories.values()]]
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_scaled``, which is never clipped, and ``<column>_code``, which is null if unseen."""
-        rows = _with_route(rows).withColumns({name: self._scaled(feature) for name, feature in zip(SCALED, NUMERIC)})
-        for field, about in self.categories.items():
-            column = about["column"]
-            codes = self.vocabulary.where(F.col("feature") == field)
-            codes = codes.select(F.col("category").alias("known"), F.col("code").alias(f"{column}_code"))
-            matches = F.col(column).eqNullSafe(F.col("known"))
-            rows = rows.join(broadcast_if_small(codes, about["bytes"]), matches, "left").drop("known")
+        scaled = {name: self._scaled(feature, F.col(feature.column)) for name, feature in zip(SCALED, NUMERIC)}
+        rows = _with_route(rows).withColumns(scaled)
+        for (field, about), name in zip(self.categories.items(), self.code_columns):
+            rows = self._with_code(rows, field, F.col(about["column"]), name)
         return rows.drop(ROUTE_FEATURE.column)
 
-    def _scaled(self, feature: Feature) -> Column:
+    def inputs(
+        self, rows: DataFrame, values: Mapping[str, Column], unseen: float, prefix: str
+    ) -> tuple[DataFrame, dict[int, Column]]:
+        """What values for some feature columns encode to, by place among the scaled numbers and then the codes.
+
+        These expressions are for the returned rows, which have codes in columns that start with ``prefix``. Another
+        airport also makes another route.
+        """
+        if values.keys() & set(ROUTE):
+            values = {**values, ROUTE_FEATURE.column: _route(*[values.get(end, F.col(end)) for end in ROUTE])}
+        inputs = {place: self._scaled(f, values[f.column]) for place, f in enumerate(NUMERIC) if f.column in values}
+        for place, (field, about) in enumerate(self.categories.items(), start=len(NUMERIC)):
+            if about["column"] in values:
+                rows = self._with_code(rows, field, values[about["column"]], f"{prefix}_{place}")
+                inputs[place] = F.coalesce(f"{prefix}_{place}", F.lit(unseen))
+        return rows, inputs
+
+    def _with_code(self, rows: DataFrame, field: str, category: Column, name: str) -> DataFrame:
+        codes = self.vocabulary.where(F.col("feature") == field)
+        codes = codes.select(F.col("category").alias("known"), F.col("code").alias(name))
+        codes = broadcast_if_small(codes, self.categories[field]["bytes"])
+        return rows.join(codes, category.eqNullSafe(F.col("known")), "left").drop("known")
+
+    def _scaled(self, feature: Feature, value: Column) -> Column:
         low, high = self.ranges[feature.field]
         if low is None:
             return F.lit(None).cast("double")
-        return (F.col(feature.column) - low) / (high - low or 1.0)
+        return (value - low) / (high - low or 1.0)
 
     def save(self, path: str) -> None:
         """Write the encoding to a new folder."""
@@ -213,10 +233,12 @@ def _assemble(rows: DataFrame, numbers: Sequence[str], blocks: Sequence[tuple[Co
     return assembler.transform(rows).drop(*places, *indicators).withMetadata("features", {"ml_attr": {}})
 
 
+def _route(origin: Column | str, destination: Column | str) -> Column:
+    return F.concat(F.length(origin).cast("string"), F.lit(":"), origin, destination)
+
+
 def _with_route(rows: DataFrame) -> DataFrame:
-    origin, destination = ROUTE
-    route = F.concat(F.length(origin).cast("string"), F.lit(":"), origin, destination)
-    return rows.withColumn(ROUTE_FEATURE.column, route)
+    return rows.withColumn(ROUTE_FEATURE.column, _route(*ROUTE))
 
 
 def _starts(categories: dict[str, CategoryList]) -> list[int]:

@@ -2,17 +2,19 @@
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewind.functions.delays import non_negative
 from gatewind.models import least_squares
 from gatewind.models.encoding import ROUTE_FEATURE, SCALED, Encoding, IndicatorEncoding, MeanEncoding
 from gatewind.models.features import CATEGORICAL, FEATURES, FLIGHT_NUMBER, SEED, Feature, label_of
+from gatewind.models.trees import Trees
 from gatewind.schemas import STORED_DELAY
 from gatewind.session import cached, checkpoint
 from gatewind.sources.files import Folder
@@ -49,6 +51,11 @@ class Line:
     intercept: float
     slopes: list[float]
 
+    def at(self, inputs: Sequence[Column]) -> Column:
+        """The prediction for the scaled numbers, followed by the effects of the categories."""
+        terms = [number * slope for number, slope in zip(inputs, self.slopes)]
+        return sum([*terms, *inputs[len(terms) :]], F.lit(self.intercept))
+
 
 @dataclass(frozen=True)
 class DelayModel:
@@ -78,19 +85,36 @@ class DelayModel:
 
         Both are finite seconds, the latter after any clamping. They mean nothing where a number is missing.
         """
-        # Absurd inputs can overflow the linear model.
-        limit, raw = F.lit(sys.float_info.max), F.col("raw_prediction")
-        bounded = F.greatest(F.least(F.nanvl(F.zeroifnull("prediction"), F.lit(0.0)), limit), -limit)
-        scored = self._apply(rows).withColumn("raw_prediction", bounded)
-        scored = scored.drop("prediction", *self.encoding.added_columns)
-        return scored.withColumn("predicted_s", non_negative(raw) if self.is_clamped else raw)
-
-    def _apply(self, rows: DataFrame) -> DataFrame:
-        if self.model_type == FOREST:
-            return self.regressor.transform(self.encoding.vectorize(rows))
-        terms = [F.col(number) * slope for number, slope in zip(SCALED, self.regressor.slopes)]
-        terms += map(F.zeroifnull, self.encoding.code_columns)
-        return self.encoding.encode(rows).withColumn("prediction", sum(terms, F.lit(self.regressor.intercept)))
+        scored = self._apply(rows).withColumn("raw_prediction", _bounded(F.col("predictions")[0])).drop("predictions")
+        return scored.withColumn("predicted_s", self._clamped(F.col("raw_prediction")))
+
+    def predict_variants(self, rows: DataFrame, variants: Sequence[Mapping[str, Column]]) -> DataFrame:
+        """Add the array ``predictions``: a row's ``predicted_s``, and then what that would be in each variant.
+
+        A variant gives other values to some feature columns. A row is encoded once, and a variant costs only what its
+        changes touch.
+        """
+        in_seconds = F.transform("predictions", lambda prediction: self._clamped(_bounded(prediction)))
+        return self._apply(rows, variants).withColumn("predictions", in_seconds)
+
+    @cached_property
+    def _trees(self) -> Trees:
+        return Trees.of(self.regressor)
+
+    def _apply(self, rows: DataFrame, variants: Sequence[Mapping[str, Column]] = ()) -> DataFrame:
+        is_forest, given, inputs = self.model_type == FOREST, set(rows.columns), []
+        unseen = self.encoding.overall_mean if is_forest else 0.0
+        for number, values in enumerate([{name: F.col(name) for name in self.encoding.columns}, *variants]):
+            rows, encoded = self.encoding.inputs(rows, values, unseen, f"category_code_{number}")
+            inputs.append(encoded)
+        if is_forest:
+            predictions = self._trees.predictions(list(inputs[0].values()), inputs[1:])
+        else:
+            predictions = F.array(*[self.regressor.at(list((inputs[0] | changed).values())) for changed in inputs])
+        return rows.withColumn("predictions", predictions).drop(*set(rows.columns) - given)
+
+    def _clamped(self, prediction: Column) -> Column:
+        return non_negative(prediction) if self.is_clamped else prediction
 
     def save(self, path: str) -> None:
         """Write the model to a folder. The manifest goes last, so a stopped save cannot be loaded."""
@@ -154,6 +178,12 @@ def fit_linear(
     return _fitted(encoding, Line(solution.intercept, solution.slopes), examples)
 
 
+def _bounded(prediction: Column) -> Column:
+    # Absurd inputs can overflow the linear model.
+    limit = F.lit(sys.float_info.max)
+    return F.greatest(F.least(F.nanvl(F.zeroifnull(prediction), F.lit(0.0)), limit), -limit)
+
+
 def _fitted(encoding: Encoding, regressor: RandomForestRegressionModel | Line, examples: DataFrame) -> DelayModel:
     return DelayModel(encoding, regressor, label_of(examples), is_clamped=label_of(examples) == STORED_DELAY)
 

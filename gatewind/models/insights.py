@@ -55,13 +55,12 @@ def _errors_when_shuffled(model: DelayModel, tests: DataFrame) -> DataFrame:
     values = F.struct(*[feature.column for feature in FEATURES])
     paired = tests.withColumn("other", F.coalesce(F.lead(values).over(in_turn), F.first(values).over(in_turn)))
     fields = F.lit(["", *[feature.field for feature in FEATURES]])
-    variants = use_all_cores(checkpoint(paired)).withColumn("shuffled", F.explode(fields))
-    swapped = {
-        f.column: F.when(F.col("shuffled") == f.field, F.col("other")[f.column]).otherwise(F.col(f.column))
-        for f in FEATURES
-    }
+    swapped = [{feature.column: F.col("other")[feature.column]} for feature in FEATURES]
+    scored = model.predict_variants(use_all_cores(checkpoint(paired)), swapped)
+    variants = scored.select("label", F.posexplode("predictions").alias("variant", "predicted_s"))
     error = F.col("predicted_s") - F.col("label")
-    return model.predict(variants.withColumns(swapped)).groupBy("shuffled").agg(F.avg(error * error))
+    errors = variants.groupBy("variant").agg(F.avg(error * error).alias("error"))
+    return errors.select(F.get(fields, "variant"), "error")
 
 
 def _group(feature: Feature) -> str:

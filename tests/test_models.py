@@ -339,3 +339,28 @@ def test_logging_runs_twice_records_each_once(spark, tmp_path):
     latest_export = max((tmp_path / "metrics").iterdir())
     exported = {row["run_id"]: float(row["mean_squared_error"]) for row in read_csv(latest_export)}
     assert exported == {"forest": 66.67, "linear": 200 / 3}
+
+
+def test_batches_get_mllibs_predictions_to_the_last_bit(flights, forest):
+    odd = F.get(F.array(*map(F.lit, (None, math.nan, math.inf, -math.inf))), (F.col("record_id") % 9).cast("int"))
+    rain = F.when(F.col("record_id") % 9 < 4, odd).otherwise(F.col("departure_precip_mm"))
+    origin = F.when(F.col("record_id") % 7 == 0, "NEW").otherwise(F.col("departure_airport"))
+    rows = with_features(flights).withColumns({"departure_precip_mm": rain, "departure_airport": origin}).coalesce(1)
+    model = forest.model
+    expected = tuples(model.regressor.transform(model.encoding.vectorize(rows)), "record_id", "prediction")
+    with patch.object(type(model.regressor), "transform", None):
+        assert tuples(model.predict(rows), "record_id", "raw_prediction") == expected
+        assert tuples(model.predict(rows.where("record_id = 1499")), "record_id", "raw_prediction") == expected[-1:]
+
+
+def test_a_variant_is_predicted_as_the_changed_row_would_be(flights, forest, linear):
+    rows = usable(labelled_examples(flights))
+    variants = [
+        {"departure_airport": F.col("arrival_airport")},
+        {"arrival_airport": F.lit("NEW"), "departure_precip_mm": 5 - F.col("departure_precip_mm")},
+    ]
+    for model in (forest.model, linear.model):
+        found = tuples(model.predict_variants(rows, variants), "record_id", "predictions")
+        for number, changed in enumerate([rows, *map(rows.withColumns, variants)]):
+            expected = tuples(model.predict(changed), "record_id", "predicted_s")
+            assert [(record_id, predictions[number]) for record_id, predictions in found] == expected
