@@ -15,7 +15,7 @@ from gatewind.functions.times import MICROS_PER_SECOND
 from gatewind.operators import evaluation
 from gatewind.schemas import ROUTE, STORED_DELAY
 
-_ASKED_FOR = ("flight_number", *ROUTE, "departure_day_of_week")
+ASKED_FOR = ("flight_number", *ROUTE, "departure_day_of_week")
 _DAY = 86_400 * MICROS_PER_SECOND
 
 
@@ -29,14 +29,14 @@ def _spans(flights: DataFrame, reach: int, label: str) -> DataFrame:
     distinct = (
         flights.where(finite(STORED_DELAY) != 0)
         .withColumn("departure_day_of_week", F.explode(F.array(weekday, weekday + 1)))
-        .groupBy(*_ASKED_FOR, F.unix_micros("departure_time_utc").alias("at"))
+        .groupBy(*ASKED_FOR, F.unix_micros("departure_time_utc").alias("at"))
         .agg(F.max(F.struct("record_id", finite(label).alias("actual_s"))).alias("flight"))
     )
-    series = Window.partitionBy(*_ASKED_FOR).orderBy("at")
+    series = Window.partitionBy(*ASKED_FOR).orderBy("at")
     loses_tie = (F.lead(record_id).over(series) > record_id).cast("bigint")
     halfway = distinct.withColumn("halfway", F.shiftright(at + F.lead(at).over(series) - loses_tie, 1))
     bounded = halfway.select(
-        F.struct(*_ASKED_FOR).alias("span_key"),
+        F.struct(*ASKED_FOR).alias("span_key"),
         F.greatest(F.lag("halfway").over(series) + 1, at - reach).alias("span_start"),
         F.least("halfway", at + reach).alias("span_end"),
         "flight",
@@ -57,7 +57,7 @@ def attach_flights(
     in_reach = flights.where(F.col("departure_time_utc").between(first, last) & F.isnotnull("flight_number"))
     spans = _spans(in_reach, reach, label)
     matches = (
-        (F.struct(*_ASKED_FOR) == F.col("span_key"))
+        (F.struct(*ASKED_FOR) == F.col("span_key"))
         & (_day(received) == F.col("span_day"))
         & received.between(F.col("span_start"), F.col("span_end"))
     )

@@ -162,8 +162,9 @@ def evaluate_served_predictions(
     spark, key = flights.sparkSession, ["model_version", "request_id"]
     root = ModelRoot(spark, model_root)
     model = root.load(version := root.resolve(version))
-    asked = checkpoint(requests.accepted(requests.validate(raw_requests, model.inputs, optional=[FLIGHT_NUMBER])))
-    answers = model.predict(asked).withColumn("model_version", F.lit(version).cast("bigint"))
+    asked = requests.accepted(requests.validate(raw_requests, model.inputs, optional=[FLIGHT_NUMBER]))
+    answers = checkpoint(model.predict(asked).select("request_id", "received_at", *outcomes.ASKED_FOR, "predicted_s"))
+    answers = answers.withColumn("model_version", F.lit(version).cast("bigint"))
     matched = outcomes.attach_flights(answers, with_lateness(flights), max_distance, model.label).select(
         *key,
         utc_date(F.col("received_at")).alias("request_date"),

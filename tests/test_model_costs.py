@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gatewind.models.estimators import DelayModel, ForestSettings
 from gatewind.models.registry import ModelRoot
 from gatewind.operators.flights import DEFAULT_CUTOFF
-from gatewind.plans import refresh, training
+from gatewind.plans import refresh, scoring, training
 from gatewind.session import checkpoint
 from tests import samples
 
@@ -53,3 +53,11 @@ def test_a_refresh_loads_each_model_once_and_tries_it_on_all_cores(flights, root
         refresh._switch(flights, Row(**refresh._retrain(flights, run)), run)
     assert loads.call_count == 2
     assert all(fills_all_cores(call.args[1]) for call in predictions.call_args_list[-2:])
+
+
+def test_served_requests_are_kept_without_their_weather(spark, flights, root, tmp_path):
+    asked = samples.frame(spark, "prediction_requests", [samples.request(1), samples.request(2, ArrivalHour=None)])
+    with watched(scoring, "checkpoint") as kept:
+        found = scoring.evaluate_served_predictions(asked, flights, root, 1, str(tmp_path)).collect()
+    assert [(row.request_id, row.predicted_s > 0) for row in found] == [(1, True)]
+    assert not any("departure_temp_c" in call.args[0].columns for call in kept.call_args_list)
