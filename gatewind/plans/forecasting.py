@@ -38,14 +38,17 @@ def forecast_pending_flights(
     model = root.load(version := root.resolve(version))
     reported = written(reports.flight_reports(flight_payloads), "reports")
     as_known = forecasts.with_known_weather(forecasts.pending(reported), weather_payloads)
-    scored = model.predict(requests.build_requests(forecasts.with_outcome(as_known, reported, model.label)))
+    stamps = {"model_version": F.lit(version).cast("bigint"), "known_date": utc_date(F.col("fetched_at"))}
+    # In one stage with the joins, scoring would make a generated method that is too long for the JVM to compile.
+    known = checkpoint(forecasts.with_outcome(as_known, reported, model.label).withColumns(stamps))
+    scored = model.predict(requests.build_requests(known))
     hours = [
         column
         for side in SIDES
         for column in (f"{side}_weather_payload_id", F.col(f"{side}_weather.time_local").alias(f"{side}_weather_time"))
     ]
     rows = scored.select(
-        F.lit(version).cast("bigint").alias("model_version"),
+        "model_version",
         *reports.REPORT_KEY,
         F.col("fetched_at").alias("known_at"),
         "flight_number",
@@ -58,11 +61,11 @@ def forecast_pending_flights(
         "actual_s",
         "departure_time_utc",
         requests.as_json(model.inputs).alias("request"),
-        utc_date(F.col("fetched_at")).alias("known_date"),
+        "known_date",
     )
-    table, rows = open_forecasts(root.spark, output), checkpoint(rows)
-    days = table.partitions_of(rows)
-    table.replace(rows.unionByName(table.read(days).join(rows, _KEY, "left_anti")) if table.version else rows, days)
+    table = open_forecasts(root.spark, output)
+    days = table.partitions_of(known)
+    table.replace(rows.unionByName(table.read(days).join(known, _KEY, "left_anti")) if table.version else rows, days)
     return table.read().where(F.col("model_version") == version)
 
 

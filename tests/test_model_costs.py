@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gatewind.models.estimators import DelayModel, ForestSettings
 from gatewind.models.registry import ModelRoot
 from gatewind.operators.flights import DEFAULT_CUTOFF
-from gatewind.plans import refresh, scoring, training
+from gatewind.plans import forecasting, refresh, scoring, training
 from gatewind.session import checkpoint
 from tests import samples
 
@@ -61,3 +61,13 @@ def test_served_requests_are_kept_without_their_weather(spark, flights, root, tm
         found = scoring.evaluate_served_predictions(asked, flights, root, 1, str(tmp_path)).collect()
     assert [(row.request_id, row.predicted_s > 0) for row in found] == [(1, True)]
     assert not any("departure_temp_c" in call.args[0].columns for call in kept.call_args_list)
+
+
+def test_the_request_texts_of_forecasts_are_written_only_to_their_table(spark, root, tmp_path):
+    pending = samples.flight_json("1", "2024-10-03T10:00", "2024-10-03T12:00", None, None)
+    reported = samples.frame(spark, "flight_payloads", [samples.flight_payload(1, [pending])])
+    observed = samples.frame(spark, "weather_payloads", [samples.weather_payload(1, samples.whole_day())])
+    with watched(forecasting, "checkpoint") as kept:
+        (forecast,) = forecasting.forecast_pending_flights(reported, observed, root, 1, str(tmp_path)).collect()
+    assert '"DepartureHour":10' in forecast.request
+    assert not any("request" in call.args[0].columns for call in kept.call_args_list)
