@@ -135,7 +135,7 @@ def _train(
     examples.where(F.col("reject_reason").isNotNull()).write.parquet(f"{folder}/set_aside")
     training = usable(examples).where(~F.col("is_test"))
     model = fit(training, usable(examples) if fit_on == "all" else None)
-    tests = checkpoint(model.predict(usable(examples).where("is_test")))
+    tests = written(model.predict(usable(examples).where("is_test")), "tests")
     pairs = tests.select(*row_key(tests), F.col("label").alias("actual_s"), "predicted_s")
     pairs.write.parquet(f"{folder}/test_predictions")
     metrics = pairs.agg(*evaluation.error_metrics()).first().asDict()

@@ -15,6 +15,7 @@ from gatewind.operators.flights import DEFAULT_CUTOFF
 from gatewind.plans import forecasting, refresh, scoring, training
 from gatewind.session import checkpoint
 from tests import samples
+from tests.support import final_plan
 
 SMALL_FOREST = ForestSettings(trees=5)
 
@@ -71,3 +72,8 @@ def test_the_request_texts_of_forecasts_are_written_only_to_their_table(spark, r
         (forecast,) = forecasting.forecast_pending_flights(reported, observed, root, 1, str(tmp_path)).collect()
     assert '"DepartureHour":10' in forecast.request
     assert not any("request" in call.args[0].columns for call in kept.call_args_list)
+
+
+def test_readers_of_test_predictions_skip_the_features(flights, tmp_path):
+    run = training.train_forest(flights, DEFAULT_CUTOFF, str(tmp_path), SMALL_FOREST)
+    assert "ReadSchema: struct<predicted_s:double>" in final_plan(run.predictions.select("predicted_s"))
