@@ -3,7 +3,7 @@
 import math
 import sys
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -16,7 +16,7 @@ from gatewind.models.encoding import ROUTE_FEATURE, SCALED, Encoding, IndicatorE
 from gatewind.models.features import CATEGORICAL, FEATURES, FLIGHT_NUMBER, SEED, Feature, label_of
 from gatewind.models.trees import Trees
 from gatewind.schemas import STORED_DELAY
-from gatewind.session import cached, checkpoint
+from gatewind.session import cached, checkpoint, new_work_folder
 from gatewind.sources.files import Folder
 
 FOREST = "RandomForestRegressor"
@@ -26,6 +26,9 @@ MANIFEST = "model.json"
 _ROWS_PER_PARTITION = 500_000
 _MIN_PARTITIONS = 8
 
+# In a forest with up to so many leaves, MLlib has the memory to split a whole level in one pass.
+_LEVELWISE_LEAVES = 1 << 15
+
 
 class NoTrainingRowsError(ValueError):
     """There is nothing to fit a model on."""
@@ -40,6 +43,11 @@ class ForestSettings:
     seed: int = SEED
     categories: tuple[Feature, ...] = (*CATEGORICAL, ROUTE_FEATURE)
 
+    @property
+    def grows_by_level(self) -> bool:
+        """Whether the random draws go level by level, so that this forest is the top of any deeper one like it."""
+        return self.max_depth >= 0 and self.trees << self.max_depth <= _LEVELWISE_LEAVES
+
 
 DEFAULT_FOREST = ForestSettings()
 
@@ -65,7 +73,7 @@ class DelayModel:
     """
 
     encoding: Encoding
-    regressor: RandomForestRegressionModel | Line
+    regressor: RandomForestRegressionModel | Trees | Line
     label: str
     is_clamped: bool
     path: str | None = None
@@ -97,9 +105,18 @@ class DelayModel:
         in_seconds = F.transform("predictions", lambda prediction: self._clamped(_bounded(prediction)))
         return self._apply(rows, variants).withColumn("predictions", in_seconds)
 
+    def cut(self, depths: Sequence[int]) -> list["DelayModel"]:
+        """The top of this forest down to each depth. Such a model predicts, but cannot be saved."""
+        spark = self.encoding.vocabulary.sparkSession
+        # Only a saved forest lists the means of its inner nodes.
+        self.regressor.save(path := new_work_folder(spark, "forest"))
+        nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.id", "nodeData.prediction").toArrow()
+        means = nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])["prediction"].to_numpy()
+        return [replace(self, regressor=self._trees.cut(depth, means), path=None) for depth in depths]
+
     @cached_property
     def _trees(self) -> Trees:
-        return Trees.of(self.regressor)
+        return self.regressor if isinstance(self.regressor, Trees) else Trees.of(self.regressor)
 
     def _apply(self, rows: DataFrame, variants: Sequence[Mapping[str, Column]] = ()) -> DataFrame:
         is_forest, given, inputs = self.model_type == FOREST, set(rows.columns), []

@@ -7,7 +7,7 @@ every tree; the arrays give the same predictions, to the last bit, and can share
 import re
 import sys
 from collections.abc import Mapping, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from functools import cached_property
 from typing import TYPE_CHECKING, Self
 
@@ -64,6 +64,11 @@ class Trees:
         roots = np.flatnonzero(np.equal(depth, 0))
         return cls(roots, tested.astype(np.intp), threshold, mean, *map(np.array, (children, depth, on_path)))
 
+    def cut(self, depth: int, mean: np.ndarray) -> Self:
+        """The trees down to a depth, given the mean label of every node."""
+        children = np.where(self.depth[:, None] < depth, self.children, np.arange(len(mean))[:, None])
+        return replace(self, mean=mean, children=children, depth=np.minimum(self.depth, depth))
+
     @cached_property
     def _shared(self) -> Broadcast:
         return SparkSession.active().sparkContext.broadcast(astuple(self))

@@ -32,6 +32,12 @@ def _test(model: DelayModel | None, examples: DataFrame) -> dict[str, float | No
     return _measure(model.predict(examples)) if model else {"mean_squared_error": None}
 
 
+def _grow_and_cut(training: DataFrame, candidates: Sequence[ForestSettings], tops: int) -> list[DelayModel]:
+    """A forest for each candidate. The first ``tops`` of them are cut from the next one instead of being grown."""
+    grown, depths = fit_forests(training, candidates[tops:]), [candidate.max_depth for candidate in candidates[:tops]]
+    return [*grown[0].cut(depths), *grown] if depths else grown
+
+
 def tune_forest(
     flights: DataFrame,
     depths: Sequence[int],
@@ -42,7 +48,8 @@ def tune_forest(
 ) -> DataFrame:
     """Fit a forest of each depth, choose the best on the validation period, and test and save only that one.
 
-    Every candidate is recorded as a run with its validation metrics. A tie goes to the smaller depth.
+    Every candidate is recorded as a run with its validation metrics. A tie goes to the smaller depth. With one seed,
+    a shallow forest is the top of a deeper one, so it is grown by itself only if it wins and has to be saved.
     """
     log = RunLog(flights.sparkSession, run_folder)
     candidates = [replace(settings, max_depth=depth) for depth in sorted(depths)]
@@ -51,10 +58,13 @@ def tune_forest(
         validation = departing_between(examples, validation_from, test_from)
         test = departing_between(examples, test_from, None)
         counts = {"train_rows": training.count(), "validation_rows": validation.count(), "test_rows": test.count()}
-        models = fit_forests(training, candidates) if counts["train_rows"] else [None] * len(candidates)
+        tops = sum(candidate.grows_by_level for candidate in candidates[:-1])
+        models = _grow_and_cut(training, candidates, tops) if counts["train_rows"] else [None] * len(candidates)
         scores = [_test(model, validation) for model in models]
         errors = [score["mean_squared_error"] for score in scores]
         winner = None if None in errors else errors.index(min(errors))
+        if winner is not None and winner < tops:
+            (models[winner],) = fit_forests(training, [candidates[winner]])
         test_mse = None if winner is None else _test(models[winner], test)["mean_squared_error"]
 
     runs, report = [], []

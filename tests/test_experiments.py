@@ -9,8 +9,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from gatewind.models import insights
+from gatewind.models import estimators, insights
 from gatewind.models.estimators import ForestSettings
+from gatewind.models.features import labelled_examples, usable
 from gatewind.models.registry import ModelRoot, RunLog
 from gatewind.operators import punctuality
 from gatewind.plans import experiments, ingest, refresh, training
@@ -149,3 +150,22 @@ def test_airport_effects_solve_the_ridge_regression(spark, rows):
 
 def test_no_flights_have_no_airport_effects(spark):
     assert insights.airport_effects(frame(spark, "stored_flights", [])).count() == 0
+
+
+def test_the_top_of_a_deep_forest_predicts_as_the_shallow_forest_does(flights):
+    examples = usable(labelled_examples(flights))
+    *shallow, deep = estimators.fit_forests(examples, [ForestSettings(20, depth) for depth in (0, 2, 6, 10)])
+    for cut, grown in zip(deep.cut([0, 2, 6]), shallow, strict=True):
+        found, expected = (tuples(model.predict(examples), "record_id", "predicted_s") for model in (cut, grown))
+        assert np.allclose(found, expected, rtol=1e-12, atol=0)
+
+
+@pytest.mark.parametrize(("changes", "grown"), [({}, [5]), ({"arrival_delay_duration": 3600.0}, [5, 1])])
+def test_tuning_grows_only_the_deepest_forest_and_the_winner(spark, tmp_path, changes, grown):
+    flights = frame(spark, "stored_flights", [flight | changes for flight in FLIGHTS])
+    with patch.object(estimators, "_forest", side_effect=estimators._forest) as growing:
+        experiments.tune_forest(flights, [1, 2, 5], local("2024-09-13"), local("2024-09-27"), str(tmp_path))
+    assert [call.args[0].max_depth for call in growing.call_args_list] == grown
+    log = RunLog(spark, str(tmp_path))
+    (saved,) = log.runs().where("artifact_path IS NOT NULL").collect()
+    assert log.load(saved.run_id).regressor.getMaxDepth() == grown[-1]
