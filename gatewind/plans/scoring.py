@@ -20,6 +20,7 @@ from gatewind.session import allow_repeated_keys, cached, checkpoint
 from gatewind.sources.committed import CommittedTable
 from gatewind.sources.landing import read_landed
 from gatewind.sources.store import row_key, with_lateness
+from gatewind.sources.tables import deal_evenly
 from gatewind.sources.timed import TimedTable
 
 ANSWER_SCHEMA = """
@@ -114,7 +115,7 @@ def backtest(
 ) -> DataFrame:
     """Predict every flight from the cutoff on with a saved model, and write the result beside what happened."""
     model = ModelRoot(flights.sparkSession, model_root).load(version)
-    comparisons = compare_with_model(recent(flights, cutoff), model, weekday_base)
+    comparisons = compare_with_model(deal_evenly(recent(flights, cutoff)), model, weekday_base)
     table = CommittedTable(flights.sparkSession, output)
     table.replace(comparisons.select(*row_key(flights), "scorable", *evaluation.presented("actual", "predicted")))
     return table.read()

@@ -77,3 +77,9 @@ def test_the_request_texts_of_forecasts_are_written_only_to_their_table(spark, r
 def test_readers_of_test_predictions_skip_the_features(flights, tmp_path):
     run = training.train_forest(flights, DEFAULT_CUTOFF, str(tmp_path), SMALL_FOREST)
     assert "ReadSchema: struct<predicted_s:double>" in final_plan(run.predictions.select("predicted_s"))
+
+
+def test_a_backtest_scores_on_all_cores(flights, root, tmp_path):
+    with watched(DelayModel, "predict") as predictions:
+        scoring.backtest(flights, DEFAULT_CUTOFF, root, 1, str(tmp_path))
+    assert fills_all_cores(predictions.call_args.args[1])
