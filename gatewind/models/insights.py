@@ -14,7 +14,7 @@ from gatewind.operators.relational import literal_rows
 from gatewind.operators.requests import build_requests
 from gatewind.schemas import ROUTE, SIDES, STORED_DELAY
 from gatewind.session import checkpoint
-from gatewind.sources.tables import use_all_cores
+from gatewind.sources.tables import deal_evenly, use_all_cores
 
 _IMPORTANCE_SCHEMA = "place int, feature string, feature_group string, importance double, group_importance double"
 
@@ -72,13 +72,11 @@ def _group(feature: Feature) -> str:
 def weekday_shift_impact(model: DelayModel, flights: DataFrame) -> DataFrame:
     """Per weekday of departure, how far predictions move when a caller counts weekdays from 1 instead of 0."""
     weekdays = [f"{side}_day_of_week" for side in SIDES]
-    as_trained = model.predict(build_requests(flights).where("is_complete")).withColumns(
-        {"day_of_week": F.col(weekdays[0]), "intended_s": F.col("predicted_s")}
-    )
-    change = F.abs(F.col("predicted_s") - F.col("intended_s")) / 60
+    asked = build_requests(deal_evenly(flights)).where("is_complete")
+    change = F.abs(F.col("predictions")[1] - F.col("predictions")[0]) / 60
     return (
-        model.predict(as_trained.withColumns({name: F.col(name) + 1 for name in weekdays}))
-        .select("day_of_week", change.alias("change_min"))
+        model.predict_variants(asked, [{name: F.col(name) + 1 for name in weekdays}])
+        .select(F.col(weekdays[0]).alias("day_of_week"), change.alias("change_min"))
         .groupBy("day_of_week")
         .agg(
             F.count("*").alias("flights"),

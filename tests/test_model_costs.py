@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from gatewind.models import insights
 from gatewind.models.estimators import DelayModel, ForestSettings
 from gatewind.models.registry import ModelRoot
 from gatewind.operators.flights import DEFAULT_CUTOFF
@@ -83,3 +84,10 @@ def test_a_backtest_scores_on_all_cores(flights, root, tmp_path):
     with watched(DelayModel, "predict") as predictions:
         scoring.backtest(flights, DEFAULT_CUTOFF, root, 1, str(tmp_path))
     assert fills_all_cores(predictions.call_args.args[1])
+
+
+def test_both_weekday_conventions_are_scored_in_one_pass_on_all_cores(spark, flights, root):
+    with watched(DelayModel, "_apply") as passes:
+        insights.weekday_shift_impact(ModelRoot(spark, root).load(1), flights)
+    assert passes.call_count == 1
+    assert fills_all_cores(passes.call_args.args[1])
