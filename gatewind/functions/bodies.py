@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 _FIRST_ERROR_STATUS = 400
 _PADDED_JSON_NUMBER = r"\A *-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)? *\z"
+_ARRAY_OF_BARE_NUMBERS = r"\A\[([-\d.E,]+)\]\z"
 
 
 def parse(body: Column) -> Column:
@@ -69,6 +70,16 @@ def as_lenient_number(value: Column) -> Column:
     return F.when(is_number, value.try_cast("double"))
 
 
+def as_lenient_numbers(values: Column) -> Column:
+    """``as_lenient_number`` for each variant of an array.
+
+    Spark builds a new cast for every variant that it converts. An array that holds nothing but JSON numbers is
+    therefore read from its text in one go, which gives the same doubles.
+    """
+    listed = F.get(F.regexp_extract_all(F.to_json(values), F.lit(_ARRAY_OF_BARE_NUMBERS)), 0)
+    return F.coalesce(F.split(listed, ",").cast("array<double>"), F.transform(values, as_lenient_number))
+
+
 def _is_no_string_or_boolean(value: Column) -> Column:
     """Of all other kinds of value, only numbers can be cast to a double."""
     return ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")

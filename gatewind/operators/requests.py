@@ -9,7 +9,7 @@ from gatewind.functions import bodies
 from gatewind.functions.numbers import finite, whole
 from gatewind.functions.times import utc_month
 from gatewind.models.features import FEATURES, Feature, with_features
-from gatewind.operators.relational import keep_parsed, with_converted
+from gatewind.operators.relational import keep_parsed
 
 UNREADABLE = "body"
 
@@ -51,12 +51,13 @@ def validate(
     shape = ", ".join(f"{feature.field}: variant" for feature in features)
     fields = F.when(bodies.is_json(document, body), bodies.extract(document, "", f"struct<{shape}>"))
     is_valid = F.col("bad_fields") == ""
-    texts = {f.column: F.col(f"fields.{f.field}") for f in features if f.kind == "string"}
-    numbers = {f.column: F.col(f"fields.{f.field}") for f in features if f.kind != "string"}
+    texts = {f.column: bodies.as_string(F.col(f"fields.{f.field}")) for f in features if f.kind == "string"}
+    numeric = [f for f in features if f.kind != "string"]
+    sent = F.array(*[f"fields.{f.field}" for f in numeric]).cast("array<variant>")
     parsed = requests.withColumn("document", bodies.parse(body)).withColumn("fields", fields)
-    typed = with_converted(with_converted(parsed, texts, bodies.as_string), numbers, bodies.as_lenient_number)
     narrow = {"int": whole, "double": finite}
-    typed = typed.withColumns({f.column: narrow[f.kind](F.col(f.column)) for f in features if f.kind in narrow})
+    numbers = {f.column: narrow[f.kind](F.get("numbers", at)) for at, f in enumerate(numeric)}
+    typed = parsed.withColumns(texts | {"numbers": bodies.as_lenient_numbers(sent)}).withColumns(numbers)
     checked = typed.withColumn("bad_fields", bad_fields).select(
         "request_id",
         "received_at",

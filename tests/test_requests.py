@@ -1,7 +1,11 @@
 """Building and validating scoring requests. The malformed requests are made up for the tests."""
 
 import json
+from unittest.mock import patch
 
+from pyspark.sql import functions as F
+
+from gatewind.functions import bodies
 from gatewind.operators import requests
 from tests.samples import frame, request, request_fields, stored_flight
 from tests.support import tuples
@@ -14,6 +18,16 @@ def test_an_integer_field_takes_whatever_spells_a_whole_number(spark):
     assert found == [(54, "")] * 4 + [(None, "ArrivalHumidity")] * 5
 
 
+def test_bare_numbers_are_converted_together_and_exactly(spark):
+    spellings = ["-7", "19.20", "1e-7", "-2.5E+300", "5e-324", "9007199254740993", "0." + "3" * 37, "1" + "0" * 45]
+    body = request(0, ArrivalTempC="?")["body"]
+    sent = [request(n) | {"body": body.replace('"?"', text)} for n, text in enumerate(spellings)]
+    with patch.object(bodies, "as_lenient_number", lambda value: F.raise_error("one by one").cast("double")):
+        validated = requests.validate(frame(spark, "prediction_requests", sent))
+    expected = [(n, True, float(text)) for n, text in enumerate(spellings)]
+    assert tuples(validated, "request_id", "is_valid", "arrival_temp_c") == expected
+
+
 def test_bad_fields_are_listed_in_order_and_spoil_no_others(spark):
     fields = request_fields(DepartureAirport=7, ArrivalCondition="")
     fields["arrivalmonth"] = fields.pop("ArrivalMonth")
