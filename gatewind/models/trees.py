@@ -28,6 +28,9 @@ _NODE = re.compile(r"^ *(?:If \(feature (\d+) <= (\S+)\)|Predict: (\S+))$", re.M
 # So many rows go through all trees together, which keeps their paths in the processor's cache.
 _BLOCK_ROWS = 256
 
+# A set of so many leaves fits the bits of one integer.
+_MASK_LEAVES = 64
+
 
 @dataclass(frozen=True, eq=False)
 class Trees:
@@ -93,7 +96,7 @@ class Trees:
     def _predict(self, values: np.ndarray, replacements: np.ndarray, places: Sequence[list[int]]) -> np.ndarray:
         roots, (rows, width) = self.roots, values.shape
         nodes, starts = np.repeat(roots, rows), np.tile(np.arange(rows) * width, len(roots))
-        leaves = self._descend(nodes, values, starts)
+        leaves = self._look_up(values) if self._masks else self._descend(nodes, values, starts)
         votes, on_path = self.mean.take(leaves), self.on_path.take(leaves)
         # Trees are added one by one, since NumPy's order of adding, and so its rounding, depends on the shape.
         totals = [sum(votes.reshape(-1, rows))]
@@ -106,6 +109,39 @@ class Trees:
             totals.append(sum(new_votes.reshape(-1, rows)))
         return np.column_stack(totals) / len(roots)
 
+    @cached_property
+    def _leaves(self) -> np.ndarray:
+        return np.flatnonzero(self.children[:, 0] == np.arange(len(self.children)))
+
+    @cached_property
+    def _masks(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """By input, its sorted thresholds and, for a value above so many of them, the leaves ruled out in each tree.
+
+        A value above a node's threshold rules out the leaves on its left. Trees with too many leaves have no masks.
+        """
+        nodes = np.arange(len(self.children))
+        tree, leaves_before = self.roots.searchsorted(nodes, "right") - 1, self._leaves.searchsorted(nodes)
+        first_leaf = leaves_before - leaves_before[self.roots][tree]
+        if first_leaf.max() >= _MASK_LEAVES:
+            return {}
+        bit = np.uint64(1) << first_leaf.astype(np.uint64)
+        on_the_left, masks = bit[self.children[:, 0]] - bit, {}
+        for place in np.unique(self.tested[on_the_left > 0]):
+            tests = np.flatnonzero((on_the_left > 0) & (self.tested == place))
+            thresholds, rank = np.unique(self.threshold[tests], return_inverse=True)
+            ruled_out = np.zeros((len(thresholds) + 1, len(self.roots)), np.uint64)
+            np.bitwise_or.at(ruled_out, (rank + 1, tree[tests]), on_the_left[tests])
+            masks[place] = thresholds, np.bitwise_or.accumulate(ruled_out)
+        return masks
+
+    def _look_up(self, values: np.ndarray) -> np.ndarray:
+        """Tree by tree, the leaf of each row: the leftmost one that none of its inputs rules out."""
+        ruled_out = np.zeros((len(values), len(self.roots)), np.uint64)
+        for place, (thresholds, masks) in self._masks.items():
+            ruled_out |= masks.take(thresholds.searchsorted(values[:, place]), axis=0)
+        skipped = np.bitwise_count(ruled_out & ~(ruled_out + 1))
+        return self._leaves.take((self._leaves.searchsorted(self.roots)[:, None] + skipped.T).ravel())
+
     def _descend(self, nodes: np.ndarray, values: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The leaf below each node for the row that begins at its start in the flattened values."""
         values = values.ravel()
