@@ -20,36 +20,43 @@ REPORT_ORDER = ("fetched_at", *REPORT_KEY)
 
 # Where the status feed puts its flights, and the fields of one flight.
 _FLIGHTS_PATH = ".FlightStatusResource.Flights.Flight"
+_END_SHAPE = """struct<
+    AirportCode: variant, ScheduledTimeLocal: struct<DateTime: string>, ScheduledTimeUTC: struct<DateTime: string>,
+    ActualTimeLocal: struct<DateTime: string>, ActualTimeUTC: struct<DateTime: string>>"""
+_FLIGHT_SHAPE = f"""struct<
+    MarketingCarrier: struct<FlightNumber: variant>, Equipment: struct<AircraftCode: variant>,
+    Departure: {_END_SHAPE}, Arrival: {_END_SHAPE}>"""
 _TEXT_PATHS = {
-    "flight_number": "$.MarketingCarrier.FlightNumber",
-    "aircraft_code": "$.Equipment.AircraftCode",
-    "departure_airport": "$.Departure.AirportCode",
-    "arrival_airport": "$.Arrival.AirportCode",
+    "flight_number": "MarketingCarrier.FlightNumber",
+    "aircraft_code": "Equipment.AircraftCode",
+    "departure_airport": "Departure.AirportCode",
+    "arrival_airport": "Arrival.AirportCode",
 }
 _TIME_PATHS = {
-    "scheduled_departure_local": "$.Departure.ScheduledTimeLocal.DateTime",
-    "scheduled_departure_utc": "$.Departure.ScheduledTimeUTC.DateTime",
-    "scheduled_arrival_local": "$.Arrival.ScheduledTimeLocal.DateTime",
-    "scheduled_arrival_utc": "$.Arrival.ScheduledTimeUTC.DateTime",
-    "actual_departure_local": "$.Departure.ActualTimeLocal.DateTime",
-    "actual_departure_utc": "$.Departure.ActualTimeUTC.DateTime",
-    "actual_arrival_local": "$.Arrival.ActualTimeLocal.DateTime",
-    "actual_arrival_utc": "$.Arrival.ActualTimeUTC.DateTime",
+    "scheduled_departure_local": "Departure.ScheduledTimeLocal.DateTime",
+    "scheduled_departure_utc": "Departure.ScheduledTimeUTC.DateTime",
+    "scheduled_arrival_local": "Arrival.ScheduledTimeLocal.DateTime",
+    "scheduled_arrival_utc": "Arrival.ScheduledTimeUTC.DateTime",
+    "actual_departure_local": "Departure.ActualTimeLocal.DateTime",
+    "actual_departure_utc": "Departure.ActualTimeUTC.DateTime",
+    "actual_arrival_local": "Arrival.ActualTimeLocal.DateTime",
+    "actual_arrival_utc": "Arrival.ActualTimeUTC.DateTime",
 }
 
 
-def triage_payloads(payloads: DataFrame) -> DataFrame:
+def triage_payloads(payloads: DataFrame, shape: str = "variant") -> DataFrame:
     """Add a ``verdict`` to every response, and to the ``ok`` ones their ``flights`` and ``flight_count``.
 
     Other verdicts are ``torn_line``, ``failed``, ``empty``, ``bad_json``, ``no_envelope`` and ``bad_flight``. The
-    feed sends a lone flight as an object, which counts as an array of one.
+    feed sends a lone flight as an object, which counts as an array of one. Each flight has the type ``shape``.
     """
     document, problem = F.col("document"), F.col("problem")
     is_torn = F.isnull("airport") | F.isnull("requested_at")
     content = bodies.extract(document, _FLIGHTS_PATH, "variant")
     is_lone_flight = bodies.extract(document, _FLIGHTS_PATH, "struct<>").isNotNull()
     flights = F.coalesce(
-        bodies.extract(document, _FLIGHTS_PATH, "array<variant>"), F.when(is_lone_flight, F.array(content))
+        bodies.extract(document, _FLIGHTS_PATH, f"array<{shape}>"),
+        F.when(is_lone_flight, F.array(bodies.extract(document, _FLIGHTS_PATH, shape))),
     )
     verdict = (
         F.when(problem.isNotNull(), problem)
@@ -72,16 +79,20 @@ def split_payloads(payloads: DataFrame) -> DataFrame:
     flight; ``rejected_text`` then holds the body or the flight's JSON. Jobs thus get good and bad input from a
     single parse.
     """
+    return _split(triage_payloads(payloads))
+
+
+def _split(triaged: DataFrame) -> DataFrame:
     flight, verdict = F.col("flight"), F.col("verdict")
     context = ["payload_id", "airport", "requested_at", "fetched_at", "verdict"]
-    elements = triage_payloads(payloads).select(
+    elements = triaged.select(
         *context,
         F.when(verdict != "ok", F.col("body")).alias("rejected_text"),
         F.posexplode_outer("flights").alias("flight_index", "flight"),
     )
-    fields = elements.withColumns(
-        {name: F.try_variant_get(flight, path, "variant") for name, path in _TEXT_PATHS.items()}
-        | {f"{name}_text": F.try_variant_get(flight, path, "string") for name, path in _TIME_PATHS.items()}
+    fields = elements.withColumn("fields", flight.try_cast(_FLIGHT_SHAPE)).withColumns(
+        {name: F.col(f"fields.{path}") for name, path in _TEXT_PATHS.items()}
+        | {f"{name}_text": F.col(f"fields.{path}") for name, path in _TIME_PATHS.items()}
     )
     typed = fields.withColumns(
         {name: bodies.as_text(F.col(name)) for name in _TEXT_PATHS}
@@ -147,7 +158,8 @@ def normalize_records(records: DataFrame) -> DataFrame:
 
 def flight_reports(payloads: DataFrame) -> DataFrame:
     """All reports in a table of responses. Repeats stay."""
-    return normalize_records(split_payloads(payloads))
+    # Only a rejected flight is needed as JSON, so the fields are read without a copy of each flight.
+    return normalize_records(_split(triage_payloads(payloads, _FLIGHT_SHAPE)))
 
 
 def reports_and_responses(records: DataFrame) -> tuple[DataFrame, DataFrame]:
