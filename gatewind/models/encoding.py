@@ -209,7 +209,8 @@ class MeanEncoding(Encoding):
 
 
 def _with_vector(encoded: DataFrame, means: Sequence[Column]) -> DataFrame:
-    values = F.transform(F.array(*SCALED, *means), lambda value: F.coalesce(value, F.lit(math.nan)))
+    # A function over the whole array would take the scaling out of generated code.
+    values = F.array(*[F.coalesce(value, F.lit(math.nan)) for value in (*SCALED, *means)])
     return encoded.withColumn("features", array_to_vector(values))
 
 

@@ -10,6 +10,7 @@ from gatewind.operators.airports import reachable_airports, resolve_codes, serve
 from gatewind.operators.flights import departing_between, first_per_slot, history, listing_columns, recent
 from gatewind.operators.relational import broadcast_if_small, measured_bytes
 from gatewind.schemas import ROUTE, STORED_DELAY
+from gatewind.sources.tables import deal_evenly
 
 
 @dataclass(frozen=True)
@@ -64,4 +65,6 @@ def chosen_flights(
         routes = routes.where(F.col("origin_name") == choice.origin_name)
         routes = routes.where(F.col("destination_name") == choice.destination_name)
         flown = departing_between(flown, choice.departure, choice.departure + timedelta.resolution)
+    else:
+        flown = deal_evenly(flown)
     return first_per_slot(flown, kept=flown.columns).join(routes, list(ROUTE))

@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gatewind.models import insights
+from gatewind.models.encoding import MeanEncoding
 from gatewind.models.estimators import DelayModel, ForestSettings
+from gatewind.models.features import labelled_examples, usable
 from gatewind.models.registry import ModelRoot
+from gatewind.operators import drilldown
 from gatewind.operators.flights import DEFAULT_CUTOFF
 from gatewind.plans import forecasting, refresh, scoring, training
 from gatewind.session import checkpoint
@@ -86,6 +89,18 @@ def test_a_backtest_scores_on_all_cores(flights, root, tmp_path):
     assert fills_all_cores(predictions.call_args.args[1])
 
 
+def test_the_flights_of_all_pages_are_chosen_on_all_cores(spark, flights):
+    with watched(drilldown, "first_per_slot") as choosing:
+        drilldown.chosen_flights(flights, samples.frame(spark, "airports", []), DEFAULT_CUTOFF)
+    assert fills_all_cores(choosing.call_args.args[0])
+
+
+def test_training_vectors_are_built_in_generated_code(flights):
+    examples = usable(labelled_examples(flights))
+    _, vectors = MeanEncoding.fit(examples, examples)
+    assert "lambdafunction" not in final_plan(vectors.select("features"))
+
+
 def test_both_weekday_conventions_are_scored_in_one_pass_on_all_cores(spark, flights, root):
     with watched(DelayModel, "_apply") as passes:
         insights.weekday_shift_impact(ModelRoot(spark, root).load(1), flights)
