@@ -14,13 +14,13 @@ grows only with the logarithm of the appends. Nothing is ever removed; see ``unu
 import logging
 import uuid
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -220,9 +220,14 @@ class CommittedTable:
     def stage(self, rows: DataFrame, tier: int = 0) -> Staged:
         """Write rows to a new folder, where no reader sees them before ``commit``. No rows make no data files."""
         rows, folder = rows.to(self.schema) if self._declared else rows, f"write_id=w{uuid.uuid4().hex}"
-        self._lay_out(rows).write.parquet(f"{self.path}/{folder}", partitionBy=self._partition_by or _SOLE_PARTITION)
+        laid_out, written = self._lay_out(rows), Observation()
+        if self._noted_date:
+            # The write reports each partition's distinct dates itself, so its files need not be read back.
+            dates = F.collect_set(F.struct(self._partition_name(), F.unix_date(self._noted_date)))
+            laid_out = laid_out.observe(written, dates.alias("dates"))
+        laid_out.write.parquet(f"{self.path}/{folder}", partitionBy=self._partition_by or _SOLE_PARTITION)
         leaves = {leaf: leaf.rpartition("=")[2] for leaf in self._leaves(folder)}
-        ranges = self._noted_ranges(self._read_folders(list(leaves), rows.schema)) if self._noted_date else {}
+        ranges = self._noted_ranges(written) if self._noted_date and leaves else {}
         return Staged({leaf: _Part(day, tier, *ranges.get(day, ())) for leaf, day in leaves.items()}, rows.schema)
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
@@ -231,12 +236,12 @@ class CommittedTable:
         # Rebalancing merges quiet dates into few files and splits a busy date over many tasks.
         return rows.hint("rebalance", self._partition_by)
 
-    def _noted_ranges(self, written: DataFrame) -> dict[str, tuple[int, int]]:
+    def _noted_ranges(self, written: Observation) -> dict[str, tuple[int, int]]:
         """Each partition's least and greatest noted date in days since 1970, or an empty range if it has none."""
-        days = F.unix_date(self._noted_date)
-        ends = F.coalesce(F.min(days), F.lit(1)), F.coalesce(F.max(days), F.lit(0))
-        ranges = written.groupBy(F.col(self._partition_by).cast("string")).agg(*ends).collect()
-        return {partition or _NULL_PARTITION: (first, last) for partition, first, last in ranges}
+        noted = defaultdict(list)
+        for partition, day in written.get["dates"]:
+            noted[partition] += [] if day is None else [day]
+        return {partition: (min(days, default=1), max(days, default=0)) for partition, days in noted.items()}
 
     def _leaves(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in self._folder.names(f"{folder}/*=*")]
