Read hourly weather once per batch when matching late weather

Symptom: stream_late_weather_enrichment read and ranked the hourly weather twice per batch: to find revised airport-days, and again to match flights.
Evidence: At sf0.1, the first of these passes took about 160,000 of 416,379 rows read, and it also covered dates that had no flight to revise.
Fix: One read, limited to the airport-days of new flights and of new weather on dates that already have flights, now serves both steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2378 -> 1670 s, shuffle 1.84 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 34.20 -> 21.87 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6317 -> 4456 s, shuffle 10.19 -> 10.05 GB, spill 0.00 -> 0.06 GB, read 207.76 -> 131.07 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 2374 -> 1508 s, shuffle 1.80 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 34.21 -> 21.87 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -79,18 +79,27 @@ def _update_matches(flight_payloads: DataFrame, new_weather: DataFrame, output:
     matches, hours_path = open_matches(flight_payloads.sparkSession, output), f"{output}/hours"
     place, record = ["departure_airport", "departure_date"], F.col("weather")
     departure = [*reports.REPORT_KEY, "departure_time_local", *place]
-    current = read_hours(hours_path, new_weather).select(*AIRPORT_DAY, "payload_id").distinct()
-    renewed = current.join(new_weather.select("payload_id"), "payload_id", "left_semi")
-    with (
-        cached(reports.split_payloads(flight_payloads)) as records,
-        cached(renewed.select(*AIRPORT_DAY).toDF(*place)) as revised,
-    ):
+    # New weather can revise only the dates that have reports already.
+    revising = new_weather.where(F.col("requested_day").cast("string").isin(sorted(matches.partitions)))
+    with cached(reports.split_payloads(flight_payloads)) as records:
         quarantine.add_missing(reports.rejected_records(records), f"{output}/quarantine/flights", reports.REPORT_KEY)
         arrived = reports.normalize_records(records).withColumn(place[1], F.col("departure_time_local").cast("date"))
-        affected = keep_listed(matches.read(matches.partitions_of(revised)), revised, *place)
-        with cached(arrived.select(*departure).union(affected.select(*departure)).distinct()) as unmatched:
-            known = read_hours(hours_path, searched_airport_days(unmatched, ("departure", "departure")))
-            known = known.withColumn("weather", record.withField("fetch", F.struct(*weather.FETCH_ORDER)))
+        searched = searched_airport_days(arrived, ("departure", "departure"))
+        # One read of the hours serves both to find the revised airport-days and to match.
+        with (
+            cached(searched.union(revising.select(*AIRPORT_DAY)).distinct()) as wanted,
+            cached(read_hours(hours_path, wanted)) as hours,
+            cached(_renewed_airport_days(hours, revising).toDF(*place)) as revised,
+        ):
+            affected = keep_listed(matches.read(matches.partitions_of(revised)), revised, *place)
+            unmatched = arrived.select(*departure).union(affected.select(*departure)).distinct()
+            known = hours.withColumn("weather", record.withField("fetch", F.struct(*weather.FETCH_ORDER)))
             matched = attach_end_weather(unmatched, known, "departure", "departure", "weather")
             fetch = {f"weather_{name}": record["fetch"][name] for name in weather.FETCH_ORDER}
             matches.append(matched.withColumns(fetch | {"weather": record.dropFields("fetch")}), batch)
+
+
+def _renewed_airport_days(hours: DataFrame, new_weather: DataFrame) -> DataFrame:
+    """The airport-days whose current hours come from one of the new responses."""
+    current = hours.select(*AIRPORT_DAY, "payload_id").distinct()
+    return current.join(new_weather.select("payload_id"), "payload_id", "left_semi").select(*AIRPORT_DAY)

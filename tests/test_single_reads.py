@@ -8,7 +8,11 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from gatewind.sources.committed import CommittedTable
-from tests.samples import frame
+from gatewind.sources.landing import land, stream_landed
+from gatewind.sources.tables import TABLE_SCHEMAS
+from gatewind.streaming import weather
+from gatewind.streaming.runner import Schedule
+from tests.samples import flight_json, flight_payload, frame, weather_payload, whole_day
 from tests.support import tuples
 
 DATED = "id bigint, due date, day date"
@@ -43,3 +47,29 @@ def test_a_write_notes_exact_date_ranges_without_reading_its_files(spark, tmp_pa
     assert opened == []
     table.commit(staged)
     assert tuples(table.read_dated([second, third]), "id") == [(None,), (1,), (1,)]
+
+
+def test_a_batch_of_late_weather_reads_the_hours_once(spark, tmp_path, opened):
+    output = str(tmp_path / "output")
+
+    def matches_after(reported: list[dict], observed: list[dict]) -> list[tuple]:
+        streams = []
+        for table, rows in (("flight_payloads", reported), ("weather_payloads", observed)):
+            land(frame(spark, table, rows), str(tmp_path / table))
+            streams.append(stream_landed(spark, str(tmp_path / table), TABLE_SCHEMAS[table]))
+        opened.clear()
+        weather.match_departure_weather(*streams, output, Schedule(str(tmp_path / "checkpoint"))).awaitTermination()
+        assert sum(path.startswith(f"{output}/hours/") for path in opened) == 1
+        return tuples(weather.open_matches(spark, output).current(), "payload_id", "flight_index", "weather_payload_id")
+
+    early = flight_payload(1, [flight_json(route=(origin, "XQZ")) for origin in ("XQH", "XQN", "XQA")])
+    next_day = flight_payload(2, flight_json("5", "2024-10-04T08:00", "2024-10-04T09:00"))
+    ahead_of_its_flights = weather_payload(6, whole_day("2024-10-04"), day="2024-10-04")
+    first = matches_after([early, early], [weather_payload(5, whole_day()), ahead_of_its_flights])
+    assert first == [(1, 0, 5), (1, 1, None), (1, 2, None)]
+
+    late, outdated = weather_payload(7, whole_day(), "XQN"), weather_payload(2, whole_day())
+    nulls = enumerate(("airport", "requested_day", "body"), start=8)
+    unusable = [weather_payload(payload_id, whole_day()) | {name: None} for payload_id, name in nulls]
+    second = matches_after([next_day], [late, late, outdated, *unusable])
+    assert second == [(1, 0, 5), (1, 1, 7), (1, 2, None), (2, 0, 6)]
