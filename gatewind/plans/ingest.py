Decide a status merge before attaching weather

Symptom: upsert_flight_status cached every latest report with both weather records, scanned that cache for each step of the contest, and shuffled it again to pick the winners.
Evidence: At sf0.1, the 11 MB cache was scanned five times; the run read 100 MB from files and caches and shuffled 54 MB.
Fix: The contest runs on the plain reports, which are already partitioned by flight, and only the winners are joined to weather on their way to the store.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1898 -> 1134 s, shuffle 4.06 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 9.78 -> 6.13 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 302 -> 403 MB; at 6 GB of input CPU 4488 -> 4592 s, shuffle 25.16 -> 20.02 GB, spill 0.00 -> 0.00 GB, read 59.01 -> 36.90 GB, longest task 54 -> 57 s, peak JVM execution memory of a task 440 -> 440 MB; with hot keys, at 1 GB of input CPU 1326 -> 1192 s, shuffle 4.06 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 9.78 -> 6.13 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 302 -> 403 MB.

@@ -7,7 +7,7 @@ A row's ``loaded_by`` names the job that stored it.
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import date, timedelta
 from itertools import batched
@@ -191,22 +191,30 @@ def upsert_flight_status(
     A report that the store has taken in before does not compete again, since it is stored or was removed on purpose.
     The exception is one that an append passed over because its flight was there: it may still replace that row.
 
-    The contest reads only the identity columns of the store. Then the dates that lose a row are rewritten, in one
-    commit with the new rows, so a flight that moves to another date leaves nothing behind. Streams that follow the
-    store learn of the new rows and of those that they supersede.
+    The contest reads only the identity columns of the store, and only the reports that win it get weather. Then the
+    dates that lose a row are rewritten, in one commit with the new rows, so a flight that moves to another date leaves
+    nothing behind. Streams that follow the store learn of the new rows and of those that they supersede.
     """
     store = open_store(flight_payloads.sparkSession, destination.store)
-    incoming = _incoming_rows(flight_payloads, weather_payloads, destination, "upsert", reports.latest_reports)
-    with incoming as (rows, responses), cached(rows):
+    key, is_stored, is_doubled = F.struct(*ROW_KEY), F.col("is_stored"), F.col("rows") > 1
+    caches = ExitStack()
+    stored = rivals = winners = None
+
+    def winning_reports(reported: DataFrame) -> DataFrame:
+        nonlocal stored, rivals, winners
+        latest = caches.enter_context(cached(reports.latest_reports(reported)))
+        rows = reports_as_store_rows(latest)
         stored = _stored_near(store, rows)
         rivals, winners = _contest(stored, store.receipts.mark(rows.withColumn("fetched_at", F.col("inserted_at"))))
-        key, is_stored, is_doubled = F.struct(*ROW_KEY), F.col("is_stored"), F.col("rows") > 1
+        # The latest reports are partitioned by identity already, so this join does not shuffle them.
+        return latest.join(winners.where(~is_stored), list(IDENTITY), "left_semi")
 
-        def keys_of(winning: DataFrame) -> DataFrame:
-            return winning.select(key.alias("winner"))
+    def keys_of(winning: DataFrame) -> DataFrame:
+        return winning.select(key.alias("winner"))
 
+    incoming = _incoming_rows(flight_payloads, weather_payloads, destination, "upsert", winning_reports)
+    with caches, incoming as (fresh, responses):
         outdated = rivals.join(keys_of(winners.where(is_stored & ~is_doubled)), key == F.col("winner"), "left_anti")
-        fresh = rows.join(keys_of(winners.where(~is_stored)), key == F.col("winner"), "left_semi")
         if not winners.where(is_doubled).isEmpty():
             # Copies of one row cannot be told apart, so all of them are withdrawn and one is added again.
             copies = stored.join(keys_of(winners.where(is_doubled)), key == F.col("winner"), "left_semi")
@@ -225,7 +233,7 @@ def _contest(stored: DataFrame, reported: DataFrame) -> tuple[DataFrame, DataFra
     offered = reported.where(F.isnull("taken_by") | was_passed_over).select(*entry, "taken_by")
     entries = rivals.unionByName(offered, allowMissingColumns=True).withColumn("is_stored", F.isnotnull("rows"))
     winners = newest_per_key(entries, IDENTITY, rank, is_gone=F.bool_and(was_passed_over)).where(~F.col("is_gone"))
-    return rivals, checkpoint(winners.select(*ROW_KEY, "is_stored", "rows"))
+    return rivals, checkpoint(winners.select(*IDENTITY, *ROW_KEY, "is_stored", "rows"))
 
 
 def load_flights(flights: DataFrame, store_path: str) -> FlightStore:
