@@ -32,8 +32,11 @@ def ingest_flights(
 
     def ingest(rows: DataFrame, _: Batch) -> None:
         store = open_store(rows.sparkSession, destination.store)
-        with parsed_responses(store.receipts.not_taken_in(rows), destination) as (reported, responses):
-            hours = read_hours(hours_path, searched_airport_days(reported, *ON_DEPARTURE_DAY))
+        with (
+            parsed_responses(store.receipts.not_taken_in(rows), destination) as (reported, responses),
+            # Both ends of a flight are joined to these hours.
+            cached(read_hours(hours_path, searched_airport_days(reported, *ON_DEPARTURE_DAY))) as hours,
+        ):
             enriched = reports_as_store_rows(enrich(reported, hours)).withColumn("loaded_by", F.lit("stream"))
             store.append(enriched, store.receipts.note(responses, "stream"))
 

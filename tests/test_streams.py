@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -94,6 +95,30 @@ def test_status_board(spark, replay, whole, output):
     assert_holds(flights.open_board(spark, output).current(), expected)
 
 
+def test_both_ends_of_streamed_flights_share_one_read_of_the_hours(spark, output, tmp_path):
+    hours, landing = str(tmp_path / "hours"), str(tmp_path / "landing")
+    # These responses are made up for the test.
+    observed = [weather_payload(1, whole_day(temp_c=1.0)), weather_payload(2, whole_day(temp_c=2.0), "XQN")]
+    repeated = flight_payload(1, [flight_json(), flight_json(route=("XQN", "XQZ")), flight_json(route=(None, "XQH"))])
+    weather.upsert_hours(frame(spark, "weather_payloads", observed), hours, f"{hours}-bad", Batch("archive"))
+    land(frame(spark, "flight_payloads", [repeated, repeated, flight_payload(2, [], body=None)]), landing)
+    leaves = []
+
+    def noting(reported, known):
+        enriched = enrichment.enrich(reported, known)
+        found = enriched._jdf.queryExecution().optimizedPlan().collectLeaves()
+        leaves.extend(found.apply(at).nodeName() for at in range(found.size()))
+        return enriched
+
+    stream = stream_landed(spark, landing, TABLE_SCHEMAS["flight_payloads"])
+    destination, schedule = ingest.Destination(output, f"{output}-bad"), Schedule(str(tmp_path / "checkpoint"))
+    with patch.object(flights, "enrich", noting):
+        flights.ingest_flights(stream, hours, destination, schedule).awaitTermination()
+    stored = tuples(open_store(spark, output).read(), "departure_weather.temp_c", "arrival_weather.temp_c")
+    assert stored == [(1.0, 2.0), (2.0, None)]
+    assert leaves == ["InMemoryRelation"] * 3
+
+
 def test_weather_revisions(spark, replay, whole, output):
     replay(lambda stream, when: weather.keep_hours(stream, output, f"{output}-bad", when), output, "weather_payloads")
     assert_holds(weather.open_hours(spark, output).current(), hourly_weather(whole("weather_payloads")))
